@@ -1,0 +1,50 @@
+"""The layout of the bronze, silver and gold tables under one folder."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyfield.ingest.births import read_stored_births
+from tallyfield.ingest.feed import read_stored_feed
+from tallyfield.sources.documents import read_document
+
+TABLE_FOLDERS = {
+    "cases": "bronze/cases",
+    "deaths": "bronze/deaths",
+    "catalog": "bronze/catalog",
+    "poverty": "bronze/poverty",
+    "population": "bronze/population",
+    "enrolment": "bronze/enrolment",
+    "facilities": "bronze/facilities",
+    "capacity": "bronze/capacity",
+    "births": "bronze/births",
+    "silver": "silver/cases",
+    "half_year": "gold/half_year_panel",
+    "weekly": "gold/weekly_panel",
+}
+YEARLY_TABLES = {"cases": read_stored_feed, "deaths": read_stored_feed, "births": read_stored_births}
+
+CURRENT_RELEASE = "current.json"
+
+
+@dataclass(frozen=True)
+class Lake:
+    """The stored tables under ``root``, by the names in ``TABLE_FOLDERS``."""
+
+    spark: SparkSession
+    root: str
+
+    @classmethod
+    def published(cls, spark: SparkSession, folder: str) -> "Lake":
+        """The latest release in a publication folder. It is always complete and has passed validation."""
+        return cls(spark, f"{folder}/{read_document(spark, f'{folder}/{CURRENT_RELEASE}')['release']}")
+
+    def path(self, table: str) -> str:
+        """Where a table is stored."""
+        return f"{self.root}/{TABLE_FOLDERS[table]}"
+
+    def read(self, table: str) -> DataFrame:
+        """A stored table. Births that were never staged read as an empty table."""
+        if table in YEARLY_TABLES:
+            return YEARLY_TABLES[table](self.spark, self.path(table))
+        return self.spark.read.parquet(self.path(table))
