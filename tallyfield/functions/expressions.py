@@ -11,6 +11,15 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]
 
 
+def computed_once(**expressions: str) -> Column:
+    """Like :func:`named`, for costly expressions that later filters depend on.
+
+    The optimizer would copy such an expression into every filter that it pushes down, but it cannot push
+    them through this one-row generator.
+    """
+    return F.expr(f"inline(array(struct({', '.join(f'{sql} AS {name}' for name, sql in expressions.items())})))")
+
+
 def identifier(name: str) -> str:
     """A column name, quoted so that any characters are allowed."""
     return "`" + name.replace("`", "``") + "`"

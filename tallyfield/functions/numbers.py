@@ -7,13 +7,17 @@ from tallyfield.functions.text import SPACE
 
 
 def _number_text(text: str, pattern: str) -> str:
-    return rf"nullif(regexp_extract({text}, r'\A{SPACE}*+{pattern}{SPACE}*+\z', 1), '')"
+    return rf"get(regexp_extract_all({text}, r'\A{SPACE}*+{pattern}{SPACE}*+\z', 1), 0)"
 
 
 def whole_number(text: str) -> str:
-    """A signed number of up to 15 digits: ' 3', '03' and '3.0' are 3, while '3d' and '3,5' are null."""
+    """A signed number of up to 15 digits: ' 3', '03' and '3.0' are 3, while '3d' and '3,5' are null.
+
+    Plain digits, which are nearly all values, skip the much slower regular expression.
+    """
+    is_plain = f"{text} != '' AND octet_length({text}) <= 15 AND trim(LEADING '0123456789' FROM {text}) = ''"
     digits = _number_text(text, r"([+-]?[0-9]{1,15})(?:\.0*)?")
-    return f"CAST({digits} AS BIGINT)"
+    return f"CAST(IF({is_plain}, {text}, {digits}) AS BIGINT)"
 
 
 def decimal_number(text: str) -> str:

@@ -7,12 +7,14 @@ from pyspark.sql.types import StringType
 
 from tallyfield.functions.expressions import literal
 
+# Unicode's white space, as a class for regular expressions and as the characters themselves.
 SPACE = r"\p{IsWhite_Space}"
+_SPACES = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def trimmed(text: str) -> str:
     """``text`` without outer Unicode white space; ``trim`` would leave tabs and no-break spaces."""
-    return rf"regexp_replace({text}, r'\A{SPACE}++|(?<!{SPACE}){SPACE}++\z', '')"
+    return f"btrim({text}, {literal(_SPACES)})"
 
 
 def zero_pad(code: str, width: int) -> str:
@@ -47,14 +49,14 @@ def outside_quotes(line: str) -> str:
 
 
 def split_fields(line: str, delimiter: str) -> str:
-    """The fields of a line, still quoted. The one-character ``delimiter`` is plain text, not SQL."""
-    mark = rf"\x{{{ord(delimiter):x}}}"
-    field = rf'{mark}((?:"[^"]*+"?)*+[^{mark}]*+)'
-    quoted = f"regexp_extract_all(concat({literal(delimiter)}, {line}), r'{field}', 1)"
-    return f"""IF(contains({line}, '"'), {quoted}, split({line}, r'{mark}'))"""
+    """The fields of a line, where the ``delimiter`` is one punctuation character that may differ by row.
 
-
-def unquote(field: str) -> str:
-    """The text of a field from :func:`split_fields`: outer quotes go and doubled ones become single."""
-    inner = rf"""regexp_replace({field}, r'\A"((?:[^"]++|"")*+)"?', '$1')"""
-    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+    Double quotes at the start of a field protect delimiters and are doubled inside; unclosed ones end with
+    the line. Lines without quotes, which are nearly all, take a plain split.
+    """
+    mark = rf"concat('\\', {delimiter})"
+    pattern = f"""concat({mark}, '((?:"[^"]*+"?)*+[^', {mark}, ']*+)')"""
+    inner = r"""regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', '$1')"""
+    unquoted = f"""IF(startswith(field, '"'), replace({inner}, '""', '"'), field)"""
+    quoted = f"transform(regexp_extract_all(concat({delimiter}, {line}), {pattern}, 1), field -> {unquoted})"
+    return f"""IF(contains({line}, '"'), {quoted}, split({line}, {mark}))"""

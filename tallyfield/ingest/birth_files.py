@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyfield.functions.calendar import in_study
-from tallyfield.functions.expressions import literal, named
+from tallyfield.functions.expressions import computed_once, literal, named
 from tallyfield.functions.numbers import whole_number
-from tallyfield.functions.text import outside_quotes, slug, split_fields, trimmed, unquote
+from tallyfield.functions.text import outside_quotes, slug, split_fields, trimmed
 from tallyfield.ingest.catalog import CODES_PER_PARENT
 from tallyfield.operators.joins import lookup
 from tallyfield.session import materialize
@@ -53,12 +53,8 @@ def _decoded(raw: str) -> str:
 
 
 def _fields(text: str) -> str:
-    choices = " ".join(f"WHEN {literal(name)} THEN {split_fields(text, mark)}" for name, mark in DELIMITERS.items())
-    return f"CASE delimiter {choices} END"
-
-
-def _field(name: str) -> str:
-    return unquote(f"try_element_at(fields, {name}_at)")
+    marks = " ".join(f"WHEN {literal(name)} THEN {literal(mark)}" for name, mark in DELIMITERS.items())
+    return split_fields(text, f"CASE delimiter {marks} END")
 
 
 def _dialects(lines: DataFrame) -> DataFrame:
@@ -77,29 +73,28 @@ def _dialects(lines: DataFrame) -> DataFrame:
         f"WHEN contains({outside_quotes('text')}, {literal(mark)}) THEN {literal(name)}" for name, mark in DELIMITERS.items()
     )
 
-    def position(aliases: str) -> str:
-        from_end = ", ".join(f"nullif(array_position(slugs_reversed, {literal(alias)}), 0)" for alias in aliases.split())
-        return f"int(size(slugs_reversed) + 1 - coalesce({from_end}))"
-
-    return (
+    aliases = ", ".join(map(literal, FIELD_ALIASES.values()))
+    first_present = "get(array_intersect(split(aliases, ' '), slugs), 0)"
+    positions = f"transform(array({aliases}), aliases -> int(size(slugs) - array_position(reverse(slugs), {first_present})))"
+    headers = (
         files.select("*", *named(text=rf"regexp_replace({_decoded('header')}, r'\A\x{{feff}}', '')"))
         .select("*", *named(delimiter=f"CASE {found} END"))
-        .select("*", *named(slugs_reversed=f"reverse(transform({_fields('text')}, name -> {slug('name')}))"))
-        .select(
-            *"file_name header_no n_bytes encoding delimiter".split(),
-            *named(
-                n_records="n_filled - int(length(header) > 0)",
-                name_year=f"IF({in_study(name_year)}, {name_year}, NULL)",
-                **{f"{field}_at": position(aliases) for field, aliases in FIELD_ALIASES.items()},
-            ),
-        )
+        .select("*", *named(slugs=f"transform({_fields('text')}, name -> {slug('name')})"))
+        .select("*", *named(positions=positions))
+    )
+    return headers.selectExpr(
+        *"file_name header_no n_bytes encoding delimiter".split(),
+        "n_filled - int(length(header) > 0) AS n_records",
+        f"IF({in_study(name_year)}, {name_year}, NULL) AS name_year",
+        *(f"positions[{index}] AS {field}_at" for index, field in enumerate(FIELD_ALIASES)),
     )
 
 
 def _split_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The record lines of ``files``, each with its file's columns and its array of ``fields``."""
+    """The record lines of ``files``, each with its file's columns and every field as ``<field>_text``."""
     body = lookup(lines, files, ["file_name"]).where("line_no > header_no AND length(raw_line) > 0")
-    return body.select("*", *named(text=_decoded("raw_line"))).select("*", *named(fields=_fields("text")))
+    divided = body.select("*", *named(text=_decoded("raw_line"))).select("*", computed_once(fields=_fields("text")))
+    return divided.selectExpr("*", *(f"get(fields, {field}_at) AS {field}_text" for field in FIELD_ALIASES))
 
 
 def describe_files(lines: DataFrame) -> DataFrame:
@@ -111,7 +106,7 @@ def describe_files(lines: DataFrame) -> DataFrame:
     dialects = materialize(_dialects(lines))
     undecided = dialects.where("(name_year IS NULL AND year_at IS NOT NULL) OR full_code_at IS NOT NULL")
     values = _split_lines(lines, undecided).select(
-        "file_name", *named(year=whole_number(_field("year")), full_code=whole_number(_field("full_code")))
+        "file_name", *named(year=whole_number("year_text"), full_code=whole_number("full_code_text"))
     )
     study_year = f"IF({in_study('year')}, year, NULL)"
     contents = values.groupBy("file_name").agg(
@@ -139,10 +134,10 @@ def parse_records(lines: DataFrame, files: DataFrame | None = None) -> DataFrame
     codes = ("full_code", "parent_code", "local_code")
     typed = _split_lines(lines, files.where("status = 'loaded'")).select(
         *"file_name line_no year has_full_codes".split(),
-        *named(
+        computed_once(
             has_parts="parent_code_at IS NOT NULL AND local_code_at IS NOT NULL",
-            **{name: whole_number(_field(name)) for name in (*codes, *NUMBER_FIELDS)},
-            **{name: f"nullif(upper({trimmed(_field(name))}), '')" for name in TEXT_FIELDS},
+            **{name: whole_number(f"{name}_text") for name in (*codes, *NUMBER_FIELDS)},
+            **{name: f"nullif(upper({trimmed(f'{name}_text')}), '')" for name in TEXT_FIELDS},
         ),
     )
     unit = (

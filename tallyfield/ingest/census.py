@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.functions.expressions import literal, named
+from tallyfield.functions.expressions import computed_once, literal, named
 from tallyfield.functions.numbers import decimal_number, exact_quotient, total, whole_number
 from tallyfield.functions.text import trimmed
 from tallyfield.ingest.catalog import CODES_PER_PARENT
@@ -41,7 +41,7 @@ def extract_sheet(grid: DataFrame, sheet: str, banner_rows: int, columns: Mappin
     listed again was corrected, so its last row wins.
     """
     body = grid.where(f"sheet = {literal(sheet)} AND row_no >= {banner_rows}")
-    rows = body.select("workbook", "row_no", *named(**columns)).where(f"unit IS NOT NULL AND {measure} IS NOT NULL")
+    rows = body.select("workbook", "row_no", computed_once(**columns)).where(f"unit IS NOT NULL AND {measure} IS NOT NULL")
     return first_per_key(rows, ["unit"], "workbook DESC, row_no DESC").drop("workbook", "row_no")
 
 
@@ -59,22 +59,24 @@ def poverty_indices(grid: DataFrame) -> DataFrame:
 
 def population_counts(grid: DataFrame) -> DataFrame:
     """Each unit's population, its rural and urban shares, and the share that the census missed."""
-    everyone, urban, rural = (whole_number(_cell(position)) for position in (3, 4, 5))
+    sizes, omissions = ("population", "population_urban", "population_rural"), ("omission", "omission_urban", "omission_rural")
     columns = {
         "unit": whole_number(_cell(0)),
-        "parent": f"floor({whole_number(_cell(0))} / {CODES_PER_PARENT})",
         "parent_name": trimmed(_cell(1)),
         "unit_name": trimmed(_cell(2)),
-        "population": everyone,
-        "population_urban": urban,
-        "population_rural": rural,
-        "pct_rural": exact_quotient(rural, f"greatest({everyone}, 0)", places=3, per=100),
-        "pct_urban": exact_quotient(urban, f"greatest({everyone}, 0)", places=3, per=100),
-        "omission": decimal_number(_cell(6)),
-        "omission_urban": decimal_number(_cell(7)),
-        "omission_rural": decimal_number(_cell(8)),
+        **{name: whole_number(_cell(position)) for position, name in enumerate(sizes, 3)},
+        **{name: decimal_number(_cell(position)) for position, name in enumerate(omissions, 6)},
     }
-    return extract_sheet(grid, "poblacion", banner_rows=9, columns=columns, measure="population")
+    return extract_sheet(grid, "poblacion", banner_rows=9, columns=columns, measure="population").selectExpr(
+        "unit",
+        f"floor(unit / {CODES_PER_PARENT}) AS parent",
+        *("parent_name", "unit_name", *sizes),
+        *(
+            f"{exact_quotient(f'population_{zone}', 'greatest(population, 0)', places=3, per=100)} AS pct_{zone}"
+            for zone in ("rural", "urban")
+        ),
+        *omissions,
+    )
 
 
 def store_poverty(grid: DataFrame, path: str) -> DataFrame:

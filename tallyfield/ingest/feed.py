@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.functions.calendar import FIRST_YEAR
-from tallyfield.functions.expressions import named
+from tallyfield.functions.expressions import computed_once, named
 from tallyfield.functions.numbers import total, whole_number
 from tallyfield.operators.profiling import by_period, content_digest
 from tallyfield.sources.documents import exists, write_manifest
@@ -32,20 +32,18 @@ def read_feed(spark: SparkSession, source: str) -> DataFrame:
 
 def typed_feed(reports: DataFrame, event_code: int = SEVERE_CASE) -> DataFrame:
     """One event's reports from the first study year on, typed. Unreadable numbers are null; repeats stay."""
-    typed = reports.select(
-        *named(
-            event_code=whole_number("cod_eve"),
-            event_name="nombre_evento",
-            week=whole_number("semana"),
-            year=whole_number("ano"),
-            parent=whole_number("cod_dpto_o"),
-            unit=whole_number("cod_mun_o"),
-            parent_name="departamento_ocurrencia",
-            unit_name="municipio_ocurrencia",
-            cases=whole_number("conteo"),
-        )
+    numbers = {"week": "semana", "year": "ano", "parent": "cod_dpto_o", "unit": "cod_mun_o", "cases": "conteo"}
+    typed = reports.where(f"{whole_number('cod_eve')} = {event_code}").select(
+        "*", computed_once(**{name: whole_number(text) for name, text in numbers.items()})
+    )
+    return typed.where(f"year >= {FIRST_YEAR}").selectExpr(
+        f"{event_code}L AS event_code",
+        "nombre_evento AS event_name",
+        *("week", "year", "parent", "unit"),
+        "departamento_ocurrencia AS parent_name",
+        "municipio_ocurrencia AS unit_name",
+        "cases",
     )
-    return typed.where(f"event_code = {event_code} AND year >= {FIRST_YEAR}")
 
 
 def store_feed(reports: DataFrame, path: str, event_code: int = SEVERE_CASE) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from tallyfield.functions.expressions import literal, named
-from tallyfield.functions.numbers import total
+from tallyfield.functions.numbers import finite, total
 from tallyfield.ledger.tables import Ledger
 from tallyfield.operators.joins import orphan_keys
 from tallyfield.operators.profiling import column_profile, union_all, value_shares
@@ -64,6 +64,20 @@ def profile_exports(spark: SparkSession, exports: str, report: str) -> DataFrame
     return write_report(sections, report, keep="columns")
 
 
+def token_sketches(transfers: DataFrame) -> DataFrame:
+    """Per token: exact rows and block range, distinct counts within about 1%, and value quantiles within 0.1% of rank.
+
+    The sketches merge, so each task sends a few kilobytes per token at most, however hot the token is.
+    """
+    parties = {"n_senders": "from_address", "n_receivers": "to_address", "n_transactions": "transaction_hash"}
+    tokens = transfers.groupBy("token_address").agg(
+        *named(n_rows="count(*)", min_block="min(block_number)", max_block="max(block_number)"),
+        *named(**{name: f"hll_sketch_estimate(hll_sketch_agg(xxhash64({column}), 13))" for name, column in parties.items()}),
+        *named(levels=f"percentile_approx({finite('value')}, array(0.5D, 0.95D, 0.99D), 1000)"),
+    )
+    return tokens.select("*", *named(p50="levels[0]", p95="levels[1]", p99="levels[2]")).drop("levels")
+
+
 def block_coverage(log: DataFrame, entity: str, window: tuple[int, int] = BLOCK_WINDOW) -> DataFrame:
     """One row with a log's rows, block range and distinct entities, overall and within a window of blocks."""
     entities = log.groupBy(entity).agg(

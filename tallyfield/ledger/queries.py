@@ -46,6 +46,11 @@ def ledger_value_counts(spark: SparkSession, source: str) -> DataFrame:
     return quality.category_balance(*_tables(spark, source, "pools", "pool_events"))
 
 
+def approximate_transfer_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Profile each token with approximate distinct counts and value quantiles, where exact ones are too slow."""
+    return quality.token_sketches(read_table(spark, source, "transfers"))
+
+
 def monthly_event_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count pool events per month, dating them from their block numbers."""
     return activity.events_per_month(read_table(spark, source, "pool_events"))

@@ -39,10 +39,10 @@ class TreeSettings:
     seed: int = 42
 
 
-def new_leaves(first: int, count: int, depth: int) -> np.ndarray:
-    """Leaves that are numbered from ``first``."""
+def new_leaves(count: int = 1, depth: int = 0) -> np.ndarray:
+    """Nodes that are all leaves; by default a tree of just its root."""
     leaves = np.zeros(count, NODE)
-    leaves["cut"], leaves["left"], leaves["depth"] = NO_CUT, np.arange(first, first + count), depth
+    leaves["cut"], leaves["left"], leaves["depth"] = NO_CUT, np.arange(count), depth
     return leaves
 
 
@@ -68,9 +68,9 @@ def level_histogram(
     shape = (len(tree) - first, int(sizes.sum()))
     slot = leaf_of(tree, bins) - first
     rows = np.flatnonzero(sampled & (slot >= 0))
-    cells = (bins.take(rows, axis=0).T[features] + (np.cumsum(sizes) - sizes)[:, None] + slot[rows] * shape[1]).ravel()
-    sums = [np.bincount(cells, np.tile(stat[rows], len(features)), shape[0] * shape[1]) for stat in stats]
-    return np.array(sums, float).reshape(len(stats), *shape)
+    cells = (bins.take(rows, axis=0).T[features] + (sizes.cumsum() - sizes)[:, None] + slot[rows] * shape[1]).ravel()
+    weights = stats.take(rows, axis=1).repeat(len(features), axis=0).reshape(len(stats), len(cells))
+    return np.array([np.bincount(cells, own, shape[0] * shape[1]) for own in weights], float).reshape(-1, *shape)
 
 
 def shrink(gradient: np.ndarray, l1: float) -> np.ndarray:
@@ -101,7 +101,8 @@ def split_level(
     chosen = np.sort(chosen[gain[chosen] > max(settings.min_gain, 1e-9)])
 
     depth = tree["depth"][-1] + 1
-    grown = np.concatenate([tree, new_leaves(len(tree), 2 * len(chosen), depth)], dtype=NODE)
+    grown = new_leaves(len(tree) + 2 * len(chosen), depth)
+    grown[: len(tree)] = tree
     parents, position = _deepest_level(tree) + chosen, owner[best[chosen]]
     grown["feature"][parents] = features[position]
     grown["cut"][parents] = best[chosen] - (np.cumsum(sizes) - sizes)[position] + 1

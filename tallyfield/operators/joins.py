@@ -13,13 +13,7 @@ ROWS_PER_SALT = 500_000
 MAX_HOT_KEYS = 20_000
 
 
-def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join of ``facts`` to a table with one row per key.
 
     The dimension is computed once and measured. If it is small it is broadcast and the facts are not
@@ -27,7 +21,7 @@ def lookup(
     """
     dimension = materialize(dimension)
     size = dimension.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    if size <= broadcast_bytes:
+    if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(dimension), list(keys), how)
     return salted_join(facts, dimension, keys, how)
 

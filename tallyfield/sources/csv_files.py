@@ -18,7 +18,7 @@ _DIALECT = {
 
 # A bare empty field is null and a quoted one is empty text. Spark only tells them apart when its
 # marker for null is something else, so it gets Unicode noncharacters, which no export contains.
-_NULL_MARKER = "﷐null﷑"
+_NULL_MARKER = f"{chr(0xFDD0)}null{chr(0xFDD1)}"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
