@@ -1,4 +1,9 @@
-"""Reports and analyses on a source folder. Without a ``target`` a report goes to a fresh shared folder."""
+"""Reports and analyses. ``source`` is a stored lake, its publication folder or a folder of raw sources.
+
+Without a ``target`` a report goes to a fresh shared folder.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +12,8 @@ from tallyfield.analysis.reporting import reporting_patterns
 from tallyfield.analysis.target import count_diagnostics, count_histograms, highest_rates
 from tallyfield.modelling.table import derive_outcomes
 from tallyfield.operators.profiling import repeated_keys
-from tallyfield.panels.derived import CENSUS, COVARIATES, DerivedLayers
+from tallyfield.panels.derived import CENSUS, COVARIATES
+from tallyfield.panels.lake import Lake, open_layers
 from tallyfield.session import concurrently, materialize, scratch_folder
 from tallyfield.sources.documents import all_records, today, write_document
 from tallyfield.sources.parquet import replace_years, write_table
@@ -15,48 +21,49 @@ from tallyfield.sources.tables import require_rows
 
 
 def _units(spark: SparkSession, source: str, *inputs: str) -> DataFrame:
-    return territory.unit_totals(DerivedLayers(spark, source).panel("cases", *inputs))
+    return territory.unit_totals(open_layers(spark, source).panel("cases", *inputs))
 
 
 def _filled_covariates(spark: SparkSession, source: str) -> DataFrame:
-    return covariates.median_filled(covariates.covariate_profiles(DerivedLayers(spark, source).panel(*COVARIATES)))
+    return covariates.median_filled(covariates.covariate_profiles(open_layers(spark, source).panel(*COVARIATES)))
 
 
 def bronze_quality_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write a dated report on the volume, nulls, repeated keys, gaps and outliers of the stored case feed."""
-    target = target or scratch_folder(spark, "feed-quality")
-    stored = replace_years(require_rows(DerivedLayers(spark, source).feed, "the case feed"), f"{target}/cases")
+    layers, target = open_layers(spark, source), target or scratch_folder(spark, "feed-quality")
+    feed = require_rows(layers.feed, "the case feed")
+    stored = feed if isinstance(layers, Lake) else replace_years(feed, f"{target}/cases")
     return feed_quality.write_quality_report(stored, f"{target}/reports/{today()}")
 
 
 def calendar_gaps(spark: SparkSession, source: str) -> DataFrame:
     """List the weeks for which the case feed has no row anywhere."""
-    return feed_quality.missing_weeks(DerivedLayers(spark, source).feed)
+    return feed_quality.missing_weeks(open_layers(spark, source).feed)
 
 
 def low_activity_units(spark: SparkSession, source: str) -> DataFrame:
     """List the 30 areas with the fewest feed rows."""
-    return feed_quality.quietest_areas(DerivedLayers(spark, source).feed)
+    return feed_quality.quietest_areas(open_layers(spark, source).feed)
 
 
 def largest_reports(spark: SparkSession, source: str) -> DataFrame:
     """List the 20 largest weekly counts in the feed."""
-    return feed_quality.largest_counts(DerivedLayers(spark, source).feed)
+    return feed_quality.largest_counts(open_layers(spark, source).feed)
 
 
 def count_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Summarise the size of weekly reports with approximate quantiles, per year and overall."""
-    return feed_quality.report_sizes(DerivedLayers(spark, source).feed)
+    return feed_quality.report_sizes(open_layers(spark, source).feed)
 
 
 def repeated_report_keys(spark: SparkSession, source: str) -> DataFrame:
     """List the area-weeks that the feed reports more than once, which the panels add up."""
-    return repeated_keys(DerivedLayers(spark, source).feed, feed_quality.REPORT_KEY)
+    return repeated_keys(open_layers(spark, source).feed, feed_quality.REPORT_KEY)
 
 
 def annual_change(spark: SparkSession, source: str) -> DataFrame:
     """Compare yearly national cases and deaths with the official figure and the years before the pandemic."""
-    return territory.yearly_change(DerivedLayers(spark, source).panel("cases", "deaths"))
+    return territory.yearly_change(open_layers(spark, source).panel("cases", "deaths"))
 
 
 def top_parents_by_volume(spark: SparkSession, source: str) -> DataFrame:
@@ -86,19 +93,16 @@ def rate_by_capacity_score(spark: SparkSession, source: str) -> DataFrame:
 
 def weekly_seasonality(spark: SparkSession, source: str) -> DataFrame:
     """Describe the national weekly pattern of cases and flag unusual weeks."""
-    return territory.seasonal_pattern(DerivedLayers(spark, source).weeks)
+    return territory.seasonal_pattern(open_layers(spark, source).weeks)
 
 
 def territorial_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the panels, run all seven territorial analyses on them and return the headline figures."""
-    layers, target = DerivedLayers(spark, source), target or scratch_folder(spark, "territory")
-    panel, weeks = concurrently(
-        spark,
-        [
-            lambda: write_table(layers.panel("cases", "deaths", *CENSUS, "capacity"), f"{target}/half_year"),
-            lambda: write_table(layers.weeks, f"{target}/weeks"),
-        ],
-    )
+    """Run all seven territorial analyses on the stored panels and return the headline figures."""
+    layers, target = open_layers(spark, source), target or scratch_folder(spark, "territory")
+    panel, weeks = layers.panel("cases", "deaths", *CENSUS, "capacity"), layers.weeks
+    if not isinstance(layers, Lake):
+        stores = [partial(write_table, panel, f"{target}/half_year"), partial(write_table, weeks, f"{target}/weeks")]
+        panel, weeks = concurrently(spark, stores)
     return territory.write_territorial_report(panel, weeks, f"{target}/summary.json")
 
 
@@ -119,7 +123,7 @@ def target_histograms(spark: SparkSession, source: str) -> DataFrame:
 def feature_diagnostics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Profile every candidate covariate and report it with the redundant pairs and inflation factors."""
     path = f"{target or scratch_folder(spark, 'covariates')}/diagnostics.json"
-    return covariates.write_covariate_report(DerivedLayers(spark, source).panel(*COVARIATES), path)
+    return covariates.write_covariate_report(open_layers(spark, source).panel(*COVARIATES), path)
 
 
 def feature_rank_correlations(spark: SparkSession, source: str) -> DataFrame:
@@ -134,16 +138,16 @@ def variance_inflation(spark: SparkSession, source: str) -> DataFrame:
 
 def outbreak_alerts(spark: SparkSession, source: str) -> DataFrame:
     """Alert on weeks in which a unit's cases jump above its own moving baseline."""
-    return outbreaks.moving_baseline_alerts(DerivedLayers(spark, source).weeks)
+    return outbreaks.moving_baseline_alerts(open_layers(spark, source).weeks)
 
 
 def seasonal_outbreak_backtest(spark: SparkSession, source: str) -> DataFrame:
     """Raise alerts against a moving seasonal baseline and score them 2, 4 and 6 weeks ahead."""
-    layers = DerivedLayers(spark, source)
+    layers = open_layers(spark, source)
     strata = outbreaks.care_strata(territory.unit_totals(layers.panel("population", "capacity")))
     return outbreaks.alert_backtest(outbreaks.seasonal_baselines(layers.weeks, strata))
 
 
 def reporting_pattern_classes(spark: SparkSession, source: str) -> DataFrame:
     """Class each unit's reporting as adequate, under-reporting, over-reporting or silent."""
-    return reporting_patterns(DerivedLayers(spark, source).panel("cases", *CENSUS))
+    return reporting_patterns(open_layers(spark, source).panel("cases", *CENSUS))

@@ -56,7 +56,8 @@ def split_fields(line: str, delimiter: str) -> str:
     """
     mark = rf"concat('\\', {delimiter})"
     pattern = f"""concat({mark}, '((?:"[^"]*+"?)*+[^', {mark}, ']*+)')"""
-    inner = r"""regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', '$1')"""
-    unquoted = f"""IF(startswith(field, '"'), replace({inner}, '""', '"'), field)"""
+    opening = r"""r'\A"((?:[^"]++|"")*+)"?'"""
+    inside = f"""replace(regexp_extract(field, {opening}, 1), '""', '"')"""
+    unquoted = f"""IF(startswith(field, '"'), concat({inside}, regexp_replace(field, {opening}, '')), field)"""
     quoted = f"transform(regexp_extract_all(concat({delimiter}, {line}), {pattern}, 1), field -> {unquoted})"
     return f"""IF(contains({line}, '"'), {quoted}, split({line}, {mark}))"""

@@ -41,8 +41,10 @@ def extract_sheet(grid: DataFrame, sheet: str, banner_rows: int, columns: Mappin
     listed again was corrected, so its last row wins.
     """
     body = grid.where(f"sheet = {literal(sheet)} AND row_no >= {banner_rows}")
-    rows = body.select("workbook", "row_no", computed_once(**columns)).where(f"unit IS NOT NULL AND {measure} IS NOT NULL")
-    return first_per_key(rows, ["unit"], "workbook DESC, row_no DESC").drop("workbook", "row_no")
+    required = {name: columns[name] for name in ("unit", measure)}
+    others = {name: sql for name, sql in columns.items() if name not in required}
+    rows = body.select("*", computed_once(**required)).dropna(subset=list(required)).select("*", computed_once(**others))
+    return first_per_key(rows, ["unit"], "workbook DESC, row_no DESC").selectExpr(*columns)
 
 
 def poverty_indices(grid: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from tallyfield.functions.calendar import FIRST_YEAR
 from tallyfield.functions.expressions import computed_once, named
 from tallyfield.functions.numbers import total, whole_number
 from tallyfield.operators.profiling import by_period, content_digest
-from tallyfield.sources.documents import exists, write_manifest
+from tallyfield.sources.documents import exists, records, write_manifest
 from tallyfield.sources.json_files import read_json
 from tallyfield.sources.parquet import read_years, replace_years
 from tallyfield.sources.tables import SCHEMAS, read_table, require_rows
@@ -47,22 +47,17 @@ def typed_feed(reports: DataFrame, event_code: int = SEVERE_CASE) -> DataFrame:
 
 
 def store_feed(reports: DataFrame, path: str, event_code: int = SEVERE_CASE) -> DataFrame:
-    """Store one event's reports by year. A partial re-fetch replaces its own years and no others."""
-    condition = f"event_code = {event_code} AND year >= {FIRST_YEAR}"
-    table = replace_years(require_rows(typed_feed(reports, event_code), f"the feed with {condition}"), path)
-    facts = named(rows="count(*)", reported=total("cases"), digest=content_digest(table.columns))
-    years = {row.year: row for row in table.rollup("year").agg(*facts).collect()}
-    overall = years.pop(None)
+    """Store one event's reports by year. A partial re-fetch replaces its own years and no others.
+
+    A feed without severe cases is taken for a failed fetch and stops the job; one without deaths is plausible.
+    """
+    condition, typed = f"event_code = {event_code} AND year >= {FIRST_YEAR}", typed_feed(reports, event_code)
+    table = replace_years(typed if event_code == DEATH else require_rows(typed, f"the feed with {condition}"), path)
     measure = "deaths" if event_code == DEATH else "cases"
-    write_manifest(
-        table,
-        path,
-        filter=condition,
-        rows=overall.rows,
-        years={year: {"rows": row.rows, measure: row.reported} for year, row in sorted(years.items())},
-        digest=overall.digest,
-        **{measure: overall.reported},
-    )
+    facts = named(rows="count(*)", **{measure: total("cases")}, digest=content_digest(table.columns))
+    years = {row.pop("year"): row for row in records(table.rollup("year").agg(*facts))}
+    overall = years.pop(None, {"rows": 0, measure: 0})
+    write_manifest(table, path, filter=condition, **overall, years=dict(sorted(years.items())))
     return table
 
 
@@ -76,11 +71,11 @@ def death_summary(deaths: DataFrame) -> DataFrame:
     areas = deaths.groupBy("year", "parent", "unit").agg(
         *named(n_rows="count(*)", deaths="sum(cases)", n_null_counts="count_if(cases IS NULL)")
     )
-    return by_period(areas).groupBy("period").agg(
+    return by_period(areas, always_all=True).groupBy("period").agg(
         *named(
-            n_rows="sum(n_rows)",
+            n_rows=total("n_rows"),
             deaths=total("deaths"),
-            n_null_counts="sum(n_null_counts)",
+            n_null_counts=total("n_null_counts"),
             n_units="count(DISTINCT unit)",
             n_parents="count(DISTINCT parent)",
         )

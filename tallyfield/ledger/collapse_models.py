@@ -25,7 +25,17 @@ from tallyfield.sources.tables import small_frame
 FOREST = "forest"
 FOREST_SETTINGS = {"numTrees": 200, "maxDepth": 10, "minInstancesPerNode": 2}
 BOOSTERS = {
-    "boost_shallow": TreeSettings(max_trees=100, max_depth=6, max_leaves=64, learning_rate=0.1, row_share=0.8, l1=0.1),
+    "boost_shallow": TreeSettings(
+        max_trees=100,
+        max_depth=6,
+        max_leaves=64,
+        learning_rate=0.1,
+        row_share=0.8,
+        feature_share=1.0,
+        min_leaf_rows=4,
+        l1=0.01,
+        min_gain=0.01,
+    ),
     "boost_deep": TreeSettings(max_trees=200, max_depth=8, max_leaves=31, learning_rate=0.05, row_share=0.8, l1=0.1),
 }
 MODEL_NAMES = (FOREST, *BOOSTERS)
@@ -49,7 +59,7 @@ def fit_collapse_models(divided: DataFrame, fits: Sequence[Fit]) -> Models:
         "pair_address", "fold", *POOL_FEATURES, f"int(label = {COLLAPSED}) AS collapsed"
     )
     boosted, forests = [fit for fit in fits if fit.name in BOOSTERS], [fit for fit in fits if fit.name == FOREST]
-    laid_out = fixed_layout(train, ["pair_address"]) if forests else None
+    laid_out = fixed_layout(train, ["pair_address"], min_partition_rows=500) if forests else None
 
     def boosters() -> Models:
         candidates = [Candidate(BOOSTERS[fit.name], fit.held_out, balanced=True) for fit in boosted]

@@ -18,7 +18,7 @@ from tallyfield.ledger.collapse_models import (
 from tallyfield.ledger.dataset import POOL_FEATURES, labelled_pools, split_pools, with_class_ratio
 from tallyfield.ledger.first_day import first_day, holdings, pool_cutoffs
 from tallyfield.ledger.stratum_model import stratum_predictions, stratum_scores
-from tallyfield.ledger.tables import LOG_POSITION, Ledger
+from tallyfield.ledger.tables import LOG_POSITION, Ledger, merge_payloads, pool_overview
 from tallyfield.ml.classification_metrics import ROC_AREA, roc_curve
 from tallyfield.operators.association import linear_correlations
 from tallyfield.operators.distribution import histogram, stack
@@ -36,6 +36,23 @@ def _dataset(spark: SparkSession, source: str) -> DataFrame:
     return labelled_pools(Ledger.read(spark, source))
 
 
+def consolidate_ledger_batches(
+    spark: SparkSession, source: str, target: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Merge a folder of overlapping monthly JSON payloads into the four tables and list the pools."""
+    return pool_overview(merge_payloads(spark, source, target or scratch_folder(spark, "ledger"), multi_line))
+
+
+def ledger_profile(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Profile the CSV exports in ``<source>/<table>``: types, nulls, distinct and most frequent values."""
+    return quality.profile_exports(spark, source, target or scratch_folder(spark, "ledger-profile"))
+
+
+def ledger_block_window(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Convert the CSV logs in ``<source>/<table>`` to Parquet and summarise their blocks and a one-month window."""
+    return quality.convert_logs(spark, source, target or scratch_folder(spark, "ledger"))
+
+
 def ledger_orphans(spark: SparkSession, source: str) -> DataFrame:
     """List the addresses by which pools, events and transfers point to something that does not exist."""
     return quality.broken_links(Ledger.read(spark, source))

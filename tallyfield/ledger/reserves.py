@@ -12,7 +12,7 @@ from tallyfield.session import concurrently
 BASE_DECIMALS = 18
 MAX_DECIMALS = 255
 
-# The last block of the study, the silence after which a pool counts as abandoned, and the least history to judge.
+# The last block of the study, the silence after which a pool counts as abandoned, and the least history for a label.
 STUDY_END_BLOCK = 13_220_488
 ABANDONED_BLOCKS = 160_000
 MIN_SNAPSHOTS = 5

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from tallyfield.functions.expressions import named
 from tallyfield.operators.ordered import running
 
-# Aggregates over a ROC curve: the area under it, ties counting half, and the area under precision and recall.
+# Aggregate over a ROC curve: the area under it, ties counting half; null unless both classes occur.
 ROC_AREA = "try_divide(sum(new_fp * (tp - new_tp / 2)), max(double(positives) * negatives))"
-AVERAGE_PRECISION = "try_divide(sum(new_tp * (tp / (tp + fp))), max(positives))"
 
 
 def roc_curve(rows: DataFrame, keys: Sequence[str], score: str, positive: str) -> DataFrame:

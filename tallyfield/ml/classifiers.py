@@ -19,18 +19,18 @@ from tallyfield.operators.sampling import SEED
 from tallyfield.session import materialize
 from tallyfield.sources.documents import write_document
 
-MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 500, 200_000
-SMALL_PARTITIONS = 8
+MAX_PARTITION_ROWS = 200_000
+SMALL_TABLE_PARTITIONS = 8
 
 
-def fixed_layout(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fixed_layout(rows: DataFrame, keys: Sequence[str], min_partition_rows: int = 20_000) -> DataFrame:
     """``rows`` in partitions and an order that depend only on their unique ``keys``.
 
     MLlib seeds its row sampling per partition, so any other layout would give another forest.
     """
     rows = materialize(rows)
     n_rows = rows.count()
-    partitions = max(1, min(SMALL_PARTITIONS, ceil(n_rows / MIN_PARTITION_ROWS)), ceil(n_rows / MAX_PARTITION_ROWS))
+    partitions = max(2, min(SMALL_TABLE_PARTITIONS, n_rows // min_partition_rows), ceil(n_rows / MAX_PARTITION_ROWS))
     return materialize(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))
 
 

@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyfield.functions.expressions import named
+from tallyfield.functions.expressions import double, named
 from tallyfield.modelling.table import ROW_KEY, TRAIN
 from tallyfield.operators.association import spearman_by
+from tallyfield.operators.distribution import distribution, quantile
+from tallyfield.operators.ordered import running
 from tallyfield.operators.ranking import top_per_key
 from tallyfield.session import materialize
 
@@ -68,3 +70,27 @@ def excess_rates(predictions: DataFrame) -> DataFrame:
         *named(observed_rate="1000D * sum(cases) / sum(exposure)", predicted_rate="1000 * sum(predicted) / sum(exposure)"),
     )
     return units.select("*", *named(excess="observed_rate - predicted_rate"))
+
+
+def calibration_by_decile(predictions: DataFrame, vulnerable_level: float = 0.8) -> DataFrame:
+    """Observed against predicted cases in each ``decile`` of the predicted rate, 10 being the highest.
+
+    ``vulnerable_share`` is the share of rows whose observed rate is above the national 80th percentile. In a
+    useful model it rises with the decile, and in a calibrated one ``observed_to_predicted`` stays near 1.
+    """
+    rates = named(observed_rate=per_thousand("cases"), predicted_rate=per_thousand("predicted"))
+    rated = materialize(predictions.select(*ROW_KEY, "cases", "predicted", *rates))
+    observed = distribution(rated.selectExpr("observed_rate AS value"), [])
+    threshold = observed.selectExpr(quantile(vulnerable_level)).first()[0]
+    placed = running(rated, [], ["predicted_rate", *ROW_KEY], {"position": ("sum", "1")}, totals={"n_all": "1"})
+    return placed.groupBy(*named(decile="int((position - 1) * 10 DIV n_all) + 1")).agg(
+        *named(
+            n_rows="count(*)",
+            cases="sum(cases)",
+            predicted="sum(predicted)",
+            observed_to_predicted="try_divide(sum(cases), sum(predicted))",
+            mean_observed_rate="avg(observed_rate)",
+            mean_predicted_rate="avg(predicted_rate)",
+            vulnerable_share=f"avg(int(observed_rate > {double(threshold)}))",
+        )
+    )

@@ -1,4 +1,7 @@
-"""Modelling jobs on a source folder. Without a ``target`` what they store goes to a fresh shared folder."""
+"""Modelling jobs. ``source`` is a stored lake, its publication folder or a folder of raw sources.
+
+Without a ``target`` what they store goes to a fresh shared folder. The two birth models need the raw files.
+"""
 
 from dataclasses import asdict
 
@@ -11,8 +14,13 @@ from tallyfield.modelling.birth_models import caesarean_grid_search, weight_fore
 from tallyfield.modelling.count_model import FINAL_STOPPING, NEGBIN, POISSON, CountModel, fit_boosted, fit_regression
 from tallyfield.modelling.drift import drift_from_baseline
 from tallyfield.modelling.explanation import attribute_predictions, attribution_summary, rate_ratios
-from tallyfield.modelling.metrics import evaluate_counts, excess_rates, historical_mean_predictions
-from tallyfield.modelling.robustness import expanding_backtest
+from tallyfield.modelling.metrics import (
+    calibration_by_decile,
+    evaluate_counts,
+    excess_rates,
+    historical_mean_predictions,
+)
+from tallyfield.modelling.robustness import expanding_backtest, ranks_at_two_scales, register_sensitivity
 from tallyfield.modelling.selection import choose_features, lasso_frame, rate_information, rate_lasso
 from tallyfield.modelling.smoothing import GammaPrior
 from tallyfield.modelling.table import (
@@ -53,6 +61,11 @@ def _regression_predictions(spark: SparkSession, source: str, family: str, targe
     return model.predict(rows).select(*_PREDICTION)
 
 
+def _test_year_predictions(spark: SparkSession, source: str) -> DataFrame:
+    rows = derive_model_rows(spark, source)
+    return fit_regression(rows.where(TRAIN)).predict(rows.where(TEST))
+
+
 def _saved_trees(rows: DataFrame, target: str) -> CountModel:
     (model,) = fit_boosted(rows, Preprocessing.fit(rows.where(TRAIN)), [TreeSettings(**FINAL_STOPPING)])
     model.save(rows.sparkSession, target)
@@ -179,8 +192,22 @@ def rolling_backtest(spark: SparkSession, source: str) -> DataFrame:
 
 def excess_rate(spark: SparkSession, source: str) -> DataFrame:
     """Compare each unit's rate in the test year with what its profile predicts."""
-    rows = derive_model_rows(spark, source)
-    return excess_rates(fit_regression(rows.where(TRAIN)).predict(rows.where(TEST)))
+    return excess_rates(_test_year_predictions(spark, source))
+
+
+def rate_calibration(spark: SparkSession, source: str) -> DataFrame:
+    """Check by decile of predicted rate whether the regression is calibrated and finds the vulnerable areas."""
+    return calibration_by_decile(_test_year_predictions(spark, source))
+
+
+def two_scale_ranking(spark: SparkSession, source: str) -> DataFrame:
+    """Check whether the 20 units with the highest predicted rate also stand out at the scale of regions."""
+    return ranks_at_two_scales(_test_year_predictions(spark, source))
+
+
+def provider_coverage_sensitivity(spark: SparkSession, source: str) -> DataFrame:
+    """Test how far the regression's ranking depends on the incomplete provider registers."""
+    return register_sensitivity(derive_model_rows(spark, source))
 
 
 def delivery_grid_search(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -1,16 +1,22 @@
-"""Does a model's ranking of places hold up in other years?"""
+"""Does a model's ranking of places hold up in other years, at another scale and without the doubtful data?"""
 
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyfield.functions.expressions import double, named
+from tallyfield.functions.expressions import double, literal, named
+from tallyfield.functions.numbers import rate
 from tallyfield.modelling.count_model import fit_regression
-from tallyfield.modelling.metrics import evaluate_counts
-from tallyfield.modelling.table import OUTCOME_COLUMNS
+from tallyfield.modelling.metrics import evaluate_counts, per_thousand
+from tallyfield.modelling.table import OUTCOME_COLUMNS, TEST, TRAIN, Preprocessing
+from tallyfield.operators.association import spearman_by
+from tallyfield.operators.ordered import running
 from tallyfield.operators.profiling import union_all
-from tallyfield.session import concurrently
+from tallyfield.operators.ranking import top_rows
+from tallyfield.panels.half_year import PROVIDER_COLUMNS
+from tallyfield.session import concurrently, materialize
 
 BACKTEST_YEARS = (2019, 2020, 2021, 2022)
 STABLE_VARIATION = 0.15
@@ -37,3 +43,45 @@ def expanding_backtest(rows: DataFrame, test_years: Sequence[int] = BACKTEST_YEA
         f"IF(count(spearman) OVER () = {len(test_years)}, {variation}, NULL) AS spearman_cv",
     )
     return summary.select("*", *named(unstable=f"coalesce(spearman_cv > {double(STABLE_VARIATION)}, true)"))
+
+
+def register_sensitivity(rows: DataFrame) -> DataFrame:
+    """How much the regression owes to the provider registers, where a zero may only mean 'not listed'.
+
+    One row per ``scenario``: the model 'as_is', refitted on the 'listed_units_only', and 'without_providers'
+    among its features. Each has its test-year metrics and its rank ``agreement`` with the rates as is.
+    """
+    train = rows.where(TRAIN)
+    preprocessing = Preprocessing.fit(train)
+    providers = [name for name in preprocessing.features if name in PROVIDER_COLUMNS]
+    fit = partial(fit_regression, preprocessing=preprocessing)
+    scenarios = {
+        "as_is": partial(fit, train),
+        "listed_units_only": partial(fit, train.where(f"greatest({', '.join(providers)}) > 0")),
+        "without_providers": partial(fit, train, features=[f for f in preprocessing.features if f not in providers]),
+    }
+    tested = rows.where(TEST)
+    for name, model in zip(scenarios, concurrently(rows.sparkSession, scenarios.values())):
+        tested = model.predict(tested, name)
+    by_scenario = f"explode(map({', '.join(f'{literal(name)}, {name}' for name in scenarios)}))"
+    predicted = materialize(tested.selectExpr(*OUTCOME_COLUMNS, "as_is", f"{by_scenario} AS (scenario, predicted)"))
+    rates = predicted.select("scenario", *named(own=per_thousand("predicted"), usual=per_thousand("as_is")))
+    agreement = spearman_by(rates, ["scenario"], "own", "usual").toDF("scenario", "agreement")
+    return evaluate_counts(predicted, ["scenario"]).join(agreement, "scenario")
+
+
+def ranks_at_two_scales(predictions: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` units with the highest predicted rate, each beside its region's rank among all regions.
+
+    A hot spot is ``confirmed`` when its region is in the top quarter too. One that is not may be an artefact
+    of where the borders run.
+    """
+    sums = named(predicted="sum(predicted)", exposure="sum(exposure)")
+    pooled = rate("predicted", "exposure", per=1000)
+    units = materialize(predictions.groupBy("unit", "parent").agg(*sums))
+    parents = units.groupBy("parent").agg(*sums).select("parent", *named(parent_rate=pooled, falling=f"-{pooled}"))
+    ranked = running(parents, [], ["falling", "parent"], {"parent_rank": ("sum", "1")}, totals={"n_parents": "1"})
+    leaders = top_rows(units.select("unit", "parent", *named(rate=pooled)), k, [F.desc("rate"), "unit"])
+    return ranked.join(F.broadcast(leaders), "parent").selectExpr(
+        *leaders.columns, "parent_rate", "parent_rank", "n_parents", "parent_rank <= ceil(n_parents / 4) AS confirmed"
+    )

@@ -10,7 +10,8 @@ from tallyfield.functions.expressions import double, named
 from tallyfield.ingest.census import POVERTY_COLUMNS
 from tallyfield.ml.pca import Components, fit_components
 from tallyfield.operators.distribution import medians
-from tallyfield.panels.derived import COVARIATES, DerivedLayers
+from tallyfield.panels.derived import COVARIATES
+from tallyfield.panels.lake import open_layers
 from tallyfield.session import materialize
 
 VALIDATION_YEAR, TEST_YEAR = 2021, 2022
@@ -53,13 +54,13 @@ def model_rows(panel: DataFrame) -> DataFrame:
 
 
 def derive_model_rows(spark: SparkSession, source: str, covariates: Sequence[str] = COVARIATES) -> DataFrame:
-    """The :func:`model_rows` of a source folder, computed once for the many passes of a fit."""
-    return materialize(model_rows(DerivedLayers(spark, source).panel("cases", *covariates)))
+    """The :func:`model_rows` of a lake or a folder of raw sources, computed once for the many passes of a fit."""
+    return materialize(model_rows(open_layers(spark, source).panel("cases", *covariates)))
 
 
 def derive_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """Like :func:`derive_model_rows` without the features, so only the feed and the census are read."""
-    rows = model_rows(DerivedLayers(spark, source).panel("cases", "population"))
+    rows = model_rows(open_layers(spark, source).panel("cases", "population"))
     return materialize(rows.selectExpr(*OUTCOME_COLUMNS))
 
 

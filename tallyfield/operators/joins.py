@@ -26,16 +26,14 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return salted_join(facts, dimension, keys, how)
 
 
-def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
+def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that spreads each hot key over as many tasks as its facts need.
 
     Only the dimension rows of hot keys are copied. A key beyond the ``MAX_HOT_KEYS`` hottest is joined
     unsalted, and holds less than that fraction of the facts.
     """
     keys = list(keys)
-    sizes = facts.groupBy(*keys).agg(*named(_salts=f"int(ceil(count(*) / {rows_per_salt}))"))
+    sizes = facts.groupBy(*keys).agg(*named(_salts=f"int(ceil(count(*) / {ROWS_PER_SALT}))"))
     hot = F.broadcast(materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)))
     # The salt comes from the row itself, so a task that is run again sends every row to the same place.
     salt = F.pmod(F.hash(*facts.columns), F.expr("coalesce(_salts, 1)"))

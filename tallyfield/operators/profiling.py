@@ -21,9 +21,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def by_period(rows: DataFrame) -> DataFrame:
-    """Every row twice: with its year as ``period``, and with the period 'all'."""
-    return rows.selectExpr("*", "explode(array(string(year), 'all')) AS period")
+def by_period(rows: DataFrame, always_all: bool = False) -> DataFrame:
+    """Every row twice: with its year as ``period``, and with the period 'all'.
+
+    ``always_all`` adds a row of nulls to 'all', so that a summary has that period even without input.
+    """
+    periods = rows.selectExpr("*", "explode(array(string(year), 'all')) AS period")
+    if always_all:
+        return periods.unionByName(rows.sparkSession.sql("SELECT 'all' AS period"), allowMissingColumns=True)
+    return periods
 
 
 def content_digest(columns: Sequence[str]) -> str:

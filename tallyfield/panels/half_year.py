@@ -56,7 +56,6 @@ def _reported_in_year(event: str) -> str:
 
 
 _CASES = f"coalesce({_reported('cases')}, 0)"
-_DEATHS_IN_YEAR = f"coalesce({_reported_in_year('deaths')}, 0)"
 
 _COLUMNS = {
     **{name: name for name in (*IDENTITY_COLUMNS, "year", "half")},
@@ -70,14 +69,10 @@ _COLUMNS = {
     "mean_age": "born.mean_age",
     "mean_visits": "born.mean_visits",
     "deaths": f"coalesce({_reported('deaths')}, 0)",
-    "deaths_in_year": _DEATHS_IN_YEAR,
-    "deaths_per_100000_births": rate(_DEATHS_IN_YEAR, "born.births", per=100_000),
-    "fatality_pct": rate(_reported_in_year("deaths"), _reported_in_year("cases"), per=100),
-    **{
-        name: f"coalesce({name}, 0)" if name in PROVIDER_COLUMNS else name
-        for columns in _COVARIATES.values()
-        for name in columns
-    },
+    "deaths_in_year": "coalesce(yearly_deaths, 0)",
+    "deaths_per_100000_births": rate("coalesce(yearly_deaths, 0)", "born.births", per=100_000),
+    "fatality_pct": rate("yearly_deaths", "yearly_cases", per=100),
+    **{name: name for columns in _COVARIATES.values() for name in columns},
 }
 PANEL_COLUMNS = tuple(_COLUMNS)
 
@@ -115,8 +110,13 @@ def half_year_panel(inputs: PanelInputs) -> DataFrame:
     births = None if inputs.births is None else births_by_year(inputs.births)
     units = _attach(units, births, {"births_by_year": f"MAP<INT, STRUCT<{BIRTHS_SCHEMA}>>"})
 
-    years = units.selectExpr("*", f"explode(sequence({FIRST_YEAR}, {LAST_YEAR})) AS year")
-    periods = years.selectExpr("*", "births_by_year[year] AS born", "explode(array(1, 2)) AS half")
+    yearly = [f"{_reported_in_year(event)} AS yearly_{event}" for event in ("cases", "deaths")]
+    periods = (
+        units.fillna(0, PROVIDER_COLUMNS)
+        .selectExpr("*", f"explode(sequence({FIRST_YEAR}, {LAST_YEAR})) AS year")
+        .selectExpr("*", "births_by_year[year] AS born", *yearly)
+        .selectExpr("*", "explode(array(1, 2)) AS half")
+    )
     return periods.selectExpr(*(f"{sql} AS {name}" for name, sql in _COLUMNS.items()))
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.ingest.births import read_stored_births
 from tallyfield.ingest.feed import read_stored_feed
-from tallyfield.sources.documents import read_document
+from tallyfield.panels.derived import DerivedLayers
+from tallyfield.sources.documents import exists, read_document
 
 TABLE_FOLDERS = {
     "cases": "bronze/cases",
@@ -48,3 +49,27 @@ class Lake:
         if table in YEARLY_TABLES:
             return YEARLY_TABLES[table](self.spark, self.path(table))
         return self.spark.read.parquet(self.path(table))
+
+    @property
+    def catalog(self) -> DataFrame:
+        return self.read("catalog")
+
+    @property
+    def feed(self) -> DataFrame:
+        return self.read("cases")
+
+    @property
+    def weeks(self) -> DataFrame:
+        return self.read("weekly").where("silent = 0").select("unit", "year", "week", "cases")
+
+    def panel(self, *inputs: str) -> DataFrame:
+        """The stored half-year panel. It has all inputs; Parquet skips the columns that a job does not use."""
+        return self.read("half_year")
+
+
+def open_layers(spark: SparkSession, folder: str) -> Lake | DerivedLayers:
+    """The layers behind a publication folder, a lake or a folder of raw sources, whichever ``folder`` is."""
+    if exists(spark, f"{folder}/{CURRENT_RELEASE}"):
+        return Lake.published(spark, folder)
+    lake = Lake(spark, folder)
+    return lake if exists(spark, lake.path("half_year")) else DerivedLayers(spark, folder)

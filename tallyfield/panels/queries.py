@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.panels.derived import EVERYTHING, DerivedLayers
 from tallyfield.panels.half_year import store_panel
+from tallyfield.panels.lake import open_layers
 from tallyfield.panels.silver import report_fates, silver_cases, store_silver, totals_by_grain
 from tallyfield.panels.validation import check_layers
 from tallyfield.panels.weekly import weekly_panel
@@ -52,10 +53,10 @@ def validate_layers(spark: SparkSession, source: str, target: str | None = None)
 
 def multi_grain_totals(spark: SparkSession, source: str) -> DataFrame:
     """Total each unit's cleaned reports per year, half-year and week in one pass."""
-    return totals_by_grain(DerivedLayers(spark, source).feed)
+    return totals_by_grain(open_layers(spark, source).feed)
 
 
 def case_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Account for every case in the feed: in the panels, or left out for a named reason."""
-    layers = DerivedLayers(spark, source)
+    layers = open_layers(spark, source)
     return report_fates(layers.feed, layers.catalog)

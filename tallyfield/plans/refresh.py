@@ -13,10 +13,10 @@ from tallyfield.ingest.feed import DEATH, read_feed, store_feed
 from tallyfield.ingest.providers import store_capacity, store_facilities
 from tallyfield.panels.derived import COVARIATES
 from tallyfield.panels.half_year import PanelInputs, half_year_panel, store_panel
+from tallyfield.panels.lake import CURRENT_RELEASE, TABLE_FOLDERS, YEARLY_TABLES, Lake
 from tallyfield.panels.silver import placed_reports, store_silver
 from tallyfield.panels.validation import check_layers
 from tallyfield.panels.weekly import weekly_panel
-from tallyfield.plans.lake import CURRENT_RELEASE, TABLE_FOLDERS, YEARLY_TABLES, Lake
 from tallyfield.session import concurrently, scratch_folder
 from tallyfield.sources.documents import MANIFEST, exists, read_manifest, records, run_once, today, write_document
 from tallyfield.sources.parquet import replace_years, write_table

@@ -1,4 +1,4 @@
-"""Scoring jobs on a source folder.
+"""Scoring jobs. ``source`` is a stored lake, its publication folder or a folder of raw sources.
 
 ``model`` is the folder of a stored model, such as a registry's champion. Without one, the negative binomial
 model is fitted to the same source and stored first.
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfield.modelling.count_model import MODEL_FILE, NEGBIN, POISSON, CountModel, fit_regression
 from tallyfield.modelling.table import TRAIN, Preprocessing, derive_model_rows
 from tallyfield.operators.profiling import union_all
-from tallyfield.panels.derived import DerivedLayers
+from tallyfield.panels.lake import open_layers
 from tallyfield.scoring.scorer import Scorer, requested_units, side_by_side, unit_years
 from tallyfield.scoring.views import Search, leading_regions, ranked_units, search_page, yearly_history
 from tallyfield.session import concurrently, materialize, scratch_folder
@@ -57,7 +57,7 @@ def top_units_by_parent(spark: SparkSession, source: str, model: str | None = No
 def unit_history(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Give every unit's predicted rate and interval for each year."""
     rows = derive_model_rows(spark, source)
-    return yearly_history(_scorer(rows, model).score(unit_years(rows)), DerivedLayers(spark, source).catalog)
+    return yearly_history(_scorer(rows, model).score(unit_years(rows)), open_layers(spark, source).catalog)
 
 
 def search_scored_units(

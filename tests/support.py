@@ -1,13 +1,16 @@
 """Helpers for comparing results."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +22,31 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def roc_area(scores: Iterable[float], positive: Iterable[bool]) -> float:
+    """The chance that a positive outscores a negative, by comparing every such pair."""
+    scores, positive = np.asarray(scores), np.asarray(positive)
+    return float((np.sign(scores[positive][:, None] - scores[~positive]).mean() + 1) / 2)
+
+
 def raw_table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     """A raw table from partial rows; columns that a row leaves out are null."""
     names = StructType.fromDDL(SCHEMAS[name]).names
