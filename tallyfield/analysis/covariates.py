@@ -37,10 +37,8 @@ def median_filled(profiles: DataFrame) -> DataFrame:
 def redundancy(filled: DataFrame) -> DataFrame:
     """The rank correlation ``rho`` of every two covariates, and whether it makes one of them ``redundant``."""
     pairs = rank_correlations(filled, COVARIATE_COLUMNS, weight="n_rows")
-    rho = "round(correlation, 3)"
-    return pairs.select(
-        *named(feature_a="a", feature_b="b", rho=rho, redundant=f"coalesce(abs({rho}) >= {double(REDUNDANT_RHO)}, false)")
-    )
+    rounded = pairs.select(*named(feature_a="a", feature_b="b", rho="round(correlation, 3)"))
+    return rounded.select("*", *named(redundant=f"coalesce(abs(rho) >= {double(REDUNDANT_RHO)}, false)"))
 
 
 def inflation(filled: DataFrame) -> DataFrame:

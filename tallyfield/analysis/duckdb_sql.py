@@ -84,7 +84,8 @@ FROM ({UNIT_TOTALS}) WHERE population IS NOT NULL GROUP BY ALL HAVING sum(popula
 
 STRUCTURAL_CORRELATION = using(
     _UNION.join(
-        f"SELECT '{pair}' AS pair, count(*) AS n_units, {correlation(x, y)} AS correlation FROM units WHERE {x} IS NOT NULL"
+        f"SELECT '{pair}' AS pair, count(*) AS n_units, {correlation(x, y)} AS correlation "
+        f"FROM units WHERE {x} IS NOT NULL"
         for pair, x, y in [
             ("poverty_rate", "poverty_total", "rate"),
             ("rural_rate", "pct_rural", "rate"),
@@ -146,7 +147,8 @@ FROM (SELECT period, count(*) AS n_rows, avg(cases) AS mean, var_samp(cases) AS
 
 TARGET_HISTOGRAMS = histogram_of(
     f"""
-SELECT unnest(['cases', 'log_cases', 'clipped_rate']) AS series, unnest([cases, ln(1 + cases), least(rate, cap)]) AS value
+SELECT unnest(['cases', 'log_cases', 'clipped_rate']) AS series,
+       unnest([cases, ln(1 + cases), least(rate, cap)]) AS value
 FROM (SELECT *, quantile_cont(rate, 0.99) OVER () AS cap FROM ({MODEL_TABLE}))""",
     keys="series",
     bins=60,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfield.functions.calendar import FIRST_YEAR, LAST_YEAR, WEEKS_PER_YEAR
-from tallyfield.functions.expressions import double, named
+from tallyfield.functions.expressions import double, map_of, named
 from tallyfield.functions.numbers import rate
 from tallyfield.panels.weekly import WEEKS_PER_UNIT
 from tallyfield.session import materialize, spread
@@ -57,24 +57,45 @@ def moving_baseline_alerts(weeks: DataFrame, window: int = 7, sigmas: float = 3)
 
 
 def _seasonal_curves(weeks: DataFrame, harmonics: int) -> DataFrame:
-    """Per stratum and year, 52 seasonal factors around 1: a Fourier series fitted to the earlier years."""
-    waves = [f"{wave}(2 * pi() * {k} * {{0}} / {WEEKS_PER_YEAR})" for k in range(1, harmonics + 1) for wave in ("cos", "sin")]
+    """Per stratum and year, a ``curve`` of 52 factors around 1: a Fourier series fitted to the earlier years."""
+    waves = {
+        f"{wave}{k}": f"{wave}(2 * pi() * {k} * week / {WEEKS_PER_YEAR})"
+        for k in range(1, harmonics + 1)
+        for wave in ("cos", "sin")
+    }
     totals = weeks.where(f"year < {LAST_YEAR}").groupBy("stratum", "year", "week").agg(*named(cases="sum(cases)"))
     history = totals.selectExpr("stratum", "week", "cases", f"explode(sequence(year + 1, {LAST_YEAR})) AS year")
     # Ten imagined cases in every week pull the curve of a thin stratum towards no seasonality.
-    amplitudes = {
-        f"a{index}": f"2 * sum(cases * {wave.format('week')}) / (sum(cases) + {10 * WEEKS_PER_YEAR})"
-        for index, wave in enumerate(waves)
-    }
-    factor = " + ".join(["1", *(f"{name} * {wave.format('w')}" for name, wave in zip(amplitudes, waves))])
-    fitted = history.groupBy("stratum", "year").agg(*named(**amplitudes))
-    return fitted.selectExpr(
-        "stratum", "year", f"transform(sequence(1, {WEEKS_PER_YEAR}), w -> greatest({factor}, 0.1D)) AS curve"
-    )
+    weight = f"sum(cases) + {10 * WEEKS_PER_YEAR}"
+    amplitudes = {name: f"2 * sum(cases * {wave}) / ({weight})" for name, wave in waves.items()}
+    factor = " + ".join(["1", *(f"{name} * {wave}" for name, wave in waves.items())])
+    curve = f"transform(sequence(1, {WEEKS_PER_YEAR}), week -> greatest({factor}, 0.1D))"
+    return history.groupBy("stratum", "year").agg(*named(**amplitudes)).select("stratum", "year", *named(curve=curve))
+
+
+def _dense_series(weeks: DataFrame, units: DataFrame, harmonics: int, horizons: Sequence[int]) -> DataFrame:
+    """Every week ``t`` of every unit with its cases, its seasonal factor and the summed factors of the weeks ahead."""
 
+    def season(weeks_ahead: Iterable[int]) -> str:
+        return " + ".join(f"coalesce(curve[(t + {ahead}) % {WEEKS_PER_YEAR}], 1D)" for ahead in weeks_ahead)
 
-def _season(weeks_ahead: Iterable[int]) -> str:
-    return " + ".join(f"coalesce(curve[(week - 1 + {ahead}) % {WEEKS_PER_YEAR}], 1D)" for ahead in weeks_ahead)
+    units = materialize(units.select("unit", "stratum"))
+    counts = materialize(weeks.select("unit", "year", "week", "cases").where("cases > 0").join(units, "unit"))
+    reported = counts.groupBy("unit").agg(*named(by_week=f"map_from_entries(collect_list(({_WEEK_NUMBER}, cases)))"))
+    # There is one curve per stratum and study year.
+    curves = F.broadcast(_seasonal_curves(counts, harmonics))
+    calendar = (
+        spread(units.join(reported, "unit", "left"), "unit")
+        .selectExpr("*", f"explode(sequence({FIRST_YEAR}, {LAST_YEAR})) AS year")
+        .join(curves, ["stratum", "year"], "left")
+        .selectExpr("*", f"explode(sequence(1, {WEEKS_PER_YEAR})) AS week")
+        .select("*", *named(t=_WEEK_NUMBER))
+    )
+    return calendar.select(
+        *"unit stratum year week t".split(),
+        *named(cases="coalesce(by_week[t], 0)", season=season([0])),
+        *named(**{f"season_in_{ahead}": season(range(1, ahead + 1)) for ahead in horizons}),
+    )
 
 
 def seasonal_baselines(
@@ -93,42 +114,31 @@ def seasonal_baselines(
     happens later influences an alert. For backtesting, ``outbreak_in_<h>`` applies the same test to the total
     of the following h weeks against today's forecast; it is null where the data ends too soon.
     """
-    factors = {"season": _season([0]), **{f"season_in_{ahead}": _season(range(1, ahead + 1)) for ahead in horizons}}
-    units = materialize(units.select("unit", "stratum"))
-    counts = materialize(weeks.where("cases > 0").join(units, "unit").select("unit", "stratum", "year", "week", "cases"))
-    reported = counts.groupBy("unit").agg(*named(by_week=f"map_from_entries(collect_list(({_WEEK_NUMBER}, cases)))"))
-    # There is one curve per stratum and study year.
-    curves = F.broadcast(_seasonal_curves(counts, harmonics))
-    series = (
-        spread(units.join(reported, "unit", "left"), "unit")
-        .selectExpr("*", f"explode(sequence({FIRST_YEAR}, {LAST_YEAR})) AS year")
-        .join(curves, ["stratum", "year"], "left")
-        .selectExpr("*", f"explode(sequence(1, {WEEKS_PER_YEAR})) AS week")
-        .select("unit", "stratum", "year", "week", *named(t=_WEEK_NUMBER, cases=f"coalesce(by_week[{_WEEK_NUMBER}], 0)", **factors))
-    )
 
     def trailing_year(running_sum: str) -> str:
-        return f"(lag({running_sum}) {_BY_WEEK} - lag({running_sum}, {WEEKS_PER_YEAR + 1}, 0) {_BY_WEEK})"
+        return f"lag({running_sum}) {_BY_WEEK} - lag({running_sum}, {WEEKS_PER_YEAR + 1}, 0) {_BY_WEEK}"
 
-    sums = series.select("*", *named(so_far=f"sum(cases) {_BY_WEEK}", squares=f"sum(pow(cases, 2)) {_BY_WEEK}")).select(
+    def exceeds(observed: str, expected: str) -> str:
+        limit = f"{expected} + {double(sigmas)} * sqrt(dispersion * {expected})"
+        return f"{observed} >= {min_cases} AND {observed} > {limit}"
+
+    cumulated = _dense_series(weeks, units, harmonics, horizons).select(
+        "*", *named(so_far=f"sum(cases) {_BY_WEEK}", squares_so_far=f"sum(pow(cases, 2)) {_BY_WEEK}")
+    )
+    sums = cumulated.select(
         "*",
-        *named(in_year=trailing_year("so_far"), squares_in_year=trailing_year("squares")),
+        *named(in_year=trailing_year("so_far"), squares=trailing_year("squares_so_far")),
         *named(**{f"cases_in_{ahead}": f"lead(so_far, {ahead}) {_BY_WEEK} - so_far" for ahead in horizons}),
     )
     # Half a case keeps the level of a unit that has been silent for a year above zero.
     level = f"(in_year + 0.5D) / {WEEKS_PER_YEAR}"
-    variance_to_mean = f"try_divide({WEEKS_PER_YEAR} * squares_in_year - pow(in_year, 2), {WEEKS_PER_YEAR - 1} * in_year)"
+    variance_to_mean = f"try_divide({WEEKS_PER_YEAR} * squares - pow(in_year, 2), {WEEKS_PER_YEAR - 1} * in_year)"
     baselines = sums.where(f"t >= {WEEKS_PER_YEAR}").select(
         *"unit stratum year week cases".split(),
         *named(expected=f"{level} * season", dispersion=f"greatest({variance_to_mean}, 1D)"),
         *(f"cases_in_{ahead}" for ahead in horizons),
         *named(**{f"expected_in_{ahead}": f"{level} * season_in_{ahead}" for ahead in horizons}),
     )
-
-    def exceeds(observed: str, expected: str) -> str:
-        limit = f"{expected} + {double(sigmas)} * sqrt(dispersion * {expected})"
-        return f"{observed} >= {min_cases} AND {observed} > {limit}"
-
     outbreaks = {f"outbreak_in_{ahead}": exceeds(f"cases_in_{ahead}", f"expected_in_{ahead}") for ahead in horizons}
     return baselines.select("*", *named(alert=exceeds("cases", "expected"), **outbreaks))
 
@@ -138,22 +148,24 @@ def alert_backtest(baselines: DataFrame, horizons: Sequence[int] = HORIZONS) ->
 
     ``lift`` is the precision over the ``outbreak_rate``, which is what alerts raised at random would reach.
     """
-    flags = {ahead: f"outbreak_in_{ahead}" for ahead in horizons}
+    flags = {str(ahead): f"outbreak_in_{ahead}" for ahead in horizons}
     outcomes = (
         baselines.groupBy("stratum", "alert", *flags.values())
         .count()
-        .selectExpr("*", f"explode(map({', '.join(f'{ahead}, {flag}' for ahead, flag in flags.items())})) AS (horizon, outbreak)")
+        .selectExpr("*", f"explode({map_of(flags)}) AS (ahead, outbreak)")
         .where("outbreak IS NOT NULL")
-        .selectExpr("explode(array(stratum, 'all')) AS stratum", "horizon", "alert", "outbreak", "count")
+        .withColumn("stratum", F.expr("explode(array(stratum, 'all'))"))
     )
     counts = {"n_weeks": "true", "n_alerts": "alert", "n_outbreaks": "outbreak", "n_hits": "alert AND outbreak"}
-    totals = outcomes.groupBy("stratum", "horizon").agg(
+    totals = outcomes.groupBy("stratum", *named(horizon="int(ahead)")).agg(
         *named(**{name: f"sum(IF({test}, count, 0))" for name, test in counts.items()})
     )
-    precision, chance = rate("n_hits", "n_alerts"), rate("n_outbreaks", "n_weeks")
-    return totals.select(
-        "*", *named(precision=precision, recall=rate("n_hits", "n_outbreaks"), outbreak_rate=chance, lift=rate(precision, chance))
+    shares = named(
+        precision=rate("n_hits", "n_alerts"),
+        recall=rate("n_hits", "n_outbreaks"),
+        outbreak_rate=rate("n_outbreaks", "n_weeks"),
     )
+    return totals.select("*", *shares).select("*", *named(lift=rate("precision", "outbreak_rate")))
 
 
 def care_strata(units: DataFrame) -> DataFrame:

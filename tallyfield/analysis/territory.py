@@ -26,6 +26,10 @@ CORRELATED_PAIRS = {
 _UNIT_ATTRIBUTES = ("parent", "unit_name", "parent_name", "population", "poverty_total", "pct_rural", "capacity_score")
 
 
+def _percent_above(value: str, baseline: str) -> str:
+    return f"try_divide(100 * ({value} - {baseline}), {baseline})"
+
+
 def unit_totals(panel: DataFrame) -> DataFrame:
     """Each unit of the half-year panel once, with its cases and deaths summed over all periods."""
     return panel.groupBy("unit", *_UNIT_ATTRIBUTES).agg(*named(cases="sum(cases)", deaths="sum(deaths)"))
@@ -36,8 +40,9 @@ def yearly_change(panel: DataFrame, benchmark: Mapping[int, int] = OFFICIAL_CASE
     measures = ("cases", "deaths")
     years = panel.groupBy("year").agg(*named(**{name: f"sum({name})" for name in measures}))
     official = ", ".join([*(f"IF(year = {year}, {cases}, NULL)" for year, cases in benchmark.items()), "bigint(NULL)"])
+    # The window sees one row per study year.
     baselines = {f"{name}_baseline": f"avg(IF(year < {PANDEMIC_YEARS[0]}, {name}, NULL)) OVER ()" for name in measures}
-    changes = {f"{name}_change_pct": f"try_divide(100 * ({name} - {name}_baseline), {name}_baseline)" for name in measures}
+    changes = {f"{name}_change_pct": _percent_above(name, f"{name}_baseline") for name in measures}
     return years.select("*", *named(benchmark=f"coalesce({official})", **baselines)).select("*", *named(**changes))
 
 
@@ -94,10 +99,11 @@ def seasonal_pattern(weeks: DataFrame, limit_pct: float = 15) -> DataFrame:
     calendar = weeks.sparkSession.range(1, WEEKS_PER_YEAR + 1, numPartitions=1).selectExpr(
         f"explode(sequence({FIRST_YEAR}, {LAST_YEAR})) AS year", "int(id) AS week", "0L AS cases"
     )
-    totals = weeks.select("year", "week", "cases").unionByName(calendar).groupBy("year", "week").agg(*named(n="sum(cases)"))
+    every_week = weeks.select("year", "week", "cases").unionByName(calendar)
+    totals = every_week.groupBy("year", "week").agg(*named(n="sum(cases)"))
     pattern = totals.groupBy("week").agg(*named(mean_cases="avg(n)", deviation="stddev_samp(n)", max_cases="max(n)"))
-    usual = "avg(mean_cases) OVER ()"
-    compared = pattern.select("*", *named(deviation_pct=f"try_divide(100 * (mean_cases - {usual}), {usual})"))
+    # The window sees one row per week number.
+    compared = pattern.select("*", *named(deviation_pct=_percent_above("mean_cases", "avg(mean_cases) OVER ()")))
     return compared.select("*", *named(flagged=f"coalesce(abs(deviation_pct) > {limit_pct}, false)"))
 
 

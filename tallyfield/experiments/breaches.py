@@ -5,6 +5,7 @@ score that holds. Following that takes a sweep in time order. So that a hot expe
 task, the readings are cut into sorted ranges, and each range starts from the scores carried into it.
 """
 
+import heapq
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyfield.experiments.gates import FINISHED
 from tallyfield.functions.expressions import double, named
 from tallyfield.functions.numbers import finite
-from tallyfield.operators.ordered import RANGE, into_ranges, running
+from tallyfield.operators.ordered import RANGE, by_range, into_ranges, running
 
 IS_READING = f"{FINISHED} AND family IS NOT NULL AND end_time IS NOT NULL AND {finite('test_spearman')} IS NOT NULL"
 
@@ -34,19 +35,20 @@ def _carried_scores(ranged: DataFrame) -> DataFrame:
 
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the level after each reading, and a step number that orders the readings of one instant."""
-    piece, holding, steps = None, {}, 0
+    """The level after each sorted reading, and a step number that orders the readings of one instant."""
+    experiment, holding, best_first, steps = None, {}, [], 0
     for batch in batches:
         levels = []
-        for *own_piece, family, score in zip(*(batch[name].to_pylist() for name in (RANGE, "experiment_id", "family", "score"))):
-            if own_piece != piece:
-                piece, holding = own_piece, {}
-            holding[family] = score
-            levels.append(max(holding.values()))
-        yield pa.record_batch(
-            [batch["experiment_id"], batch["time"], pa.array(range(steps, steps + len(levels))), pa.array(levels)],
-            ["experiment_id", "time", "step", "level"],
-        )
+        for reading in batch.to_pylist():
+            if reading["experiment_id"] != experiment:
+                experiment, holding, best_first = reading["experiment_id"], {}, []
+            holding[reading["family"]] = entry = (-reading["score"], reading["family"])
+            heapq.heappush(best_first, entry)
+            while best_first[0] != holding[best_first[0][1]]:
+                heapq.heappop(best_first)
+            levels.append(-best_first[0][0])
+        identity = {name: batch[name] for name in ("experiment_id", "time")}
+        yield pa.record_batch(identity | {"step": range(steps, steps + len(levels)), "level": levels})
         steps += len(levels)
 
 
@@ -54,19 +56,21 @@ def experiment_levels(runs: DataFrame) -> DataFrame:
     """Each experiment's ``level`` after all readings of each instant (``time``, in microseconds)."""
     readings = runs.where(IS_READING).groupBy("experiment_id", "family", *named(time="unix_micros(end_time)"))
     ranged = into_ranges(readings.agg(*named(score="max(test_spearman)")), ["experiment_id", "time"])
-    # Carried scores have no time, which sorts them before the range's own readings.
-    started = ranged.unionByName(_carried_scores(ranged), allowMissingColumns=True)
-    ordered = started.repartition(RANGE, "experiment_id").sortWithinPartitions(RANGE, "experiment_id", "time")
+    n_ranges = ranged.rdd.getNumPartitions()
+    if n_ranges > 1:
+        # Carried scores have no time, which sorts them before the range's own readings.
+        ranged = ranged.unionByName(_carried_scores(ranged), allowMissingColumns=True)
+    ordered = by_range(ranged, n_ranges).sortWithinPartitions("experiment_id", "time")
     swept = ordered.mapInArrow(_sweep, "experiment_id BIGINT, time BIGINT, step BIGINT, level DOUBLE")
     return swept.where("time IS NOT NULL").groupBy("experiment_id", "time").agg(*named(level="max_by(level, step)"))
 
 
 def find_breaches(runs: DataFrame, limit: float) -> DataFrame:
     """Each stretch with a level below ``limit``: its start, its end (null while open) and its ``lowest_level``."""
-    levels = experiment_levels(runs).select("*", *named(falling="-time"))
+    levels = experiment_levels(runs).select("*", *named(falling="-time", healthy=f"level >= {double(limit)}"))
     # The instants of one breach are those that share the next healthy instant.
-    recovery = {"recovery": ("min", f"IF(level >= {double(limit)}, time, NULL)")}
-    breached = running(levels, ["experiment_id"], ["falling"], recovery).where(f"level < {double(limit)}")
-    return breached.groupBy("experiment_id", "recovery").agg(
-        *named(breach_start="timestamp_micros(min(time))", breach_end="timestamp_micros(recovery)", lowest_level="min(level)")
-    ).drop("recovery")
+    recovery = {"breach_end": ("min", "IF(healthy, timestamp_micros(time), NULL)")}
+    breached = running(levels, ["experiment_id"], ["falling"], recovery).where("NOT healthy")
+    return breached.groupBy("experiment_id", "breach_end").agg(
+        *named(breach_start="timestamp_micros(min(time))", lowest_level="min(level)")
+    )

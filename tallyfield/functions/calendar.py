@@ -39,10 +39,10 @@ def regime_flags(year: str) -> dict[str, str]:
 
 def utc_month(timestamp: str) -> str:
     """The UTC month of an instant as a running number, so that consecutive months differ by one."""
-    day = f"CAST(date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400))) AS DATE)"
+    day = f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
     return f"(year({day}) * 12 + month({day}) - 1)"
 
 
 def month_label(month: str) -> str:
     """A :func:`utc_month` number as 'YYYY-MM'."""
-    return f"format_string('%04d-%02d', {month} DIV 12, {month} % 12 + 1)"
+    return f"concat(lpad({month} DIV 12, 4, '0'), '-', lpad({month} % 12 + 1, 2, '0'))"

@@ -1,6 +1,6 @@
 """Glue between Python values, Spark SQL text and DataFrame columns."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,10 +12,10 @@ def named(**expressions: str) -> list[Column]:
 
 
 def computed_once(**expressions: str) -> Column:
-    """Like :func:`named`, for costly expressions that later filters depend on.
+    """Like :func:`named`, for costly expressions.
 
-    The optimizer would copy such an expression into every filter that it pushes down, but it cannot push
-    them through this one-row generator.
+    The optimizer would copy them into every filter that it pushes down, and code generation would merge them
+    into a method too long for the JVM to compile. Neither reaches across this one-row generator.
     """
     return F.expr(f"inline(array(struct({', '.join(f'{sql} AS {name}' for name, sql in expressions.items())})))")
 
@@ -38,3 +38,13 @@ def double(number: float | None) -> str:
 def one_of(value: str, choices: Iterable[str]) -> str:
     """Whether ``value`` is one of the given texts."""
     return f"{value} IN ({', '.join(map(literal, choices))})"
+
+
+def array_of(values: Iterable[str]) -> str:
+    """An array of SQL values."""
+    return f"array({', '.join(values)})"
+
+
+def map_of(values: Mapping[str, str]) -> str:
+    """A map from texts to SQL values."""
+    return f"map({', '.join(f'{literal(key)}, {value}' for key, value in values.items())})"

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyfield.functions.calendar import in_study
-from tallyfield.functions.expressions import computed_once, literal, named
+from tallyfield.functions.expressions import array_of, computed_once, literal, named
 from tallyfield.functions.numbers import whole_number
 from tallyfield.functions.text import outside_quotes, slug, split_fields, trimmed
 from tallyfield.ingest.catalog import CODES_PER_PARENT
@@ -26,7 +26,9 @@ DELIMITERS = {"comma": ",", "semicolon": ";", "pipe": "|", "tab": "\t"}
 # The header slugs that each field has gone by, in order of preference.
 FIELD_ALIASES = {
     "year": "ano anio ano_nac anonac year",
-    "parent_code": "coddpto cod_dpto cod_dane_dpto dpnac dp_nac departamento cod_dpto_residencia dpres codpdto cod_pdto",
+    "parent_code": (
+        "coddpto cod_dpto cod_dane_dpto dpnac dp_nac departamento cod_dpto_residencia dpres codpdto cod_pdto"
+    ),
     "local_code": (
         "codmun cod_mun codmpio cod_mpio cod_dane_mpio cod_dane_mun mpnac mp_nac municipio cod_mun_residencia "
         "mpio_res mpres cod_mpio_residencia"
@@ -57,6 +59,19 @@ def _fields(text: str) -> str:
     return split_fields(text, f"CASE delimiter {marks} END")
 
 
+def _first_delimiter(header: str) -> str:
+    bare = outside_quotes(header)
+    tests = (f"WHEN contains({bare}, {literal(mark)}) THEN {literal(name)}" for name, mark in DELIMITERS.items())
+    return f"CASE {' '.join(tests)} END"
+
+
+def _field_positions(slugs: str) -> str:
+    """For each field, the last column that bears its first alias present; null if there is none."""
+    first_present = f"get(array_intersect(split(aliases, ' '), {slugs}), 0)"
+    last_position = f"int(size({slugs}) - array_position(reverse({slugs}), {first_present}))"
+    return f"transform({array_of(map(literal, FIELD_ALIASES.values()))}, aliases -> {last_position})"
+
+
 def _dialects(lines: DataFrame) -> DataFrame:
     """Per file: its size, header line, encoding, delimiter and the position of each field."""
     files = lines.groupBy("file_name").agg(
@@ -69,18 +84,11 @@ def _dialects(lines: DataFrame) -> DataFrame:
         )
     )
     name_year = "int(nullif(regexp_extract(file_name, '20[12][0-9]', 0), ''))"
-    found = " ".join(
-        f"WHEN contains({outside_quotes('text')}, {literal(mark)}) THEN {literal(name)}" for name, mark in DELIMITERS.items()
-    )
-
-    aliases = ", ".join(map(literal, FIELD_ALIASES.values()))
-    first_present = "get(array_intersect(split(aliases, ' '), slugs), 0)"
-    positions = f"transform(array({aliases}), aliases -> int(size(slugs) - array_position(reverse(slugs), {first_present})))"
     headers = (
         files.select("*", *named(text=rf"regexp_replace({_decoded('header')}, r'\A\x{{feff}}', '')"))
-        .select("*", *named(delimiter=f"CASE {found} END"))
+        .select("*", *named(delimiter=_first_delimiter("text")))
         .select("*", *named(slugs=f"transform({_fields('text')}, name -> {slug('name')})"))
-        .select("*", *named(positions=positions))
+        .select("*", *named(positions=_field_positions("slugs")))
     )
     return headers.selectExpr(
         *"file_name header_no n_bytes encoding delimiter".split(),
@@ -140,10 +148,10 @@ def parse_records(lines: DataFrame, files: DataFrame | None = None) -> DataFrame
             **{name: f"nullif(upper({trimmed(f'{name}_text')}), '')" for name in TEXT_FIELDS},
         ),
     )
-    unit = (
-        f"CASE WHEN has_full_codes THEN full_code WHEN NOT has_parts OR local_code >= {CODES_PER_PARENT} THEN local_code "
-        f"ELSE coalesce(parent_code, 0) * {CODES_PER_PARENT} + coalesce(local_code, 0) END"
-    )
+    unit = f"""CASE
+        WHEN has_full_codes THEN full_code
+        WHEN NOT has_parts OR local_code >= {CODES_PER_PARENT} THEN local_code
+        ELSE coalesce(parent_code, 0) * {CODES_PER_PARENT} + coalesce(local_code, 0) END"""
     return typed.select("file_name", "line_no", "year", *named(unit=unit), *NUMBER_FIELDS, *TEXT_FIELDS)
 
 

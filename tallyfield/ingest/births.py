@@ -1,5 +1,8 @@
 """Births and their risk indicators per unit and year."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.functions.expressions import named, one_of
@@ -12,6 +15,8 @@ from tallyfield.sources.parquet import read_evolving_years, replace_years
 from tallyfield.sources.staged_lines import read_staged_lines
 from tallyfield.sources.tables import SCHEMAS, empty_frame, read_table
 
+log = logging.getLogger(__name__)
+
 STAGING_FOLDER = "birth_files"
 
 # The codes and words by which the files mark each kind of birth.
@@ -62,12 +67,13 @@ def birth_indicators(births: DataFrame) -> DataFrame:
         *named(
             births="count(*)",
             **{name: f"count_if({test})" for name, test in BIRTH_INDICATORS.items()},
-            **{f"mean_{name}": exact_quotient(f"sum({name})", f"count({name})", places=2) for name in ("age", "visits")},
+            mean_age=exact_quotient("sum(age)", "count(age)", places=2),
+            mean_visits=exact_quotient("sum(visits)", "count(visits)", places=2),
         )
     )
 
 
-def store_births(lines: DataFrame, path: str, dry_run: bool = False, hidden_files: list[str] | None = None) -> DataFrame:
+def store_births(lines: DataFrame, path: str, dry_run: bool = False, hidden_files: Sequence[str] = ()) -> DataFrame:
     """Replace the stored years that the staged files cover. A dry run, or no loadable file, writes nothing.
 
     The manifest has the births per year and the files per status. Its per-file part, with year, rows,
@@ -77,6 +83,7 @@ def store_births(lines: DataFrame, path: str, dry_run: bool = False, hidden_file
     files = materialize(describe_files(lines))
     indicators = birth_indicators(parse_records(lines, files))
     statuses = dict(files.groupBy("status").count().collect())
+    log.info("birth files by status: %s; hidden: %s", statuses, hidden_files)
     if dry_run or "loaded" not in statuses:
         return indicators
 
@@ -87,7 +94,7 @@ def store_births(lines: DataFrame, path: str, dry_run: bool = False, hidden_file
     years, _ = concurrently(
         lines.sparkSession, [table.groupBy("year").sum("births").collect, lambda: write_json(listing, f"{path}/_files")]
     )
-    write_manifest(table, path, births_per_year=dict(sorted(years)), files=statuses, hidden_files=hidden_files or [])
+    write_manifest(table, path, births_per_year=dict(sorted(years)), files=statuses, hidden_files=hidden_files)
     return table
 
 

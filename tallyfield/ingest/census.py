@@ -43,7 +43,8 @@ def extract_sheet(grid: DataFrame, sheet: str, banner_rows: int, columns: Mappin
     body = grid.where(f"sheet = {literal(sheet)} AND row_no >= {banner_rows}")
     required = {name: columns[name] for name in ("unit", measure)}
     others = {name: sql for name, sql in columns.items() if name not in required}
-    rows = body.select("*", computed_once(**required)).dropna(subset=list(required)).select("*", computed_once(**others))
+    usable = body.select("*", computed_once(**required)).dropna(subset=list(required))
+    rows = usable.select("*", computed_once(**others))
     return first_per_key(rows, ["unit"], "workbook DESC, row_no DESC").selectExpr(*columns)
 
 
@@ -61,7 +62,8 @@ def poverty_indices(grid: DataFrame) -> DataFrame:
 
 def population_counts(grid: DataFrame) -> DataFrame:
     """Each unit's population, its rural and urban shares, and the share that the census missed."""
-    sizes, omissions = ("population", "population_urban", "population_rural"), ("omission", "omission_urban", "omission_rural")
+    sizes = ("population", "population_urban", "population_rural")
+    omissions = ("omission", "omission_urban", "omission_rural")
     columns = {
         "unit": whole_number(_cell(0)),
         "parent_name": trimmed(_cell(1)),

@@ -62,7 +62,8 @@ units AS (
 SELECT *, {each(half_even("100 * n_@", "enrolled", 3) + " AS pct_@", "subsidised contributory exception")}
 FROM units"""
 
-_DISTRICT = "CASE WHEN @ IN ('ZARANDUA D C', 'ZARANDUA') THEN 20001 WHEN @ = 'PUERTO ILVANO' THEN 94001 END AS @_district"
+_DISTRICT = """
+CASE WHEN @ IN ('ZARANDUA D C', 'ZARANDUA') THEN 20001 WHEN @ = 'PUERTO ILVANO' THEN 94001 END AS @_district"""
 
 RESOLVE_AREA_NAMES = using(
     f"""

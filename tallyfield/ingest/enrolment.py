@@ -53,7 +53,8 @@ def store_enrolment(snapshots: DataFrame, path: str) -> DataFrame:
             lambda: dict(_typed(snapshots).groupBy(*named(period=period)).count().collect()),
         ],
     )
-    (facts,) = records(table.agg(*named(rows="count(*)", enrolled=total("enrolled"), digest=content_digest(table.columns))))
+    summary = table.agg(*named(rows="count(*)", enrolled=total("enrolled"), digest=content_digest(table.columns)))
+    (facts,) = records(summary)
     write_manifest(
         table, path, raw_rows=sum(periods.values()), periods=sorted(filter(None, periods)), units=facts["rows"], **facts
     )

@@ -86,7 +86,8 @@ def _facilities_per_unit(placed: DataFrame) -> DataFrame:
 
 
 def _placed_capacity(capacity: DataFrame, catalog: DataFrame) -> DataFrame:
-    spelt = capacity.groupBy(*named(**_CAPACITY_PLACE, kind="nom_grupo_capacidad", description="nom_descripcion_capacidad"))
+    item = {"kind": "nom_grupo_capacidad", "description": "nom_descripcion_capacidad"}
+    spelt = capacity.groupBy(*named(**_CAPACITY_PLACE, **item))
     sums = spelt.agg(*named(n_rows="count(*)", quantity=total(whole_number("num_cantidad_capacidad_instalada"))))
     return resolve_places(sums.withColumns({name: fold_name(name) for name in ("kind", "description")}), catalog)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyfield.functions.calendar import month_label, utc_month
 from tallyfield.functions.expressions import literal, named
 from tallyfield.functions.numbers import finite, rate
-from tallyfield.ledger.tables import EVENT_COUNTS, STRATA, kept_pools, once
+from tallyfield.ledger.tables import EVENT_COUNTS, STRATA, TRANSFER_VALUE, kept_pools, once
 from tallyfield.operators.distribution import distribution, quantile, stack
 from tallyfield.operators.drift import compare_samples
 from tallyfield.operators.joins import lookup
@@ -20,8 +20,6 @@ from tallyfield.session import materialize
 ANCHOR_BLOCK, ANCHOR_TIME = 10_000_000, datetime(2020, 6, 11, tzinfo=UTC)
 MILLIS_PER_BLOCK = 13_200
 
-TRANSFER_VALUE = f"coalesce({finite('value')}, 0) AS value"
-
 _MONTH = f"{utc_month('block_timestamp')} AS month"
 _LIFE_MEASURES = ("active_days", "lifespan", *EVENT_COUNTS, "burn_ratio", "transfers", "senders", "top3")
 
@@ -34,17 +32,26 @@ def block_time(block: str) -> str:
 def events_per_month(events: DataFrame) -> DataFrame:
     """Pool events per UTC month of their estimated time, empty months included."""
     timed = once(events, []).select(*named(time=block_time("block_number")))
-    months = timed.groupBy(*named(month=utc_month("time")))
-    return fill_months(months.agg(*named(n_events="count(*)", first_time="min(time)", last_time="max(time)")), ["n_events"])
+    months = timed.groupBy(*named(month=utc_month("time"))).agg(
+        *named(n_events="count(*)", first_time="min(time)", last_time="max(time)")
+    )
+    return fill_months(months, ["n_events"])
 
 
 def activity_per_month(pools: DataFrame, events: DataFrame, transfers: DataFrame) -> DataFrame:
     """Active pools, events by type, transfers and new pools by class per UTC month, empty months included."""
-    per_pool = once(events, [_MONTH, "pair_address", "event_type"]).groupBy("month", "pair_address").agg(*named(**EVENT_COUNTS))
-    active = per_pool.groupBy("month").agg(*named(active_pools="count(*)", **{name: f"sum({name})" for name in EVENT_COUNTS}))
+    active = (
+        once(events, [_MONTH, "pair_address", "event_type"])
+        .groupBy("month")
+        .agg(*named(active_pools="count(DISTINCT pair_address)", **EVENT_COUNTS))
+    )
     moved = once(transfers, [_MONTH]).groupBy("month").agg(*named(n_transfers="count(*)"))
     by_class = {f"new_{name}": f"count_if(estrato = {literal(STRATA[name])})" for name in reversed(STRATA)}
-    created = kept_pools(pools).groupBy(*named(month=utc_month("creation_time"))).agg(*named(new_pools="count(*)", **by_class))
+    created = (
+        kept_pools(pools)
+        .groupBy(*named(month=utc_month("creation_time")))
+        .agg(*named(new_pools="count(*)", **by_class))
+    )
     months = active.join(moved, "month", "full").join(created, "month", "full")
     return fill_months(months, months.columns[1:])
 
@@ -64,17 +71,33 @@ def value_drift_by_month(transfers: DataFrame) -> DataFrame:
     neighbours = counts.select("month").distinct().select(
         "month", *named(earlier="lag(month) OVER (ORDER BY month)", later="lead(month) OVER (ORDER BY month)")
     )
-    roles = "stack(2, month, earlier, 0L, count, later, month, count, 0L) AS (month, baseline_month, in_baseline, in_current)"
-    samples = counts.join(F.broadcast(neighbours), "month").selectExpr("value", roles).dropna()
+    # Each count serves twice: as its own month's current sample, and as the baseline of the month after.
+    roles = "stack(2, month, earlier, 0L, count, later, month, count, 0L)"
+    samples = (
+        counts.join(F.broadcast(neighbours), "month")
+        .selectExpr("value", f"{roles} AS (month, baseline_month, in_baseline, in_current)")
+        .dropna()
+    )
     return compare_samples(samples, ["month", "baseline_month"]).select(
         *named(month=month_label("month"), baseline_month=month_label("baseline_month")),
         *"n_baseline n_current psi ks drifted".split(),
     )
 
 
+def _token_traffic(transfers: DataFrame) -> DataFrame:
+    """Per token: its ``transfers``, its ``senders`` and the share ``top3`` of the three busiest."""
+    senders = once(transfers, ["token_address", "from_address"]).groupBy("token_address", "from_address").count()
+    counts = materialize(senders.drop("from_address"))
+    totals = counts.groupBy("token_address").agg(*named(transfers="sum(count)", senders="count(*)"))
+    busiest = top_per_key(counts, ["token_address"], 3, "count DESC")
+    leaders = busiest.groupBy("token_address").agg(*named(by_top3="sum(count)"))
+    return totals.join(leaders, "token_address").select(*totals.columns, *named(top3="by_top3 / transfers"))
+
+
 def pool_lives(pools: DataFrame, events: DataFrame, transfers: DataFrame) -> DataFrame:
     """Per pool: its class, how long and how busily it lived, how it ended and how few addresses drove its token."""
-    lives = once(events, ["pair_address", "event_type", "unix_micros(block_timestamp) AS time"]).groupBy("pair_address").agg(
+    timed = once(events, ["pair_address", "event_type", "unix_micros(block_timestamp) AS time"])
+    lives = timed.groupBy("pair_address").agg(
         *named(
             active_days="(max(time) - min(time)) / 86400e6",
             lifespan="max(block_number) - min(block_number)",
@@ -83,14 +106,9 @@ def pool_lives(pools: DataFrame, events: DataFrame, transfers: DataFrame) -> Dat
             ends_in_burn="max_by(event_type = 'burn', struct(block_number, log_index))",
         )
     )
-    senders = materialize(
-        once(transfers, ["token_address", "from_address"]).groupBy("token_address", "from_address").count().drop("from_address")
-    )
-    busiest = top_per_key(senders, ["token_address"], 3, "count DESC").groupBy("token_address").agg(*named(by_top3="sum(count)"))
-    tokens = senders.groupBy("token_address").agg(*named(transfers="sum(count)", senders="count(*)")).join(busiest, "token_address")
     classes = kept_pools(pools).select("pair_address", "token_address", "estrato")
-    joined = lookup(classes, tokens, ["token_address"], "left").join(lives, "pair_address", "left")
-    return joined.select("*", *named(top3="by_top3 / transfers")).select("pair_address", "estrato", *_LIFE_MEASURES, "ends_in_burn")
+    joined = lookup(classes, _token_traffic(transfers), ["token_address"], "left").join(lives, "pair_address", "left")
+    return joined.select("pair_address", "estrato", *_LIFE_MEASURES, "ends_in_burn")
 
 
 def lives_by_stratum(lives: DataFrame) -> DataFrame:

@@ -53,9 +53,14 @@ class Fit(NamedTuple):
 Models = Mapping[Fit, BalancedForest | BoostedTrees]
 
 
+def _steadied(divided: DataFrame) -> DataFrame:
+    """The concentration without its last bits, which vary with the order of summing and could flip a split."""
+    return divided.withColumn("concentration", F.expr("double(float(least(concentration, 1e38)))"))
+
+
 def fit_collapse_models(divided: DataFrame, fits: Sequence[Fit]) -> Models:
     """Fit on the train rows of the split pools, with balanced classes. All boosters share their passes."""
-    train = divided.where("split = 'train'").selectExpr(
+    train = _steadied(divided.where("split = 'train'")).selectExpr(
         "pair_address", "fold", *POOL_FEATURES, f"int(label = {COLLAPSED}) AS collapsed"
     )
     boosted, forests = [fit for fit in fits if fit.name in BOOSTERS], [fit for fit in fits if fit.name == FOREST]
@@ -78,9 +83,9 @@ def collapse_predictions(divided: DataFrame, models: Models) -> DataFrame:
 
     def scored(fit: Fit) -> DataFrame:
         pools = divided if fit.held_out == NO_FOLD else divided.where(f"fold = {fit.held_out}")
-        return models[fit].with_probability(pools, "p_collapse").selectExpr(
-            f"{literal(fit.name)} AS model", f"{fit.held_out} AS held_out", *"pair_address label split p_collapse".split()
-        )
+        probabilities = models[fit].with_probability(_steadied(pools), "p_collapse")
+        origin = named(model=literal(fit.name), held_out=str(fit.held_out))
+        return probabilities.select(*origin, "pair_address", "label", "split", "p_collapse")
 
     verdict = f"IF(p_collapse >= 0.5D, {COLLAPSED}, {SURVIVED})"
     return union_all(map(scored, models)).select("*", *named(predicted_label=verdict))
@@ -90,7 +95,32 @@ def save_and_predict(divided: DataFrame, fits: Sequence[Fit], folder: str) -> Da
     """Fit, save the models of all training rows under their names, and store and return all predictions."""
     spark, models = divided.sparkSession, fit_collapse_models(divided, fits)
     saves = [partial(models[fit].save, spark, f"{folder}/{fit.name}") for fit in fits if fit.held_out == NO_FOLD]
-    return concurrently(spark, [lambda: write_table(collapse_predictions(divided, models), f"{folder}/predictions"), *saves])[0]
+    store_predictions = partial(write_table, collapse_predictions(divided, models), f"{folder}/predictions")
+    return concurrently(spark, [store_predictions, *saves])[0]
+
+
+def _areas(curves: DataFrame) -> DataFrame:
+    """Per model, the mean and deviation of its ROC areas over the folds, and its area on the test pools."""
+    areas = curves.groupBy("model", "held_out").agg(*named(area=ROC_AREA))
+    in_folds, in_test = f"FILTER (WHERE held_out != {NO_FOLD})", f"FILTER (WHERE held_out = {NO_FOLD})"
+    return areas.groupBy("model").agg(
+        *named(
+            cv_auc_mean=f"avg(area) {in_folds}",
+            cv_auc_deviation=f"stddev_pop(area) {in_folds}",
+            auc=f"max(area) {in_test}",
+        )
+    )
+
+
+def _test_scores(tested: DataFrame) -> DataFrame:
+    """Per model, the confusion counts and scores of collapse, and the scores averaged over both classes."""
+    classes = class_scores(tested, ["model"], "label", "predicted_label", f"array({COLLAPSED}, {SURVIVED})")
+    of_collapse = f"FILTER (WHERE class = {COLLAPSED})"
+    return classes.groupBy("model").agg(
+        *named(**{name: f"max({name}) {of_collapse}" for name in ("tp", "fp", "fn", "tn")}),
+        *named(**{f"collapse_{name}": f"max({name}) {of_collapse}" for name in ("precision", "recall")}),
+        *named(**{f"macro_{name}": f"avg({name})" for name in ("precision", "recall", "f1")}),
+    )
 
 
 def compare_classifiers(divided: DataFrame, folder: str) -> DataFrame:
@@ -98,26 +128,23 @@ def compare_classifiers(divided: DataFrame, folder: str) -> DataFrame:
 
     Collapse is the positive class throughout, and ``best`` marks the greatest test ROC area.
     """
+    spark, n_pools = divided.sparkSession, divided.count()
     fits = [Fit(name, fold) for name in MODEL_NAMES for fold in (NO_FOLD, *range(N_FOLDS))]
     unseen = save_and_predict(divided, fits, folder).where(f"held_out != {NO_FOLD} OR split = 'test'")
-    curves = write_table(roc_curve(unseen, ["model", "held_out"], "p_collapse", f"label = {COLLAPSED}"), f"{folder}/roc_points")
-    in_fold = f"IF(held_out = {NO_FOLD}, NULL, area)"
-    areas = curves.groupBy("model", "held_out").agg(*named(area=ROC_AREA)).groupBy("model").agg(
-        *named(cv_auc_mean=f"avg({in_fold})", cv_auc_deviation=f"stddev_pop({in_fold})"),
-        *named(auc=f"max(IF(held_out = {NO_FOLD}, area, NULL))"),
+    curves = roc_curve(unseen, ["model", "held_out"], "p_collapse", f"label = {COLLAPSED}")
+    scores = _test_scores(unseen.where("split = 'test'"))
+    models = (
+        small_frame(spark, [(name, n_pools) for name in MODEL_NAMES], "model STRING, n_pools BIGINT")
+        .join(_areas(write_table(curves, f"{folder}/roc_points")), "model", "left")
+        .join(scores, "model", "left")
+        .fillna(0, scores.columns)
     )
-    classes = class_scores(unseen.where("split = 'test'"), ["model"], "label", "predicted_label", f"array({COLLAPSED}, {SURVIVED})")
-    of_collapse = {name: name for name in ("tp", "fp", "fn", "tn")} | {"collapse_precision": "precision", "collapse_recall": "recall"}
-    scores = classes.groupBy("model").agg(
-        *named(**{name: f"max(IF(class = {COLLAPSED}, {value}, NULL))" for name, value in of_collapse.items()}),
-        *named(**{f"macro_{name}": f"avg({name})" for name in ("precision", "recall", "f1")}),
-    )
-    spark, n_pools = divided.sparkSession, divided.count()
-    names = small_frame(spark, [(name, n_pools) for name in MODEL_NAMES], "model STRING, n_pools BIGINT")
-    joined = names.join(areas, "model", "left").join(scores, "model", "left").fillna(0, scores.columns[1:])
+    ranked = top_rows(models, len(MODEL_NAMES), [F.desc_nulls_last("auc"), "model"])
     comparison = materialize(
-        top_rows(joined, len(MODEL_NAMES), [F.desc_nulls_last("auc"), "model"]).selectExpr(
-            *"model n_pools cv_auc_mean cv_auc_deviation tp fp fn tn auc".split(), *scores.columns[5:], "rank = 1 AS best"
+        ranked.selectExpr(
+            *"model n_pools cv_auc_mean cv_auc_deviation tp fp fn tn auc".split(),
+            *"collapse_precision collapse_recall macro_precision macro_recall macro_f1".split(),
+            "rank = 1 AS best",
         )
     )
     for metrics in records(comparison):
@@ -127,9 +154,8 @@ def compare_classifiers(divided: DataFrame, folder: str) -> DataFrame:
 
 def importance_table(spark: SparkSession, models: Models) -> DataFrame:
     """Each feature's share of every model's split gain, their mean and its rank."""
-    shares = {name: models[Fit(name)].gain_shares() for name in MODEL_NAMES}
-    mean = {feature: sum(own[feature] for own in shares.values()) / len(shares) for feature in POOL_FEATURES}
-    ranking = sorted(POOL_FEATURES, key=lambda feature: (-mean[feature], feature))
-    rows = [(feature, *(own[feature] for own in shares.values()), mean[feature], rank) for rank, feature in enumerate(ranking, 1)]
-    columns = ", ".join(f"{name} DOUBLE" for name in MODEL_NAMES)
-    return small_frame(spark, rows, f"feature STRING, {columns}, mean_importance DOUBLE, rank INT")
+    shares = [models[Fit(name)].gain_shares() for name in MODEL_NAMES]
+    rows = [(feature, *(own[feature] for own in shares)) for feature in POOL_FEATURES]
+    table = small_frame(spark, rows, ", ".join(["feature STRING", *(f"{name} DOUBLE" for name in MODEL_NAMES)]))
+    means = table.select("*", *named(mean_importance=f"({' + '.join(MODEL_NAMES)}) / {len(MODEL_NAMES)}"))
+    return top_rows(means, len(POOL_FEATURES), [F.desc("mean_importance"), "feature"]).select(*means.columns, "rank")

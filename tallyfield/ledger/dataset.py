@@ -54,5 +54,6 @@ def split_pools(dataset: DataFrame) -> DataFrame:
 
 def with_class_ratio(divided: DataFrame) -> DataFrame:
     """Add the number of collapsed training pools per surviving one."""
-    ratio = f"try_divide(count_if(label = {COLLAPSED}), count_if(label = {SURVIVED}))"
-    return divided.select("*", *named(class_ratio=double(divided.where("split = 'train'").selectExpr(ratio).first()[0])))
+    train = divided.where("split = 'train'")
+    (ratio,) = train.selectExpr(f"try_divide(count_if(label = {COLLAPSED}), count_if(label = {SURVIVED}))").first()
+    return divided.select("*", *named(class_ratio=double(ratio)))

@@ -10,7 +10,11 @@ SELECT *, if(lower(token0) = '{BASE_COIN}', 0, 1) AS base_side,
            AS token_creation_block
 FROM pools p QUALIFY row_number() OVER (PARTITION BY pair_address ORDER BY batch_no) = 1"""
 
-MERGED = {"kept": KEPT_POOLS, "logged": "SELECT DISTINCT * FROM pool_events", "moved": "SELECT DISTINCT * FROM transfers"}
+MERGED = {
+    "kept": KEPT_POOLS,
+    "logged": "SELECT DISTINCT * FROM pool_events",
+    "moved": "SELECT DISTINCT * FROM transfers",
+}
 
 EVENTS_BY_TYPE = each("count(*) FILTER (event_type = '@') AS @s", "sync mint burn")
 
@@ -104,7 +108,8 @@ def _amount(text: str) -> str:
 POOL_RESERVES = using(
     f"""
 SELECT *, coalesce(base_reserve > 0 AND token_reserve > 0, false) AS valid,
-       if(valid, base_reserve / token_reserve, NULL) AS price, if(valid, base_reserve * token_reserve, NULL) AS liquidity
+       if(valid, base_reserve / token_reserve, NULL) AS price,
+       if(valid, base_reserve * token_reserve, NULL) AS liquidity
 FROM (SELECT pair_address, block_number, log_index, {_amount("base_hex")} / 1e18 AS base_reserve,
              CASE WHEN decimals BETWEEN 0 AND 255 THEN {_amount("token_hex")} / 10 ** decimals END AS token_reserve
       FROM sided)""",
@@ -123,7 +128,8 @@ SELECT pair_address, series, n_points, block_number AS valley_block, peak, value
 FROM (SELECT *, count(*) OVER own AS n_points, max(value) OVER (own ORDER BY block_number, log_index) AS peak,
              first_value(value) OVER (own ORDER BY block_number DESC, log_index DESC) AS final
       FROM points WINDOW own AS (PARTITION BY pair_address, series))
-QUALIFY row_number() OVER (PARTITION BY pair_address, series ORDER BY peak - value DESC, block_number, log_index) = 1""",
+QUALIFY row_number() OVER (
+    PARTITION BY pair_address, series ORDER BY peak - value DESC, block_number, log_index) = 1""",
     points=f"""
 SELECT *, unnest(['liquidity', 'price']) AS series, unnest([liquidity, price]) AS value
 FROM ({POOL_RESERVES}) WHERE valid""",
@@ -144,7 +150,8 @@ LEFT JOIN (FROM falls WHERE series = 'price') p USING (pair_address)
 LEFT JOIN last_snapshots USING (pair_address) LEFT JOIN last_transfers USING (token_address)""",
     kept=KEPT_POOLS,
     falls=DRAWDOWN_RECOVERY,
-    last_snapshots=f"SELECT pair_address, max(block_number) AS last_snapshot FROM ({POOL_RESERVES}) WHERE valid GROUP BY 1",
+    last_snapshots=f"""
+SELECT pair_address, max(block_number) AS last_snapshot FROM ({POOL_RESERVES}) WHERE valid GROUP BY 1""",
     last_transfers="SELECT token_address, max(block_number) AS last_transfer FROM transfers GROUP BY 1",
 )
 
@@ -181,7 +188,8 @@ SELECT pair_address, token_address, cutoff_block,
        coalesce(-fsum(change) FILTER (address = '{ZERO_ADDRESS}'), 0) AS supply,
        if(supply = 0, 1, coalesce(sum(change ** 2) FILTER (address NOT IN ('{ZERO_ADDRESS}', '{DEAD_ADDRESS}')), 0)
                          / supply ** 2) AS concentration
-FROM cutoffs LEFT JOIN (SELECT pair_address, address, fsum(change) AS change FROM legs GROUP BY ALL) USING (pair_address)
+FROM cutoffs
+LEFT JOIN (SELECT pair_address, address, fsum(change) AS change FROM legs GROUP BY ALL) USING (pair_address)
 GROUP BY pair_address, token_address, cutoff_block""",
     **_FIRST_DAY,
 )

@@ -1,11 +1,21 @@
 """Each pool as it stood about a day after its first snapshot. Nothing at or after its cutoff is seen."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyfield.functions.expressions import literal, named, one_of
-from tallyfield.ledger.activity import TRANSFER_VALUE
+from tallyfield.functions.numbers import total
 from tallyfield.ledger.reserves import AMOUNTS, IS_SNAPSHOT, pool_sides, with_reserves
-from tallyfield.ledger.tables import DEAD_ADDRESS, EVENT_COUNTS, LOG_POSITION, ZERO_ADDRESS, Ledger, once, with_token_creation
+from tallyfield.ledger.tables import (
+    DEAD_ADDRESS,
+    EVENT_COUNTS,
+    LOG_POSITION,
+    TRANSFER_VALUE,
+    ZERO_ADDRESS,
+    Ledger,
+    once,
+    with_token_creation,
+)
 from tallyfield.operators.joins import lookup
 from tallyfield.operators.ordered import next_marks
 from tallyfield.session import concurrently, materialize
@@ -19,24 +29,32 @@ _TOKEN_TOTALS = ("n_transfers", "n_addresses", "issued", "destroyed", "squared_b
 def pool_cutoffs(pools: DataFrame, events: DataFrame, blocks: int = BLOCKS_PER_DAY) -> DataFrame:
     """Each known pool that has a snapshot, with the ``cutoff_block`` at which its first day ends."""
     starts = events.where(IS_SNAPSHOT).groupBy("pair_address").agg(*named(cutoff_block=f"min(block_number) + {blocks}"))
-    sides = pool_sides(pools).selectExpr("pair_address", "token_address", "base_side", "token_unit", "block_number AS opened")
+    sides = pool_sides(pools).selectExpr(
+        "pair_address", "token_address", "base_side", "token_unit", "block_number AS opened"
+    )
     return materialize(sides.join(starts, "pair_address"))
 
 
 def early_pool_state(cutoffs: DataFrame, events: DataFrame) -> DataFrame:
     """Each pool's events by type before its cutoff, and its last valid snapshot if it had at least two."""
     needed = events.drop("sender", "to_address", "block_timestamp", "transaction_hash")
-    early = lookup(needed, cutoffs.drop("token_address", "opened"), ["pair_address"]).where("block_number < cutoff_block")
+    placed = lookup(needed, cutoffs.drop("token_address", "opened"), ["pair_address"])
+    early = placed.where("block_number < cutoff_block")
     decoded = with_reserves(once(early, ["pair_address", "event_type", "base_side", "token_unit", *AMOUNTS]))
+
     shown, usable = ("base_reserve", "price", "liquidity"), f"{IS_SNAPSHOT} AND valid"
-    last = f"max(IF({usable}, struct({', '.join([*LOG_POSITION, *shown])}), NULL))"
-    pools = decoded.groupBy("pair_address").agg(*named(**EVENT_COUNTS, last=f"IF(count_if({usable}) >= 2, {last}, NULL)"))
+    latest = f"max(IF({usable}, struct({', '.join([*LOG_POSITION, *shown])}), NULL))"
+    pools = decoded.groupBy("pair_address").agg(
+        *named(**EVENT_COUNTS, last=f"IF(count_if({usable}) >= 2, {latest}, NULL)")
+    )
     return pools.selectExpr("pair_address", "syncs AS n_syncs", *(f"last.{name}" for name in shown), "mints", "burns")
 
 
 def _early_transfers(marks: DataFrame, transfers: DataFrame) -> DataFrame:
     """Each transfer once, with the first ``cutoff_block`` of its token that it precedes."""
-    spans = materialize(marks.groupBy("token_address").agg(*named(earliest="min(cutoff_block)", latest="max(cutoff_block)")))
+    spans = materialize(
+        marks.groupBy("token_address").agg(*named(earliest="min(cutoff_block)", latest="max(cutoff_block)"))
+    )
     needed = transfers.selectExpr(*LOG_POSITION, "token_address", "from_address", "to_address", TRANSFER_VALUE)
     placed = lookup(needed, spans, ["token_address"])
     early = placed.where("block_number < earliest").selectExpr(*needed.columns, "earliest AS cutoff_block")
@@ -47,42 +65,52 @@ def _early_transfers(marks: DataFrame, transfers: DataFrame) -> DataFrame:
     return early.distinct()
 
 
-def early_token_state(cutoffs: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Per token and cutoff: its transfers, their distinct addresses, its ``supply`` and holder ``concentration``.
-
-    The concentration is the Herfindahl index of the balances, without the zero and dead addresses; 1 without
-    a supply. Many pools may trade one token, each with its own cutoff. Transfers are not joined to each of
-    them: they count once, towards the next cutoff, and later cutoffs inherit running totals. The windows
-    here therefore hold at most one row per block, however many transfers and pools there are.
-    """
-    marks = cutoffs.select(*_TOKEN_CUTOFF)
+def _changes_by_address(early: DataFrame) -> DataFrame:
+    """What each address adds to the ``_TOKEN_TOTALS`` between one cutoff of its token and the next."""
     moved = "IF(from_address = to_address, 0D, value)"
-    legs = _early_transfers(marks, transfers).selectExpr(
-        *_TOKEN_CUTOFF, f"stack(2, from_address, 1, {moved}, 0D, to_address, 0, 0D, {moved}) AS (address, n, sent, received)"
+    both_sides = f"stack(2, from_address, 1, {moved}, 0D, to_address, 0, 0D, {moved})"
+    flows = (
+        early.selectExpr(*_TOKEN_CUTOFF, f"{both_sides} AS (address, n_sent, sent, received)")
+        .groupBy(*_TOKEN_CUTOFF, "address")
+        .agg(*named(n_sent="sum(n_sent)", sent="sum(sent)", received="sum(received)"))
     )
-    flows = legs.groupBy(*_TOKEN_CUTOFF, "address").agg(*named(n="sum(n)", sent="sum(sent)", received="sum(received)"))
-    earlier = "PARTITION BY token_address, address ORDER BY cutoff_block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    balances = flows.select("*", *named(before=f"sum(received - sent) OVER ({earlier})"))
+    history = Window.partitionBy("token_address", "address").orderBy("cutoff_block")
+    balance_before = F.expr("sum(received - sent)").over(history.rowsBetween(Window.unboundedPreceding, -1))
     growth = "pow(coalesce(before, 0) + (received - sent), 2) - pow(coalesce(before, 0), 2)"
-    changes = balances.select(
+    return flows.withColumn("before", balance_before).select(
         *_TOKEN_CUTOFF,
         *named(
-            n_transfers="n",
+            n_transfers="n_sent",
             n_addresses="int(before IS NULL)",
             issued=f"IF(address = {literal(ZERO_ADDRESS)}, sent, 0)",
             destroyed=f"IF(address = {literal(ZERO_ADDRESS)}, received, 0)",
             squared_balances=f"IF({one_of('address', [ZERO_ADDRESS, DEAD_ADDRESS])}, 0, {growth})",
         ),
     )
-    totals = changes.unionByName(marks, allowMissingColumns=True).groupBy(*_TOKEN_CUTOFF).agg(
-        *named(**{name: f"coalesce(sum({name}), 0)" for name in _TOKEN_TOTALS})
+
+
+def early_token_state(cutoffs: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Per token and cutoff: its transfers, their distinct addresses, its ``supply`` and holder ``concentration``.
+
+    The concentration is the Herfindahl index of the balances, without the zero and dead addresses; 1 without
+    a supply. Many pools may trade one token, each with its own cutoff. Transfers are not joined to each of
+    them: they count once, towards the next cutoff, and later cutoffs inherit running totals. The windows
+    for that hold at most one row per block, however many transfers and pools there are.
+    """
+    marks = cutoffs.select(*_TOKEN_CUTOFF)
+    changes = (
+        _changes_by_address(_early_transfers(marks, transfers))
+        .unionByName(marks, allowMissingColumns=True)
+        .groupBy(*_TOKEN_CUTOFF)
+        .agg(*named(**{name: total(name) for name in _TOKEN_TOTALS}))
     )
     so_far = {name: f"sum({name}) OVER (PARTITION BY token_address ORDER BY cutoff_block)" for name in _TOKEN_TOTALS}
-    return totals.select(*_TOKEN_CUTOFF, *named(**so_far)).select(
+    return changes.select(*_TOKEN_CUTOFF, *named(**so_far)).selectExpr(
         *_TOKEN_CUTOFF,
         "n_transfers",
         "n_addresses",
-        *named(supply="issued - destroyed", concentration="coalesce(try_divide(squared_balances, pow(issued - destroyed, 2)), 1)"),
+        "issued - destroyed AS supply",
+        "coalesce(try_divide(squared_balances, pow(issued - destroyed, 2)), 1) AS concentration",
     )
 
 
@@ -92,7 +120,7 @@ def holdings(cutoffs: DataFrame, transfers: DataFrame) -> DataFrame:
 
 
 def first_day(ledger: Ledger) -> DataFrame:
-    """All that is known of each pool and its token at the cutoff; ``creation_gap`` is the blocks between their births."""
+    """Each pool and its token at the cutoff; ``creation_gap`` is how many blocks after its token the pool opened."""
     cutoffs = pool_cutoffs(ledger.pools, ledger.pool_events)
     held, state, created = concurrently(
         cutoffs.sparkSession,

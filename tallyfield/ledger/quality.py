@@ -21,6 +21,10 @@ LOG_ENTITIES = {"pool_events": "pair_address", "transfers": "token_address"}
 BLOCK_WINDOW = (11_500_000, 11_700_000)
 
 
+def _labelled(table: str, rows: DataFrame) -> DataFrame:
+    return rows.select(*named(table_name=literal(table)), "*")
+
+
 def broken_links(ledger: Ledger) -> DataFrame:
     """Each ``address`` that rows point to but that its own table lacks, by ``rule``, with those rows counted."""
     links = {
@@ -55,7 +59,7 @@ def profile_exports(spark: SparkSession, exports: str, report: str) -> DataFrame
         return read_csv_inferred(spark, f"{exports}/{table}", keep_as_text=text)
 
     ledger = Ledger(*concurrently(spark, [partial(read, table) for table in Ledger._fields]))
-    profiles = (column_profile(rows).select(*named(table_name=literal(name)), "*") for name, rows in ledger._asdict().items())
+    profiles = [_labelled(name, column_profile(rows)) for name, rows in ledger._asdict().items()]
     sections = {
         "columns": union_all(profiles),
         "value_counts": category_balance(ledger.pools, ledger.pool_events),
@@ -70,9 +74,10 @@ def token_sketches(transfers: DataFrame) -> DataFrame:
     The sketches merge, so each task sends a few kilobytes per token at most, however hot the token is.
     """
     parties = {"n_senders": "from_address", "n_receivers": "to_address", "n_transactions": "transaction_hash"}
+    distinct = "hll_sketch_estimate(hll_sketch_agg(xxhash64({}), 13))"
     tokens = transfers.groupBy("token_address").agg(
         *named(n_rows="count(*)", min_block="min(block_number)", max_block="max(block_number)"),
-        *named(**{name: f"hll_sketch_estimate(hll_sketch_agg(xxhash64({column}), 13))" for name, column in parties.items()}),
+        *named(**{name: distinct.format(column) for name, column in parties.items()}),
         *named(levels=f"percentile_approx({finite('value')}, array(0.5D, 0.95D, 0.99D), 1000)"),
     )
     return tokens.select("*", *named(p50="levels[0]", p95="levels[1]", p99="levels[2]")).drop("levels")
@@ -95,6 +100,6 @@ def convert_logs(spark: SparkSession, exports: str, target: str, window: tuple[i
 
     def convert(table: str) -> DataFrame:
         copy = convert_to_parquet(spark, f"{exports}/{table}", SCHEMAS[table], f"{target}/{table}.parquet")
-        return block_coverage(copy, LOG_ENTITIES[table], window).select(*named(table_name=literal(table)), "*")
+        return _labelled(table, block_coverage(copy, LOG_ENTITIES[table], window))
 
     return union_all(concurrently(spark, [partial(convert, table) for table in LOG_ENTITIES]))

@@ -150,7 +150,8 @@ def pool_feature_histograms(spark: SparkSession, source: str, bins: int = 30) ->
 def collapse_roc_points(spark: SparkSession, source: str, score: str = "-creation_gap") -> DataFrame:
     """Trace the exact ROC curve of a score for collapse, by default how soon after its token a pool opened."""
     curve = materialize(roc_curve(_dataset(spark, source), [], score, f"label = {reserves.COLLAPSED}"))
-    return curve.select("threshold", "tp", "fp", "tpr", "fpr", *named(auc=double(curve.selectExpr(ROC_AREA).first()[0])))
+    (area,) = curve.selectExpr(ROC_AREA).first()
+    return curve.select("threshold", "tp", "fp", "tpr", "fpr", *named(auc=double(area)))
 
 
 def collapse_forest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -161,8 +162,8 @@ def collapse_forest(spark: SparkSession, source: str, target: str | None = None)
 
 def collapse_boosting(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Predict collapse with two presets of class-weighted boosted trees, and save them."""
-    folder = target or scratch_folder(spark, "collapse")
-    return save_and_predict(split_pools(_dataset(spark, source)), [Fit(name) for name in BOOSTERS], folder).drop("held_out")
+    folder, fits = target or scratch_folder(spark, "collapse"), [Fit(name) for name in BOOSTERS]
+    return save_and_predict(split_pools(_dataset(spark, source)), fits, folder).drop("held_out")
 
 
 def classifier_feature_importance(spark: SparkSession, source: str) -> DataFrame:
@@ -179,5 +180,6 @@ def compare_collapse_classifiers(spark: SparkSession, source: str, target: str |
 def stratum_logistic_baseline(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Predict a pool's activity class by logistic regression and write the scores on the last five months."""
     predictions = materialize(stratum_predictions(_dataset(spark, source), read_table(spark, source, "pools")))
-    write_document(spark, f"{target or scratch_folder(spark, 'stratum')}/metrics.json", records(stratum_scores(predictions)))
+    folder = target or scratch_folder(spark, "stratum")
+    write_document(spark, f"{folder}/metrics.json", records(stratum_scores(predictions)))
     return predictions

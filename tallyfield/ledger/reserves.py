@@ -41,18 +41,21 @@ def with_reserves(events: DataFrame) -> DataFrame:
             token_reserve="IF(base_side = 0, amount1, amount0) / token_unit",
         ),
     )
-    return scaled.select("*", *named(valid="coalesce(base_reserve > 0 AND token_reserve > 0, false)")).select(
+    checked = scaled.select("*", *named(valid="coalesce(base_reserve > 0 AND token_reserve > 0, false)"))
+    return checked.selectExpr(
         "*",
-        *named(price="IF(valid, base_reserve / token_reserve, NULL)", liquidity="IF(valid, base_reserve * token_reserve, NULL)"),
+        "IF(valid, base_reserve / token_reserve, NULL) AS price",
+        "IF(valid, base_reserve * token_reserve, NULL) AS liquidity",
     )
 
 
 def snapshots(pools: DataFrame, events: DataFrame) -> DataFrame:
-    """Every snapshot of a known pool once. It is ``valid``, with a price and liquidity, if both reserves are positive."""
+    """Every snapshot of a known pool once; ``valid``, with a price and liquidity, if both reserves are positive."""
     sides = pool_sides(pools).select("pair_address", "base_side", "token_unit")
-    placed = lookup(events.where(IS_SNAPSHOT).selectExpr("pair_address", *LOG_POSITION, *AMOUNTS), sides, ["pair_address"])
+    decoded = events.where(IS_SNAPSHOT).selectExpr("pair_address", *LOG_POSITION, *AMOUNTS)
+    placed = lookup(decoded, sides, ["pair_address"]).distinct()
     shown = "base_reserve token_reserve valid price liquidity".split()
-    return with_reserves(placed.distinct()).select("pair_address", *LOG_POSITION, *shown)
+    return with_reserves(placed).select("pair_address", *LOG_POSITION, *shown)
 
 
 def pool_falls(pools: DataFrame, events: DataFrame) -> DataFrame:
@@ -70,7 +73,9 @@ def falls_by_series(falls: DataFrame) -> DataFrame:
     )
 
 
-def label_pools(pools: DataFrame, events: DataFrame, transfers: DataFrame, end_block: int = STUDY_END_BLOCK) -> DataFrame:
+def label_pools(
+    pools: DataFrame, events: DataFrame, transfers: DataFrame, end_block: int = STUDY_END_BLOCK
+) -> DataFrame:
     """Label every pool 0 if it collapsed and was then abandoned, else 1.
 
     A pool is 'drained' when practically all its liquidity left and little came back. It is 'dumped' when the

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyfield.functions.calendar import utc_month
-from tallyfield.functions.expressions import literal, named, one_of
+from tallyfield.functions.expressions import array_of, literal, map_of, named, one_of
 from tallyfield.functions.numbers import signed_log
 from tallyfield.ledger.dataset import POOL_FEATURES
 from tallyfield.ledger.tables import STRATA, kept_pools
@@ -16,46 +16,58 @@ from tallyfield.session import concurrently, materialize
 TEST_MONTHS = 5
 
 _LOW, _REST = STRATA["low"], "other"
+_CLASSES = list(STRATA.values())
 _BINARY_CLASS = f"IF(estrato = {literal(_LOW)}, estrato, {literal(_REST)})"
-_SHARES = {f"p_{name}": value for name, value in STRATA.items()}
+
+
+def _split_by_time(dataset: DataFrame, pools: DataFrame) -> DataFrame:
+    """The pools with a known class; those of the last five calendar months are the test split."""
+    classes = kept_pools(pools).select("pair_address", "estrato", *named(month=utc_month("creation_time")))
+    rows = materialize(dataset.join(classes.where(one_of("estrato", _CLASSES)), "pair_address"))
+    (last_month,) = rows.selectExpr("coalesce(max(month), 0)").first()
+    return rows.select("*", *named(split=f"IF(month > {last_month - TEST_MONTHS}, 'test', 'train')"))
 
 
 def stratum_predictions(dataset: DataFrame, pools: DataFrame) -> DataFrame:
     """Per pool with a known class: ``p_binary`` of the lowest class against the rest, and a three-class prediction.
 
-    Pools created in the last five months are the test split. Features enter as signed logarithms.
+    The features span many orders of magnitude, so they enter as signed logarithms.
     """
-    classes = kept_pools(pools).where(one_of("estrato", STRATA.values()))
-    rows = materialize(dataset.join(classes.select("pair_address", "estrato", *named(month=utc_month("creation_time"))), "pair_address"))
-    last_month = rows.selectExpr("coalesce(max(month), 0)").first()[0]
-    rows = rows.select("*", *named(split=f"IF(month > {last_month - TEST_MONTHS}, 'test', 'train')"))
-
+    rows = _split_by_time(dataset, pools)
     fit = partial(fit_logistic, rows.where("split = 'train'"), [signed_log(name) for name in POOL_FEATURES])
     binary, threefold = concurrently(
-        rows.sparkSession, [partial(fit, _BINARY_CLASS, [_LOW, _REST]), partial(fit, "estrato", list(STRATA.values()))]
+        rows.sparkSession, [partial(fit, _BINARY_CLASS, [_LOW, _REST]), partial(fit, "estrato", _CLASSES)]
     )
-    likeliest = f"element_at(array({', '.join(map(literal, STRATA.values()))}), int(array_position(shares, array_max(shares))))"
-    return threefold.with_probabilities(binary.with_probabilities(rows, "binary"), "shares").select(
+    return threefold.with_probabilities(binary.with_probabilities(rows, "binary"), "shares").selectExpr(
         *"pair_address estrato split".split(),
-        *named(p_binary="binary[0]", **{name: f"shares[{index}]" for index, name in enumerate(_SHARES)}, predicted=likeliest),
+        "binary[0] AS p_binary",
+        *(f"shares[{index}] AS p_{name}" for index, name in enumerate(STRATA)),
+        f"{array_of(map(literal, _CLASSES))}[array_position(shares, array_max(shares)) - 1] AS predicted",
     )
 
 
 def stratum_scores(predictions: DataFrame) -> DataFrame:
     """Both models' accuracy, macro F1 and macro ROC area on the test pools, with the figures of each class."""
-    low, rest = literal(_LOW), literal(_REST)
-    binary = f"'binary', {_BINARY_CLASS}, IF(p_binary >= 0.5D, {low}, {rest}), map({low}, p_binary, {rest}, 1 - p_binary)"
-    shares = ", ".join(f"{literal(value)}, {name}" for name, value in _SHARES.items())
-    tested = predictions.where("split = 'test' AND predicted IS NOT NULL").selectExpr(
-        f"stack(2, {binary}, 'three_class', estrato, predicted, map({shares})) AS (model, actual, predicted, shares)"
+    test = predictions.where("split = 'test' AND predicted IS NOT NULL")
+    binary = named(
+        model="'binary'",
+        actual=_BINARY_CLASS,
+        predicted=f"IF(p_binary >= 0.5D, {literal(_LOW)}, {literal(_REST)})",
+        shares=map_of({_LOW: "p_binary", _REST: "1 - p_binary"}),
     )
-    every_class = f"IF(model = 'binary', array({low}, {rest}), array({', '.join(map(literal, STRATA.values()))}))"
-    one_against_rest = tested.selectExpr("model", "actual", "explode(shares) AS (class, share)")
-    areas = roc_curve(one_against_rest, ["model", "class"], "share", "actual = class").groupBy("model", "class")
-    per_class = class_scores(tested, ["model"], "actual", "predicted", every_class).join(
-        areas.agg(*named(auc=ROC_AREA)), ["model", "class"]
+    threefold = named(
+        model="'three_class'",
+        actual="estrato",
+        predicted="predicted",
+        shares=map_of({value: f"p_{name}" for name, value in STRATA.items()}),
     )
-    return per_class.groupBy("model").agg(
+    tested = test.select(*binary).unionByName(test.select(*threefold))
+
+    keys = ["model", "class"]
+    one_against_rest = tested.selectExpr("model", "actual", "explode(shares) AS (class, share)")
+    areas = roc_curve(one_against_rest, keys, "share", "actual = class").groupBy(*keys).agg(*named(auc=ROC_AREA))
+    scores = class_scores(tested, ["model"], "actual", "predicted", array_of(map(literal, [*_CLASSES, _REST])))
+    return scores.join(areas, keys).groupBy("model").agg(
         *named(accuracy="sum(tp) / sum(tp + fn)", macro_f1="avg(f1)", macro_auc="avg(auc)"),
         *named(classes="sort_array(collect_list(struct(class, precision, recall, f1, auc)))"),
     )

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.functions.expressions import literal, named
+from tallyfield.functions.numbers import finite
 from tallyfield.operators.joins import lookup
 from tallyfield.operators.ranking import first_per_key
 from tallyfield.session import concurrently
@@ -25,6 +26,7 @@ STRATA = {"low": "bajo", "medium": "medio", "high": "alto"}
 LOG_POSITION = ("block_number", "log_index")
 EVENT_COUNTS = {f"{kind}s": f"count_if(event_type = '{kind}')" for kind in ("sync", "mint", "burn")}
 BASE_SIDE = f"IF(lower(token0) = {literal(BASE_COIN)}, 0, 1)"
+TRANSFER_VALUE = f"coalesce({finite('value')}, 0) AS value"
 
 # The array in a payload that holds each table.
 PAYLOAD_ARRAYS = {"pools": "pools", "tokens": "metadata", "pool_events": "events", "transfers": "transfers"}
@@ -70,7 +72,8 @@ def merge_payloads(spark: SparkSession, payloads: str, target: str, multi_line:
 
     def merge(table: str) -> DataFrame:
         array = PAYLOAD_ARRAYS[table]
-        rows = read_json(spark, payloads, f"{array} ARRAY<STRUCT<{SCHEMAS[table]}>>", multi_line).selectExpr(f"inline({array})")
+        nested = read_json(spark, payloads, f"{array} ARRAY<STRUCT<{SCHEMAS[table]}>>", multi_line)
+        rows = nested.selectExpr(f"inline({array})")
         return write_table(kept_pools(rows) if table == "pools" else rows.distinct(), f"{target}/{table}.parquet")
 
     return Ledger(*concurrently(spark, [partial(merge, table) for table in Ledger._fields]))

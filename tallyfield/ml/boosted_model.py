@@ -103,4 +103,8 @@ class BoostedTrees:
 
 def predictions(models: Sequence[BoostedTrees]) -> Column:
     """An array column with the prediction of each of several models on the same features."""
-    return matrix_function(lambda values: np.column_stack([model.predict(values) for model in models]), models[0].features)
+
+    def predict_all(values: np.ndarray) -> np.ndarray:
+        return np.column_stack([model.predict(values) for model in models])
+
+    return matrix_function(predict_all, models[0].features)

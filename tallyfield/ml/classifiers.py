@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfield.functions.expressions import double, literal
+from tallyfield.functions.expressions import array_of, double, literal
 from tallyfield.operators.sampling import SEED
 from tallyfield.session import materialize
 from tallyfield.sources.documents import write_document
@@ -36,7 +36,7 @@ def fixed_layout(rows: DataFrame, keys: Sequence[str], min_partition_rows: int =
 
 def with_vector(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     """Add the SQL ``values`` as the vector column ``features``."""
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(f'double({v})' for v in values)})")))
+    return rows.withColumn("features", array_to_vector(F.expr(array_of(f"double({value})" for value in values))))
 
 
 @dataclass(frozen=True)
@@ -78,8 +78,8 @@ def fit_balanced_forest(rows: DataFrame, features: Sequence[str], label: str, **
     if len(sizes) < 2:
         return BalancedForest(list(features), settings, None, next(iter(sizes), None))
     # Weights on a binary grid add up exactly in any order, so ties between splits always fall the same way.
-    weights = [double(round(2**20 * sum(sizes.values()) / 2 / sizes[value]) / 2**20) for value in (0, 1)]
-    weighted = with_vector(rows, features).selectExpr("features", label, f"array({', '.join(weights)})[{label}] AS weight")
+    weights = array_of(double(round(2**20 * sum(sizes.values()) / 2 / sizes[value]) / 2**20) for value in (0, 1))
+    weighted = with_vector(rows, features).selectExpr("features", label, f"{weights}[{label}] AS weight")
     forest = RandomForestClassifier(
         labelCol=label, weightCol="weight", predictionCol="", rawPredictionCol="", seed=SEED, **settings
     )
@@ -105,14 +105,16 @@ class Logistic:
             scored = self.model.transform(with_vector(rows, self.values))
             scored = scored.withColumn("fitted", vector_to_array(F.col("probability")))
         shares = (f"fitted[{self.seen.index(value)}]" if value in self.seen else "0D" for value in self.classes)
-        return scored.selectExpr(*rows.columns, f"array({', '.join(shares)}) AS {name}")
+        return scored.selectExpr(*rows.columns, f"{array_of(shares)} AS {name}")
 
 
-def fit_logistic(train: DataFrame, values: Sequence[str], label: str, classes: Sequence[str], l2: float = 0.01) -> Logistic:
+def fit_logistic(
+    train: DataFrame, values: Sequence[str], label: str, classes: Sequence[str], l2: float = 0.01
+) -> Logistic:
     """Fit a binary or multinomial model of the text ``label`` on the standardised SQL ``values``."""
     present = {row[0] for row in train.selectExpr(label).distinct().collect()}
     seen, model = [value for value in classes if value in present], None
     if len(seen) > 1:
-        index = f"array_position(array({', '.join(map(literal, seen))}), {label}) - 1 AS label"
+        index = f"array_position({array_of(map(literal, seen))}, {label}) - 1 AS label"
         model = LogisticRegression(regParam=l2).fit(with_vector(train, values).selectExpr("features", index))
     return Logistic(list(values), list(classes), seen, model)

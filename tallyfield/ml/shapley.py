@@ -55,5 +55,6 @@ def _explain(model: BoostedTrees, values: np.ndarray) -> np.ndarray:
             unknown = np.array([[share] for share, _ in path.values()])
             change = np.array([passes for _, passes in path.values()]) - unknown
             factors = unknown + points * change
-            effects[list(path)] += value * change * (weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
+            of_the_others = factors.prod(axis=1, keepdims=True) / factors
+            effects[list(path)] += value * change * (weights * of_the_others).sum(axis=0)
     return effects.T[original.ravel()]

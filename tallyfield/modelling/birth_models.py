@@ -15,7 +15,7 @@ from tallyfield.functions.expressions import double, named, one_of
 from tallyfield.ingest.births import CAESAREAN
 from tallyfield.ml.classifiers import fixed_layout, with_vector
 from tallyfield.operators.sampling import SEED, random_fold, uniform
-from tallyfield.session import MAX_CONCURRENT_JOBS, concurrently, materialize
+from tallyfield.session import MAX_CONCURRENT_JOBS, materialize
 from tallyfield.sources.documents import write_document
 from tallyfield.sources.tables import small_frame
 
@@ -26,6 +26,17 @@ N_FOLDS = 5
 _SPLIT = f"IF({uniform(RECORD_KEY)} < {double(TEST_SHARE)}, 'test', 'train')"
 
 
+def _fit_encoding(train: DataFrame, numbers: list[str], categories: list[str]) -> PipelineModel:
+    """One-hot encoding. Unseen values get the last index, which the encoder drops, so they match no category."""
+    indices, flags = [f"{name}_index" for name in categories], [f"{name}_flags" for name in categories]
+    stages = [
+        StringIndexer(inputCols=categories, outputCols=indices, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=indices, outputCols=flags),
+        VectorAssembler(inputCols=numbers + flags, outputCol="features"),
+    ]
+    return Pipeline(stages=stages).fit(train)
+
+
 def caesarean_grid_search(
     births: DataFrame, folder: str, depths: Sequence[int] = (1, 2, 3, 10), tree_counts: Sequence[int] = (10, 11)
 ) -> DataFrame:
@@ -43,16 +54,7 @@ def caesarean_grid_search(
     )
     rows = fixed_layout(usable, RECORD_KEY)
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
-
-    indices, flags = [f"{name}_index" for name in categories], [f"{name}_flags" for name in categories]
-    encoding = Pipeline(
-        stages=[
-            # Unseen values get the last index, which the encoder drops, so they match no category.
-            StringIndexer(inputCols=categories, outputCols=indices, handleInvalid="keep", stringOrderType="alphabetAsc"),
-            OneHotEncoder(inputCols=indices, outputCols=flags),
-            VectorAssembler(inputCols=numbers + flags, outputCol="features"),
-        ]
-    ).fit(train)
+    encoding = _fit_encoding(train, numbers, categories)
 
     forest = RandomForestClassifier(seed=SEED)
     accuracy = MulticlassClassificationEvaluator(metricName="accuracy")
@@ -67,10 +69,8 @@ def caesarean_grid_search(
     ).fit(materialize(encoding.transform(train).select("features", "label", "fold")))
 
     model = PipelineModel([*encoding.stages, search.bestModel])
-    test_accuracy, n_records, _ = concurrently(
-        births.sparkSession,
-        [lambda: accuracy.evaluate(model.transform(test)), rows.count, lambda: model.write().overwrite().save(f"{folder}/model")],
-    )
+    model.write().overwrite().save(f"{folder}/model")
+    test_accuracy, n_records = accuracy.evaluate(model.transform(test)), rows.count()
     scores = dict(zip(grid, search.avgMetrics))
     best = max(grid, key=scores.get)
     table = [(*one, n_records, scores[one], one == best, test_accuracy if one == best else None) for one in grid]
@@ -82,16 +82,14 @@ def weight_forest(births: DataFrame, folder: str, n_trees: int = 100, max_depth:
     """Predict each birth's weight from gestation, maternal age and prenatal visits; ``test_r2`` is the held-out R²."""
     features = ["gestation", "age", "visits"]
     usable = births.where("weight > 0 AND gestation > 0").dropna(subset=features)
-    rows = with_vector(fixed_layout(usable.select(*RECORD_KEY, "weight", *features, *named(split=_SPLIT)), RECORD_KEY), features)
+    divided = usable.select(*RECORD_KEY, "weight", *features, *named(split=_SPLIT))
+    rows = with_vector(fixed_layout(divided, RECORD_KEY), features)
     settings = {"numTrees": n_trees, "maxDepth": max_depth, "featureSubsetStrategy": "all", "seed": SEED}
-    model = RandomForestRegressor(labelCol="weight", predictionCol="predicted", **settings).fit(rows.where("split = 'train'"))
-    predictions, _ = concurrently(
-        births.sparkSession,
-        [
-            lambda: materialize(model.transform(rows).select(*RECORD_KEY, "weight", "split", "predicted")),
-            lambda: model.write().overwrite().save(f"{folder}/model"),
-        ],
-    )
+    forest = RandomForestRegressor(labelCol="weight", predictionCol="predicted", **settings)
+    model = forest.fit(rows.where("split = 'train'"))
+    model.write().overwrite().save(f"{folder}/model")
+
+    predictions = materialize(model.transform(rows).select(*RECORD_KEY, "weight", "split", "predicted"))
     explained = "1 - try_divide(avg(pow(weight - predicted, 2)), var_pop(weight))"
     test_r2 = predictions.where("split = 'test'").selectExpr(explained).first()[0]
     write_document(births.sparkSession, f"{folder}/report.json", {"features": features, **settings, "test_r2": test_r2})

@@ -61,7 +61,7 @@ def fit_regression(
     preprocessing: Preprocessing | None = None,
     features: Sequence[str] | None = None,
 ) -> CountModel:
-    """Fit a regression with the exposure as offset. By default it learns its own preprocessing and uses all features."""
+    """Fit a regression with the exposure as offset, by default on all features of a preprocessing of its own."""
     preprocessing = preprocessing or Preprocessing.fit(train)
     features = preprocessing.features if features is None else features
     fitted = fit_count_regression(preprocessing.apply(train), features, "cases", "log_exposure", DISPERSION[family])
@@ -69,7 +69,10 @@ def fit_regression(
 
 
 def fit_boosted(
-    rows: DataFrame, preprocessing: Preprocessing, settings: Sequence[TreeSettings], features: Sequence[str] | None = None
+    rows: DataFrame,
+    preprocessing: Preprocessing,
+    settings: Sequence[TreeSettings],
+    features: Sequence[str] | None = None,
 ) -> list[CountModel]:
     """Fit Poisson trees for each of ``settings`` on the train rows, stopping on the validation rows.
 

@@ -30,7 +30,8 @@ FROM (SELECT *, avg(cases / n) OVER () AS m,
 )
 
 HIGHEST_SMOOTHED_RATES = f"""
-SELECT row_number() OVER (ORDER BY smoothed_rate DESC, unit, year, half)::INT AS rank, * EXCLUDE (prior_alpha, prior_beta)
+SELECT row_number() OVER (ORDER BY smoothed_rate DESC, unit, year, half)::INT AS rank,
+       * EXCLUDE (prior_alpha, prior_beta)
 FROM ({SMOOTHED_RATES}) QUALIFY rank <= 50"""
 
 COUNT_METRICS = using(

@@ -5,7 +5,7 @@ from math import exp
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfield.functions.expressions import double, literal, named
+from tallyfield.functions.expressions import array_of, double, literal, map_of, named
 from tallyfield.ml.shapley import base_value, contributions
 from tallyfield.modelling.count_model import CountModel
 from tallyfield.modelling.table import ROW_KEY
@@ -18,26 +18,25 @@ NORMAL_95 = 1.959964
 def attribute_predictions(rows: DataFrame, model: CountModel) -> DataFrame:
     """Per row and feature of a boosted model, its ``contribution`` to ln(``predicted``) beyond ``base_value``."""
     trees = model.predictor
+    prepared = model.preprocessing.apply(rows).select(*ROW_KEY, *trees.features)
     # A unit's periods stay together, so each task explains their shared feature values once.
-    prepared = spread(model.preprocessing.apply(rows).select(*ROW_KEY, *trees.features), "unit").sortWithinPartitions("unit")
-    explained = materialize(prepared.select("*", contributions(trees).alias("effects"), trees.prediction().alias("predicted")))
-    return explained.selectExpr("*", "posexplode(effects) AS (position, contribution)").select(
+    grouped = spread(prepared, "unit").sortWithinPartitions("unit")
+    explained = materialize(grouped.withColumns({"effects": contributions(trees), "predicted": trees.prediction()}))
+    return explained.selectExpr("*", "posexplode(effects) AS (position, contribution)").selectExpr(
         *ROW_KEY,
-        *named(
-            feature=f"array({', '.join(map(literal, trees.features))})[position]",
-            feature_value=f"array({', '.join(trees.features)})[position]",
-        ),
+        f"{array_of(map(literal, trees.features))}[position] AS feature",
+        f"{array_of(trees.features)}[position] AS feature_value",
         "contribution",
-        *named(base_value=double(base_value(trees))),
+        f"{double(base_value(trees))} AS base_value",
         "predicted",
     )
 
 
 def attribution_summary(attributions: DataFrame, model: CountModel) -> DataFrame:
     """Per feature, its mean absolute contribution and its share of the trees' gain, most important first."""
-    shares = ", ".join(f"{literal(name)}, {double(share)}" for name, share in model.predictor.gain_shares().items())
+    shares = map_of({name: double(share) for name, share in model.predictor.gain_shares().items()})
     means = attributions.groupBy("feature").agg(*named(mean_absolute_contribution="avg(abs(contribution))"))
-    return means.select("*", *named(gain_share=f"map({shares})[feature]")).orderBy(F.desc("mean_absolute_contribution"))
+    return means.select("*", *named(gain_share=f"{shares}[feature]")).orderBy(F.desc("mean_absolute_contribution"))
 
 
 def rate_ratios(spark: SparkSession, model: CountModel) -> DataFrame:

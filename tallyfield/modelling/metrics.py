@@ -66,8 +66,12 @@ def historical_mean_predictions(rows: DataFrame) -> DataFrame:
 def excess_rates(predictions: DataFrame) -> DataFrame:
     """Each unit's observed minus predicted rate: above 0 for excess cases, below for possible under-reporting."""
     units = predictions.groupBy("unit", "parent").agg(
-        *named(cases="sum(cases)", predicted="sum(predicted)"),
-        *named(observed_rate="1000D * sum(cases) / sum(exposure)", predicted_rate="1000 * sum(predicted) / sum(exposure)"),
+        *named(
+            cases="sum(cases)",
+            predicted="sum(predicted)",
+            observed_rate="1000D * sum(cases) / sum(exposure)",
+            predicted_rate="1000D * sum(predicted) / sum(exposure)",
+        )
     )
     return units.select("*", *named(excess="observed_rate - predicted_rate"))
 

@@ -20,10 +20,12 @@ from tallyfield.modelling.metrics import (
     excess_rates,
     historical_mean_predictions,
 )
+from tallyfield.modelling.registry import CycleFolder
 from tallyfield.modelling.robustness import expanding_backtest, ranks_at_two_scales, register_sensitivity
 from tallyfield.modelling.selection import choose_features, lasso_frame, rate_information, rate_lasso
 from tallyfield.modelling.smoothing import GammaPrior
 from tallyfield.modelling.table import (
+    GAPPY_FEATURES,
     KNOWN,
     OUTCOME_COLUMNS,
     RAW_FEATURES,
@@ -35,7 +37,7 @@ from tallyfield.modelling.table import (
     derive_outcomes,
     fill_gaps,
 )
-from tallyfield.modelling.training import CycleFolder, train_models
+from tallyfield.modelling.training import train_models
 from tallyfield.modelling.tuning import N_TRIALS, best_trial, search_settings, trials_frame
 from tallyfield.operators.distribution import medians
 from tallyfield.operators.ranking import top_rows
@@ -75,7 +77,7 @@ def _saved_trees(rows: DataFrame, target: str) -> CountModel:
 def model_table(spark: SparkSession, source: str) -> DataFrame:
     """Prepare the panel for modelling: exposure, rate, a split by time, and gaps filled by training medians."""
     rows = derive_model_rows(spark, source)
-    return fill_gaps(rows, medians(rows.where(TRAIN), RAW_FEATURES)).selectExpr(*OUTCOME_COLUMNS, *RAW_FEATURES)
+    return fill_gaps(rows, medians(rows.where(TRAIN), GAPPY_FEATURES)).selectExpr(*OUTCOME_COLUMNS, *RAW_FEATURES)
 
 
 def smoothed_rates(spark: SparkSession, source: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.functions.expressions import double, literal, named
+from tallyfield.functions.expressions import double, map_of, named
 from tallyfield.functions.numbers import rate
 from tallyfield.modelling.count_model import fit_regression
 from tallyfield.modelling.metrics import evaluate_counts, per_thousand
@@ -31,7 +31,7 @@ def expanding_backtest(rows: DataFrame, test_years: Sequence[int] = BACKTEST_YEA
     def window(year: int) -> DataFrame:
         earlier = rows.where(f"year < {year}")
         predicted = fit_regression(earlier).predict(rows.where(f"year = {year}"))
-        return predicted.selectExpr("year AS test_year", f"{earlier.count()}L AS n_train", *OUTCOME_COLUMNS, "predicted")
+        return predicted.select("*", *named(test_year="year", n_train=f"{earlier.count()}L"))
 
     windows = concurrently(rows.sparkSession, [partial(window, year) for year in test_years])
     scores = evaluate_counts(union_all(windows), ["test_year", "n_train"], places=None)
@@ -60,11 +60,12 @@ def register_sensitivity(rows: DataFrame) -> DataFrame:
         "listed_units_only": partial(fit, train.where(f"greatest({', '.join(providers)}) > 0")),
         "without_providers": partial(fit, train, features=[f for f in preprocessing.features if f not in providers]),
     }
-    tested = rows.where(TEST)
-    for name, model in zip(scenarios, concurrently(rows.sparkSession, scenarios.values())):
-        tested = model.predict(tested, name)
-    by_scenario = f"explode(map({', '.join(f'{literal(name)}, {name}' for name in scenarios)}))"
-    predicted = materialize(tested.selectExpr(*OUTCOME_COLUMNS, "as_is", f"{by_scenario} AS (scenario, predicted)"))
+    models = dict(zip(scenarios, concurrently(rows.sparkSession, scenarios.values())))
+    tested = preprocessing.apply(rows.where(TEST)).select(
+        *OUTCOME_COLUMNS, *(model.predictor.prediction().alias(name) for name, model in models.items())
+    )
+    by_scenario = map_of({name: name for name in scenarios})
+    predicted = materialize(tested).selectExpr("*", f"explode({by_scenario}) AS (scenario, predicted)")
     rates = predicted.select("scenario", *named(own=per_thousand("predicted"), usual=per_thousand("as_is")))
     agreement = spearman_by(rates, ["scenario"], "own", "usual").toDF("scenario", "agreement")
     return evaluate_counts(predicted, ["scenario"]).join(agreement, "scenario")

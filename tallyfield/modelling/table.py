@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfield.functions.expressions import double, named
+from tallyfield.functions.expressions import computed_once, double
 from tallyfield.ingest.census import POVERTY_COLUMNS
 from tallyfield.ml.pca import Components, fit_components
 from tallyfield.operators.distribution import medians
@@ -30,6 +30,9 @@ CANDIDATES = (
 )
 RAW_FEATURES = (*CANDIDATES, *POVERTY_COLUMNS)
 
+# Provider counts and regime flags are known for every row; only the census and insurance have gaps.
+GAPPY_FEATURES = ("pct_rural", "omission", "pct_subsidised", *POVERTY_COLUMNS)
+
 POVERTY_VARIANCE_KEPT = 0.85
 
 
@@ -81,7 +84,7 @@ class Preprocessing:
     @classmethod
     def fit(cls, train: DataFrame) -> "Preprocessing":
         """Learn from the given :func:`model_rows`."""
-        fills = medians(train, RAW_FEATURES)
+        fills = medians(train, GAPPY_FEATURES)
         return cls(fills, fit_components(fill_gaps(train, fills), POVERTY_COLUMNS, POVERTY_VARIANCE_KEPT))
 
     @classmethod
@@ -101,4 +104,5 @@ class Preprocessing:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Fill the gaps and add the poverty components."""
-        return fill_gaps(rows, self.medians).select("*", *named(**self.poverty_scores))
+        filled = fill_gaps(rows, self.medians)
+        return filled.select("*", computed_once(**self.poverty_scores)) if self.poverty_scores else filled

@@ -7,9 +7,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.functions.expressions import double, literal, named
+from tallyfield.functions.expressions import literal, named
 from tallyfield.functions.numbers import pearson
-from tallyfield.operators.distribution import MID_RANK, distribution, stack
+from tallyfield.operators.distribution import MID_RANK, bin_among, distribution, stack
 from tallyfield.operators.joins import lookup
 from tallyfield.operators.matrices import moments
 from tallyfield.operators.ranking import top_rows
@@ -39,8 +39,9 @@ def mid_ranks(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
     cells = stack(materialize(numbered), columns, keep=[*keys, "_row", "_weight"])
     series = [*keys, "feature"]
     ranks = distribution(cells, series, "_weight").selectExpr(*series, "value", f"{MID_RANK} AS _rank")
-    ranked = lookup(cells, ranks, [*series, "value"]).groupBy(*keys, "_row", "_weight")
-    return ranked.agg(*named(**{name: f"max(IF(feature = {literal(name)}, _rank, NULL))" for name in columns})).drop("_row")
+    widened = {name: f"max(IF(feature = {literal(name)}, _rank, NULL))" for name in columns}
+    ranked = lookup(cells, ranks, [*series, "value"])
+    return ranked.groupBy(*keys, "_row", "_weight").agg(*named(**widened)).drop("_row")
 
 
 def rank_correlations(rows: DataFrame, columns: Sequence[str], weight: str = "1") -> DataFrame:
@@ -78,27 +79,30 @@ def information_ranking(rows: DataFrame, features: Sequence[str], target: str, b
     Columns are cut into bins of equal frequency with ties kept together, so the measure sees any
     dependence, linear or not, and ignores the scale of either side.
     """
-    columns = [*features, target]
-    binned = distribution(stack(rows, columns), ["feature"]).groupBy("feature", F.expr(f"{bins} * below DIV total"))
-    starts = {name: [] for name in columns}
-    for name, _, start in binned.agg(F.min("value")).collect():
-        starts[name].append(start)
-
-    def bin_of(name: str) -> str:
-        return " + ".join(["0", *(f"int({name} >= {double(start)})" for start in sorted(starts[name]))])
-
-    coded = rows.select(*named(**{name: bin_of(name) for name in columns}))
-    cells = stack(coded, features, keep=[target]).groupBy("feature", "value", target).count()
+    values = distribution(stack(rows, [*features, target]), ["feature"])
+    starts = values.groupBy("feature", F.expr(f"{bins} * below DIV total")).agg(*named(start="min(value)"))
+    # There is one row per column, with at most one start per bin.
+    edges = materialize(starts.groupBy("feature").agg(*named(starts="collect_list(start)")))
+
+    target_starts = edges.where(f"feature = {literal(target)}").select("starts").scalar()
+    with_target = rows.select(*features, F.col(target).alias("value"), target_starts.alias("starts"))
+    coded = with_target.select(*features, *named(y=bin_among("starts", bins)))
+    cells = (
+        stack(coded, features, keep=["y"])
+        .join(F.broadcast(edges), "feature")
+        .groupBy("feature", "y", *named(x=bin_among("starts", bins)))
+        .count()
+    )
     margins = cells.select(
         "*",
         *named(
             n="sum(count) OVER (PARTITION BY feature)",
-            n_x="sum(count) OVER (PARTITION BY feature, value)",
-            n_y=f"sum(count) OVER (PARTITION BY feature, {target})",
+            n_x="sum(count) OVER (PARTITION BY feature, x)",
+            n_y="sum(count) OVER (PARTITION BY feature, y)",
         ),
     )
     information = margins.groupBy("feature").agg(
-        *named(n_bins="int(max(value))", information="sum(count / n * ln(double(count) * n / (double(n_x) * n_y)))")
+        *named(n_bins="max(x)", information="sum(count / n * ln(double(count) * n / (double(n_x) * n_y)))")
     )
     ranked = top_rows(information, len(features), [F.round("information", 12).desc(), "feature"])
     return ranked.select("feature", "n_bins", "information", "rank")

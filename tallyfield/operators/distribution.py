@@ -10,7 +10,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from tallyfield.functions.expressions import identifier, literal, named
+from tallyfield.functions.expressions import array_of, identifier, literal, named
 from tallyfield.operators.joins import lookup
 from tallyfield.operators.ordered import running
 
@@ -19,10 +19,9 @@ MID_RANK = "below + (n + 1) / 2"
 
 def stack(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), name: str = "feature") -> DataFrame:
     """Numeric columns in long form: ``keep``, the column's name and its ``value`` as a double."""
-    names = ", ".join(map(literal, columns))
-    values = ", ".join(f"double({identifier(column)})" for column in columns)
-    cells = rows.selectExpr(*keep, f"posexplode(array({values})) AS (_column, value)")
-    return cells.selectExpr(*keep, f"array({names})[_column] AS {name}", "value")
+    values = array_of(f"double({identifier(column)})" for column in columns)
+    cells = rows.selectExpr(*keep, f"posexplode({values}) AS (_column, value)")
+    return cells.selectExpr(*keep, f"{array_of(map(literal, columns))}[_column] AS {name}", "value")
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
@@ -46,6 +45,11 @@ def quantile(level: float | Fraction) -> str:
     return f"({lower} + ({upper} - {lower}) * (max({scaled} % {share.denominator}) / {share.denominator}))"
 
 
+def bin_among(edges: str, max_edges: int) -> str:
+    """SQL for how many of an array's edges ``value`` reaches, spelt out so that it stays in generated code."""
+    return " + ".join(["0", *(f"IF(value >= get({edges}, {index}), 1, 0)" for index in range(max_edges))])
+
+
 def medians(rows: DataFrame, columns: Sequence[str], weight: str = "1") -> dict[str, float]:
     """The exact median of each column, 0 for a column without values."""
     values = stack(rows.selectExpr("*", f"{weight} AS _weight"), columns, keep=["_weight"])

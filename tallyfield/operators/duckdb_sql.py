@@ -6,7 +6,8 @@ def histogram_of(values: str, keys: str, bins: int) -> str:
     return f"""
 WITH observed AS MATERIALIZED ({values}),
 spans AS (
-    SELECT {keys}, if(min(value) = max(value), 0.5, 0) AS margin, min(value) - margin AS low, max(value) + margin AS high
+    SELECT {keys}, if(min(value) = max(value), 0.5, 0) AS margin,
+           min(value) - margin AS low, max(value) + margin AS high
     FROM observed GROUP BY {keys}),
 edges AS (
     SELECT {keys}, bin, low + bin * ((high - low) / {bins}) AS lower_edge,
@@ -52,7 +53,8 @@ JOIN (SELECT series, max(gap) AS ks FROM gaps GROUP BY series) USING (series)"""
 
 def mid_rank(value: str, keys: str) -> str:
     """The rank of a value within its keys, ties sharing their mean."""
-    return f"rank() OVER (PARTITION BY {keys} ORDER BY {value}) + (count(*) OVER (PARTITION BY {keys}, {value}) - 1) / 2"
+    ties = f"count(*) OVER (PARTITION BY {keys}, {value})"
+    return f"rank() OVER (PARTITION BY {keys} ORDER BY {value}) + ({ties} - 1) / 2"
 
 
 def correlation(x: str, y: str) -> str:

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from tallyfield.functions.expressions import array_of
+
 
 def matrix_blocks(rows: DataFrame, values: Sequence[str]) -> RDD:
     """The SQL ``values`` of every row as two-dimensional arrays of doubles, one per Arrow batch.
@@ -43,8 +45,7 @@ def matrix_function(function: Callable[[np.ndarray], np.ndarray], values: Sequen
         starts = np.arange(len(results) + 1, dtype=np.int32) * results.shape[1]
         return pa.ListArray.from_arrays(starts, results.ravel())
 
-    doubles = ", ".join(f"double({value})" for value in values)
-    return F.arrow_udf(apply, ArrayType(DoubleType()))(F.expr(f"array({doubles})"))
+    return F.arrow_udf(apply, ArrayType(DoubleType()))(F.expr(array_of(f"double({value})" for value in values)))
 
 
 class Moments(NamedTuple):
@@ -89,7 +90,8 @@ def _merge(left: tuple, right: tuple) -> tuple:
     if not n_left or not n_right:
         return left if n_left else right
     n, gap = n_left + n_right, mean_right - mean_left
-    return n, mean_left + gap * (n_right / n), scatter_left + scatter_right + np.outer(gap, gap) * (n_left * n_right / n)
+    between_parts = np.outer(gap, gap) * (n_left * n_right / n)
+    return n, mean_left + gap * (n_right / n), scatter_left + scatter_right + between_parts
 
 
 def pooled(parts: Iterable[Moments]) -> Moments:

@@ -29,6 +29,11 @@ def into_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*columns).selectExpr("*", f"spark_partition_id() AS {RANGE}"))
 
 
+def by_range(rows: DataFrame, n_ranges: int) -> DataFrame:
+    """``rows`` with each range in a task of its own; hashing would put some ranges together."""
+    return rows.repartitionById(max(n_ranges, 1), RANGE)
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -43,14 +48,15 @@ def running(
     """
     totals = totals or {}
     ranged = into_ranges(rows, [*keys, *order])
+    n_ranges = ranged.rdd.getNumPartitions()
     piece = f"PARTITION BY {', '.join([RANGE, *keys])}"
     so_far = f"{piece} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    local = ranged.selectExpr(
+    local = by_range(ranged, n_ranges).selectExpr(
         "*",
         *(f"{function}({value}) OVER ({so_far}) AS {name}" for name, (function, value) in measures.items()),
         *(f"sum({value}) OVER ({piece}) AS {name}" for name, value in totals.items()),
     )
-    if ranged.rdd.getNumPartitions() <= 1:
+    if n_ranges <= 1:
         return local.drop(RANGE)
 
     # Only the first and the last key of a range can cross a boundary: at most two rows per range.
@@ -91,5 +97,6 @@ def next_marks(points: DataFrame, marks: DataFrame, keys: Sequence[str], positio
     merged = points.selectExpr(*keys, f"-{position} AS _falling", "false AS _is_mark").unionByName(
         marks.selectExpr(*keys, f"-{mark} AS _falling", "true AS _is_mark")
     )
-    matched = running(merged.distinct(), keys, ["_falling", "_is_mark"], {mark: ("min", "IF(_is_mark, -_falling, NULL)")})
+    least_mark = {mark: ("min", "IF(_is_mark, -_falling, NULL)")}
+    matched = running(merged.distinct(), keys, ["_falling", "_is_mark"], least_mark)
     return matched.where("NOT _is_mark").selectExpr(*keys, f"-_falling AS {position}", mark)

@@ -122,7 +122,8 @@ def describe_features(rows: DataFrame, features: Sequence[str], weight: str = "1
     shapes = centred.groupBy("feature").agg(
         *named(n_distinct="count(*)", minimum="min(value)", maximum="max(value)"),
         *named(p5=quantile(0.05), p50=quantile(0.5), p95=quantile(0.95)),
-        *named(**{f"m{power}": f"IF(count(*) = 1, 0, sum(n * pow(value - mean, {power})) / sum(n))" for power in (2, 3)}),
+        *named(m2="IF(count(*) = 1, 0, sum(n * pow(value - mean, 2)) / sum(n))"),
+        *named(m3="sum(n * pow(value - mean, 3)) / sum(n)"),
     )
     skewness = "m3 / pow(m2, 1.5) * sqrt(n_values * (n_values - 1D)) / (n_values - 2)"
     skew = f"CASE WHEN n_values < 3 THEN NULL WHEN m2 = 0 THEN 0D ELSE round({skewness}, 3) END"

@@ -13,6 +13,7 @@ from tallyfield.functions.expressions import named
 from tallyfield.functions.numbers import rate, total
 from tallyfield.ingest.births import BIRTH_INDICATORS, BIRTHS_SCHEMA
 from tallyfield.ingest.census import POVERTY_COLUMNS
+from tallyfield.session import spread
 from tallyfield.sources.documents import records, write_manifest
 from tallyfield.sources.parquet import write_table
 
@@ -112,7 +113,7 @@ def half_year_panel(inputs: PanelInputs) -> DataFrame:
 
     yearly = [f"{_reported_in_year(event)} AS yearly_{event}" for event in ("cases", "deaths")]
     periods = (
-        units.fillna(0, PROVIDER_COLUMNS)
+        spread(units.fillna(0, PROVIDER_COLUMNS), "unit")
         .selectExpr("*", f"explode(sequence({FIRST_YEAR}, {LAST_YEAR})) AS year")
         .selectExpr("*", "births_by_year[year] AS born", *yearly)
         .selectExpr("*", "explode(array(1, 2)) AS half")

@@ -1,7 +1,7 @@
 """Scoring jobs. ``source`` is a stored lake, its publication folder or a folder of raw sources.
 
-``model`` is the folder of a stored model, such as a registry's champion. Without one, the negative binomial
-model is fitted to the same source and stored first.
+``model`` is the folder of a stored model, or a registry folder, which stands for its champion. Without one, the
+negative binomial model is fitted to the same source and stored first.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.modelling.count_model import MODEL_FILE, NEGBIN, POISSON, CountModel, fit_regression
+from tallyfield.modelling.registry import model_folder
 from tallyfield.modelling.table import TRAIN, Preprocessing, derive_model_rows
 from tallyfield.operators.profiling import union_all
 from tallyfield.panels.lake import open_layers
@@ -29,7 +30,7 @@ def _scorer(rows: DataFrame, model: str | None) -> Scorer:
     if model is None:
         model = scratch_folder(rows.sparkSession, NEGBIN)
         fit_regression(rows.where(TRAIN)).save_with_residuals(rows, model)
-    return Scorer.load(rows.sparkSession, model)
+    return Scorer.load(rows.sparkSession, model_folder(rows.sparkSession, model))
 
 
 def score_units(
@@ -87,4 +88,4 @@ def compare_models(
         champion, challenger = concurrently(spark, [partial(stored, NEGBIN), lambda: challenger or stored(POISSON)])
     has_challenger = challenger is not None and exists(spark, f"{challenger}/{MODEL_FILE}")
     rival = CountModel.load(spark, challenger) if has_challenger else None
-    return side_by_side(requested_units(rows), CountModel.load(spark, champion), rival)
+    return side_by_side(requested_units(rows), CountModel.load(spark, model_folder(spark, champion)), rival)

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyfield.sources.documents import require_replaceable
 from tallyfield.sources.json_files import TIMESTAMP_FORMAT
 from tallyfield.sources.parquet import write_table
 
@@ -23,6 +24,7 @@ _NULL_MARKER = f"{chr(0xFDD0)}null{chr(0xFDD1)}"
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export a table as a folder of CSV files."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.options(**_DIALECT).csv(path, mode="overwrite", timestampFormat=TIMESTAMP_FORMAT)
 
 

@@ -32,6 +32,19 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def require_replaceable(spark: SparkSession, path: str) -> str:
+    """``path``, after checking that it holds nothing but an earlier Spark output.
+
+    Spark empties a folder before it overwrites it, so a mistyped target must never get that far.
+    """
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        n_all, n_own = (len(file_system.globStatus(location.suffix(names))) for names in ("/*", "/{_*,.*.crc,part-*}"))
+        if n_all > n_own or file_system.isFile(location):
+            raise FileExistsError(f"{path} holds files that are no table and will not be replaced")
+    return path
+
+
 def write_document(spark: SparkSession, path: str, content: Any) -> None:
     """Write JSON under a draft name and then rename it, so that a stop never leaves half a document."""
     file_system, location = _locate(spark, path)

@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfield.sources.documents import require_replaceable
+
 PAGE_ROWS = 50_000
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -29,7 +31,7 @@ def land_pages(spark: SparkSession, fetch: PageFetcher, n_rows: int, path: str,
                 yield pd.DataFrame({"page": [json.dumps(page)]})
 
     offsets = spark.range(0, n_rows, page_rows, numPartitions=max(1, len(range(0, n_rows, page_rows))))
-    offsets.mapInPandas(download, "page STRING").write.mode("overwrite").text(path)
+    offsets.mapInPandas(download, "page STRING").write.mode("overwrite").text(require_replaceable(spark, path))
 
 
 def read_json(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
@@ -42,4 +44,5 @@ def read_json(spark: SparkSession, path: str, schema: str, multi_line: bool = Fa
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Export a table of any size as JSON lines, keeping nulls and microseconds."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.json(path, mode="overwrite", ignoreNullFields=False, timestampFormat=TIMESTAMP_FORMAT)

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyfield.functions.expressions import named
+from tallyfield.sources.documents import require_replaceable
 
 
 def write_table(rows: DataFrame, path: str, sorted_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it as stored. Sorting lets readers skip files by key."""
-    (rows.orderBy(*sorted_by) if sorted_by else rows).write.parquet(path, mode="overwrite", compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark, ordered = rows.sparkSession, rows.orderBy(*sorted_by) if sorted_by else rows
+    ordered.write.parquet(require_replaceable(spark, path), mode="overwrite", compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def replace_years(rows: DataFrame, path: str) -> DataFrame:

@@ -16,7 +16,9 @@ from tallyfield.streaming.runner import StreamJob
 
 STALE_DAYS = (14, 21)
 
-_BREACH_SCHEMA = "experiment_id BIGINT, breach_start TIMESTAMP, fired_at TIMESTAMP, breach_end TIMESTAMP, lowest_level DOUBLE"
+_BREACH_SCHEMA = (
+    "experiment_id BIGINT, breach_start TIMESTAMP, fired_at TIMESTAMP, breach_end TIMESTAMP, lowest_level DOUBLE"
+)
 
 
 def update_failure_alerts(job: StreamJob, trailing: str = "24 hours", every: str = "1 hour") -> DataFrame:
@@ -50,7 +52,8 @@ def update_breach_alerts(
     instead, and each batch derives the breaches anew for the experiments that it touches. Short and open
     breaches are stored too, as they may fire later.
     """
-    breaches, log = KeyedTable(job.spark, f"{job.target}/table", _BREACH_SCHEMA, ["experiment_id", "breach_start"]), f"{job.target}/runs"
+    breaches = KeyedTable(job.spark, f"{job.target}/table", _BREACH_SCHEMA, ["experiment_id", "breach_start"])
+    log = f"{job.target}/runs"
     due = f"breach_start + make_dt_interval(0, 0, 0, {hold.total_seconds()})"
 
     def store(batch: DataFrame, number: int) -> None:
@@ -61,7 +64,8 @@ def update_breach_alerts(
         others = lookup(breaches.read(before=number), touched, ["experiment_id"], "left_anti").drop("fired_at")
         current = renewed.unionByName(others).withColumn("now", history.selectExpr("max(end_time)").scalar())
         fired = f"IF({due} <= coalesce(breach_end, now), {due}, NULL) AS fired_at"
-        breaches.replace(current.selectExpr("experiment_id", "breach_start", fired, "breach_end", "lowest_level"), number)
+        stored = current.selectExpr("experiment_id", "breach_start", fired, "breach_end", "lowest_level")
+        breaches.replace(stored, number)
 
     runs = job.read("model_runs").where("end_time IS NOT NULL")
     job.catch_up(runs.select("experiment_id", "family", "status", "end_time", "test_spearman"), store)

@@ -23,9 +23,9 @@ def update_event_counts(job: StreamJob) -> DataFrame:
 
     For that the state remembers the position of every event: two numbers each, spread evenly over the tasks.
     """
-    keys = ["pair_address", "month"]
-    events = job.read("pool_events").select(*LOG_POSITION, "pair_address", "event_type", *named(month=utc_month("block_timestamp")))
-    counts = events.dropDuplicates(list(LOG_POSITION)).groupBy(*keys).agg(
+    month = named(month=month_label(utc_month("block_timestamp")))
+    events = job.read("pool_events").select(*LOG_POSITION, "pair_address", "event_type", "block_timestamp")
+    counts = events.dropDuplicates(list(LOG_POSITION)).groupBy("pair_address", *month).agg(
         *named(n_events="count(*)", **EVENT_COUNTS, last_block="max(block_number)")
     )
-    return job.keep_current(counts.select("pair_address", *named(month=month_label("month")), *counts.columns[2:]), keys)
+    return job.keep_current(counts, ["pair_address", "month"])

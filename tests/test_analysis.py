@@ -17,7 +17,10 @@ from tests.support import by_key, run_sql
 def weeks_of(spark, series):
     """Only the weeks with a count, as the feed has them."""
     rows = [
-        (unit, 2016 + t // 52, t % 52 + 1, int(n)) for unit, counts in enumerate(series) for t, n in enumerate(counts) if n
+        (unit, 2016 + t // 52, t % 52 + 1, int(n))
+        for unit, counts in enumerate(series)
+        for t, n in enumerate(counts)
+        if n
     ]
     return small_frame(spark, rows, "unit BIGINT, year INT, week INT, cases BIGINT")
 
@@ -64,7 +67,8 @@ def test_seasonal_baseline_uses_only_the_past_and_finds_planted_outbreaks(spark)
         mean[unit, 70 + 20 * unit : 80 + 20 * unit] *= 4
     mean[0] = 0
     series = np.random.default_rng(7).poisson(mean)
-    baselines = seasonal_baselines(weeks_of(spark, series), spark.range(12).selectExpr("id AS unit", "'one' AS stratum"))
+    units = spark.range(12).selectExpr("id AS unit", "'one' AS stratum")
+    baselines = seasonal_baselines(weeks_of(spark, series), units)
     rows = baselines.toPandas()
     assert len(rows) == 12 * 312
 
@@ -105,7 +109,10 @@ def test_reporting_patterns(spark):
         "adequate, no census": (None, 500),
         **{f"adequate, peer {index}": (10_000, 100 + index) for index in range(9)},
     }
-    rows = [(index, 5, name, "P", people, 30.0, 60.0, n, int(n == 0)) for index, (name, (people, n)) in enumerate(units.items())]
+    rows = [
+        (index, 5, name, "P", people, 30.0, 60.0, cases, int(cases == 0))
+        for index, (name, (people, cases)) in enumerate(units.items())
+    ]
     identity = "unit INT, parent INT, unit_name STRING, parent_name STRING, population INT"
     panel = small_frame(spark, rows, f"{identity}, poverty_total DOUBLE, pct_rural DOUBLE, cases INT, silent INT")
     found = dict(reporting_patterns(panel).select("unit_name", "pattern").collect())

@@ -165,7 +165,8 @@ def test_balanced_classifiers_find_the_rare_class(rows):
         fit_balanced_forest(fixed_layout(layout, ["id"]), ["a", "b"], "rare", numTrees=10)
         for layout in (train, train.repartition(3))
     ]
-    (trees,) = fit_boosted_trees(train, ["a", "b"], "rare", "logistic", [Candidate(TreeSettings(max_trees=16), balanced=True)])
+    candidate = Candidate(TreeSettings(max_trees=16), balanced=True)
+    (trees,) = fit_boosted_trees(train, ["a", "b"], "rare", "logistic", [candidate])
     scored = [model.with_probability(held_out, "p").toPandas().sort_values("id") for model in (*forests, trees)]
     assert scored[0].p.tolist() == scored[1].p.tolist()
     for result in scored:
@@ -176,7 +177,8 @@ def test_balanced_classifiers_find_the_rare_class(rows):
 def test_a_single_class_is_predicted_with_certainty(rows):
     for label in (0, 1):
         train = rows.where(f"rare = {label}")
-        (trees,) = fit_boosted_trees(train, ["a"], "rare", "logistic", [Candidate(TreeSettings(max_trees=2), balanced=True)])
+        candidate = Candidate(TreeSettings(max_trees=2), balanced=True)
+        (trees,) = fit_boosted_trees(train, ["a"], "rare", "logistic", [candidate])
         for model in (trees, fit_balanced_forest(train, ["a"], "rare")):
             assert model.with_probability(rows, "p").select("p").distinct().collect() == [(label,)]
 

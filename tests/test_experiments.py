@@ -60,7 +60,8 @@ def test_promotion_needs_the_floor_or_nearly_the_champions_score(spark):
     ]
     champion = {"champion_since": START, "family": "forest_trial"}
     experiments = [
-        [{"test_spearman": new}, *([] if old is None else [champion | {"test_spearman": old}])] for old, new, _ in decisions
+        [{"test_spearman": new}, *([] if old is None else [champion | {"test_spearman": old}])]
+        for old, new, _ in decisions
     ]
     found = sorted(decide_promotions(run_log(spark, experiments)).collect())
     assert [row.reason for row in found] == [reason for _, _, reason in decisions]
@@ -69,7 +70,8 @@ def test_promotion_needs_the_floor_or_nearly_the_champions_score(spark):
 
 def test_applying_decisions_again_or_as_a_dry_run_writes_nothing(spark, tmp_path):
     champion = {"champion_since": START, "status": "KILLED"}
-    decisions = decide_promotions(run_log(spark, [[champion, {}], [champion, {"test_spearman": 0.1}], [{"status": "FAILED"}]]))
+    experiments = [[champion, {}], [champion, {"test_spearman": 0.1}], [{"status": "FAILED"}]]
+    decisions = decide_promotions(run_log(spark, experiments))
     champions = champion_table(spark, str(tmp_path))
     for dry_run, versions in ((True, []), (False, [0, 1]), (False, [0, 1])):
         applied = apply_promotions(decisions, champions, dry_run)
@@ -80,8 +82,8 @@ def test_applying_decisions_again_or_as_a_dry_run_writes_nothing(spark, tmp_path
 def test_breaches_match_a_replay_of_the_readings(spark, any_size):
     draw = random.Random(9)
     readings = [
-        (draw.choice([0, 0, 0, 1, 2]), draw.randrange(150), draw.choices("abcd", [20, 20, 5, 1])[0], draw.random() * 0.4)
-        for _ in range(500)
+        (draw.choice([0, 0, 0, 1, 2]), draw.randrange(150), family, draw.random() * 0.4)
+        for family in draw.choices("abcd", [20, 20, 5, 1], k=500)
     ] + [(0, -1, "steady", 0.2)]
     expected = []
     for experiment in range(3):
@@ -97,9 +99,11 @@ def test_breaches_match_a_replay_of_the_readings(spark, any_size):
                 breach[2], breach = minute, None
 
     runs = [
-        GOOD_RUN | {"experiment_id": number, "end_time": START + timedelta(minutes=at), "family": family, "test_spearman": score}
+        GOOD_RUN
+        | {"experiment_id": number, "end_time": START + timedelta(minutes=at), "family": family, "test_spearman": score}
         for number, at, family, score in readings
     ]
     minutes = (f"(unix_seconds({name}) - {int(START.timestamp())}) DIV 60" for name in ("breach_start", "breach_end"))
-    found = find_breaches(raw_table(spark, "model_runs", runs), 0.3).selectExpr("experiment_id", *minutes, "lowest_level")
+    breaches = find_breaches(raw_table(spark, "model_runs", runs), limit=0.3)
+    found = breaches.selectExpr("experiment_id", *minutes, "lowest_level")
     assert sorted(map(list, found.collect())) == expected

@@ -62,7 +62,8 @@ def test_names_fold_alike_in_any_spelling(spark):
 def test_text_helpers(spark):
     assert list(evaluate(spark, trimmed("x"), ["\t\N{EM SPACE}a b\x85\n", "\x1fa"]).values()) == ["a b", "\x1fa"]
     assert list(evaluate(spark, slug("x"), [" Nº Consultas ", "AÑO (nac.)"]).values()) == ["n_consultas", "ano_nac"]
-    assert list(evaluate(spark, zero_pad("x", 5), [501, 1234567, None], "BIGINT").values()) == ["00501", "1234567", None]
+    padded = {501: "00501", 1234567: "1234567", None: None}
+    assert evaluate(spark, zero_pad("x", 5), padded, "BIGINT") == padded
 
 
 def test_literals_survive_quoting(spark):
@@ -80,7 +81,8 @@ def test_fields_split_as_a_csv_reader_splits_them(spark, delimiter):
 
 
 def test_periods_of_a_week(spark):
-    periods = evaluate(spark, f"array({half_of('x')}, {quarter_of('x')}, {month_of('x')})", [13, 26, 27, 53, None], "INT")
+    sql = f"array({half_of('x')}, {quarter_of('x')}, {month_of('x')})"
+    periods = evaluate(spark, sql, [13, 26, 27, 53, None], "INT")
     assert periods == {13: [1, 1, 4], 26: [1, 2, 7], 27: [2, 3, 7], 53: [2, 5, 13], None: [2, None, None]}
 
 

@@ -17,7 +17,9 @@ from tests.support import by_key, raw_table
 
 # Staged files in every awkward dialect; the births are made up for the test.
 BIRTH_FILES = {
-    "a_2016.csv": b"ano,cod_dpto,cod_mpio,edad_madre,peso,peso\n2016,5,1,14,1,2400\n\n2016,,7,x\n2016,5,5001,35,1,0,9\n",
+    "a_2016.csv": (
+        b"ano,cod_dpto,cod_mpio,edad_madre,peso,peso\n2016,5,1,14,1,2400\n\n2016,,7,x\n2016,5,5001,35,1,0,9\n"
+    ),
     "b_2016.txt": 'DPNAC;MPNAC;"Nota, libre";Tipo de Parto\n5;1;"a;""b""";\tcesárea \n5;1;"open;2\n'.encode("latin-1"),
     "unnamed.CSV": '\N{ZERO WIDTH NO-BREAK SPACE}"Código Municipio"|anio|codmun\n8001|2019|3\n|2030|4\n'.encode(),
     "local_2024.csv": b"year\tmunicipio\tcod_municipio\n2021\t12\tN/D\n",
@@ -110,7 +112,8 @@ def test_enrolment_takes_the_newest_snapshot_of_each_scheme(spark, tmp_path):
         ("3", None, "2022", "4", "7"),
     ]
     columns = ("codmunicipio", "idregimen", "ano", "mes", "numpersonas")
-    stored = store_enrolment(raw_table(spark, "enrolment", [dict(zip(columns, row)) for row in snapshots]), str(tmp_path))
+    raw = raw_table(spark, "enrolment", [dict(zip(columns, row)) for row in snapshots])
+    stored = store_enrolment(raw, str(tmp_path))
     assert sorted(stored.collect()) == [(1, 30, 10, 0, 0, 40, 25, 75, 0), (2, 0, 0, 0, 0, 0, None, None, None)]
     manifest = read_manifest(spark, str(tmp_path))
     assert (manifest["raw_rows"], manifest["periods"], manifest["enrolled"]) == (7, ["2022-04", "2022-10"], 40)

@@ -75,7 +75,8 @@ def run(spark, source, dataset, monkeypatch):
 
 @pytest.mark.parametrize("name", ["first_day_features", "holder_concentration", "pool_reserves"])
 def test_pools_that_share_a_token_each_see_their_own_first_day(spark, tangled, any_size, name):
-    assert_same_table(getattr(queries, name)(spark, tangled).toArrow(), run_sql(getattr(duckdb_sql, name.upper()), tangled))
+    job, sql = getattr(queries, name), getattr(duckdb_sql, name.upper())
+    assert_same_table(job(spark, tangled).toArrow(), run_sql(sql, tangled))
 
 
 def test_payloads_merge_without_repeats_however_often_they_come(spark, tmp_path):
@@ -83,7 +84,10 @@ def test_payloads_merge_without_repeats_however_often_they_come(spark, tmp_path)
     event = {"pair_address": "0xp", "block_number": 5, "log_index": 0, "block_timestamp": "2020-06-11T00:00:00.000001Z"}
     payloads = [
         {"pools": [pool], "events": [event], "metadata": [{"token_address": "0xt", "token_creation_block": 3}]},
-        {"pools": [pool | {"batch_no": 2, "estrato": "alto"}], "events": [event, {**event, "pair_address": "0xq", "log_index": 1}]},
+        {
+            "pools": [pool | {"batch_no": 2, "estrato": "alto"}],
+            "events": [event, event | {"pair_address": "0xq", "log_index": 1}],
+        },
     ]
     inbox, merged = tmp_path / "payloads", str(tmp_path / "merged")
     inbox.mkdir()
@@ -107,7 +111,8 @@ def test_csv_exports_profile_like_the_original_tables(spark, source, tmp_path):
             assert (row.n_rows, row.n_null, row.n_distinct) == (len(values), values.isna().sum(), len(counts))
             assert (row.inferred_type == "string") == (dict(table.dtypes)[column] == "string")
             assert row.top_count == counts.max()
-            assert row.top_value == (min(counts.index[counts == counts.max()]) if row.inferred_type == "string" else None)
+            most_frequent = min(counts.index[counts == counts.max()])
+            assert row.top_value == (most_frequent if row.inferred_type == "string" else None)
     assert not found
     assert {path.name for path in tmp_path.glob("report/*")} == {"columns", "value_counts", "orphans"}
 
@@ -150,7 +155,8 @@ def test_comparison_follows_from_the_stored_predictions(spark, run, tmp_path):
         folds = [roc_area(fold.p_collapse, fold.label == 0) for key, fold in own.groupby("held_out") if key != NO_FOLD]
         assert (row.cv_auc_mean, row.cv_auc_deviation) == pytest.approx((np.mean(folds), np.std(folds)))
         assert row.auc == pytest.approx(roc_area(test.p_collapse, test.label == 0))
-        assert [row.tp, row.fn, row.fp, row.tn] == np.bincount(2 * test.label + (test.p_collapse < 0.5), minlength=4).tolist()
+        confusion = np.bincount(2 * test.label + (test.p_collapse < 0.5), minlength=4)
+        assert [row.tp, row.fn, row.fp, row.tn] == confusion.tolist()
         assert row.macro_recall == pytest.approx((test.label == test.predicted_label).groupby(test.label).mean().mean())
         assert row.cv_auc_mean > 0.75
         assert (tmp_path / name / "model.json").exists() and (tmp_path / name / "metrics.json").exists()
@@ -172,7 +178,8 @@ def test_importances_are_shares_ranked_by_their_mean(run):
 
 def test_activity_class_is_predicted_for_the_last_five_months(source, run, tmp_path):
     pools = run(queries.stratum_logistic_baseline, target=str(tmp_path))
-    created = pools.merge(run_sql(duckdb_sql.KEPT_POOLS, source).to_pandas(), on="pair_address").creation_time.dt.tz_convert("UTC")
+    kept = run_sql(duckdb_sql.KEPT_POOLS, source).to_pandas()
+    created = pools.merge(kept, on="pair_address").creation_time.dt.tz_convert("UTC")
     month = created.dt.year * 12 + created.dt.month
     assert (pools.split == "test").equals(month > month.max() - 5)
     np.testing.assert_allclose(pools[["p_low", "p_medium", "p_high"]].sum(axis=1), 1)

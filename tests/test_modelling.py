@@ -12,8 +12,9 @@ from tallyfield.modelling.selection import FeatureSet
 from tallyfield.modelling.smoothing import GammaPrior
 from tallyfield.modelling.table import CANDIDATES, ROW_KEY
 from tallyfield.modelling.tuning import SEARCH_SPACE, Trial, best_trial, propose_settings
+from tallyfield.panels.half_year import PROVIDER_COLUMNS
 from tallyfield.sources.tables import small_frame
-from tests.support import by_key, run_sql
+from tests.support import run_sql
 
 KEY = list(ROW_KEY)
 
@@ -62,7 +63,8 @@ def negbin_predictions(table, features, train):
 
 
 def measures(rows, predicted):
-    rates = pd.DataFrame({"seen": rows.cases, "foreseen": predicted[rows.index]}).div(rows.exposure.clip(1), axis=0) * 1000
+    counts = pd.DataFrame({"seen": rows.cases, "foreseen": predicted[rows.index]})
+    rates = 1000 * counts.div(rows.exposure.clip(1), axis=0)
     logs = np.log1p(rows.cases)
     return {
         "rate_mae": (rates.seen - rates.foreseen).abs().mean(),
@@ -90,7 +92,8 @@ def test_smoothing_shrinks_small_areas_most(spark):
 
 def test_metrics_clip_predictions_and_are_null_for_constants(spark):
     outcomes = [("varied", 5, -1.0), ("varied", 10, 10.0), ("varied", 15, 20.0), ("flat", 2, 1.0), ("flat", 2, 3.0)]
-    rows = small_frame(spark, [(unit, *row) for unit, row in enumerate(outcomes)], "unit INT, name STRING, cases INT, predicted DOUBLE")
+    numbered = [(unit, *row) for unit, row in enumerate(outcomes)]
+    rows = small_frame(spark, numbered, "unit INT, name STRING, cases INT, predicted DOUBLE")
     placed = rows.selectExpr("*", "unit AS parent", "2022 AS year", "1 AS half", "1000D AS exposure")
     found = sorted(evaluate_counts(placed, ["name"]).collect())
     assert found == [("flat", 2, 1, None, 1, None), ("varied", 3, 3.3333, 1, 1, -5.7036)]
@@ -126,7 +129,8 @@ def test_selection_unites_lasso_survivors_with_informative_features(spark, run,
     assert chosen.selected.tolist() == (lasso.kept | (information["rank"] <= 10)).tolist()
     stored = FeatureSet.load(spark, f"{tmp_path}/feature_set.json")
     assert (stored.selected, stored.training_rows) == (sorted(chosen.index[chosen.selected]), len(train))
-    np.testing.assert_allclose(stored.preprocessing.apply(model_rows).toPandas().sort_values(KEY)[features], table[features], atol=1e-9)
+    prepared = stored.preprocessing.apply(model_rows).toPandas().sort_values(KEY)
+    np.testing.assert_allclose(prepared[features], table[features], atol=1e-9)
 
 
 @pytest.mark.parametrize(("job", "dispersion"), [(queries.negbin_regression, 1), (queries.poisson_regression, 0)])
@@ -154,7 +158,8 @@ def test_excess_rate(run, tested):
 
 def test_calibration_deciles(run, tested):
     ordered = tested.assign(foreseen=tested.predicted / tested.exposure).sort_values(["foreseen", *KEY])
-    deciles = ordered.assign(vulnerable=ordered.rate > ordered.rate.quantile(0.8)).groupby(np.arange(len(ordered)) * 10 // len(ordered))
+    ordered["vulnerable"] = ordered.rate > ordered.rate.quantile(0.8)
+    deciles = ordered.groupby(np.arange(len(ordered)) * 10 // len(ordered))
     found = run(queries.rate_calibration).sort_values("decile")
     assert found.cases.tolist() == deciles.cases.sum().tolist()
     np.testing.assert_allclose(found.predicted, deciles.predicted.sum(), rtol=1e-6)
@@ -172,7 +177,7 @@ def test_two_scale_ranking(run, tested):
 
 
 def test_provider_coverage_sensitivity(run, table, features, tested):
-    others = [name for name in features if not name.startswith(("facilities", "capacity")) and not name.endswith(("beds", "rooms"))]
+    others = [name for name in features if name not in PROVIDER_COLUMNS]
     expected = measures(tested, negbin_predictions(table, others, table.split == "train"))
     found = run(queries.provider_coverage_sensitivity).set_index("scenario")
     assert found.loc["without_providers"][list(expected)].to_dict() == pytest.approx(expected, abs=1e-4)
@@ -200,12 +205,14 @@ def test_drift_report_matches_numpy(run, table, features):
         bins = [-np.inf, *edges[1:-1], np.inf]
         p, q = ((np.histogram(side, bins)[0] + 1) / (len(side) + len(bins) - 1) for side in (before, after))
         below_before, below_after = (side.searchsorted(table[name], "right") / len(side) for side in (before, after))
-        assert (row.psi, row.ks) == pytest.approx(((q - p) @ np.log(q / p), np.abs(below_before - below_after).max()), abs=1e-9)
+        assert row.psi == pytest.approx((q - p) @ np.log(q / p), abs=1e-9)
+        assert row.ks == pytest.approx(np.abs(below_before - below_after).max(), abs=1e-9)
         assert row.retrain == (found.psi >= 0.25).any()
 
 
 def test_a_missing_baseline_or_column_asks_for_retraining(spark, tmp_path):
-    current, path = spark.range(50).selectExpr("id AS a", "id AS b", "double(NULL) AS empty"), str(tmp_path / "baseline")
+    current = spark.range(50).selectExpr("id AS a", "id AS b", "double(NULL) AS empty")
+    path = str(tmp_path / "baseline")
     assert drift_from_baseline(current, path, ["a"]).first().retrain
     current.drop("b").write.parquet(path)
     assert [row.retrain for row in drift_from_baseline(current, path, ["a", "empty"]).collect()] == [False, False]
@@ -218,7 +225,8 @@ def test_boosting_beats_a_constant_and_is_explained_exactly(run, table, features
 
     found = run(queries.poisson_boosting)
     validation = found.query("split == 'validation'")
-    assert deviance(validation, validation.predicted) < deviance(validation, found.query("split == 'train'").cases.mean()) / 2
+    constant = found.query("split == 'train'").cases.mean()
+    assert deviance(validation, validation.predicted) < deviance(validation, constant) / 2
 
     explained = run(queries.tree_attribution, target=str(tmp_path))
     sums = explained.groupby([*KEY, "base_value"]).contribution.sum().reset_index()

@@ -54,7 +54,8 @@ def test_a_hot_key_is_spread_over_even_ranges(skewed_frame, as_if_large):
 def test_next_marks_lie_strictly_above(spark, any_size):
     points = small_frame(spark, [("a", at) for at in range(12)] + [("a", 5), ("b", 1)], "key STRING, at INT")
     marks = small_frame(spark, [("a", 5), ("a", 5), ("a", 9), ("c", 3)], "key STRING, mark INT")
-    found = {key: row.mark for key, row in by_key(next_marks(points, marks, ["key"], "at", "mark"), "key", "at").items()}
+    matches = by_key(next_marks(points, marks, ["key"], "at", "mark"), "key", "at")
+    found = {key: row.mark for key, row in matches.items()}
     assert found == {("a", at): 5 if at < 5 else 9 if at < 9 else None for at in range(12)} | {("b", 1): None}
 
 
@@ -98,7 +99,8 @@ def test_medians_interpolate_and_respect_weights(spark):
 
 def test_histograms_match_numpy(spark):
     series = {"on_edges": [step / 10 for step in range(31)], "constant": [2.0, 2.0]}
-    rows = small_frame(spark, [(name, x) for name, values in series.items() for x in values], "key STRING, value DOUBLE")
+    points = [(name, x) for name, values in series.items() for x in values]
+    rows = small_frame(spark, points, "key STRING, value DOUBLE")
     found = by_key(histogram(rows, ["key"], 30), "key", "bin")
     for name, values in series.items():
         counts, edges = np.histogram(values, 30)
@@ -110,15 +112,14 @@ def test_histograms_match_numpy(spark):
 def measurements():
     draw = np.random.default_rng(4)
     a, b = draw.normal(size=(2, 300))
-    return pd.DataFrame(
-        {"a": a, "far": 1e9 + b, "flag": (a + b > 0) * 1.0, "flat": 0.1, "tiny": 1e-20 * (a + draw.exponential(size=300))}
-    )
+    tiny = 1e-20 * (a + draw.exponential(size=300))
+    return pd.DataFrame({"a": a, "far": 1e9 + b, "flag": (a + b > 0) * 1.0, "flat": 0.1, "tiny": tiny})
 
 
 def test_moments_are_exact_far_from_zero(spark, measurements):
     found = moments(spark.createDataFrame(measurements).repartition(7), list(measurements))
     assert found.varies.tolist() == [True, True, True, False, True]
-    assert found.scale[found.varies] == pytest.approx(measurements.std(ddof=0)[found.varies].to_numpy(), rel=1e-6, abs=0)
+    np.testing.assert_allclose(found.scale[found.varies], measurements.std(ddof=0)[found.varies], rtol=1e-6)
 
 
 @pytest.mark.parametrize(("method", "operator"), [("pearson", linear_correlations), ("spearman", rank_correlations)])
@@ -223,7 +224,8 @@ def test_column_profile(spark):
 def test_drawdown_takes_the_first_largest_absolute_fall(spark, any_size):
     series = {"mixed": [10, 2, 100, 60, 80], "rising": [1, 2, 3], "twice": [5, 1, 5, 1]}
     rows = [(name, at, float(x)) for name, values in series.items() for at, x in enumerate(values)]
-    found = by_key(drawdowns(small_frame(spark, rows, "name STRING, at INT, x DOUBLE"), ["name"], ["at"], ["x"]), "name")
+    points = small_frame(spark, rows, "name STRING, at INT, x DOUBLE")
+    found = by_key(drawdowns(points, ["name"], ["at"], ["x"]), "name")
     assert found["mixed"].x == (3, 100, 60, 80, -0.4, 0.5)
     assert found["rising"].x == (0, 1, 1, 3, 0, 0)
     assert found["twice"].x.valley_position == 1

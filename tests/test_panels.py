@@ -18,7 +18,8 @@ def feed_of(spark, *reports):
 
 @pytest.fixture(scope="module")
 def catalog(spark):
-    rows = [{"cod_mpio": code, "cod_dpto": code[:2], "nom_mpio": "listed", "dpto": "listed"} for code in ("94001", "05001")]
+    names = {"nom_mpio": "listed", "dpto": "listed"}
+    rows = [{"cod_mpio": code, "cod_dpto": code[:2], **names} for code in ("94001", "05001")]
     return area_catalog(raw_table(spark, "areas", rows))
 
 

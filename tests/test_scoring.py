@@ -35,7 +35,8 @@ def run(spark, source, model, model_rows, monkeypatch):
 
 def test_tiers_include_their_lower_bounds(spark):
     rates = small_frame(spark, [(0.79,), (0.8,), (1.49,), (1.5,), (None,)], "rate DOUBLE")
-    assert [row[0] for row in rates.selectExpr(risk_tier("rate")).collect()] == ["low", "medium", "medium", "high", None]
+    tiers = [row[0] for row in rates.selectExpr(risk_tier("rate")).collect()]
+    assert tiers == ["low", "medium", "medium", "high", None]
 
 
 def test_scores_are_the_latest_predictions_with_bootstrap_intervals(spark, model, model_rows, scores):
@@ -67,7 +68,8 @@ def test_rankings(run, by_rate):
     places = by_rate.groupby("parent").cumcount() + 1
     assert found.set_index("unit").parent_rank.to_dict() == places[places <= 10].to_dict()
     regions = run(queries.top_units_by_parent).set_index("parent").sort_index()
-    np.testing.assert_allclose(regions[["n_units", "mean_rate"]], by_rate[:200].groupby("parent").rate.agg(["size", "mean"]))
+    expected = by_rate[:200].groupby("parent").rate.agg(["size", "mean"])
+    np.testing.assert_allclose(regions[["n_units", "mean_rate"]], expected)
 
 
 def test_history_covers_units_that_cannot_be_scored(run, scores):

@@ -10,7 +10,7 @@ from tallyfield.session import shared_folder
 from tallyfield.sources.csv_files import convert_to_parquet, read_csv_inferred, write_csv
 from tallyfield.sources.documents import read_document, run_once, write_document
 from tallyfield.sources.jdbc import scan_database_table
-from tallyfield.sources.json_files import land_pages, read_json
+from tallyfield.sources.json_files import land_pages, read_json, write_json
 from tallyfield.sources.keyed_table import KeyedTable
 from tallyfield.sources.parquet import read_evolving_years, replace_years, write_table
 from tallyfield.sources.staged_lines import read_staged_lines
@@ -39,6 +39,18 @@ def test_documents_are_replaced_whole_and_steps_run_once(spark, tmp_path):
     assert read_document(spark, path) == [2]
 
 
+@pytest.mark.parametrize("write", [write_table, write_csv, write_json])
+def test_only_an_earlier_output_is_overwritten(spark, tmp_path, write):
+    for _ in range(2):
+        write(spark.range(3), str(tmp_path / "table"))
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for precious in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write(spark.range(3), str(precious))
+    assert notes.read_text() == "keep me"
+
+
 def test_csv_round_trip_loses_nothing(spark, tmp_path):
     # Awkward text, made up for the test.
     texts = [None, "", " ", ' a,"b" ', '"', '""', "two\nlines", "cr\r\nlf\r", "back\\", "#hash", "null", "🙂" * 3000]

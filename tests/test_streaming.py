@@ -48,11 +48,12 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(deliver, monkeypatch
 
 def test_events_are_recognised_after_a_restart(deliver):
     def event(block, kind, days=0):
-        moment = at(days=days)
-        return {"pair_address": "0xp", "event_type": kind, "block_number": block, "log_index": 0, "block_timestamp": moment}
+        position = {"block_number": block, "log_index": 0, "block_timestamp": at(days=days)}
+        return {"pair_address": "0xp", "event_type": kind, **position}
 
     deliver(queries.stream_ledger_counts, "pool_events", [event(5, "sync"), event(5, "sync"), event(900, "burn", 400)])
-    counts = deliver(queries.stream_ledger_counts, "pool_events", [event(5, "sync"), event(4, "mint"), event(3, "Sync")])
+    late = [event(5, "sync"), event(4, "mint"), event(3, "Sync")]
+    counts = deliver(queries.stream_ledger_counts, "pool_events", late)
     assert counts == [("0xp", "2023-03", 3, 1, 1, 0, 5), ("0xp", "2024-04", 1, 0, 0, 1, 900)]
 
 
@@ -78,8 +79,9 @@ def test_experiments_go_stale_as_others_move_the_clock(deliver):
 
 def test_open_breaches_fire_later_and_late_runs_can_withdraw_them(deliver):
     def alerts(*runs):
+        finished = {"status": "FINISHED", "family": "a"}
         rows = [
-            {"experiment_id": number, "status": "FINISHED", "family": "a", "end_time": at(minutes=end), "test_spearman": score}
+            finished | {"experiment_id": number, "end_time": at(minutes=end), "test_spearman": score}
             for number, end, score in runs
         ]
         return deliver(queries.stream_sustained_breach, "model_runs", rows)
