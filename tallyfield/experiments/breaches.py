@@ -67,10 +67,10 @@ def experiment_levels(runs: DataFrame) -> DataFrame:
 
 def find_breaches(runs: DataFrame, limit: float) -> DataFrame:
     """Each stretch with a level below ``limit``: its start, its end (null while open) and its ``lowest_level``."""
-    levels = experiment_levels(runs).select("*", *named(falling="-time", healthy=f"level >= {double(limit)}"))
+    levels = experiment_levels(runs).select("*", *named(healthy=f"level >= {double(limit)}"))
     # The instants of one breach are those that share the next healthy instant.
     recovery = {"breach_end": ("min", "IF(healthy, timestamp_micros(time), NULL)")}
-    breached = running(levels, ["experiment_id"], ["falling"], recovery).where("NOT healthy")
+    breached = running(levels, ["experiment_id"], ["time DESC"], recovery).where("NOT healthy")
     return breached.groupBy("experiment_id", "breach_end").agg(
         *named(breach_start="timestamp_micros(min(time))", lowest_level="min(level)")
     )

@@ -6,7 +6,7 @@ therefore stays in the JVM and is spread over all tasks, however large a single
 
 import hashlib
 from collections.abc import Iterator
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -155,27 +155,27 @@ def parse_records(lines: DataFrame, files: DataFrame | None = None) -> DataFrame
     return typed.select("file_name", "line_no", "year", *named(unit=unit), *NUMBER_FIELDS, *TEXT_FIELDS)
 
 
-def _digest_sorted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def digests() -> Iterator[dict[str, str]]:
-        lines = (line for batch in batches for line in zip(*(column.to_pylist() for column in batch.columns)))
-        for name, own_lines in groupby(lines, key=itemgetter(0)):
-            digest = hashlib.sha256()
-            for _, line in own_lines:
-                digest.update(line + b"\n")
-            yield {"file_name": name, "sha256": digest.hexdigest()}
-
-    for chunk in batched(digests(), 10_000):
-        yield pa.RecordBatch.from_pylist(chunk)
+def _digest_sorted_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunks = (chunk for batch in batches for chunk in batch.to_pylist())
+    for name, own_chunks in groupby(chunks, key=itemgetter("file_name")):
+        digest = hashlib.sha256()
+        for chunk in own_chunks:
+            digest.update(chunk["content"])
+        yield pa.record_batch({"file_name": [name], "sha256": [digest.hexdigest()]})
 
 
 def file_checksums(lines: DataFrame) -> DataFrame:
     """The ``sha256`` of each file's lines in order, each followed by a line feed.
 
-    SHA-256 cannot be put together from parts, so this is the one step that sees a file in a single task.
-    The lines stream through it from a sort that can spill; no file is ever held in memory.
+    All tasks share the work on single lines, which they join into chunks of at most 1,024. SHA-256 cannot be
+    put together from parts, so a file's chunks then stream through one task; no file is held in memory.
     """
-    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    return ordered.select("file_name", "raw_line").mapInArrow(_digest_sorted_lines, "file_name STRING, sha256 STRING")
+    in_order = "sort_array(collect_list(struct(line_no, string(concat(raw_line, X'0A')) AS line)))"
+    chunks = lines.groupBy("file_name", *named(chunk="shiftright(line_no, 10)")).agg(
+        *named(content=f"binary(array_join({in_order}.line, ''))")
+    )
+    ordered = chunks.repartition("file_name").sortWithinPartitions("file_name", "chunk")
+    return ordered.mapInArrow(_digest_sorted_chunks, "file_name STRING, sha256 STRING")
 
 
 def detected_fields() -> str:

@@ -13,13 +13,12 @@ ROC_AREA = "try_divide(sum(new_fp * (tp - new_tp / 2)), max(double(positives) *
 
 def roc_curve(rows: DataFrame, keys: Sequence[str], score: str, positive: str) -> DataFrame:
     """Per key and distinct score (``threshold``): ``tp``, ``fp``, ``tpr`` and ``fpr`` at or above it."""
-    steps = rows.groupBy(*keys, *named(falling=f"-({score})")).agg(
+    steps = rows.groupBy(*keys, *named(threshold=score)).agg(
         *named(new_tp=f"count_if({positive})", new_fp=f"count_if(NOT ({positive}))")
     )
     counts = {"tp": ("sum", "new_tp"), "fp": ("sum", "new_fp")}
-    curve = running(steps, keys, ["falling"], counts, totals={"positives": "new_tp", "negatives": "new_fp"})
-    rates = named(threshold="-falling", tpr="try_divide(tp, positives)", fpr="try_divide(fp, negatives)")
-    return curve.select("*", *rates).drop("falling")
+    curve = running(steps, keys, ["threshold DESC"], counts, totals={"positives": "new_tp", "negatives": "new_fp"})
+    return curve.select("*", *named(tpr="try_divide(tp, positives)", fpr="try_divide(fp, negatives)"))
 
 
 def class_scores(rows: DataFrame, keys: Sequence[str], actual: str, predicted: str, classes: str) -> DataFrame:

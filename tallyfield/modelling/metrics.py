@@ -8,7 +8,7 @@ from tallyfield.functions.expressions import double, named
 from tallyfield.modelling.table import ROW_KEY, TRAIN
 from tallyfield.operators.association import spearman_by
 from tallyfield.operators.distribution import distribution, quantile
-from tallyfield.operators.ordered import running
+from tallyfield.operators.ordered import numbered
 from tallyfield.operators.ranking import top_per_key
 from tallyfield.session import materialize
 
@@ -86,7 +86,7 @@ def calibration_by_decile(predictions: DataFrame, vulnerable_level: float = 0.8)
     rated = materialize(predictions.select(*ROW_KEY, "cases", "predicted", *rates))
     observed = distribution(rated.selectExpr("observed_rate AS value"), [])
     threshold = observed.selectExpr(quantile(vulnerable_level)).first()[0]
-    placed = running(rated, [], ["predicted_rate", *ROW_KEY], {"position": ("sum", "1")}, totals={"n_all": "1"})
+    placed = numbered(rated, [], ["predicted_rate", *ROW_KEY], "position", "n_all")
     return placed.groupBy(*named(decile="int((position - 1) * 10 DIV n_all) + 1")).agg(
         *named(
             n_rows="count(*)",

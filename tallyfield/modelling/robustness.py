@@ -12,7 +12,7 @@ from tallyfield.modelling.count_model import fit_regression
 from tallyfield.modelling.metrics import evaluate_counts, per_thousand
 from tallyfield.modelling.table import OUTCOME_COLUMNS, TEST, TRAIN, Preprocessing
 from tallyfield.operators.association import spearman_by
-from tallyfield.operators.ordered import running
+from tallyfield.operators.ordered import numbered
 from tallyfield.operators.profiling import union_all
 from tallyfield.operators.ranking import top_rows
 from tallyfield.panels.half_year import PROVIDER_COLUMNS
@@ -80,8 +80,8 @@ def ranks_at_two_scales(predictions: DataFrame, k: int = 20) -> DataFrame:
     sums = named(predicted="sum(predicted)", exposure="sum(exposure)")
     pooled = rate("predicted", "exposure", per=1000)
     units = materialize(predictions.groupBy("unit", "parent").agg(*sums))
-    parents = units.groupBy("parent").agg(*sums).select("parent", *named(parent_rate=pooled, falling=f"-{pooled}"))
-    ranked = running(parents, [], ["falling", "parent"], {"parent_rank": ("sum", "1")}, totals={"n_parents": "1"})
+    parents = units.groupBy("parent").agg(*sums).select("parent", *named(parent_rate=pooled))
+    ranked = numbered(parents, [], ["parent_rate DESC", "parent"], "parent_rank", "n_parents")
     leaders = top_rows(units.select("unit", "parent", *named(rate=pooled)), k, [F.desc("rate"), "unit"])
     return ranked.join(F.broadcast(leaders), "parent").selectExpr(
         *leaders.columns, "parent_rate", "parent_rank", "n_parents", "parent_rank <= ceil(n_parents / 4) AS confirmed"

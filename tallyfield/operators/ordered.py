@@ -8,7 +8,7 @@ boundary needs one summary row from each of its other ranges.
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfield.functions.expressions import named
@@ -21,12 +21,18 @@ Measure = tuple[Literal["sum", "max", "min"], str]
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})", "min": "least({0}, {1})"}
 
 
-def into_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``rows`` with a ``_range`` number that never falls as ``columns`` rise.
+def _sort_column(term: str) -> Column:
+    value = term.removesuffix(" DESC")
+    return F.expr(value) if value == term else F.expr(value).desc()
+
+
+def into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``rows`` with a ``_range`` number that follows ``order``, whose SQL terms may end in ' DESC'.
 
     Spark picks the boundaries from a sample, so the result is stored to give every reader the same ones.
     """
-    return materialize(rows.repartitionByRange(*columns).selectExpr("*", f"spark_partition_id() AS {RANGE}"))
+    ranged = rows.repartitionByRange(*map(_sort_column, order))
+    return materialize(ranged.selectExpr("*", f"spark_partition_id() AS {RANGE}"))
 
 
 def by_range(rows: DataFrame, n_ranges: int) -> DataFrame:
@@ -41,7 +47,7 @@ def running(
     measures: Mapping[str, Measure],
     totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add running aggregates per key, in rising ``order``, up to and including each row.
+    """Add running aggregates per key, in ``order``, up to and including each row.
 
     ``measures`` maps a new column to (function, SQL value); ``totals`` maps a new column to a value that
     is summed over the key's whole series. The order should be unique within a key: aggregate ties first.
@@ -89,14 +95,19 @@ def _crossing_pieces(
     return summaries.where("_pieces > 1").selectExpr("struct(*) AS _other")
 
 
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], position: str, size: str) -> DataFrame:
+    """Add each row's ``position`` within its key, from 1, and the key's number of rows as ``size``."""
+    return running(rows, keys, order, {position: ("sum", "1")}, totals={size: "1"})
+
+
 def next_marks(points: DataFrame, marks: DataFrame, keys: Sequence[str], position: str, mark: str) -> DataFrame:
     """A forward as-of match: each distinct (keys, ``position``) with the least ``mark`` above it, or null.
 
     Both sides are merged into one falling series, so the work is their sum rather than their product.
     """
-    merged = points.selectExpr(*keys, f"-{position} AS _falling", "false AS _is_mark").unionByName(
-        marks.selectExpr(*keys, f"-{mark} AS _falling", "true AS _is_mark")
+    merged = points.selectExpr(*keys, position, "false AS _is_mark").unionByName(
+        marks.selectExpr(*keys, f"{mark} AS {position}", "true AS _is_mark")
     )
-    least_mark = {mark: ("min", "IF(_is_mark, -_falling, NULL)")}
-    matched = running(merged.distinct(), keys, ["_falling", "_is_mark"], least_mark)
-    return matched.where("NOT _is_mark").selectExpr(*keys, f"-_falling AS {position}", mark)
+    least_mark = {mark: ("min", f"IF(_is_mark, {position}, NULL)")}
+    matched = running(merged.distinct(), keys, [f"{position} DESC", "_is_mark"], least_mark)
+    return matched.where("NOT _is_mark").drop("_is_mark")

@@ -1,13 +1,15 @@
-"""Top rows, overall or per key. Every task keeps only its own best rows before anything is shuffled."""
+"""Top rows, overall or per key, and pages of sorted rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfield.operators.ordered import numbered
+
 
 def top_rows(rows: DataFrame, k: int, order: Sequence[Column | str], rank: str = "rank") -> DataFrame:
-    """The first ``k`` rows in ``order``, led by their position from 1."""
+    """The first ``k`` rows in ``order``, led by their position from 1. Each task sends only its own ``k``."""
     return rows.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
 
 
@@ -26,18 +28,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return top_per_key(rows, keys, 1, order, "_position").drop("_position")
 
 
-def sorted_page(rows: DataFrame, order: Sequence[Column | str], page: int, page_rows: int) -> DataFrame:
-    """One page of the sorted rows, led by ``position`` (from 1), the ``page`` served and ``n_matches``.
+def sorted_page(rows: DataFrame, order: Sequence[str], page: int, page_rows: int) -> DataFrame:
+    """One page of the rows in SQL ``order``, led by ``position`` (from 1), the ``page`` served and ``n_matches``.
 
-    Pages count from 0, and a page past the end becomes the last.
+    Pages count from 0, and a page past the end becomes the last. ``OFFSET`` would send all earlier pages
+    through one task; here the last page costs no more than the first.
     """
-    n_matches = rows.count()
-    page = max(0, min(page, (n_matches - 1) // page_rows))
-    skipped = page * page_rows
-    served = rows.orderBy(*order).offset(skipped).limit(page_rows)
-    return served.select(
-        (F.row_number().over(Window.orderBy(*order)).cast("bigint") + skipped).alias("position"),
-        F.expr(f"{page}L AS page"),
-        F.expr(f"{n_matches}L AS n_matches"),
-        "*",
+    served = f"least({page}, (n_matches - 1) DIV {page_rows})"
+    return (
+        numbered(rows, [], order, "position", "n_matches")
+        .selectExpr("position", f"{served} AS page", "n_matches", *rows.columns)
+        .where(f"(position - 1) DIV {page_rows} = page")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfield.functions.expressions import double, named
-from tallyfield.operators.ordered import running
+from tallyfield.operators.ordered import numbered
 
 SEED = 42
 
@@ -57,8 +57,7 @@ def stratify(
     rows: DataFrame, keys: Sequence[str], label: str, test_share: float = 0.2, n_folds: int = 5, seed: int = SEED
 ) -> DataFrame:
     """Add ``split`` ('train' or 'test') and, for train rows, ``fold``, keeping each label's share to within a row."""
-    drawn = rows.selectExpr("*", f"{uniform(keys, seed)} AS _draw")
-    dealt = running(drawn, [label], ["_draw", *keys], {"_position": ("sum", "1")}, totals={"_size": "1"})
+    dealt = numbered(rows, [label], [uniform(keys, seed), *keys], "_position", "_size")
     is_test = f"_position > _size - round(_size * {double(test_share)})"
     return dealt.select(
         *rows.columns,

@@ -1,6 +1,6 @@
 """Layers computed straight from a source folder, for jobs that run without a stored lake."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from tallyfield.ingest.providers import capacity_totals, facility_counts
 from tallyfield.panels.half_year import PanelInputs, half_year_panel
 from tallyfield.panels.silver import placed_reports
 from tallyfield.panels.weekly import reported_weeks
+from tallyfield.session import concurrently
 from tallyfield.sources.tables import read_table
 
 CENSUS = ("poverty", "population")
@@ -77,4 +78,6 @@ class DerivedLayers:
 
     def panel(self, *inputs: str) -> DataFrame:
         """The half-year panel from the named inputs; the columns of the others are empty."""
-        return half_year_panel(PanelInputs(self.catalog, **{name: getattr(self, name) for name in inputs}))
+        catalog = self.catalog
+        tables = concurrently(self.spark, [partial(getattr, self, name) for name in inputs])
+        return half_year_panel(PanelInputs(catalog, **dict(zip(inputs, tables))))

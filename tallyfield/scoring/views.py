@@ -70,5 +70,5 @@ def search_page(scores: DataFrame, search: Search) -> DataFrame:
         if wanted is not None:
             matches = matches.where(F.col(name) == wanted)
     is_text = dict(scores.dtypes)[search.sort_by] == "string"
-    key = F.collate(search.sort_by, "UNICODE") if is_text else F.round(search.sort_by, SHOWN_PLACES)
-    return sorted_page(matches, [key.desc() if search.descending else key, "unit"], search.page, PAGE_ROWS)
+    key = f"{search.sort_by} COLLATE UNICODE" if is_text else f"round({search.sort_by}, {SHOWN_PLACES})"
+    return sorted_page(matches, [f"{key} DESC" if search.descending else key, "unit"], search.page, PAGE_ROWS)

@@ -91,7 +91,7 @@ def test_comparison_with_and_without_a_challenger(spark, source, run, model_rows
     assert alone.filter(regex="challenger|delta").isna().all(axis=None)
 
 
-def test_search_is_literal_and_sorts_like_a_dictionary(spark):
+def test_search_is_literal_and_sorts_like_a_dictionary(spark, any_size):
     units = [(1, "Zulia", 1.00004), (2, "Ábrego", 1.00001), (3, "San 100%", 2.0), (4, "amalfi", 0.5)]
     scored = small_frame(spark, units, "unit INT, unit_name STRING, rate DOUBLE").selectExpr(
         "*", "string(unit) AS unit_code", "unit % 2 AS parent", "'Norte' AS parent_name", f"{risk_tier('rate')} AS tier"
