@@ -38,6 +38,10 @@ class TreeSettings:
     patience: int | None = None
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.max_trees < 1 or self.learning_rate <= 0:
+            raise ValueError("boosting needs at least one tree and a positive learning rate")
+
 
 def new_leaves(count: int = 1, depth: int = 0) -> np.ndarray:
     """Nodes that are all leaves; by default a tree of just its root."""

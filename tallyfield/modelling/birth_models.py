@@ -17,7 +17,7 @@ from tallyfield.ml.classifiers import fixed_layout, with_vector
 from tallyfield.operators.sampling import SEED, random_fold, uniform
 from tallyfield.session import MAX_CONCURRENT_JOBS, materialize
 from tallyfield.sources.documents import write_document
-from tallyfield.sources.tables import small_frame
+from tallyfield.sources.tables import require_rows, small_frame
 
 RECORD_KEY = ("file_name", "line_no")
 TEST_SHARE = 0.25
@@ -52,7 +52,7 @@ def caesarean_grid_search(
         *named(**{name: f"coalesce({name}, 'unknown')" for name in categories}),
         *named(label=f"double({one_of('delivery', CAESAREAN)})", split=_SPLIT, fold=random_fold(RECORD_KEY, N_FOLDS)),
     )
-    rows = fixed_layout(usable, RECORD_KEY)
+    rows = require_rows(fixed_layout(usable, RECORD_KEY), "the births with a known delivery")
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
     encoding = _fit_encoding(train, numbers, categories)
 
@@ -83,7 +83,7 @@ def weight_forest(births: DataFrame, folder: str, n_trees: int = 100, max_depth:
     features = ["gestation", "age", "visits"]
     usable = births.where("weight > 0 AND gestation > 0").dropna(subset=features)
     divided = usable.select(*RECORD_KEY, "weight", *features, *named(split=_SPLIT))
-    rows = with_vector(fixed_layout(divided, RECORD_KEY), features)
+    rows = with_vector(require_rows(fixed_layout(divided, RECORD_KEY), "the births with a known weight"), features)
     settings = {"numTrees": n_trees, "maxDepth": max_depth, "featureSubsetStrategy": "all", "seed": SEED}
     forest = RandomForestRegressor(labelCol="weight", predictionCol="predicted", **settings)
     model = forest.fit(rows.where("split = 'train'"))

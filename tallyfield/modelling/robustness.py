@@ -35,6 +35,7 @@ def expanding_backtest(rows: DataFrame, test_years: Sequence[int] = BACKTEST_YEA
 
     windows = concurrently(rows.sparkSession, [partial(window, year) for year in test_years])
     scores = evaluate_counts(union_all(windows), ["test_year", "n_train"], places=None)
+    # The window sees one row per test year.
     variation = "try_divide(stddev_samp(spearman) OVER (), abs(avg(spearman) OVER ()))"
     summary = scores.selectExpr(
         *"test_year n_train".split(),

@@ -15,6 +15,9 @@ from tallyfield.sources.tables import small_frame
 
 SKEW_LIMIT = 2
 
+# Texts that are equal exactly when the values are: adding zero turns -0.0 into 0.0, and clocks repeat an hour.
+_ONE_SPELLING = {"float": "string({} + 0)", "double": "string({} + 0)", "timestamp": "string(unix_micros({}))"}
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of several frames with the same column names."""
@@ -66,12 +69,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     ``top_value`` is given for text columns only; ties go to the least text.
     """
-
-    def as_text(name: str, kind: str) -> str:
-        # Adding zero turns -0.0 into 0.0, which is the same value with another spelling.
-        return f"string({identifier(name)} + 0)" if kind in ("float", "double") else f"string({identifier(name)})"
-
-    texts = ", ".join(as_text(name, kind) for name, kind in rows.dtypes)
+    texts = ", ".join(_ONE_SPELLING.get(kind, "string({})").format(identifier(name)) for name, kind in rows.dtypes)
     counts = rows.selectExpr(f"posexplode(array({texts})) AS (position, value)").groupBy("position", "value").count()
     # Grouping by frequency first leaves few rows per column for the search of the most frequent value.
     frequencies = counts.groupBy("position", "count", *named(known="value IS NOT NULL")).agg(

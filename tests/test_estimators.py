@@ -5,6 +5,7 @@ from itertools import permutations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import functions as F
 
@@ -124,6 +125,25 @@ def test_trees_do_not_depend_on_blocks_or_fellow_models(rows, boosted, monkeypat
     assert len(hasty.deviances) == len(hasty.trees) + 3 < TREE_SETTINGS.max_trees
 
 
+def test_boosting_survives_losing_its_cached_blocks_after_every_pass(spark, rows, boosted, monkeypatch):
+    collect = RDD.collectAsMap
+
+    def collect_and_lose_the_cache(results):
+        collected = collect(results)
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            cached.unpersist(True)
+        return collected
+
+    monkeypatch.setattr(RDD, "collectAsMap", collect_and_lose_the_cache)
+    (again,) = fit_boosted_trees(rows, TREE_FEATURES, "corner", "poisson", [Candidate(TREE_SETTINGS, 1)], "fold")
+    assert again.to_document() == boosted.to_document()
+
+
+def test_boosting_without_rows_ends_without_trees(rows):
+    (model,) = fit_boosted_trees(rows.limit(0), TREE_FEATURES, "corner", "poisson", [Candidate(TREE_SETTINGS, 1)])
+    assert (model.trees, model.deviances) == ([], [])
+
+
 def test_held_out_labels_shape_no_tree(rows, boosted):
     changed = rows.selectExpr(*TREE_FEATURES, "fold", "IF(fold = 1, 50, corner) AS corner")
     candidate = Candidate(replace(TREE_SETTINGS, max_trees=2, patience=None), 1)
