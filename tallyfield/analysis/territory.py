@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfield.functions.calendar import FIRST_YEAR, LAST_YEAR, PANDEMIC_YEARS, WEEKS_PER_YEAR
-from tallyfield.functions.expressions import literal, named
+from tallyfield.functions.expressions import case_when, literal, named
 from tallyfield.functions.numbers import pearson, rate
 from tallyfield.operators.ranking import top_rows
 from tallyfield.session import materialize
@@ -39,11 +39,11 @@ def yearly_change(panel: DataFrame, benchmark: Mapping[int, int] = OFFICIAL_CASE
     """National cases and deaths per year, beside an outside figure and the mean before the pandemic."""
     measures = ("cases", "deaths")
     years = panel.groupBy("year").agg(*named(**{name: f"sum({name})" for name in measures}))
-    official = ", ".join([*(f"IF(year = {year}, {cases}, NULL)" for year, cases in benchmark.items()), "bigint(NULL)"])
+    official = case_when({f"year = {year}": str(cases) for year, cases in benchmark.items()}, "bigint(NULL)")
     # The window sees one row per study year.
     baselines = {f"{name}_baseline": f"avg(IF(year < {PANDEMIC_YEARS[0]}, {name}, NULL)) OVER ()" for name in measures}
     changes = {f"{name}_change_pct": _percent_above(name, f"{name}_baseline") for name in measures}
-    return years.select("*", *named(benchmark=f"coalesce({official})", **baselines)).select("*", *named(**changes))
+    return years.select("*", *named(benchmark=official, **baselines)).select("*", *named(**changes))
 
 
 def busiest_parents(units: DataFrame, k: int = 10) -> DataFrame:

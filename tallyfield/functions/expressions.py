@@ -48,3 +48,9 @@ def array_of(values: Iterable[str]) -> str:
 def map_of(values: Mapping[str, str]) -> str:
     """A map from texts to SQL values."""
     return f"map({', '.join(f'{literal(key)}, {value}' for key, value in values.items())})"
+
+
+def case_when(results: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """The result of the first condition that holds."""
+    branches = " ".join(f"WHEN {condition} THEN {result}" for condition, result in results.items())
+    return f"CASE {branches} ELSE {otherwise} END" if results else otherwise

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyfield.functions.calendar import in_study
-from tallyfield.functions.expressions import array_of, computed_once, literal, named
+from tallyfield.functions.expressions import array_of, case_when, computed_once, literal, map_of, named
 from tallyfield.functions.numbers import whole_number
 from tallyfield.functions.text import outside_quotes, slug, split_fields, trimmed
 from tallyfield.ingest.catalog import CODES_PER_PARENT
@@ -55,14 +55,12 @@ def _decoded(raw: str) -> str:
 
 
 def _fields(text: str) -> str:
-    marks = " ".join(f"WHEN {literal(name)} THEN {literal(mark)}" for name, mark in DELIMITERS.items())
-    return split_fields(text, f"CASE delimiter {marks} END")
+    return split_fields(text, f"{map_of({name: literal(mark) for name, mark in DELIMITERS.items()})}[delimiter]")
 
 
 def _first_delimiter(header: str) -> str:
     bare = outside_quotes(header)
-    tests = (f"WHEN contains({bare}, {literal(mark)}) THEN {literal(name)}" for name, mark in DELIMITERS.items())
-    return f"CASE {' '.join(tests)} END"
+    return case_when({f"contains({bare}, {literal(mark)})": literal(name) for name, mark in DELIMITERS.items()})
 
 
 def _field_positions(slugs: str) -> str:
@@ -156,11 +154,11 @@ def parse_records(lines: DataFrame, files: DataFrame | None = None) -> DataFrame
 
 
 def _digest_sorted_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunks = (chunk for batch in batches for chunk in batch.to_pylist())
-    for name, own_chunks in groupby(chunks, key=itemgetter("file_name")):
+    chunks = (chunk for batch in batches for chunk in zip(batch["file_name"].to_pylist(), batch["content"]))
+    for name, own_chunks in groupby(chunks, key=itemgetter(0)):
         digest = hashlib.sha256()
-        for chunk in own_chunks:
-            digest.update(chunk["content"])
+        for _, content in own_chunks:
+            digest.update(content.as_buffer())
         yield pa.record_batch({"file_name": [name], "sha256": [digest.hexdigest()]})
 
 
@@ -180,8 +178,8 @@ def file_checksums(lines: DataFrame) -> DataFrame:
 
 def detected_fields() -> str:
     """SQL over :func:`describe_files` for the names of the fields that a file has."""
-    names = ", ".join(f"IF({field}_at IS NULL, NULL, {literal(field)})" for field in FIELD_ALIASES)
-    return f"array_compact(array({names}))"
+    names = array_of(f"IF({field}_at IS NULL, NULL, {literal(field)})" for field in FIELD_ALIASES)
+    return f"array_compact({names})"
 
 
 def file_inventory(lines: DataFrame) -> DataFrame:

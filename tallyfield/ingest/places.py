@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tallyfield.functions.expressions import literal, named
+from tallyfield.functions.expressions import case_when, literal, named
 from tallyfield.functions.text import fold_name
 from tallyfield.ingest.catalog import CODES_PER_PARENT
 
@@ -30,24 +30,21 @@ def resolve_places(
     real_units = catalog.where(f"unit % {CODES_PER_PARENT} != 0")
     known = real_units.withColumns(folded).groupBy(*folded).agg(*named(catalog_unit="min(unit)"))
 
-    def unit_where(conditions: Mapping[str, int]) -> str:
-        return f"coalesce({', '.join([*(f'IF({test}, {unit}L, NULL)' for test, unit in conditions.items()), 'NULL'])})"
+    def district(folded_name: str) -> str:
+        return case_when({f"{folded_name} = {literal(name)}": str(unit) for name, unit in districts.items()})
 
+    aliases = {
+        f"unit_folded = {literal(name)} AND parent_folded = {literal(parent)}": str(unit)
+        for (name, parent), unit in short_names.items()
+    }
     rules = {
         "catalog": "catalog_unit",
-        "parent_override": unit_where({f"parent_folded = {literal(name)}": unit for name, unit in districts.items()}),
-        "unit_override": unit_where({f"unit_folded = {literal(name)}": unit for name, unit in districts.items()}),
-        "alias": unit_where(
-            {
-                f"unit_folded = {literal(name)} AND parent_folded = {literal(parent)}": unit
-                for (name, parent), unit in short_names.items()
-            }
-        ),
+        "parent_override": district("parent_folded"),
+        "unit_override": district("unit_folded"),
+        "alias": case_when(aliases),
     }
-    hits = " ".join(f"WHEN {unit} IS NOT NULL THEN {literal(method)}" for method, unit in rules.items())
-    matched = places.withColumns(folded).join(known, list(folded), "left")
-    return matched.select(
-        *places.columns,
-        *folded,
-        *named(unit=f"coalesce({', '.join(rules.values())})", method=f"CASE {hits} ELSE 'unmatched' END"),
+    first_hit = named(
+        unit=f"coalesce({', '.join(rules.values())})",
+        method=case_when({f"{unit} IS NOT NULL": literal(method) for method, unit in rules.items()}, "'unmatched'"),
     )
+    return places.withColumns(folded).join(known, list(folded), "left").select(*places.columns, *folded, *first_hit)

@@ -9,18 +9,19 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfield.functions.expressions import double
 from tallyfield.functions.numbers import standardised_sum
 from tallyfield.operators.distribution import distinct_rows
-from tallyfield.operators.matrices import block_moments, matrix_blocks
+from tallyfield.operators.matrices import aggregate_blocks, matrix_row, moments
+from tallyfield.session import materialize
 
 MAX_PASSES = 100
 TOLERANCE = 1e-9
 SINGULAR = 1e-13
+NO_EVENTS_INTERCEPT = -50
 
 
 @dataclass(frozen=True)
@@ -51,17 +52,16 @@ def fit_count_regression(
     Constant features get the coefficient 0 and collinear ones share their effect.
     """
     # Rows with equal features enter the likelihood only through their number and their mean count.
-    groups = distinct_rows(rows, [offset, *features], sums={"events": label})
-    blocks = matrix_blocks(groups, ["0", "n_rows", "events / n_rows", f"exp({offset})", *features])
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (found,) = block_moments(blocks, 2 + len(features))
-        means, scales, varies = found.mean[2:], found.scale[2:], found.varies[2:]
-        start = np.zeros(1 + len(features))
-        start[0] = np.log(found.mean[0] / found.mean[1]) if found.mean[0] > 0 else -50
-        beta, hessian, converged = _newton(blocks, partial(_sums, means=means, scales=scales, alpha=dispersion), start)
-    finally:
-        blocks.unpersist()
+    groups = materialize(distinct_rows(rows, [offset, *features], sums={"events": label}))
+    values = ["events / n_rows", f"exp({offset})", *features]
+    found = moments(groups, values, weight="n_rows")
+    mean_count, mean_exposure = found.mean[:2]
+    means, scales, varies = found.mean[2:], found.scale[2:], found.varies[2:]
+
+    start = np.zeros(1 + len(features))
+    start[0] = np.log(mean_count / mean_exposure) if mean_count > 0 else NO_EVENTS_INTERCEPT
+    matrix = groups.select(matrix_row(["n_rows", *values]).alias("row"))
+    beta, hessian, converged = _newton(matrix, partial(_sums, means=means, scales=scales, alpha=dispersion), start)
     errors = np.sqrt(np.abs(np.diag(np.linalg.pinv(hessian, SINGULAR, hermitian=True))))
     return CountRegression(
         features=list(features),
@@ -78,8 +78,8 @@ def fit_count_regression(
 
 def _sums(block: np.ndarray, beta: np.ndarray, means: np.ndarray, scales: np.ndarray, alpha: float) -> np.ndarray:
     """A block's log-likelihood, gradient and negated Hessian, end to end."""
-    n, observed, exposure = block[:, 1], block[:, 2], block[:, 3]
-    design = np.column_stack([np.ones(len(block)), (block[:, 4:] - means) / scales])
+    n, observed, exposure = block[:, :3].T
+    design = np.column_stack([np.ones(len(block)), (block[:, 3:] - means) / scales])
     log_mean = np.minimum(np.log(exposure) + design @ beta, 200)
     mean = np.exp(log_mean)
     damping = 1 + alpha * mean
@@ -89,12 +89,12 @@ def _sums(block: np.ndarray, beta: np.ndarray, means: np.ndarray, scales: np.nda
     return np.concatenate([[likelihood], gradient, hessian.ravel()])
 
 
-def _newton(blocks: RDD, sums: partial, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
+def _newton(matrix: DataFrame, sums: partial, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
     """Newton's method, halving any step that lowers the likelihood."""
     size = len(beta)
     best, step, hessian = -np.inf, np.zeros(size), np.zeros((size, size))
     for _ in range(MAX_PASSES):
-        totals = blocks.map(partial(sums, beta=beta + step)).treeAggregate(np.zeros(1 + size + size**2), np.add, np.add)
+        totals = aggregate_blocks(matrix, partial(sums, beta=beta + step), np.add, np.zeros(1 + size + size**2))
         if not totals[0] >= best - 1e-12 * abs(best):
             step = step / 2
             continue

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
@@ -27,10 +27,16 @@ _SPLIT = f"IF({uniform(RECORD_KEY)} < {double(TEST_SHARE)}, 'test', 'train')"
 
 
 def _fit_encoding(train: DataFrame, numbers: list[str], categories: list[str]) -> PipelineModel:
-    """One-hot encoding. Unseen values get the last index, which the encoder drops, so they match no category."""
-    indices, flags = [f"{name}_index" for name in categories], [f"{name}_flags" for name in categories]
+    """One-hot encoding with null as a category.
+
+    Unseen values get the last index, which the encoder drops, so they match no category.
+    """
+    filled, indices, flags = ([f"{name}_{step}" for name in categories] for step in ("filled", "index", "flags"))
+    # Parsed categories are upper-case, so this stand-in for null cannot collide with one.
+    fills = ", ".join(f"coalesce({name}, 'unknown') AS {name}_filled" for name in categories)
     stages = [
-        StringIndexer(inputCols=categories, outputCols=indices, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        SQLTransformer(statement=f"SELECT *, {fills} FROM __THIS__"),
+        StringIndexer(inputCols=filled, outputCols=indices, handleInvalid="keep", stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=indices, outputCols=flags),
         VectorAssembler(inputCols=numbers + flags, outputCol="features"),
     ]
@@ -48,8 +54,7 @@ def caesarean_grid_search(
     usable = births.dropna(subset=["delivery", *numbers]).select(
         *RECORD_KEY,
         *numbers,
-        # Parsed categories are upper-case, so this stand-in for null cannot collide with one.
-        *named(**{name: f"coalesce({name}, 'unknown')" for name in categories}),
+        *categories,
         *named(label=f"double({one_of('delivery', CAESAREAN)})", split=_SPLIT, fold=random_fold(RECORD_KEY, N_FOLDS)),
     )
     rows = require_rows(fixed_layout(usable, RECORD_KEY), "the births with a known delivery")

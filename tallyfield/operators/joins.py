@@ -35,8 +35,8 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     keys = list(keys)
     sizes = facts.groupBy(*keys).agg(*named(_salts=f"int(ceil(count(*) / {ROWS_PER_SALT}))"))
     hot = F.broadcast(materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)))
-    # The salt comes from the row itself, so a task that is run again sends every row to the same place.
-    salt = F.pmod(F.hash(*facts.columns), F.expr("coalesce(_salts, 1)"))
+    # The salt is the row's input partition: that spreads even identical rows, and a retried task repeats it.
+    salt = F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))")
     spread = facts.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
     copies = dimension.join(hot, keys, "left").selectExpr("*", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt")
     return spread.join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")

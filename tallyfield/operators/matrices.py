@@ -4,48 +4,60 @@ A covariance matrix of 30 columns would be hundreds of SQL aggregates. As one ma
 batch it is a single cheap pass, and what leaves the executors depends only on the number of columns.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tallyfield.functions.expressions import array_of
 
+Summary = TypeVar("Summary")
 
-def matrix_blocks(rows: DataFrame, values: Sequence[str]) -> RDD:
-    """The SQL ``values`` of every row as two-dimensional arrays of doubles, one per Arrow batch.
+# Each task returns one summary, so this also bounds what an aggregation collects.
+MAX_TASKS = 8192
 
-    This is an RDD because solvers pass over it many times and need ``treeReduce``; a pass then costs no
-    query planning.
-    """
-    width = len(values)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                block = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-                yield pa.record_batch({"block": [block.tobytes()]})
+def matrix_row(values: Sequence[str]) -> Column:
+    """The SQL ``values`` as one array of doubles."""
+    return F.expr(array_of(f"double({value})" for value in values))
 
-    doubles = rows.selectExpr(*(f"double({value}) AS c{index}" for index, value in enumerate(values)))
-    return doubles.mapInArrow(pack, "block BINARY").rdd.map(lambda row: np.frombuffer(row[0]).reshape(-1, width))
+
+def as_block(rows: pa.ListArray) -> np.ndarray:
+    """An Arrow batch of :func:`matrix_row` as a two-dimensional array."""
+    return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+
+
+def aggregate_blocks(
+    matrix: DataFrame,
+    summarise: Callable[[np.ndarray], Summary],
+    merge: Callable[[Summary, Summary], Summary],
+    nothing: Summary,
+) -> Summary:
+    """Summarise every block of a frame of :func:`matrix_row` and merge the summaries, within each task first."""
+
+    def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries = (summarise(as_block(batch[0])) for batch in batches if batch.num_rows)
+        yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, summaries, nothing))]})
+
+    of_tasks = matrix.coalesce(MAX_TASKS).mapInArrow(summarise_task, "summary BINARY").collect()
+    return reduce(merge, (pickle.loads(row.summary) for row in of_tasks), nothing)
 
 
 def matrix_function(function: Callable[[np.ndarray], np.ndarray], values: Sequence[str]) -> Column:
     """An array column from a function that maps a block of ``values`` to one row of results per row."""
-    width = len(values)
 
     def apply(rows: pa.Array) -> pa.Array:
-        results = function(rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, width))
+        results = function(as_block(rows))
         starts = np.arange(len(results) + 1, dtype=np.int32) * results.shape[1]
         return pa.ListArray.from_arrays(starts, results.ravel())
 
-    return F.arrow_udf(apply, ArrayType(DoubleType()))(F.expr(array_of(f"double({value})" for value in values)))
+    return F.arrow_udf(apply, ArrayType(DoubleType()))(matrix_row(values))
 
 
 class Moments(NamedTuple):
@@ -99,23 +111,19 @@ def pooled(parts: Iterable[Moments]) -> Moments:
     return Moments(*reduce(_merge, parts))
 
 
-def block_moments(blocks: RDD, width: int, n_folds: int = 1) -> list[Moments]:
-    """The moments per fold of blocks whose columns are the fold, the row weight and ``width`` values."""
-    nothing = (0.0, np.zeros(width), np.zeros((width, width)))
-
-    def merge_folds(left: list[tuple], right: list[tuple]) -> list[tuple]:
-        return list(map(_merge, left, right))
+def fold_moments(rows: DataFrame, columns: Sequence[str], fold: str, n_folds: int, weight: str = "1") -> list[Moments]:
+    """The moments of non-null ``columns`` in each ``fold`` from 0 to ``n_folds - 1``, in one pass."""
+    nothing = (0.0, np.zeros(len(columns)), np.zeros((len(columns), len(columns))))
 
-    def add_block(so_far: list[tuple], block: np.ndarray) -> list[tuple]:
+    def summarise_folds(block: np.ndarray) -> list[tuple]:
         parts = (block[block[:, 0] == number] for number in range(n_folds))
-        return merge_folds(so_far, [_summarise(part[:, 2:], part[:, 1]) if len(part) else nothing for part in parts])
-
-    return [Moments(*part) for part in blocks.treeAggregate([nothing] * n_folds, add_block, merge_folds)]
+        return [_summarise(part[:, 2:], weight=part[:, 1]) if len(part) else nothing for part in parts]
 
+    def merge_folds(left: list[tuple], right: list[tuple]) -> list[tuple]:
+        return list(map(_merge, left, right))
 
-def fold_moments(rows: DataFrame, columns: Sequence[str], fold: str, n_folds: int, weight: str = "1") -> list[Moments]:
-    """The moments of non-null ``columns`` in each ``fold`` from 0 to ``n_folds - 1``, in one pass."""
-    return block_moments(matrix_blocks(rows, [fold, weight, *columns]), len(columns), n_folds)
+    matrix = rows.select(matrix_row([fold, weight, *columns]).alias("row"))
+    return [Moments(*part) for part in aggregate_blocks(matrix, summarise_folds, merge_folds, [nothing] * n_folds)]
 
 
 def moments(rows: DataFrame, columns: Sequence[str], weight: str = "1") -> Moments:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfield.functions.calendar import WEEKS_PER_YEAR, half_of, in_study, month_of, quarter_of, regime_flags
-from tallyfield.functions.expressions import named
+from tallyfield.functions.expressions import case_when, named
 from tallyfield.functions.numbers import total
 from tallyfield.ingest.catalog import CODES_PER_PARENT
 from tallyfield.operators.joins import lookup
@@ -17,7 +17,7 @@ UNKNOWN_PARENT, ABROAD = 0, 1
 RETIRED_UNITS = {94663: 94001}
 
 _PLACED = f"parent NOT IN ({UNKNOWN_PARENT}, {ABROAD}) AND unit % {CODES_PER_PARENT} != 0"
-_CURRENT_UNIT = f"CASE unit {' '.join(f'WHEN {old} THEN {new}' for old, new in RETIRED_UNITS.items())} ELSE unit END"
+_CURRENT_UNIT = case_when({f"unit = {old}": str(new) for old, new in RETIRED_UNITS.items()}, "unit")
 
 
 def placed_reports(feed: DataFrame) -> DataFrame:

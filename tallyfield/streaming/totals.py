@@ -1,5 +1,8 @@
 """Running totals of case reports and pool events."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyfield.functions.calendar import month_label, utc_month
@@ -18,14 +21,20 @@ def update_case_totals(job: StreamJob) -> DataFrame:
     return job.keep_current(reports.groupBy(*keys).agg(*named(n_reports="count(*)", cases=total("cases"))), keys)
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming deduplication shuffles every row, so a flood of copies is thinned out in each task first."""
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()
+
+
 def update_event_counts(job: StreamJob) -> DataFrame:
     """Events by type per pool and UTC month. An event counts once, however often and late it is delivered.
 
     For that the state remembers the position of every event: two numbers each, spread evenly over the tasks.
     """
-    month = named(month=month_label(utc_month("block_timestamp")))
-    events = job.read("pool_events").select(*LOG_POSITION, "pair_address", "event_type", "block_timestamp")
-    counts = events.dropDuplicates(list(LOG_POSITION)).groupBy("pair_address", *month).agg(
-        *named(n_events="count(*)", **EVENT_COUNTS, last_block="max(block_number)")
-    )
-    return job.keep_current(counts, ["pair_address", "month"])
+    keys, month = ["pair_address", "month"], month_label(utc_month("block_timestamp"))
+    events = job.read("pool_events").select(*LOG_POSITION, "pair_address", "event_type", *named(month=month))
+    new_events = events.mapInArrow(_drop_nearby_copies, events.schema).dropDuplicates(list(LOG_POSITION))
+    counts = new_events.groupBy(*keys).agg(*named(n_events="count(*)", **EVENT_COUNTS, last_block="max(block_number)"))
+    return job.keep_current(counts, keys)

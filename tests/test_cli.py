@@ -1,3 +1,5 @@
+from pathlib import Path
+
 from tallyfield.cli import build_parser, jobs, main
 
 
@@ -7,9 +9,9 @@ def test_job_parameters_become_options():
     assert (options.model, options.year, options.unit_codes) == (None, 2020, ["05001", "05002"])
 
 
-def test_help_lists_every_job():
-    listing = build_parser().format_help()
-    assert all(name in listing for name in jobs())
+def test_help_and_readme_list_every_job():
+    for listing in (build_parser().format_help(), (Path(__file__).parents[1] / "README.md").read_text()):
+        assert [name for name in jobs() if name not in listing] == []
 
 
 def test_a_result_is_shown_or_written(spark, source, tmp_path, capsys):

@@ -67,9 +67,11 @@ def test_lookup_equals_a_plain_join(spark, skewed_frame, any_size, how):
     )
 
 
-def test_a_salted_join_spreads_the_hot_key(spark, skewed_frame, as_if_large):
-    joined = lookup(skewed_frame, small_frame(spark, [("hot", 1)], "key STRING, code INT"), ["key"])
-    assert joined.select(F.spark_partition_id()).distinct().count() >= 4
+def test_a_salted_join_spreads_a_hot_key_even_if_its_rows_are_copies(spark, as_if_large):
+    copies = spark.range(0, 960, numPartitions=24).selectExpr("IF(id >= 0, 'hot', 'cold') AS key")
+    joined = lookup(copies, small_frame(spark, [("hot", 1)], "key STRING, code INT"), ["key"])
+    rows_per_task = Counter(joined.select(F.spark_partition_id()).collect())
+    assert len(rows_per_task) >= 4 and max(rows_per_task.values()) < 960 / 3
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed_frame):
