@@ -152,7 +152,8 @@ def tune_boosting(spark: SparkSession, source: str, target: str | None = None, n
     """Search boosting settings for the best ranking of regions in the validation year, and save the best."""
     rows = derive_model_rows(spark, source)
     trials = search_settings(rows, Preprocessing.fit(rows.where(TRAIN)), n_trials=n_trials)
-    write_document(spark, f"{target or scratch_folder(spark, 'tuning')}/best_trial.json", asdict(best_trial(trials)))
+    best, folder = best_trial(trials), target or scratch_folder(spark, "tuning")
+    write_document(spark, f"{folder}/best_trial.json", {"trial": best.number, "settings": asdict(best.model.settings)})
     return trials_frame(spark, trials)
 
 

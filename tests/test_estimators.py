@@ -139,6 +139,13 @@ def test_boosting_survives_losing_its_cached_blocks_after_every_pass(spark, rows
     assert again.to_document() == boosted.to_document()
 
 
+def test_boosting_continues_an_earlier_fit(rows, boosted):
+    candidate = Candidate(replace(TREE_SETTINGS, max_trees=14), 1, first_trees=boosted.trees[:10])
+    (longer,) = fit_boosted_trees(rows, TREE_FEATURES, "corner", "poisson", [candidate], "fold")
+    assert longer.deviances[:10] == boosted.deviances[:10]
+    assert len(longer.trees) == 14 and longer.deviances[-1] < longer.deviances[9]
+
+
 def test_boosting_without_rows_ends_without_trees(rows):
     (model,) = fit_boosted_trees(rows.limit(0), TREE_FEATURES, "corner", "poisson", [Candidate(TREE_SETTINGS, 1)])
     assert (model.trees, model.deviances) == ([], [])

@@ -242,7 +242,7 @@ def test_trials_differ_repeat_and_stay_in_range():
     assert len(set(trials)) == 50 and trials[:5] == propose_settings(5)
     assert all(low <= getattr(one, name) <= high for one in trials for name, (low, high, _) in SEARCH_SPACE.items())
     scores = [(None, 0.1), (-0.5, 0.9), (-0.5, 0.4), (-0.5, 0.4)]
-    assert best_trial([Trial(number, trials[0], 1, *score) for number, score in enumerate(scores, 1)]).number == 3
+    assert best_trial([Trial(number, None, *score) for number, score in enumerate(scores, 1)]).number == 3
 
 
 def test_search_saves_its_best_trial(run, tmp_path):
