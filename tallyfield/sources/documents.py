@@ -15,20 +15,21 @@ from tallyfield.session import concurrently
 MANIFEST = "_manifest.json"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, hidden ones included."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
@@ -37,7 +38,7 @@ def require_replaceable(spark: SparkSession, path: str) -> str:
 
     Spark empties a folder before it overwrites it, so a mistyped target must never get that far.
     """
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     if file_system.exists(location):
         n_all, n_own = (len(file_system.globStatus(location.suffix(names))) for names in ("/*", "/{_*,.*.crc,part-*}"))
         if n_all > n_own or file_system.isFile(location):
@@ -47,7 +48,7 @@ def require_replaceable(spark: SparkSession, path: str) -> str:
 
 def write_document(spark: SparkSession, path: str, content: Any) -> None:
     """Write JSON under a draft name and then rename it, so that a stop never leaves half a document."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
@@ -62,7 +63,7 @@ def write_document(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_document(spark: SparkSession, path: str) -> Any:
     """The content of a JSON document; raises ``FileNotFoundError`` if there is none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)
