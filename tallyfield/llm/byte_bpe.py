@@ -42,7 +42,7 @@ def _newer_characters() -> dict[int, str]:
     pattern, bytes_only = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
     matcher = tiktoken.Encoding("classes", pat_str=pattern, mergeable_ranks=bytes_only, special_tokens={})
     known = set(bytes(matcher.encode_ordinary(everything)).decode())
-    return {ord(character): "\N{REPLACEMENT CHARACTER}" for character in set(regex.findall(pattern, everything)) - known}
+    return dict.fromkeys(map(ord, set(regex.findall(pattern, everything)) - known), "\N{REPLACEMENT CHARACTER}")
 
 
 def cut_at(text: str, boundaries: np.ndarray) -> list[str]:
