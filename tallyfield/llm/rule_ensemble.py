@@ -4,24 +4,28 @@ Every path of a shallow forest over text statistics is a conjunctive rule. A las
 weighs the few that matter, and these compile into one column expression, so scoring is a plain projection.
 """
 
+import logging
 import math
 import re
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from typing import NamedTuple, Self
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfield.functions.expressions import array_of, double
+from tallyfield.functions.expressions import array_of, double, named
 from tallyfield.llm.quality_rules import quality_labels
 from tallyfield.llm.statistics import text_statistics
+from tallyfield.operators.matrices import as_block
 from tallyfield.session import materialize
 from tallyfield.sources.documents import read_document, write_document
 
+log = logging.getLogger(__name__)
+
 STATISTICS = (
     "n_words",
     "mean_word_length",
@@ -35,6 +39,8 @@ STATISTICS = (
     "words_per_line",
 )
 TRAINING_PARTITIONS = 4
+MAX_SWEEPS = 10_000
+TOLERANCE = 1e-7
 
 _BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
@@ -106,6 +112,34 @@ def tree_paths(description: str) -> Iterator[Conjunction]:
         yield tuple(sorted({condition[:2]: condition for condition in path.values()}.values()))
 
 
+def lasso_logistic(holds: np.ndarray, n_rows: np.ndarray, n_good: np.ndarray, penalty: float) -> np.ndarray:
+    """The intercept and rule weights of least mean log loss plus ``penalty`` × the absolute standardised weights.
+
+    A row of ``holds`` says which rules ``n_rows`` documents meet. Coordinate descent sweeps over the rules in use
+    and admits the most wanted other one each time; no step exceeds 1, which guarantees that it descends.
+    """
+    share, good = n_rows / n_rows.sum(), n_good / n_rows.sum()
+    support = share @ holds
+    columns = np.vstack([np.ones(len(holds)), (holds - support).T])
+    penalties = np.append(0, penalty * np.sqrt(np.abs(support * (1 - support))))
+    weights, log_odds = np.zeros(len(columns)), np.zeros(len(holds))
+    for _ in range(MAX_SWEEPS):
+        pull = columns @ (good - share / (1 + np.exp(-log_odds)))
+        violation = np.where(weights, np.abs(pull - penalties * np.sign(weights)), np.abs(pull) - penalties)
+        if violation.max() < TOLERANCE:
+            break
+        for j in np.union1d(np.flatnonzero(weights), violation.round(12).argmax()):
+            chance = 1 / (1 + np.exp(-log_odds))
+            curvature = columns[j] ** 2 @ (share * chance * (1 - chance))
+            free = curvature * weights[j] + columns[j] @ (good - share * chance)
+            step = np.clip((free - np.clip(free, -penalties[j], penalties[j])) / curvature - weights[j], -1, 1)
+            weights[j] += step
+            log_odds += step * columns[j]
+    else:
+        log.warning("the rule weights are not optimal after %d sweeps", MAX_SWEEPS)
+    return np.append(weights[0] - support @ weights[1:], weights[1:])
+
+
 def _training_rows(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """Statistics and label of the labelled documents with the least id hashes, laid out alike on any cluster."""
     present = quality_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -139,12 +173,13 @@ def fit_rule_ensemble(
         labelCol="quality", numTrees=n_trees, maxDepth=max_conditions, maxBins=128, minInstancesPerNode=2, seed=seed
     ).fit(VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(training))
     candidates = sorted({rule for tree in forest.trees for rule in tree_paths(tree.toDebugString)})
+    candidates.sort(key=len)
     if not candidates:
         return constant
 
-    holds = F.expr(array_of(f"double({rule_sql(rule)})" for rule in candidates))
-    lasso = LogisticRegression(labelCol="quality", elasticNetParam=1.0, regParam=penalty).fit(
-        training.select("quality", array_to_vector(holds).alias("features"))
-    )
-    weighted = zip(candidates, lasso.coefficients.toArray().tolist(), strict=True)
-    return RuleEnsemble(lasso.intercept, tuple((rule, weight) for rule, weight in weighted if weight))
+    # The lasso sees the sample only through how often each combination of rules holds.
+    patterns = training.groupBy(*named(holds=array_of(map(rule_sql, candidates))))
+    tallies = patterns.agg(*named(n_rows="count(*)", n_good="sum(quality)")).orderBy("holds").toArrow()
+    holds = as_block(tallies["holds"].combine_chunks())
+    intercept, *weights = lasso_logistic(holds, tallies["n_rows"].to_numpy(), tallies["n_good"].to_numpy(), penalty)
+    return RuleEnsemble(float(intercept), tuple((rule, float(w)) for rule, w in zip(candidates, weights) if w))

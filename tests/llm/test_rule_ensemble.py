@@ -2,10 +2,11 @@ import math
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tallyfield.llm import queries
-from tallyfield.llm.rule_ensemble import Condition, RuleEnsemble, fit_rule_ensemble, tree_paths
+from tallyfield.llm.rule_ensemble import Condition, RuleEnsemble, fit_rule_ensemble, lasso_logistic, tree_paths
 from tallyfield.llm.tables import read_documents, read_labels
 from tallyfield.sources.tables import small_frame
 from tests.llm.support import ODD_ROWS, rows_of, table_rows, words
@@ -41,6 +42,20 @@ def test_every_node_of_a_tree_becomes_a_rule():
     ]
 
 
+def test_the_lasso_is_optimal_and_keeps_only_the_planted_rules():
+    draw = np.random.default_rng(6)
+    holds = draw.random((2_000, 20)) < 0.3
+    holds = np.column_stack([holds, holds[:, 0], ~holds[:, 1], np.ones(2_000, bool)])
+    n_rows = draw.integers(1, 9, 2_000)
+    n_good = draw.binomial(n_rows, 1 / (1 + np.exp(2 * holds[:, 1] - 3 * holds[:, 0])))
+    intercept, *weights = lasso_logistic(holds, n_rows, n_good, penalty=0.02)
+    assert np.sign(weights).tolist() == [1, -1] + [0] * 21
+    errors = (n_good - n_rows / (1 + np.exp(-intercept - holds @ weights))) / n_rows.sum()
+    support = np.average(holds[:, :2], axis=0, weights=n_rows)
+    assert errors.sum() == pytest.approx(0, abs=1e-6)
+    assert errors @ holds[:, :2] == pytest.approx([0.02, -0.02] * np.sqrt(support * (1 - support)), abs=1e-6)
+
+
 def test_a_stored_model_scores_and_filters_odd_rows_by_its_rules(spark, odd_docs, tmp_path):
     rule = (Condition("n_words", ">", 0.5), Condition("n_words", "<=", 100))
     RuleEnsemble(-2.0, ((rule, 3.0),)).save(spark, f"{tmp_path}/model.json")
