@@ -54,8 +54,11 @@ Models = Mapping[Fit, BalancedForest | BoostedTrees]
 
 
 def _steadied(divided: DataFrame) -> DataFrame:
-    """The concentration without its last bits, which vary with the order of summing and could flip a split."""
-    return divided.withColumn("concentration", F.expr("double(float(least(concentration, 1e38)))"))
+    """The concentration to seven significant digits, at any magnitude.
+
+    Its last bits vary with the order of summing, and would let a rerun flip a split.
+    """
+    return divided.withColumn("concentration", F.expr("try_cast(format_string('%.6e', concentration) AS DOUBLE)"))
 
 
 def fit_collapse_models(divided: DataFrame, fits: Sequence[Fit]) -> Models:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyfield.functions.expressions import array_of, double, literal
 from tallyfield.operators.sampling import SEED
-from tallyfield.session import materialize
+from tallyfield.session import materialize, scratch_folder
 from tallyfield.sources.documents import write_document
 
 MAX_PARTITION_ROWS = 200_000
@@ -59,10 +59,20 @@ class BalancedForest:
         return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
     def gain_shares(self) -> dict[str, float]:
-        """Each feature's share of the impurity that splits remove; all 0 without splits."""
-        if self.model is None:
-            return dict.fromkeys(self.features, 0.0)
-        return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
+        """Each feature's share of the weighted impurity that all splits remove; all 0 without splits.
+
+        MLlib's own importances give every tree the same say, so the gains are summed from the saved nodes.
+        """
+        gains = {}
+        if self.model is not None:
+            spark = SparkSession.active()
+            self.model.save(folder := scratch_folder(spark, "forest"))
+            splits = spark.read.parquet(f"{folder}/data").select("nodeData.*").where("leftChild >= 0")
+            # Decimals add up alike in any order.
+            removed = "CAST(gain * aggregate(impurityStats, 0D, (total, weight) -> total + weight) AS DECIMAL(38, 18))"
+            gains = dict(splits.groupBy("split.featureIndex").agg(F.expr(f"sum({removed})")).collect())
+        total = sum(gains.values()) or 1
+        return {name: float(gains.get(index, 0) / total) for index, name in enumerate(self.features)}
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the settings to ``<folder>/model.json`` and the MLlib model to ``<folder>/trees``."""

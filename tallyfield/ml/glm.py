@@ -52,8 +52,9 @@ def fit_count_regression(
     Constant features get the coefficient 0 and collinear ones share their effect.
     """
     # Rows with equal features enter the likelihood only through their number and their mean count.
-    groups = materialize(distinct_rows(rows, [offset, *features], sums={"events": label}))
-    values = ["events / n_rows", f"exp({offset})", *features]
+    shifted = rows.selectExpr("*", f"{offset} AS _offset")
+    groups = materialize(distinct_rows(shifted, ["_offset", *features], sums={"events": label}))
+    values = ["events / n_rows", "exp(_offset)", *features]
     found = moments(groups, values, weight="n_rows")
     mean_count, mean_exposure = found.mean[:2]
     means, scales, varies = found.mean[2:], found.scale[2:], found.varies[2:]

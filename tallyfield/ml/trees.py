@@ -4,6 +4,7 @@ A tree is an array of nodes in level order. A row goes to the node after ``left`
 is at least ``cut``, else to ``left``. A leaf points to itself with a cut that no bin reaches.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,9 @@ NODE = np.dtype(
 NO_CUT = 256
 MIN_HESSIAN = 1e-3
 
+# The occupied (leaf, feature, bin) cells in ascending order, and their sums of gradient, hessian and rows.
+Histogram = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -22,6 +26,7 @@ class TreeSettings:
     Each tree sees ``feature_share`` of the features and ``row_share`` of the rows, the latter drawn anew
     every ``resample_every`` trees (0: all rows). ``l1`` and ``l2`` penalise leaf values. With a ``patience``,
     boosting stops after that many trees without a new lowest held-out deviance and keeps the best ones.
+    Splits are sought between at most ``max_bins`` quantile bins of each feature.
     """
 
     learning_rate: float = 0.1
@@ -37,10 +42,13 @@ class TreeSettings:
     max_trees: int = 300
     patience: int | None = None
     seed: int = 42
+    max_bins: int = 255
 
     def __post_init__(self) -> None:
         if self.max_trees < 1 or self.learning_rate <= 0:
             raise ValueError("boosting needs at least one tree and a positive learning rate")
+        if not 2 <= self.max_bins < NO_CUT:
+            raise ValueError(f"max_bins must be from 2 to {NO_CUT - 1}")
 
 
 def new_leaves(count: int = 1, depth: int = 0) -> np.ndarray:
@@ -60,56 +68,99 @@ def leaf_of(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
     return node
 
 
-def _deepest_level(tree: np.ndarray) -> int:
-    return int(np.searchsorted(tree["depth"], tree["depth"][-1]))
+def _open_leaves(tree: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    """The root of a new tree, or else the deepest leaves that have rows enough for two."""
+    has_enough = (tree["rows"] >= 2 * settings.min_leaf_rows) | (len(tree) == 1)
+    return np.flatnonzero((tree["depth"] == tree["depth"][-1]) & has_enough)
+
+
+def _occupied(cells: np.ndarray, stats: np.ndarray) -> Histogram:
+    sums = [np.bincount(cells, own) for own in stats]
+    occupied = np.flatnonzero(sums[2] > 0)
+    return occupied.astype(np.int32), np.array([own.take(occupied) for own in sums], float)
 
 
 def level_histogram(
-    tree: np.ndarray, bins: np.ndarray, stats: np.ndarray, sampled: np.ndarray, features: np.ndarray, n_bins: np.ndarray
-) -> np.ndarray:
-    """Sums of ``stats`` (gradient, hessian, rows) per deepest leaf and bin, the features' bins end to end."""
-    first, sizes = _deepest_level(tree), n_bins[features]
-    shape = (len(tree) - first, int(sizes.sum()))
-    slot = leaf_of(tree, bins) - first
-    rows = np.flatnonzero(sampled & (slot >= 0))
-    cells = (bins.take(rows, axis=0).T[features] + (sizes.cumsum() - sizes)[:, None] + slot[rows] * shape[1]).ravel()
-    weights = stats.take(rows, axis=1).repeat(len(features), axis=0).reshape(len(stats), len(cells))
-    return np.array([np.bincount(cells, own, shape[0] * shape[1]) for own in weights], float).reshape(-1, *shape)
-
-
-def shrink(gradient: np.ndarray, l1: float) -> np.ndarray:
+    tree: np.ndarray,
+    bins: np.ndarray,
+    stats: np.ndarray,
+    sampled: np.ndarray,
+    features: np.ndarray,
+    n_bins: np.ndarray,
+    settings: TreeSettings,
+) -> Histogram:
+    """Sums of ``stats`` (gradient, hessian, rows) per open leaf and bin, the features' bins end to end."""
+    leaves, sizes = _open_leaves(tree, settings), n_bins[features]
+    first_cell = np.full(len(tree), -1)
+    first_cell[leaves] = np.arange(len(leaves)) * sizes.sum()
+    first_cell = first_cell.take(leaf_of(tree, bins))
+    rows = np.flatnonzero(sampled & (first_cell >= 0))
+    cells = bins.take(rows, axis=0).T[features] + (sizes.cumsum() - sizes)[:, None] + first_cell.take(rows)
+    return _occupied(cells.ravel(), np.tile(stats.take(rows, axis=1), len(features)))
+
+
+def add_histograms(left: Histogram, right: Histogram) -> Histogram:
+    """The histogram of two sets of rows taken together."""
+    return _occupied(np.concatenate([left[0], right[0]]), np.concatenate([left[1], right[1]], axis=1))
+
+
+def _shrink(gradient: np.ndarray, l1: float) -> np.ndarray:
     """A gradient sum moved towards zero by the L1 penalty."""
     return gradient - np.minimum(np.maximum(gradient, -l1), l1)
 
 
 def split_level(
-    tree: np.ndarray, histogram: np.ndarray, features: np.ndarray, n_bins: np.ndarray, settings: TreeSettings
+    tree: np.ndarray,
+    histogram: Histogram,
+    features: np.ndarray,
+    n_bins: np.ndarray,
+    settings: TreeSettings,
+    leaf_step: Callable[[np.ndarray], np.ndarray],
 ) -> tuple[np.ndarray, bool]:
-    """The tree one level deeper, best splits first while leaves are left, and whether it may grow further."""
-    sizes = n_bins[features]
-    owner = np.repeat(np.arange(len(features)), sizes)
-    # Every feature's bins add up to the leaf's totals, so one running sum serves them all.
-    whole = histogram[:, :, : sizes[0]].sum(axis=2, keepdims=True)
-    low = histogram.cumsum(axis=2) - owner * whole
-    high = whole - low
+    """The tree one level deeper, best splits first while leaves are left, and whether it may grow further.
+
+    New leaves get their value and, as ``rows``, their number of sampled rows.
+    """
+
+    def newton(side: np.ndarray) -> np.ndarray:
+        return _shrink(side[0], settings.l1) / (np.maximum(side[1], MIN_HESSIAN) + settings.l2)
 
     def score(side: np.ndarray) -> np.ndarray:
-        return shrink(side[0], settings.l1) ** 2 / (np.maximum(side[1], MIN_HESSIAN) + settings.l2)
+        return _shrink(side[0], settings.l1) ** 2 / (np.maximum(side[1], MIN_HESSIAN) + settings.l2)
+
+    (cells, sums), sizes = histogram, n_bins[features]
+    if not len(cells):
+        return tree, False
+    slot, position = np.divmod(cells, sizes.sum())
+    owner = np.repeat(np.arange(len(features)), sizes).take(position)
+    # Every feature's bins add up to the leaf's totals, so one running sum serves them all.
+    starts = np.flatnonzero(np.diff(slot, prepend=-1))
+    totals = np.add.reduceat(sums, starts, axis=1) / len(features)
+    earlier = (totals.cumsum(axis=1) - totals) * len(features)
+    whole = totals.take(slot, axis=1)
+    low = sums.cumsum(axis=1) - earlier.take(slot, axis=1) - owner * whole
+    high = whole - low
 
     smaller = np.minimum(low[1:], high[1:])
     allowed = (smaller[0] >= MIN_HESSIAN) & (smaller[1] >= settings.min_leaf_rows)
-    gains = (score(low) + score(high) - score(whole)) * allowed
-    best, gain = gains.argmax(axis=1), gains.max(axis=1)
+    gains = (score(low) + score(high) - score(totals).take(slot)) * allowed
+    gain = np.maximum.reduceat(gains, starts)
     spare_leaves = settings.max_leaves - (len(tree) + 1) // 2
     chosen = np.argsort(-gain, kind="stable")[:spare_leaves]
     chosen = np.sort(chosen[gain[chosen] > max(settings.min_gain, 1e-9)])
+    peaks = np.flatnonzero(gains == gain.take(slot))
+    best = peaks[np.searchsorted(peaks, starts[chosen])]
 
     depth = tree["depth"][-1] + 1
     grown = new_leaves(len(tree) + 2 * len(chosen), depth)
     grown[: len(tree)] = tree
-    parents, position = _deepest_level(tree) + chosen, owner[best[chosen]]
-    grown["feature"][parents] = features[position]
-    grown["cut"][parents] = best[chosen] - (np.cumsum(sizes) - sizes)[position] + 1
+    parents = _open_leaves(tree, settings)[chosen]
+    grown["feature"][parents] = features[owner[best]]
+    grown["cut"][parents] = position[best] - (np.cumsum(sizes) - sizes)[owner[best]] + 1
     grown["left"][parents] = len(tree) + 2 * np.arange(len(chosen))
-    grown["gain"][parents] = gain[chosen]
-    return grown, bool(0 < len(chosen) < spare_leaves and depth < settings.max_depth)
+    grown["gain"][parents], grown["value"][parents] = gain[chosen], 0
+    sides = totals if len(grown) == 1 else np.stack([low[:, best], high[:, best]], axis=2).reshape(3, -1)
+    leaves = grown[len(grown) - sides.shape[1] :]
+    leaves["value"], leaves["rows"] = settings.learning_rate * leaf_step(newton(sides)), sides[2]
+    has_room = 0 < len(chosen) < spare_leaves and depth < settings.max_depth
+    return grown, bool(has_room and len(_open_leaves(grown, settings)))

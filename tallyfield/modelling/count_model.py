@@ -17,6 +17,7 @@ NEGBIN, POISSON, BOOSTED = "glm_negbin", "glm_poisson", "boost_poisson"
 DISPERSION = {NEGBIN: 1.0, POISSON: 0.0}
 
 FINAL_STOPPING = {"max_trees": 300, "patience": 25}
+DEFAULT_TREES = TreeSettings(**FINAL_STOPPING)
 
 MODEL_FILE, RESIDUALS = "model.json", "residuals"
 
@@ -60,11 +61,12 @@ def fit_regression(
     family: str = NEGBIN,
     preprocessing: Preprocessing | None = None,
     features: Sequence[str] | None = None,
+    offset: str = "log_exposure",
 ) -> CountModel:
-    """Fit a regression with the exposure as offset, by default on all features of a preprocessing of its own."""
+    """Fit a regression with the SQL ``offset``, by default on all features of a preprocessing of its own."""
     preprocessing = preprocessing or Preprocessing.fit(train)
     features = preprocessing.features if features is None else features
-    fitted = fit_count_regression(preprocessing.apply(train), features, "cases", "log_exposure", DISPERSION[family])
+    fitted = fit_count_regression(preprocessing.apply(train), features, "cases", offset, DISPERSION[family])
     return CountModel(family, preprocessing, fitted)
 
 
@@ -73,14 +75,13 @@ def fit_boosted(
     preprocessing: Preprocessing,
     settings: Sequence[TreeSettings],
     features: Sequence[str] | None = None,
-    resume: BoostedTrees | None = None,
 ) -> list[CountModel]:
     """Fit Poisson trees for each of ``settings`` on the train rows, stopping on the validation rows.
 
-    Trees have no offset, so the log exposure is one more feature. With ``resume``, that model is grown further.
+    Trees have no offset, so the log exposure is one more feature.
     """
     features = [*(preprocessing.features if features is None else features), "log_exposure"]
-    candidates = [Candidate(one, held_out=1, first_trees=resume.trees if resume else ()) for one in settings]
+    candidates = [Candidate(one, held_out=1) for one in settings]
     known = preprocessing.apply(rows.where(KNOWN))
     fitted = fit_boosted_trees(known, features, "cases", "poisson", candidates, fold=f"int({VALIDATION})")
     return [CountModel(BOOSTED, preprocessing, trees) for trees in fitted]

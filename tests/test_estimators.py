@@ -103,6 +103,13 @@ def test_lasso_is_optimal_and_its_held_out_error_matches_mllib(rows, table):
     assert lasso.held_out_errors[15] == pytest.approx(np.mean([one.meanSquaredError for one in errors]), rel=0.005)
 
 
+def test_a_lasso_that_runs_out_of_sweeps_says_so(rows, monkeypatch, caplog):
+    assert fit_lasso(rows, ["a", "b"], "level", ["id"]).converged
+    monkeypatch.setattr("tallyfield.ml.lasso.MAX_SWEEPS", 1)
+    assert not fit_lasso(rows, ["a", "b"], "level", ["id"]).converged
+    assert "not optimal" in caplog.text
+
+
 def test_boosting_learns_an_interaction_within_its_limits(boosted, table):
     train, held_out = table[table.fold == 0], table[table.fold == 1]
     reached = deviance(held_out.corner, boosted.predict(held_out[TREE_FEATURES].to_numpy()))
@@ -118,7 +125,9 @@ def test_boosting_learns_an_interaction_within_its_limits(boosted, table):
 
 
 def test_trees_do_not_depend_on_blocks_or_fellow_models(rows, boosted, monkeypatch):
-    monkeypatch.setattr(boosting, "MAX_BLOCK_ROWS", 1000)
+    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 1000)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 400)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 13)
     candidates = [Candidate(replace(TREE_SETTINGS, learning_rate=1.0, patience=3), 1), Candidate(TREE_SETTINGS, 1)]
     hasty, same = fit_boosted_trees(rows.repartition(5), TREE_FEATURES, "corner", "poisson", candidates, "fold")
     assert same.to_document() == boosted.to_document()
@@ -139,11 +148,48 @@ def test_boosting_survives_losing_its_cached_blocks_after_every_pass(spark, rows
     assert again.to_document() == boosted.to_document()
 
 
-def test_boosting_continues_an_earlier_fit(rows, boosted):
-    candidate = Candidate(replace(TREE_SETTINGS, max_trees=14), 1, first_trees=boosted.trees[:10])
-    (longer,) = fit_boosted_trees(rows, TREE_FEATURES, "corner", "poisson", [candidate], "fold")
-    assert longer.deviances[:10] == boosted.deviances[:10]
-    assert len(longer.trees) == 14 and longer.deviances[-1] < longer.deviances[9]
+def sequential_boosting(bins, counts, settings):
+    """Poisson boosting in the plainest way: one tree after another, trying every split of every node."""
+
+    def fit(members, mean, depth):
+        def score(side):
+            return (counts - mean)[side].sum() ** 2 / (mean[side].sum() + settings.l2)
+
+        lows = (members & (column <= cut) for column in bins.T for cut in np.unique(column[members]))
+        allowed = [low for low in lows if min(low.sum(), (members ^ low).sum()) >= settings.min_leaf_rows]
+        low = max(allowed, key=lambda side: score(side) + score(members ^ side), default=None) if depth else None
+        if low is not None and score(low) + score(members ^ low) > score(members):
+            return fit(low, mean, depth - 1) + fit(members ^ low, mean, depth - 1)
+        return members * np.log1p((counts - mean)[members].sum() / (mean[members].sum() + settings.l2))
+
+    mean = np.full(len(counts), counts.mean())
+    for _ in range(settings.max_trees):
+        mean = mean * np.exp(settings.learning_rate * fit(np.ones(len(counts), bool), mean, settings.max_depth))
+    return mean
+
+
+def test_every_tree_is_grown_from_the_gradients_of_all_before_it(rows, table):
+    plain = TreeSettings(max_depth=3, feature_share=1, l1=0, max_trees=25, max_bins=32)
+    candidates = [Candidate(replace(plain, learning_rate=rate)) for rate in (0.01, 0.1)]
+    values = table[TREE_FEATURES].to_numpy()
+    for model in fit_boosted_trees(rows, TREE_FEATURES, "corner", "poisson", candidates):
+        assert list(map(len, model.edges)) == [31, 31, 31, 0]
+        expected = sequential_boosting(to_bins(values, model.edges), table.corner.to_numpy(), model.settings)
+        np.testing.assert_allclose(model.predict(values), expected, rtol=1e-5)
+
+
+def test_a_task_sends_one_sum_per_model_however_many_blocks_it_has(rows, monkeypatch):
+    reduce_by_key, shuffled = RDD.reduceByKey, set()
+
+    def counting(sums, *arguments):
+        shuffled.add(sums.count())
+        return reduce_by_key(sums, *arguments)
+
+    monkeypatch.setattr(RDD, "reduceByKey", counting)
+    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 1500)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 100)
+    fit_boosted_trees(rows, TREE_FEATURES, "corner", "poisson", [Candidate(TreeSettings(max_trees=1, max_depth=2))])
+    assert shuffled == {2}
 
 
 def test_boosting_without_rows_ends_without_trees(rows):
@@ -151,12 +197,13 @@ def test_boosting_without_rows_ends_without_trees(rows):
     assert (model.trees, model.deviances) == ([], [])
 
 
-def test_held_out_labels_shape_no_tree(rows, boosted):
-    changed = rows.selectExpr(*TREE_FEATURES, "fold", "IF(fold = 1, 50, corner) AS corner")
-    candidate = Candidate(replace(TREE_SETTINGS, max_trees=2, patience=None), 1)
-    (model,) = fit_boosted_trees(changed, TREE_FEATURES, "corner", "poisson", [candidate], "fold")
+def test_held_out_labels_shape_no_tree_even_when_other_folds_learn_from_them(rows, boosted):
+    changed = rows.selectExpr(*TREE_FEATURES, "fold", "IF(fold = 1 AND a < 0, 50, corner) AS corner")
+    candidates = [Candidate(replace(TREE_SETTINGS, max_trees=2, patience=None), fold) for fold in (1, 0, -1)]
+    model, *others = fit_boosted_trees(changed, TREE_FEATURES, "corner", "poisson", candidates, "fold")
     assert (model.edges, model.base) == (boosted.edges, boosted.base)
     assert model.to_document()["trees"] == boosted.to_document()["trees"][:2]
+    assert all(other.edges != model.edges for other in others)
 
 
 def test_a_stored_booster_predicts_the_same_on_spark(rows, table, boosted):
@@ -201,6 +248,19 @@ def test_balanced_classifiers_find_the_rare_class(rows):
         assert (result.p[result.rare == 1] >= 0.5).mean() > 0.85
 
 
+def test_forest_shares_follow_from_the_impurities_of_its_saved_nodes(spark, rows, tmp_path):
+    forest = fit_balanced_forest(fixed_layout(rows, ["id"]), TREE_FEATURES, "rare", numTrees=5)
+    forest.save(spark, str(tmp_path))
+    nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{tmp_path}/trees/data").collect()}
+    impurity = {key: 2 * np.prod(node.impurityStats) / sum(node.impurityStats) for key, node in nodes.items()}
+    removed = np.zeros(len(TREE_FEATURES))
+    for (tree, number), node in nodes.items():
+        if node.leftChild >= 0:
+            below = impurity[tree, node.leftChild] + impurity[tree, node.rightChild]
+            removed[node.split.featureIndex] += impurity[tree, number] - below
+    assert list(forest.gain_shares().values()) == pytest.approx(removed / removed.sum(), abs=1e-9)
+
+
 def test_a_single_class_is_predicted_with_certainty(rows):
     for label in (0, 1):
         train = rows.where(f"rare = {label}")
