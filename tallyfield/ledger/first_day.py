@@ -1,7 +1,6 @@
 """Each pool as it stood about a day after its first snapshot. Nothing at or after its cutoff is seen."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyfield.functions.expressions import literal, named, one_of
 from tallyfield.functions.numbers import total
@@ -16,6 +15,7 @@ from tallyfield.ledger.tables import (
     once,
     with_token_creation,
 )
+from tallyfield.operators.intervals import spans_around, spans_within
 from tallyfield.operators.joins import lookup
 from tallyfield.operators.ordered import next_marks
 from tallyfield.session import concurrently, materialize
@@ -23,6 +23,7 @@ from tallyfield.session import concurrently, materialize
 BLOCKS_PER_DAY = 6646
 
 _TOKEN_CUTOFF = ["token_address", "cutoff_block"]
+_PLACED_CUTOFF = [*_TOKEN_CUTOFF, "earliest", "latest"]
 _TOKEN_TOTALS = ("n_transfers", "n_addresses", "issued", "destroyed", "squared_balances")
 
 
@@ -50,41 +51,43 @@ def early_pool_state(cutoffs: DataFrame, events: DataFrame) -> DataFrame:
     return pools.selectExpr("pair_address", "syncs AS n_syncs", *(f"last.{name}" for name in shown), "mints", "burns")
 
 
-def _early_transfers(marks: DataFrame, transfers: DataFrame) -> DataFrame:
+def _early_transfers(marks: DataFrame, ranges: DataFrame, transfers: DataFrame) -> DataFrame:
     """Each transfer once, with the first ``cutoff_block`` of its token that it precedes."""
-    spans = materialize(
-        marks.groupBy("token_address").agg(*named(earliest="min(cutoff_block)", latest="max(cutoff_block)"))
-    )
     needed = transfers.selectExpr(*LOG_POSITION, "token_address", "from_address", "to_address", TRANSFER_VALUE)
-    placed = lookup(needed, spans, ["token_address"])
-    early = placed.where("block_number < earliest").selectExpr(*needed.columns, "earliest AS cutoff_block")
-    if not spans.where("earliest < latest").isEmpty():
-        between = placed.where("block_number >= earliest AND block_number < latest").select(*needed.columns)
+    placed = lookup(needed, ranges, ["token_address"])
+    early = placed.where("block_number < earliest").selectExpr("*", "earliest AS cutoff_block")
+    if not ranges.where("earliest < latest").isEmpty():
+        between = placed.where("block_number >= earliest AND block_number < latest")
         matches = next_marks(between, marks, ["token_address"], "block_number", "cutoff_block")
         early = early.unionByName(lookup(between, matches, ["token_address", "block_number"]))
     return early.distinct()
 
 
-def _changes_by_address(early: DataFrame) -> DataFrame:
-    """What each address adds to the ``_TOKEN_TOTALS`` between one cutoff of its token and the next."""
+def _address_states(early: DataFrame) -> DataFrame:
+    """Each address's share of the ``_TOKEN_TOTALS``, and the ``span`` of cutoffs through which that share holds."""
     moved = "IF(from_address = to_address, 0D, value)"
     both_sides = f"stack(2, from_address, 1, {moved}, 0D, to_address, 0, 0D, {moved})"
     flows = (
-        early.selectExpr(*_TOKEN_CUTOFF, f"{both_sides} AS (address, n_sent, sent, received)")
-        .groupBy(*_TOKEN_CUTOFF, "address")
+        early.selectExpr(*_PLACED_CUTOFF, f"{both_sides} AS (address, n_sent, sent, received)")
+        .groupBy(*_PLACED_CUTOFF, "address")
         .agg(*named(n_sent="sum(n_sent)", sent="sum(sent)", received="sum(received)"))
     )
-    history = Window.partitionBy("token_address", "address").orderBy("cutoff_block")
-    balance_before = F.expr("sum(received - sent)").over(history.rowsBetween(Window.unboundedPreceding, -1))
-    growth = "pow(coalesce(before, 0) + (received - sent), 2) - pow(coalesce(before, 0), 2)"
-    return flows.withColumn("before", balance_before).select(
-        *_TOKEN_CUTOFF,
+    history = "OVER (PARTITION BY token_address, address ORDER BY cutoff_block)"
+    states = flows.select(
+        *_PLACED_CUTOFF,
+        "address",
+        *named(**{name: f"sum({name}) {history}" for name in ("n_sent", "sent", "received")}),
+        *named(next_change=f"coalesce(lead(cutoff_block) {history}, latest + 1)"),
+    )
+    return states.select(
+        "token_address",
         *named(
+            span=f"explode({spans_within('cutoff_block - earliest', 'next_change - earliest')})",
             n_transfers="n_sent",
-            n_addresses="int(before IS NULL)",
+            n_addresses="1",
             issued=f"IF(address = {literal(ZERO_ADDRESS)}, sent, 0)",
             destroyed=f"IF(address = {literal(ZERO_ADDRESS)}, received, 0)",
-            squared_balances=f"IF({one_of('address', [ZERO_ADDRESS, DEAD_ADDRESS])}, 0, {growth})",
+            squared_balances=f"IF({one_of('address', [ZERO_ADDRESS, DEAD_ADDRESS])}, 0, pow(received - sent, 2))",
         ),
     )
 
@@ -94,18 +97,20 @@ def early_token_state(cutoffs: DataFrame, transfers: DataFrame) -> DataFrame:
 
     The concentration is the Herfindahl index of the balances, without the zero and dead addresses; 1 without
     a supply. Many pools may trade one token, each with its own cutoff. Transfers are not joined to each of
-    them: they count once, towards the next cutoff, and later cutoffs inherit running totals. The windows
-    for that hold at most one row per block, however many transfers and pools there are.
+    them: a balance is booked on the few spans of blocks through which it holds, and a cutoff adds up the spans
+    around it. No square is ever subtracted, so a huge balance that is gone cannot drown the small ones that
+    remain. The windows hold at most one row per block, however many transfers and pools there are.
     """
-    marks = cutoffs.select(*_TOKEN_CUTOFF)
-    changes = (
-        _changes_by_address(_early_transfers(marks, transfers))
-        .unionByName(marks, allowMissingColumns=True)
-        .groupBy(*_TOKEN_CUTOFF)
-        .agg(*named(**{name: total(name) for name in _TOKEN_TOTALS}))
+    marks = cutoffs.select(*_TOKEN_CUTOFF).distinct()
+    ranges = materialize(
+        marks.groupBy("token_address").agg(*named(earliest="min(cutoff_block)", latest="max(cutoff_block)"))
     )
-    so_far = {name: f"sum({name}) OVER (PARTITION BY token_address ORDER BY cutoff_block)" for name in _TOKEN_TOTALS}
-    return changes.select(*_TOKEN_CUTOFF, *named(**so_far)).selectExpr(
+    totals = named(**{name: total(name) for name in _TOKEN_TOTALS})
+    booked = _address_states(_early_transfers(marks, ranges, transfers)).groupBy("token_address", "span").agg(*totals)
+    around = named(span=f"explode({spans_around('cutoff_block - earliest', 'latest + 1 - earliest')})")
+    wanted = marks.join(ranges, "token_address").select(*_TOKEN_CUTOFF, *around)
+    states = wanted.join(booked, ["token_address", "span"], "left").groupBy(*_TOKEN_CUTOFF).agg(*totals)
+    return states.selectExpr(
         *_TOKEN_CUTOFF,
         "n_transfers",
         "n_addresses",
