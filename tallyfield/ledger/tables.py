@@ -5,12 +5,14 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfield.functions.expressions import literal, named
 from tallyfield.functions.numbers import finite
 from tallyfield.operators.joins import lookup
 from tallyfield.operators.ranking import first_per_key
-from tallyfield.session import concurrently
+from tallyfield.session import concurrently, scratch_folder
+from tallyfield.sources.documents import escape_glob, matching_paths, write_document
 from tallyfield.sources.json_files import read_json
 from tallyfield.sources.parquet import write_table
 from tallyfield.sources.tables import SCHEMAS, read_table
@@ -31,6 +33,16 @@ TRANSFER_VALUE = f"coalesce({finite('value')}, 0) AS value"
 # The array in a payload that holds each table.
 PAYLOAD_ARRAYS = {"pools": "pools", "tokens": "metadata", "pool_events": "events", "transfers": "transfers"}
 
+# The columns in which only copies of a row agree.
+ROW_KEYS = {
+    "pools": ("pair_address", "batch_no"),
+    "tokens": ("token_address",),
+    "pool_events": LOG_POSITION,
+    "transfers": LOG_POSITION,
+}
+
+_COMMITTED, _PAYLOAD_LIST = "committed.json", "payloads.parquet"
+
 
 class Ledger(NamedTuple):
     """The ledger tables. They may hold repeated rows; every job takes care of that itself."""
@@ -43,7 +55,18 @@ class Ledger(NamedTuple):
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> "Ledger":
         """The tables of a source folder, or of a folder that :func:`merge_payloads` wrote."""
-        return cls(*(read_table(spark, source, name) for name in cls._fields))
+        if not (loads := _committed_loads(spark, source)):
+            return cls(*(read_table(spark, source, name) for name in cls._fields))
+        pools, *others = (_read_loads(spark, loads, name) for name in cls._fields)
+        return cls(kept_pools(pools), *others)
+
+
+def _committed_loads(spark: SparkSession, folder: str) -> list[str]:
+    return [path.rpartition("/")[0] for path in matching_paths(spark, f"{folder}/loads/*/{_COMMITTED}")]
+
+
+def _read_loads(spark: SparkSession, loads: Sequence[str], table: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).parquet(*(f"{load}/{table}.parquet" for load in loads))
 
 
 def kept_pools(pools: DataFrame) -> DataFrame:
@@ -63,20 +86,47 @@ def with_token_creation(pools: DataFrame, tokens: DataFrame) -> DataFrame:
     return lookup(pools.select("*", *token), creations, ["lower_address"], "left").drop("lower_address")
 
 
+def _unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` that are not stored yet. Of a log, only the blocks that they span are read."""
+    if keys == LOG_POSITION:
+        low, high = rows.selectExpr("min(block_number)", "max(block_number)").first()
+        stored = stored.where(F.col("block_number").between(F.lit(low), F.lit(high)))
+    return rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
+
+
 def merge_payloads(spark: SparkSession, payloads: str, target: str, multi_line: bool = False) -> Ledger:
-    """Split a folder of nested JSON payloads into the four tables, without repeats, and store them.
+    """Add a folder of nested JSON payloads to the four tables stored at ``target``, without repeats.
 
-    Events and transfers of unknown pools stay. Each table is read with a schema of its own array only, so the
-    parser skips the rest. A payload that is delivered or loaded again changes nothing.
+    Each load is a folder of its own with just the rows that earlier loads lack, and counts once its last step has
+    committed it. Payload files that were loaded before are not opened, and new ones are parsed once. Events and
+    transfers of unknown pools stay. A payload that is delivered or loaded again changes nothing.
     """
+    loads = _committed_loads(spark, target)
+    load = f"{target}/loads/{len(loads):06d}"
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(payloads)
+    files = listing.select("path", "length", "modificationTime")
+    if loads:
+        files = files.subtract(spark.read.parquet(*(f"{earlier}/{_PAYLOAD_LIST}" for earlier in loads)))
+        if files.isEmpty():
+            return Ledger.read(spark, target)
+
+    paths = [escape_glob(row.path) for row in write_table(files, f"{load}/{_PAYLOAD_LIST}").collect()]
+    schema = ", ".join(f"{array} ARRAY<STRUCT<{SCHEMAS[table]}>>" for table, array in PAYLOAD_ARRAYS.items())
+    # The arrays are zipped into rows of one element each, so that no stored row grows with its payload.
+    flat = read_json(spark, paths or payloads, schema, multi_line).selectExpr(
+        f"inline(arrays_zip({', '.join(f'coalesce({array}, array())' for array in PAYLOAD_ARRAYS.values())}))"
+    )
+    parsed = write_table(flat.toDF(*PAYLOAD_ARRAYS), scratch_folder(spark, "payloads"))
 
-    def merge(table: str) -> DataFrame:
-        array = PAYLOAD_ARRAYS[table]
-        nested = read_json(spark, payloads, f"{array} ARRAY<STRUCT<{SCHEMAS[table]}>>", multi_line)
-        rows = nested.selectExpr(f"inline({array})")
-        return write_table(kept_pools(rows) if table == "pools" else rows.distinct(), f"{target}/{table}.parquet")
+    def merge(table: str) -> None:
+        rows = parsed.where(f"{table} IS NOT NULL").select(f"{table}.*")
+        if loads:
+            rows = _unseen(rows, _read_loads(spark, loads, table), ROW_KEYS[table])
+        write_table(kept_pools(rows) if table == "pools" else rows.distinct(), f"{load}/{table}.parquet")
 
-    return Ledger(*concurrently(spark, [partial(merge, table) for table in Ledger._fields]))
+    concurrently(spark, [partial(merge, table) for table in Ledger._fields])
+    write_document(spark, f"{load}/{_COMMITTED}", {"n_payload_files": len(paths)})
+    return Ledger.read(spark, target)
 
 
 def pool_overview(merged: Ledger) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small JSON documents (manifests, reports, model parameters) on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
@@ -33,6 +34,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def escape_glob(path: str) -> str:
+    """``path`` as a pattern that matches only itself; Spark reads every path as a pattern."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file directly in a folder by its name, hidden ones included."""
+    file_system, location = hadoop_path(spark, folder)
+    return {entry.getPath().getName(): entry.getLen() for entry in file_system.listStatus(location) if entry.isFile()}
+
+
 def require_replaceable(spark: SparkSession, path: str) -> str:
     """``path``, after checking that it holds nothing but an earlier Spark output.
 

@@ -1,7 +1,10 @@
 import json
 import math
+import os
 import random
+from collections import Counter
 from datetime import UTC, datetime
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -10,9 +13,11 @@ import pytest
 from tallyfield.ledger import duckdb_sql, queries
 from tallyfield.ledger.collapse_models import NO_FOLD
 from tallyfield.ledger.dataset import labelled_pools
+from tallyfield.ledger.first_day import early_token_state
 from tallyfield.ledger.tables import BASE_COIN, DEAD_ADDRESS, ZERO_ADDRESS, Ledger
 from tallyfield.sources.csv_files import write_csv
-from tests.support import assert_same_table, by_key, raw_table, roc_area, run_sql
+from tallyfield.sources.tables import small_frame
+from tests.support import assert_same_table, by_key, data_folder, raw_table, roc_area, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +84,66 @@ def test_pools_that_share_a_token_each_see_their_own_first_day(spark, tangled, a
     assert_same_table(job(spark, tangled).toArrow(), run_sql(sql, tangled))
 
 
+def concentrations(spark, moves, cutoffs):
+    """The concentration of one token at each cutoff, after transfers of (sender, receiver, value), one per block."""
+    columns = ("block_number", "from_address", "to_address", "value")
+    rows = [{"token_address": "0xt", **dict(zip(columns, (block, *move)))} for block, move in enumerate(moves)]
+    marks = small_frame(spark, [("0xt", cutoff) for cutoff in cutoffs], "token_address STRING, cutoff_block BIGINT")
+    state = early_token_state(marks, raw_table(spark, "transfers", rows))
+    return [row.concentration for row in state.orderBy("cutoff_block").collect()]
+
+
+def test_a_burnt_fortune_leaves_no_trace_in_a_later_concentration(spark):
+    moves = [(ZERO_ADDRESS, "0xa", 1e12), ("0xa", ZERO_ADDRESS, 1e12 - 1000)]
+    assert concentrations(spark, moves, [1, 2]) == [1, 1]
+
+
+def test_concentrations_match_exact_arithmetic_from_dust_to_fortunes(spark):
+    draw, moves = random.Random(11), []
+    for whale in range(12):
+        fortune = 10 ** draw.uniform(12, 18)
+        dust = [(draw.choice([ZERO_ADDRESS, "0xa"]), draw.choice("bcd"), 10 ** draw.uniform(-3, 0)) for _ in range(3)]
+        moves += [(ZERO_ADDRESS, "0xa", 1e-3), (DEAD_ADDRESS, f"0x{whale}", fortune), *dust]
+        moves.append((f"0x{whale}", DEAD_ADDRESS, fortune))
+    balances, expected = Counter(), []
+    for sender, receiver, value in moves:
+        balances.update({sender: -Fraction(value), receiver: Fraction(value)})
+        held = [balance for address, balance in balances.items() if address not in (ZERO_ADDRESS, DEAD_ADDRESS)]
+        expected.append(float(sum((balance / balances[ZERO_ADDRESS]) ** 2 for balance in held)))
+    assert concentrations(spark, moves, range(1, len(moves) + 1)) == pytest.approx(expected, rel=1e-9)
+
+
+def test_loading_one_month_keeps_the_others_without_parsing_them_again(spark, tmp_path, monkeypatch):
+    def deliver(folder, month):
+        pool = {"pair_address": f"0x{month}", "batch_no": month, "token0": "", "token_address": "0xt"}
+        transfer = {"token_address": "0xt", "block_number": month, "log_index": 0}
+        (tmp_path / folder).mkdir(exist_ok=True)
+        payload = tmp_path / folder / f"month [{month}].json"
+        payload.write_text(json.dumps({"pools": [pool, pool | {"pair_address": "0xall"}], "transfers": [transfer]}))
+        return payload
+
+    def load(folder):
+        pools = queries.consolidate_ledger_batches(spark, f"{tmp_path}/{folder}", f"{tmp_path}/merged")
+        return sorted(pools.select("pair_address", "batch_no", "n_transfers").collect())
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    loaded = deliver("inbox", 2)
+    load("inbox")
+    # The loaded file is garbled on purpose, keeping its size and time, so that parsing it again would fail.
+    stamp = loaded.stat()
+    loaded.write_text("?" * stamp.st_size)
+    os.utime(loaded, ns=(stamp.st_atime_ns, stamp.st_mtime_ns))
+    deliver("inbox", 1)
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr("tallyfield.ledger.tables.write_document", stop)
+        load("inbox")
+    assert Ledger.read(spark, f"{tmp_path}/merged").transfers.count() == 1
+    deliver("again", 2)
+    assert load("inbox") == load("inbox") == load("again") == [("0x1", 1, 2), ("0x2", 2, 2), ("0xall", 1, 2)]
+
+
 def test_payloads_merge_without_repeats_however_often_they_come(spark, tmp_path):
     pool = {"pair_address": "0xp", "batch_no": 1, "token0": BASE_COIN, "token_address": "0xT", "estrato": "bajo"}
     event = {"pair_address": "0xp", "block_number": 5, "log_index": 0, "block_timestamp": "2020-06-11T00:00:00.000001Z"}
@@ -140,6 +205,15 @@ def test_sampled_transfers_are_whole_distinct_rows(spark, source):
     assert sample.count() == sample.intersect(Ledger.read(spark, source).transfers).count() == 500
 
 
+def test_the_default_sample_keeps_the_shares_of_tokens_and_months(spark):
+    source = data_folder("sf0.1")
+    sample, whole = queries.transfer_sample(spark, source).toPandas(), pd.read_parquet(f"{source}/transfers.parquet")
+    assert len(sample.drop_duplicates()) == 50_000
+    for group in (lambda rows: rows.token_address, lambda rows: rows.block_timestamp.dt.strftime("%Y-%m")):
+        drawn, true = (group(rows).value_counts(normalize=True) for rows in (sample, whole.drop_duplicates()))
+        assert drawn.sub(true, fill_value=0).abs().max() < 0.015
+
+
 def test_class_ratio_describes_the_training_pools(run):
     pools = run(queries.stratified_split)
     sizes = pools[pools.split == "train"].label.value_counts()
