@@ -47,7 +47,7 @@ def category_balance(pools: DataFrame, events: DataFrame) -> DataFrame:
     return value_shares(values, "subject", "value")
 
 
-def profile_exports(spark: SparkSession, exports: str, report: str) -> DataFrame:
+def profile_exports(spark: SparkSession, exports: str, report: str, multi_line: bool | None = None) -> DataFrame:
     """Profile every column of the CSV exports in ``<exports>/<table>`` and return the profile.
 
     Types are inferred, except that addresses and hashes stay text even where they happen to look like
@@ -56,7 +56,7 @@ def profile_exports(spark: SparkSession, exports: str, report: str) -> DataFrame
 
     def read(table: str) -> DataFrame:
         text = [field.name for field in StructType.fromDDL(SCHEMAS[table]) if field.dataType == StringType()]
-        return read_csv_inferred(spark, f"{exports}/{table}", keep_as_text=text)
+        return read_csv_inferred(spark, f"{exports}/{table}", text, multi_line)
 
     ledger = Ledger(*concurrently(spark, [partial(read, table) for table in Ledger._fields]))
     profiles = [_labelled(name, column_profile(rows)) for name, rows in ledger._asdict().items()]
@@ -95,11 +95,17 @@ def block_coverage(log: DataFrame, entity: str, window: tuple[int, int] = BLOCK_
     )
 
 
-def convert_logs(spark: SparkSession, exports: str, target: str, window: tuple[int, int] = BLOCK_WINDOW) -> DataFrame:
+def convert_logs(
+    spark: SparkSession,
+    exports: str,
+    target: str,
+    multi_line: bool | None = None,
+    window: tuple[int, int] = BLOCK_WINDOW,
+) -> DataFrame:
     """Convert the CSV exports of both logs to Parquet and return the :func:`block_coverage` of the copies."""
 
     def convert(table: str) -> DataFrame:
-        copy = convert_to_parquet(spark, f"{exports}/{table}", SCHEMAS[table], f"{target}/{table}.parquet")
+        copy = convert_to_parquet(spark, f"{exports}/{table}", SCHEMAS[table], f"{target}/{table}.parquet", multi_line)
         return _labelled(table, block_coverage(copy, LOG_ENTITIES[table], window))
 
     return union_all(concurrently(spark, [partial(convert, table) for table in LOG_ENTITIES]))

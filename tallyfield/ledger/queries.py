@@ -43,14 +43,18 @@ def consolidate_ledger_batches(
     return pool_overview(merge_payloads(spark, source, target or scratch_folder(spark, "ledger"), multi_line))
 
 
-def ledger_profile(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def ledger_profile(
+    spark: SparkSession, source: str, target: str | None = None, multi_line: bool | None = None
+) -> DataFrame:
     """Profile the CSV exports in ``<source>/<table>``: types, nulls, distinct and most frequent values."""
-    return quality.profile_exports(spark, source, target or scratch_folder(spark, "ledger-profile"))
+    return quality.profile_exports(spark, source, target or scratch_folder(spark, "ledger-profile"), multi_line)
 
 
-def ledger_block_window(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def ledger_block_window(
+    spark: SparkSession, source: str, target: str | None = None, multi_line: bool | None = None
+) -> DataFrame:
     """Convert the CSV logs in ``<source>/<table>`` to Parquet and summarise their blocks and a one-month window."""
-    return quality.convert_logs(spark, source, target or scratch_folder(spark, "ledger"))
+    return quality.convert_logs(spark, source, target or scratch_folder(spark, "ledger"), multi_line)
 
 
 def ledger_orphans(spark: SparkSession, source: str) -> DataFrame:

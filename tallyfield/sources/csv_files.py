@@ -2,9 +2,12 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyfield.functions.expressions import identifier, literal
+from tallyfield.session import scratch_folder
 from tallyfield.sources.documents import require_replaceable
 from tallyfield.sources.json_files import TIMESTAMP_FORMAT
 from tallyfield.sources.parquet import write_table
@@ -21,6 +24,14 @@ _DIALECT = {
 # marker for null is something else, so it gets Unicode noncharacters, which no export contains.
 _NULL_MARKER = f"{chr(0xFDD0)}null{chr(0xFDD1)}"
 
+# The types that can be inferred, narrowest first, and how their values are spelt.
+_SPELLINGS = {
+    "BIGINT": r"[+-]?[0-9]{1,18}",
+    "DOUBLE": r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity",
+    "BOOLEAN": r"(?i)true|false",
+    "TIMESTAMP": r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9:.]+(Z|[+-][0-9:]+)?)?",
+}
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export a table as a folder of CSV files."""
@@ -40,28 +51,55 @@ def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = True) -> DataFrame:
-    """CSV files with a declared schema; a wrong header or a damaged row fails the job.
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any field spans lines, which leaves a line with an odd number of quotes. Nothing is parsed."""
+    quoted = spark.read.text(path, lineSep="\n").where("""contains(value, '"')""")
+    return quoted.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").count() > 0
+
 
-    Turn ``multi_line`` off when no field holds a line break: large files can then be split over tasks.
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool | None = None
+) -> DataFrame:
+    """CSV files with a declared schema, or else as text; a wrong header or a damaged row fails the job.
+
+    A large file is split over tasks unless a field holds a line break. ``multi_line`` says whether one may, and
+    saves the scan that would find out.
     """
-    return _reader(spark, multi_line).schema(schema).csv(path)
+    multi_line = has_quoted_line_breaks(spark, path) if multi_line is None else multi_line
+    return _reader(spark, multi_line).csv(path, schema)
+
+
+def _inferred_type(column: str) -> str:
+    """An aggregate for the narrowest type that holds every value of a text column."""
+    value = identifier(column)
+    fits = (
+        f"WHEN bool_and({value} RLIKE {literal(rf'\A(?:{spelling})\z')} "
+        f"AND (try_cast({value} AS {kind}) IS NOT NULL OR {value} IS NULL)) THEN '{kind}'"
+        for kind, spelling in _SPELLINGS.items()
+    )
+    return f"CASE {' '.join(fits)} ELSE 'STRING' END"
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, keep_as_text: Collection[str] = (), multi_line: bool = True
+    spark: SparkSession, path: str, keep_as_text: Collection[str] = (), multi_line: bool | None = None
 ) -> DataFrame:
-    """CSV files with types inferred from every row, except for codes that only look like numbers."""
-    inferred = _reader(spark, multi_line).csv(path, inferSchema=True).schema
-    fields = [StructField(field.name, StringType()) if field.name in keep_as_text else field for field in inferred]
-    return read_csv(spark, path, StructType(fields), multi_line)
+    """CSV files with types inferred from every row, except for codes that only look like numbers.
 
+    The files are parsed once, into Parquet in the shared folder, which the inference and all later scans read.
+    """
+    text = write_table(read_csv(spark, path, multi_line=multi_line), scratch_folder(spark, "csv"))
+    free = [column for column in text.columns if column not in keep_as_text]
+    kinds = dict(zip(free, text.selectExpr(*map(_inferred_type, free)).first())) if free else {}
+    return text.withColumns({column: F.col(identifier(column)).cast(kind) for column, kind in kinds.items()})
 
-def convert_to_parquet(spark: SparkSession, path: str, schema: str, target: str, multi_line: bool = True) -> DataFrame:
-    """Copy CSV files to Parquet, check that the row counts match, and return the copy."""
-    rows = read_csv(spark, path, schema, multi_line)
-    copy = write_table(rows, target)
-    n_read, n_stored = rows.count(), copy.count()
+
+def convert_to_parquet(
+    spark: SparkSession, path: str, schema: str, target: str, multi_line: bool | None = None
+) -> DataFrame:
+    """Copy CSV files to Parquet in one parse, check that the row counts match, and return the copy."""
+    parsed = Observation()
+    copy = write_table(read_csv(spark, path, schema, multi_line).observe(parsed, F.count("*").alias("n")), target)
+    n_read, n_stored = parsed.get["n"], copy.count()
     if n_read != n_stored:
         raise RuntimeError(f"{path} has {n_read} rows but its copy {target} has {n_stored}")
     return copy
