@@ -5,10 +5,10 @@ score that holds. Following that takes a sweep in time order. So that a hot expe
 task, the readings are cut into sorted ranges, and each range starts from the scores carried into it.
 """
 
-import heapq
 from collections.abc import Iterator
 
-import pyarrow as pa
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,9 @@ from tallyfield.operators.ordered import RANGE, by_range, into_ranges, running
 
 IS_READING = f"{FINISHED} AND family IS NOT NULL AND end_time IS NOT NULL AND {finite('test_spearman')} IS NOT NULL"
 
+# The time of a carried score, which sorts it before a range's own readings.
+_CARRIED = -(2**63)
+
 
 def _carried_scores(ranged: DataFrame) -> DataFrame:
     """For each range that an experiment reaches into, the score of each family that holds at its start."""
@@ -34,22 +37,34 @@ def _carried_scores(ranged: DataFrame) -> DataFrame:
     )
 
 
-def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _greatest_holding(scores: np.ndarray, until: np.ndarray) -> np.ndarray:
+    """At each position the greatest score that holds there, if each holds from its own position up to ``until``.
+
+    Two overlapping runs of a power of two cover each stretch. Going from the longest runs to the shortest,
+    every run hands its score on to its two halves.
+    """
+    starts, best = np.arange(len(scores)), np.full(len(scores), -np.inf)
+    powers = np.log2(until - starts).astype(int)
+    for power in range(powers.max(), -1, -1):
+        length, own = 2**power, powers == power
+        best[length:] = np.maximum(best[length:], best[:-length])
+        for first in (starts[own], until[own] - length):
+            np.maximum.at(best, first, scores[own])
+    return best
+
+
+def _sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The level after each sorted reading, and a step number that orders the readings of one instant."""
-    experiment, holding, best_first, steps = None, {}, [], 0
+    holding, steps = None, 0
     for batch in batches:
-        levels = []
-        for reading in batch.to_pylist():
-            if reading["experiment_id"] != experiment:
-                experiment, holding, best_first = reading["experiment_id"], {}, []
-            holding[reading["family"]] = entry = (-reading["score"], reading["family"])
-            heapq.heappush(best_first, entry)
-            while best_first[0] != holding[best_first[0][1]]:
-                heapq.heappop(best_first)
-            levels.append(-best_first[0][0])
-        identity = {name: batch[name] for name in ("experiment_id", "time")}
-        yield pa.record_batch(identity | {"step": range(steps, steps + len(levels)), "level": levels})
-        steps += len(levels)
+        rows = pd.concat([holding, batch], ignore_index=True)
+        position = rows.index.to_series()
+        replaced_at = position.groupby([rows.experiment_id, rows.family], dropna=False).shift(-1)
+        experiment_end = position.groupby(rows.experiment_id, dropna=False).transform("max") + 1
+        until = replaced_at.fillna(experiment_end).to_numpy(int)
+        levels = _greatest_holding(rows.score.to_numpy(), until)[-len(batch) :]
+        yield batch[["experiment_id", "time"]].assign(step=np.arange(steps, steps + len(batch)), level=levels)
+        holding, steps = rows[until == len(rows)], steps + len(batch)
 
 
 def experiment_levels(runs: DataFrame) -> DataFrame:
@@ -58,11 +73,11 @@ def experiment_levels(runs: DataFrame) -> DataFrame:
     ranged = into_ranges(readings.agg(*named(score="max(test_spearman)")), ["experiment_id", "time"])
     n_ranges = ranged.rdd.getNumPartitions()
     if n_ranges > 1:
-        # Carried scores have no time, which sorts them before the range's own readings.
-        ranged = ranged.unionByName(_carried_scores(ranged), allowMissingColumns=True)
+        ranged = ranged.unionByName(_carried_scores(ranged).withColumn("time", F.lit(_CARRIED)))
     ordered = by_range(ranged, n_ranges).sortWithinPartitions("experiment_id", "time")
-    swept = ordered.mapInArrow(_sweep, "experiment_id BIGINT, time BIGINT, step BIGINT, level DOUBLE")
-    return swept.where("time IS NOT NULL").groupBy("experiment_id", "time").agg(*named(level="max_by(level, step)"))
+    swept = ordered.mapInPandas(_sweep, "experiment_id BIGINT, time BIGINT, step BIGINT, level DOUBLE")
+    instants = swept.where(F.col("time") != _CARRIED).groupBy("experiment_id", "time")
+    return instants.agg(*named(level="max_by(level, step)"))
 
 
 def find_breaches(runs: DataFrame, limit: float) -> DataFrame:

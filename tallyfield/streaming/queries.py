@@ -6,7 +6,8 @@ Pass the same ``target`` on every call: it holds the checkpoint and the stored t
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.session import scratch_folder
-from tallyfield.streaming.alerts import update_breach_alerts, update_failure_alerts, update_stale_experiments
+from tallyfield.streaming.alerts import update_failure_alerts, update_stale_experiments
+from tallyfield.streaming.breaches import update_breach_alerts
 from tallyfield.streaming.runner import StreamJob
 from tallyfield.streaming.totals import update_case_totals, update_event_counts
 

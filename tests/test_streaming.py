@@ -89,3 +89,18 @@ def test_open_breaches_fire_later_and_late_runs_can_withdraw_them(deliver):
     assert alerts((1, 0, 0.2), (1, 20, 0.1)) == []
     assert alerts((2, 30, None)) == [(1, START, at(minutes=30), None, 0.1)]
     assert alerts((1, 10, 0.3), (1, 50, 0.9)) == [(1, at(minutes=20), at(minutes=50), at(minutes=50), 0.1)]
+
+
+def test_a_batch_opens_only_its_own_bucket_and_stores_only_what_changed(spark, deliver, tmp_path):
+    def alerts(experiment, *readings):
+        own = {"experiment_id": experiment, "status": "FINISHED", "family": "a"}
+        rows = [own | {"end_time": at(minutes=end), "test_spearman": score} for end, score in readings]
+        return [(row[0], row[3]) for row in deliver(queries.stream_sustained_breach, "model_runs", rows)]
+
+    assert alerts(1, (0, 0.1), (40, 0.9)) == [(1, at(minutes=40))]
+    # The first experiment's log is garbled on purpose, so that reading it would fail.
+    for file in tmp_path.glob("state/readings/*/*/*.parquet"):
+        file.write_bytes(b"garbled")
+    alerts(2, (0, 0.1), (35, 0.9), (50, 0.2))
+    assert alerts(2, (90, 0.9)) == [(1, at(minutes=40)), (2, at(minutes=35)), (2, at(minutes=90))]
+    assert spark.read.parquet(f"{tmp_path}/state/table/version=2").count() == 1
