@@ -54,6 +54,11 @@ def _decoded(raw: str) -> str:
     return f"IF(encoding = 'utf-8', string({raw}), decode({raw}, 'ISO-8859-1'))"
 
 
+def _stored_bytes(lines: DataFrame) -> str:
+    """SQL for a line as the file holds it. In a table that records no ``line_end``, that is a line feed."""
+    return "concat(raw_line, line_end)" if "line_end" in lines.columns else "concat(raw_line, X'0A')"
+
+
 def _fields(text: str) -> str:
     return split_fields(text, f"{map_of({name: literal(mark) for name, mark in DELIMITERS.items()})}[delimiter]")
 
@@ -75,7 +80,7 @@ def _dialects(lines: DataFrame) -> DataFrame:
     files = lines.groupBy("file_name").agg(
         *named(
             header_no="min(line_no)",
-            n_bytes="sum(length(raw_line) + 1)",
+            n_bytes=f"sum(length({_stored_bytes(lines)}))",
             n_filled="count_if(length(raw_line) > 0)",
             encoding="IF(bool_and(is_valid_utf8(string(raw_line))), 'utf-8', 'latin-1')",
             header="min_by(raw_line, line_no)",
@@ -163,12 +168,12 @@ def _digest_sorted_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def file_checksums(lines: DataFrame) -> DataFrame:
-    """The ``sha256`` of each file's lines in order, each followed by a line feed.
+    """The ``sha256`` of each file: its lines in order, each with its line end.
 
     All tasks share the work on single lines, which they join into chunks of at most 1,024. SHA-256 cannot be
     put together from parts, so a file's chunks then stream through one task; no file is held in memory.
     """
-    in_order = "sort_array(collect_list(struct(line_no, string(concat(raw_line, X'0A')) AS line)))"
+    in_order = f"sort_array(collect_list(struct(line_no, string({_stored_bytes(lines)}) AS line)))"
     chunks = lines.groupBy("file_name", *named(chunk="shiftright(line_no, 10)")).agg(
         *named(content=f"binary(array_join({in_order}.line, ''))")
     )

@@ -1,7 +1,6 @@
 """Births and their risk indicators per unit and year."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +8,7 @@ from tallyfield.functions.expressions import named, one_of
 from tallyfield.functions.numbers import exact_quotient
 from tallyfield.ingest.birth_files import describe_files, detected_fields, file_checksums, parse_records
 from tallyfield.session import concurrently, materialize
-from tallyfield.sources.documents import exists, matching_paths, write_manifest
+from tallyfield.sources.documents import exists, write_manifest
 from tallyfield.sources.json_files import write_json
 from tallyfield.sources.parquet import read_evolving_years, replace_years
 from tallyfield.sources.staged_lines import read_staged_lines
@@ -56,11 +55,6 @@ def read_birth_lines(spark: SparkSession, source: str) -> DataFrame:
     return empty_frame(spark, SCHEMAS["birth_lines"])
 
 
-def hidden_birth_files(spark: SparkSession, source: str) -> list[str]:
-    """The names in the staging folder that Spark does not list, so that they can be reported as skipped."""
-    return [path.rsplit("/", 1)[1] for path in matching_paths(spark, f"{source}/{STAGING_FOLDER}/[._]*")]
-
-
 def birth_indicators(births: DataFrame) -> DataFrame:
     """Counts of births overall and by risk factor, and the mean age and visits, per unit and year."""
     return births.where("unit IS NOT NULL").groupBy("unit", "year").agg(
@@ -73,7 +67,7 @@ def birth_indicators(births: DataFrame) -> DataFrame:
     )
 
 
-def store_births(lines: DataFrame, path: str, dry_run: bool = False, hidden_files: Sequence[str] = ()) -> DataFrame:
+def store_births(lines: DataFrame, path: str, dry_run: bool = False) -> DataFrame:
     """Replace the stored years that the staged files cover. A dry run, or no loadable file, writes nothing.
 
     The manifest has the births per year and the files per status. Its per-file part, with year, rows,
@@ -83,7 +77,7 @@ def store_births(lines: DataFrame, path: str, dry_run: bool = False, hidden_file
     files = materialize(describe_files(lines))
     indicators = birth_indicators(parse_records(lines, files))
     statuses = dict(files.groupBy("status").count().collect())
-    log.info("birth files by status: %s; hidden: %s", statuses, hidden_files)
+    log.info("birth files by status: %s", statuses)
     if dry_run or "loaded" not in statuses:
         return indicators
 
@@ -94,7 +88,7 @@ def store_births(lines: DataFrame, path: str, dry_run: bool = False, hidden_file
     years, _ = concurrently(
         lines.sparkSession, [table.groupBy("year").sum("births").collect, lambda: write_json(listing, f"{path}/_files")]
     )
-    write_manifest(table, path, births_per_year=dict(sorted(years)), files=statuses, hidden_files=hidden_files)
+    write_manifest(table, path, births_per_year=dict(sorted(years)), files=statuses)
     return table
 
 

@@ -15,6 +15,8 @@ SEVERE_CASE = 549
 DEATH = 550
 
 PAGES_FOLDER = "case_report_pages"
+# Each event is fetched as a source of its own.
+FEED_SOURCES = {SEVERE_CASE: "cases", DEATH: "deaths"}
 
 FEED_SCHEMA = (
     "event_code BIGINT, event_name STRING, week BIGINT, year BIGINT, parent BIGINT, unit BIGINT, "
@@ -22,21 +24,21 @@ FEED_SCHEMA = (
 )
 
 
-def read_feed(spark: SparkSession, source: str) -> DataFrame:
-    """The all-text feed of a source folder: its JSON pages if there are any, else its Parquet table."""
+def read_feed(spark: SparkSession, source: str, event_code: int = SEVERE_CASE) -> DataFrame:
+    """The all-text feed of a source folder that holds an event: JSON pages if there are any, else Parquet."""
     pages = f"{source}/{PAGES_FOLDER}"
     if exists(spark, pages):
         return read_json(spark, pages, SCHEMAS["case_reports"])
-    return read_table(spark, source, "case_reports")
+    return read_table(spark, source, "case_reports", FEED_SOURCES[event_code])
 
 
-def typed_feed(reports: DataFrame, event_code: int = SEVERE_CASE) -> DataFrame:
-    """One event's reports from the first study year on, typed. Unreadable numbers are null; repeats stay."""
+def typed_reports(reports: DataFrame, event_code: int = SEVERE_CASE) -> DataFrame:
+    """All of one event's reports, typed. Unreadable numbers are null; repeats stay."""
     numbers = {"week": "semana", "year": "ano", "parent": "cod_dpto_o", "unit": "cod_mun_o", "cases": "conteo"}
     typed = reports.where(f"{whole_number('cod_eve')} = {event_code}").select(
         "*", computed_once(**{name: whole_number(text) for name, text in numbers.items()})
     )
-    return typed.where(f"year >= {FIRST_YEAR}").selectExpr(
+    return typed.selectExpr(
         f"{event_code}L AS event_code",
         "nombre_evento AS event_name",
         *("week", "year", "parent", "unit"),
@@ -46,6 +48,11 @@ def typed_feed(reports: DataFrame, event_code: int = SEVERE_CASE) -> DataFrame:
     )
 
 
+def typed_feed(reports: DataFrame, event_code: int = SEVERE_CASE) -> DataFrame:
+    """The :func:`typed_reports` from the first study year on."""
+    return typed_reports(reports, event_code).where(f"year >= {FIRST_YEAR}")
+
+
 def store_feed(reports: DataFrame, path: str, event_code: int = SEVERE_CASE) -> DataFrame:
     """Store one event's reports by year. A partial re-fetch replaces its own years and no others.
 

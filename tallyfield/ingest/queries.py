@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.ingest.birth_files import file_inventory, parse_records
-from tallyfield.ingest.births import hidden_birth_files, read_birth_lines, store_births
+from tallyfield.ingest.births import read_birth_lines, store_births
 from tallyfield.ingest.catalog import area_catalog, store_catalog
 from tallyfield.ingest.census import store_population, store_poverty
 from tallyfield.ingest.enrolment import store_enrolment
@@ -20,7 +20,8 @@ def ingest_case_feed(spark: SparkSession, source: str, target: str | None = None
 
 def ingest_death_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the feed's deaths by year and summarise the stored table."""
-    return death_summary(store_feed(read_feed(spark, source), target or scratch_folder(spark, "deaths"), DEATH))
+    reports = read_feed(spark, source, DEATH)
+    return death_summary(store_feed(reports, target or scratch_folder(spark, "deaths"), DEATH))
 
 
 def ingest_area_catalog(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -58,8 +59,7 @@ def ingest_capacity(spark: SparkSession, source: str, target: str | None = None)
 
 def ingest_births(spark: SparkSession, source: str, target: str | None = None, dry_run: bool = False) -> DataFrame:
     """Store births and risk indicators per unit and year from the staged birth files."""
-    lines = read_birth_lines(spark, source)
-    return store_births(lines, target or scratch_folder(spark, "births"), dry_run, hidden_birth_files(spark, source))
+    return store_births(read_birth_lines(spark, source), target or scratch_folder(spark, "births"), dry_run)
 
 
 def birth_file_inventory(spark: SparkSession, source: str) -> DataFrame:

@@ -46,7 +46,7 @@ class DerivedLayers:
 
     @cached_property
     def deaths(self) -> DataFrame:
-        return placed_reports(typed_feed(read_feed(self.spark, self.source), DEATH))
+        return placed_reports(typed_feed(read_feed(self.spark, self.source, DEATH), DEATH))
 
     @cached_property
     def births(self) -> DataFrame:

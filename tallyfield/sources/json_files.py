@@ -1,40 +1,13 @@
-"""Paged JSON feeds and JSON exports."""
+"""JSON feeds and JSON exports."""
 
-import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.sources.documents import require_replaceable
 
-PAGE_ROWS = 50_000
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-PageFetcher = Callable[[int, int], Sequence[Mapping[str, str]]]
-
-
-def land_pages(spark: SparkSession, fetch: PageFetcher, n_rows: int, path: str, page_rows: int = PAGE_ROWS) -> None:
-    """Download a feed of ``n_rows`` rows into a folder of pages, one task per page.
-
-    ``fetch(offset, limit)`` must serve the rows in a stable order. A page of the wrong length fails
-    the job, because rows would otherwise be lost or doubled unnoticed.
-    """
-
-    def download(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for offset in batch["id"].tolist():
-                expected = min(page_rows, n_rows - offset)
-                page = list(fetch(offset, expected))
-                if len(page) != expected:
-                    raise ValueError(f"the page at offset {offset} has {len(page)} rows instead of {expected}")
-                yield pd.DataFrame({"page": [json.dumps(page)]})
-
-    offsets = spark.range(0, n_rows, page_rows, numPartitions=max(1, len(range(0, n_rows, page_rows))))
-    offsets.mapInPandas(download, "page STRING").write.mode("overwrite").text(require_replaceable(spark, path))
-
 
-def read_json(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
+def read_json(spark: SparkSession, path: str | list[str], schema: str, multi_line: bool = False) -> DataFrame:
     """JSON files with a declared schema; a damaged file fails the job.
 
     A line holds one record or an array of them. With ``multi_line`` each file is one such value.

@@ -1,29 +1,74 @@
 """Text files of unknown encoding as a table of numbered lines of bytes."""
 
+import io
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.functions.expressions import named
 from tallyfield.operators.joins import lookup
 from tallyfield.session import materialize
+from tallyfield.sources.documents import file_sizes
+from tallyfield.sources.tables import small_frame
+from tallyfield.sources.task_files import locate, qualified
 
+RANGE_BYTES = 64 * 2**20
 
-def read_staged_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``line_no`` (from 0) and ``raw_line`` (without its line end) of a folder's files.
+_SPLIT = "file_name STRING, file_size BIGINT, split_start BIGINT"
 
-    Large files are split over tasks: lines are numbered within each split and then shifted by the
-    lines of the splits before it. Spark does not list names that start with a dot or an underscore.
-    """
-    lines = materialize(
-        spark.read.text(folder, lineSep="\n").select(
-            *named(
-                file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
-                file_size="_metadata.file_size",
-                split_start="_metadata.file_block_start",
-                position="monotonically_increasing_id()",
-                line="binary(value)",
-            )
+
+def _lines_starting_in(path: str, start: int, end: int) -> Iterator[bytes]:
+    file_system, location = locate(path)
+    with io.BufferedReader(file_system.open_input_file(location), 2**20) as file:
+        file.seek(max(start - 1, 0))
+        position = start and start - 1 + len(file.readline())
+        while position < end and (line := file.readline()):
+            position += len(line)
+            yield line.removesuffix(b"\n")
+
+
+def _unlisted_lines(spark: SparkSession, folder: str, sizes: dict[str, int]) -> DataFrame:
+    """The lines of files that Spark's readers pass over, read by byte range. An empty file is one empty line."""
+    folder, step = qualified(spark, folder), RANGE_BYTES
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            name, size, start = split.values()
+            found = _lines_starting_in(f"{folder}/{name}", start, start + step) if size else [b""]
+            for lines in batched(found, 10_000):
+                yield pa.record_batch({key: [value] * len(lines) for key, value in split.items()} | {"line": lines})
+
+    splits = [(name, size, start) for name, size in sizes.items() for start in range(0, max(size, 1), step)]
+    return small_frame(spark, splits, _SPLIT).repartition(len(splits)).mapInArrow(read, f"{_SPLIT}, line BINARY")
+
+
+def _split_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line without its line feed, in order within each split of each file."""
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="[^._]*").select(
+        *named(
+            file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
+            file_size="_metadata.file_size",
+            split_start="_metadata.file_block_start",
+            line="binary(value)",
         )
     )
+    unlisted = {
+        name: size
+        for name, size in file_sizes(spark, folder).items()
+        if name.startswith((".", "_")) or name.endswith("._COPYING_") or not size
+    }
+    return lines.unionByName(_unlisted_lines(spark, folder, unlisted)) if unlisted else lines
+
+
+def read_staged_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name``, ``line_no`` (from 0), ``raw_line`` and ``line_end`` of all files in a folder, hidden or not.
+
+    The lines and their ends are exactly the bytes of the file. Large files are split over tasks: lines are
+    numbered within each split and then shifted by the lines of the splits before it.
+    """
+    lines = materialize(_split_lines(spark, folder).selectExpr("*", "monotonically_increasing_id() AS position"))
     sizes = lines.groupBy("file_name", "file_size", "split_start").agg(
         *named(first_position="min(position)", n_lines="count(*)", n_bytes="sum(length(line) + 1)")
     )
@@ -32,12 +77,14 @@ def read_staged_lines(spark: SparkSession, folder: str) -> DataFrame:
         "split_start",
         *named(
             shift="sum(n_lines) OVER (PARTITION BY file_name ORDER BY split_start) - n_lines - first_position",
-            # The text reader swallows a byte order mark; the bytes that are missing give it away.
-            had_mark="file_size > sum(n_bytes) OVER (PARTITION BY file_name)",
+            last_no="sum(n_lines) OVER (PARTITION BY file_name) - 1",
+            # The size gives away a byte order mark that the reader swallowed (+3) and a last line left open (-1).
+            surplus="file_size - sum(n_bytes) OVER (PARTITION BY file_name)",
         ),
     )
-    mark = "IF(had_mark AND position + shift = 0, X'EFBBBF', X'')"
+    numbered = lookup(lines, splits, ["file_name", "split_start"]).selectExpr("*", "position + shift AS line_no")
+    mark = "IF(surplus > 0 AND line_no = 0, X'EFBBBF', X'')"
+    feed = "IF(surplus IN (-1, 2) AND line_no = last_no, X'', X'0A')"
     content = "IF(endswith(line, X'0D'), substring(line, 1, length(line) - 1), line)"
-    return lookup(lines, splits, ["file_name", "split_start"]).select(
-        "file_name", *named(line_no="position + shift", raw_line=f"concat({mark}, {content})")
-    )
+    end = f"concat(IF(endswith(line, X'0D'), X'0D', X''), {feed})"
+    return numbered.select("file_name", "line_no", *named(raw_line=f"concat({mark}, {content})", line_end=end))

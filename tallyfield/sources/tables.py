@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyfield.sources.json_files import read_json
+from tallyfield.sources.paged import landed_pages
+
 
 def _all_text(names: str) -> str:
     return ", ".join(f"{name} STRING" for name in names.split())
@@ -52,8 +55,10 @@ class EmptySourceError(RuntimeError):
     """A job found nothing to load and stopped, so that good data is not replaced by an empty table."""
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The raw table ``name`` of a source folder: ``<name>.parquet``, one file or a folder of them."""
+def read_table(spark: SparkSession, source: str, name: str, fetched_as: str | None = None) -> DataFrame:
+    """The raw table ``name`` of a source folder: its landed pages, or else ``<name>.parquet``, a file or a folder."""
+    if pages := landed_pages(spark, source, fetched_as or name):
+        return read_json(spark, pages, SCHEMAS[name]).drop("page")
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
 
 

@@ -1,9 +1,15 @@
 """Reaching whole files from inside a task, for bytes that none of Spark's readers or writers handle."""
 
-from pyarrow.fs import FileSystem, LocalFileSystem
+from collections.abc import Iterator, Mapping
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem, copy_files
 from pyspark.sql import SparkSession
 
 from tallyfield.sources.documents import hadoop_path
+from tallyfield.sources.tables import small_frame
+
+TASK_BYTES = 2**30
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -17,3 +23,30 @@ def locate(path: str) -> tuple[FileSystem, str]:
     if path.startswith("file:"):
         return LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
     return FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
+def _copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            (source_system, source), (target_system, target) = locate(row["source"]), locate(row["target"])
+            target_system.create_dir(target.rpartition("/")[0])
+            copy_files(source, target, source_system, target_system)
+        yield batch
+
+
+def copy_folders(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Have tasks copy the files under each folder to its target, byte for byte. Repeating it is harmless.
+
+    What lies under a name with a leading dot is Spark's own bookkeeping and stays behind.
+    """
+    copies, n_bytes = [], 0
+    for folders in targets.items():
+        source, target = (qualified(spark, folder) for folder in folders)
+        file_system, root = locate(source)
+        for file in file_system.get_file_info(FileSelector(root, recursive=True)):
+            if file.is_file and "/." not in (name := file.path.removeprefix(root)):
+                copies.append((source + name, target + name))
+                n_bytes += file.size
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // TASK_BYTES)
+    files = small_frame(spark, copies, "source STRING, target STRING").repartition(n_tasks)
+    files.mapInArrow(_copy, files.schema).write.format("noop").mode("overwrite").save()

@@ -22,8 +22,8 @@ BIRTH_FILES = {
     ),
     "b_2016.txt": 'DPNAC;MPNAC;"Nota, libre";Tipo de Parto\n5;1;"a;""b""";\tcesárea \n5;1;"open;2\n'.encode("latin-1"),
     "unnamed.CSV": '\N{ZERO WIDTH NO-BREAK SPACE}"Código Municipio"|anio|codmun\n8001|2019|3\n|2030|4\n'.encode(),
-    "local_2024.csv": b"year\tmunicipio\tcod_municipio\n2021\t12\tN/D\n",
-    "mixed.csv": b"ano,codmun\n2016,1\n2017,1\n",
+    "_local_2024.csv": b"year\tmunicipio\tcod_municipio\n2021\t12\tN/D\n",
+    "mixed.csv": b"ano,codmun\r\n2016,1\r\n2017,1",
     "prose_2018.txt": b'just "a, b" words\n',
     "old_2018.bak": b"ano,codmun\n2018,1\n",
     ".hidden_2018.csv": b"ano,codmun\n2018,1\n",
@@ -162,10 +162,11 @@ def test_inventory_of_staged_files(spark, staged):
         "a_2016.csv": ("utf-8", "comma", 3, 2016, "loaded"),
         "b_2016.txt": ("latin-1", "semicolon", 2, 2016, "loaded"),
         "unnamed.CSV": ("utf-8", "pipe", 2, 2019, "loaded"),
-        "local_2024.csv": ("utf-8", "tab", 1, 2021, "loaded"),
+        "_local_2024.csv": ("utf-8", "tab", 1, 2021, "loaded"),
         "mixed.csv": ("utf-8", "comma", 2, None, "no_year"),
         "prose_2018.txt": ("utf-8", None, 0, 2018, "unreadable"),
         "old_2018.bak": ("utf-8", "comma", 1, 2018, "ignored"),
+        ".hidden_2018.csv": ("utf-8", "comma", 1, 2018, "ignored"),
     }
     for name, row in found.items():
         assert (row.n_bytes, row.sha256) == (len(BIRTH_FILES[name]), hashlib.sha256(BIRTH_FILES[name]).hexdigest())
@@ -192,8 +193,7 @@ def test_births_of_one_year_add_up_and_skipped_files_are_reported(spark, staged,
     assert (capital.births, capital.births_caesarean, capital.births_low_weight, capital.mean_age) == (4, 1, 1, 24.5)
     manifest = read_manifest(spark, str(tmp_path))
     assert manifest["births_per_year"] == {"2016": 5, "2019": 1, "2021": 1}
-    assert manifest["files"] == {"loaded": 4, "no_year": 1, "unreadable": 1, "ignored": 1}
-    assert manifest["hidden_files"] == [".hidden_2018.csv"]
+    assert manifest["files"] == {"loaded": 4, "no_year": 1, "unreadable": 1, "ignored": 2}
     listing = "".join(path.read_text() for path in tmp_path.glob("_files/*.json"))
     assert hashlib.sha256(BIRTH_FILES["mixed.csv"]).hexdigest() in listing
 

@@ -3,14 +3,13 @@ from datetime import UTC, datetime
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PythonException
 
 from tallyfield.operators.profiling import fingerprint
 from tallyfield.session import shared_folder
 from tallyfield.sources.csv_files import convert_to_parquet, read_csv_inferred, write_csv
 from tallyfield.sources.documents import read_document, run_once, write_document
 from tallyfield.sources.jdbc import scan_database_table
-from tallyfield.sources.json_files import land_pages, read_json, write_json
+from tallyfield.sources.json_files import write_json
 from tallyfield.sources.keyed_table import KeyedTable
 from tallyfield.sources.parquet import read_evolving_years, replace_years, write_table
 from tallyfield.sources.staged_lines import read_staged_lines
@@ -66,13 +65,13 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path):
         assert sorted(map(repr, copy.collect())) == sorted(map(repr, table.collect()))
 
 
-def test_pages_deliver_each_row_once(spark, tmp_path):
-    feed = [{"id": str(number), **({"note": "x"} if number % 2 else {})} for number in range(23)]
-    land_pages(spark, lambda offset, limit: feed[offset : offset + limit], len(feed), str(tmp_path / "ok"), page_rows=5)
-    rows = read_json(spark, str(tmp_path / "ok"), "id STRING, note STRING").collect()
-    assert sorted(rows) == sorted((row["id"], row.get("note")) for row in feed)
-    with pytest.raises(PythonException, match="offset 20"):
-        land_pages(spark, lambda offset, limit: feed[offset : offset + limit], 25, str(tmp_path / "short"), page_rows=5)
+def test_one_large_log_is_read_by_several_tasks(spark, tmp_path):
+    log = spark.range(5000, numPartitions=1).selectExpr("id", """concat('say "', id, '", then stop') AS note""")
+    write_csv(log, f"{tmp_path}/export")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "30000"}):
+        copy = convert_to_parquet(spark, f"{tmp_path}/export", "id BIGINT, note STRING", f"{tmp_path}/copy")
+    assert len(copy.inputFiles()) > 4
+    assert sorted(copy.collect()) == log.collect()
 
 
 def test_a_load_replaces_only_its_own_years(spark, tmp_path):
@@ -99,16 +98,21 @@ def test_an_absent_source_costs_no_join(spark):
     assert "Join" not in physical_plan(joined)
 
 
-def test_staged_lines_keep_their_bytes_and_numbers_across_splits(spark, tmp_path):
+@pytest.mark.parametrize("prefix", ["", "_", "."])
+def test_staged_lines_keep_their_bytes_and_numbers_across_splits(spark, tmp_path, monkeypatch, prefix):
     files = {
-        "big año+1.csv": [b"\xef\xbb\xbfhead", *(b"line %d" % number for number in range(400)), b"", b"end"],
-        "latin.txt": [b"A\xd1O", b"CES\xc1REA"],
+        f"{prefix}big año+1.csv": [b"\xef\xbb\xbfhead", *(b"line %d" % number for number in range(400)), b"", b"end"],
+        f"{prefix}empty.csv": [b""],
+        f"{prefix}latin.txt": [b"A\xd1O", b"CES\xc1REA"],
     }
-    for (name, lines), line_end in zip(files.items(), (b"\n", b"\r\n")):
+    for (name, lines), line_end in zip(files.items(), (b"\n", b"", b"\r\n")):
         (tmp_path / name).write_bytes(line_end.join(lines))
+    monkeypatch.setattr("tallyfield.sources.staged_lines.RANGE_BYTES", 700)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        found = read_staged_lines(spark, str(tmp_path)).collect()
-    assert sorted(found) == [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines)]
+        found = sorted(read_staged_lines(spark, str(tmp_path)).collect())
+    assert [row[:3] for row in found] == [(name, *line) for name, lines in files.items() for line in enumerate(lines)]
+    content = b"".join((tmp_path / name).read_bytes() for name in files)
+    assert b"".join(row.raw_line + row.line_end for row in found) == content
 
 
 @pytest.mark.parametrize("connections", [1, 5])
