@@ -5,8 +5,10 @@ the study, however many reports it sent, so no window can grow with the data.
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfield.functions.calendar import FIRST_YEAR, LAST_YEAR, WEEKS_PER_YEAR
@@ -14,12 +16,22 @@ from tallyfield.functions.expressions import double, map_of, named
 from tallyfield.functions.numbers import rate
 from tallyfield.panels.weekly import WEEKS_PER_UNIT
 from tallyfield.session import materialize, spread
+from tallyfield.sources.documents import exists, read_document, write_document
+from tallyfield.sources.parquet import write_table
 
 HORIZONS = (2, 4, 6)
+AFTER_FIRST_YEAR = range(WEEKS_PER_YEAR, WEEKS_PER_UNIT)
 
-_WEEK_NUMBER = f"(year - {FIRST_YEAR}) * {WEEKS_PER_YEAR} + week - 1"
+WEEK_NUMBER = f"(year - {FIRST_YEAR}) * {WEEKS_PER_YEAR} + week - 1"
 _BY_WEEK = "OVER (PARTITION BY unit ORDER BY t)"
-_YEAR_AND_WEEK = {"year": f"int(t DIV {WEEKS_PER_YEAR} + {FIRST_YEAR})", "week": f"int(t % {WEEKS_PER_YEAR} + 1)"}
+YEAR_AND_WEEK = {"year": f"int(t DIV {WEEKS_PER_YEAR} + {FIRST_YEAR})", "week": f"int(t % {WEEKS_PER_YEAR} + 1)"}
+
+
+def week_number(year: int, week: int) -> int:
+    """A week's place in the study, from 0, as ``WEEK_NUMBER`` gives it in SQL."""
+    if not (FIRST_YEAR <= year <= LAST_YEAR and 1 <= week <= WEEKS_PER_YEAR):
+        raise ValueError(f"the weekly panel has no week {week} of {year}")
+    return (year - FIRST_YEAR) * WEEKS_PER_YEAR + week - 1
 
 
 def moving_baseline_alerts(weeks: DataFrame, window: int = 7, sigmas: float = 3) -> DataFrame:
@@ -31,7 +43,7 @@ def moving_baseline_alerts(weeks: DataFrame, window: int = 7, sigmas: float = 3)
     # A silent week can only stand out after negative corrections, so only those get explicit zero rows.
     reach = f"least(reported + IF(cases < 0, {window}, 0), {WEEKS_PER_UNIT - 1})"
     series = (
-        weeks.selectExpr("unit", "cases", f"{_WEEK_NUMBER} AS reported")
+        weeks.selectExpr("unit", "cases", f"{WEEK_NUMBER} AS reported")
         .where("cases != 0")
         .selectExpr("*", f"explode(sequence(reported, {reach})) AS t")
         .repartition("unit")
@@ -50,7 +62,7 @@ def moving_baseline_alerts(weeks: DataFrame, window: int = 7, sigmas: float = 3)
     sigma = f"sqrt(greatest(spread, 0) / {window * (window - 1)})"
     return alerts.select(
         "unit",
-        *named(**_YEAR_AND_WEEK),
+        *named(**YEAR_AND_WEEK),
         "cases",
         *named(baseline=f"total / {window}", sigma=sigma, severity=f"try_divide(rise / {window}, {sigma})"),
     )
@@ -73,78 +85,110 @@ def _seasonal_curves(weeks: DataFrame, harmonics: int) -> DataFrame:
     return history.groupBy("stratum", "year").agg(*named(**amplitudes)).select("stratum", "year", *named(curve=curve))
 
 
-def _dense_series(weeks: DataFrame, units: DataFrame, harmonics: int, horizons: Sequence[int]) -> DataFrame:
-    """Every week ``t`` of every unit with its cases, its seasonal factor and the summed factors of the weeks ahead."""
-
-    def season(weeks_ahead: Iterable[int]) -> str:
-        return " + ".join(f"coalesce(curve[(t + {ahead}) % {WEEKS_PER_YEAR}], 1D)" for ahead in weeks_ahead)
-
-    units = materialize(units.select("unit", "stratum"))
-    counts = materialize(weeks.select("unit", "year", "week", "cases").where("cases > 0").join(units, "unit"))
-    reported = counts.groupBy("unit").agg(*named(by_week=f"map_from_entries(collect_list(({_WEEK_NUMBER}, cases)))"))
-    # There is one curve per stratum and study year.
-    curves = F.broadcast(_seasonal_curves(counts, harmonics))
-    calendar = (
-        spread(units.join(reported, "unit", "left"), "unit")
-        .selectExpr("*", f"explode(sequence({FIRST_YEAR}, {LAST_YEAR})) AS year")
-        .join(curves, ["stratum", "year"], "left")
-        .selectExpr("*", f"explode(sequence(1, {WEEKS_PER_YEAR})) AS week")
-        .select("*", *named(t=_WEEK_NUMBER))
-    )
-    return calendar.select(
-        *"unit stratum year week t".split(),
-        *named(cases="coalesce(by_week[t], 0)", season=season([0])),
-        *named(**{f"season_in_{ahead}": season(range(1, ahead + 1)) for ahead in horizons}),
-    )
-
-
-def seasonal_baselines(
-    weeks: DataFrame,
-    units: DataFrame,
-    horizons: Sequence[int] = HORIZONS,
-    harmonics: int = 2,
-    sigmas: float = 2,
-    min_cases: int = 2,
-) -> DataFrame:
-    """For each unit and week after the first year: its ``expected`` cases and whether it raises an ``alert``.
+@dataclass(frozen=True)
+class OutbreakModel:
+    """A moving, seasonal baseline for weekly cases, and the rule by which a week raises an alert.
 
     ``units`` gives each unit a ``stratum`` from a short fixed list. The expectation is the unit's level over
-    the last 52 weeks times a seasonal factor shared by its stratum, as single units report too little for
-    a curve of their own. The variance is quasi-Poisson with the unit's recent dispersion. Nothing that
-    happens later influences an alert. For backtesting, ``outbreak_in_<h>`` applies the same test to the total
-    of the following h weeks against today's forecast; it is null where the data ends too soon.
+    the last 52 weeks times a seasonal factor from the ``curves`` of its stratum, as single units report too little
+    for a curve of their own. The variance is quasi-Poisson with the unit's recent dispersion. Nothing that
+    happens later influences an alert.
     """
 
-    def trailing_year(running_sum: str) -> str:
-        return f"lag({running_sum}) {_BY_WEEK} - lag({running_sum}, {WEEKS_PER_YEAR + 1}, 0) {_BY_WEEK}"
-
-    def exceeds(observed: str, expected: str) -> str:
-        limit = f"{expected} + {double(sigmas)} * sqrt(dispersion * {expected})"
-        return f"{observed} >= {min_cases} AND {observed} > {limit}"
-
-    cumulated = _dense_series(weeks, units, harmonics, horizons).select(
-        "*", *named(so_far=f"sum(cases) {_BY_WEEK}", squares_so_far=f"sum(pow(cases, 2)) {_BY_WEEK}")
-    )
-    sums = cumulated.select(
-        "*",
-        *named(in_year=trailing_year("so_far"), squares=trailing_year("squares_so_far")),
-        *named(**{f"cases_in_{ahead}": f"lead(so_far, {ahead}) {_BY_WEEK} - so_far" for ahead in horizons}),
-    )
-    # Half a case keeps the level of a unit that has been silent for a year above zero.
-    level = f"(in_year + 0.5D) / {WEEKS_PER_YEAR}"
-    variance_to_mean = f"try_divide({WEEKS_PER_YEAR} * squares - pow(in_year, 2), {WEEKS_PER_YEAR - 1} * in_year)"
-    baselines = sums.where(f"t >= {WEEKS_PER_YEAR}").select(
-        *"unit stratum year week cases".split(),
-        *named(expected=f"{level} * season", dispersion=f"greatest({variance_to_mean}, 1D)"),
-        *(f"cases_in_{ahead}" for ahead in horizons),
-        *named(**{f"expected_in_{ahead}": f"{level} * season_in_{ahead}" for ahead in horizons}),
-    )
-    outbreaks = {f"outbreak_in_{ahead}": exceeds(f"cases_in_{ahead}", f"expected_in_{ahead}") for ahead in horizons}
-    return baselines.select("*", *named(alert=exceeds("cases", "expected"), **outbreaks))
+    units: DataFrame
+    curves: DataFrame
+    sigmas: float = 2
+    min_cases: int = 2
+
+    @classmethod
+    def fit(cls, weeks: DataFrame, units: DataFrame, harmonics: int = 2) -> Self:
+        """Learn each year's seasonal curves from the years before it. Further columns of ``units`` are carried."""
+        units = materialize(units)
+        counts = weeks.select("unit", "year", "week", "cases").where("cases > 0").join(units, "unit")
+        return cls(units, materialize(_seasonal_curves(counts, harmonics)))
+
+    def save(self, folder: str) -> None:
+        """Write the units, the curves and, last of all, the alert rule."""
+        write_table(self.units, f"{folder}/units")
+        write_table(self.curves, f"{folder}/curves")
+        rule = {"sigmas": self.sigmas, "min_cases": self.min_cases}
+        write_document(self.units.sparkSession, f"{folder}/rule.json", rule)
+
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether :meth:`save` has finished in ``folder``."""
+        return exists(spark, f"{folder}/rule.json")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read what :meth:`save` wrote."""
+        units, curves = (spark.read.parquet(f"{folder}/{name}") for name in ("units", "curves"))
+        return cls(units, curves, **read_document(spark, f"{folder}/rule.json"))
+
+    def _dense_series(self, weeks: DataFrame, first: int, last: int, horizons: Sequence[int]) -> DataFrame:
+        """Each unit's weeks ``t`` with their cases, seasonal factor and the summed factors of the weeks ahead."""
+
+        def season(weeks_ahead: Iterable[int]) -> str:
+            return " + ".join(f"coalesce(curve[(t + {ahead}) % {WEEKS_PER_YEAR}], 1D)" for ahead in weeks_ahead)
+
+        years = [FIRST_YEAR + t // WEEKS_PER_YEAR for t in (first, last)]
+        counts = weeks.where(F.col("year").between(*years)).where("cases > 0")
+        by_week = f"map_from_entries(collect_list(({WEEK_NUMBER}, cases)))"
+        # There is one curve per stratum and study year.
+        calendar = (
+            spread(self.units.join(counts.groupBy("unit").agg(*named(by_week=by_week)), "unit", "left"), "unit")
+            .selectExpr("*", "explode(sequence({}, {})) AS year".format(*years))
+            .join(F.broadcast(self.curves), ["stratum", "year"], "left")
+            .selectExpr("*", f"explode(sequence(1, {WEEKS_PER_YEAR})) AS week")
+            .select("*", *named(t=WEEK_NUMBER))
+        )
+        return calendar.where(F.col("t").between(first, last)).select(
+            *self.units.columns,
+            *"year week t".split(),
+            *named(cases="coalesce(by_week[t], 0)", season=season([0])),
+            *named(**{f"season_in_{ahead}": season(range(1, ahead + 1)) for ahead in horizons}),
+        )
+
+    def baselines(
+        self, weeks: DataFrame, scored: range = AFTER_FIRST_YEAR, horizons: Sequence[int] = HORIZONS
+    ) -> DataFrame:
+        """For each unit and ``scored`` week number: its ``expected`` cases and whether it raises an ``alert``.
+
+        For backtesting, ``outbreak_in_<h>`` applies the same test to the total of the following h weeks against
+        today's forecast; it is null where the scored weeks end too soon.
+        """
+
+        def trailing_year(running_sum: str) -> str:
+            return f"lag({running_sum}) {_BY_WEEK} - lag({running_sum}, {WEEKS_PER_YEAR + 1}, 0) {_BY_WEEK}"
+
+        def exceeds(observed: str, expected: str) -> str:
+            limit = f"{expected} + {double(self.sigmas)} * sqrt(dispersion * {expected})"
+            return f"{observed} >= {self.min_cases} AND {observed} > {limit}"
+
+        cumulated = self._dense_series(weeks, scored[0] - WEEKS_PER_YEAR, scored[-1], horizons).select(
+            "*", *named(so_far=f"sum(cases) {_BY_WEEK}", squares_so_far=f"sum(pow(cases, 2)) {_BY_WEEK}")
+        )
+        sums = cumulated.select(
+            "*",
+            *named(in_year=trailing_year("so_far"), squares=trailing_year("squares_so_far")),
+            *named(**{f"cases_in_{ahead}": f"lead(so_far, {ahead}) {_BY_WEEK} - so_far" for ahead in horizons}),
+        )
+        # Half a case keeps the level of a unit that has been silent for a year above zero.
+        level = f"(in_year + 0.5D) / {WEEKS_PER_YEAR}"
+        variance_to_mean = f"try_divide({WEEKS_PER_YEAR} * squares - pow(in_year, 2), {WEEKS_PER_YEAR - 1} * in_year)"
+        baselines = sums.where(f"t >= {scored[0]}").select(
+            *self.units.columns,
+            *"year week cases".split(),
+            *named(expected=f"{level} * season", dispersion=f"greatest({variance_to_mean}, 1D)"),
+            *(f"cases_in_{ahead}" for ahead in horizons),
+            *named(**{f"expected_in_{ahead}": f"{level} * season_in_{ahead}" for ahead in horizons}),
+        )
+        outbreaks = {f"outbreak_in_{ahead}": exceeds(f"cases_in_{ahead}", f"expected_in_{ahead}") for ahead in horizons}
+        return baselines.select("*", *named(alert=exceeds("cases", "expected"), **outbreaks))
 
 
 def alert_backtest(baselines: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """How well the alerts of :func:`seasonal_baselines` foretell outbreaks, per stratum (and 'all') and horizon.
+    """How well the alerts of an :class:`OutbreakModel` foretell outbreaks, per stratum (and 'all') and horizon.
 
     ``lift`` is the precision over the ``outbreak_rate``, which is what alerts raised at random would reach.
     """
@@ -168,7 +212,7 @@ def alert_backtest(baselines: DataFrame, horizons: Sequence[int] = HORIZONS) ->
     return totals.select("*", *shares).select("*", *named(lift=rate("precision", "outbreak_rate")))
 
 
-def care_strata(units: DataFrame) -> DataFrame:
-    """Group units whose seasons may differ: mostly rural or not, and equipped for hard deliveries or not."""
+def fit_outbreak_model(half_years: DataFrame, weeks: DataFrame) -> OutbreakModel:
+    """Fit with strata whose seasons may differ: mostly rural or not, and equipped for hard deliveries or not."""
     stratum = "concat(IF(pct_rural >= 50, 'rural', 'urban'), IF(capacity_score >= 2, '_equipped', '_basic'))"
-    return units.select("unit", *named(stratum=stratum))
+    return OutbreakModel.fit(weeks, half_years.select("unit", "parent", *named(stratum=stratum)).distinct())

@@ -8,12 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.analysis import covariates, feed_quality, outbreaks, territory
+from tallyfield.analysis.access import referral_distances
 from tallyfield.analysis.reporting import reporting_patterns
 from tallyfield.analysis.target import count_diagnostics, count_histograms, highest_rates
 from tallyfield.modelling.table import derive_outcomes
 from tallyfield.operators.profiling import repeated_keys
 from tallyfield.panels.derived import CENSUS, COVARIATES
 from tallyfield.panels.lake import Lake, open_layers
+from tallyfield.panels.weekly import weekly_panel
 from tallyfield.session import concurrently, materialize, scratch_folder
 from tallyfield.sources.documents import all_records, today, write_document
 from tallyfield.sources.parquet import replace_years, write_table
@@ -99,11 +101,14 @@ def weekly_seasonality(spark: SparkSession, source: str) -> DataFrame:
 def territorial_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Run all seven territorial analyses on the stored panels and return the headline figures."""
     layers, target = open_layers(spark, source), target or scratch_folder(spark, "territory")
-    panel, weeks = layers.panel("cases", "deaths", *CENSUS, "capacity"), layers.weeks
     if not isinstance(layers, Lake):
-        stores = [partial(write_table, panel, f"{target}/half_year"), partial(write_table, weeks, f"{target}/weeks")]
-        panel, weeks = concurrently(spark, stores)
-    return territory.write_territorial_report(panel, weeks, f"{target}/summary.json")
+        panels = {
+            "half_year": layers.panel("cases", "deaths", *CENSUS, "capacity"),
+            "weekly": weekly_panel(layers.cases, layers.catalog),
+        }
+        layers = Lake(spark, target)
+        concurrently(spark, [partial(write_table, panel, layers.path(name)) for name, panel in panels.items()])
+    return territory.write_territorial_report(layers.panel(), layers.weeks, f"{target}/summary.json")
 
 
 def target_diagnostics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -144,10 +149,17 @@ def outbreak_alerts(spark: SparkSession, source: str) -> DataFrame:
 def seasonal_outbreak_backtest(spark: SparkSession, source: str) -> DataFrame:
     """Raise alerts against a moving seasonal baseline and score them 2, 4 and 6 weeks ahead."""
     layers = open_layers(spark, source)
-    strata = outbreaks.care_strata(territory.unit_totals(layers.panel("population", "capacity")))
-    return outbreaks.alert_backtest(outbreaks.seasonal_baselines(layers.weeks, strata))
+    weeks = materialize(layers.weeks)
+    model = outbreaks.fit_outbreak_model(layers.panel("population", "capacity"), weeks)
+    return outbreaks.alert_backtest(model.baselines(weeks))
 
 
 def reporting_pattern_classes(spark: SparkSession, source: str) -> DataFrame:
     """Class each unit's reporting as adequate, under-reporting, over-reporting or silent."""
     return reporting_patterns(open_layers(spark, source).panel("cases", *CENSUS))
+
+
+def referral_distance(spark: SparkSession, source: str) -> DataFrame:
+    """Find every unit's nearest unit with a level-3 institution, and the distance to it."""
+    layers = open_layers(spark, source)
+    return referral_distances(layers.catalog, layers.facilities)

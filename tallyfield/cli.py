@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.plans.model_cycle import retrain_and_promote
 from tallyfield.plans.refresh import daily_refresh
+from tallyfield.plans.surveillance import weekly_surveillance_run
 from tallyfield.session import build_session
 from tallyfield.sources.csv_files import write_csv
 from tallyfield.sources.json_files import write_json
@@ -20,12 +21,17 @@ JOB_PACKAGES = ("ingest", "panels", "analysis", "modelling", "scoring", "experim
 WRITERS = {"parquet": write_table, "csv": write_csv, "json": write_json}
 
 # How a job's parameter of each type becomes an option. Parameters of other types are for Python callers.
-_OPTIONS = {str: {}, int: {"type": int}, bool: {"action": "store_true"}, Sequence[str]: {"nargs": "+"}}
+_OPTIONS = {
+    str: {},
+    int: {"type": int},
+    bool: {"action": argparse.BooleanOptionalAction},
+    Sequence[str]: {"nargs": "+"},
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The two daily runs and the public functions of every package's ``queries`` module, by name."""
-    found = {job.__name__: job for job in (daily_refresh, retrain_and_promote)}
+    """The scheduled runs and the public functions of every package's ``queries`` module, by name."""
+    found = {job.__name__: job for job in (daily_refresh, retrain_and_promote, weekly_surveillance_run)}
     for package in JOB_PACKAGES:
         module = import_module(f"tallyfield.{package}.queries")
         for name, job in vars(module).items():

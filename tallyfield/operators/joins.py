@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tallyfield.functions.expressions import named
+from tallyfield.functions.expressions import identifier, named
 from tallyfield.session import materialize
 
 BROADCAST_BYTES = 64 * 2**20
@@ -13,6 +14,14 @@ ROWS_PER_SALT = 500_000
 MAX_HOT_KEYS = 20_000
 
 
+def _width(field: StructField) -> str:
+    """SQL for about how many bytes a value takes in a broadcast row."""
+    value = identifier(field.name)
+    if isinstance(field.dataType, StringType | BinaryType):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    return "16" if isinstance(field.dataType, AtomicType) else f"16 + octet_length(to_json(struct({value})))"
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join of ``facts`` to a table with one row per key.
 
@@ -20,7 +29,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     shuffled at all; otherwise the join is salted.
     """
     dimension = materialize(dimension)
-    size = dimension.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    size = dimension.selectExpr(f"sum({' + '.join(map(_width, dimension.schema))})").first()[0] or 0
     if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(dimension), list(keys), how)
     return salted_join(facts, dimension, keys, how)

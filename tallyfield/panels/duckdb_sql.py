@@ -125,13 +125,14 @@ UNION ALL SELECT unit, year, NULL, NULL, 'year', {_VOLUME} FROM reports GROUP BY
 CASE_RECONCILIATION = using(
     f"""
 SELECT year, fate, {_VOLUME} FROM (
-    SELECT *, CASE WHEN coalesce(parent, 0) = 0 THEN 'unknown_parent' WHEN parent = 1 THEN 'abroad'
+    SELECT *, CASE WHEN year IS NULL THEN 'unreadable_year'
+                   WHEN coalesce(parent, 0) = 0 THEN 'unknown_parent' WHEN parent = 1 THEN 'abroad'
                    WHEN coalesce(unit, 0) % 1000 = 0 THEN 'unknown_unit'
                    WHEN if(unit = 94663, 94001, unit) NOT IN (SELECT unit FROM units) THEN 'not_in_catalog'
-                   WHEN year > 2022 THEN 'outside_study_years'
+                   WHEN year NOT BETWEEN 2016 AND 2022 THEN 'outside_study_years'
                    WHEN week BETWEEN 1 AND 52 THEN 'both_panels' ELSE 'half_year_panel_only' END AS fate
     FROM feed)
 GROUP BY year, fate""",
-    feed=bronze.TYPED_CASES,
+    feed=f"SELECT * FROM ({bronze.TYPED_REPORTS}) WHERE event_code = 549",
     units=bronze.INGEST_AREA_CATALOG,
 )

@@ -58,6 +58,10 @@ class Lake:
     def feed(self) -> DataFrame:
         return self.read("cases")
 
+    @property
+    def facilities(self) -> DataFrame:
+        return self.read("facilities")
+
     @property
     def weeks(self) -> DataFrame:
         return self.read("weekly").where("silent = 0").select("unit", "year", "week", "cases")

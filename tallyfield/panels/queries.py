@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfield.ingest.feed import read_feed, typed_reports
 from tallyfield.panels.derived import EVERYTHING, DerivedLayers
 from tallyfield.panels.half_year import store_panel
 from tallyfield.panels.lake import open_layers
@@ -57,6 +58,8 @@ def multi_grain_totals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def case_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Account for every case in the feed: in the panels, or left out for a named reason."""
-    layers = open_layers(spark, source)
-    return report_fates(layers.feed, layers.catalog)
+    """Account for every case in the feed: in the panels, or left out for a named reason.
+
+    It reads the raw feed, as a stored lake no longer has the reports of early or unreadable years.
+    """
+    return report_fates(typed_reports(read_feed(spark, source)), DerivedLayers(spark, source).catalog)

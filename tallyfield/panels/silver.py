@@ -83,12 +83,13 @@ def totals_by_grain(feed: DataFrame) -> DataFrame:
 def report_fates(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per year, how many reports and cases reach the panels, and why the others do not.
 
-    Each report has exactly one ``fate``, so the rows add up to the typed feed.
+    Each report has exactly one ``fate``, so the rows add up to the given reports.
     """
     groups = feed.groupBy(
         "year", "parent", *named(unit=_CURRENT_UNIT, in_calendar=f"week BETWEEN 1 AND {WEEKS_PER_YEAR}")
     ).agg(*named(n="count(*)", cases="sum(cases)"))
     fate = f"""CASE
+        WHEN year IS NULL THEN 'unreadable_year'
         WHEN parent IS NULL OR parent = {UNKNOWN_PARENT} THEN 'unknown_parent'
         WHEN parent = {ABROAD} THEN 'abroad'
         WHEN unit IS NULL OR unit % {CODES_PER_PARENT} = 0 THEN 'unknown_unit'

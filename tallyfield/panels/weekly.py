@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from tallyfield.functions.calendar import FIRST_YEAR, LAST_YEAR, STUDY_YEARS, WEEKS_PER_YEAR, in_study, regime_flags
 from tallyfield.functions.expressions import named
 from tallyfield.functions.numbers import rate
+from tallyfield.ingest.births import BIRTHS_SCHEMA
 from tallyfield.session import spread
+from tallyfield.sources.tables import empty_frame
 
 WEEKS_PER_UNIT = WEEKS_PER_YEAR * len(STUDY_YEARS)
 
@@ -23,12 +25,13 @@ def _weekly_totals(reports: DataFrame) -> DataFrame:
     return counted.groupBy("unit", *named(year="int(year)", week="int(week)")).agg(*named(cases="sum(cases)"))
 
 
-def weekly_panel(reports: DataFrame, catalog: DataFrame, births: DataFrame) -> DataFrame:
+def weekly_panel(reports: DataFrame, catalog: DataFrame, births: DataFrame | None = None) -> DataFrame:
     """One row per catalogue unit, study year and week from 1 to 52; week 53 counts nowhere.
 
     The joins run per unit and year, with a year's reports packed into a map of at most 52 entries. The
-    weeks are generated afterwards, so the dense rows never shuffle.
+    weeks are generated afterwards, so the dense rows never shuffle. Without ``births`` their columns are null.
     """
+    births = empty_frame(catalog.sparkSession, BIRTHS_SCHEMA) if births is None else births
     reported = _weekly_totals(reports).groupBy("unit", "year").agg(
         *named(by_week="map_from_entries(collect_list((week, cases)))")
     )

@@ -13,14 +13,14 @@ from tallyfield.ingest.feed import DEATH, read_feed, store_feed
 from tallyfield.ingest.providers import store_capacity, store_facilities
 from tallyfield.panels.derived import COVARIATES
 from tallyfield.panels.half_year import PanelInputs, half_year_panel, store_panel
-from tallyfield.panels.lake import CURRENT_RELEASE, TABLE_FOLDERS, YEARLY_TABLES, Lake
+from tallyfield.panels.lake import CURRENT_RELEASE, TABLE_FOLDERS, Lake
 from tallyfield.panels.silver import placed_reports, store_silver
 from tallyfield.panels.validation import check_layers
 from tallyfield.panels.weekly import weekly_panel
 from tallyfield.session import concurrently, scratch_folder
-from tallyfield.sources.documents import MANIFEST, exists, read_manifest, records, run_once, today, write_document
-from tallyfield.sources.parquet import replace_years, write_table
+from tallyfield.sources.documents import exists, records, run_once, today, write_document
 from tallyfield.sources.tables import read_table, small_frame
+from tallyfield.sources.task_files import copy_folders
 
 
 class Job(NamedTuple):
@@ -40,7 +40,7 @@ def _stages(lake: Lake, source: str) -> list[list[Job]]:
         return partial(job, spark, source)
 
     def deaths(path: str) -> None:
-        store_feed(read_feed(spark, source), path, DEATH)
+        store_feed(read_feed(spark, source, DEATH), path, DEATH)
 
     def facilities(path: str) -> None:
         store_facilities(read_table(spark, source, "facilities"), read("catalog"), path)
@@ -96,12 +96,8 @@ def publish(lake: Lake, folder: str, run_id: str) -> dict:
     """Copy all layers to a new release and then point readers to it, so they never see a partial copy."""
     spark, pointer = lake.spark, {"release": f"releases/{run_id}"}
     release = Lake(spark, f"{folder}/{pointer['release']}")
-
-    def copy(table: str) -> None:
-        (replace_years if table in YEARLY_TABLES else write_table)(lake.read(table), release.path(table))
-        write_document(spark, f"{release.path(table)}/{MANIFEST}", read_manifest(spark, lake.path(table)))
-
-    concurrently(spark, [partial(copy, table) for table in TABLE_FOLDERS if exists(spark, lake.path(table))])
+    stored = [table for table in TABLE_FOLDERS if exists(spark, lake.path(table))]
+    copy_folders(spark, {lake.path(table): release.path(table) for table in stored})
     write_document(spark, f"{folder}/{CURRENT_RELEASE}", pointer)
     return pointer
 

@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 
 from tallyfield.analysis import queries
+from tallyfield.analysis.access import referral_distances
 from tallyfield.analysis.covariates import CONTINUOUS_COLUMNS
 from tallyfield.analysis.feed_quality import missing_weeks, report_sizes
-from tallyfield.analysis.outbreaks import alert_backtest, moving_baseline_alerts, seasonal_baselines
+from tallyfield.analysis.outbreaks import OutbreakModel, alert_backtest, moving_baseline_alerts
 from tallyfield.analysis.reporting import reporting_patterns
 from tallyfield.panels.duckdb_sql import PANEL_WITHOUT_BIRTHS
 from tallyfield.sources.tables import small_frame
@@ -68,7 +69,8 @@ def test_seasonal_baseline_uses_only_the_past_and_finds_planted_outbreaks(spark)
     mean[0] = 0
     series = np.random.default_rng(7).poisson(mean)
     units = spark.range(12).selectExpr("id AS unit", "'one' AS stratum")
-    baselines = seasonal_baselines(weeks_of(spark, series), units)
+    weeks = weeks_of(spark, series)
+    baselines = OutbreakModel.fit(weeks, units).baselines(weeks)
     rows = baselines.toPandas()
     assert len(rows) == 12 * 312
 
@@ -128,3 +130,24 @@ def test_variance_inflation_matches_regressions_on_the_panel(spark, source):
         others = panel.assign(**{name: 1.0})
         unexplained = (panel[name] - others @ np.linalg.lstsq(others, panel[name])[0]).var() / panel[name].var()
         assert row.vif == (None if unexplained <= 0.001 else pytest.approx(1 / unexplained, rel=1e-6))
+
+
+def test_referral_distances_match_a_search_of_all_pairs_around_the_globe(spark, any_size):
+    draw = np.random.default_rng(12)
+    special = [(10, 179.9), (10, -179.9), (90, 0), (10, -179.9), (89.9, 170)]
+    places = np.concatenate([special, draw.uniform((-90, -180), (90, 180), (200, 2)), draw.normal(5, 0.1, (200, 2))])
+    equipped = [1, 3, 4, *range(5, len(places), 4)]
+    rows = [(unit, unit // 10, *place) for unit, place in enumerate(places.tolist())]
+    schema = "unit BIGINT, parent BIGINT, latitude DOUBLE, longitude DOUBLE"
+    catalog = small_frame(spark, [*rows, (-1, 0, 91.0, 0.0), (-2, 0, 0.0, None)], schema)
+    facilities = small_frame(spark, [(0, 0), *((unit, 1) for unit in [-1, *equipped])], "unit BIGINT, has_level3 INT")
+    found = by_key(referral_distances(catalog, facilities), "unit")
+
+    latitudes, longitudes = np.radians(places[equipped]).T
+    for unit, (latitude, longitude) in enumerate(np.radians(places)):
+        across = np.cos(latitude) * np.cos(latitudes) * np.sin((longitudes - longitude) / 2) ** 2
+        distances = 2 * 6371 * np.arcsin(np.sqrt(np.sin((latitudes - latitude) / 2) ** 2 + across))
+        nearest = unit if unit in equipped else equipped[distances.argmin()]
+        assert found[unit][2:] == (nearest, nearest // 10, pytest.approx(distances.min(), abs=1e-6))
+    assert found[-1][2:] == found[-2][2:] == (None, None, None)
+    assert referral_distances(catalog, facilities.limit(0)).dropna().isEmpty()

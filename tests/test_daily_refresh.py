@@ -7,6 +7,7 @@ import pytest
 from tallyfield.analysis import duckdb_sql
 from tallyfield.analysis.queries import bronze_quality_report, territorial_report
 from tallyfield.cli import main
+from tallyfield.ingest.queries import ingest_births
 from tallyfield.panels.lake import Lake
 from tallyfield.plans import refresh
 from tests.support import assert_same_table, by_key, run_sql
@@ -49,3 +50,22 @@ def test_a_load_resumes_publishes_and_keeps_bad_data_back(spark, source, tmp_pat
     pq.write_table(register.slice(0, 5), f"{raw}/facilities.parquet")
     assert not any(row.published for row in refresh.daily_refresh(spark, raw, lake, published, "tuesday").collect())
     assert files_under(published) == release
+
+
+def test_a_release_holds_the_same_bytes_and_the_list_of_birth_files(spark, source, tmp_path):
+    def contents(lake):
+        root = Path(lake.path("births"))
+        return {path.relative_to(root): path.read_bytes() for path in root.rglob("[!.]*") if path.is_file()}
+
+    lake = Lake(spark, f"{tmp_path}/lake")
+    ingest_births(spark, source, lake.path("births"))
+    refresh.publish(lake, f"{tmp_path}/published", "monday")
+    release = contents(Lake.published(spark, f"{tmp_path}/published"))
+    assert release == contents(lake)
+    assert any(path.match("_files/*.json") for path in release)
+
+
+def test_a_report_from_raw_sources_reads_a_dense_stored_weekly_panel(spark, source, tmp_path):
+    territorial_report(spark, source, str(tmp_path))
+    stored = Lake(spark, str(tmp_path))
+    assert stored.read("weekly").count() == 26 * stored.read("half_year").count() > 0

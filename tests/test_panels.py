@@ -2,13 +2,15 @@ import pytest
 
 from tallyfield.ingest.births import BIRTHS_SCHEMA
 from tallyfield.ingest.catalog import area_catalog
+from tallyfield.ingest.duckdb_sql import TYPED_REPORTS
 from tallyfield.ingest.feed import FEED_SCHEMA
 from tallyfield.panels.half_year import PanelInputs, half_year_panel
+from tallyfield.panels.queries import case_reconciliation
 from tallyfield.panels.silver import placed_reports, report_fates, silver_cases
 from tallyfield.panels.validation import ValidationError, check_layers, require_valid
 from tallyfield.panels.weekly import weekly_panel
 from tallyfield.sources.tables import small_frame
-from tests.support import by_key, raw_table
+from tests.support import by_key, raw_table, run_sql
 
 
 def feed_of(spark, *reports):
@@ -91,3 +93,10 @@ def test_the_gate_names_broken_blocking_rules(feed, catalog, births):
     with pytest.raises(ValidationError, match="failed: facility_coverage, missing_columns, poverty_coverage$"):
         require_valid(outcomes)
     require_valid(outcomes.where("passed OR NOT blocking"))
+
+
+def test_the_fates_add_up_to_all_raw_severe_cases(spark, source):
+    fates = case_reconciliation(spark, source).toPandas()
+    raw = run_sql(TYPED_REPORTS, source).to_pandas().query("event_code == 549")
+    assert (fates.n_reports.sum(), fates.cases.sum()) == (len(raw), raw.cases.sum())
+    assert fates.n_reports[fates.fate == "unreadable_year"].sum() == raw.year.isna().sum() > 0
