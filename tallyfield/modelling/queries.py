@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfield.ingest.queries import birth_records
-from tallyfield.ml.trees import TreeSettings
+from tallyfield.modelling.birth_exposure import BIRTH_COLUMNS, model_per_birth
 from tallyfield.modelling.birth_models import caesarean_grid_search, weight_forest
-from tallyfield.modelling.count_model import FINAL_STOPPING, NEGBIN, POISSON, CountModel, fit_boosted, fit_regression
+from tallyfield.modelling.count_model import DEFAULT_TREES, NEGBIN, POISSON, CountModel, fit_boosted, fit_regression
 from tallyfield.modelling.drift import drift_from_baseline
 from tallyfield.modelling.explanation import attribute_predictions, attribution_summary, rate_ratios
 from tallyfield.modelling.metrics import (
@@ -41,7 +41,7 @@ from tallyfield.modelling.training import train_models
 from tallyfield.modelling.tuning import N_TRIALS, best_trial, search_settings, trials_frame
 from tallyfield.operators.distribution import medians
 from tallyfield.operators.ranking import top_rows
-from tallyfield.panels.derived import CENSUS
+from tallyfield.panels.derived import CENSUS, COVARIATES
 from tallyfield.session import scratch_folder
 from tallyfield.sources.documents import read_document, records, today, write_document
 from tallyfield.sources.parquet import write_table
@@ -69,7 +69,7 @@ def _test_year_predictions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _saved_trees(rows: DataFrame, target: str) -> CountModel:
-    (model,) = fit_boosted(rows, Preprocessing.fit(rows.where(TRAIN)), [TreeSettings(**FINAL_STOPPING)])
+    (model,) = fit_boosted(rows, Preprocessing.fit(rows.where(TRAIN)), [DEFAULT_TREES])
     model.save(rows.sparkSession, target)
     return model
 
@@ -136,6 +136,12 @@ def poisson_regression(spark: SparkSession, source: str, target: str | None = No
     return _regression_predictions(spark, source, POISSON, target)
 
 
+def birth_exposure_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Model cases per 1,000 live births with birth indicators as features, and smooth where births are few."""
+    rows = derive_model_rows(spark, source, ("births", *COVARIATES), BIRTH_COLUMNS)
+    return model_per_birth(rows, target or scratch_folder(spark, "birth-exposure"))
+
+
 def negbin_rate_ratios(spark: SparkSession, source: str) -> DataFrame:
     """Read the negative binomial model as the factor by which each feature raises or lowers the rate."""
     return rate_ratios(spark, fit_regression(derive_model_rows(spark, source).where(TRAIN)))

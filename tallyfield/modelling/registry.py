@@ -1,13 +1,31 @@
-"""The layout of a registry folder: one subfolder per training cycle, and a pointer to the champion."""
+"""A registry folder: one subfolder per training cycle, numbered versions of models, and aliases that name them."""
 
+import logging
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyfield.sources.documents import exists, read_document
+from tallyfield.modelling.count_model import CountModel
+from tallyfield.modelling.table import KNOWN, ROW_KEY
+from tallyfield.sources.documents import exists, matching_paths, read_document, write_document
+from tallyfield.sources.parquet import write_table
 
-CHAMPION = "champion.json"
+log = logging.getLogger(__name__)
+
+CHAMPION, CHALLENGER = "champion", "challenger"
+
+
+class NoChampionError(LookupError):
+    """Scoring was asked of a registry in which no version is champion."""
+
+
+class AliasChange(NamedTuple):
+    """The version that an alias named before, if any, and the one that it names now."""
+
+    alias: str
+    previous: int | None
+    new: int
 
 
 @dataclass(frozen=True)
@@ -42,13 +60,68 @@ class CycleFolder:
         return self.path("report.json")
 
 
-def read_champion(spark: SparkSession, registry: str) -> dict[str, Any] | None:
-    """The champion's ``version``, ``cycle``, ``family`` and ``score``, or None before the first promotion."""
-    path = f"{registry}/{CHAMPION}"
-    return read_document(spark, path) if exists(spark, path) else None
-
-
-def model_folder(spark: SparkSession, folder: str) -> str:
-    """The folder of a registry's champion model; any other folder is taken to hold a model itself."""
-    champion = read_champion(spark, folder)
-    return CycleFolder(folder, champion["cycle"]).model(champion["family"]) if champion else folder
+@dataclass(frozen=True)
+class Registry:
+    """The versions and aliases of a registry folder, which takes one writer at a time.
+
+    A version never changes. Each alias is a small document of its own, so moving one touches nothing else.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def next_version(self) -> int:
+        """The number that the next version gets, from 1."""
+        return len(matching_paths(self.spark, f"{self.folder}/versions/*.json")) + 1
+
+    def record(self, version: int, cycle: str, family: str, score: float | None = None) -> None:
+        """Declare the model of one family that a cycle has stored to be ``version``."""
+        identity = {"version": version, "cycle": cycle, "family": family, "score": score}
+        write_document(self.spark, f"{self.folder}/versions/{version}.json", identity)
+
+    def register(self, model: CountModel, rows: DataFrame) -> int:
+        """Store a model with its residuals and drift baseline on the model ``rows``, and return its version."""
+        version = self.next_version()
+        stored = CycleFolder(self.folder, f"version-{version}")
+        model.save_with_residuals(rows, stored.model(model.family))
+        known = model.preprocessing.apply(rows.where(KNOWN))
+        write_table(known.select(*ROW_KEY, *model.predictor.features), stored.baseline)
+        self.record(version, stored.cycle, model.family)
+        return version
+
+    def resolve(self, alias: str) -> dict[str, Any] | None:
+        """The ``version``, ``cycle``, ``family``, ``score`` and ``earlier`` versions of an alias, if it is set."""
+        path = f"{self.folder}/{alias}.json"
+        return read_document(self.spark, path) if exists(self.spark, path) else None
+
+    def model_folder(self, identity: dict[str, Any]) -> str:
+        """Where the model of a resolved alias lies."""
+        return CycleFolder(self.folder, identity["cycle"]).model(identity["family"])
+
+    def point(self, alias: str, version: int) -> AliasChange:
+        """Make an alias name a stored version. Repeating that changes nothing."""
+        current = self.resolve(alias)
+        if current is None:
+            return self._move(alias, None, version, [])
+        replaced = [current["version"]] if current["version"] != version else []
+        return self._move(alias, current["version"], version, [*current["earlier"], *replaced])
+
+    def roll_back(self, alias: str) -> AliasChange:
+        """Return an alias to the version that it named before its last move."""
+        current = self.resolve(alias)
+        if not (current and current["earlier"]):
+            raise LookupError(f"the {alias} of {self.folder} has no earlier version")
+        return self._move(alias, current["version"], current["earlier"][-1], current["earlier"][:-1])
+
+    def _move(self, alias: str, previous: int | None, new: int, earlier: list[int]) -> AliasChange:
+        identity = read_document(self.spark, f"{self.folder}/versions/{new}.json")
+        write_document(self.spark, f"{self.folder}/{alias}.json", identity | {"earlier": earlier})
+        log.info("the %s of %s moved from version %s to %s", alias, self.folder, previous, new)
+        return AliasChange(alias, previous, new)
+
+
+def model_folder(spark: SparkSession, folder: str, alias: str = CHAMPION) -> str:
+    """The folder of the model that a registry's alias names; any other folder is taken to hold a model itself."""
+    registry = Registry(spark, folder)
+    identity = registry.resolve(alias)
+    return registry.model_folder(identity) if identity else folder

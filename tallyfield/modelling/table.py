@@ -12,7 +12,8 @@ from tallyfield.ml.pca import Components, fit_components
 from tallyfield.operators.distribution import medians
 from tallyfield.panels.derived import COVARIATES
 from tallyfield.panels.lake import open_layers
-from tallyfield.session import materialize
+from tallyfield.session import materialize, scratch_folder
+from tallyfield.sources.parquet import write_table
 
 VALIDATION_YEAR, TEST_YEAR = 2021, 2022
 TRAIN, VALIDATION, TEST = "split = 'train'", "split = 'validation'", "split = 'test'"
@@ -36,10 +37,10 @@ GAPPY_FEATURES = ("pct_rural", "omission", "pct_subsidised", *POVERTY_COLUMNS)
 POVERTY_VARIANCE_KEPT = 0.85
 
 
-def model_rows(panel: DataFrame) -> DataFrame:
+def model_rows(panel: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The populated rows of the half-year panel with exposure, rate per 1,000 and a split by time.
 
-    The exposure is half the population. Features are doubles and keep their gaps.
+    The exposure is half the population. Features are doubles and keep their gaps. ``extra`` columns are carried.
     """
     split = (
         f"CASE WHEN year < {VALIDATION_YEAR} THEN 'train' WHEN year = {VALIDATION_YEAR} THEN 'validation' "
@@ -53,12 +54,16 @@ def model_rows(panel: DataFrame) -> DataFrame:
         "ln(greatest(population / 2, 1)) AS log_exposure",
         "1000D * cases / (population / 2) AS rate",
         *(f"double({name}) AS {name}" for name in RAW_FEATURES),
+        *extra,
     )
 
 
-def derive_model_rows(spark: SparkSession, source: str, covariates: Sequence[str] = COVARIATES) -> DataFrame:
-    """The :func:`model_rows` of a lake or a folder of raw sources, computed once for the many passes of a fit."""
-    return materialize(model_rows(open_layers(spark, source).panel("cases", *covariates)))
+def derive_model_rows(
+    spark: SparkSession, source: str, covariates: Sequence[str] = COVARIATES, extra: Sequence[str] = ()
+) -> DataFrame:
+    """The :func:`model_rows` of a lake or a folder of raw sources, stored so that each fit reads only its columns."""
+    rows = model_rows(open_layers(spark, source).panel("cases", *covariates), extra)
+    return write_table(rows, scratch_folder(spark, "model-rows"))
 
 
 def derive_outcomes(spark: SparkSession, source: str) -> DataFrame:

@@ -9,15 +9,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfield.modelling.count_model import MODEL_FILE, NEGBIN, POISSON, CountModel, fit_regression
-from tallyfield.modelling.registry import model_folder
+from tallyfield.modelling.count_model import (
+    DEFAULT_TREES,
+    MODEL_FILE,
+    NEGBIN,
+    POISSON,
+    CountModel,
+    fit_boosted,
+    fit_regression,
+)
+from tallyfield.modelling.registry import CHALLENGER, CHAMPION, Registry, model_folder
 from tallyfield.modelling.table import TRAIN, Preprocessing, derive_model_rows
 from tallyfield.operators.profiling import union_all
 from tallyfield.panels.lake import open_layers
-from tallyfield.scoring.scorer import Scorer, requested_units, side_by_side, unit_years
+from tallyfield.scoring.scorer import Scorer, requested_units, score_by_alias, side_by_side, unit_years
 from tallyfield.scoring.views import Search, leading_regions, ranked_units, search_page, yearly_history
 from tallyfield.session import concurrently, materialize, scratch_folder
-from tallyfield.sources.documents import exists
+from tallyfield.sources.documents import exists, write_document
 
 EXAMPLE_SEARCHES = (
     Search(text=" San ", sort_by="rate", descending=True),
@@ -74,7 +82,10 @@ def search_scored_units(
 def compare_models(
     spark: SparkSession, source: str, champion: str | None = None, challenger: str | None = None
 ) -> DataFrame:
-    """Score every unit with two stored models side by side; by default negative binomial against Poisson."""
+    """Score every unit with two stored models side by side; by default negative binomial against Poisson.
+
+    A registry folder stands for its champion or its challenger, and as ``champion`` alone for both.
+    """
     rows = derive_model_rows(spark, source)
     if champion is None:
         train = rows.where(TRAIN)
@@ -86,6 +97,36 @@ def compare_models(
             return folder
 
         champion, challenger = concurrently(spark, [partial(stored, NEGBIN), lambda: challenger or stored(POISSON)])
-    has_challenger = challenger is not None and exists(spark, f"{challenger}/{MODEL_FILE}")
-    rival = CountModel.load(spark, challenger) if has_challenger else None
+    folder = model_folder(spark, challenger or champion, CHALLENGER)
+    has_challenger = (challenger or folder != champion) and exists(spark, f"{folder}/{MODEL_FILE}")
+    rival = CountModel.load(spark, folder) if has_challenger else None
     return side_by_side(requested_units(rows), CountModel.load(spark, model_folder(spark, champion)), rival)
+
+
+def challenger_rollout(spark: SparkSession, source: str, registry: str | None = None) -> DataFrame:
+    """Rehearse a rollout: register a champion and a challenger, promote the challenger, and roll it back.
+
+    The champion is the negative binomial model and the challenger boosted trees. All units are scored by alias
+    after each of the four stages, and the alias changes are written to ``rollout.json`` in the registry.
+    """
+    rows, versions = derive_model_rows(spark, source), Registry(spark, registry or scratch_folder(spark, "registry"))
+    preprocessing, units = Preprocessing.fit(rows.where(TRAIN)), materialize(requested_units(rows))
+    regression, (trees,) = concurrently(
+        spark,
+        [
+            partial(fit_regression, rows.where(TRAIN), NEGBIN, preprocessing),
+            partial(fit_boosted, rows, preprocessing, [DEFAULT_TREES]),
+        ],
+    )
+    stages = [
+        lambda: versions.point(CHAMPION, versions.register(regression, rows)),
+        lambda: versions.point(CHALLENGER, versions.register(trees, rows)),
+        lambda: versions.point(CHAMPION, versions.resolve(CHALLENGER)["version"]),
+        lambda: versions.roll_back(CHAMPION),
+    ]
+    changes, scores = [], []
+    for stage, move in enumerate(stages, 1):
+        changes.append({"stage": stage, **move()._asdict()})
+        scores.append(score_by_alias(units, versions.folder).selectExpr(f"{stage} AS stage", "*"))
+    write_document(spark, f"{versions.folder}/rollout.json", changes)
+    return union_all(scores)

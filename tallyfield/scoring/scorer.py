@@ -11,6 +11,7 @@ from tallyfield.functions.expressions import double, named
 from tallyfield.functions.text import zero_pad
 from tallyfield.modelling.count_model import RESIDUALS, CountModel
 from tallyfield.modelling.metrics import per_thousand
+from tallyfield.modelling.registry import CHALLENGER, CHAMPION, NoChampionError, Registry
 from tallyfield.modelling.table import RAW_FEATURES, ROW_KEY
 from tallyfield.operators.ranking import first_per_key
 from tallyfield.operators.sampling import draw_with_replacement
@@ -91,3 +92,25 @@ def side_by_side(units: DataFrame, champion: CountModel, challenger: CountModel
         columns |= {cases: cases, f"{role}_rate": rate, f"{role}_tier": risk_tier(rate)}
     deltas = {f"delta_{name}": f"challenger_{name} - champion_{name}" for name in ("cases", "rate")}
     return scored.select("unit", "year", *named(**columns)).select("*", *named(**deltas))
+
+
+def score_by_alias(units: DataFrame, folder: str) -> DataFrame:
+    """Version, cases, interval and rate of a registry's champion and challenger, and challenger minus champion.
+
+    Each model draws its interval from its own residuals. Without a challenger, its columns are null.
+    """
+    registry, scored = Registry(units.sparkSession, folder), units.select("unit", "year")
+    figures = {"cases": "predicted", "low": "low", "high": "high", "rate": "rate"}
+    for alias in (CHAMPION, CHALLENGER):
+        if identity := registry.resolve(alias):
+            own = Scorer.load(units.sparkSession, registry.model_folder(identity)).score(units)
+            renamed = (f"{column} AS {alias}_{name}" for name, column in figures.items())
+            own = own.selectExpr("unit", "year", f"{identity['version']} AS {alias}_version", *renamed)
+            scored = scored.join(own, ["unit", "year"])
+        elif alias == CHAMPION:
+            raise NoChampionError(f"the registry {folder} has no champion")
+        else:
+            nulls = (f"double(NULL) AS {alias}_{name}" for name in figures)
+            scored = scored.selectExpr("*", f"int(NULL) AS {alias}_version", *nulls)
+    deltas = {f"delta_{name}": f"{CHALLENGER}_{name} - {CHAMPION}_{name}" for name in ("cases", "rate")}
+    return scored.select("*", *named(**deltas))

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from tallyfield.modelling import duckdb_sql, queries
+from tallyfield.modelling.birth_exposure import BIRTH_COLUMNS, BIRTH_FEATURES, model_per_birth
 from tallyfield.modelling.count_model import CountModel
 from tallyfield.modelling.drift import drift_from_baseline
 from tallyfield.modelling.metrics import evaluate_counts
@@ -12,6 +13,7 @@ from tallyfield.modelling.selection import FeatureSet
 from tallyfield.modelling.smoothing import GammaPrior
 from tallyfield.modelling.table import CANDIDATES, ROW_KEY
 from tallyfield.modelling.tuning import SEARCH_SPACE, Trial, best_trial, propose_settings
+from tallyfield.panels.duckdb_sql import BUILD_HALF_YEAR_PANEL
 from tallyfield.panels.half_year import PROVIDER_COLUMNS
 from tallyfield.sources.tables import small_frame
 from tests.support import run_sql
@@ -250,3 +252,29 @@ def test_search_saves_its_best_trial(run, tmp_path):
     winner = trials.sort_values(["val_spearman", "val_mae"], ascending=[False, True]).iloc[0]
     assert trials.trial[trials.best].tolist() == [winner.trial]
     assert json.loads((tmp_path / "best_trial.json").read_text())["settings"]["learning_rate"] == winner.learning_rate
+
+
+def test_the_birth_model_solves_its_score_equations_and_smooths_small_units(spark, source, table, features, tmp_path):
+    found = queries.birth_exposure_model(spark, source, str(tmp_path)).toPandas()
+    panel = run_sql(BUILD_HALF_YEAR_PANEL, source).to_pandas().dropna(subset="births")
+    known = table[[*KEY, *features]].merge(panel[[*KEY, *BIRTH_FEATURES]])
+    assert len(found) == len(known)
+    train = found.merge(known, on=KEY).query("split == 'train'")
+    design = train[[*features, *BIRTH_FEATURES]].fillna(train[list(BIRTH_FEATURES)].median()).assign(intercept=1)
+    np.testing.assert_allclose((train.cases - train.predicted) / (1 + train.predicted) @ design, 0, atol=1e-4)
+
+    at_risk = found.expected_births.clip(lower=1)
+    mean, variance = (found.cases / at_risk).agg(["mean", "var"])
+    beta = mean / (variance - mean / at_risk.mean())
+    smoothed = 1000 * (mean * beta + found.cases) / (beta + at_risk)
+    np.testing.assert_allclose(found.stable_rate, smoothed.mask(found.births >= 50, 2000 * found.cases / found.births))
+    report = json.loads((tmp_path / "report.json").read_text())
+    assert (report["offset_source"], report["rows_without_births"]) == ("births", len(table) - len(found))
+    assert {row["split"] for row in report["metrics"]} == {"validation", "test"}
+
+
+def test_without_births_the_population_model_is_saved_instead(spark, model_rows, tmp_path):
+    rows = model_rows.selectExpr("*", *(f"double(NULL) AS {name}" for name in BIRTH_COLUMNS))
+    assert model_per_birth(rows, str(tmp_path)).isEmpty()
+    assert CountModel.load(spark, str(tmp_path)).predictor.offset == "log_exposure"
+    assert json.loads((tmp_path / "report.json").read_text())["offset_source"].startswith("population")

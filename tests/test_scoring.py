@@ -1,10 +1,13 @@
+import json
+
 import numpy as np
 import pytest
 
 from tallyfield.modelling.count_model import POISSON, RESIDUALS, fit_regression
+from tallyfield.modelling.registry import CHALLENGER, NoChampionError, Registry
 from tallyfield.modelling.table import TRAIN
 from tallyfield.scoring import queries
-from tallyfield.scoring.scorer import Scorer, requested_units, risk_tier
+from tallyfield.scoring.scorer import Scorer, requested_units, risk_tier, score_by_alias
 from tallyfield.scoring.views import Search, search_page
 from tallyfield.sources.tables import small_frame
 
@@ -110,3 +113,23 @@ def test_searches_are_served_together(run, scores):
     pages = run(queries.search_scored_units).groupby("request").agg(n=("n_matches", "max"), last=("position", "max"))
     assert pages.n[2] == (scores.tier == "low").sum()
     assert pages.n[3] == pages["last"][3] == (scores.parent == 20).sum()
+
+
+def test_a_challenger_is_registered_promoted_and_rolled_back(spark, source, model_rows, scores, tmp_path):
+    with pytest.raises(NoChampionError, match="no champion"):
+        score_by_alias(requested_units(model_rows), str(tmp_path))
+    rollout = queries.challenger_rollout(spark, source, str(tmp_path)).toPandas().set_index(["stage", "unit"])
+    alone, beside, promoted, restored = (rollout.loc[stage].sort_index() for stage in (1, 2, 3, 4))
+    figures = alone[["champion_cases", "champion_low", "champion_high", "champion_rate"]]
+    np.testing.assert_allclose(figures, scores[["predicted", "low", "high", "rate"]], atol=1e-8)
+    assert alone.filter(regex="challenger|delta").isna().all(axis=None)
+    np.testing.assert_array_equal(beside.delta_cases, beside.challenger_cases - beside.champion_cases)
+    np.testing.assert_array_equal(promoted.filter(like="champion"), beside.filter(like="challenger"))
+    assert beside.delta_rate.all() and not promoted.delta_rate.any() and restored.equals(beside)
+
+    changes = [(change["previous"], change["new"]) for change in json.loads((tmp_path / "rollout.json").read_text())]
+    assert changes == [(None, 1), (None, 2), (1, 2), (2, 1)]
+    compared = queries.compare_models(spark, source, champion=str(tmp_path)).toPandas().sort_values("unit")
+    np.testing.assert_allclose(compared.delta_cases, beside.delta_cases)
+    with pytest.raises(LookupError, match="no earlier version"):
+        Registry(spark, str(tmp_path)).roll_back(CHALLENGER)
