@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -55,28 +55,26 @@ _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Container:
-    """All elements of a page that have one generalised path, such as ``/div.post-#/article``."""
+    """An element that can hold an article, with its generalised path, such as ``/div.post-#/article``."""
 
     tag: str = ""
     path: str = "/"
     parent: "Container | None" = None
-    children: dict[str, "Container"] = field(default_factory=dict, repr=False)
 
     def child(self, tag: str, classes: str) -> "Container":
-        """The container one step down. Class order and numbers are left out, as they vary within a template."""
+        """A container one step down. Class order and numbers are left out, as they vary within a template."""
         if self.path.count("/") >= MAX_PATH_STEPS:
             return self
         step = ".".join([tag, *sorted(set(re.sub(r"[0-9]+", "#", classes.lower().replace("/", "-")).split()))])
-        if step not in self.children:
-            self.children[step] = Container(tag, f"{self.path.rstrip('/')}/{step}", self)
-        return self.children[step]
+        return Container(tag, f"{self.path.rstrip('/')}/{step}", self)
 
 
 class Block(NamedTuple):
-    """A line of text, how many of its characters are links, and the innermost container around it."""
+    """A line of text, how many of its characters are links, its tag, and the innermost container around it."""
 
     text: str
     link_chars: int
+    tag: str
     container: Container
 
 
@@ -129,7 +127,8 @@ class _Page:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append(Block(text, min(self.link_chars, len(text)), self.open[-1].container))
+            link_chars = min(self.link_chars, len(text))
+            self.blocks.append(Block(text, link_chars, self.open_blocks[-1], self.open[-1].container))
         self.parts, self.link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:

@@ -8,6 +8,7 @@ costs nothing extra.
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,40 +24,47 @@ ROOT = "/"
 
 # A container passes this share of its score to its parent, so the parent wins when no child holds more.
 PARENT_SHARE = 0.6
+ROOT_SHARE = 0.01
 TAG_FACTORS = {"article": 3.0, "main": 1.5}
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 
 
 def container_scores(blocks: Sequence[Block]) -> dict[str, float]:
-    """The score of every path that holds text: its characters outside links, less the deeper they lie.
+    """Per path that holds text, the best score of its containers: characters outside links, less the deeper they lie.
 
     The page as a whole inherits next to nothing, and so wins only if its text is in no container.
     """
-    own, scores = Counter(), Counter()
+    own, totals, scores = Counter(), Counter(), {}
     for block in blocks:
         own[block.container] += len(block.text) - block.link_chars
-    for container, weight in own.items():
+    for container, weight in (+own).items():
         while container:
-            scores[container.path] += weight * TAG_FACTORS.get(container.tag, 1.0)
+            totals[container] += weight * TAG_FACTORS.get(container.tag, 1.0)
             container = container.parent
-            weight *= PARENT_SHARE if container and container.parent else 0.01
+            weight *= PARENT_SHARE if container and container.parent else ROOT_SHARE
+    for container, total in totals.items():
+        scores[container.path] = max(total, scores.get(container.path, 0))
     return scores
 
 
 def main_text(html: str, winners: Sequence[str] = ()) -> tuple[str, str | None]:
-    """The text under the first of ``winners`` that has any, else under the page's best path, and that path."""
+    """The text under the first of ``winners`` that has any, else under the page's best path, and that path.
+
+    Text without a headline of its own takes one that stands directly before it.
+    """
     blocks = page_blocks(html)
-    scores = container_scores(blocks)
-    if not any(scores.values()):
+    if not (scores := container_scores(blocks)):
         return "", None
-    path = next((path for path in winners if scores.get(path)), None) or max(scores, key=scores.get)
+    path = next((path for path in winners if path in scores), None) or max(scores, key=scores.get)
     if path == ROOT:
         # No container sets the article apart, so blocks that are mostly links are taken for menus.
-        inside = [block for block in blocks if 2 * block.link_chars <= len(block.text)]
+        is_inside = [2 * block.link_chars <= len(block.text) for block in blocks]
     else:
-        inside = [block for block in blocks if f"{block.container.path}/".startswith(f"{path}/")]
-    return "\n".join(block.text for block in inside), path
+        is_inside = [f"{block.container.path}/".startswith(f"{path}/") for block in blocks]
+        if (first := is_inside.index(True)) and all(block.tag != "h1" for block in compress(blocks, is_inside)):
+            is_inside[first - 1] = blocks[first - 1].tag == "h1" and not blocks[first - 1].link_chars
+    return "\n".join(block.text for block in compress(blocks, is_inside)), path
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -69,8 +77,7 @@ def _ballots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         present, votes = Counter(), Counter()
         for host, html in zip(values_of(batch["host"]), values_of(batch["html"])):
-            scores = {path: score for path, score in container_scores(page_blocks(html)).items() if score}
-            if scores:
+            if scores := container_scores(page_blocks(html)):
                 present.update((host, path) for path in scores)
                 votes[host, max(scores, key=scores.get)] += 1
         if present:

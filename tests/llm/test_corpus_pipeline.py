@@ -1,3 +1,4 @@
+import shutil
 from collections import Counter
 
 import pytest
@@ -25,7 +26,12 @@ def stage_results(spark, source, target):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, source, tmp_path, monkeypatch):
-    kept, packed = stage_results(spark, source, tmp_path)
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    # Near copies, made up for the test: the longest documents with one more word.
+    longer = ("doc_id + 10000", "text || ' more'", "lang", "source", "n_chars + 5")
+    docs.union(docs.where("n_chars > 10000").selectExpr(*longer)).write.parquet(f"{tmp_path}/documents.parquet")
+    shutil.copy(f"{source}/labels.parquet", tmp_path)
+    kept, packed = stage_results(spark, str(tmp_path), tmp_path)
     good, unique, distant, cut = (dict(docs.select("doc_id", "text").collect()) for docs in kept)
     labels = table_rows(source, "labels", "doc_id", "quality")
     assert sum((key in good) == label for key, label in labels) > 0.97 * len(labels)

@@ -43,9 +43,10 @@ def templated(number, story, chatter):
         ("<article><h1>T</h1><section><p>a</p></section></span><section><p><b>b<p>c", "T\na\nb\nc"),
         ("<p>cut <a href='never closed", "cut"),
         ("<div>" * 5_000 + "deep &#" + "9" * 5_000 + ";", "deep \N{REPLACEMENT CHARACTER}"),
+        ("<h1>Title</h1><div>The story</div><div class=a>" + "<div class=b>Yes</div>" * 4, "Title\nThe story"),
         ("<nav>only a menu</nav><script>open", ""),
     ],
-    ids="furnished plain bare table unclosed truncated deep empty".split(),
+    ids="furnished plain bare table unclosed truncated deep unmarked empty".split(),
 )
 def test_one_page(page, text):
     assert main_text(page)[0] == text
@@ -61,7 +62,7 @@ def test_any_markup_gives_trimmed_blocks(parts):
 def test_the_host_outvotes_a_misleading_page_and_may_have_two_templates(spark, any_size):
     misleading = templated(9, "Short story.", "Long unmarked chatter. " * 9)
     rows = [(n, f"https://www.a.example/{n}", templated(n, "A story of some length.", "Hi")) for n in range(4)]
-    rows += [(n, "http://a.example", '<section>Another layout entirely.</section>') for n in (4, 5)]
+    rows += [(n, "http://a.example", "<section>Another layout entirely.</section>") for n in (4, 5)]
     rows += [(6, "HTTP://user@A.example:80?q", misleading), (7, "http://b.example/", misleading), (8, None, misleading)]
     pages = pages_of(spark, rows)
     assert dict(winning_paths(pages).collect()) == {"a.example": ["/section", "/div.post-#.x"]}
