@@ -1,12 +1,13 @@
 """Sessions, the cluster's shared scratch space and concurrent job submission."""
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -77,6 +78,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(spark.sparkContext.defaultParallelism if _is_local(spark) else partitions, *keys)
 
 
+class _Pickled(bytes):
+    """Becomes the object that it holds when it is unpickled."""
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (bytes(self),)
+
+
+def broadcast_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this library together with its code, which executors need not have installed."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
