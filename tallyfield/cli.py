@@ -17,6 +17,8 @@ from tallyfield.sources.csv_files import write_csv
 from tallyfield.sources.json_files import write_json
 from tallyfield.sources.parquet import write_table
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 JOB_PACKAGES = ("ingest", "panels", "analysis", "modelling", "scoring", "experiments", "ledger", "streaming")
 WRITERS = {"parquet": write_table, "csv": write_csv, "json": write_json}
 
@@ -29,22 +31,27 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The scheduled runs and the public functions of every package's ``queries`` module, by name."""
-    found = {job.__name__: job for job in (daily_refresh, retrain_and_promote, weekly_surveillance_run)}
-    for package in JOB_PACKAGES:
-        module = import_module(f"tallyfield.{package}.queries")
-        for name, job in vars(module).items():
-            if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = job
-    return found
+def jobs_of(package: str) -> Jobs:
+    """The public functions of a package's ``queries`` module, by name."""
+    module = import_module(f"tallyfield.{package}.queries")
+    return {
+        name: job
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def jobs() -> Jobs:
+    """The scheduled runs and the jobs of every package, by name."""
+    scheduled = {job.__name__: job for job in (daily_refresh, retrain_and_promote, weekly_surveillance_run)}
+    return scheduled | {name: job for package in JOB_PACKAGES for name, job in jobs_of(package).items()}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's optional parameters as options."""
     parser = argparse.ArgumentParser(prog="tallyfield", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -61,9 +68,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Parse the arguments, run the job and write or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     job, source, output, file_format = (options.pop(name) for name in ("job", "source", "output", "format"))
     result = job(SparkSession.getActiveSession() or build_session(), source, **options)
     if output:

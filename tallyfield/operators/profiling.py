@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallyfield.functions.expressions import identifier, literal, named
 from tallyfield.functions.numbers import rate, total
 from tallyfield.operators.distribution import distinct_rows, distribution, quantile, stack
-from tallyfield.operators.joins import lookup
 from tallyfield.session import materialize
 from tallyfield.sources.tables import small_frame
 
@@ -58,10 +57,11 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def value_shares(rows: DataFrame, subject: str, value: str) -> DataFrame:
-    """How often each value occurs within its subject, as ``n_values`` and ``pct``."""
+    """How often each value occurs within each of a few fixed subjects, as ``n_values`` and ``pct``."""
     counts = materialize(rows.groupBy(subject, value).agg(*named(n_values="count(*)")))
     totals = counts.groupBy(subject).agg(*named(n_all="sum(n_values)"))
-    return lookup(counts, totals, [subject]).select(subject, value, "n_values", *named(pct="100D * n_values / n_all"))
+    shares = counts.join(F.broadcast(totals), subject)
+    return shares.select(subject, value, "n_values", *named(pct="100D * n_values / n_all"))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
