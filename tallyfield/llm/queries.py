@@ -6,28 +6,27 @@ from tallyfield.functions.expressions import named
 from tallyfield.llm.batches import TOKEN_ID
 from tallyfield.llm.byte_bpe import ByteBpe
 from tallyfield.llm.capture_index import merge_capture_index
-from tallyfield.llm.encoders import WordEncoder
 from tallyfield.llm.exact_dedup import exact_duplicates
 from tallyfield.llm.html_extraction import extract_main_text
 from tallyfield.llm.language_model import PieceModel, lattice_likelihood
-from tallyfield.llm.packing import document_pieces, pack
+from tallyfield.llm.packing import pack
 from tallyfield.llm.quality_rules import risk_controlled_filter
-from tallyfield.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
+from tallyfield.llm.recipe import (
+    BYTE_RANKS,
+    CLASSIFIER_HOLDOUT,
+    LANGUAGE_MODEL_HOLDOUT,
+    PIECE_VOCABULARY,
+    checksummed_pieces,
+    quality_model,
+)
 from tallyfield.llm.simhash import near_duplicate_groups
 from tallyfield.llm.substring_dedup import remove_repeated_passages
 from tallyfield.llm.tables import read_documents, read_labels, read_pages, tokenizer_file
-from tallyfield.llm.text import in_fold, single_spaced
+from tallyfield.llm.text import single_spaced
 from tallyfield.llm.warc import read_archive, write_archive
 from tallyfield.session import scratch_folder
 from tallyfield.sources.parquet import write_table
 
-PIECE_VOCABULARY = "piece_bpe_32k.model"
-WORD_TOKENIZER = "word_bpe_49k.json"
-BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
-
-CLASSIFIER_HOLDOUT = in_fold("doc_id", 0)
-LANGUAGE_MODEL_HOLDOUT = in_fold("doc_id", 1)
-
 
 def quality_rules(spark: SparkSession, source: str) -> DataFrame:
     """Judge every document by rules that, with 95% confidence, reject at most 5% of any language's good ones."""
@@ -46,12 +45,6 @@ def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
     return groups.select("doc_id", *named(fingerprint="lower(lpad(hex(fingerprint), 16, '0'))"), "component_id")
 
 
-def checksummed_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The documents as pieces of at most 2,048 tokens, each with the CRC-32 of its ids."""
-    pieces = document_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizers), encoder=WordEncoder)
-    return pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "ids")
-
-
 def packed_sequences(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Place every document's pieces in as few sequences of 2,048 tokens as the search can reach."""
     return pack(checksummed_pieces(read_documents(spark, source), tokenizers).drop("ids"))
@@ -94,11 +87,6 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     return remaining.select("doc_id", "n_words", "n_removed", *named(kept_sha256=f"sha2({single_spaced('text')}, 256)"))
 
 
-def quality_model(docs: DataFrame, source: str) -> RuleEnsemble:
-    """The rule ensemble, fitted on the labels of a corpus folder that are not held out."""
-    return fit_rule_ensemble(docs, read_labels(docs.sparkSession, source).where(f"NOT {CLASSIFIER_HOLDOUT}"))
-
-
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document's quality with a sparse rule ensemble, learning from four in five labels."""
     docs = read_documents(spark, source)

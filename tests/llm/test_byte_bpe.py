@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from tallyfield.llm import queries
+from tallyfield.llm import queries, recipe
 from tallyfield.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, PreTokenizer
 from tallyfield.llm.tables import tokenizer_file
 from tallyfield.sources.tables import small_frame
@@ -20,7 +20,7 @@ FRAGMENTS = [*"'''srelv1!é🙂\n", " ", "   ", "aaaaaaa"]
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return ByteBpe.from_file(tokenizer_file(queries.BYTE_RANKS))
+    return ByteBpe.from_file(tokenizer_file(recipe.BYTE_RANKS))
 
 
 @pytest.fixture(scope="module")

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallyfield.llm import duckdb_sql, language_model, queries
+from tallyfield.llm import duckdb_sql, language_model, queries, recipe
 from tallyfield.llm.language_model import PieceModel, lattice_likelihood
 from tallyfield.llm.lattice import Lattice, PieceTrie
 from tallyfield.llm.tables import read_documents, tokenizer_file
@@ -15,7 +15,7 @@ from tests.support import assert_same_table, by_key, run_sql
 
 @pytest.fixture(scope="module")
 def model():
-    return PieceModel.from_sentencepiece(tokenizer_file(queries.PIECE_VOCABULARY))
+    return PieceModel.from_sentencepiece(tokenizer_file(recipe.PIECE_VOCABULARY))
 
 
 def segmentations(spelling, pieces):
@@ -82,6 +82,6 @@ def test_learning_makes_held_out_documents_likelier(spark, source, model):
     held_out = [key for key in by_key(scored, "doc_id") if zlib.crc32(b"%d" % key) % 5 == 1]
     baseline = run_sql(duckdb_sql.WORD_FREQUENCY_SCORES.format(held_out), source)
     assert_same_table(scored.drop("score").toArrow(), baseline)
-    untrained = lattice_likelihood(read_documents(spark, source), model, queries.LANGUAGE_MODEL_HOLDOUT, iterations=0)
+    untrained = lattice_likelihood(read_documents(spark, source), model, recipe.LANGUAGE_MODEL_HOLDOUT, iterations=0)
     after, before = (frame.where("held_out").selectExpr("sum(score)").first()[0] for frame in (scored, untrained))
     assert 0.75 * before < after < 0

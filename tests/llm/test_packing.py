@@ -10,14 +10,14 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from tallyfield.llm import queries
+from tallyfield.llm import queries, recipe
 from tallyfield.llm.bin_search import SwapSearch, best_fit_decreasing, fewest_bins, pack_lengths
 from tallyfield.llm.encoders import TextEncoder, WordEncoder
 from tallyfield.llm.packing import assemble, document_pieces, pack
 from tallyfield.llm.tables import tokenizer_file
 from tests.llm.support import ODD_ROWS, rows_of
 
-TOKENIZER = tokenizer_file(queries.WORD_TOKENIZER)
+TOKENIZER = tokenizer_file(recipe.WORD_TOKENIZER)
 AWKWARD_CHARACTERS = "aJsÉßÿ×Σİ'.,!<|>1 \n\x85\N{COMBINING CARON}\N{COMBINING LONG SOLIDUS OVERLAY}"
 
 

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallyfield.llm import queries
+from tallyfield.llm import queries, recipe
 from tallyfield.llm.rule_ensemble import Condition, RuleEnsemble, fit_rule_ensemble, lasso_logistic, tree_paths
 from tallyfield.llm.tables import read_documents, read_labels
 from tallyfield.sources.tables import small_frame
@@ -84,10 +84,10 @@ def test_held_out_documents_are_classified_well(source, corpus, scores):
 
 
 def test_the_model_is_sparse_and_owes_nothing_to_held_out_labels_attributes_or_layout(spark, source, scores, tmp_path):
-    flipped = f"IF({queries.CLASSIFIER_HOLDOUT}, 1 - quality, quality) AS quality"
+    flipped = f"IF({recipe.CLASSIFIER_HOLDOUT}, 1 - quality, quality) AS quality"
     read_labels(spark, source).selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     docs = read_documents(spark, source).select("doc_id", "text").repartition(3)
-    model = queries.quality_model(docs, str(tmp_path))
+    model = recipe.quality_model(docs, str(tmp_path))
     assert 0 < len(model.rules) < 60
     found = dict(model.score(docs).select("doc_id", "score").collect())
     assert found == pytest.approx({key: row.score for key, row in scores.items()}, abs=1e-6)
