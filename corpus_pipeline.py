@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyfield.llm.exact_dedup import exact_duplicates
 from tallyfield.llm.packing import pack
-from tallyfield.llm.queries import checksummed_pieces, quality_model
+from tallyfield.llm.recipe import checksummed_pieces, quality_model
 from tallyfield.llm.simhash import near_duplicate_groups
 from tallyfield.llm.substring_dedup import remove_repeated_passages
 from tallyfield.llm.tables import in_parallel
