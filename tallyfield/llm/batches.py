@@ -86,5 +86,5 @@ def concatenated(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value with the bytes of each stretch of ``data`` between two offsets."""
-    bounds = pa.array(offsets * data.itemsize, pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds.buffers()[1], pa.py_buffer(data)])
+    bounds = (offsets * data.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])

@@ -1,18 +1,24 @@
 """Turning batches of texts into token ids with a file of the ``tokenizers`` library."""
 
 import json
-import re
 from itertools import batched
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallyfield.llm.batches import TOKEN_ID, binary_array, concatenated, split_words, values_of
 
-CACHED_WORDS = 700_000
+CACHE_BYTES = 32 * 2**20
 CALL_SIZE = 256
 
+# A plain word is a stem of Latin-1 letters and some closing marks; neither half can be split further.
+_MARKS = '!"#$%&()*+,./:;<=>?@'
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_LETTER, _MARK = f"[{_LETTERS}]", f"[{_MARKS}]"
+
 
 class TextEncoder:
     """Encodes whole texts with any tokenizer. No special token is added, and their names are ordinary text."""
@@ -24,7 +30,7 @@ class TextEncoder:
         self.tokenizer.no_padding()
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as one binary value."""
@@ -32,12 +38,11 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """Gives the same ids several times faster, by asking the tokenizer about each word only once.
+    """Gives the same ids several times faster, by asking the tokenizer about each stem only once.
 
     It is for tokenizers that drop white space, fold case, part letters from punctuation and mark word ends.
     """
 
-    _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
     _PROBE = "One  two,\nTHREE's 45 <b>naïve!! ΟΔΟΣ"
 
     def __init__(self, definition: str):
@@ -47,29 +52,31 @@ class WordEncoder(TextEncoder):
             raise ValueError("this tokenizer marks no word ends; use TextEncoder")
         self.ends_word = np.zeros(max(model["vocab"].values()) + 1, bool)
         self.ends_word[[number for token, number in model["vocab"].items() if token.endswith(suffix)]] = True
-        self.known = {"": b""}
+        self.parts, self.part_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         if self.encode(pa.array([self._PROBE])) != super().encode(pa.array([self._PROBE])):
             raise ValueError("this tokenizer does not treat words independently; use TextEncoder")
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as one binary value."""
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
         words = split_words(texts)
-        distinct, known = values_of(words.distinct), self.known
-        self._learn([word for word in distinct if word not in known])
-        return concatenated(pa.array([known[word] for word in distinct], pa.binary()).take(words.codes), words.offsets)
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words. Plain ones are a stem and closing marks, which many words and spellings share."""
-        known, plain = self.known, {}
-        for word in words:
-            if match := self._PLAIN.fullmatch(word):
-                plain[word] = (match[1].lower(), match[2])
-            else:
-                known[word] = self._ids(word).tobytes()
-        for parts in batched({part for parts in plain.values() for part in parts if part not in known}, CALL_SIZE):
-            ids = self._ids(" ".join(parts))
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            known.update(zip(parts, values_of(binary_array(ids, np.append(0, ends))), strict=True))
-        known.update({word: known[stem] + known[marks] for word, (stem, marks) in plain.items()})
+        is_plain = pc.match_substring_regex(words.distinct, f"^{_LETTER}+{_MARK}*$")
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words.distinct, _MARKS)), words.distinct)
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(words.distinct, _LETTERS), "")
+        ids = self._ids_of_parts(pa.concat_arrays([stems, marks]))
+        of_words = pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], b"")
+        return concatenated(of_words.take(words.codes), words.offsets)
+
+    def _ids_of_parts(self, parts: pa.Array) -> pa.Array:
+        """The ids of stems, marks and other words. New stems and marks go to the tokenizer many at a time."""
+        if self.parts.nbytes + self.part_ids.nbytes > CACHE_BYTES:
+            self.parts, self.part_ids = self.parts[:0], self.part_ids[:0]
+        numbered = pa.concat_arrays([self.parts, parts]).dictionary_encode()
+        numbers, new = numbered.indices[len(self.parts) :], numbered.dictionary[len(self.parts) :]
+        is_simple = pc.match_substring_regex(new, f"^({_LETTER}+|{_MARK}+)$").to_numpy(zero_copy_only=False)
+        found = [super().encode(new.filter(~is_simple))]
+        for some in batched(values_of(new.filter(is_simple)), CALL_SIZE):
+            ids = self._ids(" ".join(some))
+            found.append(binary_array(ids, np.append(0, np.flatnonzero(self.ends_word[ids]) + 1)))
+        in_order = pa.concat_arrays(found).take(np.argsort(is_simple, kind="stable").argsort())
+        self.parts, self.part_ids = numbered.dictionary, pa.concat_arrays([self.part_ids, in_order])
+        return self.part_ids.take(numbers)
