@@ -28,6 +28,7 @@ from tallyfield.sources.parquet import write_table
 from tallyfield.sources.tables import empty_frame
 
 BUCKET_BYTES = 8 * 2**20
+HELD_TEXTS = 16
 OUTPUT_ROWS = 500
 
 # A row is either a bucket's filter or one of its entries.
@@ -66,16 +67,23 @@ def text_digests(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).mapInArrow(digest, "doc_id long, digest binary")
 
 
-def _arrivals(docs: DataFrame) -> DataFrame:
-    """One row for each distinct text of a batch, so that a flood of copies shrinks before it is shuffled."""
+def collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the equal texts of each slice, and carry the commonest on, so a flood leaves a task as one row."""
+    held = []
+    for batch in slices(batches):
+        arrived = _digested(batch).rename_columns({"doc_id": "keep_id"})
+        arrived = pa.table(arrived.append_column("group_size", pa.repeat(1, len(batch))))
+        texts = pa.concat_tables([*held, arrived]).group_by(["digest", "content"], use_threads=False)
+        groups = texts.aggregate([("keep_id", "max"), ("group_size", "sum")])
+        groups = groups.rename_columns({"keep_id_max": "keep_id", "group_size_sum": "group_size"})
+        ranked = groups.select(arrived.column_names).sort_by([("group_size", "descending")])
+        held = [ranked[:HELD_TEXTS]]
+        yield from ranked[HELD_TEXTS:].to_batches()
+    yield from (batch for rows in held for batch in rows.to_batches())
 
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            texts = pa.table(_digested(batch)).group_by(["digest", "content"], use_threads=False)
-            groups = texts.aggregate([("doc_id", "max"), ([], "count_all")])
-            yield from groups.rename_columns({"doc_id_max": "keep_id", "count_all": "group_size"}).to_batches()
 
-    return id_and_text(docs).mapInArrow(collapse, "digest binary, content binary, keep_id long, group_size long")
+def _arrivals(docs: DataFrame) -> DataFrame:
+    return id_and_text(docs).mapInArrow(collapse_copies, "keep_id long, digest binary, content binary, group_size long")
 
 
 class Bucket:

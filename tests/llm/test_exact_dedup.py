@@ -1,11 +1,19 @@
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
 from tallyfield.llm import cuckoo, duckdb_sql, queries
 from tallyfield.llm.cuckoo import CuckooFilter
-from tallyfield.llm.exact_dedup import Bucket, DigestCollisionError, DigestIndex, exact_duplicates, text_digests
+from tallyfield.llm.exact_dedup import (
+    Bucket,
+    DigestCollisionError,
+    DigestIndex,
+    collapse_copies,
+    exact_duplicates,
+    text_digests,
+)
 from tests.llm.support import ODD_ROWS, ascii_lower, documents, rows_of
 from tests.support import assert_same_table, run_sql
 
@@ -45,6 +53,13 @@ def test_a_hit_with_other_content_is_never_taken_for_a_copy():
         bucket.insert(arrival(1, b"a collision made up for the test"))
 
 
+def test_a_flood_of_copies_leaves_a_task_as_one_row():
+    texts = pa.table({"doc_id": range(900), "text": [str(key) if key % 3 else "Flood" for key in range(900)]})
+    rows = pa.Table.from_batches(collapse_copies(texts.to_batches(100))).to_pylist()
+    assert len(rows) == 601
+    assert [(row["keep_id"], row["group_size"]) for row in rows if row["content"] == b"flood"] == [(897, 300)]
+
+
 def test_texts_enter_and_leave_a_stored_index(spark, tmp_path):
     def batch(numbers, shift=0):
         return documents(spark, [(number + shift, f"Text {number}") for number in numbers])
