@@ -85,13 +85,15 @@ def merge_capture_index(captures: DataFrame, run_rows: int = RUN_ROWS, range_row
     """Add or replace ``url_key``, ``key_range`` and ``position`` in the captures of one or more archives.
 
     Ordering by range and position is ordering by URL key and date, so each URL's captures form its history.
-    The split keys come from ``SAMPLES_PER_RANGE`` captures per range; they affect only the balance.
+    The split keys come from about ``SAMPLES_PER_RANGE`` captures per range; they affect only the balance.
     """
     spark = captures.sparkSession
     captures = stored(captures.drop("url_key", "key_range", "position"), "captures")
-    n_ranges = max(shuffle_partitions(spark), math.ceil(captures.count() / range_rows))
+    n_captures = captures.count()
+    n_ranges = max(shuffle_partitions(spark), math.ceil(n_captures / range_rows))
+    one_in = max(n_captures // (SAMPLES_PER_RANGE * n_ranges), 1)
     keys = captures.select("url", "date", "page_id", "file", "offset")
-    sample = keys.orderBy(F.xxhash64("page_id", "url", "date")).limit(SAMPLES_PER_RANGE * n_ranges).collect()
+    sample = keys.where(F.xxhash64("page_id", "url", "date") % one_in == 0).collect()
     sampled = sorted(_sort_key(_keyed(row.asDict())) for row in sample)
     split_keys = spark.sparkContext.broadcast(sampled[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE])
 
