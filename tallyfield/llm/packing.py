@@ -18,6 +18,7 @@ from tallyfield.functions.expressions import named
 from tallyfield.llm.batches import TOKEN_ID, binary_array, id_and_text, offsets_of, slices, stored, values_of
 from tallyfield.llm.bin_search import pack_lengths
 from tallyfield.llm.encoders import TextEncoder
+from tallyfield.session import spread
 
 GROUP_PIECES = 20_000
 
@@ -79,9 +80,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
 
     group = f"pmod(xxhash64(coalesce(own.doc_id, row), own.piece), {n_groups})"
     sizes = numbered.select("row", "own.doc_id", "own.piece", *named(length="bigint(own.length)", group=group))
-    # A group is few bytes and much work, so adaptive execution must not merge their tasks.
-    groups = sizes.repartition(2 * n_groups, "group").groupBy("group")
-    places = groups.applyInArrow(place, "row long, sequence_id long, offset long")
+    places = spread(sizes, "group").groupBy("group").applyInArrow(place, "row long, sequence_id long, offset long")
     return numbered.join(places, "row").select("own.*", "sequence_id", "offset")
 
 
