@@ -9,6 +9,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import Self
 
 import numpy as np
@@ -126,14 +127,21 @@ def score_words(vocabulary: DataFrame, model: PieceModel) -> DataFrame:
     return vocabulary.where("word != ''").mapInArrow(score, f"{vocabulary.schema.toDDL()}, score double")
 
 
+def _most_frequent(words: DataFrame) -> pa.Table:
+    """The short words of the highest frequency bands, as many bands as stay within ``FREQUENT_WORDS``."""
+    short = words.where(F.octet_length("word") <= FREQUENT_WORD_BYTES).withColumn("band", F.floor(8 * F.log2("uses")))
+    bands = sorted(short.groupBy("band").count().collect(), reverse=True)
+    n_words = accumulate(size for _, size in bands)
+    too_low = next((band for (band, _), n in zip(bands, n_words) if n > FREQUENT_WORDS), -1)
+    return short.where(F.col("band") > too_low).select("word", *_TERMS).toArrow().combine_chunks()
+
+
 def _sum_terms(texts: DataFrame, words: DataFrame) -> DataFrame:
     """Add up the terms of every text's words.
 
     Frequent words are looked up in place. The rest are joined, and none of those is frequent enough to be a hot key.
     """
-    short = words.where(F.octet_length("word") <= FREQUENT_WORD_BYTES)
-    frequent = short.orderBy(F.desc("uses"), "word").limit(FREQUENT_WORDS).select("word", *_TERMS)
-    shared = texts.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
+    shared = texts.sparkSession.sparkContext.broadcast(_most_frequent(words))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
