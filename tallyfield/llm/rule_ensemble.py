@@ -21,6 +21,7 @@ from tallyfield.functions.expressions import array_of, double, named
 from tallyfield.llm.quality_rules import quality_labels
 from tallyfield.llm.statistics import text_statistics
 from tallyfield.operators.matrices import as_block
+from tallyfield.operators.sampling import distinct_sample
 from tallyfield.session import materialize
 from tallyfield.sources.documents import read_document, write_document
 
@@ -143,7 +144,7 @@ def lasso_logistic(holds: np.ndarray, n_rows: np.ndarray, n_good: np.ndarray, pe
 def _training_rows(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """Statistics and label of the labelled documents with the least id hashes, laid out alike on any cluster."""
     present = quality_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = present.orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_rows)
+    sample = distinct_sample(materialize(present), ["doc_id"], max_rows, seed)
     rows = text_statistics(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), STATISTICS).distinct()
     part = F.pmod(F.hash("doc_id"), F.lit(TRAINING_PARTITIONS))
     return materialize(rows.repartitionById(TRAINING_PARTITIONS, part).sortWithinPartitions(*rows.columns))
