@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tallyfield.functions.expressions import named
+from tallyfield.operators.joins import lookup
 from tallyfield.session import materialize
 
 
@@ -19,7 +20,7 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach the larger neighbours of every node to the least of the node and its neighbours."""
     least = links.groupBy("node").agg(*named(least="min(parent)")).withColumnRenamed("node", "parent")
-    return links.join(least, "parent", "left").selectExpr("node", "coalesce(least, parent) AS parent")
+    return lookup(links, least, ["parent"], "left").selectExpr("node", "coalesce(least, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def _are_stars(links: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a table of two node columns, each ``node`` with the ``root`` of its component; roots have no row.
 
-    The root is the least node. The number of rounds grows with the logarithm of a component's size, and no task
+    The root is the least node. The number of passes grows with the logarithm of a component's size, and no task
     holds a component (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
     """
     ordered = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
