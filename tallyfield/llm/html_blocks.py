@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from operator import attrgetter
 from typing import NamedTuple
 
 # Elements of HTML: those that can hold an article, others that start a new line, and those without an end tag.
@@ -37,6 +38,8 @@ FURNITURE_WORDS = frozenset(
 STATE_WORDS = frozenset("category has layout no tag with without".split())
 
 MAX_PATH_STEPS = 24
+# The least prose for which a marked element can turn out to be the frame of the whole page.
+MIN_FRAMED_CHARS = 200
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
@@ -78,52 +81,98 @@ class Block(NamedTuple):
     container: Container
 
 
+@dataclass(eq=False)
+class _Furniture:
+    """A marked element, by the number of its start tag, and the prose in it that no deeper mark covers.
+
+    It ``may_be_frame`` if it and the furniture around it are marked only by their names or by being forms.
+    """
+
+    number: int
+    outer: "_Furniture | None"
+    may_be_frame: bool
+    prose_chars: int = 0
+    has_headline: bool = False
+
+
 class _Element(NamedTuple):
     tag: str
     container: Container
-    is_furniture: bool = False
+    furniture: _Furniture | None = None
     in_link: bool = False
     in_article_header: bool = False
 
 
-def _marks(tag: str, attributes: dict[str, str]) -> frozenset[str]:
-    """The reasons to take an element for furniture."""
+def _declared_marks(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The tag, role or invisibility that makes an element furniture."""
     marks = FURNITURE_TAGS & {tag} | FURNITURE_ROLES & {attributes.get("role")}
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    if is_hidden or _INVISIBLE.search(attributes.get("style", "")):
-        marks |= {"hidden"}
+    return marks | {"hidden"} if is_hidden or _INVISIBLE.search(attributes.get("style", "")) else marks
+
+
+def _name_marks(attributes: dict[str, str]) -> set[str]:
+    """The words of an element's class or id that suggest furniture."""
+    marks = set()
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if tag != "main" and words.isdisjoint(STATE_WORDS):
+        if words.isdisjoint(STATE_WORDS):
             marks |= words & FURNITURE_WORDS
     return marks
 
 
-def _opened(parent: _Element, tag: str, source: str) -> _Element:
+def _opened(parent: _Element, tag: str, source: str, number: int, is_frame: bool) -> _Element:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)} if source else {}
-    marks = _marks(tag, attributes) if attributes else FURNITURE_TAGS & {tag}
+    declared = _declared_marks(tag, attributes) if attributes else FURNITURE_TAGS & {tag}
+    marks = declared | _name_marks(attributes) if attributes and tag != "main" else declared
     container = parent.container
     if tag in CONTAINERS:
         container = container.child(tag, attributes.get("class") or attributes.get("id", ""))
-    # An article's headline counts even inside its header, and the main element even inside a page-wide form.
-    is_exempt = tag == "main" or tag == "h1" and parent.in_article_header
-    is_furniture = bool(marks) or parent.is_furniture and not is_exempt
-    opens_header = marks == {"header"} and not parent.is_furniture and parent.container.tag == "article"
+    # An article's headline counts even inside its header, and the main element inside anything.
+    furniture = None if tag == "main" or tag == "h1" and parent.in_article_header else parent.furniture
+    if marks and not is_frame:
+        furniture = _Furniture(number, furniture, declared <= {"form"} and (not furniture or furniture.may_be_frame))
+    opens_header = marks == {"header"} and not parent.furniture and parent.container.tag == "article"
     in_link = parent.in_link or tag == "a" and "href" in attributes
-    return _Element(tag, container, is_furniture, in_link, parent.in_article_header or opens_header)
+    return _Element(tag, container, furniture, in_link, parent.in_article_header or opens_header)
 
 
 class _Page:
-    """The open elements and finished blocks while a page is read."""
+    """The blocks of a page, read with the marks of the start tags numbered in ``frames`` ignored."""
 
-    def __init__(self):
+    def __init__(self, tokens: list[tuple[str, ...]], frames: frozenset[int] = frozenset()):
         self.open, self.n_open, self.open_blocks = [_Element("", Container())], Counter(), [""]
         self.blocks, self.parts, self.link_chars = [], [], 0
+        self.frames, self.around_headlines, self.shows_article = frames, [], False
+        for number, (text, _, slash, tag, attributes) in enumerate(tokens):
+            if text:
+                self.add_text(text)
+            elif (tag := tag.lower()) in ("", "html", "head", "body"):
+                continue
+            elif slash:
+                self.end(tag)
+            else:
+                self.start(tag, attributes, number)
+        self.end_block()
+
+    def mistaken_frames(self) -> frozenset[int]:
+        """If no article shows: the marked elements around a headline and more prose than all that does show."""
+        candidates = [furniture for furniture in self.around_headlines if furniture.may_be_frame]
+        if self.shows_article or not candidates:
+            return frozenset()
+        frame, numbers = max(candidates, key=attrgetter("prose_chars")), []
+        if frame.prose_chars >= max(MIN_FRAMED_CHARS, sum(len(block.text) - block.link_chars for block in self.blocks)):
+            while frame:
+                numbers.append(frame.number)
+                frame = frame.outer
+        return frozenset(numbers)
 
     def add_text(self, text: str) -> None:
-        if not self.open[-1].is_furniture:
+        element = self.open[-1]
+        if not element.furniture:
             self.parts.append(unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
-            self.link_chars += len(self.parts[-1].strip()) * self.open[-1].in_link
+            self.link_chars += len(self.parts[-1].strip()) * element.in_link
+        elif not element.in_link:
+            element.furniture.prose_chars += len(text.strip())
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
@@ -131,16 +180,25 @@ class _Page:
             self.blocks.append(Block(text, link_chars, self.open_blocks[-1], self.open[-1].container))
         self.parts, self.link_chars = [], 0
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, attributes: str, number: int) -> None:
         if tag in BLOCKS:
             self.end_block()
             while tag != "br" and (self.open_blocks[-1] == "p" or self.open_blocks[-1] in CLOSED_BY.get(tag, ())):
                 self.end(self.open_blocks[-1])
         if tag not in VOID and (tag in BLOCKS or tag == "a" or not attributes.endswith("/")):
-            self.open.append(_opened(self.open[-1], tag, attributes))
+            self.open.append(_opened(self.open[-1], tag, attributes, number, number in self.frames))
             self.n_open[tag] += 1
             if tag in BLOCKS:
                 self.open_blocks.append(tag)
+            if tag in ("h1", "article", "main"):
+                self.note_landmark(tag, self.open[-1].furniture)
+
+    def note_landmark(self, tag: str, furniture: _Furniture | None) -> None:
+        self.shows_article |= not furniture
+        while tag == "h1" and furniture and not furniture.has_headline:
+            furniture.has_headline = True
+            self.around_headlines.append(furniture)
+            furniture = furniture.outer
 
     def end(self, tag: str) -> None:
         """Close the innermost element of this name and all inside it; a stray end tag closes nothing."""
@@ -158,16 +216,8 @@ def page_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with character references decoded and white space made single spaces.
 
     Any text is accepted. Containers nested deeper than ``MAX_PATH_STEPS`` count as part of the one at that depth.
+    A page that a form or a name like ``content-sidebar-wrap`` would hide whole is read again without that mark.
     """
-    page = _Page()
-    for text, _, slash, tag, attributes in _TOKEN.findall(html.removeprefix("\N{BYTE ORDER MARK}")):
-        if text:
-            page.add_text(text)
-        elif (tag := tag.lower()) in ("", "html", "head", "body"):
-            continue
-        elif slash:
-            page.end(tag)
-        else:
-            page.start(tag, attributes)
-    page.end_block()
-    return page.blocks
+    tokens = _TOKEN.findall(html.removeprefix("\N{BYTE ORDER MARK}"))
+    page = _Page(tokens)
+    return _Page(tokens, frames).blocks if (frames := page.mistaken_frames()) else page.blocks

@@ -23,6 +23,8 @@ FURNISHED = """<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style><s
 <ul><li>a<li>b</ul><!-- <p>gone</p> --><p hidden>no<p style="display: none">no</p><form>Sign up</form></div>
 <section class="comments"><article>First!</article></section></article></main><aside>More</aside></div>
 <footer>Legal</footer>"""
+STORY = "A sentence of the story. " * 10 + "The end."
+CHATTER = "What a reader says. " * 40
 
 
 def pages_of(spark, rows):
@@ -52,6 +54,34 @@ def test_one_page(page, text):
     assert main_text(page)[0] == text
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<form id=page><div class=story><h1>Title</h1>",
+        "<div class=fixed-header><div class=content-sidebar-wrap><article><header><h1>Title</h1></header>",
+        "<article class='post comments-open'><h1>Title</h1>",
+    ],
+)
+def test_a_frame_around_the_whole_article_is_no_furniture(frame):
+    inside = f"<p>{STORY}<div class=ad>Buy</div><form>Sign up</form><div id=comments><p>{CHATTER}</div>"
+    assert main_text(f"<div class=header><h1>Site</h1>Motto</div>{frame}{inside}")[0] == f"Title\n{STORY}"
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<article>Brief.</article><div class=comments><h1>Replies</h1>{CHATTER}", "Brief."),
+        (f"<div>Brief.</div><div class=comments><article>{CHATTER}", "Brief."),
+        (f"<aside><div class=widget><h1>About</h1>{CHATTER}", ""),
+        (f"<div class=modal hidden><h1>Terms</h1>{CHATTER}", ""),
+        ("<div class=header><h1>Site</h1>Motto</div>", ""),
+    ],
+    ids="shown-article no-headline declared hidden little-prose".split(),
+)
+def test_large_or_headed_furniture_stays_out(page, text):
+    assert main_text(page)[0] == text
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(parts):
