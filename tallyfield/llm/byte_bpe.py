@@ -7,9 +7,11 @@ encoded. A text of one chunk has no seam and is not shuffled.
 """
 
 import base64
+import re
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
@@ -18,13 +20,12 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfield.functions.expressions import computed_once
-from tallyfield.llm.batches import TOKEN_ID, concatenated, id_and_text, offsets_of, slices, values_of
+from tallyfield.llm.batches import TOKEN_ID, concatenated, equal_runs, id_and_text, offsets_of, slices, values_of
 from tallyfield.session import spread
 
 # The pre-tokens of GPT-2: contractions, then runs of letters, digits, other signs or white space.
@@ -35,14 +36,31 @@ LOOKAHEAD = 4
 CACHED_PIECES = 300_000
 CACHED_PIECE_CHARS = 64
 
+_CHARACTER_CLASS = re.compile(r"(\[(?:\\.|[^\]])+\]|\\[pP]\{\w+\}|\\[dDsSwW])|\\.")
+_BASIC_PLANE_END = 0xFFFF
+_BEYOND_BASIC_PLANE = re.compile(f"[^\\x00-{chr(_BASIC_PLANE_END)}]")
 
-def _newer_characters() -> dict[int, str]:
-    """Letters and digits of a later Unicode version than tiktoken's, each mapped to a sign as it sees them."""
+
+@cache
+def _class_ranges(character_class: str) -> list[tuple[int, int]]:
+    """The first and last code point of each run that a class matches in tiktoken's version of Unicode."""
     everything = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
-    pattern, bytes_only = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
-    matcher = tiktoken.Encoding("classes", pat_str=pattern, mergeable_ranks=bytes_only, special_tokens={})
-    known = set(bytes(matcher.encode_ordinary(everything)).decode())
-    return dict.fromkeys(map(ord, set(regex.findall(pattern, everything)) - known), "\N{REPLACEMENT CHARACTER}")
+    bytes_only = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("class", pat_str=f"{character_class}+", mergeable_ranks=bytes_only, special_tokens={})
+    codes = np.frombuffer(bytes(matcher.encode_ordinary(everything)).decode().encode("utf-32-le"), "<u4")
+    return [(int(codes[start]), int(codes[end - 1])) for start, end in equal_runs(codes - np.arange(len(codes)))]
+
+
+def _with_plain_classes(pattern: str, last_code: int) -> re.Pattern:
+    """``pattern`` for texts of code points up to ``last_code``, with its classes spelt out as ranges."""
+
+    def spelt(match: re.Match) -> str:
+        if not match[1]:
+            return match[0]
+        ranges = "".join(rf"\U{low:08x}-\U{high:08x}" for low, high in _class_ranges(match[1]) if low <= last_code)
+        return f"[{ranges}]" if ranges else r"[^\s\S]"
+
+    return re.compile(_CHARACTER_CLASS.sub(spelt, pattern))
 
 
 def cut_at(text: str, boundaries: np.ndarray) -> list[str]:
@@ -50,22 +68,30 @@ def cut_at(text: str, boundaries: np.ndarray) -> list[str]:
     return [text[start:end] for start, end in pairwise(boundaries.tolist())]
 
 
+@dataclass(frozen=True)
 class PreTokenizer:
-    """Splits text by a pattern that matches all of it, never looks behind, and looks at most ``LOOKAHEAD`` ahead."""
+    """Splits text by a pattern that matches all of it, never looks behind, and looks at most ``LOOKAHEAD`` ahead.
+
+    Within Unicode's basic plane a class is one table lookup, so most texts can take the faster ``basic`` form.
+    """
 
-    def __init__(self, pattern: str = SPLIT_PATTERN):
-        self.pattern, self.stand_ins = regex.compile(pattern), _newer_characters()
+    basic: re.Pattern
+    full: re.Pattern
+
+    @classmethod
+    def of(cls, pattern: str = SPLIT_PATTERN) -> Self:
+        """Splits where tiktoken would, whichever version of Unicode this Python knows."""
+        return cls(_with_plain_classes(pattern, _BASIC_PLANE_END), _with_plain_classes(pattern, sys.maxunicode))
 
-    def _as_matched(self, text: str) -> str:
-        return text if text.isascii() else text.translate(self.stand_ins)
+    def _pattern_for(self, text: str) -> re.Pattern:
+        return self.basic if text.isascii() or not _BEYOND_BASIC_PLANE.search(text) else self.full
 
     def pieces(self, text: str) -> list[str]:
         """The pre-tokens of a text or chunk."""
-        matched = self._as_matched(text)
-        found = self.pattern.findall(matched)
+        found = self._pattern_for(text).findall(text)
         if len("".join(found)) != len(text):
             raise ValueError("the split pattern must match every character")
-        return found if matched == text else cut_at(text, offsets_of([len(piece) for piece in found]))
+        return found
 
     def boundaries(self, chunk: str) -> np.ndarray:
         """The start of a chunk and the ends of those pre-tokens that more text could not change."""
@@ -78,12 +104,12 @@ class PreTokenizer:
         Where a pre-token outlasts the overlap, the text is matched on from the last true boundary until it
         meets one of a later chunk.
         """
-        matched, position = self._as_matched(text), 0
+        pattern, position = self._pattern_for(text), 0
         for boundaries in chunk_boundaries:
             while position < boundaries[-1]:
                 ahead = boundaries[np.searchsorted(boundaries, position) :]
                 if ahead[0] != position:
-                    ahead = np.array(self.pattern.match(matched, position).span())
+                    ahead = np.array(pattern.match(text, position).span())
                 yield cut_at(text, ahead)
                 position = int(ahead[-1])
         yield self.pieces(text[position:])
@@ -148,7 +174,7 @@ class ByteBpe:
 
         The ids do not depend on the length of the chunks or of their overlap.
         """
-        splitter, ranks = PreTokenizer(self.pattern), docs.sparkSession.sparkContext.broadcast(self.ranks)
+        splitter, ranks = PreTokenizer.of(self.pattern), docs.sparkSession.sparkContext.broadcast(self.ranks)
 
         def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = _PieceIds(ranks.value)

@@ -16,6 +16,7 @@ from tallyfield.sources.tables import small_frame
 from tests.llm.support import ODD_ROWS, documents, rows_of
 
 FRAGMENTS = [*"'''srelv1!é🙂\n", " ", "   ", "aaaaaaa"]
+CODE_POINTS = [*range(0xD800), *range(0xE000, 0x110000)]
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +26,7 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def splitter():
-    return PreTokenizer()
+    return PreTokenizer.of()
 
 
 @pytest.fixture(scope="module")
@@ -48,10 +49,26 @@ def test_chunks_that_resynchronise_are_taken_whole(splitter):
     assert len(list(splitter.stitch(text, found))) == len(found) + 1
 
 
+@pytest.mark.parametrize("plane", range(4))
+def test_every_character_is_classed_as_tiktoken_does(splitter, plane):
+    """In a vocabulary of single bytes and the pieces found, any other split would give other tokens."""
+    text = "".join(f"a{chr(code)}1{chr(code)}!" for code in CODE_POINTS if code >> 16 == plane)
+    pieces = [piece.encode() for piece in splitter.pieces(text)]
+    ranks = {token: rank for rank, token in enumerate({bytes([byte]) for byte in range(256)}.union(pieces))}
+    whole = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert np.array_equal(whole.encode_ordinary(text), [ranks[piece] for piece in pieces])
+
+
+def test_other_patterns_keep_their_escapes_and_must_cover_the_text():
+    assert PreTokenizer.of(r"\p{N}{1,3}|\\s|\[|\p{L}+").pieces(r"12345\s[né") == ["123", "45", r"\s", "[", "né"]
+    with pytest.raises(ValueError, match="every character"):
+        PreTokenizer.of(r"\p{L}+").pieces("a b")
+
+
 @pytest.mark.parametrize("sizes", [(16_384, 256), (25, 8)])
-def test_odd_rows_encode_like_tiktoken_and_decode_to_themselves(spark, vocabulary, splitter, plain_ids, sizes):
-    newest_letters = "".join(f"{chr(code)}'s " for code in sorted(splitter.stand_ins)[::500])
-    rows = [*ODD_ROWS, (8, " " * 90 + "another text with the same id"), (20, newest_letters)]
+def test_odd_rows_encode_like_tiktoken_and_decode_to_themselves(spark, vocabulary, plain_ids, sizes):
+    all_scripts = "".join(f"{chr(code)}'s " for code in CODE_POINTS[::200])
+    rows = [*ODD_ROWS, (8, " " * 90 + "another text with the same id"), (20, all_scripts)]
     found = vocabulary.decode(vocabulary.encode(documents(spark, rows), *sizes))
     assert rows_of(found) == Counter((key, plain_ids(text), (text or "").encode()) for key, text in rows)
 
