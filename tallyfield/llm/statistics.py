@@ -10,13 +10,23 @@ from tallyfield.llm.text import NON_BLANK, count_characters, let, words_of
 REPEAT_WINDOW = 8
 
 
+def _window_hashes(words: str, window: int) -> str:
+    """One hash per window. Hashes of runs are paired into runs twice as long, so each word is read only once."""
+    hashes, length = f"transform({words}, word -> xxhash64(word))", 1
+    while length < window:
+        step = min(length, window - length)
+        hashes = let("runs", hashes, f"zip_with(runs, slice(runs, {step + 1}, size(runs)), (a, b) -> xxhash64(a, b))")
+        length += step
+    return f"slice({hashes}, 1, size({words}) - {window - 1})"
+
+
 def _repeated_words(words: str, window: int) -> str:
     """The number of words that lie in a window which the text has more than once.
 
     Most texts have none, as their window hashes prove. In the others, sorting brings equal windows together.
     """
     starts = f"sequence(1, size({words}) - {window - 1})"
-    hashes = f"transform({starts}, i -> xxhash64(slice({words}, i, {window})))"
+    hashes = _window_hashes(words, window)
     windows = f"sort_array(transform({starts}, i -> struct(concat_ws(' ', slice({words}, i, {window})) AS w, i AS i)))"
     has_twin = "x.w = get(windows, k - 1).w OR x.w = get(windows, k + 1).w"
     repeats = let("windows", windows, f"sort_array(filter(windows, (x, k) -> {has_twin}).i)")
