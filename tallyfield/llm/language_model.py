@@ -5,6 +5,7 @@ crosses a word boundary, so a document's lattice is a chain of word lattices and
 per distinct word of the corpus. A word-frequency model is scored alongside as the baseline.
 """
 
+import hashlib
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -29,10 +30,12 @@ LATTICE_BYTES = 2**17
 BASE_SMOOTHING = 0.5
 PRIOR_DRAWS = 1_000.0
 
-# The frequent words go to every task: at most this many, of at most this length, so under 20 MB.
+# The frequent words go to every task: at most this many, each longer one as its SHA-256, so under 20 MB.
 FREQUENT_WORDS = 200_000
-FREQUENT_WORD_BYTES = 64
+KEY_BYTES = 64
 
+# The leading space keeps a digest apart from every word.
+_KEY = f"IF(octet_length(word) <= {KEY_BYTES}, word, concat(' ', sha2(word, 256)))"
 _TERMS = ("n_known", "base_score", "score")
 
 
@@ -127,13 +130,20 @@ def score_words(vocabulary: DataFrame, model: PieceModel) -> DataFrame:
     return vocabulary.where("word != ''").mapInArrow(score, f"{vocabulary.schema.toDDL()}, score double")
 
 
+def _keys(words: pa.Array) -> pa.Array:
+    """The ``_KEY`` of each word."""
+    is_long = pc.greater(pc.binary_length(words), KEY_BYTES)
+    digests = [f" {hashlib.sha256(word).hexdigest()}" for word in values_of(words.filter(is_long).cast(pa.binary()))]
+    return pc.replace_with_mask(words, is_long, pa.array(digests, words.type)) if digests else words
+
+
 def _most_frequent(words: DataFrame) -> pa.Table:
-    """The short words of the highest frequency bands, as many bands as stay within ``FREQUENT_WORDS``."""
-    short = words.where(F.octet_length("word") <= FREQUENT_WORD_BYTES).withColumn("band", F.floor(8 * F.log2("uses")))
-    bands = sorted(short.groupBy("band").count().collect(), reverse=True)
+    """The words of the highest frequency bands, as many bands as stay within ``FREQUENT_WORDS``."""
+    banded = words.withColumn("band", F.floor(8 * F.log2("uses")))
+    bands = sorted(banded.groupBy("band").count().collect(), reverse=True)
     n_words = accumulate(size for _, size in bands)
     too_low = next((band for (band, _), n in zip(bands, n_words) if n > FREQUENT_WORDS), -1)
-    return short.where(F.col("band") > too_low).select("word", *_TERMS).toArrow().combine_chunks()
+    return banded.where(F.col("band") > too_low).select("key", *_TERMS).toArrow().combine_chunks()
 
 
 def _sum_terms(texts: DataFrame, words: DataFrame) -> DataFrame:
@@ -148,19 +158,19 @@ def _sum_terms(texts: DataFrame, words: DataFrame) -> DataFrame:
         terms = {name: np.append(table[name].to_numpy(), 0.0) for name in _TERMS}
         for batch in slices(batches):
             found = _lower_words(batch)
-            entry = pc.index_in(found.distinct, table["word"]).fill_null(len(table)).to_numpy()[found.codes]
+            keys = _keys(found.distinct)
+            entry = pc.index_in(keys, table["key"]).fill_null(len(table)).to_numpy()[found.codes]
             rows, is_rare = found.rows(), entry == len(table)
             sums = {name: np.bincount(rows, term[entry], len(batch)).astype(float) for name, term in terms.items()}
-            rare_words = found.distinct.take(found.codes[is_rare])
-            rare = pa.ListArray.from_arrays(offsets_of(is_rare)[found.offsets], rare_words)
+            rare = pa.ListArray.from_arrays(offsets_of(is_rare)[found.offsets], keys.take(found.codes[is_rare]))
             own = {"doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_words": np.diff(found.offsets)}
             yield pa.record_batch(own | sums | {"rare": rare})
 
     schema = f"doc_id long, held_out boolean, n_words long, {' double, '.join(_TERMS)} double, rare array<string>"
     partial = stored(texts.mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
     rare_sums = (
-        partial.selectExpr("row", "explode(rare) AS word")
-        .join(words, "word")
+        partial.selectExpr("row", "explode(rare) AS key")
+        .join(words, "key")
         .groupBy("row")
         .agg(*(F.sum(name).alias(f"rare_{name}") for name in _TERMS))
     )
@@ -187,7 +197,7 @@ def lattice_likelihood(docs: DataFrame, model: PieceModel, held_out: str = "fals
         return f"log10(({count} + {double(BASE_SMOOTHING)}) / {double(n_tokens + BASE_SMOOTHING * (n_distinct + 1))})"
 
     words = score_words(vocabulary, model).select(
-        "word", "uses", "score", *named(n_known="double(count > 0)", base_score=base_score("count"))
+        "uses", "score", *named(key=_KEY, n_known="double(count > 0)", base_score=base_score("count"))
     )
     return _sum_terms(texts, stored(words, "word-scores")).select(
         "doc_id",

@@ -1,15 +1,18 @@
 import math
+import struct
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 
 from tallyfield.llm import duckdb_sql, language_model, queries, recipe
+from tallyfield.llm.batches import stored
 from tallyfield.llm.language_model import PieceModel, lattice_likelihood
 from tallyfield.llm.lattice import Lattice, PieceTrie
 from tallyfield.llm.tables import read_documents, tokenizer_file
-from tests.llm.support import ODD_ROWS, ascii_lower, words
+from tests.llm.support import ODD_ROWS, ascii_lower, documents, words
 from tests.support import assert_same_table, by_key, run_sql
 
 
@@ -36,6 +39,19 @@ def plain_score(text, model):
     return (alpha[-1] + model.log_probabilities[-1]) / math.log(10)
 
 
+def unigram_file(scores):
+    """A SentencePiece model in protocol buffer form: each piece with its score and type, unknown (2) or normal (1)."""
+
+    def first_field(data):
+        return bytes([0x0A, len(data)]) + data
+
+    pieces = [("<unk>", 0, 2), *((piece, score, 1) for piece, score in scores.items())]
+    return b"".join(
+        first_field(first_field(piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        for piece, score, kind in pieces
+    )
+
+
 def test_the_lattice_sums_over_every_segmentation():
     chances = {b" ": 0.1, b"a": 0.2, b"b": 0.15, b" a": 0.1, b"ab": 0.2, b"bab": 0.05, b" abab": 0.2}
     spelt, counts = [b"ababab", b"a", b"bba"], np.array([2, 5, 1])
@@ -56,6 +72,29 @@ def test_ranked_pieces_become_a_distribution(model):
     assert weights[b" the"] > weights[b" house"] > weights[b"\xff"]
 
 
+def test_the_scores_of_a_unigram_file_weigh_the_segmentations_that_sentencepiece_lists(spark, tmp_path):
+    # A made-up vocabulary. Its rarest piece sets the weight of the added bytes, which is next to nothing.
+    chances = {"▁": 0.1, "a": 0.2, "b": 0.15, "▁a": 0.1, "ab": 0.2, "bab": 0.05, "▁abab": 0.2, "z": 1e-12}
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_file({piece: math.log(chance) for piece, chance in chances.items()}))
+    listed = sentencepiece.SentencePieceProcessor(model_file=str(path)).nbest_encode_as_pieces("ababab bab", 500)
+    marginal = 0.25 * sum(math.prod(0.75 * chances[piece] for piece in pieces) for pieces in listed)
+    unigram = PieceModel.from_sentencepiece(str(path), end_probability=0.25)
+    (row,) = lattice_likelihood(documents(spark, [(1, "ABabab\nbab")]), unigram, iterations=0).collect()
+    assert 1 < len(listed) < 500 and row.score == pytest.approx(math.log10(marginal))
+
+
+def test_a_long_word_in_every_document_stays_out_of_the_join(spark, model, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 5)
+    monkeypatch.setattr(language_model, "stored", lambda rows, label: tables.setdefault(label, stored(rows, label)))
+    rows = [(key, f"{'=é' * 40} {'x' * 63}{key}") for key in range(30)]
+    found = by_key(lattice_likelihood(documents(spark, rows), model, iterations=0), "doc_id")
+    assert [found[key].score for key, _ in rows] == pytest.approx([plain_score(text, model) for _, text in rows])
+    joined = Counter(key for row in tables["scores"].collect() for key in row.rare)
+    assert list(joined.values()) == [1] * 30
+
+
 @pytest.mark.parametrize("n_frequent", [0, 50])
 def test_odd_rows_match_a_recursion_over_the_whole_text(odd_docs, model, monkeypatch, n_frequent):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", n_frequent)
