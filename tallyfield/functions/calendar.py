@@ -21,14 +21,21 @@ def half_of(week: str) -> str:
     return f"IF({week} <= {LAST_WEEK_OF_FIRST_HALF}, 1, 2)"
 
 
-def quarter_of(week: str) -> str:
-    """The 13-week quarter; week 53 starts a fifth."""
-    return f"ceil({week} / 13D)"
+def _at_most(period: str, last: int) -> str:
+    """Unlike ``least``, this leaves an unknown period null."""
+    return f"IF({period} > {last}, {last}, {period})"
 
 
-def month_of(week: str) -> str:
-    """The month at 4.33 weeks each; weeks 52 and 53 start a thirteenth."""
-    return f"ceil({week} * 100 / 433D)"
+def quarter_of(week: str, clamp: bool = False) -> str:
+    """The 13-week quarter; week 53 starts a fifth, unless ``clamp`` keeps it in the fourth."""
+    quarter = f"ceil({week} / 13D)"
+    return _at_most(quarter, 4) if clamp else quarter
+
+
+def month_of(week: str, clamp: bool = False) -> str:
+    """The month at 4.33 weeks each; weeks 52 and 53 start a thirteenth, unless ``clamp`` keeps them in the twelfth."""
+    month = f"ceil({week} * 100 / 433D)"
+    return _at_most(month, 12) if clamp else month
 
 
 def regime_flags(year: str) -> dict[str, str]:

@@ -13,10 +13,13 @@ from tallyfield.session import concurrently, materialize, scratch_folder
 from tallyfield.sources.parquet import replace_years, write_table
 
 
-def build_silver_cases(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def build_silver_cases(
+    spark: SparkSession, source: str, target: str | None = None, clamp_periods: bool = False
+) -> DataFrame:
     """Store the typed cases by year, then clean them and reconcile them with the catalogue."""
     layers, target = DerivedLayers(spark, source), target or scratch_folder(spark, "silver")
-    return store_silver(replace_years(layers.feed, f"{target}/bronze"), layers.catalog, f"{target}/silver")
+    feed = replace_years(layers.feed, f"{target}/bronze")
+    return store_silver(feed, layers.catalog, f"{target}/silver", clamp_periods)
 
 
 def build_half_year_panel(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -24,10 +27,10 @@ def build_half_year_panel(spark: SparkSession, source: str, target: str | None =
     return store_panel(DerivedLayers(spark, source).panel(*EVERYTHING), target or scratch_folder(spark, "half-year"))
 
 
-def build_weekly_panel(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the dense panel of units by week."""
+def build_weekly_panel(spark: SparkSession, source: str, target: str | None = None, week_53: str = "drop") -> DataFrame:
+    """Store the dense panel of units by week; ``week_53`` is 'drop', 'fold' (into week 52) or 'keep'."""
     layers = DerivedLayers(spark, source)
-    panel = weekly_panel(layers.cases, layers.catalog, layers.births)
+    panel = weekly_panel(layers.cases, layers.catalog, layers.births, week_53)
     return store_panel(panel, target or scratch_folder(spark, "weekly"))
 
 

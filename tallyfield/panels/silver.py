@@ -25,10 +25,11 @@ def placed_reports(feed: DataFrame) -> DataFrame:
     return feed.where(_PLACED).withColumns({"unit": F.expr(_CURRENT_UNIT), "half": F.expr(half_of("week"))})
 
 
-def silver_cases(feed: DataFrame, catalog: DataFrame) -> DataFrame:
+def silver_cases(feed: DataFrame, catalog: DataFrame, clamp_periods: bool = False) -> DataFrame:
     """Every placed report with catalogue attributes and calendar columns.
 
     A report whose unit the catalogue lacks stays, marked as an ``orphan``, with the feed's own names.
+    With ``clamp_periods``, a year's last weeks count in its fourth quarter and twelfth month.
     """
     attributes = catalog.select(
         "unit",
@@ -44,15 +45,15 @@ def silver_cases(feed: DataFrame, catalog: DataFrame) -> DataFrame:
         "unit_type",
         *named(orphan="listed IS NULL"),
         *"longitude latitude year week half".split(),
-        *named(quarter=quarter_of("week"), month=month_of("week")),
+        *named(quarter=quarter_of("week", clamp_periods), month=month_of("week", clamp_periods)),
         "cases",
         *named(**regime_flags("year")),
     )
 
 
-def store_silver(feed: DataFrame, catalog: DataFrame, path: str) -> DataFrame:
+def store_silver(feed: DataFrame, catalog: DataFrame, path: str, clamp_periods: bool = False) -> DataFrame:
     """Store :func:`silver_cases`; the manifest has its volume overall, per year and for the 15 busiest parents."""
-    table = write_table(silver_cases(feed, catalog), path)
+    table = write_table(silver_cases(feed, catalog, clamp_periods), path)
     areas = materialize(table.groupBy("year", "parent", "unit", "orphan").agg(*named(n="count(*)", cases="sum(cases)")))
     volume = named(rows=total("n"), cases=total("cases"), units="count(DISTINCT unit)")
     overall = named(parents="count(DISTINCT parent)", orphan_rows=total("IF(orphan, n, 0)"))

@@ -11,6 +11,13 @@ from tallyfield.sources.tables import empty_frame
 
 WEEKS_PER_UNIT = WEEKS_PER_YEAR * len(STUDY_YEARS)
 
+# For each way to treat week 53: the week in which a report counts, and the number of weeks in a year.
+_WEEK_53 = {
+    "drop": ("week", WEEKS_PER_YEAR),
+    "fold": (f"IF(week = 53, {WEEKS_PER_YEAR}, week)", WEEKS_PER_YEAR),
+    "keep": ("week", 53),
+}
+
 
 def reported_weeks(reports: DataFrame, catalog: DataFrame) -> DataFrame:
     """The weeks of the panel that are not silent: ``unit``, ``year``, ``week`` and summed ``cases``.
@@ -20,19 +27,26 @@ def reported_weeks(reports: DataFrame, catalog: DataFrame) -> DataFrame:
     return _weekly_totals(reports).join(catalog.select("unit"), "unit", "left_semi")
 
 
-def _weekly_totals(reports: DataFrame) -> DataFrame:
-    counted = reports.where(f"{in_study('year')} AND week BETWEEN 1 AND {WEEKS_PER_YEAR} AND cases IS NOT NULL")
-    return counted.groupBy("unit", *named(year="int(year)", week="int(week)")).agg(*named(cases="sum(cases)"))
+def _weekly_totals(reports: DataFrame, week: str = "week", n_weeks: int = WEEKS_PER_YEAR) -> DataFrame:
+    counted = reports.where(f"{in_study('year')} AND {week} BETWEEN 1 AND {n_weeks} AND cases IS NOT NULL")
+    return counted.groupBy("unit", *named(year="int(year)", week=f"int({week})")).agg(*named(cases="sum(cases)"))
+
 
+def weekly_panel(
+    reports: DataFrame, catalog: DataFrame, births: DataFrame | None = None, week_53: str = "drop"
+) -> DataFrame:
+    """One row per catalogue unit, study year and week from 1 to 52, with a year's births spread evenly.
 
-def weekly_panel(reports: DataFrame, catalog: DataFrame, births: DataFrame | None = None) -> DataFrame:
-    """One row per catalogue unit, study year and week from 1 to 52; week 53 counts nowhere.
+    ``week_53`` is 'drop' to count that week nowhere, 'fold' to add it to week 52, or 'keep' to give every year one.
 
-    The joins run per unit and year, with a year's reports packed into a map of at most 52 entries. The
+    The joins run per unit and year, with a year's reports packed into a map of at most 53 entries. The
     weeks are generated afterwards, so the dense rows never shuffle. Without ``births`` their columns are null.
     """
+    if week_53 not in _WEEK_53:
+        raise ValueError(f"week_53 must be one of {', '.join(_WEEK_53)}")
+    counted_in, n_weeks = _WEEK_53[week_53]
     births = empty_frame(catalog.sparkSession, BIRTHS_SCHEMA) if births is None else births
-    reported = _weekly_totals(reports).groupBy("unit", "year").agg(
+    reported = _weekly_totals(reports, counted_in, n_weeks).groupBy("unit", "year").agg(
         *named(by_week="map_from_entries(collect_list((week, cases)))")
     )
     identity = ("unit", "parent", "unit_name", "parent_name", "longitude", "latitude")
@@ -41,8 +55,8 @@ def weekly_panel(reports: DataFrame, catalog: DataFrame, births: DataFrame | Non
         .join(reported, ["unit", "year"], "left")
         .join(births.select("unit", "year", "births"), ["unit", "year"], "left")
     )
-    weeks = spread(years, "unit").selectExpr("*", f"explode(sequence(1, {WEEKS_PER_YEAR})) AS week")
-    cases, expected = "coalesce(reported, 0)", f"births / {WEEKS_PER_YEAR}"
+    weeks = spread(years, "unit").selectExpr("*", f"explode(sequence(1, {n_weeks})) AS week")
+    cases, expected = "coalesce(reported, 0)", f"births / {n_weeks}"
     return weeks.selectExpr("*", "by_week[week] AS reported").select(
         *identity,
         "year",

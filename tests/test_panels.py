@@ -86,6 +86,25 @@ def test_weekly_panel_is_dense_and_has_no_week_53(feed, catalog, births):
     assert rows[94001, 2017, 2][-3:] == (None, None, None)
 
 
+@pytest.mark.parametrize(("week_53", "last_week"), [("fold", 52), ("keep", 53)])
+def test_week_53_can_be_folded_or_kept(spark, catalog, births, week_53, last_week):
+    feed = feed_of(spark, *((94, 94001, 2016, week, n) for week, n in [(52, 1), (53, 5), (54, 20), (None, 30)]))
+    rows = by_key(weekly_panel(placed_reports(feed), catalog, births, week_53), "unit", "year", "week")
+    assert len(rows) == 2 * 7 * last_week
+    reported = {row.week: row.cases for row in rows.values() if not row.silent}
+    assert reported == {"fold": {52: 6}, "keep": {52: 1, 53: 5}}[week_53]
+    assert sum(row.expected_births or 0 for row in rows.values()) == pytest.approx(104)
+    with pytest.raises(ValueError, match="drop, fold, keep"):
+        weekly_panel(feed, catalog, week_53="other")
+
+
+def test_clamped_periods_end_with_the_year(spark, catalog):
+    feed = feed_of(spark, *((94, 94001, 2016, week, 1) for week in (1, 52, 53, None)))
+    found = by_key(silver_cases(feed, catalog, clamp_periods=True), "week")
+    periods = {week: (row.quarter, row.month) for week, row in found.items()}
+    assert periods == {1: (1, 1), 52: (4, 12), 53: (4, 12), None: (None, None)}
+
+
 def test_the_gate_names_broken_blocking_rules(feed, catalog, births):
     silver = silver_cases(feed, catalog)
     panel = half_year_panel(PanelInputs(catalog, silver)).drop("poverty_total").fillna(9, ["population"])
