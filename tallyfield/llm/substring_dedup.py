@@ -1,16 +1,19 @@
 """Removing passages that an earlier document already has, behind a count-min prefilter.
 
-Documents are hashed into blocks, and each block is visited three times:
+Documents are hashed into blocks, and each block is visited four times:
 
 1. It sketches its word windows (Cormode and Muthukrishnan, 2005). The block sketches are added up, and each block
    learns which of its counters reached two. The sketch is as wide as the corpus needs and is merged in tiles, so
    no task holds it and nothing is broadcast.
 2. It sends only the windows whose estimate is two or more to be grouped by their 128-bit fingerprint. A sketch
    never underestimates, so no repeat is lost; the grouping clears the false alarms.
-3. It cuts the words of the windows that start in an earlier document.
+3. It quotes the words of its grouped windows to the next block of each group. Neighbouring windows travel as one
+   passage, so a repeat costs about its own length and not a window for each of its words.
+4. It compares those quotations with its own words, which proves every group exact, and cuts the words of the
+   windows that start in an earlier document.
 
-A block names each window once, however often it has it, so a passage in a third of all documents is no hot key.
-The three visits read one shuffle of the texts.
+A block names and quotes each window at most once, however many documents have it, so a passage in a third of all
+documents is no hot key. All visits read one shuffle of the texts.
 """
 
 import math
@@ -18,9 +21,11 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -41,6 +46,10 @@ _MESSAGE = "receiver long, sender long, payload binary"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
+class FingerprintCollisionError(RuntimeError):
+    """Windows with different words have one fingerprint. The job stops rather than cut them; give another seed."""
+
+
 def _pack(*columns: np.ndarray) -> bytes:
     """Columns of longs, compressed byte plane by byte plane so that small numbers cost little."""
     planes = np.stack(columns, axis=1).astype("<i8").view(np.uint8).T
@@ -74,30 +83,83 @@ def _group(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return order, np.flatnonzero(is_new), groups
 
 
-class _Windows:
-    """The windows of a block. The distinct ones are numbered in fingerprint order, whatever the order of the rows."""
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several ranges, end to end."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
+class _Block:
+    """A block's rows and their words, in an order that every visit and every retry finds again."""
+
+    def __init__(self, rows: pa.Table):
+        self.number = rows["block"][0].as_py()
+        self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.words = split_words(self.rows["text"].combine_chunks())
 
-    def __init__(self, block: pa.Table, size: int):
-        words = split_words(block["text"].combine_chunks())
-        rows = words.rows()
-        self.offsets = words.offsets
-        self.starts = np.flatnonzero(np.arange(len(rows)) + size <= words.offsets[1:][rows])
-        self.ids = block["doc_id"].fill_null(_LAST_ID).to_numpy()[rows[self.starts]]
-        digests = b"".join(map(xxh3_128_digest, values_of(words.distinct.cast(pa.binary()))))
+    def passages(self, starts: np.ndarray, lengths: np.ndarray) -> bytes:
+        """The words of the given ranges, joined by spaces."""
+        words = self.words.distinct.take(self.words.codes[_ranges(starts, lengths)])
+        return pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_buffer().to_pybytes()
+
+
+class _Windows(_Block):
+    """A block with its windows, which start at word positions. The distinct ones are numbered in fingerprint order."""
+
+    def __init__(self, rows: pa.Table, size: int, seed: int):
+        super().__init__(rows)
+        n_windows = np.maximum(np.diff(self.words.offsets) - size + 1, 0)
+        self.size, self.starts = size, _ranges(self.words.offsets[:-1], n_windows)
+        self.ids = np.repeat(self.rows["doc_id"].fill_null(_LAST_ID).to_numpy(), n_windows)
+        digests = b"".join(xxh3_128_digest(word, seed) for word in values_of(self.words.distinct.cast(pa.binary())))
         halves = np.frombuffer(digests, "<u8").reshape(-1, 2).T
-        high, low = (self._chain(half[words.codes], size, mixer) for half, mixer in zip(halves, _MIXERS))
+        high, low = (self._chain(half.take(self.words.codes), mixer) for half, mixer in zip(halves, _MIXERS))
         order, firsts, self.numbers = _group(high, low)
-        self.high, self.low = high[order[firsts]], low[order[firsts]]
-        self.first_id = np.minimum.reduceat(self.ids[order], firsts)
-        self.is_shared = np.maximum.reduceat(self.ids[order], firsts) > self.first_id
-
-    def _chain(self, word_hashes: np.ndarray, size: int, mixer: int) -> np.ndarray:
-        state = np.zeros(max(len(word_hashes) - size + 1, 0), np.uint64)
-        for skip in range(size):
-            state += word_hashes[skip : skip + len(state)]
-            state *= np.uint64(mixer)
-            state ^= state >> 31
-        return state[self.starts]
+        first = np.minimum.reduceat(order, firsts)
+        self.high, self.low = high[first], low[first]
+        self.first_start, self.first_id = self.starts[first], self.ids[first]
+        self.repeats = np.delete(np.arange(len(order)), first)
+
+    def _chain(self, hashes: np.ndarray, mixer: int) -> np.ndarray:
+        """One hash per window, by pairing the hashes of runs of words into those of runs twice as long."""
+        length = 1
+        while length < self.size:
+            step = min(length, self.size - length)
+            mixed = hashes[:-step] * np.uint64(mixer)
+            mixed ^= mixed >> 31
+            mixed += hashes[step:]
+            hashes, length = mixed, length + step
+        return hashes[self.starts]
+
+    def is_shared(self) -> np.ndarray:
+        """For each distinct window, whether two of the block's documents have it."""
+        numbers, shared = self.numbers[self.repeats], np.zeros(len(self.high), bool)
+        shared[numbers[self.ids[self.repeats] > self.first_id[numbers]]] = True
+        return shared
+
+    def verify_repeats(self) -> None:
+        """Compare each window, word for word, with the block's first one of the same fingerprint."""
+        own, first, codes = self.starts[self.repeats], self.first_start[self.numbers[self.repeats]], self.words.codes
+        if any((codes[own + skip] != codes[first + skip]).any() for skip in range(self.size)):
+            raise FingerprintCollisionError(f"within block {self.number}")
+
+
+class _Quotation(NamedTuple):
+    """Runs of a block's windows, whether an earlier document has them, and the words that they must spell."""
+
+    starts: np.ndarray
+    n_windows: np.ndarray
+    is_later: np.ndarray
+    words: bytes
+
+    def __bytes__(self) -> bytes:
+        runs = _pack(self.starts, self.n_windows, self.is_later)
+        return len(runs).to_bytes(4) + runs + zstandard.compress(self.words, 1)
+
+    @classmethod
+    def from_bytes(cls, payload: bytes) -> Self:
+        end = 4 + int.from_bytes(payload[:4])
+        return cls(*_unpack(payload[4:end], 3), zstandard.decompress(payload[end:]))
 
 
 @dataclass(frozen=True)
@@ -105,6 +167,7 @@ class _Passes:
     """The work of each block, sketch tile and fingerprint shard."""
 
     window: int
+    seed: int
     width: int
     tile_cells: int
     n_shards: int
@@ -118,13 +181,13 @@ class _Passes:
 
     def sketch(self, block: pa.Table) -> pa.Table:
         """Count the documents of each window, up to two, and send the non-zero counters to their tiles."""
-        windows = _Windows(block, self.window)
+        windows = _Windows(block, self.window, self.seed)
         cells, places = self._sketch_of(windows)
-        is_two = np.bincount(places.ravel(), np.tile(1 + windows.is_shared, SKETCH_DEPTH)) > 1
+        is_two = np.bincount(places.ravel(), np.tile(1 + windows.is_shared(), SKETCH_DEPTH)) > 1
         tiles, cells = np.divmod(cells, self.tile_cells)
         # Each counter travels as the gap to the cell before it, with one more bit for a count of two.
         parts = {int(tiles[i]): _pack(2 * np.diff(cells[i:j], prepend=0) + is_two[i:j]) for i, j in equal_runs(tiles)}
-        return _messages(block["block"][0].as_py(), parts)
+        return _messages(windows.number, parts)
 
     def merge(self, messages: pa.Table) -> pa.Table:
         """Add up one tile of all block sketches, and tell each block which of its counters reached two."""
@@ -142,47 +205,79 @@ class _Passes:
 
     def nominate(self, block: pa.Table, messages: pa.Table) -> pa.Table:
         """Send the windows whose least counter is two to the shards of their fingerprints."""
-        windows = _Windows(block, self.window)
+        windows = _Windows(block, self.window, self.seed)
         cells, places = self._sketch_of(windows)
         reached_two = np.zeros(len(cells), bool)
         for (i, j), bits in zip(equal_runs(cells // self.tile_cells), _received(messages).values(), strict=True):
             reached_two[i:j] = np.unpackbits(np.frombuffer(bits, np.uint8), count=j - i)
         numbers = np.flatnonzero(reached_two[places].all(axis=0))
         shards = (windows.high[numbers] >> 32) * self.n_shards >> 32
-        facts = (windows.high.view(np.int64), windows.low.view(np.int64), windows.first_id, windows.is_shared)
-        parts = {
-            int(shards[i]): _pack(np.diff(numbers[i:j], prepend=0), *(fact[numbers[i:j]] for fact in facts))
-            for i, j in equal_runs(shards)
+        parts = {}
+        for i, j in equal_runs(shards):
+            sent = numbers[i:j][np.argsort(windows.first_start[numbers[i:j]])]
+            gaps = (np.diff(fact[sent], prepend=0) for fact in (windows.first_start, windows.first_id))
+            parts[int(shards[i])] = _pack(*gaps, windows.high[sent].view(np.int64), windows.low[sent].view(np.int64))
+        return _messages(windows.number, parts)
+
+    def link(self, messages: pa.Table) -> pa.Table:
+        """Group one shard's windows, line each group up by document, and tell each member where the next one is."""
+        parts = {block: _unpack(part, 4) for block, part in _received(messages).items()}
+        blocks = np.repeat(list(parts), [part.shape[1] for part in parts.values()])
+        starts, ids = np.concatenate([part[:2].cumsum(axis=1) for part in parts.values()], axis=1)
+        order, firsts, groups = _group(*np.concatenate([part[2:] for part in parts.values()], axis=1))
+        is_later = np.minimum.reduceat(ids[order], firsts)[groups] < ids
+        members = order[np.diff(firsts, append=len(order))[groups[order]] > 1]
+        members = members[np.lexsort((ids[members], groups[members]))]
+        linked, following = np.flatnonzero(np.diff(groups[members]) == 0), np.full(len(order), -1)
+        following[members[linked]] = members[linked + 1]
+        own = np.flatnonzero(following >= 0)
+        facts = [fact[following[own]] for fact in (blocks, starts, is_later)]
+        replies = {
+            int(blocks[own[i]]): _pack(np.diff(starts[own[i:j]], prepend=0), *(fact[i:j] for fact in facts))
+            for i, j in equal_runs(blocks[own])
         }
-        return _messages(block["block"][0].as_py(), parts)
-
-    def find_owners(self, messages: pa.Table) -> pa.Table:
-        """Group one shard's windows, and name the first document of each to the blocks that hold a later one."""
-        parts = {block: _unpack(part, 5) for block, part in _received(messages).items()}
-        high, low, first_id = (np.concatenate([part[column] for part in parts.values()]) for column in (1, 2, 3))
-        order, firsts, groups = _group(high, low)
-        owners = np.minimum.reduceat(first_id[order], firsts)[groups]
-        replies, bounds = {}, offsets_of([part.shape[1] for part in parts.values()])
-        for (block, (gaps, _, _, own_first, is_shared)), owner in zip(parts.items(), np.split(owners, bounds[1:])):
-            if (repeats := (owner < own_first) | (is_shared == 1)).any():
-                replies[block] = _pack(np.diff(np.cumsum(gaps)[repeats], prepend=0), owner[repeats])
         return _messages(messages["receiver"][0].as_py(), replies)
 
-    def cut(self, block: pa.Table, messages: pa.Table) -> pa.Table:
-        """Remove the words that a window with an earlier owner covers."""
-        windows = _Windows(block, self.window)
-        owners = np.full(len(windows.high), _LAST_ID)
-        for part in _received(messages).values():
-            gaps, owner = _unpack(part, 2)
-            owners[np.cumsum(gaps)] = owner
-        copied = windows.starts[owners[windows.numbers] < windows.ids]
-        covered = np.zeros(windows.offsets[-1], bool)
+    def quote(self, rows: pa.Table, messages: pa.Table) -> pa.Table:
+        """Send the words of each linked window to the next block of its group, joined into runs."""
+        block, parts = _Block(rows), [_unpack(part, 4) for part in _received(messages).values()]
+        if not parts:
+            return _messages(block.number, {})
+        links = np.concatenate([np.vstack([part[0].cumsum(), part[1:]]) for part in parts], axis=1)
+        own, receivers, theirs, is_later = links = links[:, np.lexsort(links[:2])]
+        # A run goes on while both places advance by one word and nothing else changes.
+        firsts = np.flatnonzero(np.append(True, (np.diff(links).T != (1, 0, 1, 0)).any(axis=1)))
+        n_windows, quotations = np.diff(firsts, append=len(own)), {}
+        for i, j in equal_runs(receivers[firsts]):
+            runs, counts = firsts[i:j], n_windows[i:j]
+            words = block.passages(own[runs], counts + self.window - 1)
+            quotations[int(receivers[runs[0]])] = bytes(_Quotation(theirs[runs], counts, is_later[runs], words))
+        return _messages(block.number, quotations)
+
+    def _copied(self, windows: _Windows, messages: pa.Table) -> np.ndarray:
+        """Where the windows start whose very words an earlier document has, in this block or another."""
+        windows.verify_repeats()
+        is_owned = np.zeros(len(windows.words.codes), bool)
+        for sender, payload in _received(messages).items():
+            starts, n_windows, is_later, words = _Quotation.from_bytes(payload)
+            if windows.passages(starts, n_windows + self.window - 1) != words:
+                raise FingerprintCollisionError(f"between blocks {sender} and {windows.number}")
+            is_owned[_ranges(starts, n_windows * is_later)] = True
+        numbers = windows.numbers[windows.repeats]
+        is_copy = is_owned[windows.first_start[numbers]] | (windows.first_id[numbers] < windows.ids[windows.repeats])
+        return np.append(np.flatnonzero(is_owned), windows.starts[windows.repeats[is_copy]])
+
+    def cut(self, rows: pa.Table, messages: pa.Table) -> pa.Table:
+        """Remove the words that a copied window covers."""
+        windows = _Windows(rows, self.window, self.seed)
+        block, offsets, copied = windows.rows, windows.words.offsets, self._copied(windows, messages)
+        covered = np.zeros(offsets[-1], bool)
         for skip in range(self.window):
             covered[copied + skip] = True
-        n_removed = np.diff(offsets_of(covered)[windows.offsets])
+        n_removed = np.diff(offsets_of(covered)[offsets])
         texts, spans = values_of(block["text"]), [[] for _ in n_removed]
         for row in np.flatnonzero(n_removed):
-            gone = covered[windows.offsets[row] : windows.offsets[row + 1]]
+            gone = covered[offsets[row] : offsets[row + 1]]
             texts[row] = "".join(compress(_WORD_AND_GAP.findall(texts[row]), (~gone).tolist())).rstrip(BLANKS)
             edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
             spans[row] = list(zip(edges[::2], edges[1::2]))
@@ -190,7 +285,7 @@ class _Passes:
             {
                 "doc_id": block["doc_id"],
                 "text": pa.array(texts, pa.string()),
-                "n_words": np.diff(windows.offsets),
+                "n_words": np.diff(offsets),
                 "n_removed": n_removed,
                 "removed": pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
                 "others": block["others"],
@@ -199,7 +294,7 @@ class _Passes:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, block_bytes: int | None = None, cells_per_byte: float = 0.6
+    docs: DataFrame, window: int = 13, block_bytes: int | None = None, cells_per_byte: float = 0.6, seed: int = 0
 ) -> DataFrame:
     """Cut every word that lies in ``window`` consecutive words which a document with a smaller id also has.
 
@@ -207,6 +302,8 @@ def remove_repeated_passages(
     ranges of word positions (from 0, end excluded), and all its input columns but the text as the struct ``others``.
     Windows are judged on the input. Remaining words keep the white space after them, and a text without repeats
     is unchanged. Repeats within a document, or among rows with one id, stay; a null id counts as the largest.
+    No word is cut on the strength of a hash: should different windows share a fingerprint, the job stops with
+    :class:`FingerprintCollisionError`, and another ``seed`` gives other fingerprints.
 
     The sizes change only the cost. ``cells_per_byte`` of text sets the sketch's width, by default for about 4% of
     false alarms. Blocks grow with the square root of the corpus, which keeps their messages from getting tiny.
@@ -217,7 +314,7 @@ def remove_repeated_passages(
     block_bytes = block_bytes or max(MIN_BLOCK_BYTES, 16 * math.isqrt(n_bytes))
     n_blocks = max(shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / block_bytes))
     width, n_parts = math.ceil(cells_per_byte * n_bytes), math.ceil(n_blocks / 2)
-    passes = _Passes(window, width, math.ceil(SKETCH_DEPTH * width / n_parts), n_parts)
+    passes = _Passes(window, seed, width, math.ceil(SKETCH_DEPTH * width / n_parts), n_parts)
 
     def blocks() -> GroupedData:
         blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
@@ -229,6 +326,7 @@ def remove_repeated_passages(
     sketches = delivered(blocks().applyInArrow(lambda block: passes.sketch(block), _MESSAGE))
     counters = delivered(sketches.applyInArrow(lambda tile: passes.merge(tile), _MESSAGE))
     nominees = blocks().cogroup(counters).applyInArrow(lambda block, mail: passes.nominate(block, mail), _MESSAGE)
-    owners = delivered(delivered(nominees).applyInArrow(lambda shard: passes.find_owners(shard), _MESSAGE))
+    links = delivered(delivered(nominees).applyInArrow(lambda shard: passes.link(shard), _MESSAGE))
+    quotations = blocks().cogroup(links).applyInArrow(lambda block, mail: passes.quote(block, mail), _MESSAGE)
     schema = f"{_RESULT}, {texts.select('others').schema.toDDL()}"
-    return blocks().cogroup(owners).applyInArrow(lambda block, mail: passes.cut(block, mail), schema)
+    return blocks().cogroup(delivered(quotations)).applyInArrow(lambda block, mail: passes.cut(block, mail), schema)

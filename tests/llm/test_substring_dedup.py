@@ -3,8 +3,9 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.errors import PythonException
 
-from tallyfield.llm import queries
+from tallyfield.llm import queries, substring_dedup
 from tallyfield.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import ODD_ROWS, documents, plain_remainders, rows_of, words
 from tests.support import by_key, physical_plan
@@ -30,6 +31,21 @@ def test_the_width_of_the_sketch_changes_no_result(spark, cells_per_byte):
     assert_plain_result(remove_repeated_passages(documents(spark, rows), 5, 500, cells_per_byte), rows, 5)
 
 
+@pytest.mark.parametrize(("window", "seed"), [(1, 0), (3, 1), (8, 2)])
+def test_ids_that_many_rows_share_and_extreme_ids(spark, window, seed):
+    draw = random.Random(seed)
+    keys = [None, -(2**63), -1, 0, 7, 2**63 - 2]
+    rows = [(draw.choice(keys), " ".join(draw.choices("abc", k=draw.randrange(30)))) for _ in range(150)]
+    assert_plain_result(remove_repeated_passages(documents(spark, rows), window, 300, seed=seed), rows, window)
+
+
+@pytest.mark.parametrize(("texts", "place"), [(["a b c d"], "within block"), (["a b c", "a b d"], "between blocks")])
+def test_different_words_with_one_fingerprint_stop_the_job(spark, monkeypatch, texts, place):
+    monkeypatch.setattr(substring_dedup, "xxh3_128_digest", lambda word, seed: bytes(16))
+    with pytest.raises(PythonException, match=f"FingerprintCollisionError: {place}"):
+        remove_repeated_passages(documents(spark, enumerate(texts)), window=3, block_bytes=1).collect()
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert_plain_result(remove_repeated_passages(odd_docs), ODD_ROWS)
     assert_plain_result(remove_repeated_passages(odd_docs.where("doc_id BETWEEN 1 AND 4")), ODD_ROWS[:4])
@@ -42,4 +58,4 @@ def test_the_corpus_matches_a_table_of_all_windows_and_is_shuffled_once(spark, s
         (key, n, n - len(kept), sha256(" ".join(kept).encode()).hexdigest())
         for key, n, kept in plain_remainders(corpus)
     )
-    assert physical_plan(result).count("ReusedExchange") >= 2
+    assert physical_plan(result).count("ReusedExchange") >= 3
