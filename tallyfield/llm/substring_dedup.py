@@ -20,7 +20,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress
+from itertools import compress, repeat
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -36,6 +36,7 @@ from tallyfield.llm.batches import equal_runs, offsets_of, shuffle_partitions, s
 from tallyfield.llm.text import BLANK, BLANKS, NON_BLANK
 
 MIN_BLOCK_BYTES = 4 * 2**20
+# The sketch has one row of counters for each half of a fingerprint.
 SKETCH_DEPTH = 2
 
 # The odd multipliers of the SplitMix64 generator, one for each half of a fingerprint.
@@ -51,14 +52,19 @@ class FingerprintCollisionError(RuntimeError):
 
 
 def _pack(*columns: np.ndarray) -> bytes:
-    """Columns of longs, compressed byte plane by byte plane so that small numbers cost little."""
-    planes = np.stack(columns, axis=1).astype("<i8").view(np.uint8).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """Columns of longs, compressed byte plane by byte plane. Planes above the largest number are left out."""
+    numbers = np.array(columns, "<i8")
+    n_planes = max(-(-int(numbers.view("<u8").max()).bit_length() // 8), 1)
+    planes = numbers.view(np.uint8).reshape(len(columns), -1, 8)[:, :, :n_planes].swapaxes(1, 2)
+    return bytes([n_planes]) + zstandard.compress(np.ascontiguousarray(planes), 1)
 
 
 def _unpack(payload: bytes, n_columns: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(payload), np.uint8).reshape(8 * n_columns, -1)
-    return planes.T.copy().view("<i8").T
+    planes = np.frombuffer(zstandard.decompress(payload[1:]), np.uint8).reshape(n_columns, payload[0], -1)
+    numbers = np.zeros((n_columns, planes.shape[2], 8), np.uint8)
+    for plane in range(payload[0]):
+        numbers[:, :, plane] = planes[:, plane]
+    return numbers.view("<i8")[:, :, 0]
 
 
 def _messages(sender: int, payloads: dict[int, bytes]) -> pa.Table:
@@ -71,16 +77,35 @@ def _received(messages: pa.Table) -> dict[int, bytes]:
     return dict(sorted(zip(messages["sender"].to_pylist(), messages["payload"].to_pylist())))
 
 
-def _group(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For fingerprints in two halves: their sorted order, where its groups start, and the group of each."""
-    order = np.argsort(high)
-    if ((np.diff(high[order]) == 0) & (np.diff(low[order]) != 0)).any():
-        order = np.lexsort((low, high))
-    is_new = np.ones(len(order), bool)
-    is_new[1:] = (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)
+def _stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable argsort of 64-bit hashes: sorting their leading bits with the position behind leaves little to do."""
+    tail = np.uint64(2 ** len(hashes).bit_length() - 1)
+    keys = hashes.view(np.uint64) & ~tail | np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    order = (keys & tail).view(np.int64)
+    same_lead = (keys[1:] ^ keys[:-1]) <= tail
+    tied = np.flatnonzero(np.append(same_lead, False) | np.append(False, same_lead))
+    order[tied] = order[tied][np.argsort(hashes.view(np.uint64)[order[tied]], kind="stable")]
+    return order
+
+
+def _numbered(order: np.ndarray, differs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the groups of a sorted order start, and the group of each item, given which neighbours differ."""
+    is_new = np.append(True, differs)[: len(order)]
     groups = np.empty_like(order)
     groups[order] = np.cumsum(is_new) - 1
-    return order, np.flatnonzero(is_new), groups
+    return np.flatnonzero(is_new), groups
+
+
+def _group(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For fingerprints in two halves: their stable sorted order, where its groups start, and the group of each."""
+    order = _stable_order(high)
+    differs = np.diff(high.take(order)) != 0
+    tied = np.flatnonzero(~differs)
+    if (low[order[tied]] != low[order[tied + 1]]).any():
+        order = np.lexsort((low, high))
+        differs = (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)
+    return order, *_numbered(order, differs)
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -111,11 +136,11 @@ class _Windows(_Block):
         n_windows = np.maximum(np.diff(self.words.offsets) - size + 1, 0)
         self.size, self.starts = size, _ranges(self.words.offsets[:-1], n_windows)
         self.ids = np.repeat(self.rows["doc_id"].fill_null(_LAST_ID).to_numpy(), n_windows)
-        digests = b"".join(xxh3_128_digest(word, seed) for word in values_of(self.words.distinct.cast(pa.binary())))
+        digests = b"".join(map(xxh3_128_digest, values_of(self.words.distinct.cast(pa.binary())), repeat(seed)))
         halves = np.frombuffer(digests, "<u8").reshape(-1, 2).T
         high, low = (self._chain(half.take(self.words.codes), mixer) for half, mixer in zip(halves, _MIXERS))
         order, firsts, self.numbers = _group(high, low)
-        first = np.minimum.reduceat(order, firsts)
+        first = order[firsts]
         self.high, self.low = high[first], low[first]
         self.first_start, self.first_id = self.starts[first], self.ids[first]
         self.repeats = np.delete(np.arange(len(order)), first)
@@ -174,10 +199,14 @@ class _Passes:
 
     def _sketch_of(self, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
         """The cells that the block's sketch occupies, and per sketch row the place of each window among them."""
-        rows = np.arange(SKETCH_DEPTH, dtype=np.uint64)[:, None]
-        hit = (windows.low + rows * windows.high) % self.width + rows * self.width
-        cells, places = np.unique(hit.ravel().view(np.int64), return_inverse=True)
-        return cells, places.reshape(hit.shape)
+        hashes_per_cell, cells, places = (2**64 - 1) // self.width + 1, [], []
+        rows = ((windows.high, np.arange(len(windows.high))), (windows.low, _stable_order(windows.low)))
+        for row, (hashes, order) in enumerate(rows):
+            hit = (hashes.take(order) // hashes_per_cell).view(np.int64)
+            firsts, groups = _numbered(order, hit[1:] != hit[:-1])
+            places.append(groups + sum(map(len, cells)))
+            cells.append(hit[firsts] + row * self.width)
+        return np.concatenate(cells), np.array(places)
 
     def sketch(self, block: pa.Table) -> pa.Table:
         """Count the documents of each window, up to two, and send the non-zero counters to their tiles."""
@@ -313,7 +342,7 @@ def remove_repeated_passages(
     n_bytes = texts.selectExpr("sum(octet_length(text) + 16)").first()[0] or 1
     block_bytes = block_bytes or max(MIN_BLOCK_BYTES, 16 * math.isqrt(n_bytes))
     n_blocks = max(shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / block_bytes))
-    width, n_parts = math.ceil(cells_per_byte * n_bytes), math.ceil(n_blocks / 2)
+    width, n_parts = max(math.ceil(cells_per_byte * n_bytes), 2), math.ceil(n_blocks / 2)
     passes = _Passes(window, seed, width, math.ceil(SKETCH_DEPTH * width / n_parts), n_parts)
 
     def blocks() -> GroupedData:

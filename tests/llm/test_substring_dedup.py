@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
@@ -46,6 +47,16 @@ def test_different_words_with_one_fingerprint_stop_the_job(spark, monkeypatch, t
         remove_repeated_passages(documents(spark, enumerate(texts)), window=3, block_bytes=1).collect()
 
 
+def test_fingerprints_that_differ_only_in_their_last_bits_are_kept_apart():
+    draw = np.random.default_rng(5)
+    high, low = draw.choice(np.array([0, 1, 2, 2**63, 2**63 + 1, 2**64 - 1], np.uint64), (2, 300))
+    for second_half in (high, low):
+        pairs = list(zip(high.tolist(), second_half.tolist()))
+        order, _, groups = substring_dedup._group(high, second_half)
+        assert order.tolist() == sorted(range(300), key=pairs.__getitem__)
+        assert groups.tolist() == [sorted(set(pairs)).index(pair) for pair in pairs]
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert_plain_result(remove_repeated_passages(odd_docs), ODD_ROWS)
     assert_plain_result(remove_repeated_passages(odd_docs.where("doc_id BETWEEN 1 AND 4")), ODD_ROWS[:4])
