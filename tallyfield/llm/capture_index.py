@@ -8,6 +8,7 @@ include the time and place of a capture, so even the history of a single URL spr
 import math
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
 
@@ -22,6 +23,8 @@ from tallyfield.operators.ordered import running
 
 RUN_ROWS = 100_000
 RANGE_ROWS = 200_000
+# Beyond ten billion captures the ranges grow instead of their number, which bounds the split keys.
+MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 20
 READ_AHEAD = 256
 
@@ -81,21 +84,36 @@ def _stream(run: pa.StructArray, number: int) -> Iterator[tuple]:
         yield from ((_sort_key(capture), number, capture) for capture in run[start : start + READ_AHEAD].to_pylist())
 
 
+def _split_keys(captures: DataFrame, range_rows: int) -> list[tuple]:
+    """Sort keys that cut the captures into even ranges, from two samples of ``SAMPLES_PER_RANGE`` for each range.
+
+    The sample by page is the same on every run, but sees a flood of identical captures as one. The sample by place
+    in the archive sees its true size, and adds the keys that cut it up.
+    """
+    n_captures = captures.count()
+    n_ranges = min(max(shuffle_partitions(captures.sparkSession), math.ceil(n_captures / range_rows)), MAX_RANGES)
+    one_in = max(n_captures // (SAMPLES_PER_RANGE * n_ranges), 1)
+    keys = captures.select("url", "date", "page_id", "file", "offset")
+
+    def drawn_by(*columns: str) -> set[tuple]:
+        sample = keys.where(F.xxhash64(*columns) % one_in == 0).dropDuplicates(list(columns))
+        return {_sort_key(_keyed(row.asDict())) for row in sample.collect()}
+
+    by_place = drawn_by("file", "offset")
+    n_copies = Counter(key[:3] for key in by_place)
+    sampled = drawn_by("page_id", "url", "date") | {key for key in by_place if n_copies[key[:3]] > 1}
+    return sorted(sampled)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
+
+
 def merge_capture_index(captures: DataFrame, run_rows: int = RUN_ROWS, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Add or replace ``url_key``, ``key_range`` and ``position`` in the captures of one or more archives.
 
     Ordering by range and position is ordering by URL key and date, so each URL's captures form its history.
-    The split keys come from about ``SAMPLES_PER_RANGE`` captures per range; they affect only the balance.
+    The split keys come from a sample; they affect only the balance.
     """
     spark = captures.sparkSession
     captures = stored(captures.drop("url_key", "key_range", "position"), "captures")
-    n_captures = captures.count()
-    n_ranges = max(shuffle_partitions(spark), math.ceil(n_captures / range_rows))
-    one_in = max(n_captures // (SAMPLES_PER_RANGE * n_ranges), 1)
-    keys = captures.select("url", "date", "page_id", "file", "offset")
-    sample = keys.where(F.xxhash64("page_id", "url", "date") % one_in == 0).collect()
-    sampled = sorted(_sort_key(_keyed(row.asDict())) for row in sample)
-    split_keys = spark.sparkContext.broadcast(sampled[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE])
+    split_keys = spark.sparkContext.broadcast(_split_keys(captures, range_rows))
 
     entry = f"{captures.schema.toDDL()}, url_key string"
     pieces = StructType.fromDDL(f"key_range long, run array<struct<{entry}>>")

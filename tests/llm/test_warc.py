@@ -106,6 +106,13 @@ def test_runs_merge_into_ordered_histories_even_for_one_hot_address(spark, tmp_p
     assert Counter(row.refers_to for row in rows) == {599: 599, None: 1}
 
 
+def test_a_flood_of_identical_captures_is_spread_over_the_ranges(spark, tmp_path):
+    write_archive(pages_of(spark, [(None, None, "same")] * 900 + [(1, "http://a.example/", "other")]), str(tmp_path))
+    index = merge_capture_index(read_archive(spark, str(tmp_path)), range_rows=60)
+    sizes = rows_of(index, "key_range")
+    assert sizes.total() == 901 and max(sizes.values()) < 200
+
+
 def test_the_sample_pages_survive_the_round_trip(spark, source):
     pages = table_rows(source, "pages", "page_id", "url", "html")
     assert rows_of(queries.warc_round_trip(spark, source), *DIGESTS) == plain_records(pages)
