@@ -1,17 +1,20 @@
 """Turning batches of texts into token ids with a file of the ``tokenizers`` library."""
 
 import json
+from collections.abc import Callable
 from itertools import batched
+from operator import itemgetter
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyfield.llm.batches import TOKEN_ID, binary_array, concatenated, split_words, values_of
 
-CACHE_BYTES = 32 * 2**20
+CACHE_BYTES = 40 * 2**20
+CACHE_SLOT_BITS = 22
 CALL_SIZE = 256
 
 # A plain word is a stem of Latin-1 letters and some closing marks; neither half can be split further.
@@ -19,6 +22,12 @@ _MARKS = '!"#$%&()*+,./:;<=>?@'
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _LETTER, _MARK = f"[{_LETTERS}]", f"[{_MARKS}]"
 
+_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
+
 
 class TextEncoder:
     """Encodes whole texts with any tokenizer. No special token is added, and their names are ordinary text."""
@@ -29,12 +38,44 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
-
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as one binary value."""
-        return pa.array([self._ids(text).tobytes() for text in values_of(texts)], pa.binary())
+        return pa.array([_ids(self.tokenizer, text).tobytes() for text in values_of(texts)], pa.binary())
+
+
+def _slots(parts: pa.Array) -> np.ndarray:
+    """A place in the cache for each text, from its length and its first and last eight bytes."""
+    offsets = np.frombuffer(parts.buffers()[1], np.int32, len(parts) + 1, 4 * parts.offset).astype(np.int64)
+    data = b"".join([parts.buffers()[2], bytes(8)])
+    eights, lengths = np.ndarray(len(data) - 7, "<u8", data, strides=1), np.diff(offsets).view(np.uint64)
+    mixed, beyond = lengths, 64 - 8 * np.minimum(lengths, 8)
+    for start in (offsets[:-1], np.maximum(offsets[1:] - 8, offsets[:-1])):
+        mixed = (mixed ^ mixed >> 29 ^ eights[start] << beyond >> beyond) * _SCRAMBLE
+    return (mixed >> 64 - CACHE_SLOT_BITS).view(np.int64)
+
+
+class PartCache:
+    """Remembers the ids of short texts in bounded memory. A lookup costs the same however many it holds."""
+
+    def __init__(self) -> None:
+        self._forget()
+
+    def _forget(self) -> None:
+        self.entry_in = np.zeros(2**CACHE_SLOT_BITS, np.int32)
+        self.parts, self.ids = pa.array([""]), pa.array([b""])
+
+    def ids_of(self, parts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each part. ``encode`` is asked once about those whose slot holds another text."""
+        if self.parts.nbytes + self.ids.nbytes > CACHE_BYTES:
+            self._forget()
+        slots = _slots(parts)
+        entries = self.entry_in.take(slots)
+        missed = np.flatnonzero(pc.not_equal(self.parts.take(entries), parts).to_numpy(zero_copy_only=False))
+        new = parts.take(missed).dictionary_encode()
+        self.entry_in[slots[missed]] = entries[missed] = new.indices.to_numpy() + len(self.parts)
+        self.parts = pa.concat_arrays([self.parts, new.dictionary])
+        self.ids = pa.concat_arrays([self.ids, encode(new.dictionary)])
+        return self.ids.take(entries)
 
 
 class WordEncoder(TextEncoder):
@@ -47,12 +88,17 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        model = json.loads(definition)["model"]
+        model, splitting = itemgetter("model", "pre_tokenizer")(json.loads(definition))
         if not (suffix := model.get("end_of_word_suffix")):
             raise ValueError("this tokenizer marks no word ends; use TextEncoder")
         self.ends_word = np.zeros(max(model["vocab"].values()) + 1, bool)
         self.ends_word[[number for token, number in model["vocab"].items() if token.endswith(suffix)]] = True
-        self.parts, self.part_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        # Stems and marks are normalised and split already, so they go to the model by the shortest way.
+        steps = [pre_tokenizers.CharDelimiterSplit(" ")]
+        if "ByteLevel" in str(splitting):
+            steps.append(pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False))
+        self.bare, self.cache = Tokenizer(self.tokenizer.model), PartCache()
+        self.bare.pre_tokenizer = pre_tokenizers.Sequence(steps)
         if self.encode(pa.array([self._PROBE])) != super().encode(pa.array([self._PROBE])):
             raise ValueError("this tokenizer does not treat words independently; use TextEncoder")
 
@@ -62,21 +108,15 @@ class WordEncoder(TextEncoder):
         is_plain = pc.match_substring_regex(words.distinct, f"^{_LETTER}+{_MARK}*$")
         stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words.distinct, _MARKS)), words.distinct)
         marks = pc.if_else(is_plain, pc.utf8_ltrim(words.distinct, _LETTERS), "")
-        ids = self._ids_of_parts(pa.concat_arrays([stems, marks]))
+        ids = self.cache.ids_of(pa.concat_arrays([stems, marks]), self._encode_parts)
         of_words = pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], b"")
         return concatenated(of_words.take(words.codes), words.offsets)
 
-    def _ids_of_parts(self, parts: pa.Array) -> pa.Array:
-        """The ids of stems, marks and other words. New stems and marks go to the tokenizer many at a time."""
-        if self.parts.nbytes + self.part_ids.nbytes > CACHE_BYTES:
-            self.parts, self.part_ids = self.parts[:0], self.part_ids[:0]
-        numbered = pa.concat_arrays([self.parts, parts]).dictionary_encode()
-        numbers, new = numbered.indices[len(self.parts) :], numbered.dictionary[len(self.parts) :]
-        is_simple = pc.match_substring_regex(new, f"^({_LETTER}+|{_MARK}+)$").to_numpy(zero_copy_only=False)
-        found = [super().encode(new.filter(~is_simple))]
-        for some in batched(values_of(new.filter(is_simple)), CALL_SIZE):
-            ids = self._ids(" ".join(some))
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        """The ids of stems, marks and other words. Stems and marks go to the tokenizer many at a time."""
+        is_simple = pc.match_substring_regex(parts, f"^({_LETTER}+|{_MARK}+)$").to_numpy(zero_copy_only=False)
+        found = [super().encode(parts.filter(~is_simple))]
+        for some in batched(values_of(parts.filter(is_simple)), CALL_SIZE):
+            ids = _ids(self.bare, " ".join(some))
             found.append(binary_array(ids, np.append(0, np.flatnonzero(self.ends_word[ids]) + 1)))
-        in_order = pa.concat_arrays(found).take(np.argsort(is_simple, kind="stable").argsort())
-        self.parts, self.part_ids = numbered.dictionary, pa.concat_arrays([self.part_ids, in_order])
-        return self.part_ids.take(numbers)
+        return pa.concat_arrays(found).take(np.argsort(is_simple, kind="stable").argsort())
