@@ -6,9 +6,12 @@ from tallyfield.functions.expressions import named
 from tallyfield.llm.batches import TOKEN_ID
 from tallyfield.llm.byte_bpe import ByteBpe
 from tallyfield.llm.capture_index import merge_capture_index
+from tallyfield.llm.encoders import WordEncoder
 from tallyfield.llm.exact_dedup import exact_duplicates
+from tallyfield.llm.filter_audit import audit_documents
 from tallyfield.llm.html_extraction import extract_main_text
 from tallyfield.llm.language_model import PieceModel, lattice_likelihood
+from tallyfield.llm.merkle import MerkleManifest, verdicts
 from tallyfield.llm.packing import pack
 from tallyfield.llm.quality_rules import risk_controlled_filter
 from tallyfield.llm.recipe import (
@@ -16,6 +19,7 @@ from tallyfield.llm.recipe import (
     CLASSIFIER_HOLDOUT,
     LANGUAGE_MODEL_HOLDOUT,
     PIECE_VOCABULARY,
+    WORD_TOKENIZER,
     checksummed_pieces,
     quality_model,
 )
@@ -23,6 +27,7 @@ from tallyfield.llm.simhash import near_duplicate_groups
 from tallyfield.llm.substring_dedup import remove_repeated_passages
 from tallyfield.llm.tables import read_documents, read_labels, read_pages, tokenizer_file
 from tallyfield.llm.text import single_spaced
+from tallyfield.llm.token_store import TokenStore
 from tallyfield.llm.warc import read_archive, write_archive
 from tallyfield.session import scratch_folder
 from tallyfield.sources.parquet import write_table
@@ -92,3 +97,25 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     docs = read_documents(spark, source)
     scored = quality_model(docs, source).score(docs)
     return scored.select("doc_id", *named(held_out=CLASSIFIER_HOLDOUT), "score", "predicted")
+
+
+def compressed_token_files(
+    spark: SparkSession, source: str, target: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Write all documents' token ids to ``target`` as grammar-compressed files, and describe each as read back."""
+    docs, folder = spark.read.parquet(f"{source}/documents.parquet"), target or scratch_folder(spark, "tokens")
+    store = TokenStore.write(docs, tokenizer_file(WORD_TOKENIZER, tokenizers), folder, end_id=1, encoder=WordEncoder)
+    return store.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
+    """Count per source what each of five filters keeps, removes and loses at every step of all 120 orders."""
+    return audit_documents(read_documents(spark, source), read_labels(spark, source, ("quality", "toxic")))
+
+
+def verified_manifest(
+    spark: SparkSession, source: str, target: str | None = None, copy: str | None = None
+) -> DataFrame:
+    """Store the documents' Merkle manifest at ``target``, and prove each one of the corpus ``copy`` against it."""
+    manifest = MerkleManifest.build(read_documents(spark, source), target or scratch_folder(spark, "manifest"))
+    return verdicts(manifest.verify(read_documents(spark, copy or source)))

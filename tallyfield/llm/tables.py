@@ -1,6 +1,7 @@
 """The tables of a corpus folder, and the tokenizer files."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +24,9 @@ def read_pages(spark: SparkSession, source: str) -> DataFrame:
     return in_parallel(spark.read.parquet(f"{source}/pages.parquet"), "page_id")
 
 
-def read_labels(spark: SparkSession, source: str) -> DataFrame:
-    """``labels``: a ``quality`` of 1 (good) or 0 for some of the ``doc_id`` values."""
-    return spark.read.parquet(f"{source}/labels.parquet").select("doc_id", "quality")
+def read_labels(spark: SparkSession, source: str, names: Sequence[str] = ("quality",)) -> DataFrame:
+    """``labels``: for some of the ``doc_id`` values, a ``quality`` of 1 (good) or 0, and ``toxic`` as 1 or 0."""
+    return spark.read.parquet(f"{source}/labels.parquet").select("doc_id", *names)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

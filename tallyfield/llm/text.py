@@ -1,5 +1,7 @@
 """What a word is, and SQL expressions over whole texts."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from tallyfield.functions.expressions import literal
 
 # A word is a run of anything but these: space, tab, line feed, vertical tab, form feed and carriage return.
@@ -18,6 +20,11 @@ def single_spaced(text: str) -> str:
     return f"array_join({words_of(text)}, ' ')"
 
 
+def ascii_lowered(text: str) -> str:
+    """``text`` with A-Z in lower case and all other characters as they are."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def count_characters(text: str, character_class: str) -> str:
     """How many characters of ``text`` belong to a regular expression's class; 0 for null."""
     rest = f"regexp_replace({text}, {literal(character_class + '+')}, '')"

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 from collections.abc import Iterable
+from hashlib import sha256
+from itertools import batched
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -107,3 +109,42 @@ def plain_remainders(rows: list[tuple], size: int = 13) -> list[tuple]:
         gone = {start + skip for start in copied for skip in range(size)}
         remainders.append((key, len(words(text)), [word for at, word in enumerate(words(text)) if at not in gone]))
     return remainders
+
+
+def hex_digest(*parts: str) -> str:
+    return sha256("".join(parts).encode()).hexdigest()
+
+
+def plain_leaf(row: tuple) -> str:
+    return hex_digest(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+
+def plain_tree(nodes: list[str], fanout: int) -> tuple[str, list[list[tuple]]]:
+    """The root over some nodes, and for each of them the siblings before and after it on every level."""
+    proofs, places = [[] for _ in nodes], list(range(len(nodes)))
+    while len(nodes) > 1:
+        runs = list(batched(nodes, fanout))
+        for proof, (run, seat) in zip(proofs, (divmod(place, fanout) for place in places)):
+            proof.append(("".join(runs[run][:seat]), "".join(runs[run][seat + 1 :])))
+        nodes, places = [hex_digest(*run) for run in runs], [place // fanout for place in places]
+    return nodes[0], proofs
+
+
+def plain_manifest(rows: list[tuple], fanout: int = 16) -> list[tuple]:
+    """The id, leaf, subroot, root and proof of each row of (id, source, ...), from trees built level by level."""
+    trees = []
+    for source in sorted({row[1] for row in rows}, key=lambda name: (name is not None, (name or "").encode())):
+        own = sorted((row[0] is not None, row[0], plain_leaf(row)) for row in rows if row[1] == source)
+        trees.append((own, *plain_tree([leaf for _, _, leaf in own], fanout)))
+    root, uppers = plain_tree([subroot for _, subroot, _ in trees], fanout)
+    return [
+        (key, leaf, subroot, root, tuple(lower + upper))
+        for (own, subroot, lowers), upper in zip(trees, uppers)
+        for (_, key, leaf), lower in zip(own, lowers)
+    ]
+
+
+def plain_fold(node: str, proof: Iterable[tuple]) -> str:
+    for before, after in proof:
+        node = hex_digest(before, node, after)
+    return node
