@@ -117,7 +117,8 @@ class Grammar:
 
             overlaps = right[:-1] == left[1:]
             winners = _winning_seams(_precedence(pairs, counts).take(pair_of), overlaps)
-            pays = np.bincount(pair_of.take(winners), minlength=len(pairs)) >= min_uses
+            # A pair that lost most of its seams waits, as the rest of them would otherwise get a second rule.
+            pays = np.bincount(pair_of.take(winners), minlength=len(pairs)) >= np.maximum(min_uses, counts // 2)
             winners = winners.compress(pays.take(pair_of.take(winners)))
             if not len(winners):
                 break
