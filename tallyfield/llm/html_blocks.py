@@ -1,10 +1,10 @@
-"""The text blocks of one HTML page and the containers that hold them, without the marked page furniture."""
+"""The text blocks of one HTML page and the containers that hold them, without what is certainly furniture."""
 
 import re
 from collections import Counter
 from dataclasses import dataclass
+from hashlib import blake2b
 from html import unescape
-from operator import attrgetter
 from typing import NamedTuple
 
 # Elements of HTML: those that can hold an article, others that start a new line, and those without an end tag.
@@ -24,22 +24,36 @@ CLOSED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# What marks an element as no part of an article: its tag, its ARIA role, or a word of its class or id.
-FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form header menu nav noscript object select svg template".split()
-)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements whose names tell their part in the content, as in a table's header row.
+CONTENT_TAGS = HEADINGS | frozenset("caption table tbody td tfoot th thead tr".split())
+CODE_TAGS = frozenset("code pre".split())
+
+# What marks an element as no part of an article: its tag, its ARIA role, or the words of its class or id.
+FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav noscript object select svg template".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+JARGON_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs comments disqus footer masthead nav navbar "
+    "newsletter pager pagination popup promo replies sidebar signup sponsored toolbar widget".split()
+)
+FURNITURE_WORDS = JARGON_WORDS | frozenset(
+    "banner comment consent cookie cookies gdpr header menu modal navigation notice related share sharing social "
+    "sponsor subscribe".split()
+)
+# Words for the parts and places of a page, which leave a name as much that of furniture as it was.
+PART_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container content entry form icons inner item left "
+    "links list main page panel post posts reader right section site slot text thread top user wrap wrapper".split()
 )
 # Class names with these words describe a layout or a topic, as in "has-sidebar", and mark nothing.
 STATE_WORDS = frozenset("category has layout no tag with without".split())
 
-MAX_PATH_STEPS = 24
-# The least prose for which a marked element can turn out to be the frame of the whole page.
-MIN_FRAMED_CHARS = 200
+# How surely an element is furniture. A name like "market-share" is only suspect. A form, or a name like "ad-slot",
+# is furniture unless it frames the whole article. A name like "comments" is as certain as a tag or role.
+UNMARKED, SUSPECT, LIKELY, CERTAIN = range(4)
+
+# A longer path is continued from its digest, so that no depth of nesting makes paths costly or alike.
+READABLE_PATH_CHARS = 200
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
@@ -56,94 +70,124 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+@dataclass(eq=False)
+class Mark:
+    """An element that may be furniture, with the characters of all text in it.
+
+    ``hidden_at`` and ``suspect_at`` are the depths of the innermost marks, from this one outward, that hide their text
+    or cast doubt on it; 0 if there is none.
+    """
+
+    level: int = UNMARKED
+    outer: "Mark | None" = None
+    depth: int = 0
+    is_form: bool = False
+    chars: int = 0
+    link_chars: int = 0
+    landmarks: frozenset[str] = frozenset()
+    hidden_at: int = 0
+    suspect_at: int = 0
+
+
 @dataclass(eq=False)
 class Container:
     """An element that can hold an article, with its generalised path, such as ``/div.post-#/article``."""
 
+    mark: Mark
     tag: str = ""
     path: str = "/"
     parent: "Container | None" = None
 
-    def child(self, tag: str, classes: str) -> "Container":
+    def child(self, tag: str, classes: str, mark: Mark) -> "Container":
         """A container one step down. Class order and numbers are left out, as they vary within a template."""
-        if self.path.count("/") >= MAX_PATH_STEPS:
-            return self
         step = ".".join([tag, *sorted(set(re.sub(r"[0-9]+", "#", classes.lower().replace("/", "-")).split()))])
-        return Container(tag, f"{self.path.rstrip('/')}/{step}", self)
+        above = self.path.rstrip("/")
+        if len(above) > READABLE_PATH_CHARS:
+            above = "~" + blake2b(above.encode(), digest_size=16).hexdigest()
+        return Container(mark, tag, f"{above}/{step}", self)
 
 
 class Block(NamedTuple):
-    """A line of text, how many of its characters are links, its tag, and the innermost container around it."""
+    """A line of text, how many of its characters are links, its tag, and the innermost container and mark around it.
+
+    It ``is_banner`` if it is a heading in a header that may be the site's rather than an article's.
+    """
 
     text: str
     link_chars: int
     tag: str
     container: Container
-
-
-@dataclass(eq=False)
-class _Furniture:
-    """A marked element, by the number of its start tag, and the prose in it that no deeper mark covers.
-
-    It ``may_be_frame`` if it and the furniture around it are marked only by their names or by being forms.
-    """
-
-    number: int
-    outer: "_Furniture | None"
-    may_be_frame: bool
-    prose_chars: int = 0
-    has_headline: bool = False
+    mark: Mark
+    is_banner: bool
 
 
 class _Element(NamedTuple):
     tag: str
     container: Container
-    furniture: _Furniture | None = None
+    mark: Mark
+    is_dropped: bool = False
     in_link: bool = False
-    in_article_header: bool = False
+    in_code: bool = False
+    header_of: str | None = None
+
+
+def _name_level(name: str, is_class: bool) -> int:
+    """Ids are often made from headings, so one word of jargon only counts in a class."""
+    words = {word.lower() for word in _NAME_WORD.findall(name) if not word[0].isdigit()}
+    if words.isdisjoint(FURNITURE_WORDS) or words & STATE_WORDS:
+        return UNMARKED
+    if words <= FURNITURE_WORDS:
+        return CERTAIN
+    return LIKELY if words - PART_WORDS <= FURNITURE_WORDS or (is_class and words & JARGON_WORDS) else SUSPECT
 
 
-def _declared_marks(tag: str, attributes: dict[str, str]) -> frozenset[str]:
-    """The tag, role or invisibility that makes an element furniture."""
-    marks = FURNITURE_TAGS & {tag} | FURNITURE_ROLES & {attributes.get("role")}
+def _level(tag: str, attributes: dict[str, str], in_code: bool) -> int:
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    return marks | {"hidden"} if is_hidden or _INVISIBLE.search(attributes.get("style", "")) else marks
+    if tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES or is_hidden:
+        return CERTAIN
+    if "style" in attributes and _INVISIBLE.search(attributes["style"]):
+        return CERTAIN
+    level = LIKELY if tag == "form" else UNMARKED
+    if attributes and not in_code and tag != "main":
+        names = ((name, kind == "class") for kind in ("class", "id") for name in attributes.get(kind, "").split())
+        level = max([level, *(_name_level(*name) for name in names)])
+    if tag in CONTENT_TAGS:
+        return min(level, SUSPECT)
+    # An inline element is part of a block, so it can only be taken or left.
+    return level if tag in BLOCKS else CERTAIN * (level >= LIKELY)
+
+
+def _opened(parent: _Element, tag: str, source: str) -> _Element:
+    attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)} if source else {}
+    in_code, container, mark = parent.in_code or tag in CODE_TAGS, parent.container, parent.mark
+    level, header_of = _level(tag, attributes, in_code), parent.header_of
+    if level >= LIKELY:
+        is_header = tag == "header" or (container.tag == "article" and "header" in attributes.get("class", ""))
+        header_of = container.tag if is_header and not parent.is_dropped and "hidden" not in attributes else None
+        level = level if header_of is None else CERTAIN
+    if level in (SUSPECT, LIKELY):
+        mark = Mark(level, mark, mark.depth + 1, tag == "form")
+    if tag in CONTAINERS:
+        container = container.child(tag, attributes.get("class") or attributes.get("id", ""), mark)
+    # Headings count even inside a header, and the main element inside anything.
+    is_rescued = tag == "main" or (tag in HEADINGS and header_of is not None)
+    is_dropped = level == CERTAIN or (parent.is_dropped and not is_rescued)
+    in_link = parent.in_link or (tag == "a" and "href" in attributes)
+    return _Element(tag, container, mark, is_dropped, in_link, in_code, header_of)
 
 
-def _name_marks(attributes: dict[str, str]) -> set[str]:
-    """The words of an element's class or id that suggest furniture."""
-    marks = set()
-    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if words.isdisjoint(STATE_WORDS):
-            marks |= words & FURNITURE_WORDS
-    return marks
+class Page:
+    """The non-empty ``blocks`` of any text read as HTML, and its ``containers``, both in page order.
 
+    Character references are decoded and white space becomes single spaces.
+    """
 
-def _opened(parent: _Element, tag: str, source: str, number: int, is_frame: bool) -> _Element:
-    attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)} if source else {}
-    declared = _declared_marks(tag, attributes) if attributes else FURNITURE_TAGS & {tag}
-    marks = declared | _name_marks(attributes) if attributes and tag != "main" else declared
-    container = parent.container
-    if tag in CONTAINERS:
-        container = container.child(tag, attributes.get("class") or attributes.get("id", ""))
-    # An article's headline counts even inside its header, and the main element inside anything.
-    furniture = None if tag == "main" or tag == "h1" and parent.in_article_header else parent.furniture
-    if marks and not is_frame:
-        furniture = _Furniture(number, furniture, declared <= {"form"} and (not furniture or furniture.may_be_frame))
-    opens_header = marks == {"header"} and not parent.furniture and parent.container.tag == "article"
-    in_link = parent.in_link or tag == "a" and "href" in attributes
-    return _Element(tag, container, furniture, in_link, parent.in_article_header or opens_header)
-
-
-class _Page:
-    """The blocks of a page, read with the marks of the start tags numbered in ``frames`` ignored."""
-
-    def __init__(self, tokens: list[tuple[str, ...]], frames: frozenset[int] = frozenset()):
-        self.open, self.n_open, self.open_blocks = [_Element("", Container())], Counter(), [""]
-        self.blocks, self.parts, self.link_chars = [], [], 0
-        self.frames, self.around_headlines, self.shows_article = frames, [], False
-        for number, (text, _, slash, tag, attributes) in enumerate(tokens):
+    def __init__(self, html: str):
+        self.marks = [Mark()]
+        self.containers, self.blocks = [Container(self.marks[0])], []
+        self.open, self.n_open, self.open_blocks = [_Element("", self.containers[0], self.marks[0])], Counter(), [""]
+        self.parts, self.link_chars = [], 0
+        for text, _, slash, tag, attributes in _TOKEN.findall(html.removeprefix("\N{BYTE ORDER MARK}")):
             if text:
                 self.add_text(text)
             elif (tag := tag.lower()) in ("", "html", "head", "body"):
@@ -151,54 +195,56 @@ class _Page:
             elif slash:
                 self.end(tag)
             else:
-                self.start(tag, attributes, number)
+                self.start(tag, attributes)
         self.end_block()
-
-    def mistaken_frames(self) -> frozenset[int]:
-        """If no article shows: the marked elements around a headline and more prose than all that does show."""
-        candidates = [furniture for furniture in self.around_headlines if furniture.may_be_frame]
-        if self.shows_article or not candidates:
-            return frozenset()
-        frame, numbers = max(candidates, key=attrgetter("prose_chars")), []
-        if frame.prose_chars >= max(MIN_FRAMED_CHARS, sum(len(block.text) - block.link_chars for block in self.blocks)):
-            while frame:
-                numbers.append(frame.number)
-                frame = frame.outer
-        return frozenset(numbers)
+        self.judge_marks()
+
+    def judge_marks(self) -> None:
+        """A mark is only a frame if it holds the page's one headline and most of its prose, however little that is."""
+        page, shows_article = self.marks[0], bool(self.marks[0].landmarks - {"main"})
+        for mark in reversed(self.marks[1:]):
+            mark.outer.chars += mark.chars
+            mark.outer.link_chars += mark.link_chars
+            mark.outer.landmarks |= mark.landmarks
+        for mark in self.marks[1:]:
+            has_headline = bool(mark.landmarks if mark.is_form else mark.landmarks - {"article"})
+            has_most = 2 * (mark.chars - mark.link_chars) > page.chars - page.link_chars
+            is_frame = has_headline and has_most and not shows_article
+            hides = mark.level == LIKELY or 2 * mark.link_chars > mark.chars
+            mark.hidden_at = mark.depth if hides and not is_frame else mark.outer.hidden_at
+            mark.suspect_at = mark.outer.suspect_at if is_frame else mark.depth
 
     def add_text(self, text: str) -> None:
-        element = self.open[-1]
-        if not element.furniture:
+        if not (element := self.open[-1]).is_dropped:
             self.parts.append(unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             self.link_chars += len(self.parts[-1].strip()) * element.in_link
-        elif not element.in_link:
-            element.furniture.prose_chars += len(text.strip())
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            link_chars = min(self.link_chars, len(text))
-            self.blocks.append(Block(text, link_chars, self.open_blocks[-1], self.open[-1].container))
+            own, link_chars = self.open[-1], min(self.link_chars, len(text))
+            is_banner = own.header_of in ("", "div")
+            self.blocks.append(Block(text, link_chars, self.open_blocks[-1], own.container, own.mark, is_banner))
+            own.mark.chars += len(text)
+            own.mark.link_chars += link_chars
         self.parts, self.link_chars = [], 0
 
-    def start(self, tag: str, attributes: str, number: int) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
             self.end_block()
             while tag != "br" and (self.open_blocks[-1] == "p" or self.open_blocks[-1] in CLOSED_BY.get(tag, ())):
                 self.end(self.open_blocks[-1])
         if tag not in VOID and (tag in BLOCKS or tag == "a" or not attributes.endswith("/")):
-            self.open.append(_opened(self.open[-1], tag, attributes, number, number in self.frames))
+            parent, element = self.open[-1], _opened(self.open[-1], tag, attributes)
+            self.open.append(element)
             self.n_open[tag] += 1
             if tag in BLOCKS:
                 self.open_blocks.append(tag)
-            if tag in ("h1", "article", "main"):
-                self.note_landmark(tag, self.open[-1].furniture)
-
-    def note_landmark(self, tag: str, furniture: _Furniture | None) -> None:
-        self.shows_article |= not furniture
-        while tag == "h1" and furniture and not furniture.has_headline:
-            furniture.has_headline = True
-            self.around_headlines.append(furniture)
-            furniture = furniture.outer
+            if tag in CONTAINERS:
+                self.containers.append(element.container)
+            if element.mark is not parent.mark:
+                self.marks.append(element.mark)
+            if tag in ("h1", "article", "main") and not element.is_dropped and element.header_of != "":
+                element.mark.landmarks |= {tag}
 
     def end(self, tag: str) -> None:
         """Close the innermost element of this name and all inside it; a stray end tag closes nothing."""
@@ -210,14 +256,3 @@ class _Page:
                 self.end_block()
                 self.open_blocks.pop()
             self.n_open[self.open.pop().tag] -= 1
-
-
-def page_blocks(html: str) -> list[Block]:
-    """The non-empty blocks in page order, with character references decoded and white space made single spaces.
-
-    Any text is accepted. Containers nested deeper than ``MAX_PATH_STEPS`` count as part of the one at that depth.
-    A page that a form or a name like ``content-sidebar-wrap`` would hide whole is read again without that mark.
-    """
-    tokens = _TOKEN.findall(html.removeprefix("\N{BYTE ORDER MARK}"))
-    page = _Page(tokens)
-    return _Page(tokens, frames).blocks if (frames := page.mistaken_frames()) else page.blocks

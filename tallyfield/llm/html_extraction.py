@@ -2,13 +2,16 @@
 
 A single page can mislead: its comments or teasers may outweigh a short article. But a host's pages share their
 templates. Each page therefore votes for the generalised path of its best container, Spark counts the votes per
-host, and the pages are extracted again by the winning paths. Pages are never grouped by host, so one huge host
-costs nothing extra.
+host, and the pages are extracted again by the winning paths. The same count finds the lines that most of a host's
+pages repeat, which settles whether a doubtful block belongs to the article. Pages are never grouped by host, so one
+huge host costs nothing extra.
 """
 
+import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import compress
+from collections.abc import Collection, Iterator, Sequence
+from hashlib import blake2b
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,55 +19,117 @@ from pyspark.sql import functions as F
 
 from tallyfield.functions.expressions import literal, named
 from tallyfield.llm.batches import slices, values_of
-from tallyfield.llm.html_blocks import Block, page_blocks
+from tallyfield.llm.html_blocks import HEADINGS, Block, Container, Page
 from tallyfield.operators.joins import lookup
 from tallyfield.session import materialize
 
-ROOT = "/"
+ROOT, LINE = "/", "#"
 
 # A container passes this share of its score to its parent, so the parent wins when no child holds more.
 PARENT_SHARE = 0.6
 ROOT_SHARE = 0.01
+SUSPECT_SHARE = 0.3
 TAG_FACTORS = {"article": 3.0, "main": 1.5}
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
+_LEGAL_NOTICE = re.compile(r"©|^(?:copyright|\(c\)) *(?:\(c\)|[0-9])|all rights reserved", re.IGNORECASE)
+_LEAD_IN = re.compile(r"(?<![a-z])(?:abstract|intro|introduction|lead|lede|standfirst|summary)(?![a-z])[^/]*$")
+_SENTENCE_ENDS, _CLOSING_MARKS = tuple(".!?:…。"), "\"')”’»"
 
 
-def container_scores(blocks: Sequence[Block]) -> dict[str, float]:
-    """Per path that holds text, the best score of its containers: characters outside links, less the deeper they lie.
+def line_key(block: Block) -> str:
+    """The name under which a block's text is counted beside the paths."""
+    return LINE + blake2b(block.text.encode(), digest_size=12).hexdigest()
 
-    The page as a whole inherits next to nothing, and so wins only if its text is in no container.
+
+def container_scores(page: Page) -> dict[Container, float]:
+    """Each container that holds text, in page order, with its characters outside links, less the deeper they lie.
+
+    Marks only lower a score, so the host's vote can still elect a container within one. The page as a whole inherits
+    next to nothing, and so wins only if its text is in no container.
     """
-    own, totals, scores = Counter(), Counter(), {}
-    for block in blocks:
-        own[block.container] += len(block.text) - block.link_chars
-    for container, weight in (+own).items():
-        while container:
-            totals[container] += weight * TAG_FACTORS.get(container.tag, 1.0)
-            container = container.parent
-            weight *= PARENT_SHARE if container and container.parent else ROOT_SHARE
-    for container, total in totals.items():
-        scores[container.path] = max(total, scores.get(container.path, 0))
-    return scores
-
-
-def main_text(html: str, winners: Sequence[str] = ()) -> tuple[str, str | None]:
+    weights = {}
+    for block in page.blocks:
+        if prose := len(block.text) - block.link_chars:
+            share = 0 if block.mark.hidden_at or block.is_banner else SUSPECT_SHARE if block.mark.suspect_at else 1
+            weights[block.container] = weights.get(block.container, 0) + share * prose
+    for container in reversed(page.containers):
+        if container in weights and (parent := container.parent):
+            share = PARENT_SHARE if parent.parent else ROOT_SHARE
+            weights[parent] = weights.get(parent, 0) + share * weights[container]
+    return {own: weights[own] * TAG_FACTORS.get(own.tag, 1.0) for own in page.containers if own in weights}
+
+
+def _homes(page: Page, path: str) -> dict[Container, Container]:
+    """The container of that path around each container that has one."""
+    homes = {}
+    for container in page.containers:
+        if home := container if container.path == path else homes.get(container.parent):
+            homes[container] = home
+    return homes
+
+
+def _is_sure(block: Block, home: Container | None, best: Container) -> bool:
+    """Whether a block lies in the best container, which is not the whole page, under no mark of its own."""
+    return home is best and best.path != ROOT and block.mark.suspect_at <= best.mark.depth
+
+
+def _lead_in(page: Page, before: Sequence[Block], best: Container) -> Iterator[Block]:
+    """Backwards from an article without a headline: the headings and sentences beside it, up to its headline."""
+    beside = _homes(page, best.parent.path)
+    for block in reversed(before):
+        is_sentence = block.text.rstrip(_CLOSING_MARKS).endswith(_SENTENCE_ENDS)
+        introduces = block.tag in HEADINGS or is_sentence or _LEAD_IN.search(block.container.path)
+        is_near = block.tag == "h1" or beside.get(block.container) is best.parent
+        if block.is_banner or block.mark.suspect_at > best.mark.depth or not (introduces and is_near):
+            return
+        yield block
+        if block.tag == "h1":
+            return
+
+
+def main_text(html: str, winners: Sequence[str] = (), repeated: Collection[str] = ()) -> tuple[str, str | None]:
     """The text under the first of ``winners`` that has any, else under the page's best path, and that path.
 
-    Text without a headline of its own takes one that stands directly before it.
+    The path's best container counts whole. What is in doubt (its other containers, suspect elements, and an
+    introduction beside it) counts unless it is mostly links, a legal notice, or one of the host's ``repeated`` lines.
     """
-    blocks = page_blocks(html)
-    if not (scores := container_scores(blocks)):
+    page = Page(html)
+    scores = container_scores(page)
+    elected = next((own for path in winners if (own := [one for one in scores if one.path == path])), None)
+    best = max(elected or scores, key=scores.get, default=None)
+    if not elected and not scores.get(best):
         return "", None
-    path = next((path for path in winners if path in scores), None) or max(scores, key=scores.get)
-    if path == ROOT:
-        # No container sets the article apart, so blocks that are mostly links are taken for menus.
-        is_inside = [2 * block.link_chars <= len(block.text) for block in blocks]
-    else:
-        is_inside = [f"{block.container.path}/".startswith(f"{path}/") for block in blocks]
-        if (first := is_inside.index(True)) and all(block.tag != "h1" for block in compress(blocks, is_inside)):
-            is_inside[first - 1] = blocks[first - 1].tag == "h1" and not blocks[first - 1].link_chars
-    return "\n".join(block.text for block in compress(blocks, is_inside)), path
+
+    homes = _homes(page, best.path)
+    placed = [(block, homes[block.container]) for block in page.blocks if block.container in homes]
+    shown = [(block, _is_sure(block, home, best)) for block, home in placed if block.mark.hidden_at <= home.mark.depth]
+    # If even the longest line is repeated, the host's pages are copies of this one and repetition says nothing.
+    longest = max((block for block, _ in placed), key=lambda block: len(block.text))
+    repeated = frozenset(() if not repeated or line_key(longest) in repeated else repeated)
+
+    def belongs(block: Block) -> bool:
+        is_furniture = block.is_banner or 2 * block.link_chars > len(block.text) or _LEGAL_NOTICE.search(block.text)
+        return not is_furniture and line_key(block) not in repeated
+
+    kept = [block for block, is_sure in shown if is_sure or belongs(block)]
+    if best.parent and all(block.tag != "h1" for block in kept):
+        before = list(takewhile(lambda block: block.container not in homes, page.blocks))
+        kept[:0] = reversed(list(takewhile(belongs, _lead_in(page, before, best))))
+    return "\n".join(block.text for block in kept), best.path
+
+
+def ballot(html: str) -> tuple[str | None, set[str]]:
+    """The path that a page votes for, and all that it has: paths with text, doubtful lines and its longest line."""
+    page = Page(html)
+    scores = container_scores(page)
+    if not scores.get(best := max(scores, key=scores.get, default=None)):
+        return None, set()
+    homes = _homes(page, best.path)
+    doubtful = [block for block in page.blocks if not _is_sure(block, homes.get(block.container), best)]
+    longest = max((block for block in page.blocks if block.container in homes), key=lambda block: len(block.text))
+    paths = {container.path for container, score in scores.items() if score}
+    return best.path, {ROOT, *paths, *map(line_key, [*doubtful, longest])}
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -73,33 +138,36 @@ def _with_host(pages: DataFrame) -> DataFrame:
 
 
 def _ballots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice, host and path: the pages with text there, and those for which it is the best."""
+    """Per slice, host and path or line: the pages that have it, and those for which it is the best."""
     for batch in slices(batches, "html"):
         present, votes = Counter(), Counter()
-        for host, html in zip(values_of(batch["host"]), values_of(batch["html"])):
-            if scores := container_scores(page_blocks(html)):
-                present.update((host, path) for path in scores)
-                votes[host, max(scores, key=scores.get)] += 1
+        for host, (best, keys) in zip(values_of(batch["host"]), map(ballot, values_of(batch["html"]))):
+            present.update((host, key) for key in keys)
+            votes[host, best] += 1
         if present:
             columns = [*zip(*present), list(present.values()), [votes[key] for key in present]]
-            yield pa.record_batch([pa.array(column) for column in columns], ["host", "path", "n_pages", "votes"])
+            yield pa.record_batch([pa.array(column) for column in columns], ["host", "key", "n_pages", "votes"])
 
 
-def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.02) -> DataFrame:
-    """Per ``host`` its ``winners``: the paths that are best on most of the pages that have them, surest first.
+def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.02, min_repeats: int = 3) -> DataFrame:
+    """Per ``host`` its ``winners``, the paths that are best on most of the pages that have them, surest first.
 
-    A winner needs ``min_votes`` and the votes of ``min_share`` of the host's pages, which bounds their number.
-    Pages without a host do not vote.
+    A winner needs ``min_votes`` and the votes of ``min_share`` of the host's pages. ``repeated`` has the keys of the
+    lines that are on most of its pages, and on ``min_repeats`` at least. Both rules bound the lists, however many
+    pages a host has. Pages without a host do not vote.
     """
     voters = _with_host(pages).where("host != ''").select("host", "html")
-    ballots = voters.mapInArrow(_ballots, "host string, path string, n_pages long, votes long")
-    tallies = ballots.groupBy("host", "path").agg(*named(n_pages="sum(n_pages)", votes="sum(votes)"))
-    has_majority = (F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("n_pages"))
-    tallies = materialize(tallies.where(has_majority | (F.col("path") == ROOT)))
-    turnout = tallies.where(F.col("path") == ROOT).selectExpr("host", "n_pages AS turnout")
-    elected = tallies.where(has_majority).join(turnout, "host").where(F.col("votes") >= min_share * F.col("turnout"))
-    ranking = "sort_array(collect_list(struct(-votes / n_pages, -votes, path))).path"
-    return elected.groupBy("host").agg(*named(winners=ranking))
+    ballots = voters.mapInArrow(_ballots, "host string, key string, n_pages long, votes long")
+    tallies = ballots.groupBy("host", "key").agg(*named(n_pages="sum(n_pages)", votes="sum(votes)"))
+    key, votes, n_pages, turnout = map(F.col, ("key", "votes", "n_pages", "turnout"))
+    has_majority, recurs = (votes >= min_votes) & (2 * votes > n_pages), key.startswith(LINE) & (n_pages >= min_repeats)
+    tallies = materialize(tallies.where(has_majority | recurs | (key == ROOT)))
+    sized = lookup(tallies, tallies.where(key == ROOT).selectExpr("host", "n_pages AS turnout"), ["host"])
+    elected = sized.where(has_majority & (votes >= min_share * turnout) | recurs & (2 * n_pages > turnout))
+    return elected.groupBy("host").agg(
+        *named(winners="sort_array(collect_list(struct(-votes / n_pages, -votes, key)) FILTER (WHERE votes > 0)).key"),
+        *named(repeated="sort_array(collect_list(key) FILTER (WHERE votes = 0))"),
+    )
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
@@ -108,12 +176,13 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     ``winners`` are the :func:`winning_paths` of these pages unless those of an earlier crawl are given;
     ``by_consensus`` says whether one of them applied. A page without a winner, host or URL uses its own best
     container, on a tie the first. Null HTML, or HTML without text outside links, gives an empty text and no path.
+    Pages of any length and depth are read whole.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            elected = [paths or [] for paths in batch["winners"].to_pylist()]
-            texts, paths = zip(*map(main_text, values_of(batch["html"]), elected))
+            elected, repeated = ([keys or [] for keys in batch[name].to_pylist()] for name in ("winners", "repeated"))
+            texts, paths = zip(*map(main_text, values_of(batch["html"]), elected, repeated))
             found = {"text": pa.array(texts), "path": pa.array(paths, pa.string())}
             agreed = {"by_consensus": [path in choices for path, choices in zip(paths, elected)]}
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"]} | found | agreed)

@@ -1,6 +1,7 @@
 """All pages and hosts here are made up for the tests."""
 
 import html
+import random
 import re
 from collections import Counter
 
@@ -95,12 +96,79 @@ def test_the_host_outvotes_a_misleading_page_and_may_have_two_templates(spark, a
     rows += [(n, "http://a.example", "<section>Another layout entirely.</section>") for n in (4, 5)]
     rows += [(6, "HTTP://user@A.example:80?q", misleading), (7, "http://b.example/", misleading), (8, None, misleading)]
     pages = pages_of(spark, rows)
-    assert dict(winning_paths(pages).collect()) == {"a.example": ["/section", "/div.post-#.x"]}
+    assert dict(winning_paths(pages).drop("repeated").collect()) == {"a.example": ["/section", "/div.post-#.x"]}
     found = by_key(extract_main_text(pages), "page_id")
     assert [found[key].text for key in (5, 6)] == ["Another layout entirely.", "Short story."]
     assert [(found[key].path, found[key].by_consensus) for key in (7, 8)] == [("/div.y", False)] * 2
 
 
+@pytest.mark.parametrize("depth", [0, 23, 24, 3_000])
+@pytest.mark.parametrize("names", [("", "", ""), (" class=a", " class=b", " class=c")])
+def test_unmarked_menus_and_notices_stay_out_at_any_depth(depth, names):
+    parts = ("<a href=/>Home</a> <a href=/about>About</a>", f"<p>{STORY}", "Copyright 2020 Example")
+    page = "<div>" * depth + "".join(f"<div{name}>{part}</div>" for name, part in zip(names, parts))
+    assert main_text(page)[0] == STORY
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<h2 id=related-work>Kept</h2>",
+        "<h2 id=comments>Kept</h2>",
+        "<section id=social-impact><p>Kept</p></section>",
+        "<section class=market-share>Kept</section><div class=related-reading><a href=/x>More</a></div>",
+        "<table><tr class=header><th>Kept</table>",
+        "<pre><span class=comment>Ke</span><span class=hljs-comment>pt</span></pre>",
+        "<p><span class=hljs-comment>Kept</span><span class=ad>Buy</span>",
+        "<section><header><h2>Kept</h2><time>Today</time></header></section>",
+        "<div class=entry-header><h2>Kept</h2></div><div class=wp-comments>Nice!</div><div id=comment-7>Yes</div>",
+    ],
+)
+def test_parts_of_an_article_that_are_named_like_furniture_stay(part):
+    assert main_text(f"<article><p>{STORY}</p>{part}</article>")[0] == f"{STORY}\nKept"
+
+
+def test_an_introduction_beside_the_body_belongs_to_it():
+    page = f"<div><a href=/>Home</a></div><h1>Title</h1><div class=intro>In brief</div><div class=body><p>{STORY}</div>"
+    assert main_text(page) == (f"Title\nIn brief\n{STORY}", "/div.body")
+
+
+def test_a_form_frames_an_article_of_any_length_by_its_headline_or_by_the_vote():
+    assert main_text("<form><div class=story><h1>Title</h1>Brief.</div></form>")[0] == "Title\nBrief."
+    bare = "<form><div class=story>Brief.<form>Sign up</form></div></form>"
+    assert [main_text(bare, winners)[0] for winners in ([], ["/div.story"])] == ["", "Brief."]
+
+
+def test_doubtful_lines_go_where_a_host_repeats_them_unless_its_pages_are_copies(spark):
+    def page(number):
+        return f"<article><p>{STORY} {number}<div class=social-call>Tell a friend</div></article>"
+
+    rows = [(n, "//varied.example", page(n)) for n in range(4)] + [(n, "//same.example", page(0)) for n in range(4, 8)]
+    found = by_key(extract_main_text(pages_of(spark, rows)), "page_id")
+    assert (found[0].text, found[4].text) == (f"{STORY} 0", f"{STORY} 0\nTell a friend")
+
+
+def test_the_vote_equals_a_plain_count_on_hosts_with_several_templates(spark):
+    draw, rows, lengths = random.Random(5), [], {}
+    for key in range(400):
+        names = draw.choice(["ab", "ab", "ab", "cd", "e", "af"][: 2 + key % 5] + ["g"] * (key < 12))
+        lengths[key] = {f"/div.{name}": draw.randrange(1, 60 - 25 * place) for place, name in enumerate(names)}
+        divisions = (f"<div class={path[5:]}>{'x' * length}</div>" for path, length in lengths[key].items())
+        rows.append((key, f"https://host{key % 5}.example/{key}", "".join(divisions)))
+
+    expected = {}
+    for host in range(5):
+        own = {key: found for key, found in lengths.items() if key % 5 == host}
+        votes = Counter(max(found, key=found.get) for found in own.values())
+        have = Counter(path for found in own.values() for path in found)
+        ranked = sorted((-n / have[path], -n, path) for path, n in votes.items() if n >= 2 and 2 * n > have[path])
+        for key, found in own.items():
+            path = next((path for _, _, path in ranked if path in found), max(found, key=found.get))
+            expected[key] = path, "x" * found[path]
+    assert {row.page_id: (row.path, row.text) for row in extract_main_text(pages_of(spark, rows)).collect()} == expected
+    assert sum(path != max(lengths[key], key=lengths[key].get) for key, (path, _) in expected.items()) > 50
+
+
 def test_odd_rows(spark):
     long_text = "word " * 400_000 + "end"
     rows = [(1, None, None), (None, "", ""), (3, "::", "<p>a"), (3, "::", "<p>a"), (4, "x", f"<p>{long_text}</p>")]
