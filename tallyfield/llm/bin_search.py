@@ -48,16 +48,18 @@ class SwapSearch:
         self.lengths = np.append(lengths, np.zeros(len(self.fill), np.int64))
         self.bin_of = np.append(bin_of, np.arange(len(self.fill)))
 
-    def run(self, max_sweeps: int) -> np.ndarray:
-        """Let each underfull bin trade in turn, lightest first, until nothing gains or no bin can be saved."""
-        for _ in range(max_sweeps):
+    def run(self) -> np.ndarray:
+        """Let each underfull bin trade in turn, lightest first, until nothing gains or no bin can be saved.
+
+        Every trade raises the sum of the squared fills, so the search ends by itself.
+        """
+        gained = True
+        while gained:
             underfull = (self.fill > 0) & (self.fill < self.capacity)
             partners, gained = np.flatnonzero(underfull[self.bin_of]), False
             for source in np.flatnonzero(underfull)[np.argsort(self.fill[underfull], kind="stable")]:
                 while np.count_nonzero(self.fill) > self.bound and self._exchange(source, partners):
                     gained = True
-            if not gained:
-                break
         return self.bin_of[: self.n_pieces]
 
     def _offers(self, pieces: np.ndarray) -> dict[int, Sequence[int]]:
@@ -97,6 +99,6 @@ class SwapSearch:
         return True
 
 
-def pack_lengths(lengths: np.ndarray, capacity: int, max_sweeps: int) -> np.ndarray:
+def pack_lengths(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """The bin of each piece, for lengths from 1 to ``capacity``."""
-    return SwapSearch(lengths, best_fit_decreasing(lengths, capacity), capacity).run(max_sweeps)
+    return SwapSearch(lengths, best_fit_decreasing(lengths, capacity), capacity).run()

@@ -55,12 +55,13 @@ def document_pieces(
     return id_and_text(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIECES, max_sweeps: int = 4) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Give every row of (``doc_id``, ``piece``, ``length``, ...) a ``sequence_id`` and its gapless ``offset`` there.
 
     Columns of those two names are replaced. Repeated rows are separate pieces, and a length that is null or not
-    from 1 to ``capacity`` is an error. Only the lengths go through the search, which makes at most ``max_sweeps``
-    sweeps over the underfull sequences.
+    from 1 to ``capacity`` is an error. Only the lengths go through the search, which goes on until no exchange gains
+    or no sequence can be saved. Pieces of equal length are placed in the order of ``doc_id`` and ``piece``, and of
+    equally full sequences the earliest takes a piece.
     """
     own = pieces.drop("sequence_id", "offset")
     numbered = stored(own.selectExpr("monotonically_increasing_id() AS row", "struct(*) AS own"), "pieces")
@@ -71,7 +72,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
         lengths = group["length"].fill_null(0).to_numpy()
         if lengths.min() < 1 or lengths.max() > capacity:
             raise ValueError(f"piece lengths must be from 1 to {capacity}")
-        bins = pack_lengths(lengths, capacity, max_sweeps)
+        bins = pack_lengths(lengths, capacity)
         order = np.argsort(bins, kind="stable")
         bins, starts = bins[order], offsets_of(lengths[order])[:-1]
         sequence_id = bins * n_groups + group["group"][0].as_py()

@@ -52,24 +52,40 @@ def gapless_fills(packed, capacity):
 def test_each_kind_of_exchange_helps_to_empty_a_bin(bins):
     lengths, start = np.concatenate(bins), np.repeat(range(len(bins)), list(map(len, bins)))
     capacity = lengths.sum() // (len(bins) - 1)
-    fills = np.bincount(SwapSearch(lengths, start, capacity).run(max_sweeps=4), lengths)
+    fills = np.bincount(SwapSearch(lengths, start, capacity).run(), lengths)
     assert set(fills) - {0} == {capacity}
 
 
 def test_the_search_saves_bins_where_best_fit_wastes_them():
     lengths = np.random.default_rng(5).integers(500, 900, 600)
-    greedy, searched = len(set(best_fit_decreasing(lengths, 2048))), len(set(pack_lengths(lengths, 2048, 4)))
+    greedy, searched = len(set(best_fit_decreasing(lengths, 2048))), len(set(pack_lengths(lengths, 2048)))
     assert searched - fewest_bins(lengths, 2048) < (greedy - fewest_bins(lengths, 2048)) / 2
 
 
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(1, 30), min_size=1, max_size=60).map(np.array))
 def test_any_packing_fits_and_lies_between_the_bound_and_best_fit(lengths):
-    bins = pack_lengths(lengths, 30, 4)
+    bins = pack_lengths(lengths, 30)
     assert np.bincount(bins, lengths).max() <= 30
     assert fewest_bins(lengths, 30) <= len(set(bins)) <= len(set(best_fit_decreasing(lengths, 30)))
 
 
+def fewest_by_trying_all(lengths, capacity):
+    packings = {()}
+    for length in lengths:
+        roomy = [(*fills, 0) for fills in packings]
+        grown = ([*fills[:at], fill + length, *fills[at + 1 :]] for fills in roomy for at, fill in enumerate(fills))
+        packings = {tuple(sorted(filter(None, fills))) for fills in grown if max(fills) <= capacity}
+    return min(map(len, packings))
+
+
+def test_small_packings_are_nearly_always_optimal_and_never_more_than_one_bin_off():
+    cases = np.random.default_rng(9).integers(5, 17, (400, 10))
+    optimal = np.array([fewest_by_trying_all(lengths.tolist(), 30) for lengths in cases])
+    greedy, searched = ([len(set(pack(own, 30))) for own in cases] for pack in (best_fit_decreasing, pack_lengths))
+    assert set(searched - optimal) <= {0, 1} and sum(searched - optimal) < sum(greedy - optimal) / 2
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(st.lists(st.text(AWKWARD_CHARACTERS) | st.text(), min_size=1))
 def test_encoding_by_word_equals_encoding_whole_texts(encoders, texts):
