@@ -78,11 +78,6 @@ class PreTokenizer:
     basic: re.Pattern
     full: re.Pattern
 
-    @classmethod
-    def of(cls, pattern: str = SPLIT_PATTERN) -> Self:
-        """Splits where tiktoken would, whichever version of Unicode this Python knows."""
-        return cls(_with_plain_classes(pattern, _BASIC_PLANE_END), _with_plain_classes(pattern, sys.maxunicode))
-
     def _pattern_for(self, text: str) -> re.Pattern:
         return self.basic if text.isascii() or not _BEYOND_BASIC_PLANE.search(text) else self.full
 
@@ -115,6 +110,14 @@ class PreTokenizer:
         yield self.pieces(text[position:])
 
 
+def pre_tokenizer(pattern: str = SPLIT_PATTERN) -> PreTokenizer:
+    """Splits where tiktoken would, whichever version of Unicode this Python knows.
+
+    This is no method, as methods travel to the tasks with their class, and a cached function can only go by name.
+    """
+    return PreTokenizer(_with_plain_classes(pattern, _BASIC_PLANE_END), _with_plain_classes(pattern, sys.maxunicode))
+
+
 class _PieceIds(dict):
     """The binary ids of each pre-token. Its bytes are merged by rank when it is first asked for."""
 
@@ -174,7 +177,7 @@ class ByteBpe:
 
         The ids do not depend on the length of the chunks or of their overlap.
         """
-        splitter, ranks = PreTokenizer.of(self.pattern), docs.sparkSession.sparkContext.broadcast(self.ranks)
+        splitter, ranks = pre_tokenizer(self.pattern), docs.sparkSession.sparkContext.broadcast(self.ranks)
 
         def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = _PieceIds(ranks.value)

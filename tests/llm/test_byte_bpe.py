@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from tallyfield.llm import queries, recipe
-from tallyfield.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, PreTokenizer
+from tallyfield.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, pre_tokenizer
 from tallyfield.llm.tables import tokenizer_file
 from tallyfield.sources.tables import small_frame
 from tests.llm.support import ODD_ROWS, documents, rows_of
@@ -26,7 +26,7 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def splitter():
-    return PreTokenizer.of()
+    return pre_tokenizer()
 
 
 @pytest.fixture(scope="module")
@@ -60,9 +60,9 @@ def test_every_character_is_classed_as_tiktoken_does(splitter, plane):
 
 
 def test_other_patterns_keep_their_escapes_and_must_cover_the_text():
-    assert PreTokenizer.of(r"\p{N}{1,3}|\\s|\[|\p{L}+").pieces(r"12345\s[né") == ["123", "45", r"\s", "[", "né"]
+    assert pre_tokenizer(r"\p{N}{1,3}|\\s|\[|\p{L}+").pieces(r"12345\s[né") == ["123", "45", r"\s", "[", "né"]
     with pytest.raises(ValueError, match="every character"):
-        PreTokenizer.of(r"\p{L}+").pieces("a b")
+        pre_tokenizer(r"\p{L}+").pieces("a b")
 
 
 @pytest.mark.parametrize("sizes", [(16_384, 256), (25, 8)])
