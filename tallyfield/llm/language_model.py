@@ -184,7 +184,7 @@ def lattice_likelihood(docs: DataFrame, model: PieceModel, held_out: str = "fals
     Tokens are the words, with A-Z in lower case, and one end mark; a null or empty text is just the end mark.
     ``score`` is the log10 marginal probability of the text. ``base_score`` is its log10 probability by token
     frequencies with a half added to each count, and ``n_known`` counts its tokens seen in training. Without
-    training documents the given model applies unchanged.
+    training documents the given model applies unchanged. Texts and words of any length are scored whole.
     """
     texts = docs.select(*named(doc_id="bigint(doc_id)", text="coalesce(text, '')", held_out=f"({held_out}) <=> true"))
     vocabulary = stored(spread(count_words(texts), "word"), "vocabulary")

@@ -1,6 +1,8 @@
 """Sums over all the ways in which the pieces of a vocabulary spell a batch of words."""
 
+from collections import deque
 from collections.abc import Iterator, Sequence
+from math import isqrt
 
 import numpy as np
 
@@ -9,6 +11,9 @@ from tallyfield.llm.batches import offsets_of
 # A word is spelt with a leading space. The line feed closes it, as no piece holds one.
 WORD_START, _WORD_END = b" ", b"\n"
 
+# Longer words are cut into segments, so that the number of steps grows only with the square root of their length.
+LONG_WORD_BYTES = 1024
+
 
 class PieceTrie:
     """The prefixes of the pieces, numbered level by level so that ``parent * 256 + byte`` ascends."""
@@ -34,6 +39,37 @@ class PieceTrie:
         return np.stack(by_length, axis=1)
 
 
+def _log_sum(terms: np.ndarray) -> np.ndarray:
+    """The log of the sum of the exponentials along the first axis."""
+    peak = terms.max(axis=0, initial=np.finfo(float).min)
+    with np.errstate(divide="ignore"):
+        return peak + np.log(np.exp(terms - peak).sum(axis=0))
+
+
+def _long_recursion(incoming: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The log weight of all paths to each position of one word, given the piece of each length that ends there.
+
+    A segment's last sums depend linearly on the last sums before it. All segments work out that transfer matrix side
+    by side, the matrices are chained, and the segments then run once more from their true beginnings.
+    """
+    (n_positions, reach), size = incoming.shape, isqrt(len(incoming)) + 1
+    padded = np.pad(incoming, ((0, size * size - n_positions), (0, 0)), constant_values=len(weights) - 1)
+
+    def windows(latest: np.ndarray) -> Iterator[np.ndarray]:
+        """After each step, the last sums by distance back, beginning and segment."""
+        for pieces in padded.reshape(size, size, reach).transpose(1, 2, 0):
+            latest = np.concatenate([_log_sum(latest + weights[pieces][:, None])[None], latest[:-1]])
+            yield latest
+
+    identity = np.where(np.eye(reach), 0, -np.inf)
+    (transfers,) = deque(windows(identity[:, :, None].repeat(size, axis=2)), 1)
+    beginnings = [identity[0]]
+    for segment in range(size - 1):
+        beginnings.append(_log_sum((transfers[:, :, segment] + beginnings[-1]).T))
+    sums = [latest[0, 0].copy() for latest in windows(np.transpose(beginnings)[:, None])]
+    return np.transpose(sums).ravel()[:n_positions]
+
+
 class Lattice:
     """The byte positions of the words as nodes, and the pieces between them as edges with natural log weights."""
 
@@ -43,10 +79,11 @@ class Lattice:
         self.first, self.last = bounds[:-1], bounds[1:] - 1
         self.edges = trie.matches(data)
         self.weights = np.append(log_probabilities, -np.inf)
+        self.is_long = self.last - self.first > LONG_WORD_BYTES
 
     def _steps(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each distance from a word's edge, with the words that long and the piece lengths that fit."""
-        sizes = self.last - self.first
+        """Each distance from a word's edge, with the short words that long and the piece lengths that fit."""
+        sizes = np.where(self.is_long, 0, self.last - self.first)
         words = np.arange(len(sizes))
         for distance in range(1, sizes.max() + 1):
             words = words[sizes[words] >= distance]
@@ -57,6 +94,10 @@ class Lattice:
         for distance, words, lengths in self._steps():
             at = self.first[words] + distance
             alpha[at] = np.logaddexp.reduce(alpha[at - lengths] + self.weights[self.edges[at - lengths, lengths - 1]])
+        for first, last in zip(self.first[self.is_long], self.last[self.is_long]):
+            # No piece reaches past the word's end, so what wraps around to its start is no piece either.
+            incoming = np.column_stack([np.roll(own, skip) for skip, own in enumerate(self.edges[first:last].T)])
+            alpha[first + 1 : last + 1] = _long_recursion(incoming, self.weights)
         return alpha
 
     def _backward(self) -> np.ndarray:
@@ -64,6 +105,8 @@ class Lattice:
         for distance, words, lengths in self._steps():
             at = self.last[words] - distance
             beta[at] = np.logaddexp.reduce(beta[at + lengths] + self.weights[self.edges[at, lengths - 1]])
+        for first, last in zip(self.first[self.is_long], self.last[self.is_long]):
+            beta[first:last] = _long_recursion(self.edges[first:last][::-1], self.weights)[::-1]
         return beta
 
     def log_marginals(self) -> np.ndarray:

@@ -52,7 +52,9 @@ def unigram_file(scores):
     )
 
 
-def test_the_lattice_sums_over_every_segmentation():
+@pytest.mark.parametrize("long_word_bytes", [0, 3, 1024])
+def test_the_lattice_sums_over_every_segmentation(monkeypatch, long_word_bytes):
+    monkeypatch.setattr("tallyfield.llm.lattice.LONG_WORD_BYTES", long_word_bytes)
     chances = {b" ": 0.1, b"a": 0.2, b"b": 0.15, b" a": 0.1, b"ab": 0.2, b"bab": 0.05, b" abab": 0.2}
     spelt, counts = [b"ababab", b"a", b"bba"], np.array([2, 5, 1])
     lattice = Lattice(spelt, PieceTrie(list(chances)), np.log(list(chances.values())))
@@ -110,6 +112,22 @@ def test_odd_rows_match_a_recursion_over_the_whole_text(odd_docs, model, monkeyp
     assert Counter((row.doc_id, row.held_out) for row in found) == Counter((key, key == 9) for key, _ in ODD_ROWS)
 
 
+def test_trained_scores_equal_two_plain_rounds_over_listed_segmentations(spark):
+    pieces, texts = [b" ", b"a", b"b", b" a", b"ab", b"bab"], ["abab a", "Bab ab abab", "", "bbab"]
+    start = np.array([0.1, 0.2, 0.15, 0.1, 0.2, 0.15, 0.1])
+    chances = start
+    for _ in range(2):
+        mass = language_model.PRIOR_DRAWS * start + [0, 0, 0, 0, 0, 0, 3]
+        for word in words(ascii_lower(" ".join(texts[:3]))):
+            paths = segmentations(f" {word}".encode(), pieces)
+            uses = np.array([[*map(path.count, pieces), 0] for path in paths])
+            mass += np.average(uses, axis=0, weights=(chances**uses).prod(axis=1))
+        chances = mass / mass.sum()
+    found = lattice_likelihood(documents(spark, enumerate(texts)), PieceModel(pieces, np.log(start)), "doc_id = 3")
+    expected = [plain_score(text, PieceModel(pieces, np.log(chances))) for text in texts]
+    assert [row.score for row in sorted(found.collect())] == pytest.approx(expected, rel=1e-12)
+
+
 def test_without_training_documents_the_given_model_applies(odd_docs, no_docs, model):
     (row,) = lattice_likelihood(odd_docs.where("doc_id = 4"), model, "true").collect()
     assert row[2:] == (2, 0, 0, 0, pytest.approx(plain_score("one", model)))
