@@ -6,13 +6,13 @@ weighs the few that matter, and these compile into one column expression, so sco
 
 import logging
 import math
-import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from tallyfield.llm.quality_rules import quality_labels
 from tallyfield.llm.statistics import text_statistics
 from tallyfield.operators.matrices import as_block
 from tallyfield.operators.sampling import distinct_sample
-from tallyfield.session import materialize
+from tallyfield.session import materialize, scratch_folder
 from tallyfield.sources.documents import read_document, write_document
 
 log = logging.getLogger(__name__)
@@ -43,8 +43,6 @@ TRAINING_PARTITIONS = 4
 MAX_SWEEPS = 10_000
 TOLERANCE = 1e-7
 
-_BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
-
 
 class Condition(NamedTuple):
     """One comparison of a statistic, by ``<=`` or ``>``."""
@@ -64,10 +62,14 @@ def rule_sql(rule: Conjunction) -> str:
 
 @dataclass(frozen=True)
 class RuleEnsemble:
-    """The log odds of good quality are the ``intercept`` plus the weight of every rule that holds."""
+    """The log odds of good quality are the ``intercept`` plus the weight of every rule that holds.
+
+    ``converged`` says whether the lasso reached its optimum.
+    """
 
     intercept: float
     rules: tuple[tuple[Conjunction, float], ...] = ()
+    converged: bool = True
 
     def statistics(self) -> list[str]:
         """The statistics that the rules read; no others are computed when scoring."""
@@ -79,7 +81,10 @@ class RuleEnsemble:
         return F.expr(f"1 / (1 + exp(-({' + '.join([double(self.intercept), *terms])})))")
 
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
-        """Each row's ``doc_id``, ``score`` and ``predicted`` label. A null or blank text has all statistics 0."""
+        """Each row's ``doc_id``, ``score`` and ``predicted`` label, which is 1 on the threshold too.
+
+        A null or blank text has all statistics 0, and one of any length is measured whole.
+        """
         scored = text_statistics(docs.select("doc_id", "text"), self.statistics())
         scored = scored.select("doc_id", self.compile().alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -98,22 +103,50 @@ class RuleEnsemble:
         """Read a model that :meth:`save` wrote."""
         saved = read_document(spark, path)
         rules = ((tuple(Condition(*condition) for condition in rule), weight) for rule, weight in saved["rules"])
-        return cls(saved["intercept"], tuple(rules))
+        return cls(saved["intercept"], tuple(rules), saved.get("converged", True))
+
+
+class Branch(NamedTuple):
+    """A split of a tree: rows whose statistic of this number is at most the threshold go to the ``left`` node."""
+
+    statistic: int
+    threshold: float
+    left: int
+    right: int
+
 
+def _branches(spark: SparkSession, forest: RandomForestClassificationModel) -> list[dict[int, Branch]]:
+    """Each tree's splits by node. Python sees them only in the saved model."""
+    forest.save(folder := scratch_folder(spark, "rule-forest"))
+    splits, trees = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*"), defaultdict(dict)
+    fields = ("split.featureIndex", "split.leftCategoriesOrThreshold[0]", "leftChild", "rightChild")
+    for tree, node, *branch in splits.where("leftChild >= 0").selectExpr("treeID", "id", *fields).collect():
+        trees[tree][node] = Branch(*branch)
+    return list(trees.values())
 
-def tree_paths(description: str) -> Iterator[Conjunction]:
-    """The conditions that lead to each node of a tree, from MLlib's indented description of it.
+
+def tree_paths(tree: Mapping[int, Branch], node: int = 0, path: Conjunction = ()) -> Iterator[Conjunction]:
+    """The conditions that lead to each node below ``node``, to which ``path`` leads.
 
     Of several bounds on the same side of one statistic only the deepest, which is the tightest, remains.
     """
-    path: dict[int, Condition] = {}
-    for indent, feature, operator, threshold in _BRANCH.findall(description):
-        path = {depth: condition for depth, condition in path.items() if depth < len(indent)}
-        path[len(indent)] = Condition(STATISTICS[int(feature)], operator, float(threshold))
-        yield tuple(sorted({condition[:2]: condition for condition in path.values()}.values()))
+    if branch := tree.get(node):
+        for operator, child in (("<=", branch.left), (">", branch.right)):
+            new = Condition(STATISTICS[branch.statistic], operator, branch.threshold)
+            rule = tuple(sorted([*(condition for condition in path if condition[:2] != new[:2]), new]))
+            yield rule
+            yield from tree_paths(tree, child, rule)
+
+
+class LassoFit(NamedTuple):
+    """The intercept, the weight of every candidate rule, and whether they are optimal."""
+
+    intercept: float
+    weights: list[float]
+    converged: bool
 
 
-def lasso_logistic(holds: np.ndarray, n_rows: np.ndarray, n_good: np.ndarray, penalty: float) -> np.ndarray:
+def lasso_logistic(holds: np.ndarray, n_rows: np.ndarray, n_good: np.ndarray, penalty: float) -> LassoFit:
     """The intercept and rule weights of least mean log loss plus ``penalty`` × the absolute standardised weights.
 
     A row of ``holds`` says which rules ``n_rows`` documents meet. Coordinate descent sweeps over the rules in use
@@ -138,7 +171,7 @@ def lasso_logistic(holds: np.ndarray, n_rows: np.ndarray, n_good: np.ndarray, pe
             log_odds += step * columns[j]
     else:
         log.warning("the rule weights are not optimal after %d sweeps", MAX_SWEEPS)
-    return np.append(weights[0] - support @ weights[1:], weights[1:])
+    return LassoFit(float(weights[0] - support @ weights[1:]), weights[1:].tolist(), bool(violation.max() < TOLERANCE))
 
 
 def _training_rows(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
@@ -173,7 +206,7 @@ def fit_rule_ensemble(
     forest = RandomForestClassifier(
         labelCol="quality", numTrees=n_trees, maxDepth=max_conditions, maxBins=128, minInstancesPerNode=2, seed=seed
     ).fit(VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(training))
-    candidates = sorted({rule for tree in forest.trees for rule in tree_paths(tree.toDebugString)})
+    candidates = sorted({rule for tree in _branches(docs.sparkSession, forest) for rule in tree_paths(tree)})
     candidates.sort(key=len)
     if not candidates:
         return constant
@@ -182,5 +215,6 @@ def fit_rule_ensemble(
     patterns = training.groupBy(*named(holds=array_of(map(rule_sql, candidates))))
     tallies = patterns.agg(*named(n_rows="count(*)", n_good="sum(quality)")).orderBy("holds").toArrow()
     holds = as_block(tallies["holds"].combine_chunks())
-    intercept, *weights = lasso_logistic(holds, tallies["n_rows"].to_numpy(), tallies["n_good"].to_numpy(), penalty)
-    return RuleEnsemble(float(intercept), tuple((rule, float(w)) for rule, w in zip(candidates, weights) if w))
+    fit = lasso_logistic(holds, tallies["n_rows"].to_numpy(), tallies["n_good"].to_numpy(), penalty)
+    rules = tuple((rule, weight) for rule, weight in zip(candidates, fit.weights) if weight)
+    return RuleEnsemble(fit.intercept, rules, fit.converged)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable
 from hashlib import sha256
@@ -81,6 +82,24 @@ def windows(text: str | None, size: int) -> list[tuple]:
     return [tuple(found[start : start + size]) for start in range(len(found) - size + 1)]
 
 
+def plain_statistics(text):
+    text, found = text or "", words(text)
+    lines, n_chars = [line for line in text.split("\n") if words(line)], sum(map(len, found))
+    ratios = {
+        "n_words": (len(found), 1),
+        "mean_word_length": (n_chars, len(found)),
+        "symbols_per_word": (sum(map(text.count, "#*$%&|<>")), len(found)),
+        "exclamations_per_word": (sum(map(text.count, "!?")), len(found)),
+        "stops_per_word": (sum(map(text.count, ".,;:")), len(found)),
+        "capital_share": (sum(unicodedata.category(sign) == "Lu" for sign in text), n_chars),
+        "digit_share": (sum(map(text.count, "0123456789")), n_chars),
+        "distinct_word_share": (len(set(found)), len(found)),
+        "dup_line_share": (len(lines) - len(set(lines)), len(lines)),
+        "words_per_line": (len(found), len(lines)),
+    }
+    return {name: count / max(size, 1) for name, (count, size) in ratios.items()}
+
+
 def plain_fingerprint(text: str | None) -> int:
     lowered = ascii_lower(text)
     shingles = windows(lowered, min(3, len(words(lowered)))) if words(lowered) else []

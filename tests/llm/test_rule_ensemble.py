@@ -6,24 +6,22 @@ import numpy as np
 import pytest
 
 from tallyfield.llm import queries, recipe
-from tallyfield.llm.rule_ensemble import Condition, RuleEnsemble, fit_rule_ensemble, lasso_logistic, tree_paths
+from tallyfield.llm.rule_ensemble import (
+    STATISTICS,
+    Branch,
+    Condition,
+    RuleEnsemble,
+    fit_rule_ensemble,
+    lasso_logistic,
+    tree_paths,
+)
+from tallyfield.llm.statistics import text_statistics
 from tallyfield.llm.tables import read_documents, read_labels
 from tallyfield.sources.tables import small_frame
-from tests.llm.support import ODD_ROWS, rows_of, table_rows, words
+from tests.llm.support import ODD_ROWS, plain_statistics, rows_of, table_rows, words
 from tests.support import by_key, roc_area
 
-TREE = """DecisionTreeClassificationModel: depth=2
-  If (feature 0 <= 50.5)
-   If (feature 0 <= 9.5)
-    Predict: 0.0
-   Else (feature 0 > 9.5)
-    Predict: 1.0
-  Else (feature 0 > 50.5)
-   If (feature 2 <= 1.0E-4)
-    Predict: 1.0
-   Else (feature 2 > 1.0E-4)
-    Predict: 0.0
-"""
+TREE = {0: Branch(0, 50.5, 1, 4), 1: Branch(0, 9.5, 2, 3), 4: Branch(2, 1e-4, 5, 6)}
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +29,17 @@ def scores(spark, source):
     return by_key(queries.quality_scores(spark, source), "doc_id")
 
 
+def plain_probability(model, text):
+    own = plain_statistics(text)
+    met = (weight for rule, weight in model.rules if all((own[name] > at) == (side == ">") for name, side, at in rule))
+    return 1 / (1 + math.exp(-model.intercept - sum(met)))
+
+
+def test_the_statistics_equal_plain_counts(odd_docs):
+    expected = Counter(tuple(map(plain_statistics(text).get, STATISTICS)) for _, text in ODD_ROWS)
+    assert rows_of(text_statistics(odd_docs.select("text"), STATISTICS)) == expected
+
+
 def test_every_node_of_a_tree_becomes_a_rule():
     assert list(tree_paths(TREE)) == [
         (("n_words", "<=", 50.5),),
@@ -48,8 +57,8 @@ def test_the_lasso_is_optimal_and_keeps_only_the_planted_rules():
     holds = np.column_stack([holds, holds[:, 0], ~holds[:, 1], np.ones(2_000, bool)])
     n_rows = draw.integers(1, 9, 2_000)
     n_good = draw.binomial(n_rows, 1 / (1 + np.exp(2 * holds[:, 1] - 3 * holds[:, 0])))
-    intercept, *weights = lasso_logistic(holds, n_rows, n_good, penalty=0.02)
-    assert np.sign(weights).tolist() == [1, -1] + [0] * 21
+    intercept, weights, converged = lasso_logistic(holds, n_rows, n_good, penalty=0.02)
+    assert converged and np.sign(weights).tolist() == [1, -1] + [0] * 21
     errors = (n_good - n_rows / (1 + np.exp(-intercept - holds @ weights))) / n_rows.sum()
     support = np.average(holds[:, :2], axis=0, weights=n_rows)
     assert errors.sum() == pytest.approx(0, abs=1e-6)
@@ -88,6 +97,7 @@ def test_the_model_is_sparse_and_owes_nothing_to_held_out_labels_attributes_or_l
     read_labels(spark, source).selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     docs = read_documents(spark, source).select("doc_id", "text").repartition(3)
     model = recipe.quality_model(docs, str(tmp_path))
-    assert 0 < len(model.rules) < 60
+    assert 0 < len(model.rules) < 60 and model.converged
     found = dict(model.score(docs).select("doc_id", "score").collect())
     assert found == pytest.approx({key: row.score for key, row in scores.items()}, abs=1e-6)
+    assert found == pytest.approx({key: plain_probability(model, text) for key, text in docs.collect()})
