@@ -1,14 +1,18 @@
 """Exact deduplication through a stored index that texts can enter and leave.
 
-The index is one Parquet table, cut into buckets by digest. A bucket holds a cuckoo filter of its live digests and
-one entry per distinct text. A text that misses the filter is new for certain; a hit is verified against the
-bucket's content. Every change writes a new version, so a failed job leaves the old one whole.
+The index is cut into buckets by digest. A bucket has a cuckoo filter of its live digests and one entry per distinct
+text. A text that misses the filter is new for certain; only for a hit is stored content read, to verify it.
+
+A change writes one *layer*: the new filters of the buckets that it touches, the entries that it adds or counts up, and
+a tombstone for each that it deletes. A version of the index is a list of layers, of which the newest row counts, so a
+change costs what it changes and a failed job leaves the old version whole. Now and then all layers are compacted.
 """
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched, groupby
+from math import ceil
 from operator import itemgetter
 from typing import Self
 
@@ -19,19 +23,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyfield.functions.expressions import named
+from tallyfield.functions.numbers import total
 from tallyfield.llm.batches import id_and_text, shuffle_partitions, slices, values_of
 from tallyfield.llm.cuckoo import CuckooFilter
-from tallyfield.operators.joins import salted_join
+from tallyfield.operators.joins import lookup, salted_join
+from tallyfield.operators.profiling import union_all
+from tallyfield.operators.ranking import first_per_key
 from tallyfield.session import materialize, scratch_folder
-from tallyfield.sources.documents import MANIFEST, exists, read_manifest, write_manifest
+from tallyfield.sources.documents import MANIFEST, exists, read_manifest, write_document
 from tallyfield.sources.parquet import write_table
 from tallyfield.sources.tables import empty_frame
+from tallyfield.sources.task_files import qualified
 
 BUCKET_BYTES = 8 * 2**20
+ENTRY_BYTES = 256
+MAX_LAYERS = 16
+PROBES_PER_TASK = 200_000
+# Up to this many buckets are named to the scan, which then skips the others.
+NAMED_BUCKETS = 1_000
 HELD_TEXTS = 16
 OUTPUT_ROWS = 500
 
-# A row is either a bucket's filter or one of its entries.
+# A row is either a bucket's filter or one of its entries. An entry without copies is a tombstone.
 _ROW = pa.schema(
     {
         "bucket": pa.int64(),
@@ -45,6 +58,8 @@ _ROW = pa.schema(
 )
 # What a bucket does with a row, in the order in which it meets them.
 _RESTORE, _INSERT, _DELETE = range(3)
+# Stands for the filter of a bucket that overflowed, until it is rebuilt from the stored keys.
+_OVERFLOWED = b""
 
 
 class DigestCollisionError(RuntimeError):
@@ -58,13 +73,13 @@ def _digested(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with the SHA-256 ``digest`` of its text, A-Z in lower case."""
+    """Each ``doc_id`` with the SHA-256 ``digest`` of its text, A-Z in lower case, and its ``n_bytes``."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield _digested(batch).drop_columns("content")
+            yield _digested(batch).drop_columns("content").append_column("n_bytes", pc.binary_length(batch["text"]))
 
-    return id_and_text(docs).mapInArrow(digest, "doc_id long, digest binary")
+    return id_and_text(docs).mapInArrow(digest, "doc_id long, digest binary, n_bytes int")
 
 
 def collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,12 +102,13 @@ def _arrivals(docs: DataFrame) -> DataFrame:
 
 
 class Bucket:
-    """The filter and entries of one bucket while a task changes it."""
+    """One bucket while a task changes it: its stored filter and the entries that were hit, or else all entries."""
 
     def __init__(self, rows: list[dict]):
         self.entries = {row["digest"]: row for row in rows if row["digest"] is not None}
         filters = [CuckooFilter.from_bytes(row["filter"]) for row in rows if row["filter"] is not None]
         self.filter = filters[0] if filters else CuckooFilter.holding(self.entries)
+        self.has_all_keys, self.lost_keys, self.deleted = not filters, False, []
 
     def insert(self, arrival: dict) -> None:
         """Add copies of one text to its entry, or make one."""
@@ -106,12 +122,20 @@ class Bucket:
         self.entries[digest] = arrival | {"n_bytes": len(arrival["content"])}
         if not self.filter.add(digest):
             self.filter = CuckooFilter.holding(self.entries, 2 * self.filter.n_nests)
+            self.lost_keys = not self.has_all_keys
 
     def delete(self, departure: dict) -> None:
         """Forget a text. Only a verified hit may leave the filter, or another text would lose its tag."""
         digest = departure["digest"]
         if digest in self.filter and self.entries.pop(digest, None):
             self.filter.remove(digest)
+            self.deleted.append(digest)
+
+    def rows(self, number: int) -> list[dict]:
+        """What the bucket adds to a layer."""
+        tombstones = ({"bucket": number, "digest": digest, "group_size": 0} for digest in self.deleted)
+        stored = _OVERFLOWED if self.lost_keys else bytes(self.filter)
+        return [{"bucket": number, "filter": stored}, *self.entries.values(), *tombstones]
 
 
 def _change_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +150,7 @@ def _change_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             change = bucket.insert if step == _INSERT else bucket.delete
             for row in step_rows:
                 change(row)
-        filter_row = {"bucket": number, "filter": bytes(bucket.filter)}
-        for output in batched([filter_row, *bucket.entries.values()], OUTPUT_ROWS):
+        for output in batched(bucket.rows(number), OUTPUT_ROWS):
             yield pa.RecordBatch.from_pylist(list(output), _ROW)
 
 
@@ -135,81 +158,144 @@ def _bucketed(rows: DataFrame, n_buckets: int) -> DataFrame:
     return rows.withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(n_buckets)))
 
 
-def _footprint(rows: DataFrame, n_bytes: str) -> int:
-    """The memory that texts take in a bucket, with an allowance for each entry."""
-    return rows.selectExpr(f"coalesce(sum({n_bytes} + 256), 0)").first()[0]
+def _probe(filters: pa.Table, asked: pa.Table) -> pa.Table:
+    live = CuckooFilter.from_bytes(filters["filter"][0].as_py()) if len(filters) else CuckooFilter()
+    is_hit = pa.array([digest in live for digest in asked["digest"].to_pylist()], pa.bool_())
+    return asked.select(["bucket", "digest"]).filter(is_hit)
+
+
+def _resized(keys: pa.Table) -> pa.Table:
+    """A filter with room for twice a bucket's keys."""
+    grown = CuckooFilter.holding(keys["digest"].to_pylist(), max(len(keys) // 2, 16))
+    return pa.Table.from_pylist([{"bucket": keys["bucket"][0].as_py(), "filter": bytes(grown)}], _ROW)
 
 
 @dataclass(frozen=True)
 class DigestIndex:
-    """One version of the index. Texts are equal if they are identical once A-Z are in lower case."""
+    """One version of the index. Texts are equal if they are identical once A-Z are in lower case.
 
-    rows: DataFrame
+    A version reads the ``layers`` of those before it, back to the last compaction, so keep their folders.
+    ``footprint`` is the memory that all texts inserted so far would take in the buckets.
+    """
+
+    spark: SparkSession
     n_buckets: int
+    layers: tuple[str, ...] = ()
+    footprint: int = 0
 
     @classmethod
     def empty(cls, spark: SparkSession) -> Self:
         """An index without texts."""
-        return cls(empty_frame(spark, from_arrow_schema(_ROW).toDDL()), shuffle_partitions(spark))
+        return cls(spark, shuffle_partitions(spark))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The version that a change wrote to ``path``."""
-        return cls(spark.read.schema(from_arrow_schema(_ROW)).parquet(path), read_manifest(spark, path)["n_buckets"])
+        stored = read_manifest(spark, path)
+        return cls(spark, stored["n_buckets"], tuple(stored["layers"]), stored["footprint"])
 
     @property
     def entries(self) -> DataFrame:
         """Per live text its ``digest``, ``content``, largest id ``keep_id`` and number of rows ``group_size``."""
-        return self.rows.where("digest IS NOT NULL").drop("bucket", "filter")
+        return self._live(self._rows()).drop("bucket")
 
     def insert(self, docs: DataFrame, target: str | None = None, bucket_bytes: int = BUCKET_BYTES) -> Self:
         """A version that also holds ``docs``. The buckets double in number whenever they would outgrow a task."""
-        n_bytes = _footprint(self.entries, "n_bytes") + _footprint(id_and_text(docs), "octet_length(text)")
-        n_buckets = self.n_buckets
-        while n_buckets * bucket_bytes < n_bytes:
-            n_buckets *= 2
-        return self._changed(_arrivals(docs), _INSERT, n_buckets, target)
+        return self._insert(docs, materialize(text_digests(docs)), target, bucket_bytes)[0]
 
     def delete(self, digests: DataFrame, target: str | None = None) -> Self:
         """A version without the texts of the given ``digest`` values; unknown and null ones are ignored."""
-        return self._changed(digests.select("digest").dropna().distinct(), _DELETE, self.n_buckets, target)
+        departures = materialize(digests.select("digest").dropna().distinct())
+        return self._changed(departures, departures, _DELETE, self.n_buckets, target)[0]
 
     def known(self, docs: DataFrame) -> DataFrame:
         """The entries whose text ``docs`` holds. Only the texts that hit a filter are compared with the content."""
-
-        def probe(filters: pa.Table, asked: pa.Table) -> pa.Table:
-            live = CuckooFilter.from_bytes(filters["filter"][0].as_py()) if len(filters) else CuckooFilter()
-            return pa.table({"digest": pa.array([d for d in asked["digest"].to_pylist() if d in live], pa.binary())})
-
-        filters = self.rows.select("bucket", "filter").dropna().groupBy("bucket")
-        asked = _bucketed(text_digests(docs).select("digest").distinct(), self.n_buckets).groupBy("bucket")
-        hits = _arrivals(docs).join(filters.cogroup(asked).applyInArrow(probe, "digest binary"), "digest", "left_semi")
-        return self.entries.join(hits.select("digest", "content").distinct(), ["digest", "content"], "left_semi")
-
-    def _changed(self, changes: DataFrame, step: int, n_buckets: int, target: str | None) -> Self:
-        spark = self.rows.sparkSession
-        path = target or scratch_folder(spark, "digest-index")
-        if exists(spark, f"{path}/{MANIFEST}"):
+        hit = materialize(self._hit_entries(materialize(text_digests(docs))).drop("bucket"))
+        texts = lookup(_arrivals(docs), hit.select("digest"), ["digest"], "left_semi")
+        return hit.join(texts.select("digest", "content").distinct(), ["digest", "content"], "left_semi")
+
+    def _rows(self) -> DataFrame:
+        schema = from_arrow_schema(_ROW)
+        layers = [self.spark.read.schema(schema).parquet(layer) for layer in self.layers]
+        numbered = enumerate(layers or [empty_frame(self.spark, schema.toDDL())])
+        return union_all([rows.withColumn("layer", F.lit(number)) for number, rows in numbered])
+
+    def _newest(self, rows: DataFrame, key: str) -> DataFrame:
+        return (first_per_key(rows, [key], "layer DESC") if len(self.layers) > 1 else rows).drop("layer")
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return self._newest(rows.where("digest IS NOT NULL").drop("filter"), "digest").where("group_size > 0")
+
+    def _filters(self) -> DataFrame:
+        """The filters lie in a column of their own, so no content is read for them."""
+        return self._newest(self._rows().select("bucket", "filter", "layer").dropna(), "bucket")
+
+    def _hit_entries(self, digests: DataFrame) -> DataFrame:
+        """Probe the filters and read the entries of the hits. A large batch asks each filter in several tasks."""
+        n_slices = max(ceil(digests.count() / self.n_buckets / PROBES_PER_TASK), 1)
+        filters = self._filters().selectExpr("*", f"explode(sequence(0, {n_slices - 1})) AS slice")
+        asked = _bucketed(digests.select("digest").distinct(), self.n_buckets)
+        asked = asked.selectExpr("*", f"pmod(hash(digest), {n_slices}) AS slice").groupBy("bucket", "slice")
+        probed = filters.groupBy("bucket", "slice").cogroup(asked)
+        hits = materialize(probed.applyInArrow(_probe, "bucket long, digest binary"))
+        buckets, rows = [row.bucket for row in hits.select("bucket").distinct().take(NAMED_BUCKETS + 1)], self._rows()
+        if len(buckets) <= NAMED_BUCKETS:
+            rows = rows.where(F.col("bucket").isin(buckets))
+        return self._live(lookup(rows, hits.select("digest"), ["digest"], "left_semi"))
+
+    def _insert(
+        self, docs: DataFrame, digests: DataFrame, target: str | None, bucket_bytes: int
+    ) -> tuple[Self, DataFrame]:
+        footprint = self.footprint + digests.selectExpr(total(f"n_bytes + {ENTRY_BYTES}L")).first()[0]
+        n_buckets = self.n_buckets
+        while n_buckets * bucket_bytes < footprint:
+            n_buckets *= 2
+        return replace(self, footprint=footprint)._changed(_arrivals(docs), digests, _INSERT, n_buckets, target)
+
+    def _changed(
+        self, changes: DataFrame, digests: DataFrame, step: int, n_buckets: int, target: str | None
+    ) -> tuple[Self, DataFrame]:
+        """The next version, and the layer with the entries of all the ``digests``."""
+        path = qualified(self.spark, target or scratch_folder(self.spark, "digest-index"))
+        if exists(self.spark, f"{path}/{MANIFEST}"):
             raise FileExistsError(f"{path} already holds a version of the index")
-        # Entries that move to new buckets leave their filters behind, and those are rebuilt from the stored keys.
-        current = self.rows if n_buckets == self.n_buckets else _bucketed(self.entries, n_buckets)
-        steps = self.rows.limit(0)
-        for rows, number in ((current, _RESTORE), (_bucketed(changes, n_buckets), step)):
+        if n_buckets == self.n_buckets and 0 < len(self.layers) < MAX_LAYERS:
+            touched = _bucketed(digests, n_buckets).select("bucket").distinct()
+            kept, read = self.layers, [self._filters().join(touched, "bucket", "left_semi"), self._hit_entries(digests)]
+        else:
+            # A compaction moves all live entries, and builds their filters anew.
+            kept, read = (), [_bucketed(self.entries, n_buckets)]
+        steps = self._rows().drop("layer").limit(0)
+        for rows, number in (*((rows, _RESTORE) for rows in read), (_bucketed(changes, n_buckets), step)):
             steps = steps.unionByName(rows.withColumn("step", F.lit(number)), allowMissingColumns=True)
         ordered = steps.repartition("bucket").sortWithinPartitions("bucket", "step")
-        rows = write_table(ordered.mapInArrow(_change_buckets, from_arrow_schema(_ROW)), path)
-        write_manifest(rows, path, n_buckets=n_buckets)
-        return type(self)(rows, n_buckets)
+        layer = write_table(ordered.mapInArrow(_change_buckets, from_arrow_schema(_ROW)), f"{path}/changes")
+        index = replace(self, n_buckets=n_buckets, layers=(*kept, f"{path}/changes"))
+
+        overflowed = layer.where(F.col("filter") == _OVERFLOWED).select("bucket")
+        if kept and not overflowed.isEmpty():
+            keys = index._live(lookup(index._rows(), overflowed, ["bucket"], "left_semi")).select("bucket", "digest")
+            write_table(keys.groupBy("bucket").applyInArrow(_resized, from_arrow_schema(_ROW)), f"{path}/resized")
+            index = replace(index, layers=(*index.layers, f"{path}/resized"))
+        facts = {"n_buckets": n_buckets, "layers": index.layers, "footprint": index.footprint}
+        write_document(self.spark, f"{path}/{MANIFEST}", facts)
+        return index, layer
+
+    def judge(self, docs: DataFrame, target: str | None = None) -> DataFrame:
+        """Insert ``docs`` and give the verdicts of :func:`exact_duplicates`."""
+        digests = materialize(text_digests(docs))
+        _, layer = self._insert(docs, digests, target, BUCKET_BYTES)
+        groups = layer.where("digest IS NOT NULL").select("digest", "keep_id", "group_size")
+        members = salted_join(digests, groups, ["digest"])
+        return members.select("doc_id", "keep_id", "group_size", *named(kept="doc_id <=> keep_id"), "digest")
 
 
 def exact_duplicates(docs: DataFrame, index: DigestIndex | None = None, target: str | None = None) -> DataFrame:
     """Insert ``docs`` into the index, by default an empty one, and say which rows stay.
 
     Gives each row's ``doc_id``, ``keep_id`` (the largest id with its text), ``group_size``, ``kept`` and ``digest``.
-    Null and empty texts form one group. Repeated rows all count and share their verdict; a null id stays only
-    if its group has no other. The new version of the index is written to ``target``.
+    Null and empty texts form one group, and texts of any length are compared whole. Repeated rows all count and share
+    their verdict; a null id stays only if its group has no other. The new version of the index is written to
+    ``target``.
     """
-    index = (index or DigestIndex.empty(docs.sparkSession)).insert(docs, target)
-    groups = index.entries.select("digest", "keep_id", "group_size")
-    members = salted_join(materialize(text_digests(docs)), groups, ["digest"])
-    return members.select("doc_id", "keep_id", "group_size", *named(kept="doc_id <=> keep_id"), "digest")
+    return (index or DigestIndex.empty(docs.sparkSession)).judge(docs, target)

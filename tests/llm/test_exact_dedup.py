@@ -4,7 +4,7 @@ from hashlib import sha256
 import pyarrow as pa
 import pytest
 
-from tallyfield.llm import cuckoo, duckdb_sql, queries
+from tallyfield.llm import cuckoo, duckdb_sql, exact_dedup, queries
 from tallyfield.llm.cuckoo import CuckooFilter
 from tallyfield.llm.exact_dedup import (
     Bucket,
@@ -15,7 +15,7 @@ from tallyfield.llm.exact_dedup import (
     text_digests,
 )
 from tests.llm.support import ODD_ROWS, ascii_lower, documents, rows_of
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, physical_plan, run_sql
 
 DIGESTS = [sha256(b"%d" % number).digest() for number in range(20_000)]
 
@@ -78,6 +78,26 @@ def test_texts_enter_and_leave_a_stored_index(spark, tmp_path):
         first.insert(batch([1]), f"{tmp_path}/1")
 
 
+def test_a_change_writes_only_itself_and_overflow_and_compaction_lose_nothing(spark, monkeypatch):
+    def batch(numbers):
+        return documents(spark, [(number, f"Text {number}") for number in numbers])
+
+    def written(index):
+        layer = spark.read.parquet(index.layers[-1])
+        return layer.selectExpr("count(filter)", "count(digest)", "count(content)").first()
+
+    monkeypatch.setattr(exact_dedup, "MAX_LAYERS", 4)
+    monkeypatch.setattr(exact_dedup, "PROBES_PER_TASK", 50)
+    smaller = DigestIndex(spark, 2).insert(batch(range(40))).delete(text_digests(batch([7])))
+    assert written(smaller) == (1, 1, 0)
+    assert "Scan parquet" not in physical_plan(smaller._hit_entries(text_digests(batch([7, 999]))))
+    resized = smaller.insert(batch(range(38, 400)))
+    assert written(resized) == (2, 0, 0)
+    assert rows_of(resized.known(batch(range(500))), "group_size") == {(1,): 397, (2,): 2}
+    compacted = resized.insert(batch([7, 8]))
+    assert len(compacted.layers) == 1 and written(compacted) == (2, 400, 400)
+
+
 def test_odd_rows(odd_docs, no_docs, any_size):
     groups = defaultdict(list)
     for key, text in ODD_ROWS:
