@@ -2,24 +2,28 @@
 
 Every stage takes (session, documents, corpus folder). All but the last return documents with the columns that
 they were given. Ids should be unique: rows that share one stay or go together, and identical rows collapse into
-one when duplicates are removed. A null text counts as empty, and an empty table stays empty.
+one when duplicates are removed. A null text counts as empty, a text of any length is processed whole, and an empty
+table stays empty. Further columns are carried unchanged up to the last stage, whatever their names.
 
 Run it with ``python corpus_pipeline.py <corpus folder> <target folder>``.
 """
 
 import argparse
+from hashlib import sha256
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfield import __version__
 from tallyfield.llm.exact_dedup import exact_duplicates
 from tallyfield.llm.packing import pack
-from tallyfield.llm.recipe import checksummed_pieces, quality_model
+from tallyfield.llm.recipe import WORD_TOKENIZER, checksummed_pieces, quality_model
 from tallyfield.llm.simhash import near_duplicate_groups
 from tallyfield.llm.substring_dedup import remove_repeated_passages
-from tallyfield.llm.tables import in_parallel
+from tallyfield.llm.tables import in_parallel, tokenizer_file
 from tallyfield.session import build_session, scratch_folder
-from tallyfield.sources.documents import exists
+from tallyfield.sources.documents import exists, run_once
 from tallyfield.sources.parquet import write_table
 
 
@@ -70,13 +74,29 @@ STAGES = [
 ]
 
 
+def _fingerprint(spark: SparkSession, source: str) -> dict:
+    """What a run's results depend on: the input files by path, size and time, the stages and the tokenizer."""
+    tables = [f"{source}/{name}.parquet" for name in ("documents", "labels")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables)
+    return {
+        "files": files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0],
+        "stages": [name for name, _ in STAGES],
+        "tokenizer": sha256(Path(tokenizer_file(WORD_TOKENIZER)).read_bytes()).hexdigest(),
+        "version": __version__,
+    }
+
+
 def run(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Take the folder's documents through all stages and return the packed pieces.
 
     Each stage is written as Parquet under ``target`` and read again by the next. A run that is given the target
-    of an interrupted one goes on after its last finished stage.
+    of an interrupted one goes on after its last finished stage; a target that was begun with other input or settings
+    is refused.
     """
     target = target or scratch_folder(spark, "corpus")
+    fingerprint = _fingerprint(spark, source)
+    if run_once(spark, f"{target}/input.json", lambda: fingerprint) != fingerprint:
+        raise ValueError(f"{target} holds the stages of other input or settings; name a new target")
     docs = spark.read.parquet(f"{source}/documents.parquet")
     for name, stage in STAGES:
         path = f"{target}/{name}"

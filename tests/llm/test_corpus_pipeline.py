@@ -47,7 +47,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, source, tmp_path, mo
     assert rows_of(packed.where("piece = 0"), "doc_id") == Counter((key,) for key in cut)
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, pytest.fail) for name in NAMES])
-    assert corpus_pipeline.run(spark, source, str(tmp_path)).count() == packed.count()
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path)).count() == packed.count()
+    docs.limit(1).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    for other in (source, str(tmp_path)):
+        with pytest.raises(ValueError, match="other input"):
+            corpus_pipeline.run(spark, other, str(tmp_path))
 
 
 @pytest.mark.parametrize(("table", "survivors"), [("odd_docs", [-13, 2, 5, 6, 7, 8, 9, 10, 11, 12]), ("no_docs", [])])
