@@ -138,7 +138,7 @@ def risk_controlled_filter(
     """Measure ``docs`` once, calibrate on ``labels`` (``doc_id``, ``quality``) and give every row its verdict.
 
     Null and empty texts fail the base rules. A stratum with too few good labels to certify any level is held
-    to the base rules only, and so is everything if there are no labels.
+    to the base rules only, and so is everything if there are no labels. Texts of any length are measured whole.
     """
     measured = materialize(measure(docs, stratum, rules))
     return apply_thresholds(measured, calibrate(measured, labels, max_false_rejection, confidence, rules), rules)

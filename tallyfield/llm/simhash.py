@@ -105,7 +105,7 @@ def near_duplicate_groups(
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the least id that a chain of links reaches.
 
     Fingerprints link when at most ``max_distance`` bits differ; null and blank texts link through fingerprint 0.
-    A null id takes part but names a component only if that has no other.
+    A null id takes part but names a component only if that has no other. Every shingle of a text of any length counts.
     """
     marked = materialize(fingerprints(docs, shingle_words))
     distinct = materialize(marked.groupBy("fingerprint").agg(*named(first_id="min(doc_id)")))

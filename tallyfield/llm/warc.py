@@ -116,6 +116,7 @@ def write_archive(
     Of equal payloads of at least ``min_revisit_bytes``, that of the largest id is a response and the others
     revisit it. Rows that tie for that id, and rows without an id, are responses. Null HTML is an empty payload, a
     missing URL becomes ``about:blank``, and where the SQL ``fetched_at`` is null the date is the start of 1970.
+    A page of any length is one whole record.
     A folder that already holds an archive is an error.
     """
     folder = qualified(pages.sparkSession, folder)

@@ -7,7 +7,7 @@ from tallyfield.llm import queries
 from tallyfield.llm.binomial import upper_bound
 from tallyfield.llm.quality_rules import BASE_COUNTS, N_LEVELS, RULES, calibrate, risk_controlled_filter
 from tallyfield.sources.tables import small_frame
-from tests.llm.support import ODD_ROWS, rows_of, table_rows, windows, words
+from tests.llm.support import ODD_ROWS, plain_statistics, rows_of, table_rows, windows, words
 from tests.support import by_key, physical_plan
 
 
@@ -73,6 +73,27 @@ def test_odd_rows_and_labels(spark, odd_docs, no_docs):
     assert risk_controlled_filter(no_docs, labels.limit(0)).isEmpty()
 
 
+def plain_verdicts(docs, labels):
+    """The ids that stay, by testing the levels of each language in turn with sums of binomial terms."""
+
+    def passes(own, level):
+        gaps = ((own[rule.statistic] - rule.cutoffs()[level - 1]) * (rule.strictest - rule.loosest) for rule in RULES)
+        return level == 0 or min(gaps) >= 0
+
+    sound = [(key, lang, plain_statistics(text)) for key, lang, text in docs if not plain_counts(text)[-1]]
+    strata, levels = {lang for key, lang, _ in sound if key in labels}, Counter()
+    for stratum in strata:
+        bad, good = ([own for key, lang, own in sound if (lang, labels.get(key)) == (stratum, n)] for n in (0, 1))
+        mistakes = [len(bad)]
+        for level in range(1, N_LEVELS + 1):
+            lost, n = sum(not passes(own, level) for own in good), len(good)
+            if sum(math.comb(n, k) * 0.05**k * 0.95 ** (n - k) for k in range(lost + 1)) > 0.05 / len(strata):
+                break
+            mistakes.append(lost + sum(passes(own, level) for own in bad))
+        levels[stratum] = mistakes.index(min(mistakes))
+    return {key for key, lang, own in sound if passes(own, levels[lang])}
+
+
 def test_the_corpus_is_judged_natively_and_keeps_its_promise(spark, source, corpus, monkeypatch):
     frame_type, plans = type(spark.range(0)), []
     checkpoint = frame_type.checkpoint
@@ -85,3 +106,5 @@ def test_the_corpus_is_judged_natively_and_keeps_its_promise(spark, source, corp
     kept = {n: [row.kept for row, label in judged if label == n and row.level and not row.base_failed] for n in (0, 1)}
     assert sum(kept[1]) >= 0.95 * len(kept[1])
     assert sum(kept[0]) < 0.1 * len(kept[0])
+    docs, labels = table_rows(source, "documents", "doc_id", "lang", "text"), {row.doc_id: n for row, n in judged}
+    assert {key for key, row in found.items() if row.kept} == plain_verdicts(docs, labels)
