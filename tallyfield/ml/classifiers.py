@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
+from typing import TypeVar
 
 from pyspark.ml.classification import (
     LogisticRegression,
@@ -19,6 +20,8 @@ from tallyfield.operators.sampling import SEED
 from tallyfield.session import materialize, scratch_folder
 from tallyfield.sources.documents import write_document
 
+Fitted = TypeVar("Fitted", LogisticRegressionModel, RandomForestClassificationModel)
+
 MAX_PARTITION_ROWS = 200_000
 SMALL_TABLE_PARTITIONS = 8
 
@@ -39,6 +42,23 @@ def with_vector(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(array_of(f"double({value})" for value in values))))
 
 
+def without_summary(model: Fitted) -> Fitted:
+    """A fitted classifier without its training summary.
+
+    The summary holds the session and travels with every scoring task. Once a session has made an ``Observation`` it
+    can no longer be serialised, and neither could the model.
+    """
+    model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+    return model
+
+
+class PlainForest(RandomForestClassifier):
+    """A random forest whose models come :func:`without_summary`, also inside a validator."""
+
+    def _fit(self, dataset: DataFrame) -> RandomForestClassificationModel:
+        return without_summary(super()._fit(dataset))
+
+
 @dataclass(frozen=True)
 class BalancedForest:
     """A random forest for a 0/1 label in which both classes carried the same total weight.
@@ -90,9 +110,8 @@ def fit_balanced_forest(rows: DataFrame, features: Sequence[str], label: str, **
     # Weights on a binary grid add up exactly in any order, so ties between splits always fall the same way.
     weights = array_of(double(round(2**20 * sum(sizes.values()) / 2 / sizes[value]) / 2**20) for value in (0, 1))
     weighted = with_vector(rows, features).selectExpr("features", label, f"{weights}[{label}] AS weight")
-    forest = RandomForestClassifier(
-        labelCol=label, weightCol="weight", predictionCol="", rawPredictionCol="", seed=SEED, **settings
-    )
+    columns = {"labelCol": label, "weightCol": "weight", "predictionCol": "", "rawPredictionCol": ""}
+    forest = PlainForest(**columns, seed=SEED, **settings)
     return BalancedForest(list(features), settings, forest.fit(weighted))
 
 
@@ -126,5 +145,6 @@ def fit_logistic(
     seen, model = [value for value in classes if value in present], None
     if len(seen) > 1:
         index = f"array_position({array_of(map(literal, seen))}, {label}) - 1 AS label"
-        model = LogisticRegression(regParam=l2).fit(with_vector(train, values).selectExpr("features", index))
+        labelled = with_vector(train, values).selectExpr("features", index)
+        model = without_summary(LogisticRegression(regParam=l2).fit(labelled))
     return Logistic(list(values), list(classes), seen, model)

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallyfield.functions.expressions import double, named, one_of
 from tallyfield.ingest.births import CAESAREAN
-from tallyfield.ml.classifiers import fixed_layout, with_vector
+from tallyfield.ml.classifiers import PlainForest, fixed_layout, with_vector
 from tallyfield.operators.sampling import SEED, random_fold, uniform
 from tallyfield.session import MAX_CONCURRENT_JOBS, materialize
 from tallyfield.sources.documents import write_document
@@ -61,7 +60,7 @@ def caesarean_grid_search(
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
     encoding = _fit_encoding(train, numbers, categories)
 
-    forest = RandomForestClassifier(seed=SEED)
+    forest = PlainForest(seed=SEED)
     accuracy = MulticlassClassificationEvaluator(metricName="accuracy")
     grid = list(product(sorted(depths), sorted(tree_counts)))
     search = CrossValidator(
