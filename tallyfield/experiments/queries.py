@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfield.experiments.gates import gate_reports
 from tallyfield.experiments.promotion import apply_promotions, champion_table, decide_promotions
 from tallyfield.session import scratch_folder
-from tallyfield.sources.tables import read_table
+from tallyfield.sources.csv_files import read_csv
+from tallyfield.sources.tables import SCHEMAS, read_table
 
 
 def quality_gates(spark: SparkSession, source: str) -> DataFrame:
@@ -17,3 +18,8 @@ def promotion_decision(spark: SparkSession, source: str, target: str | None = No
     """Decide per experiment whether its best run becomes champion, and update the champions at ``target``."""
     champions = champion_table(spark, target or scratch_folder(spark, "champions"))
     return apply_promotions(decide_promotions(read_table(spark, source, "model_runs")), champions, dry_run)
+
+
+def multiline_csv_scan(spark: SparkSession, source: str, range_bytes: int | None = None) -> DataFrame:
+    """Read a CSV export of the run log, whose error texts hold line breaks, in parallel byte ranges."""
+    return read_csv(spark, source, SCHEMAS["model_runs"], multi_line=True, range_bytes=range_bytes)

@@ -2,12 +2,13 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfield.functions.expressions import identifier, literal
-from tallyfield.session import scratch_folder
+from tallyfield.session import concurrently, scratch_folder
+from tallyfield.sources.csv_ranges import CsvFiles
 from tallyfield.sources.documents import require_replaceable
 from tallyfield.sources.json_files import TIMESTAMP_FORMAT
 from tallyfield.sources.parquet import write_table
@@ -57,16 +58,33 @@ def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     return quoted.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").count() > 0
 
 
+def _typed(text: DataFrame, schema: StructType) -> DataFrame:
+    """Text columns in their declared types. A value that does not fit is an error in any session."""
+
+    def cast(name: str, kind: str) -> str:
+        failure = f"raise_error(concat({literal(f'{name} must be {kind}, not ')}, {name}))"
+        return f"coalesce(try_cast({name} AS {kind}), IF({name} IS NULL, NULL, {failure})) AS {name}"
+
+    return text.selectExpr(*(cast(identifier(field.name), field.dataType.simpleString()) for field in schema))
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    multi_line: bool | None = None,
+    range_bytes: int | None = None,
 ) -> DataFrame:
     """CSV files with a declared schema, or else as text; a wrong header or a damaged row fails the job.
 
-    A large file is split over tasks unless a field holds a line break. ``multi_line`` says whether one may, and
-    saves the scan that would find out.
+    A large file is split over tasks unless it is compressed: by Spark if no field holds a line break, and else into
+    ranges of ``range_bytes``. ``multi_line`` says whether a field may, and saves the scan that would find out.
     """
     multi_line = has_quoted_line_breaks(spark, path) if multi_line is None else multi_line
-    return _reader(spark, multi_line).csv(path, schema)
+    native = _reader(spark, multi_line).csv(path, schema)
+    if not multi_line or (files := CsvFiles.at(spark, path)).any_compressed:
+        return native
+    return _typed(files.records(native.columns, range_bytes), native.schema)
 
 
 def _inferred_type(column: str) -> str:
@@ -96,10 +114,9 @@ def read_csv_inferred(
 def convert_to_parquet(
     spark: SparkSession, path: str, schema: str, target: str, multi_line: bool | None = None
 ) -> DataFrame:
-    """Copy CSV files to Parquet in one parse, check that the row counts match, and return the copy."""
-    parsed = Observation()
-    copy = write_table(read_csv(spark, path, schema, multi_line).observe(parsed, F.count("*").alias("n")), target)
-    n_read, n_stored = parsed.get["n"], copy.count()
-    if n_read != n_stored:
+    """Copy CSV files to Parquet, check the copy against a separate count of their records, and return it."""
+    rows = read_csv(spark, path, schema, multi_line)
+    copy, n_read = concurrently(spark, [lambda: write_table(rows, target), rows.count])
+    if n_read != (n_stored := copy.count()):
         raise RuntimeError(f"{path} has {n_read} rows but its copy {target} has {n_stored}")
     return copy

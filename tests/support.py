@@ -86,7 +86,7 @@ def _sorted_rows(table: pa.Table, names: list[str]) -> list[tuple]:
 
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
     return left == right
 
 
