@@ -2,14 +2,16 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from math import inf, nextafter
 from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyfield.ml.trees import NODE, TreeSettings, leaf_of
+from tallyfield.ml.trees import NO_CUT, NODE, TreeSettings, leaf_of
 from tallyfield.operators.matrices import matrix_function
 from tallyfield.sources.documents import write_document
+from tallyfield.sources.tables import small_frame
 
 
 class Loss(NamedTuple):
@@ -86,6 +88,24 @@ class BoostedTrees:
             gains += np.bincount(tree["feature"], tree["gain"], len(gains))
         return dict(zip(self.features, (gains / (gains.sum() or 1)).tolist()))
 
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """One row per ``tree``, from 1, and ``node``, with the sums of the rows that it was fitted to.
+
+        The k-th split of a tree made nodes 2k − 1, which takes the values up to its ``threshold``, and 2k. Only splits
+        have a ``feature``, ``threshold`` and ``gain``, and only leaves a ``value``.
+        """
+        rows = []
+        for number, tree in enumerate(self.trees, 1):
+            parents = {}
+            for node, (feature, cut, left, _, gain, value, _, gradient, hessian, n_rows) in enumerate(tree.tolist()):
+                outcome = None, None, None, value
+                if cut != NO_CUT:
+                    parents[left] = parents[left + 1] = node
+                    outcome = self.features[feature], nextafter(self.edges[feature][cut - 1], -inf), gain, None
+                rows.append((number, node, parents.get(node), int(n_rows), gradient, hessian, *outcome))
+        fitted = "tree INT, node INT, parent_node INT, n_rows BIGINT, gradient DOUBLE, hessian DOUBLE"
+        return small_frame(spark, rows, f"{fitted}, feature STRING, threshold DOUBLE, gain DOUBLE, value DOUBLE")
+
     def to_document(self) -> dict[str, Any]:
         """The model as plain JSON values."""
         return {**vars(self), "settings": asdict(self.settings), "trees": [tree.tolist() for tree in self.trees]}
@@ -96,8 +116,8 @@ class BoostedTrees:
 
     @classmethod
     def from_document(cls, document: dict[str, Any]) -> "BoostedTrees":
-        """The inverse of :meth:`to_document`."""
-        trees = [np.array(list(map(tuple, nodes)), NODE) for nodes in document["trees"]]
+        """The inverse of :meth:`to_document`. Nodes that were saved without their sums get zeros."""
+        trees = [np.array([(*node, 0, 0, 0)[: len(NODE)] for node in nodes], NODE) for nodes in document["trees"]]
         return cls(**{**document, "settings": TreeSettings(**document["settings"]), "trees": trees})
 
 

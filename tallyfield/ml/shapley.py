@@ -32,10 +32,10 @@ def _leaf_paths(tree: np.ndarray, columns: np.ndarray) -> Iterator[tuple[float,
     rows = tree["rows"].copy()
     for node in np.flatnonzero(tree["cut"] != NO_CUT)[::-1]:
         rows[node] = rows[tree["left"][node] :][:2].sum()
-    nodes, unvisited = tree.tolist(), [(0, {})]
+    nodes, unvisited = tree[["feature", "cut", "left", "value"]].tolist(), [(0, {})]
     while unvisited:
         node, path = unvisited.pop()
-        feature, cut, left, _, _, value, _ = nodes[node]
+        feature, cut, left, value = nodes[node]
         if cut != NO_CUT:
             share, passes = path.get(feature, (1.0, True))
             for child, taken in ((left, columns[feature] < cut), (left + 1, columns[feature] >= cut)):

@@ -1,21 +1,26 @@
 """Regression trees over binned features: the arithmetic that boosting runs inside its tasks.
 
-A tree is an array of nodes in level order. A row goes to the node after ``left`` if its bin of ``feature``
-is at least ``cut``, else to ``left``. A leaf points to itself with a cut that no bin reaches.
+A tree is an array of nodes in the order in which they were made: the k-th split makes nodes 2k − 1 and 2k. A row
+goes to the node after ``left`` if its bin of ``feature`` is at least ``cut``, else to ``left``. A leaf points to
+itself with a cut that no bin reaches.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
+# ``rows`` counts all training rows of a leaf. The last three fields sum the sampled rows that a node was fitted to.
 NODE = np.dtype(
-    [("feature", "i2"), ("cut", "i2"), ("left", "i2"), ("depth", "i2"), ("gain", "f8"), ("value", "f8"), ("rows", "f8")]
+    [(name, "i4") for name in ("feature", "cut", "left", "depth")]
+    + [(name, "f8") for name in ("gain", "value", "rows", "gradient", "hessian", "sampled")]
 )
 NO_CUT = 256
 MIN_HESSIAN = 1e-3
+MIN_GAIN = 1e-9
 
-# The occupied (leaf, feature, bin) cells in ascending order, and their sums of gradient, hessian and rows.
+# The occupied (slot, feature, bin) cells in ascending order, and their sums of gradient, hessian and rows. Every node
+# that a pass examines has one slot.
 Histogram = tuple[np.ndarray, np.ndarray]
 
 
@@ -23,6 +28,7 @@ Histogram = tuple[np.ndarray, np.ndarray]
 class TreeSettings:
     """How trees are grown and added up.
 
+    A tree always splits the leaf that gains most, at any depth up to ``max_depth``, until it has ``max_leaves``.
     Each tree sees ``feature_share`` of the features and ``row_share`` of the rows, the latter drawn anew
     every ``resample_every`` trees (0: all rows). ``l1`` and ``l2`` penalise leaf values. With a ``patience``,
     boosting stops after that many trees without a new lowest held-out deviance and keeps the best ones.
@@ -47,120 +53,100 @@ class TreeSettings:
     def __post_init__(self) -> None:
         if self.max_trees < 1 or self.learning_rate <= 0:
             raise ValueError("boosting needs at least one tree and a positive learning rate")
+        if self.max_leaves < 2 or self.max_depth < 1:
+            raise ValueError("a tree must be allowed at least one split")
         if not 2 <= self.max_bins < NO_CUT:
             raise ValueError(f"max_bins must be from 2 to {NO_CUT - 1}")
 
+    def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
+        return gradient - np.minimum(np.maximum(gradient, -self.l1), self.l1)
 
-def new_leaves(count: int = 1, depth: int = 0) -> np.ndarray:
-    """Nodes that are all leaves; by default a tree of just its root."""
-    leaves = np.zeros(count, NODE)
-    leaves["cut"], leaves["left"], leaves["depth"] = NO_CUT, np.arange(count), depth
-    return leaves
+    def newton_step(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+        """The penalised step of leaves with these sums."""
+        return self._shrunk(gradient) / (np.maximum(hessian, MIN_HESSIAN) + self.l2)
 
+    def score(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+        """How much that step lowers the loss; a split gains its children's scores less its own."""
+        return self._shrunk(gradient) ** 2 / (np.maximum(hessian, MIN_HESSIAN) + self.l2)
 
-def leaf_of(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """The leaf that each row of ``bins`` reaches."""
-    feature, cut, left = (tree[field].astype(np.intp) for field in ("feature", "cut", "left"))
+
+def route(splits: np.ndarray, bins: np.ndarray, steps: int, node: np.ndarray | None = None) -> np.ndarray:
+    """Where each row of ``bins`` is after ``steps`` from its ``node``, or else from the root.
+
+    ``splits`` has three rows: the feature, cut and left child of every node.
+    """
+    feature, cut, left = splits.astype(np.intp)
     row_start = np.arange(0, bins.size, bins.shape[1])
-    node = np.zeros(len(bins), np.intp)
-    for _ in range(tree["depth"][-1]):
+    node = np.zeros(len(bins), np.intp) if node is None else node.astype(np.intp)
+    for _ in range(steps):
         node = left.take(node) + (bins.take(row_start + feature.take(node)) >= cut.take(node))
     return node
 
 
-def _open_leaves(tree: np.ndarray, settings: TreeSettings) -> np.ndarray:
-    """The root of a new tree, or else the deepest leaves that have rows enough for two."""
-    has_enough = (tree["rows"] >= 2 * settings.min_leaf_rows) | (len(tree) == 1)
-    return np.flatnonzero((tree["depth"] == tree["depth"][-1]) & has_enough)
+def splits_of(tree: np.ndarray) -> np.ndarray:
+    """What :func:`route` needs of a tree."""
+    return np.array([tree[field] for field in ("feature", "cut", "left")])
+
 
+def leaf_of(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """The leaf that each row of ``bins`` reaches."""
+    return route(splits_of(tree), bins, tree["depth"].max())
 
-def _occupied(cells: np.ndarray, stats: np.ndarray) -> Histogram:
+
+def _occupied(cells: np.ndarray, stats: Iterable[np.ndarray]) -> Histogram:
     sums = [np.bincount(cells, own) for own in stats]
     occupied = np.flatnonzero(sums[2] > 0)
     return occupied.astype(np.int32), np.array([own.take(occupied) for own in sums], float)
 
 
-def level_histogram(
-    tree: np.ndarray,
-    bins: np.ndarray,
-    stats: np.ndarray,
-    sampled: np.ndarray,
-    features: np.ndarray,
-    n_bins: np.ndarray,
-    settings: TreeSettings,
-) -> Histogram:
-    """Sums of ``stats`` (gradient, hessian, rows) per open leaf and bin, the features' bins end to end."""
-    leaves, sizes = _open_leaves(tree, settings), n_bins[features]
-    first_cell = np.full(len(tree), -1)
-    first_cell[leaves] = np.arange(len(leaves)) * sizes.sum()
-    first_cell = first_cell.take(leaf_of(tree, bins))
-    rows = np.flatnonzero(sampled & (first_cell >= 0))
-    cells = bins.take(rows, axis=0).T[features] + (sizes.cumsum() - sizes)[:, None] + first_cell.take(rows)
-    return _occupied(cells.ravel(), np.tile(stats.take(rows, axis=1), len(features)))
-
-
-def add_histograms(left: Histogram, right: Histogram) -> Histogram:
-    """The histogram of two sets of rows taken together."""
-    return _occupied(np.concatenate([left[0], right[0]]), np.concatenate([left[1], right[1]], axis=1))
-
-
-def _shrink(gradient: np.ndarray, l1: float) -> np.ndarray:
-    """A gradient sum moved towards zero by the L1 penalty."""
-    return gradient - np.minimum(np.maximum(gradient, -l1), l1)
-
-
-def split_level(
-    tree: np.ndarray,
-    histogram: Histogram,
-    features: np.ndarray,
-    n_bins: np.ndarray,
-    settings: TreeSettings,
-    leaf_step: Callable[[np.ndarray], np.ndarray],
-) -> tuple[np.ndarray, bool]:
-    """The tree one level deeper, best splits first while leaves are left, and whether it may grow further.
-
-    New leaves get their value and, as ``rows``, their number of sampled rows.
-    """
+def histogram_of(slots: np.ndarray, columns: np.ndarray, stats: np.ndarray, sizes: np.ndarray) -> Histogram:
+    """Sums of the rows' ``stats`` per slot and bin. ``columns`` holds each feature's bins, of which it has ``sizes``."""
+    cells = columns + (sizes.cumsum() - sizes)[:, None]
+    cells += slots * sizes.sum()
+    return _occupied(cells.ravel(), (np.tile(own, len(sizes)) for own in stats))
+
+
+def add_histograms(*parts: Histogram) -> Histogram:
+    """The histogram of several sets of rows taken together."""
+    cells, sums = zip(*parts)
+    return _occupied(np.concatenate(cells), np.concatenate(sums, axis=1))
 
-    def newton(side: np.ndarray) -> np.ndarray:
-        return _shrink(side[0], settings.l1) / (np.maximum(side[1], MIN_HESSIAN) + settings.l2)
 
-    def score(side: np.ndarray) -> np.ndarray:
-        return _shrink(side[0], settings.l1) ** 2 / (np.maximum(side[1], MIN_HESSIAN) + settings.l2)
+def with_siblings(scanned: Histogram, earlier: Histogram, parents: list[int], width: int) -> Histogram:
+    """Add one slot for each of the first slots: its sibling, as the parent's slot in ``earlier`` less its own."""
+    slot, position = np.divmod(earlier[0], width)
+    sibling = np.full(slot[-1] + 1, -1)
+    sibling[parents] = len(parents) + np.arange(len(parents))
+    inherited = np.flatnonzero(sibling.take(slot) >= 0)
+    of_parents = (sibling.take(slot) * width + position).take(inherited), earlier[1].take(inherited, axis=1)
+    return add_histograms(scanned, of_parents, (scanned[0] + len(parents) * width, -scanned[1]))
 
-    (cells, sums), sizes = histogram, n_bins[features]
+
+def best_splits(histogram: Histogram, sizes: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    """One row per slot: its best gain, that split's feature (by position) and cut, and the sums of both sides.
+
+    Without an allowed split the gain is 0. Ties go to the first feature and the lowest cut.
+    """
+    cells, sums = histogram
     if not len(cells):
-        return tree, False
-    slot, position = np.divmod(cells, sizes.sum())
-    owner = np.repeat(np.arange(len(features)), sizes).take(position)
-    # Every feature's bins add up to the leaf's totals, so one running sum serves them all.
-    starts = np.flatnonzero(np.diff(slot, prepend=-1))
-    totals = np.add.reduceat(sums, starts, axis=1) / len(features)
-    earlier = (totals.cumsum(axis=1) - totals) * len(features)
+        return np.zeros((1, 9))
+    width = int(sizes.sum())
+    slot = (cells // width).astype(np.intp)
+    position = cells - slot * width
+    owner = np.repeat(np.arange(len(sizes)), sizes).take(position)
+    # Every feature's bins add up to the node's totals, so one running sum serves them all.
+    starts = np.searchsorted(slot, np.arange(slot[-1] + 1))
+    totals = np.add.reduceat(sums, starts, axis=1) / len(sizes)
+    earlier = (totals.cumsum(axis=1) - totals) * len(sizes)
     whole = totals.take(slot, axis=1)
     low = sums.cumsum(axis=1) - earlier.take(slot, axis=1) - owner * whole
     high = whole - low
 
     smaller = np.minimum(low[1:], high[1:])
     allowed = (smaller[0] >= MIN_HESSIAN) & (smaller[1] >= settings.min_leaf_rows)
-    gains = (score(low) + score(high) - score(totals).take(slot)) * allowed
+    gains = (settings.score(*low[:2]) + settings.score(*high[:2]) - settings.score(*totals[:2]).take(slot)) * allowed
     gain = np.maximum.reduceat(gains, starts)
-    spare_leaves = settings.max_leaves - (len(tree) + 1) // 2
-    chosen = np.argsort(-gain, kind="stable")[:spare_leaves]
-    chosen = np.sort(chosen[gain[chosen] > max(settings.min_gain, 1e-9)])
     peaks = np.flatnonzero(gains == gain.take(slot))
-    best = peaks[np.searchsorted(peaks, starts[chosen])]
-
-    depth = tree["depth"][-1] + 1
-    grown = new_leaves(len(tree) + 2 * len(chosen), depth)
-    grown[: len(tree)] = tree
-    parents = _open_leaves(tree, settings)[chosen]
-    grown["feature"][parents] = features[owner[best]]
-    grown["cut"][parents] = position[best] - (np.cumsum(sizes) - sizes)[owner[best]] + 1
-    grown["left"][parents] = len(tree) + 2 * np.arange(len(chosen))
-    grown["gain"][parents], grown["value"][parents] = gain[chosen], 0
-    sides = totals if len(grown) == 1 else np.stack([low[:, best], high[:, best]], axis=2).reshape(3, -1)
-    leaves = grown[len(grown) - sides.shape[1] :]
-    leaves["value"], leaves["rows"] = settings.learning_rate * leaf_step(newton(sides)), sides[2]
-    has_room = 0 < len(chosen) < spare_leaves and depth < settings.max_depth
-    return grown, bool(has_room and len(_open_leaves(grown, settings)))
+    best = peaks[np.searchsorted(peaks, starts)]
+    cut = position[best] - (sizes.cumsum() - sizes)[owner[best]] + 1
+    return np.vstack([gain, owner[best], cut, low[:, best], high[:, best]]).T

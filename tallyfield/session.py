@@ -1,5 +1,6 @@
 """Sessions, the cluster's shared scratch space and concurrent job submission."""
 
+import os
 import pickle
 import tempfile
 import uuid
@@ -23,21 +24,25 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The streams accept rows however late they come, so their state has to be able to outgrow the heap.
+    # Some streams accept rows however late they come, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
 
+# Over TCP, a small message to a Python worker can wait 40 ms for an acknowledgement. Only tiny tasks notice.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"} if os.name == "posix" else {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also works in any other session."""
-    builder = SparkSession.builder.appName("tallyfield").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    chosen = RECOMMENDED_SETTINGS | (LOCAL_SETTINGS if _is_local(master or "") else {}) | dict(settings or {})
+    builder = SparkSession.builder.appName("tallyfield").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.split("[")[0] == "local"
+def _is_local(master: str) -> bool:
+    return master.split("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if folder is None:
-        if not _is_local(spark):
+        if not _is_local(context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallyfield-")
     if in_use is None:
@@ -73,9 +78,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input and would otherwise merge them into too few.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(spark.sparkContext.defaultParallelism if _is_local(spark) else partitions, *keys)
+    context, partitions = rows.sparkSession.sparkContext, rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return rows.repartition(context.defaultParallelism if _is_local(context.master) else int(partitions), *keys)
 
 
 class _Pickled(bytes):

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark import RDD
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyfield.ml import boosting
@@ -20,6 +21,7 @@ from tallyfield.ml.pca import fit_components
 from tallyfield.ml.shapley import base_value, contributions
 from tallyfield.ml.trees import NO_CUT, TreeSettings, leaf_of
 from tallyfield.operators.sampling import random_fold
+from tallyfield.session import materialize
 from tallyfield.sources.tables import small_frame
 from tests.support import by_key, roc_area
 
@@ -134,7 +136,7 @@ def test_trees_do_not_depend_on_blocks_or_fellow_models(rows, boosted, monkeypat
     assert len(hasty.deviances) == len(hasty.trees) + 3 < TREE_SETTINGS.max_trees
 
 
-def test_boosting_survives_losing_its_cached_blocks_after_every_pass(spark, rows, boosted, monkeypatch):
+def lose_the_cache_after_every_pass(spark, monkeypatch):
     collect = RDD.collectAsMap
 
     def collect_and_lose_the_cache(results):
@@ -144,6 +146,10 @@ def test_boosting_survives_losing_its_cached_blocks_after_every_pass(spark, rows
         return collected
 
     monkeypatch.setattr(RDD, "collectAsMap", collect_and_lose_the_cache)
+
+
+def test_boosting_survives_losing_its_cached_blocks_after_every_pass(spark, rows, boosted, monkeypatch):
+    lose_the_cache_after_every_pass(spark, monkeypatch)
     (again,) = fit_boosted_trees(rows, TREE_FEATURES, "corner", "poisson", [Candidate(TREE_SETTINGS, 1)], "fold")
     assert again.to_document() == boosted.to_document()
 
@@ -178,18 +184,74 @@ def test_every_tree_is_grown_from_the_gradients_of_all_before_it(rows, table):
         np.testing.assert_allclose(model.predict(values), expected, rtol=1e-5)
 
 
-def test_a_task_sends_one_sum_per_model_however_many_blocks_it_has(rows, monkeypatch):
-    reduce_by_key, shuffled = RDD.reduceByKey, set()
+def test_a_task_sends_one_sum_per_reducer_however_many_blocks_it_has(rows, monkeypatch):
+    partition_by, received = RDD.partitionBy, []
 
     def counting(sums, *arguments):
-        shuffled.add(sums.count())
-        return reduce_by_key(sums, *arguments)
+        shuffled = partition_by(sums, *arguments)
+        received.append(shuffled.map(lambda entry: (entry[0], entry[1][1][1][2].sum())).glom().collect())
+        return shuffled
 
-    monkeypatch.setattr(RDD, "reduceByKey", counting)
+    monkeypatch.setattr(RDD, "partitionBy", counting)
     monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 1500)
     monkeypatch.setattr(boosting, "BLOCK_ROWS", 100)
-    fit_boosted_trees(rows, TREE_FEATURES, "corner", "poisson", [Candidate(TreeSettings(max_trees=1, max_depth=2))])
-    assert shuffled == {2}
+    stump = TreeSettings(max_trees=1, max_depth=2, feature_share=1)
+    (model,) = fit_boosted_trees(rows, TREE_FEATURES, "corner", "poisson", [Candidate(stump)])
+    assert all([[key for key, _ in own] for own in reducers] == [[0, 0], [1, 1]] for reducers in received)
+    # A reducer owns two features, and below the root it is only sent the rows of the smaller child.
+    scanned = [sum(n_rows for _, n_rows in reducers[0]) / 2 for reducers in received]
+    assert scanned[:2] == [3000, model.trees[0]["sampled"][1:3].min()]
+
+
+def best_first_boosting(bins, counts, settings):
+    """Each tree's nodes as (rows, gain, value), searching all leaves and splits anew before every split."""
+    mean, trees = np.full(len(counts), counts.mean()), []
+
+    def score(side):
+        return (counts - mean)[side].sum() ** 2 / mean[side].sum()
+
+    def best_split(members):
+        lows = (members & (column <= cut) for column in bins.T for cut in np.unique(column[members]))
+        allowed = (low for low in lows if min(low.sum(), (members ^ low).sum()) >= settings.min_leaf_rows)
+        gains = ((score(low) + score(members ^ low) - score(members), low) for low in allowed)
+        return max(gains, key=lambda found: found[0], default=(0, None))
+
+    for _ in range(settings.max_trees):
+        nodes, depths, gains = [np.ones(len(counts), bool)], [0], {}
+        while len(nodes) - len(gains) < settings.max_leaves:
+            leaves = [node for node in range(len(nodes)) if node not in gains and depths[node] < settings.max_depth]
+            gain, low, node = max(((*best_split(nodes[node]), node) for node in leaves), key=lambda found: found[0])
+            if gain <= 0:
+                break
+            gains[node] = gain
+            nodes, depths = [*nodes, low, nodes[node] ^ low], depths + 2 * [depths[node] + 1]
+        steps = [np.log(counts[own].sum() / mean[own].sum()) * (node not in gains) for node, own in enumerate(nodes)]
+        values = settings.learning_rate * np.array(steps)
+        trees.append([(own.sum(), gains.get(node, 0), values[node]) for node, own in enumerate(nodes)])
+        mean = mean * np.exp(values @ nodes)
+    return trees
+
+
+def test_trees_equal_plain_best_first_growth(rows, table):
+    plain = TreeSettings(feature_share=1, l1=0, l2=0, max_trees=4, max_bins=16, learning_rate=0.5)
+    shapes = [replace(plain, max_leaves=leaves, max_depth=depth) for leaves, depth in ((12, 12), (9, 4), (2, 3))]
+    models = fit_boosted_trees(rows, TREE_FEATURES, "corner", "poisson", list(map(Candidate, shapes)))
+    for model in models:
+        bins = to_bins(table[TREE_FEATURES].to_numpy(), model.edges)
+        expected = best_first_boosting(bins, table.corner.to_numpy(), model.settings)
+        found = [tree[["sampled", "gain", "value"]].tolist() for tree in model.trees]
+        np.testing.assert_allclose(found, expected, rtol=1e-6, atol=1e-8)
+    # Level by level, twelve leaves would be used up at depth 4.
+    assert max(tree["depth"].max() for tree in models[0].trees) > 5
+
+
+def test_reducers_survive_losing_their_histograms_after_every_pass(spark, rows, boosted, monkeypatch):
+    lose_the_cache_after_every_pass(spark, monkeypatch)
+    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 1500)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 5)
+    brief = Candidate(replace(TREE_SETTINGS, max_trees=3), 1)
+    (again,) = fit_boosted_trees(rows, TREE_FEATURES, "corner", "poisson", [brief], "fold")
+    assert again.to_document()["trees"] == boosted.to_document()["trees"][:3]
 
 
 def test_boosting_without_rows_ends_without_trees(rows):
@@ -214,7 +276,7 @@ def test_a_stored_booster_predicts_the_same_on_spark(rows, table, boosted):
 
 def test_shapley_values_equal_the_mean_over_all_feature_orders(rows, boosted):
     def expectation(tree, bins, known, node=0):
-        feature, cut, left, _, _, value, n_rows = tree[node]
+        feature, cut, left, _, _, value, n_rows, *_ = tree[node]
         if cut == NO_CUT:
             return value, n_rows
         (low, n_low), (high, n_high) = (expectation(tree, bins, known, child) for child in (left, left + 1))
@@ -280,6 +342,16 @@ def test_logistic_classes_absent_from_training_get_nothing(rows):
     assert shares(rows.limit(0)) is None
 
 
+def test_classifiers_score_in_a_session_that_has_made_an_observation(rows):
+    # Rows that lie in the plan itself would be scored without any task.
+    rows = materialize(rows)
+    rows.observe(Observation(), F.count("*")).collect()
+    forest = fit_balanced_forest(rows, ["a"], "rare", numTrees=2)
+    logistic = fit_logistic(rows, ["a"], "string(rare)", ["0", "1"])
+    for scored in (forest.with_probability(rows, "p"), logistic.with_probabilities(rows, "p")):
+        assert materialize(scored).count() == 3000
+
+
 def test_roc_area_counts_ties_half(rows, table, any_size):
     areas = roc_curve(rows, ["fold"], "round(a)", "rare = 1 AND fold = 0").groupBy("fold")
     found = dict(areas.agg(F.expr(ROC_AREA)).collect())
