@@ -11,37 +11,37 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfield.functions.calendar import FIRST_YEAR, LAST_YEAR, WEEKS_PER_YEAR
+from tallyfield.functions.calendar import FIRST_YEAR, LAST_YEAR, WEEKS_PER_YEAR, weeks_up_to
 from tallyfield.functions.expressions import double, map_of, named
 from tallyfield.functions.numbers import rate
-from tallyfield.panels.weekly import WEEKS_PER_UNIT
 from tallyfield.session import materialize, spread
 from tallyfield.sources.documents import exists, read_document, write_document
 from tallyfield.sources.parquet import write_table
 
 HORIZONS = (2, 4, 6)
-AFTER_FIRST_YEAR = range(WEEKS_PER_YEAR, WEEKS_PER_UNIT)
 
 WEEK_NUMBER = f"(year - {FIRST_YEAR}) * {WEEKS_PER_YEAR} + week - 1"
 _BY_WEEK = "OVER (PARTITION BY unit ORDER BY t)"
 YEAR_AND_WEEK = {"year": f"int(t DIV {WEEKS_PER_YEAR} + {FIRST_YEAR})", "week": f"int(t % {WEEKS_PER_YEAR} + 1)"}
 
 
-def week_number(year: int, week: int) -> int:
+def week_number(year: int, week: int, last_year: int = LAST_YEAR) -> int:
     """A week's place in the study, from 0, as ``WEEK_NUMBER`` gives it in SQL."""
-    if not (FIRST_YEAR <= year <= LAST_YEAR and 1 <= week <= WEEKS_PER_YEAR):
+    if not (FIRST_YEAR <= year <= last_year and 1 <= week <= WEEKS_PER_YEAR):
         raise ValueError(f"the weekly panel has no week {week} of {year}")
     return (year - FIRST_YEAR) * WEEKS_PER_YEAR + week - 1
 
 
-def moving_baseline_alerts(weeks: DataFrame, window: int = 7, sigmas: float = 3) -> DataFrame:
+def moving_baseline_alerts(
+    weeks: DataFrame, window: int = 7, sigmas: float = 3, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The weeks whose cases exceed the mean of the ``window`` weeks before by ``sigmas`` sample deviations.
 
     This is the C1 method of Hutwagner et al. (2003). Missing weeks count as 0, so ``weeks`` may be the dense
     panel or only its reported weeks.
     """
     # A silent week can only stand out after negative corrections, so only those get explicit zero rows.
-    reach = f"least(reported + IF(cases < 0, {window}, 0), {WEEKS_PER_UNIT - 1})"
+    reach = f"least(reported + IF(cases < 0, {window}, 0), {weeks_up_to(last_year) - 1})"
     series = (
         weeks.selectExpr("unit", "cases", f"{WEEK_NUMBER} AS reported")
         .where("cases != 0")
@@ -68,15 +68,15 @@ def moving_baseline_alerts(weeks: DataFrame, window: int = 7, sigmas: float = 3)
     )
 
 
-def _seasonal_curves(weeks: DataFrame, harmonics: int) -> DataFrame:
+def _seasonal_curves(weeks: DataFrame, harmonics: int, last_curve: int) -> DataFrame:
     """Per stratum and year, a ``curve`` of 52 factors around 1: a Fourier series fitted to the earlier years."""
     waves = {
         f"{wave}{k}": f"{wave}(2 * pi() * {k} * week / {WEEKS_PER_YEAR})"
         for k in range(1, harmonics + 1)
         for wave in ("cos", "sin")
     }
-    totals = weeks.where(f"year < {LAST_YEAR}").groupBy("stratum", "year", "week").agg(*named(cases="sum(cases)"))
-    history = totals.selectExpr("stratum", "week", "cases", f"explode(sequence(year + 1, {LAST_YEAR})) AS year")
+    totals = weeks.where(f"year < {last_curve}").groupBy("stratum", "year", "week").agg(*named(cases="sum(cases)"))
+    history = totals.selectExpr("stratum", "week", "cases", f"explode(sequence(year + 1, {last_curve})) AS year")
     # Ten imagined cases in every week pull the curve of a thin stratum towards no seasonality.
     weight = f"sum(cases) + {10 * WEEKS_PER_YEAR}"
     amplitudes = {name: f"2 * sum(cases * {wave}) / ({weight})" for name, wave in waves.items()}
@@ -92,26 +92,28 @@ class OutbreakModel:
     ``units`` gives each unit a ``stratum`` from a short fixed list. The expectation is the unit's level over
     the last 52 weeks times a seasonal factor from the ``curves`` of its stratum, as single units report too little
     for a curve of their own. The variance is quasi-Poisson with the unit's recent dispersion. Nothing that
-    happens later influences an alert.
+    happens later influences an alert. The weeks up to ``last_year`` were known to the fit; all later years take the
+    curve that follows from them.
     """
 
     units: DataFrame
     curves: DataFrame
     sigmas: float = 2
     min_cases: int = 2
+    last_year: int = LAST_YEAR
 
     @classmethod
-    def fit(cls, weeks: DataFrame, units: DataFrame, harmonics: int = 2) -> Self:
+    def fit(cls, weeks: DataFrame, units: DataFrame, harmonics: int = 2, last_year: int = LAST_YEAR) -> Self:
         """Learn each year's seasonal curves from the years before it. Further columns of ``units`` are carried."""
         units = materialize(units)
         counts = weeks.select("unit", "year", "week", "cases").where("cases > 0").join(units, "unit")
-        return cls(units, materialize(_seasonal_curves(counts, harmonics)))
+        return cls(units, materialize(_seasonal_curves(counts, harmonics, last_year + 1)), last_year=last_year)
 
     def save(self, folder: str) -> None:
         """Write the units, the curves and, last of all, the alert rule."""
         write_table(self.units, f"{folder}/units")
         write_table(self.curves, f"{folder}/curves")
-        rule = {"sigmas": self.sigmas, "min_cases": self.min_cases}
+        rule = {"sigmas": self.sigmas, "min_cases": self.min_cases, "last_year": self.last_year}
         write_document(self.units.sparkSession, f"{folder}/rule.json", rule)
 
     @staticmethod
@@ -138,7 +140,8 @@ class OutbreakModel:
         calendar = (
             spread(self.units.join(counts.groupBy("unit").agg(*named(by_week=by_week)), "unit", "left"), "unit")
             .selectExpr("*", "explode(sequence({}, {})) AS year".format(*years))
-            .join(F.broadcast(self.curves), ["stratum", "year"], "left")
+            .selectExpr("*", f"least(year, {self.last_year + 1}) AS curve_year")
+            .join(F.broadcast(self.curves.withColumnRenamed("year", "curve_year")), ["stratum", "curve_year"], "left")
             .selectExpr("*", f"explode(sequence(1, {WEEKS_PER_YEAR})) AS week")
             .select("*", *named(t=WEEK_NUMBER))
         )
@@ -149,14 +152,14 @@ class OutbreakModel:
             *named(**{f"season_in_{ahead}": season(range(1, ahead + 1)) for ahead in horizons}),
         )
 
-    def baselines(
-        self, weeks: DataFrame, scored: range = AFTER_FIRST_YEAR, horizons: Sequence[int] = HORIZONS
-    ) -> DataFrame:
+    def baselines(self, weeks: DataFrame, scored: range | None = None, horizons: Sequence[int] = HORIZONS) -> DataFrame:
         """For each unit and ``scored`` week number: its ``expected`` cases and whether it raises an ``alert``.
 
         For backtesting, ``outbreak_in_<h>`` applies the same test to the total of the following h weeks against
-        today's forecast; it is null where the scored weeks end too soon.
+        today's forecast; it is null where the scored weeks end too soon. By default all fitted years but the first
+        are scored.
         """
+        scored = range(WEEKS_PER_YEAR, weeks_up_to(self.last_year)) if scored is None else scored
 
         def trailing_year(running_sum: str) -> str:
             return f"lag({running_sum}) {_BY_WEEK} - lag({running_sum}, {WEEKS_PER_YEAR + 1}, 0) {_BY_WEEK}"
@@ -212,7 +215,8 @@ def alert_backtest(baselines: DataFrame, horizons: Sequence[int] = HORIZONS) ->
     return totals.select("*", *shares).select("*", *named(lift=rate("precision", "outbreak_rate")))
 
 
-def fit_outbreak_model(half_years: DataFrame, weeks: DataFrame) -> OutbreakModel:
+def fit_outbreak_model(half_years: DataFrame, weeks: DataFrame, last_year: int = LAST_YEAR) -> OutbreakModel:
     """Fit with strata whose seasons may differ: mostly rural or not, and equipped for hard deliveries or not."""
     stratum = "concat(IF(pct_rural >= 50, 'rural', 'urban'), IF(capacity_score >= 2, '_equipped', '_basic'))"
-    return OutbreakModel.fit(weeks, half_years.select("unit", "parent", *named(stratum=stratum)).distinct())
+    units = half_years.select("unit", "parent", *named(stratum=stratum)).distinct()
+    return OutbreakModel.fit(weeks, units, last_year=last_year)

@@ -95,7 +95,8 @@ def rate_by_capacity_score(spark: SparkSession, source: str) -> DataFrame:
 
 def weekly_seasonality(spark: SparkSession, source: str) -> DataFrame:
     """Describe the national weekly pattern of cases and flag unusual weeks."""
-    return territory.seasonal_pattern(open_layers(spark, source).weeks)
+    layers = open_layers(spark, source)
+    return territory.seasonal_pattern(layers.weeks, last_year=layers.study.last_year)
 
 
 def territorial_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -143,14 +144,15 @@ def variance_inflation(spark: SparkSession, source: str) -> DataFrame:
 
 def outbreak_alerts(spark: SparkSession, source: str) -> DataFrame:
     """Alert on weeks in which a unit's cases jump above its own moving baseline."""
-    return outbreaks.moving_baseline_alerts(open_layers(spark, source).weeks)
+    layers = open_layers(spark, source)
+    return outbreaks.moving_baseline_alerts(layers.weeks, last_year=layers.study.last_year)
 
 
 def seasonal_outbreak_backtest(spark: SparkSession, source: str) -> DataFrame:
     """Raise alerts against a moving seasonal baseline and score them 2, 4 and 6 weeks ahead."""
     layers = open_layers(spark, source)
     weeks = materialize(layers.weeks)
-    model = outbreaks.fit_outbreak_model(layers.panel("population", "capacity"), weeks)
+    model = outbreaks.fit_outbreak_model(layers.panel("population", "capacity"), weeks, layers.study.last_year)
     return outbreaks.alert_backtest(model.baselines(weeks))
 
 

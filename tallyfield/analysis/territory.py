@@ -91,13 +91,13 @@ def rates_by_capacity(units: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_pattern(weeks: DataFrame, limit_pct: float = 15) -> DataFrame:
+def seasonal_pattern(weeks: DataFrame, limit_pct: float = 15, last_year: int = LAST_YEAR) -> DataFrame:
     """The national total of each week number across the years, ``flagged`` if far from the average week.
 
     ``weeks`` may be the dense weekly panel or only its reported weeks.
     """
     calendar = weeks.sparkSession.range(1, WEEKS_PER_YEAR + 1, numPartitions=1).selectExpr(
-        f"explode(sequence({FIRST_YEAR}, {LAST_YEAR})) AS year", "int(id) AS week", "0L AS cases"
+        f"explode(sequence({FIRST_YEAR}, {last_year})) AS year", "int(id) AS week", "0L AS cases"
     )
     every_week = weeks.select("year", "week", "cases").unionByName(calendar)
     totals = every_week.groupBy("year", "week").agg(*named(n="sum(cases)"))

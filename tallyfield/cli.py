@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.plans.model_cycle import retrain_and_promote
 from tallyfield.plans.refresh import daily_refresh
+from tallyfield.plans.study_years import roll_study_year
 from tallyfield.plans.surveillance import weekly_surveillance_run
 from tallyfield.session import build_session
 from tallyfield.sources.csv_files import write_csv
@@ -19,6 +20,7 @@ from tallyfield.sources.parquet import write_table
 
 Jobs = dict[str, Callable[..., DataFrame]]
 
+SCHEDULED_RUNS = (daily_refresh, retrain_and_promote, weekly_surveillance_run, roll_study_year)
 JOB_PACKAGES = ("ingest", "panels", "analysis", "modelling", "scoring", "experiments", "ledger", "streaming")
 WRITERS = {"parquet": write_table, "csv": write_csv, "json": write_json}
 
@@ -43,7 +45,7 @@ def jobs_of(package: str) -> Jobs:
 
 def jobs() -> Jobs:
     """The scheduled runs and the jobs of every package, by name."""
-    scheduled = {job.__name__: job for job in (daily_refresh, retrain_and_promote, weekly_surveillance_run)}
+    scheduled = {job.__name__: job for job in SCHEDULED_RUNS}
     return scheduled | {name: job for package in JOB_PACKAGES for name, job in jobs_of(package).items()}
 
 

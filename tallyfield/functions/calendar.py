@@ -1,5 +1,9 @@
 """Epidemiological periods, and calendar months that ignore the session's time zone."""
 
+from dataclasses import dataclass
+from typing import Self
+
+# The feed begins in the first year. The last is where a study ends unless its caller says otherwise.
 FIRST_YEAR = 2016
 LAST_YEAR = 2022
 STUDY_YEARS = range(FIRST_YEAR, LAST_YEAR + 1)
@@ -11,9 +15,45 @@ PANDEMIC_YEARS = (2020, 2022)
 REFORM_YEAR = 2022
 
 
-def in_study(year: str) -> str:
+@dataclass(frozen=True)
+class Study:
+    """The last year that the panels cover, and the years on which models are validated and tested."""
+
+    last_year: int = LAST_YEAR
+    validation_year: int = LAST_YEAR - 1
+    test_year: int = LAST_YEAR
+
+    def __post_init__(self) -> None:
+        if not FIRST_YEAR < self.validation_year < self.test_year <= self.last_year:
+            raise ValueError(f"a study needs a training, a validation and a test year in that order, unlike {self}")
+
+    @classmethod
+    def ending(cls, last_year: int, validation_year: int | None = None, test_year: int | None = None) -> Self:
+        """A study that by default tests on its last year and validates on the year before the test."""
+        test_year = test_year or last_year
+        return cls(last_year, validation_year or test_year - 1, test_year)
+
+    def split_of(self, year: str) -> str:
+        """'train' for all years before the 'validation' year, 'test' for the test year, and else null."""
+        return (
+            f"CASE WHEN {year} < {self.validation_year} THEN 'train' WHEN {year} = {self.validation_year} "
+            f"THEN 'validation' WHEN {year} = {self.test_year} THEN 'test' END"
+        )
+
+
+def years_up_to(last_year: int) -> range:
+    """The years of a study."""
+    return range(FIRST_YEAR, last_year + 1)
+
+
+def weeks_up_to(last_year: int) -> int:
+    """How many weeks a unit has in a study."""
+    return WEEKS_PER_YEAR * len(years_up_to(last_year))
+
+
+def in_study(year: str, last_year: int = LAST_YEAR) -> str:
     """Whether a year lies in the span that the panels cover."""
-    return f"({year} BETWEEN {FIRST_YEAR} AND {LAST_YEAR})"
+    return f"({year} BETWEEN {FIRST_YEAR} AND {last_year})"
 
 
 def half_of(week: str) -> str:

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfield.functions.calendar import Study
 from tallyfield.functions.expressions import computed_once, double
 from tallyfield.ingest.census import POVERTY_COLUMNS
 from tallyfield.ml.pca import Components, fit_components
@@ -15,7 +16,6 @@ from tallyfield.panels.lake import open_layers
 from tallyfield.session import materialize, scratch_folder
 from tallyfield.sources.parquet import write_table
 
-VALIDATION_YEAR, TEST_YEAR = 2021, 2022
 TRAIN, VALIDATION, TEST = "split = 'train'", "split = 'validation'", "split = 'test'"
 KNOWN = "split IN ('train', 'validation')"
 
@@ -36,22 +36,19 @@ GAPPY_FEATURES = ("pct_rural", "omission", "pct_subsidised", *POVERTY_COLUMNS)
 
 POVERTY_VARIANCE_KEPT = 0.85
 
+EXPOSURE = {"exposure": "population / 2", "log_exposure": "ln(greatest(population / 2, 1))"}
 
-def model_rows(panel: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+
+def model_rows(panel: DataFrame, extra: Sequence[str] = (), study: Study = Study()) -> DataFrame:
     """The populated rows of the half-year panel with exposure, rate per 1,000 and a split by time.
 
     The exposure is half the population. Features are doubles and keep their gaps. ``extra`` columns are carried.
     """
-    split = (
-        f"CASE WHEN year < {VALIDATION_YEAR} THEN 'train' WHEN year = {VALIDATION_YEAR} THEN 'validation' "
-        f"WHEN year = {TEST_YEAR} THEN 'test' END"
-    )
     return panel.where("population > 0 AND cases >= 0").selectExpr(
         *"unit parent unit_name parent_name year half".split(),
-        f"{split} AS split",
+        f"{study.split_of('year')} AS split",
         "cases",
-        "population / 2 AS exposure",
-        "ln(greatest(population / 2, 1)) AS log_exposure",
+        *(f"{value} AS {name}" for name, value in EXPOSURE.items()),
         "1000D * cases / (population / 2) AS rate",
         *(f"double({name}) AS {name}" for name in RAW_FEATURES),
         *extra,
@@ -62,13 +59,15 @@ def derive_model_rows(
     spark: SparkSession, source: str, covariates: Sequence[str] = COVARIATES, extra: Sequence[str] = ()
 ) -> DataFrame:
     """The :func:`model_rows` of a lake or a folder of raw sources, stored so that each fit reads only its columns."""
-    rows = model_rows(open_layers(spark, source).panel("cases", *covariates), extra)
+    layers = open_layers(spark, source)
+    rows = model_rows(layers.panel("cases", *covariates), extra, layers.study)
     return write_table(rows, scratch_folder(spark, "model-rows"))
 
 
 def derive_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """Like :func:`derive_model_rows` without the features, so only the feed and the census are read."""
-    rows = model_rows(open_layers(spark, source).panel("cases", "population"))
+    layers = open_layers(spark, source)
+    rows = model_rows(layers.panel("cases", "population"), study=layers.study)
     return materialize(rows.selectExpr(*OUTCOME_COLUMNS))
 
 

@@ -4,7 +4,8 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfield.ingest.birth_files import parse_records
+from tallyfield.functions.calendar import Study
+from tallyfield.ingest.birth_files import describe_files, parse_records
 from tallyfield.ingest.births import birth_indicators, read_birth_lines
 from tallyfield.ingest.catalog import area_catalog
 from tallyfield.ingest.census import population_counts, poverty_indices
@@ -25,9 +26,10 @@ EVERYTHING = ("cases", "deaths", "births", *COVARIATES)
 class DerivedLayers:
     """Lazy bronze tables and panels. Only the raw tables behind what is asked for are opened."""
 
-    def __init__(self, spark: SparkSession, source: str):
+    def __init__(self, spark: SparkSession, source: str, study: Study = Study()):
         self.spark = spark
         self.source = source
+        self.study = study
 
     def _raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source, name)
@@ -50,7 +52,8 @@ class DerivedLayers:
 
     @cached_property
     def births(self) -> DataFrame:
-        return birth_indicators(parse_records(read_birth_lines(self.spark, self.source)))
+        lines = read_birth_lines(self.spark, self.source)
+        return birth_indicators(parse_records(lines, describe_files(lines, self.study.last_year)))
 
     @cached_property
     def poverty(self) -> DataFrame:
@@ -74,10 +77,10 @@ class DerivedLayers:
 
     @cached_property
     def weeks(self) -> DataFrame:
-        return reported_weeks(self.cases, self.catalog)
+        return reported_weeks(self.cases, self.catalog, self.study.last_year)
 
     def panel(self, *inputs: str) -> DataFrame:
         """The half-year panel from the named inputs; the columns of the others are empty."""
         catalog = self.catalog
         tables = concurrently(self.spark, [partial(getattr, self, name) for name in inputs])
-        return half_year_panel(PanelInputs(catalog, **dict(zip(inputs, tables))))
+        return half_year_panel(PanelInputs(catalog, **dict(zip(inputs, tables))), self.study.last_year)

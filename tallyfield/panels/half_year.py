@@ -5,10 +5,11 @@ whatever the skew of the facts, and the periods are generated last, so the wide
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame
 
-from tallyfield.functions.calendar import FIRST_YEAR, LAST_YEAR, STUDY_YEARS, in_study, regime_flags
+from tallyfield.functions.calendar import FIRST_YEAR, LAST_YEAR, in_study, regime_flags, years_up_to
 from tallyfield.functions.expressions import named
 from tallyfield.functions.numbers import rate, total
 from tallyfield.ingest.births import BIRTH_INDICATORS, BIRTHS_SCHEMA
@@ -17,8 +18,6 @@ from tallyfield.session import spread
 from tallyfield.sources.documents import records, write_manifest
 from tallyfield.sources.parquet import write_table
 
-PERIODS_PER_UNIT = 2 * len(STUDY_YEARS)
-
 IDENTITY_COLUMNS = ("unit", "parent", "unit_name", "parent_name", "unit_type", "longitude", "latitude")
 
 # What the panel takes from each table with one row per unit, and the type it has when the table is absent.
@@ -96,7 +95,7 @@ class PanelInputs:
     capacity: DataFrame | None = None
 
 
-def half_year_panel(inputs: PanelInputs) -> DataFrame:
+def half_year_panel(inputs: PanelInputs, last_year: int = LAST_YEAR) -> DataFrame:
     """One row per catalogue unit, study year and half.
 
     A period without any readable count has 0 ``cases`` and is ``silent``; a reported zero is not. Births,
@@ -106,15 +105,15 @@ def half_year_panel(inputs: PanelInputs) -> DataFrame:
     for name, columns in _COVARIATES.items():
         units = _attach(units, getattr(inputs, name), columns)
     for event, reports in (("cases", inputs.cases), ("deaths", inputs.deaths)):
-        totals = None if reports is None else _totals_by_period(reports, event)
+        totals = None if reports is None else _totals_by_period(reports, event, last_year)
         units = _attach(units, totals, {f"{event}_by_period": "ARRAY<BIGINT>"})
-    births = None if inputs.births is None else births_by_year(inputs.births)
+    births = None if inputs.births is None else births_by_year(inputs.births, last_year)
     units = _attach(units, births, {"births_by_year": f"MAP<INT, STRUCT<{BIRTHS_SCHEMA}>>"})
 
     yearly = [f"{_reported_in_year(event)} AS yearly_{event}" for event in ("cases", "deaths")]
     periods = (
         spread(units.fillna(0, PROVIDER_COLUMNS), "unit")
-        .selectExpr("*", f"explode(sequence({FIRST_YEAR}, {LAST_YEAR})) AS year")
+        .selectExpr("*", f"explode(sequence({FIRST_YEAR}, {last_year})) AS year")
         .selectExpr("*", "births_by_year[year] AS born", *yearly)
         .selectExpr("*", "explode(array(1, 2)) AS half")
     )
@@ -127,15 +126,16 @@ def _attach(units: DataFrame, table: DataFrame | None, columns: dict[str, str])
     return units.join(table.selectExpr("unit", *columns), "unit", "left")
 
 
-def _totals_by_period(reports: DataFrame, event: str) -> DataFrame:
-    sums = (f"sum(IF(year = {year} AND half = {half}, cases, NULL))" for year in STUDY_YEARS for half in (1, 2))
+def _totals_by_period(reports: DataFrame, event: str, last_year: int) -> DataFrame:
+    periods = product(years_up_to(last_year), (1, 2))
+    sums = (f"sum(IF(year = {year} AND half = {half}, cases, NULL))" for year, half in periods)
     return reports.groupBy("unit").agg(*named(**{f"{event}_by_period": f"array({', '.join(sums)})"}))
 
 
-def births_by_year(births: DataFrame) -> DataFrame:
+def births_by_year(births: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
     """Each unit's births as a map from study year to that year's row."""
     entries = "map_from_entries(collect_list(struct(year, struct(*))))"
-    return births.where(in_study("year")).groupBy("unit").agg(*named(births_by_year=entries))
+    return births.where(in_study("year", last_year)).groupBy("unit").agg(*named(births_by_year=entries))
 
 
 def store_panel(panel: DataFrame, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfield.functions.calendar import Study
 from tallyfield.ingest.births import read_stored_births
 from tallyfield.ingest.feed import read_stored_feed
 from tallyfield.panels.derived import DerivedLayers
@@ -26,6 +27,7 @@ TABLE_FOLDERS = {
 YEARLY_TABLES = {"cases": read_stored_feed, "deaths": read_stored_feed, "births": read_stored_births}
 
 CURRENT_RELEASE = "current.json"
+STUDY_FILE = "study.json"
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,16 @@ class Lake:
             return YEARLY_TABLES[table](self.spark, self.path(table))
         return self.spark.read.parquet(self.path(table))
 
+    @property
+    def study(self) -> Study:
+        """The period and split, which are the default ones unless the lake names others."""
+        path = f"{self.root}/{STUDY_FILE}"
+        return Study(**read_document(self.spark, path)) if exists(self.spark, path) else Study()
+
+    def _gold(self, table: str) -> DataFrame:
+        """A panel without the year that an unfinished extension may have written."""
+        return self.read(table).where(f"year <= {self.study.last_year}")
+
     @property
     def catalog(self) -> DataFrame:
         return self.read("catalog")
@@ -64,11 +76,11 @@ class Lake:
 
     @property
     def weeks(self) -> DataFrame:
-        return self.read("weekly").where("silent = 0").select("unit", "year", "week", "cases")
+        return self._gold("weekly").where("silent = 0").select("unit", "year", "week", "cases")
 
     def panel(self, *inputs: str) -> DataFrame:
         """The stored half-year panel. It has all inputs; Parquet skips the columns that a job does not use."""
-        return self.read("half_year")
+        return self._gold("half_year")
 
 
 def open_layers(spark: SparkSession, folder: str) -> Lake | DerivedLayers:

@@ -5,13 +5,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tallyfield.functions.calendar import LAST_YEAR, weeks_up_to, years_up_to
 from tallyfield.functions.expressions import double, literal
 from tallyfield.functions.numbers import rate
 from tallyfield.ingest.catalog import CODES_PER_PARENT
 from tallyfield.operators.profiling import union_all
-from tallyfield.panels.half_year import PANEL_COLUMNS, PERIODS_PER_UNIT
+from tallyfield.panels.half_year import PANEL_COLUMNS
 from tallyfield.panels.silver import ABROAD, UNKNOWN_PARENT
-from tallyfield.panels.weekly import WEEKS_PER_UNIT
 
 
 class Rule(NamedTuple):
@@ -43,11 +43,13 @@ def _coverage(condition: str) -> str:
     return f"coalesce({rate(f'count_if({condition})', 'count(*)', per=100)}, 0)"
 
 
-def check_layers(silver: DataFrame, half_year: DataFrame, weekly: DataFrame, n_units: int) -> DataFrame:
+def check_layers(
+    silver: DataFrame, half_year: DataFrame, weekly: DataFrame, n_units: int, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The outcome of every rule for a catalogue of ``n_units``. Failures are returned, not raised."""
     missing = [name for name in PANEL_COLUMNS if name not in half_year.columns]
     panel_rules = [
-        Rule("half_year_rows", "count(*)", "=", PERIODS_PER_UNIT * n_units, blocking=True),
+        Rule("half_year_rows", "count(*)", "=", 2 * len(years_up_to(last_year)) * n_units, blocking=True),
         Rule("missing_columns", str(len(missing)), "=", 0, blocking=True),
         Rule("poverty_coverage", _coverage("poverty_total IS NOT NULL"), ">=", 99, blocking=True),
         Rule("population_coverage", _coverage("population IS NOT NULL"), ">=", 99, blocking=True),
@@ -67,7 +69,7 @@ def check_layers(silver: DataFrame, half_year: DataFrame, weekly: DataFrame, n_u
     return union_all(
         [
             check_rules(completed, panel_rules),
-            check_rules(weekly, [Rule("weekly_rows", "count(*)", "=", WEEKS_PER_UNIT * n_units)]),
+            check_rules(weekly, [Rule("weekly_rows", "count(*)", "=", weeks_up_to(last_year) * n_units)]),
             check_rules(silver, silver_rules),
         ]
     )

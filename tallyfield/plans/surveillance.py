@@ -16,7 +16,8 @@ from tallyfield.sources.documents import exists, read_document, write_document
 from tallyfield.sources.parquet import write_table
 from tallyfield.sources.tables import empty_frame
 
-FIRST_LOGGED_WEEK = week_number(2021, 1)
+FIRST_LOGGED_YEAR = 2021
+FIRST_LOGGED_WEEK = week_number(FIRST_LOGGED_YEAR, 1)
 MOST_SEVERE = 10
 
 _ALERT = "unit BIGINT, parent BIGINT, cases BIGINT, baseline DOUBLE, severity DOUBLE, year INT, week INT"
@@ -40,9 +41,12 @@ def log_new_weeks(spark: SparkSession, model: str, panel: str, log: str, year: i
     the year before them are read. A week counts as logged once the log's progress note has moved past it, which
     is the last step, so a repeated or restarted run doubles nothing and leaves logged weeks as they are.
     """
-    new = range(_next_week(spark, log), week_number(year, week) + 1)
+    weeks = spark.read.parquet(panel)
+    # A year that the panel lacks would be logged, for good, as one without cases.
+    last_year = LAST_YEAR if weeks.where(f"year = {year}").isEmpty() else year
+    new = range(_next_week(spark, log), week_number(year, week, last_year) + 1)
     if new:
-        scored = OutbreakModel.load(spark, model).baselines(spark.read.parquet(panel), new, horizons=())
+        scored = OutbreakModel.load(spark, model).baselines(weeks, new, horizons=())
         severity = named(baseline="expected", severity="(cases - expected) / sqrt(expected)")
         alerts = materialize(scored.where("alert").select("unit", "parent", "cases", *severity, "year", "week"))
         most_severe = top_per_key(alerts, ["year", "week"], MOST_SEVERE, "severity DESC, unit")
@@ -83,9 +87,10 @@ def weekly_surveillance_run(
     model, log = f"{target}/model", f"{target}/log"
     panel = layers.path("weekly") if isinstance(layers, Lake) else f"{target}/weekly_panel"
     if not isinstance(layers, Lake):
-        write_table(weekly_panel(layers.cases, layers.catalog), panel)
+        write_table(weekly_panel(layers.cases, layers.catalog, last_year=max(year, LAST_YEAR)), panel)
     if not OutbreakModel.is_saved(spark, model):
-        fit_outbreak_model(layers.panel("population", "capacity"), spark.read.parquet(panel)).save(model)
+        half_years = layers.panel("population", "capacity")
+        fit_outbreak_model(half_years, spark.read.parquet(panel), layers.study.last_year).save(model)
     for last_week in last_weeks:
         log_new_weeks(spark, model, panel, log, year, last_week)
     return regional_summary(spark, model, log)

@@ -66,7 +66,8 @@ def top_units_by_parent(spark: SparkSession, source: str, model: str | None = No
 def unit_history(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Give every unit's predicted rate and interval for each year."""
     rows = derive_model_rows(spark, source)
-    return yearly_history(_scorer(rows, model).score(unit_years(rows)), open_layers(spark, source).catalog)
+    scores, layers = _scorer(rows, model).score(unit_years(rows)), open_layers(spark, source)
+    return yearly_history(scores, layers.catalog, layers.study.last_year)
 
 
 def search_scored_units(

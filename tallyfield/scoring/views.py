@@ -34,9 +34,9 @@ def leading_regions(scores: DataFrame, k: int = 200) -> DataFrame:
     )
 
 
-def yearly_history(scores: DataFrame, catalog: DataFrame) -> DataFrame:
+def yearly_history(scores: DataFrame, catalog: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
     """Every catalogue unit in every study year with its rate and interval, marking years that cannot be scored."""
-    years = catalog.selectExpr("unit", f"explode(sequence({FIRST_YEAR}, {LAST_YEAR})) AS year")
+    years = catalog.selectExpr("unit", f"explode(sequence({FIRST_YEAR}, {last_year})) AS year")
     to_rate = "IF(predicted = 0, 1, rate / predicted)"
     joined = years.join(scores, ["unit", "year"], "left").selectExpr("*", "predicted IS NOT NULL AS available")
     return joined.select(
