@@ -3,16 +3,19 @@
 Without a ``target`` what they store goes to a fresh shared folder. The two birth models need the raw files.
 """
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfield.functions.expressions import named
 from tallyfield.ingest.queries import birth_records
+from tallyfield.ml.trees import TreeSettings
 from tallyfield.modelling.birth_exposure import BIRTH_COLUMNS, model_per_birth
 from tallyfield.modelling.birth_models import caesarean_grid_search, weight_forest
 from tallyfield.modelling.count_model import DEFAULT_TREES, NEGBIN, POISSON, CountModel, fit_boosted, fit_regression
 from tallyfield.modelling.drift import drift_from_baseline
+from tallyfield.modelling.drivers import drivers_by_scope, unit_contributions, write_driver_report
 from tallyfield.modelling.explanation import attribute_predictions, attribution_summary, rate_ratios
 from tallyfield.modelling.metrics import (
     calibration_by_decile,
@@ -20,6 +23,7 @@ from tallyfield.modelling.metrics import (
     excess_rates,
     historical_mean_predictions,
 )
+from tallyfield.modelling.packaging import labelled_panel, package_count_model
 from tallyfield.modelling.registry import CycleFolder
 from tallyfield.modelling.robustness import expanding_backtest, ranks_at_two_scales, register_sensitivity
 from tallyfield.modelling.selection import choose_features, lasso_frame, rate_information, rate_lasso
@@ -39,9 +43,12 @@ from tallyfield.modelling.table import (
 )
 from tallyfield.modelling.training import train_models
 from tallyfield.modelling.tuning import N_TRIALS, best_trial, search_settings, trials_frame
+from tallyfield.modelling.weekly_forecast import fit_forecast, forecast_rows
 from tallyfield.operators.distribution import medians
 from tallyfield.operators.ranking import top_rows
 from tallyfield.panels.derived import CENSUS, COVARIATES
+from tallyfield.panels.lake import Lake, open_layers
+from tallyfield.panels.weekly import weekly_panel
 from tallyfield.session import scratch_folder
 from tallyfield.sources.documents import read_document, records, today, write_document
 from tallyfield.sources.parquet import write_table
@@ -68,8 +75,8 @@ def _test_year_predictions(spark: SparkSession, source: str) -> DataFrame:
     return fit_regression(rows.where(TRAIN)).predict(rows.where(TEST))
 
 
-def _saved_trees(rows: DataFrame, target: str) -> CountModel:
-    (model,) = fit_boosted(rows, Preprocessing.fit(rows.where(TRAIN)), [DEFAULT_TREES])
+def _saved_trees(rows: DataFrame, target: str, settings: TreeSettings = DEFAULT_TREES) -> CountModel:
+    (model,) = fit_boosted(rows, Preprocessing.fit(rows.where(TRAIN)), [settings])
     model.save(rows.sparkSession, target)
     return model
 
@@ -131,6 +138,13 @@ def negbin_regression(spark: SparkSession, source: str, target: str | None = Non
     return _regression_predictions(spark, source, NEGBIN, target)
 
 
+def packaged_count_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Tune preprocessing and the negative binomial fit as one pipeline, save it, and score with the reloaded copy."""
+    layers = open_layers(spark, source)
+    rows = write_table(labelled_panel(layers.panel("cases", *COVARIATES), layers.study), scratch_folder(spark, "panel"))
+    return package_count_model(rows, target or scratch_folder(spark, "packaged"))
+
+
 def poisson_regression(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Fit and save the Poisson baseline of half-year cases, and predict every row."""
     return _regression_predictions(spark, source, POISSON, target)
@@ -154,6 +168,35 @@ def poisson_boosting(spark: SparkSession, source: str, target: str | None = None
     return model.predict(rows).selectExpr(*_PREDICTION, f"{len(model.predictor.trees)} AS n_trees")
 
 
+def best_first_trees(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    max_leaves: int = 31,
+    max_depth: int = 12,
+    min_leaf_rows: int = 20,
+) -> DataFrame:
+    """Boost without sampling or penalties, spending each tree's leaves where they gain most, and list every node."""
+    rows, target = derive_model_rows(spark, source), target or scratch_folder(spark, "best-first")
+    shape = {"max_leaves": max_leaves, "max_depth": max_depth, "min_leaf_rows": min_leaf_rows}
+    _saved_trees(rows, target, replace(DEFAULT_TREES, **shape, feature_share=1.0, l1=0.0, l2=0.0))
+    # Under the Poisson loss the hessian is the expected count, and the gradient the cases less that.
+    counts = named(cases="bigint(round(gradient + hessian))", expected="hessian")
+    nodes = CountModel.load(spark, target).predictor.nodes(spark)
+    return nodes.select(*"tree node parent_node n_rows".split(), *counts, *"feature threshold gain value".split())
+
+
+def weekly_case_forecast(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Forecast each week of the test year from the weeks before it with boosted trees, beside the trailing mean."""
+    layers = open_layers(spark, source)
+    weekly = layers.read("weekly") if isinstance(layers, Lake) else weekly_panel(layers.cases, layers.catalog)
+    rows = write_table(forecast_rows(weekly, layers.study), scratch_folder(spark, "forecast-rows"))
+    model = fit_forecast(rows)
+    model.save(spark, target or scratch_folder(spark, "forecast"))
+    forecasts = rows.where(TEST).withColumn("predicted", model.prediction())
+    return forecasts.selectExpr(*"unit year week cases predicted".split(), "mean_of_52 AS trailing_mean")
+
+
 def tune_boosting(spark: SparkSession, source: str, target: str | None = None, n_trials: int = N_TRIALS) -> DataFrame:
     """Search boosting settings for the best ranking of regions in the validation year, and save the best."""
     rows = derive_model_rows(spark, source)
@@ -172,6 +215,22 @@ def tree_attribution(spark: SparkSession, source: str, target: str | None = None
     return attributions
 
 
+def regional_risk_drivers(
+    spark: SparkSession, source: str, target: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Report which features drive the test year's predicted risk nationally, in each region and in each decile.
+
+    ``model`` is the folder of saved boosted trees; without it, the default ones are fitted and saved first.
+    """
+    rows, target = derive_model_rows(spark, source), target or scratch_folder(spark, "drivers")
+    if model is None:
+        _saved_trees(rows, model := f"{target}/model")
+    units = write_table(unit_contributions(rows.where(TEST), CountModel.load(spark, model)), f"{target}/units")
+    drivers = write_table(drivers_by_scope(units), f"{target}/drivers")
+    write_driver_report(units, drivers, f"{target}/report")
+    return drivers
+
+
 def count_metrics(spark: SparkSession, source: str) -> DataFrame:
     """Evaluate each unit's historical mean as a prediction of the validation and test years."""
     return evaluate_counts(historical_mean_predictions(derive_outcomes(spark, source)), ["split"])
