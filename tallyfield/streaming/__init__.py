@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored totals and alerts current as files arrive.
 
-None uses a watermark, because no row is ever too late. Each call works through the files that are new since
-its checkpoint and then stops, so a scheduler can run it as often as it likes.
+No row is ever lost for being late: a job either keeps all its state, or bounds it by a watermark and gives late rows a
+way of their own. Each call works through the files that are new since its checkpoint and then stops, so a scheduler can
+run it as often as it likes.
 """

@@ -1,8 +1,11 @@
 """Sustained breaches on a stream of training runs, kept current however late a run arrives.
 
-A late run can split, join or cancel any earlier breach, so no bounded state is enough. Readings are logged instead,
-in buckets by experiment. A batch opens only the buckets of its own experiments, sweeps each of them again from the
-earliest time that it affects, and upserts the breaches that changed.
+Readings that come in order, or nearly so, update each experiment's keyed state (see
+:mod:`tallyfield.streaming.breach_state`), and the breaches that change are upserted; no history is read for them.
+
+A late reading can split, join or cancel any earlier breach, so for it no bounded state is enough. All readings are
+therefore also logged, in buckets by experiment. Only an experiment with a late reading is *replayed*: its bucket is
+opened, and it is swept again from the earliest time that the reading affects.
 """
 
 from datetime import timedelta
@@ -12,24 +15,25 @@ from pyspark.sql import functions as F
 
 from tallyfield.experiments.breaches import IS_READING, find_breaches
 from tallyfield.experiments.gates import GateLimits
-from tallyfield.functions.expressions import named
+from tallyfield.functions.expressions import named, one_of
 from tallyfield.operators.joins import lookup
-from tallyfield.session import materialize
+from tallyfield.session import concurrently, materialize
 from tallyfield.sources.documents import exists, read_document, write_document
 from tallyfield.sources.keyed_table import KeyedTable
+from tallyfield.streaming.breach_state import BREACH, CONTINUED, REPLAY, WITHDRAWN, breach_changes
 from tallyfield.streaming.runner import StreamJob
 
 LOG_BUCKETS = 16
 
 _KEY = ["experiment_id", "breach_start"]
+_FOUND = [*_KEY, "breach_end", "lowest_level"]
 _SCHEMA = "experiment_id BIGINT, breach_start TIMESTAMP, fired_at TIMESTAMP, breach_end TIMESTAMP, lowest_level DOUBLE"
 # A breach that a late run withdraws stays in the table as a row with nothing but its key.
 _STANDS = "lowest_level IS NOT NULL"
 
 
-def _restart_times(readings: DataFrame, known: DataFrame) -> DataFrame:
-    """Per experiment of the new ``readings``: the earliest of them, or the start of the breach that it falls in."""
-    firsts = readings.groupBy("experiment_id").agg(*named(restart="min(end_time)"))
+def _restart_times(firsts: DataFrame, known: DataFrame) -> DataFrame:
+    """Each experiment's ``restart``, moved back to the start of the breach that it falls in."""
     reached = lookup(known, firsts, ["experiment_id"]).where("breach_end IS NULL OR breach_end >= restart")
     times = firsts.union(reached.select("experiment_id", "breach_start"))
     return materialize(times.groupBy("experiment_id").agg(*named(restart="min(restart)")))
@@ -44,46 +48,66 @@ def _replayed(log: DataFrame, restarts: DataFrame) -> DataFrame:
     return latest.withColumnRenamed("time", "end_time")
 
 
+def _replay(requests: DataFrame, history: DataFrame, known: DataFrame, limit: float) -> DataFrame:
+    """The breaches that a new sweep changes or withdraws."""
+    restarts = _restart_times(requests.selectExpr("experiment_id", "breach_start AS restart"), known)
+    old = lookup(known, restarts, ["experiment_id"]).where("breach_start >= restart").select(*_FOUND)
+    new = materialize(find_breaches(_replayed(history, restarts), limit).select(*_FOUND))
+    withdrawn = old.select(*_KEY).join(new, _KEY, "left_anti")
+    return new.subtract(old).unionByName(withdrawn, allowMissingColumns=True)
+
+
+def _resume(continued: DataFrame, known: DataFrame) -> DataFrame:
+    """Breaches that a replay left open, with what has happened to them since."""
+    earlier = known.where("breach_end IS NULL").selectExpr(*_KEY, "lowest_level AS lowest_before")
+    joined = continued.drop("breach_start").join(earlier, "experiment_id")
+    return joined.select(*_KEY, "breach_end", *named(lowest_level="least(lowest_level, lowest_before)"))
+
+
 def update_breach_alerts(
     job: StreamJob,
     limit: float = GateLimits.min_spearman,
     hold: timedelta = timedelta(minutes=30),
     n_buckets: int = LOG_BUCKETS,
+    grace: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
     """The breaches in which an experiment's best current score stayed below ``limit`` for at least ``hold``.
 
     Short and open breaches are stored too, with the time at which they would fire; an open one lasts until the
-    greatest end time seen. The log keeps the ``n_buckets`` with which it was started.
+    greatest end time seen. The log keeps the ``n_buckets`` with which it was started. ``grace`` is how far out of
+    order a reading may be without causing a replay; it never changes the result.
     """
     spark, log, state_path = job.spark, f"{job.target}/readings", f"{job.target}/state.json"
     breaches = KeyedTable(spark, f"{job.target}/table", _SCHEMA, _KEY)
     state = read_document(spark, state_path) if exists(spark, state_path) else {"n_buckets": n_buckets, "now": None}
     bucket = f"pmod(xxhash64(experiment_id), {state['n_buckets']})"
-    due = F.expr(f"breach_start + make_dt_interval(0, 0, 0, {hold.total_seconds()})")
+    due = F.expr(f"IF({_STANDS}, breach_start + make_dt_interval(0, 0, 0, {hold.total_seconds()}), NULL)")
+    runs = job.read("model_runs").select("experiment_id", "family", "status", "end_time", "test_spearman")
 
-    def revise(readings: DataFrame, buckets: list[int], number: int) -> None:
-        placed = readings.selectExpr("*", f"{bucket} AS bucket", f"{number} AS batch").hint("rebalance", "bucket")
-        writer = placed.write.option("partitionOverwriteMode", "dynamic")
+    def log_readings(batch: DataFrame, number: int) -> None:
+        placed = batch.where(IS_READING).selectExpr(*runs.columns, f"{bucket} AS bucket", f"{number} AS batch")
+        writer = placed.hint("rebalance", "bucket").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(log, mode="overwrite", partitionBy=["bucket", "batch"], compression="zstd")
-        reader = spark.read.schema(readings.schema).option("recursiveFileLookup", True)
-        history = reader.parquet(*(f"{log}/bucket={touched}" for touched in buckets))
-
-        known = breaches.read(before=number).where(_STANDS)
-        restarts = _restart_times(readings, known)
-        old = lookup(known, restarts, ["experiment_id"]).where("breach_start >= restart").select(*known.columns)
-        new = materialize(find_breaches(_replayed(history, restarts), limit).withColumn("fired_at", due))
-        withdrawn = old.select(*_KEY).join(new, _KEY, "left_anti")
-        changed = new.select(*known.columns).subtract(old)
-        breaches.upsert(changed.unionByName(withdrawn, allowMissingColumns=True), number)
 
     def store(batch: DataFrame, number: int) -> None:
-        touched = f"collect_set(IF({IS_READING}, {bucket}, NULL))"
-        now, buckets = batch.selectExpr("max(unix_micros(end_time))", touched).first()
+        batch = materialize(batch)
+        replayed = f"collect_set(IF(change = '{REPLAY}', {bucket}, NULL))"
+        summary = batch.selectExpr("max(unix_micros(end_time))", "collect_set(change)", replayed)
+        (now, kinds, buckets), _ = concurrently(spark, [summary.first, lambda: log_readings(batch, number)])
         state["now"] = max({state["now"], now} - {None}, default=None)
         write_document(spark, state_path, state)
-        if buckets:
-            revise(batch.where(IS_READING), buckets, number)
 
-    job.catch_up(job.read("model_runs").select("experiment_id", "family", "status", "end_time", "test_spearman"), store)
+        changes = batch.where(one_of("change", [BREACH, WITHDRAWN])).select(*_FOUND)
+        known = breaches.read(before=number).where(_STANDS) if {CONTINUED, REPLAY} & set(kinds) else None
+        if CONTINUED in kinds:
+            changes = changes.union(_resume(batch.where(f"change = '{CONTINUED}'"), known))
+        if REPLAY in kinds:
+            reader = spark.read.schema(runs.schema).option("recursiveFileLookup", True)
+            history = reader.parquet(*(f"{log}/bucket={touched}" for touched in buckets))
+            changes = changes.union(_replay(batch.where(f"change = '{REPLAY}'"), history, known, limit))
+        if kinds:
+            breaches.upsert(changes.withColumn("fired_at", due), number)
+
+    job.catch_up(runs.unionByName(breach_changes(runs, limit, grace), allowMissingColumns=True), store)
     lasts_until = F.coalesce("breach_end", F.timestamp_micros(F.lit(state["now"]).cast("long")))
     return breaches.read().where(F.col("fired_at") <= lasts_until)

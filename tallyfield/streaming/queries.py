@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfield.session import scratch_folder
 from tallyfield.streaming.alerts import update_failure_alerts, update_stale_experiments
 from tallyfield.streaming.breaches import update_breach_alerts
+from tallyfield.streaming.closing_windows import ClosingAlerts
 from tallyfield.streaming.runner import StreamJob
 from tallyfield.streaming.totals import update_case_totals, update_event_counts
 
@@ -31,6 +32,21 @@ def stream_failure_alerts(spark: SparkSession, source: str, target: str | None =
     return update_failure_alerts(_job(spark, source, target))
 
 
+def stream_late_corrections(
+    spark: SparkSession, source: str, target: str | None = None, ended: bool = False
+) -> DataFrame:
+    """Publish each failure window once when it closes, in bounded memory, and book later failures as corrections.
+
+    If the stream has ``ended``, the windows that are still open are closed too.
+    """
+    alerts = ClosingAlerts(_job(spark, source, target))
+    if ended:
+        alerts.close_all()
+    else:
+        alerts.catch_up()
+    return alerts.totals()
+
+
 def stream_stale_experiments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Flag experiments that have had no successful run for 14 or 21 days."""
     return update_stale_experiments(_job(spark, source, target))

@@ -1,14 +1,22 @@
 """File streams in, keyed tables out."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tallyfield.sources.keyed_table import KeyedTable
 from tallyfield.sources.tables import SCHEMAS
 
 
+def interval(span: timedelta) -> str:
+    """A span of time as windows and watermarks take it."""
+    return f"{span // timedelta(milliseconds=1)} milliseconds"
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Reads Parquet files as they land in ``inbox`` and keeps its checkpoint and tables in ``target``."""
@@ -23,10 +31,25 @@ class StreamJob:
         reader = self.spark.readStream.schema(SCHEMAS[table])
         return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True).parquet(self.inbox)
 
-    def catch_up(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
-        """Hand every waiting batch to ``store``, which must be harmless to repeat, and then stop."""
-        writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.target}/checkpoint")
-        writer.foreachBatch(store).trigger(availableNow=True).start().awaitTermination()
+    def catch_up(
+        self,
+        stream: DataFrame,
+        store: Callable[[DataFrame, int], None],
+        mode: str = "update",
+        settings: Mapping[str, str] | None = None,
+    ) -> list[StreamingQueryProgress]:
+        """Hand every waiting batch to ``store``, which must be harmless to repeat, and return Spark's account of them.
+
+        A query copies the session's settings as it starts, so the given ``settings`` hold for this one alone.
+        """
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.target}/checkpoint")
+        with ExitStack() as restoring:
+            for name, value in (settings or {}).items():
+                restoring.callback(self.spark.conf.set, name, self.spark.conf.get(name))
+                self.spark.conf.set(name, value)
+            query = writer.foreachBatch(store).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query.recentProgress
 
     def keep_current(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Upsert the rows that each waiting batch changes in a streaming aggregate, and return the stored table."""

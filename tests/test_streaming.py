@@ -103,4 +103,6 @@ def test_a_batch_opens_only_its_own_bucket_and_stores_only_what_changed(spark, d
         file.write_bytes(b"garbled")
     alerts(2, (0, 0.1), (35, 0.9), (50, 0.2))
     assert alerts(2, (90, 0.9)) == [(1, at(minutes=40)), (2, at(minutes=35)), (2, at(minutes=90))]
-    assert spark.read.parquet(f"{tmp_path}/state/table/version=2").count() == 1
+    assert spark.read.parquet(str(max(tmp_path.glob("state/table/version=*")))).count() == 1
+    assert alerts(2, (33, 0.9)) == [(1, at(minutes=40)), (2, at(minutes=33)), (2, at(minutes=90))]
+    assert spark.read.parquet(str(max(tmp_path.glob("state/table/version=*")))).count() == 1
