@@ -9,12 +9,12 @@ from tallyfield.functions.expressions import literal
 
 # Unicode's white space, as a class for regular expressions and as the characters themselves.
 SPACE = r"\p{IsWhite_Space}"
-_SPACES = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+SPACES = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def trimmed(text: str) -> str:
     """``text`` without outer Unicode white space; ``trim`` would leave tabs and no-break spaces."""
-    return f"btrim({text}, {literal(_SPACES)})"
+    return f"btrim({text}, {literal(SPACES)})"
 
 
 def zero_pad(code: str, width: int) -> str:

@@ -2,11 +2,17 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tallyfield.functions.calendar import FIRST_YEAR
-from tallyfield.ingest.feed import FEED_SOURCES
-from tallyfield.sources.paged import Condition, PagedSource, PageFetcher, SortKey
+from tallyfield.functions.expressions import named
+from tallyfield.functions.numbers import total
+from tallyfield.ingest.feed import FEED_SOURCES, SEVERE_CASE
+from tallyfield.sources.paged import PAGE_ROWS, Condition, PagedSource, PageFetcher, SortKey
+from tallyfield.sources.paged_scan import scan_paged
 from tallyfield.sources.tables import SCHEMAS
 
+FEED_NUMBERS = ("cod_eve", "ano", "semana", "cod_dpto_o", "cod_mun_o", "conteo")
 FEED_ORDER = (SortKey("ano"), SortKey("semana"), SortKey("cod_dpto_o"), SortKey("cod_mun_o"))
 ENROLMENT_ORDER = (SortKey("ano"), SortKey("coddepto"), SortKey("codmunicipio"), SortKey("idregimen", numeric=False))
 
@@ -26,3 +32,17 @@ def open_data_sources(fetchers: Mapping[str, PageFetcher]) -> list[PagedSource]:
         PagedSource(name, SCHEMAS[table], fetchers[name], where, order)
         for name, (table, where, order) in REQUESTS.items()
     ]
+
+
+def scan_feed(spark: SparkSession, fetch: PageFetcher, page_rows: int = PAGE_ROWS) -> DataFrame:
+    """The weekly feed at its source, with codes and counts as numbers. Filters on those are applied there."""
+    source = PagedSource("case_reports", SCHEMAS["case_reports"], fetch, order=FEED_ORDER)
+    return scan_paged(spark, source, FEED_NUMBERS, page_rows)
+
+
+def source_case_totals(feed: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
+    """The severe cases per year and parent that a :func:`scan_feed` holds now, against which to check a stored copy."""
+    reports = feed.where(f"cod_eve = {SEVERE_CASE} AND ano >= {first_year}")
+    return reports.groupBy(*named(year="ano", parent="cod_dpto_o")).agg(
+        *named(n_reports="count(*)", cases=total("conteo"), last_week="max(semana)")
+    )
