@@ -1,4 +1,9 @@
-"""Ledger jobs on a source folder. Without a ``target`` what they store goes to a fresh shared folder."""
+"""Ledger jobs on a source folder or a stored ledger.
+
+Without a ``target`` what they store goes to a fresh shared folder.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,18 +23,27 @@ from tallyfield.ledger.collapse_models import (
 from tallyfield.ledger.dataset import POOL_FEATURES, labelled_pools, split_pools, with_class_ratio
 from tallyfield.ledger.first_day import first_day, holdings, pool_cutoffs
 from tallyfield.ledger.stratum_model import stratum_predictions, stratum_scores
-from tallyfield.ledger.tables import LOG_POSITION, Ledger, merge_payloads, pool_overview
+from tallyfield.ledger.tables import (
+    LOG_POSITION,
+    Ledger,
+    block_ranges,
+    ledger_store,
+    merge_payloads,
+    pool_overview,
+    read_ledger_table,
+)
+from tallyfield.ledger.value_history import ValueHistory
 from tallyfield.ml.classification_metrics import ROC_AREA, roc_curve
 from tallyfield.operators.association import linear_correlations
 from tallyfield.operators.distribution import histogram, stack
 from tallyfield.operators.sampling import distinct_sample
 from tallyfield.session import materialize, scratch_folder
 from tallyfield.sources.documents import records, write_document
-from tallyfield.sources.tables import read_table
+from tallyfield.sources.parquet import write_table
 
 
 def _tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, source, name) for name in names]
+    return [read_ledger_table(spark, source, name) for name in names]
 
 
 def _dataset(spark: SparkSession, source: str) -> DataFrame:
@@ -43,6 +57,14 @@ def consolidate_ledger_batches(
     return pool_overview(merge_payloads(spark, source, target or scratch_folder(spark, "ledger"), multi_line))
 
 
+def compact_ledger_loads(spark: SparkSession, source: str) -> DataFrame:
+    """Merge the loads of a stored ledger into one segment per table and range of blocks, and describe the ranges."""
+    if not (store := ledger_store(spark, source)).is_started:
+        raise FileNotFoundError(f"{source} holds no stored ledger")
+    store.compact()
+    return block_ranges(store)
+
+
 def ledger_profile(
     spark: SparkSession, source: str, target: str | None = None, multi_line: bool | None = None
 ) -> DataFrame:
@@ -69,12 +91,12 @@ def ledger_value_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def approximate_transfer_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile each token with approximate distinct counts and value quantiles, where exact ones are too slow."""
-    return quality.token_sketches(read_table(spark, source, "transfers"))
+    return quality.token_sketches(read_ledger_table(spark, source, "transfers"))
 
 
 def monthly_event_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count pool events per month, dating them from their block numbers."""
-    return activity.events_per_month(read_table(spark, source, "pool_events"))
+    return activity.events_per_month(read_ledger_table(spark, source, "pool_events"))
 
 
 def monthly_ledger_activity(spark: SparkSession, source: str) -> DataFrame:
@@ -84,17 +106,41 @@ def monthly_ledger_activity(spark: SparkSession, source: str) -> DataFrame:
 
 def top_senders(spark: SparkSession, source: str) -> DataFrame:
     """List the ten addresses that sent the greatest total value."""
-    return activity.largest_senders(read_table(spark, source, "transfers"))
+    return activity.largest_senders(read_ledger_table(spark, source, "transfers"))
 
 
 def transfer_sample(spark: SparkSession, source: str, size: int = 50_000) -> DataFrame:
     """Draw a repeatable uniform sample of distinct transfers for quick exploration."""
-    return distinct_sample(read_table(spark, source, "transfers"), LOG_POSITION, size)
+    return distinct_sample(read_ledger_table(spark, source, "transfers"), LOG_POSITION, size)
 
 
 def monthly_transfer_drift(spark: SparkSession, source: str) -> DataFrame:
     """Watch the distribution of transfer values for drift from each month to the next."""
-    return activity.value_drift_by_month(read_table(spark, source, "transfers"))
+    return activity.value_drift_by_month(read_ledger_table(spark, source, "transfers"))
+
+
+def _value_history(spark: SparkSession, source: str, target: str, months: Sequence[str] | None) -> ValueHistory:
+    history = ValueHistory(spark, f"{target}/summaries")
+    history.add(read_ledger_table(spark, source, "transfers"), months)
+    return history
+
+
+def drift_from_summaries(
+    spark: SparkSession, source: str, target: str | None = None, months: Sequence[str] | None = None
+) -> DataFrame:
+    """Check each month's transfer values for drift against all earlier months, from stored summaries alone.
+
+    Only the given ``months`` ('YYYY-MM'; by default all) are read and summarised; ``target`` keeps the others.
+    """
+    target = target or scratch_folder(spark, "value-history")
+    return write_table(_value_history(spark, source, target, months).drift(), f"{target}/report")
+
+
+def transfer_history_profile(
+    spark: SparkSession, source: str, target: str | None = None, months: Sequence[str] | None = None
+) -> DataFrame:
+    """Describe all transfer values up to the end of each month by merging the stored monthly summaries."""
+    return _value_history(spark, source, target or scratch_folder(spark, "value-history"), months).profile()
 
 
 def lifecycle_by_stratum(spark: SparkSession, source: str) -> DataFrame:
@@ -183,7 +229,7 @@ def compare_collapse_classifiers(spark: SparkSession, source: str, target: str |
 
 def stratum_logistic_baseline(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Predict a pool's activity class by logistic regression and write the scores on the last five months."""
-    predictions = materialize(stratum_predictions(_dataset(spark, source), read_table(spark, source, "pools")))
+    predictions = materialize(stratum_predictions(_dataset(spark, source), read_ledger_table(spark, source, "pools")))
     folder = target or scratch_folder(spark, "stratum")
     write_document(spark, f"{folder}/metrics.json", records(stratum_scores(predictions)))
     return predictions

@@ -1,21 +1,21 @@
 """The four ledger tables, and how overlapping monthly payloads are merged into them."""
 
+from collections import Counter
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyfield.functions.expressions import literal, named
 from tallyfield.functions.numbers import finite
 from tallyfield.operators.joins import lookup
 from tallyfield.operators.ranking import first_per_key
-from tallyfield.session import concurrently, scratch_folder
-from tallyfield.sources.documents import escape_glob, matching_paths, write_document
+from tallyfield.session import scratch_folder
+from tallyfield.sources.documents import escape_glob
 from tallyfield.sources.json_files import read_json
 from tallyfield.sources.parquet import write_table
-from tallyfield.sources.tables import SCHEMAS, read_table
+from tallyfield.sources.segments import RANGE_WIDTH, SegmentStore, TableLayout
+from tallyfield.sources.tables import SCHEMAS, read_table, small_frame
 
 # The coin on one side of every pool, the address that issues and destroys tokens, and one that only swallows them.
 BASE_COIN = "0xba5eba5eba5eba5eba5eba5eba5eba5eba5eba5e"
@@ -41,7 +41,12 @@ ROW_KEYS = {
     "transfers": LOG_POSITION,
 }
 
-_COMMITTED, _PAYLOAD_LIST = "committed.json", "payloads.parquet"
+LOGS = ("pool_events", "transfers")
+
+# A table with more loads than this is compacted, which bounds the folders that a read opens.
+MAX_LOADS = 8
+
+_FILES = TableLayout("path STRING, length BIGINT, modificationTime TIMESTAMP", ("path", "length", "modificationTime"))
 
 
 class Ledger(NamedTuple):
@@ -55,18 +60,21 @@ class Ledger(NamedTuple):
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> "Ledger":
         """The tables of a source folder, or of a folder that :func:`merge_payloads` wrote."""
-        if not (loads := _committed_loads(spark, source)):
-            return cls(*(read_table(spark, source, name) for name in cls._fields))
-        pools, *others = (_read_loads(spark, loads, name) for name in cls._fields)
-        return cls(kept_pools(pools), *others)
+        return cls(*(read_ledger_table(spark, source, name) for name in cls._fields))
 
 
-def _committed_loads(spark: SparkSession, folder: str) -> list[str]:
-    return [path.rpartition("/")[0] for path in matching_paths(spark, f"{folder}/loads/*/{_COMMITTED}")]
+def ledger_store(spark: SparkSession, folder: str, range_width: int = RANGE_WIDTH) -> SegmentStore:
+    """The stored ledger: its four tables, the logs in ranges of blocks, and the list of loaded payload files."""
+    layouts = {name: TableLayout(SCHEMAS[name], keys) for name, keys in ROW_KEYS.items()}
+    logs = {name: layouts[name]._replace(position="block_number") for name in LOGS}
+    return SegmentStore(spark, folder, layouts | logs | {"payloads": _FILES}, range_width)
 
 
-def _read_loads(spark: SparkSession, loads: Sequence[str], table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(*(f"{load}/{table}.parquet" for load in loads))
+def read_ledger_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """One table of a source folder or of a :func:`ledger_store`."""
+    if not (store := ledger_store(spark, source)).is_started:
+        return read_table(spark, source, name)
+    return kept_pools(store.read(name)) if name == "pools" else store.read(name)
 
 
 def kept_pools(pools: DataFrame) -> DataFrame:
@@ -86,47 +94,50 @@ def with_token_creation(pools: DataFrame, tokens: DataFrame) -> DataFrame:
     return lookup(pools.select("*", *token), creations, ["lower_address"], "left").drop("lower_address")
 
 
-def _unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` that are not stored yet. Of a log, only the blocks that they span are read."""
-    if keys == LOG_POSITION:
-        low, high = rows.selectExpr("min(block_number)", "max(block_number)").first()
-        stored = stored.where(F.col("block_number").between(F.lit(low), F.lit(high)))
-    return rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
-
-
 def merge_payloads(spark: SparkSession, payloads: str, target: str, multi_line: bool = False) -> Ledger:
-    """Add a folder of nested JSON payloads to the four tables stored at ``target``, without repeats.
+    """Add a folder of nested JSON payloads to the :func:`ledger_store` at ``target``, without repeats.
 
-    Each load is a folder of its own with just the rows that earlier loads lack, and counts once its last step has
-    committed it. Payload files that were loaded before are not opened, and new ones are parsed once. Events and
-    transfers of unknown pools stay. A payload that is delivered or loaded again changes nothing.
+    A load holds just the rows that the store lacks, and all its tables are committed together. Payload files that
+    were loaded before are not opened, and new ones are parsed once. Events and transfers of unknown pools stay. A
+    payload that is delivered or loaded again changes nothing.
     """
-    loads = _committed_loads(spark, target)
-    load = f"{target}/loads/{len(loads):06d}"
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(payloads)
-    files = listing.select("path", "length", "modificationTime")
-    if loads:
-        files = files.subtract(spark.read.parquet(*(f"{earlier}/{_PAYLOAD_LIST}" for earlier in loads)))
+    store = ledger_store(spark, target)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(payloads).select(*_FILES.keys)
+    if store.is_started:
+        files = files.subtract(store.read("payloads"))
         if files.isEmpty():
             return Ledger.read(spark, target)
 
-    paths = [escape_glob(row.path) for row in write_table(files, f"{load}/{_PAYLOAD_LIST}").collect()]
+    files = write_table(files, scratch_folder(spark, "payload-files"))
+    paths = [escape_glob(row.path) for row in files.collect()]
     schema = ", ".join(f"{array} ARRAY<STRUCT<{SCHEMAS[table]}>>" for table, array in PAYLOAD_ARRAYS.items())
     # The arrays are zipped into rows of one element each, so that no stored row grows with its payload.
     flat = read_json(spark, paths or payloads, schema, multi_line).selectExpr(
         f"inline(arrays_zip({', '.join(f'coalesce({array}, array())' for array in PAYLOAD_ARRAYS.values())}))"
     )
     parsed = write_table(flat.toDF(*PAYLOAD_ARRAYS), scratch_folder(spark, "payloads"))
+    tables = {table: parsed.where(f"{table} IS NOT NULL").select(f"{table}.*") for table in Ledger._fields}
+    store.append((tables | {"pools": kept_pools(tables["pools"]), "payloads": files}).items(), only_new=True)
+    store.compact(MAX_LOADS)
+    return Ledger.read(spark, target)
 
-    def merge(table: str) -> None:
-        rows = parsed.where(f"{table} IS NOT NULL").select(f"{table}.*")
-        if loads:
-            rows = _unseen(rows, _read_loads(spark, loads, table), ROW_KEYS[table])
-        write_table(kept_pools(rows) if table == "pools" else rows.distinct(), f"{load}/{table}.parquet")
 
-    concurrently(spark, [partial(merge, table) for table in Ledger._fields])
-    write_document(spark, f"{load}/{_COMMITTED}", {"n_payload_files": len(paths)})
-    return Ledger.read(spark, target)
+def block_ranges(store: SegmentStore) -> DataFrame:
+    """Per log and range of blocks as stored now: its rows, blocks and transactions, and the folders that hold them."""
+    manifest, keys = store.manifest(), ["table_name", "block_range"]
+    holders = Counter((log, number) for log in LOGS for part in manifest.parts[log] for number in part.ranges)
+    schema = "table_name STRING, block_range BIGINT, n_segments INT"
+    folders = small_frame(store.spark, [(*key, count) for key, count in holders.items()], schema)
+
+    def placed(log: str) -> DataFrame:
+        place = named(table_name=literal(log), block_range=store.range_of(log, manifest.width))
+        return store.read(log).select(*place, "block_number", "transaction_hash")
+
+    contents = DataFrame.union(*map(placed, LOGS)).groupBy(*keys).agg(
+        *named(n_rows="count(*)", min_block="min(block_number)", max_block="max(block_number)"),
+        *named(n_transactions="count(DISTINCT transaction_hash)"),
+    )
+    return contents.join(folders, keys)
 
 
 def pool_overview(merged: Ledger) -> DataFrame:
