@@ -332,8 +332,8 @@ def remove_repeated_passages(
     Windows are judged on the input. Remaining words keep the white space after them, and a text without repeats
     is unchanged. Repeats within a document, or among rows with one id, stay; a null id counts as the largest.
     No word is cut on the strength of a hash: should different windows share a fingerprint, the job stops with
-    :class:`FingerprintCollisionError`, and another ``seed`` gives other fingerprints. A text of any length lies whole in
-    one block.
+    :class:`FingerprintCollisionError`, and another ``seed`` gives other fingerprints. A text of any length lies whole
+    in one block.
 
     The sizes change only the cost. ``cells_per_byte`` of text sets the sketch's width, by default for about 4% of
     false alarms. Blocks grow with the square root of the corpus, which keeps their messages from getting tiny.
