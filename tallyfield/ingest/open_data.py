@@ -9,7 +9,7 @@ from tallyfield.functions.expressions import named
 from tallyfield.functions.numbers import total
 from tallyfield.ingest.feed import FEED_SOURCES, SEVERE_CASE
 from tallyfield.sources.paged import PAGE_ROWS, Condition, PagedSource, PageFetcher, SortKey
-from tallyfield.sources.paged_scan import scan_paged
+from tallyfield.sources.paged_scan import PagedTable
 from tallyfield.sources.tables import SCHEMAS
 
 FEED_NUMBERS = ("cod_eve", "ano", "semana", "cod_dpto_o", "cod_mun_o", "conteo")
@@ -34,14 +34,14 @@ def open_data_sources(fetchers: Mapping[str, PageFetcher]) -> list[PagedSource]:
     ]
 
 
-def scan_feed(spark: SparkSession, fetch: PageFetcher, page_rows: int = PAGE_ROWS) -> DataFrame:
+def remote_feed(spark: SparkSession, fetch: PageFetcher, page_rows: int = PAGE_ROWS) -> PagedTable:
     """The weekly feed at its source, with codes and counts as numbers. Filters on those are applied there."""
     source = PagedSource("case_reports", SCHEMAS["case_reports"], fetch, order=FEED_ORDER)
-    return scan_paged(spark, source, FEED_NUMBERS, page_rows)
+    return PagedTable(spark, source, FEED_NUMBERS, page_rows)
 
 
-def source_case_totals(feed: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
-    """The severe cases per year and parent that a :func:`scan_feed` holds now, against which to check a stored copy."""
+def source_case_totals(feed: PagedTable, first_year: int = FIRST_YEAR) -> DataFrame:
+    """The severe cases per year and parent that a :func:`remote_feed` holds now, to check a stored copy against."""
     reports = feed.where(f"cod_eve = {SEVERE_CASE} AND ano >= {first_year}")
     return reports.groupBy(*named(year="ano", parent="cod_dpto_o")).agg(
         *named(n_reports="count(*)", cases=total("conteo"), last_week="max(semana)")

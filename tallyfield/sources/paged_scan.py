@@ -12,7 +12,7 @@ from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from tallyfield.functions.expressions import identifier
 from tallyfield.functions.text import SPACES
+from tallyfield.session import materialize
 from tallyfield.sources.paged import PAGE_ROWS, Condition, PagedSource, PageRequest
 
 PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
@@ -78,37 +79,41 @@ class PagedReader(DataSourceReader):
         if len(rows) > self.page_rows or (len(rows) < self.page_rows and not is_last):
             raise ValueError(f"page {page} has {len(rows)} rows; {self.source.name} changed or ignores the page size")
         texts = {name: pa.array([row.get(name) for row in rows], pa.string()) for name in self.names}
-        numbers = {name: _whole_numbers(texts[name]) for name in self.numbers}
-        yield pa.record_batch(texts | numbers | {"_page": pa.repeat(page, len(rows))})
+        yield pa.record_batch(texts | {name: _whole_numbers(texts[name]) for name in self.numbers})
 
 
-def scan_paged(
-    spark: SparkSession, source: PagedSource, numbers: Collection[str] = (), page_rows: int = PAGE_ROWS
-) -> DataFrame:
+class PagedTable:
     """The rows of a service as text, but for the ``numbers``, which are whole numbers or null.
 
-    Nothing is fetched until the frame is used. This turns on filter pushdown for the session's Python sources.
-
-    Spark 4.1 remembers only one planned scan for each loaded frame. A frame may serve any number of queries in turn,
-    but a query that reads the service twice, as in a union or self-join, needs a call of its own for each side.
+    It registers the data source, and turns on filter pushdown for the session's Python sources.
     """
-    names, format_name = StructType.fromDDL(source.schema).names, f"paged_{uuid.uuid4().hex}"
 
-    class PagedDataSource(DataSource):
-        """Options can only be text, so each fetcher gets a class of its own."""
+    def __init__(
+        self, spark: SparkSession, source: PagedSource, numbers: Collection[str] = (), page_rows: int = PAGE_ROWS
+    ):
+        names, format_name = StructType.fromDDL(source.schema).names, f"paged_{uuid.uuid4().hex}"
+
+        class PagedDataSource(DataSource):
+            """Options can only be text, so each fetcher gets a class of its own."""
+
+            @classmethod
+            def name(cls) -> str:
+                return format_name
+
+            def schema(self) -> str:
+                return ", ".join(f"{identifier(name)} {'BIGINT' if name in numbers else 'STRING'}" for name in names)
 
-        @classmethod
-        def name(cls) -> str:
-            return format_name
+            def reader(self, schema: StructType) -> PagedReader:
+                return PagedReader(source, names, numbers, page_rows)
 
-        def schema(self) -> str:
-            columns = (f"{identifier(name)} {'BIGINT' if name in numbers else 'STRING'}" for name in names)
-            return ", ".join([*columns, "_page BIGINT"])
+        spark.conf.set(PUSHDOWN_SETTING, "true")
+        spark.dataSource.register(PagedDataSource)
+        self._spark, self._format = spark, format_name
 
-        def reader(self, schema: StructType) -> PagedReader:
-            return PagedReader(source, names, numbers, page_rows)
+    def where(self, condition: Column | str = "true") -> DataFrame:
+        """Fetch the rows that meet any condition; the service applies as much of it as it can.
 
-    spark.conf.set(PUSHDOWN_SETTING, "true")
-    spark.dataSource.register(PagedDataSource)
-    # A query without any filter would not be planned anew, and would inherit those of the query before it.
-    return spark.read.format(format_name).load().where("_page >= 0").drop("_page")
+        The rows are kept in the shared folder, so later steps all see the same ones and ask the service nothing. A
+        lazy frame would not be safe to use twice: Spark 4.1 gives all its scans the filters that were pushed last.
+        """
+        return materialize(self._spark.read.format(self._format).load().where(condition))

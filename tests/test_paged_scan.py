@@ -5,9 +5,9 @@ from math import log2
 import pytest
 
 from tallyfield.functions.numbers import whole_number
-from tallyfield.ingest.open_data import FEED_ORDER, scan_feed, source_case_totals
+from tallyfield.ingest.open_data import FEED_ORDER, remote_feed, source_case_totals
 from tallyfield.sources.paged import PagedSource
-from tallyfield.sources.paged_scan import count_pages, scan_paged
+from tallyfield.sources.paged_scan import PagedTable, count_pages
 
 REPORTS = [
     {"cod_eve": str(549 + n % 2), "ano": str(2014 + n % 5), "semana": str(n), "cod_dpto_o": "5", "conteo": "2"}
@@ -41,7 +41,7 @@ def test_galloping_finds_any_size_in_logarithmically_many_probes():
 
 def test_a_where_reaches_the_service_and_every_page_is_fetched_once(spark, service):
     fetch, requests = service
-    totals = source_case_totals(scan_feed(spark, fetch, page_rows=7)).collect()
+    totals = source_case_totals(remote_feed(spark, fetch, page_rows=7)).collect()
     assert sorted(totals) == [(2016, 5, 10, 20, 92), (2017, 5, 10, 20, 98), (2018, 5, 10, 20, 94)]
     for where, order, _, _ in requests():
         assert where == [["cod_eve", "=", 549], ["ano", ">=", 2016]] and order == list(map(list, FEED_ORDER))
@@ -49,21 +49,22 @@ def test_a_where_reaches_the_service_and_every_page_is_fetched_once(spark, servi
 
 
 def test_other_filters_stay_with_spark_and_one_scan_s_filter_does_not_leak_into_the_next(spark, service):
-    feed = scan_feed(spark, service[0], page_rows=50)
+    feed = remote_feed(spark, service[0], page_rows=50)
     assert [row.semana for row in feed.where("semana > 90 AND semana % 4 = 0").collect()] == [92, 96]
     assert feed.where("ano < 2000").count() == 0
-    assert feed.count() == 100
+    assert feed.where().count() == 100
+    assert [row.semana for row in feed.where("semana = 1").union(feed.where("semana = 2")).collect()] == [1, 2]
 
 
 def test_numbers_are_read_as_everywhere_else(spark):
     texts = [None, "", " 3\t", "+03", "-3.00", "3.", "3.5", "3d", "+-3", "\xa07\u3000", "7\n", "\x1c7", "٣", "9" * 16]
     rows = [{"text": text, "number": text} for text in texts]
     source = PagedSource("odd", "text STRING, number STRING", lambda asked: rows[asked.offset :][: asked.limit])
-    found = scan_paged(spark, source, ["number"]).selectExpr("number", whole_number("text")).collect()
+    found = PagedTable(spark, source, ["number"]).where().selectExpr("number", whole_number("text")).collect()
     assert len(found) == len(texts) and all(number == expected for number, expected in found)
 
 
 def test_a_service_that_shrinks_during_the_scan_fails_it(spark):
     source = PagedSource("unsteady", "text STRING", lambda asked: [{"text": "x"}] if asked.offset < 9 else [])
     with pytest.raises(Exception, match="unsteady changed"):
-        scan_paged(spark, source, page_rows=3).collect()
+        PagedTable(spark, source, page_rows=3).where()
