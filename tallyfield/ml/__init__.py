@@ -1,5 +1,6 @@
 """Estimators and metrics that know nothing of any one table.
 
 MLlib is used where it has the model. The rest (negative binomial regression, Poisson boosting, a lasso path
-and Shapley values) is fitted from sums that Spark computes over the rows.
+and Shapley values) is fitted from sums that Spark computes over the rows. ``stages`` and ``search`` offer the
+count models and their preprocessing to ``pyspark.ml`` pipelines.
 """

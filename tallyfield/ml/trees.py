@@ -100,7 +100,7 @@ def _occupied(cells: np.ndarray, stats: Iterable[np.ndarray]) -> Histogram:
 
 
 def histogram_of(slots: np.ndarray, columns: np.ndarray, stats: np.ndarray, sizes: np.ndarray) -> Histogram:
-    """Sums of the rows' ``stats`` per slot and bin. ``columns`` holds each feature's bins, of which it has ``sizes``."""
+    """Sums of the rows' ``stats`` per slot and bin. ``columns`` has each feature's bins, out of ``sizes``."""
     cells = columns + (sizes.cumsum() - sizes)[:, None]
     cells += slots * sizes.sum()
     return _occupied(cells.ravel(), (np.tile(own, len(sizes)) for own in stats))

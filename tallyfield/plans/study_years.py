@@ -55,10 +55,11 @@ class StoredStudy(Lake):
 
     def roll(self, source: str, study: Study) -> DataFrame:
         """Extend to ``study`` unless that is the current one, and return its rows as both count models score them."""
-        if study != self.study:
+        scored = f"{self.period(study)}/scored"
+        if study != self.study or not exists(self.spark, scored):
             self._extend(source, self.study, study)
             write_document(self.spark, f"{self.root}/{STUDY_FILE}", asdict(study))
-        return self.spark.read.parquet(f"{self.period(study)}/scored")
+        return self.spark.read.parquet(scored)
 
     def _store_years(self, layers: DerivedLayers, years: str) -> None:
         layers.cases, layers.births = concurrently(
@@ -95,7 +96,7 @@ class StoredStudy(Lake):
         return halves.agg(*named(n_alerts="int(count(*))"))
 
     def _extend(self, source: str, old: Study, new: Study) -> None:
-        if new.last_year < old.last_year:
+        if new.last_year < old.last_year or new == old:
             raise ValueError(f"the study already runs to {old.last_year}")
         layers, previous = DerivedLayers(self.spark, source, new), CountModel.load(self.spark, self.period(old))
         self._store_years(layers, f"year > {old.last_year}")

@@ -15,7 +15,7 @@ from tests.support import assert_same_table, physical_plan
 SCHEMA = "id BIGINT, note STRING"
 
 # Awkward text, made up for the test. Some of it looks like the header or like further records.
-NOTES = [None, "", '"', '""\n""', "\n", "a\r\nb\r", "id,note\n7,x\n", '1,"2"\n3,"', " é🙂 ", "\n" * 70 + "long", "plain"]
+NOTES = [None, "", '"', '""\n""', "\r", "a\r\nb\r", "id,note\n7,x\n", '1,"2"\n3,"', " é🙂 ", "\n" * 70 + "long", "plain"]
 
 
 def spelt(records, line_end="\n"):

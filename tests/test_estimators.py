@@ -342,9 +342,8 @@ def test_logistic_classes_absent_from_training_get_nothing(rows):
     assert shares(rows.limit(0)) is None
 
 
-def test_classifiers_score_in_a_session_that_has_made_an_observation(rows):
-    # Rows that lie in the plan itself would be scored without any task.
-    rows = materialize(rows)
+def test_classifiers_score_in_a_session_that_has_made_an_observation(spark):
+    rows = spark.newSession().range(3000).selectExpr("randn(1) AS a", "int(a > 1) AS rare")
     rows.observe(Observation(), F.count("*")).collect()
     forest = fit_balanced_forest(rows, ["a"], "rare", numTrees=2)
     logistic = fit_logistic(rows, ["a"], "string(rare)", ["0", "1"])
