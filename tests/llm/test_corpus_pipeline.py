@@ -6,6 +6,7 @@ import pytest
 import corpus_pipeline
 from tallyfield.sources.tables import small_frame
 from tests.llm.support import (
+    ODD_ROWS,
     ascii_lower,
     plain_components,
     plain_fingerprint,
@@ -60,3 +61,12 @@ def test_odd_and_empty_corpora_without_labels(spark, request, tmp_path, table, s
     small_frame(spark, [], "doc_id BIGINT, quality INT").write.parquet(f"{tmp_path}/labels.parquet")
     _, packed = stage_results(spark, str(tmp_path), tmp_path / "stages")
     assert sorted(row.doc_id for row in packed.where("piece = 0").collect()) == survivors
+
+
+def test_the_first_stage_learns_a_rule_from_odd_rows_and_keeps_their_columns(spark, odd_docs, tmp_path):
+    # Labels made up for the test: the texts of prose are good.
+    labels = [(key, int(key in (8, 9, 12, -13))) for key, _ in ODD_ROWS]
+    small_frame(spark, labels, "doc_id BIGINT, quality INT").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.drop_low_quality(spark, odd_docs, str(tmp_path))
+    assert kept.dtypes == odd_docs.dtypes
+    assert rows_of(kept, "doc_id", "score") == Counter((key, "clash") for key in (8, 8, 9, 12, -13, None))
