@@ -1,6 +1,6 @@
 """Removing passages that an earlier document already has, behind a count-min prefilter.
 
-Documents are hashed into blocks, and each block is visited four times:
+Documents are hashed into blocks whose size does not depend on that of the corpus, and each block is visited four times:
 
 1. It sketches its word windows (Cormode and Muthukrishnan, 2005). The block sketches are added up, and each block
    learns which of its counters reached two. The sketch is as wide as the corpus needs and is merged in tiles, so
@@ -13,29 +13,28 @@ Documents are hashed into blocks, and each block is visited four times:
    windows that start in an earlier document.
 
 A block names and quotes each window at most once, however many documents have it, so a passage in a third of all
-documents is no hot key. All visits read one shuffle of the texts.
+documents is no hot key. All visits read one shuffle of the texts. Where blocks are too many to write to each other
+directly, :mod:`~tallyfield.llm.mail` pools their letters.
 """
 
 import math
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress, repeat
-from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyfield.functions.expressions import identifier
-from tallyfield.llm.batches import equal_runs, offsets_of, shuffle_partitions, split_words, values_of
+from tallyfield.llm.batches import offsets_of, ranges, shuffle_partitions, split_words, values_of
+from tallyfield.llm.mail import MAX_FANOUT, PARCEL, Mail, Post, gaps
 from tallyfield.llm.text import BLANK, BLANKS, NON_BLANK
 
-MIN_BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 4 * 2**20
 # The sketch has one row of counters for each half of a fingerprint.
 SKETCH_DEPTH = 2
 
@@ -43,7 +42,6 @@ SKETCH_DEPTH = 2
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _LAST_ID = np.iinfo(np.int64).max
 _WORD_AND_GAP = re.compile(f"{NON_BLANK}+{BLANK}*")
-_MESSAGE = "receiver long, sender long, payload binary"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -51,32 +49,6 @@ class FingerprintCollisionError(RuntimeError):
     """Windows with different words have one fingerprint. The job stops rather than cut them; give another seed."""
 
 
-def _pack(*columns: np.ndarray) -> bytes:
-    """Columns of longs, compressed byte plane by byte plane. Planes above the largest number are left out."""
-    numbers = np.array(columns, "<i8")
-    n_planes = max(-(-int(numbers.view("<u8").max()).bit_length() // 8), 1)
-    planes = numbers.view(np.uint8).reshape(len(columns), -1, 8)[:, :, :n_planes].swapaxes(1, 2)
-    return bytes([n_planes]) + zstandard.compress(np.ascontiguousarray(planes), 1)
-
-
-def _unpack(payload: bytes, n_columns: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(payload[1:]), np.uint8).reshape(n_columns, payload[0], -1)
-    numbers = np.zeros((n_columns, planes.shape[2], 8), np.uint8)
-    for plane in range(payload[0]):
-        numbers[:, :, plane] = planes[:, plane]
-    return numbers.view("<i8")[:, :, 0]
-
-
-def _messages(sender: int, payloads: dict[int, bytes]) -> pa.Table:
-    columns = {"receiver": list(payloads), "sender": [sender] * len(payloads), "payload": list(payloads.values())}
-    return pa.table(columns, pa.schema({"receiver": pa.int64(), "sender": pa.int64(), "payload": pa.binary()}))
-
-
-def _received(messages: pa.Table) -> dict[int, bytes]:
-    """The payloads in the order of their senders."""
-    return dict(sorted(zip(messages["sender"].to_pylist(), messages["payload"].to_pylist())))
-
-
 def _stable_order(hashes: np.ndarray) -> np.ndarray:
     """A stable argsort of 64-bit hashes: sorting their leading bits with the position behind leaves little to do."""
     tail = np.uint64(2 ** len(hashes).bit_length() - 1)
@@ -108,12 +80,6 @@ def _group(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return order, *_numbered(order, differs)
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of several ranges, end to end."""
-    offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
-
-
 class _Block:
     """A block's rows and their words, in an order that every visit and every retry finds again."""
 
@@ -122,10 +88,12 @@ class _Block:
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.words = split_words(self.rows["text"].combine_chunks())
 
-    def passages(self, starts: np.ndarray, lengths: np.ndarray) -> bytes:
-        """The words of the given ranges, joined by spaces."""
-        words = self.words.distinct.take(self.words.codes[_ranges(starts, lengths)])
-        return pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_buffer().to_pybytes()
+    def passages(self, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The given ranges of words, each joined by spaces: how many bytes each has, and all bytes end to end."""
+        words = self.words.distinct.take(self.words.codes[ranges(starts, lengths)])
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths), words), " ")
+        sizes = pc.binary_length(joined).to_numpy()
+        return sizes, np.frombuffer(joined.buffers()[2], np.uint8, sizes.sum())
 
 
 class _Windows(_Block):
@@ -134,7 +102,7 @@ class _Windows(_Block):
     def __init__(self, rows: pa.Table, size: int, seed: int):
         super().__init__(rows)
         n_windows = np.maximum(np.diff(self.words.offsets) - size + 1, 0)
-        self.size, self.starts = size, _ranges(self.words.offsets[:-1], n_windows)
+        self.size, self.starts = size, ranges(self.words.offsets[:-1], n_windows)
         self.ids = np.repeat(self.rows["doc_id"].fill_null(_LAST_ID).to_numpy(), n_windows)
         digests = b"".join(map(xxh3_128_digest, values_of(self.words.distinct.cast(pa.binary())), repeat(seed)))
         halves = np.frombuffer(digests, "<u8").reshape(-1, 2).T
@@ -169,24 +137,6 @@ class _Windows(_Block):
             raise FingerprintCollisionError(f"within block {self.number}")
 
 
-class _Quotation(NamedTuple):
-    """Runs of a block's windows, whether an earlier document has them, and the words that they must spell."""
-
-    starts: np.ndarray
-    n_windows: np.ndarray
-    is_later: np.ndarray
-    words: bytes
-
-    def __bytes__(self) -> bytes:
-        runs = _pack(self.starts, self.n_windows, self.is_later)
-        return len(runs).to_bytes(4) + runs + zstandard.compress(self.words, 1)
-
-    @classmethod
-    def from_bytes(cls, payload: bytes) -> Self:
-        end = 4 + int.from_bytes(payload[:4])
-        return cls(*_unpack(payload[4:end], 3), zstandard.decompress(payload[end:]))
-
-
 @dataclass(frozen=True)
 class _Passes:
     """The work of each block, sketch tile and fingerprint shard."""
@@ -196,6 +146,7 @@ class _Passes:
     width: int
     tile_cells: int
     n_shards: int
+    post: Post
 
     def _sketch_of(self, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
         """The cells that the block's sketch occupies, and per sketch row the place of each window among them."""
@@ -215,91 +166,74 @@ class _Passes:
         is_two = np.bincount(places.ravel(), np.tile(1 + windows.is_shared(), SKETCH_DEPTH)) > 1
         tiles, cells = np.divmod(cells, self.tile_cells)
         # Each counter travels as the gap to the cell before it, with one more bit for a count of two.
-        parts = {int(tiles[i]): _pack(2 * np.diff(cells[i:j], prepend=0) + is_two[i:j]) for i, j in equal_runs(tiles)}
-        return _messages(windows.number, parts)
+        return self.post.parcels(Mail.of(windows.number, tiles, [2 * gaps(cells, tiles) + is_two]))
 
-    def merge(self, messages: pa.Table) -> pa.Table:
+    def merge(self, parcels: pa.Table) -> pa.Table:
         """Add up one tile of all block sketches, and tell each block which of its counters reached two."""
-        parts, merged = _received(messages), np.zeros(self.tile_cells, np.uint8)
-
-        def sketches() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-            for block, part in parts.items():
-                (coded,) = _unpack(part, 1)
-                yield block, np.cumsum(coded >> 1), 1 + (coded & 1)
-
-        for _, cells, counters in sketches():
-            merged[cells] = np.minimum(merged[cells] + counters, 2)
-        replies = {block: np.packbits(merged[cells] == 2).tobytes() for block, cells, _ in sketches()}
-        return _messages(messages["receiver"][0].as_py(), replies)
+        mail, merged = Mail.opened(parcels), np.zeros(self.tile_cells, np.uint32)
+        (coded,) = mail.records
+        cells = mail.sums(coded >> 1)
+        np.add.at(merged, cells, 1 + (coded.astype(np.uint32) & 1))
+        return self.post.parcels(mail.answered((merged > 1).take(cells)))
 
-    def nominate(self, block: pa.Table, messages: pa.Table) -> pa.Table:
+    def nominate(self, block: pa.Table, parcels: pa.Table) -> pa.Table:
         """Send the windows whose least counter is two to the shards of their fingerprints."""
-        windows = _Windows(block, self.window, self.seed)
-        cells, places = self._sketch_of(windows)
-        reached_two = np.zeros(len(cells), bool)
-        for (i, j), bits in zip(equal_runs(cells // self.tile_cells), _received(messages).values(), strict=True):
-            reached_two[i:j] = np.unpackbits(np.frombuffer(bits, np.uint8), count=j - i)
+        if (mail := Mail.opened(parcels)).is_empty:
+            return self.post.parcels(mail)
+        windows, (reached_two,) = _Windows(block, self.window, self.seed), mail.records
+        _, places = self._sketch_of(windows)
         numbers = np.flatnonzero(reached_two[places].all(axis=0))
-        shards = (windows.high[numbers] >> 32) * self.n_shards >> 32
-        parts = {}
-        for i, j in equal_runs(shards):
-            sent = numbers[i:j][np.argsort(windows.first_start[numbers[i:j]])]
-            gaps = (np.diff(fact[sent], prepend=0) for fact in (windows.first_start, windows.first_id))
-            parts[int(shards[i])] = _pack(*gaps, windows.high[sent].view(np.int64), windows.low[sent].view(np.int64))
-        return _messages(windows.number, parts)
-
-    def link(self, messages: pa.Table) -> pa.Table:
+        shards = ((windows.high[numbers] >> 32) * self.n_shards >> 32).view(np.int64)
+        sent = numbers[np.argsort(shards << 32 | windows.first_start[numbers])]
+        whereabouts = (gaps(fact[sent], shards) for fact in (windows.first_start, windows.first_id))
+        halves = (half[sent].view(np.int64) for half in (windows.high, windows.low))
+        return self.post.parcels(Mail.of(windows.number, shards, [*whereabouts, *halves]))
+
+    def link(self, parcels: pa.Table) -> pa.Table:
         """Group one shard's windows, line each group up by document, and tell each member where the next one is."""
-        parts = {block: _unpack(part, 4) for block, part in _received(messages).items()}
-        blocks = np.repeat(list(parts), [part.shape[1] for part in parts.values()])
-        starts, ids = np.concatenate([part[:2].cumsum(axis=1) for part in parts.values()], axis=1)
-        order, firsts, groups = _group(*np.concatenate([part[2:] for part in parts.values()], axis=1))
+        mail = Mail.opened(parcels)
+        blocks, (starts, ids) = mail.senders(), map(mail.sums, mail.records[:2])
+        order, firsts, groups = _group(*mail.records[2:])
         is_later = np.minimum.reduceat(ids[order], firsts)[groups] < ids
         members = order[np.diff(firsts, append=len(order))[groups[order]] > 1]
         members = members[np.lexsort((ids[members], groups[members]))]
         linked, following = np.flatnonzero(np.diff(groups[members]) == 0), np.full(len(order), -1)
         following[members[linked]] = members[linked + 1]
         own = np.flatnonzero(following >= 0)
-        facts = [fact[following[own]] for fact in (blocks, starts, is_later)]
-        replies = {
-            int(blocks[own[i]]): _pack(np.diff(starts[own[i:j]], prepend=0), *(fact[i:j] for fact in facts))
-            for i, j in equal_runs(blocks[own])
-        }
-        return _messages(messages["receiver"][0].as_py(), replies)
-
-    def quote(self, rows: pa.Table, messages: pa.Table) -> pa.Table:
-        """Send the words of each linked window to the next block of its group, joined into runs."""
-        block, parts = _Block(rows), [_unpack(part, 4) for part in _received(messages).values()]
-        if not parts:
-            return _messages(block.number, {})
-        links = np.concatenate([np.vstack([part[0].cumsum(), part[1:]]) for part in parts], axis=1)
+        links = [gaps(starts[own], blocks[own]), *(fact[following[own]] for fact in (blocks, starts, is_later))]
+        return self.post.parcels(Mail.of(parcels["address"][0].as_py(), blocks[own], links))
+
+    def quote(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
+        """Send the words of each linked window to the next block of its group, one letter for each run of them."""
+        if (mail := Mail.opened(parcels)).is_empty:
+            return self.post.parcels(mail)
+        block, links = _Block(rows), np.vstack([mail.sums(mail.records[0]), mail.records[1:]])
         own, receivers, theirs, is_later = links = links[:, np.lexsort(links[:2])]
         # A run goes on while both places advance by one word and nothing else changes.
-        firsts = np.flatnonzero(np.append(True, (np.diff(links).T != (1, 0, 1, 0)).any(axis=1)))
-        n_windows, quotations = np.diff(firsts, append=len(own)), {}
-        for i, j in equal_runs(receivers[firsts]):
-            runs, counts = firsts[i:j], n_windows[i:j]
-            words = block.passages(own[runs], counts + self.window - 1)
-            quotations[int(receivers[runs[0]])] = bytes(_Quotation(theirs[runs], counts, is_later[runs], words))
-        return _messages(block.number, quotations)
-
-    def _copied(self, windows: _Windows, messages: pa.Table) -> np.ndarray:
+        runs = np.flatnonzero(np.append(True, (np.diff(links).T != (1, 0, 1, 0)).any(axis=1)))
+        n_windows = np.diff(runs, append=len(own))
+        sizes, words = block.passages(own[runs], n_windows + self.window - 1)
+        heads = np.full(len(runs), block.number), receivers[runs], sizes, theirs[runs], n_windows, is_later[runs]
+        return self.post.parcels(Mail(np.array(heads), words[None]))
+
+    def _copied(self, windows: _Windows, quotations: Mail) -> np.ndarray:
         """Where the windows start whose very words an earlier document has, in this block or another."""
         windows.verify_repeats()
         is_owned = np.zeros(len(windows.words.codes), bool)
-        for sender, payload in _received(messages).items():
-            starts, n_windows, is_later, words = _Quotation.from_bytes(payload)
-            if windows.passages(starts, n_windows + self.window - 1) != words:
-                raise FingerprintCollisionError(f"between blocks {sender} and {windows.number}")
-            is_owned[_ranges(starts, n_windows * is_later)] = True
+        if not quotations.is_empty:
+            sizes, starts, n_windows, is_later = quotations.heads[2:]
+            own_sizes, own_words = windows.passages(starts, n_windows + self.window - 1)
+            if not (np.array_equal(own_sizes, sizes) and np.array_equal(own_words, quotations.records[0])):
+                raise FingerprintCollisionError(f"between blocks, one of which is {windows.number}")
+            is_owned[ranges(starts, n_windows * is_later)] = True
         numbers = windows.numbers[windows.repeats]
         is_copy = is_owned[windows.first_start[numbers]] | (windows.first_id[numbers] < windows.ids[windows.repeats])
         return np.append(np.flatnonzero(is_owned), windows.starts[windows.repeats[is_copy]])
 
-    def cut(self, rows: pa.Table, messages: pa.Table) -> pa.Table:
+    def cut(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
         """Remove the words that a copied window covers."""
         windows = _Windows(rows, self.window, self.seed)
-        block, offsets, copied = windows.rows, windows.words.offsets, self._copied(windows, messages)
+        block, offsets, copied = windows.rows, windows.words.offsets, self._copied(windows, Mail.opened(parcels))
         covered = np.zeros(offsets[-1], bool)
         for skip in range(self.window):
             covered[copied + skip] = True
@@ -323,7 +257,12 @@ class _Passes:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, block_bytes: int | None = None, cells_per_byte: float = 0.6, seed: int = 0
+    docs: DataFrame,
+    window: int = 13,
+    block_bytes: int = BLOCK_BYTES,
+    cells_per_byte: float = 0.6,
+    seed: int = 0,
+    max_fanout: int = MAX_FANOUT,
 ) -> DataFrame:
     """Cut every word that lies in ``window`` consecutive words which a document with a smaller id also has.
 
@@ -336,27 +275,26 @@ def remove_repeated_passages(
     in one block.
 
     The sizes change only the cost. ``cells_per_byte`` of text sets the sketch's width, by default for about 4% of
-    false alarms. Blocks grow with the square root of the corpus, which keeps their messages from getting tiny.
+    false alarms. A worker holds one block at a time, of about ``block_bytes`` in all columns, however large the corpus.
+    With more than ``max_fanout`` blocks (by default 32 GB), what they send passes a relay and is shuffled once more.
     """
     others = F.struct(*(identifier(column) for column in docs.columns if column != "text")).alias("others")
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), others)
-    n_bytes = texts.selectExpr("sum(octet_length(text) + 16)").first()[0] or 1
-    block_bytes = block_bytes or max(MIN_BLOCK_BYTES, 16 * math.isqrt(n_bytes))
-    n_blocks = max(shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / block_bytes))
-    width, n_parts = max(math.ceil(cells_per_byte * n_bytes), 2), math.ceil(n_blocks / 2)
-    passes = _Passes(window, seed, width, math.ceil(SKETCH_DEPTH * width / n_parts), n_parts)
+    sizes = texts.selectExpr("sum(octet_length(text) + 16)", "sum(octet_length(string(others)))").first()
+    text_bytes, other_bytes = (size or 0 for size in sizes)
+    n_blocks = max(shuffle_partitions(docs.sparkSession), math.ceil((text_bytes + other_bytes) / block_bytes))
+    width, n_parts = max(math.ceil(cells_per_byte * text_bytes), 2), math.ceil(n_blocks / 2)
+    post = Post.among(n_blocks, max_fanout)
+    passes = _Passes(window, seed, width, math.ceil(SKETCH_DEPTH * width / n_parts), n_parts, post)
 
     def blocks() -> GroupedData:
         blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
         return blocked.toDF(*blocked.columns).groupBy("block")
 
-    def delivered(messages: DataFrame) -> GroupedData:
-        return messages.groupBy("receiver")
-
-    sketches = delivered(blocks().applyInArrow(lambda block: passes.sketch(block), _MESSAGE))
-    counters = delivered(sketches.applyInArrow(lambda tile: passes.merge(tile), _MESSAGE))
-    nominees = blocks().cogroup(counters).applyInArrow(lambda block, mail: passes.nominate(block, mail), _MESSAGE)
-    links = delivered(delivered(nominees).applyInArrow(lambda shard: passes.link(shard), _MESSAGE))
-    quotations = blocks().cogroup(links).applyInArrow(lambda block, mail: passes.quote(block, mail), _MESSAGE)
+    sketches = post.delivered(blocks().applyInArrow(lambda block: passes.sketch(block), PARCEL))
+    counters = post.delivered(sketches.applyInArrow(lambda tile: passes.merge(tile), PARCEL))
+    nominees = blocks().cogroup(counters).applyInArrow(lambda block, mail: passes.nominate(block, mail), PARCEL)
+    links = post.delivered(post.delivered(nominees).applyInArrow(lambda shard: passes.link(shard), PARCEL))
+    quotations = blocks().cogroup(links).applyInArrow(lambda block, mail: passes.quote(block, mail), PARCEL)
     schema = f"{_RESULT}, {texts.select('others').schema.toDDL()}"
-    return blocks().cogroup(delivered(quotations)).applyInArrow(lambda block, mail: passes.cut(block, mail), schema)
+    return blocks().cogroup(post.delivered(quotations)).applyInArrow(lambda rows, mail: passes.cut(rows, mail), schema)

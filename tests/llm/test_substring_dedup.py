@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from hashlib import sha256
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -32,6 +33,24 @@ def test_the_width_of_the_sketch_changes_no_result(spark, cells_per_byte):
     assert_plain_result(remove_repeated_passages(documents(spark, rows), 5, 500, cells_per_byte), rows, 5)
 
 
+@pytest.mark.parametrize("max_fanout", [3, 6])
+def test_relays_change_no_result(spark, max_fanout):
+    draw = random.Random(6)
+    rows = [(key, " ".join(draw.choices(["a", "b", "ñ", "dd", "語"], k=draw.randrange(40)))) for key in range(200)]
+    relayed = remove_repeated_passages(documents(spark, rows), 5, 1000, max_fanout=max_fanout)
+    assert_plain_result(relayed, rows, 5)
+    assert physical_plan(relayed).count("FlatMapGroupsInArrow") >= 8
+
+
+@pytest.mark.parametrize(("n_rows", "note_bytes"), [(2_000, 0), (40_000, 0), (2_000, 2_000)])
+def test_blocks_keep_their_size_with_more_rows_and_with_wider_ones(spark, monkeypatch, n_rows, note_bytes):
+    counts, among = [], substring_dedup.Post.among
+    monkeypatch.setattr(substring_dedup, "Post", SimpleNamespace(among=lambda n, _: counts.append(n) or among(n)))
+    docs = spark.range(n_rows).selectExpr("id AS doc_id", "repeat('w ', 100) AS text", f"space({note_bytes}) AS note")
+    remove_repeated_passages(docs, block_bytes=20_000)
+    assert 16_000 < n_rows * (200 + note_bytes) / counts[0] <= 20_000
+
+
 @pytest.mark.parametrize(("window", "seed"), [(1, 0), (3, 1), (8, 2)])
 def test_ids_that_many_rows_share_and_extreme_ids(spark, window, seed):
     draw = random.Random(seed)
