@@ -85,12 +85,13 @@ def information_ranking(rows: DataFrame, features: Sequence[str], target: str, b
     edges = materialize(starts.groupBy("feature").agg(*named(starts="collect_list(start)")))
 
     target_starts = edges.where(f"feature = {literal(target)}").select("starts").scalar()
-    with_target = rows.select(*features, F.col(target).alias("value"), target_starts.alias("starts"))
-    coded = with_target.select(*features, *named(y=bin_among("starts", bins)))
+    own = F.struct(*features).alias("own")
+    with_target = rows.select(own, F.col(target).alias("value"), target_starts.alias("starts"))
+    coded = with_target.select("own.*", *named(_target_bin=bin_among("starts", bins)))
     cells = (
-        stack(coded, features, keep=["y"])
+        stack(coded, features, keep=["_target_bin"])
         .join(F.broadcast(edges), "feature")
-        .groupBy("feature", "y", *named(x=bin_among("starts", bins)))
+        .groupBy("feature", *named(y="_target_bin", x=bin_among("starts", bins)))
         .count()
     )
     margins = cells.select(
