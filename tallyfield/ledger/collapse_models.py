@@ -53,7 +53,7 @@ class Fit(NamedTuple):
 Models = Mapping[Fit, BalancedForest | BoostedTrees]
 
 
-def _steadied(divided: DataFrame) -> DataFrame:
+def steadied(divided: DataFrame) -> DataFrame:
     """The concentration to seven significant digits, at any magnitude.
 
     Its last bits vary with the order of summing, and would let a rerun flip a split.
@@ -63,7 +63,7 @@ def _steadied(divided: DataFrame) -> DataFrame:
 
 def fit_collapse_models(divided: DataFrame, fits: Sequence[Fit]) -> Models:
     """Fit on the train rows of the split pools, with balanced classes. All boosters share their passes."""
-    train = _steadied(divided.where("split = 'train'")).selectExpr(
+    train = steadied(divided.where("split = 'train'")).selectExpr(
         "pair_address", "fold", *POOL_FEATURES, f"int(label = {COLLAPSED}) AS collapsed"
     )
     boosted, forests = [fit for fit in fits if fit.name in BOOSTERS], [fit for fit in fits if fit.name == FOREST]
@@ -86,7 +86,7 @@ def collapse_predictions(divided: DataFrame, models: Models) -> DataFrame:
 
     def scored(fit: Fit) -> DataFrame:
         pools = divided if fit.held_out == NO_FOLD else divided.where(f"fold = {fit.held_out}")
-        probabilities = models[fit].with_probability(_steadied(pools), "p_collapse")
+        probabilities = models[fit].with_probability(steadied(pools), "p_collapse")
         origin = named(model=literal(fit.name), held_out=str(fit.held_out))
         return probabilities.select(*origin, "pair_address", "label", "split", "p_collapse")
 

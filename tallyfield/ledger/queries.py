@@ -20,6 +20,7 @@ from tallyfield.ledger.collapse_models import (
     importance_table,
     save_and_predict,
 )
+from tallyfield.ledger.collapse_search import tune_collapse_model
 from tallyfield.ledger.dataset import POOL_FEATURES, labelled_pools, split_pools, with_class_ratio
 from tallyfield.ledger.first_day import first_day, holdings, pool_cutoffs
 from tallyfield.ledger.stratum_model import stratum_predictions, stratum_scores
@@ -216,6 +217,11 @@ def collapse_boosting(spark: SparkSession, source: str, target: str | None = Non
     return save_and_predict(split_pools(_dataset(spark, source)), fits, folder).drop("held_out")
 
 
+def packaged_collapse_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Tune the boosted collapse classifier by cross-validation in shared passes, save it, and test the saved copy."""
+    return tune_collapse_model(split_pools(_dataset(spark, source)), target or scratch_folder(spark, "collapse"))
+
+
 def classifier_feature_importance(spark: SparkSession, source: str) -> DataFrame:
     """Compare which first-day features the three collapse classifiers rely on."""
     models = fit_collapse_models(split_pools(_dataset(spark, source)), [Fit(name) for name in MODEL_NAMES])

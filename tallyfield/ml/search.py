@@ -1,22 +1,25 @@
-"""Tuning a pipeline on a fixed validation set, such as a later year.
+"""Tuning a pipeline on a fixed validation set, such as a later year, and a booster on fixed folds.
 
 Spark's ``TrainValidationSplit`` draws its split at random and refits the winner on all rows; with periods in a row,
 either would leak the future into the model. It also refits every stage for every candidate, whereas here the stages
-before the first one that the grid varies are fitted and applied once.
+before the first one that the grid varies are fitted and applied once. ``CrossValidator`` takes its folds one after
+another and then refits the winner, whereas here all those fits share their passes over the rows.
 """
 
 from collections.abc import Sequence
 from functools import partial
 from itertools import batched
 from math import isnan
+from statistics import fmean
 from typing import Any, NamedTuple
 
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.param import Param
 from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
+from tallyfield.ml.stages import Booster
 from tallyfield.session import concurrently, materialize
 from tallyfield.sources.documents import read_document, write_document
 
@@ -49,6 +52,11 @@ class HoldoutSearchModel(Model, MLReadable, MLWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.bestModel.transform(dataset)
 
+    def to_document(self) -> dict[str, Any]:
+        """Each candidate's settings and metrics, and the number of the best."""
+        listed = [{"settings": one.settings, "metrics": one.metrics} for one in self.tried]
+        return {"best": self.best, "candidates": listed}
+
     def write(self) -> MLWriter:
         """The writer behind ``save``."""
         return _Writer(self)
@@ -68,8 +76,7 @@ class _Writer(MLWriter):
         spark, tried = self.sparkSession, self.search.tried
         saves = [partial(one.model.save, f"{path}/candidates/{number}") for number, one in enumerate(tried)]
         concurrently(spark, [*saves, partial(DefaultParamsWriter.saveMetadata, self.search, path, spark)])
-        listed = [{"settings": one.settings, "metrics": one.metrics} for one in tried]
-        write_document(spark, f"{path}/{CANDIDATES}", {"best": self.search.best, "candidates": listed})
+        write_document(spark, f"{path}/{CANDIDATES}", self.search.to_document())
 
 
 class _Reader(MLReader):
@@ -81,7 +88,30 @@ class _Reader(MLReader):
         return HoldoutSearchModel([Tried(**one, model=model) for one, model in zip(listed, models)], stored["best"])
 
 
-class HoldoutSearch(Estimator):
+class _Search(Estimator):
+    def __init__(self, grid: Sequence[dict[Param, Any]], evaluators: Sequence[Evaluator]):
+        super().__init__()
+        self.grid, self.evaluators = list(grid), list(evaluators)
+
+    def _check(self, stages: Sequence[Estimator | Transformer]) -> None:
+        varied = {setting.parent for settings in self.grid for setting in settings}
+        if not (self.grid and self.evaluators) or varied.difference(stage.uid for stage in stages):
+            raise ValueError("a search needs an evaluator and a grid over parameters of its own stages")
+
+    def _rank(self, metrics: Sequence[float | None]) -> list[tuple[bool, float]]:
+        signs = (-1 if evaluator.isLargerBetter() else 1 for evaluator in self.evaluators)
+        return [(value is None, sign * (value or 0)) for sign, value in zip(signs, metrics)]
+
+    def _ranked(self, models: Sequence[PipelineModel], values: Sequence[float | None]) -> HoldoutSearchModel:
+        """``values`` has those of all evaluators for one candidate after another."""
+        tried = [
+            Tried({setting.name: value for setting, value in settings.items()}, list(metrics), model)
+            for settings, metrics, model in zip(self.grid, batched(values, len(self.evaluators)), models, strict=True)
+        ]
+        return HoldoutSearchModel(tried, min(range(len(tried)), key=lambda one: self._rank(tried[one].metrics)))
+
+
+class HoldoutSearch(_Search):
     """Fits ``pipeline`` on the ``training`` rows for each map of ``grid``, and judges it on the ``validation`` rows.
 
     Both are SQL conditions on the input. The first evaluator decides and each further one breaks ties; an undefined
@@ -96,35 +126,67 @@ class HoldoutSearch(Estimator):
         training: str,
         validation: str,
     ):
-        super().__init__()
-        self.pipeline, self.grid, self.evaluators = pipeline, list(grid), list(evaluators)
-        self.training, self.validation = training, validation
+        super().__init__(grid, evaluators)
+        self.pipeline, self.training, self.validation = pipeline, training, validation
 
     def _n_shared(self) -> int:
         """How many leading stages are the same for all candidates."""
         owners = [stage.uid for stage in self.pipeline.getStages()]
-        varied = {setting.parent for settings in self.grid for setting in settings}
-        if not (self.grid and self.evaluators) or varied.difference(owners):
-            raise ValueError("a search needs an evaluator and a grid over parameters of the pipeline's own stages")
-        return min(map(owners.index, varied), default=len(owners))
-
-    def _rank(self, metrics: Sequence[float | None]) -> list[tuple[bool, float]]:
-        signs = (-1 if evaluator.isLargerBetter() else 1 for evaluator in self.evaluators)
-        return [(value is None, sign * (value or 0)) for sign, value in zip(signs, metrics)]
+        return min((owners.index(one.parent) for settings in self.grid for one in settings), default=len(owners))
+
+    def _fit_varied(self, stages: Sequence[Estimator | Transformer], train: DataFrame) -> list[PipelineModel]:
+        """The first stage gets the whole grid at once, so that it can share work between the candidates."""
+        spark, own_stages = train.sparkSession, [list(stages) for _ in self.grid]
+        if stages and isinstance(stages[0], Estimator):
+            fits = stages[0].fitMultiple(train, self.grid)
+            for number, model in concurrently(spark, [partial(next, fits)] * len(self.grid)):
+                own_stages[number][0] = model
+        pipelines = (Pipeline(stages=own) for own in own_stages)
+        return concurrently(spark, [partial(own.fit, train, settings) for own, settings in zip(pipelines, self.grid)])
 
     def _fit(self, dataset: DataFrame) -> HoldoutSearchModel:
+        self._check(self.pipeline.getStages())
         spark, stages, n_shared = dataset.sparkSession, self.pipeline.getStages(), self._n_shared()
         shared = Pipeline(stages=stages[:n_shared]).fit(dataset.where(self.training))
         sides = (shared.transform(dataset.where(side)) for side in (self.training, self.validation))
         train, validation = concurrently(spark, [partial(materialize, rows) for rows in sides])
 
-        rest = Pipeline(stages=stages[n_shared:])
-        fitted = concurrently(spark, [partial(rest.fit, train, settings) for settings in self.grid])
+        fitted = self._fit_varied(stages[n_shared:], train)
         judgements = [partial(one.evaluate, own.transform(validation)) for own in fitted for one in self.evaluators]
         values = [None if isnan(value) else value for value in concurrently(spark, judgements)]
+        return self._ranked([PipelineModel([*shared.stages, *own.stages]) for own in fitted], values)
 
-        tried = []
-        for settings, metrics, own in zip(self.grid, batched(values, len(self.evaluators)), fitted):
-            by_name = {setting.name: value for setting, value in settings.items()}
-            tried.append(Tried(by_name, list(metrics), PipelineModel([*shared.stages, *own.stages])))
-        return HoldoutSearchModel(tried, min(range(len(tried)), key=lambda one: self._rank(tried[one].metrics)))
+
+class FoldSearch(_Search):
+    """Cross-validates ``booster`` for each map of ``grid``, and gives each candidate as fitted on all rows.
+
+    ``fold`` is SQL for a number from 0 to ``n_folds - 1``; rows with any other value or none are always learnt from.
+    A metric is the mean over the folds in which it is defined. The winner is chosen as in :class:`HoldoutSearch`.
+    """
+
+    def __init__(
+        self,
+        booster: Booster,
+        grid: Sequence[dict[Param, Any]],
+        evaluators: Sequence[Evaluator],
+        fold: str,
+        n_folds: int,
+    ):
+        super().__init__(grid, evaluators)
+        self.booster, self.n_folds = booster, n_folds
+        self.fold = f"IF(({fold}) BETWEEN 0 AND {n_folds - 1}, int({fold}), {n_folds})"
+
+    def _fit(self, dataset: DataFrame) -> HoldoutSearchModel:
+        self._check([self.booster])
+        rows = materialize(dataset.where(self.booster["trainingRows"]))
+        fitted = self.booster.fitFolds(rows, self.grid, self.fold, self.n_folds)
+        judgements = [
+            partial(evaluator.evaluate, models[fold].transform(rows.where(f"{self.fold} = {fold}")))
+            for models in fitted
+            for evaluator in self.evaluators
+            for fold in range(self.n_folds)
+        ]
+        by_fold = batched(concurrently(rows.sparkSession, judgements), self.n_folds)
+        defined = ([value for value in values if not isnan(value)] for values in by_fold)
+        means = [fmean(values) if values else None for values in defined]
+        return self._ranked([PipelineModel([models[-1]]) for models in fitted], means)

@@ -1,17 +1,24 @@
-"""The library's preprocessing and count models as ``pyspark.ml`` stages.
+"""The library's preprocessing, count models and boosted classifier as ``pyspark.ml`` stages.
 
 They chain with any other stage in a ``Pipeline``, are tuned by Spark's validators or by
 :class:`~tallyfield.ml.search.HoldoutSearch`, and save and load like MLlib's own. All that a model has learnt lies in
 its parameters. Columns are matched by name, and a row's prediction never depends on the other rows.
 """
 
-from dataclasses import asdict
+from abc import abstractmethod
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, replace
 from fnmatch import fnmatchcase
+from itertools import batched
+from math import nan
 from typing import Any, ClassVar
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol
+from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol, HasProbabilityCol, HasThreshold
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +26,7 @@ from pyspark.sql import functions as F
 from tallyfield.functions.expressions import double, identifier
 from tallyfield.ml.boosted_model import BoostedTrees
 from tallyfield.ml.boosting import Candidate, fit_boosted_trees
+from tallyfield.ml.classification_metrics import ROC_AREA, roc_curve
 from tallyfield.ml.glm import CountRegression, fit_count_regression
 from tallyfield.ml.pca import Components, fit_components
 from tallyfield.ml.trees import TreeSettings
@@ -45,7 +53,9 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         return self.getOrDefault(name)
 
 
-class _Learner(Stage, Estimator):
+class LearningStage(Stage, Estimator):
+    """An estimator that can be told to learn from only some of the rows that it is given."""
+
     trainingRows = parameter("trainingRows", "the SQL condition for the rows to learn from", TypeConverters.toString)
     defaults = {"trainingRows": "true"}
 
@@ -65,7 +75,7 @@ class MedianImputerModel(Stage, Model):
         return dataset.withColumns({name: F.expr(f"nvl({_as_double(name)}, {double(fill)})") for name, fill in fills})
 
 
-class MedianImputer(_Learner, HasInputCols):
+class MedianImputer(LearningStage, HasInputCols):
     """Learns exact, interpolated medians, which MLlib's ``Imputer`` does not give; 0 for a column without values."""
 
     def _fit(self, dataset: DataFrame) -> MedianImputerModel:
@@ -89,7 +99,7 @@ class PrincipalComponentsModel(_NamesComponents, Model):
         return dataset.withColumns({name: F.expr(score) for name, score in scores.items()})
 
 
-class PrincipalComponents(_Learner, _NamesComponents, HasInputCols):
+class PrincipalComponents(LearningStage, _NamesComponents, HasInputCols):
     """Standardises columns without gaps and keeps the fewest components that hold a share of their variance."""
 
     varianceKept = parameter("varianceKept", "the share of the variance to keep", TypeConverters.toFloat)
@@ -100,7 +110,9 @@ class PrincipalComponents(_Learner, _NamesComponents, HasInputCols):
         return PrincipalComponentsModel(components=asdict(found), outputPrefix=self["outputPrefix"])
 
 
-class _CountLearner(_Learner, HasLabelCol, HasPredictionCol):
+class FeatureStage(LearningStage):
+    """An estimator that learns from feature columns."""
+
     featureCols = parameter(
         "featureCols",
         "the features; a name with * stands for all that match, as the number of components is only known once fitted",
@@ -128,7 +140,7 @@ class CountRegressorModel(Stage, Model, HasPredictionCol):
         return dataset.withColumn(self["predictionCol"], self.regression.prediction())
 
 
-class CountRegressor(_CountLearner):
+class CountRegressor(FeatureStage, HasLabelCol, HasPredictionCol):
     """Negative binomial regression with a log link; Poisson regression at dispersion 0."""
 
     offsetCol = parameter("offsetCol", "the logarithm of the exposure, if there is one", TypeConverters.toString)
@@ -144,9 +156,7 @@ class CountRegressor(_CountLearner):
         return CountRegressorModel(fitted=asdict(fitted), predictionCol=self["predictionCol"])
 
 
-class PoissonBoosterModel(Stage, Model, HasPredictionCol):
-    """Adds the expected count under boosted trees."""
-
+class _BoostedModel(Stage, Model, HasPredictionCol):
     fitted = parameter("fitted", "the feature names, bin edges, settings and trees")
 
     @property
@@ -154,20 +164,104 @@ class PoissonBoosterModel(Stage, Model, HasPredictionCol):
         """The trees, for listing or explaining them."""
         return BoostedTrees.from_document(self["fitted"])
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(self["predictionCol"], self.trees.prediction())
 
+class Booster(FeatureStage, HasLabelCol, HasPredictionCol):
+    """Boosted trees on features without gaps; rows without a label are ignored.
 
-class PoissonBooster(_CountLearner):
-    """Boosted trees with Poisson loss, on features without gaps."""
+    The candidates of a search share their passes over the rows, so many take little longer than the slowest alone.
+    """
 
     settings = parameter("settings", "the fields of TreeSettings that differ from their defaults")
     stoppingRows = parameter("stoppingRows", "the SQL condition for the rows to stop on", TypeConverters.toString)
     defaults = {"settings": {}, "stoppingRows": "false"}
+    loss: ClassVar[str]
+
+    def _candidate(self, held_out: int) -> Candidate:
+        return Candidate(TreeSettings(**self["settings"]), held_out)
+
+    @abstractmethod
+    def _model(self, trees: BoostedTrees) -> Model:
+        """The stage that applies the fitted trees."""
+
+    def _fit_together(
+        self, dataset: DataFrame, grid: Sequence[dict[Param, Any]], fold: str | None, held_out: Sequence[int]
+    ) -> list[list[Model]]:
+        """Per parameter map a model for each held-out fold. Maps that agree on rows, label and features fit as one."""
+        boosters, alike, models = [self.copy(settings) for settings in grid], defaultdict(list), {}
+        for number, own in enumerate(boosters):
+            label, stopping = identifier(own["labelCol"]), own["stoppingRows"]
+            rows = f"(({own['trainingRows']}) OR ({stopping})) AND {label} IS NOT NULL"
+            alike[rows, fold or f"IF({stopping}, 1, 0)", label, *own._features(dataset)].append(number)
+        for (rows, own_fold, label, *features), numbers in alike.items():
+            candidates = [boosters[number]._candidate(one) for number in numbers for one in held_out]
+            fitted = fit_boosted_trees(dataset.where(rows), features, label, self.loss, candidates, own_fold)
+            for number, trees in zip(numbers, batched(fitted, len(held_out))):
+                models[number] = list(map(boosters[number]._model, trees))
+        return [models[number] for number in range(len(boosters))]
+
+    def _fit(self, dataset: DataFrame) -> Model:
+        return next(self.fitMultiple(dataset, [{}]))[1]
+
+    def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict[Param, Any]]) -> Iterator[tuple[int, Model]]:
+        """The number and model of each parameter map. Spark's validators and ``HoldoutSearch`` call this."""
+        return enumerate([model for (model,) in self._fit_together(dataset, paramMaps, None, [1])])
+
+    def fitFolds(
+        self, dataset: DataFrame, paramMaps: Sequence[dict[Param, Any]], fold: str, n_folds: int
+    ) -> list[list[Model]]:
+        """Per parameter map, the models that leave out each value of the SQL ``fold``, and last the one of all rows."""
+        for own in map(self.copy, paramMaps):
+            if own["settings"].get("patience") or own["stoppingRows"] != "false":
+                raise ValueError("cross-validation needs a fixed number of trees, or a fold would judge its own choice")
+        return self._fit_together(dataset, paramMaps, fold, [*range(n_folds), -1])
+
+
+class PoissonBoosterModel(_BoostedModel):
+    """Adds the expected count under boosted trees."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self["predictionCol"], self.trees.prediction())
+
+
+class PoissonBooster(Booster):
+    """Boosted trees with Poisson loss."""
+
+    loss = "poisson"
 
-    def _fit(self, dataset: DataFrame) -> PoissonBoosterModel:
-        rows = dataset.where(f"({self['trainingRows']}) OR ({self['stoppingRows']})")
-        candidates, fold = [Candidate(TreeSettings(**self["settings"]), 1)], f"IF({self['stoppingRows']}, 1, 0)"
-        label = identifier(self["labelCol"])
-        (trees,) = fit_boosted_trees(rows, self._features(dataset), label, "poisson", candidates, fold)
+    def _model(self, trees: BoostedTrees) -> PoissonBoosterModel:
         return PoissonBoosterModel(fitted=trees.to_document(), predictionCol=self["predictionCol"])
+
+
+class BoostedClassifierModel(_BoostedModel, HasProbabilityCol, HasThreshold):
+    """Adds the vector of both classes' probabilities, as MLlib does, and predicts 1 from the threshold upwards."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        name = self["probabilityCol"]
+        scored, positive = dataset.withColumn(name, self.trees.prediction()), F.col(identifier(name))
+        verdict, both = (positive >= self["threshold"]).cast("double"), F.array(1 - positive, positive)
+        return scored.withColumns({name: array_to_vector(both), self["predictionCol"]: verdict})
+
+
+class BoostedClassifier(Booster, HasProbabilityCol, HasThreshold):
+    """Boosted trees with logistic loss, for a label of 0 or 1."""
+
+    balanced = parameter("balanced", "whether both classes carry the same total weight", TypeConverters.toBoolean)
+    defaults = {"balanced": False}
+    loss = "logistic"
+
+    def _candidate(self, held_out: int) -> Candidate:
+        return replace(super()._candidate(held_out), balanced=self["balanced"])
+
+    def _model(self, trees: BoostedTrees) -> BoostedClassifierModel:
+        outputs = {name: self[name] for name in ("predictionCol", "probabilityCol", "threshold")}
+        return BoostedClassifierModel(fitted=trees.to_document(), **outputs)
+
+
+class RocEvaluator(Stage, Evaluator, HasLabelCol, HasProbabilityCol):
+    """The exact area under the ROC curve, which MLlib bins by default; NaN unless both classes occur."""
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        score = vector_to_array(F.col(identifier(self["probabilityCol"])))[1]
+        judged = dataset.select(score.alias("score"), F.col(identifier(self["labelCol"])).alias("label"))
+        (area,) = roc_curve(judged, [], "score", "label = 1").selectExpr(ROC_AREA).first()
+        return nan if area is None else area

@@ -59,13 +59,18 @@ class CountEvaluator(Stage, Evaluator, HasLabelCol, HasPredictionCol):
         return self["metricName"] != "rate_mae"
 
 
+def preprocessing_stages(training_rows: str = "true") -> list[Stage]:
+    """Exposure, median filling, and the poverty components ``poverty_pc*``."""
+    poverty = {"inputCols": POVERTY_COLUMNS, "outputPrefix": "poverty_pc", "varianceKept": POVERTY_VARIANCE_KEPT}
+    imputer = MedianImputer(inputCols=RAW_FEATURES, trainingRows=training_rows)
+    return [Exposure(), imputer, PrincipalComponents(**poverty, trainingRows=training_rows)]
+
+
 def count_pipeline(dispersion: float = 1.0) -> Pipeline:
-    """Exposure, median filling, poverty components and the regression. Once fitted it needs no ``cases`` column."""
+    """The preprocessing and the regression. Once fitted it needs no ``cases`` column."""
     columns = {"labelCol": "cases", "offsetCol": "log_exposure", "predictionCol": "predicted"}
-    poverty = {"inputCols": POVERTY_COLUMNS, "outputPrefix": "poverty_pc", "varianceKept": POVERTY_VARIANCE_KEPT}
     regressor = CountRegressor(featureCols=[*CANDIDATES, "poverty_pc*"], dispersion=dispersion, **columns)
-    imputer = MedianImputer(inputCols=RAW_FEATURES)
-    return Pipeline(stages=[Exposure(), imputer, PrincipalComponents(**poverty), regressor])
+    return Pipeline(stages=[*preprocessing_stages(), regressor])
 
 
 def labelled_panel(panel: DataFrame, study: Study) -> DataFrame:

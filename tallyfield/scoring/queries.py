@@ -18,14 +18,18 @@ from tallyfield.modelling.count_model import (
     fit_boosted,
     fit_regression,
 )
+from tallyfield.modelling.packaging import labelled_panel
 from tallyfield.modelling.registry import CHALLENGER, CHAMPION, Registry, model_folder
-from tallyfield.modelling.table import TRAIN, Preprocessing, derive_model_rows
+from tallyfield.modelling.table import TEST, TRAIN, Preprocessing, derive_model_rows
 from tallyfield.operators.profiling import union_all
+from tallyfield.panels.derived import COVARIATES
 from tallyfield.panels.lake import open_layers
+from tallyfield.scoring.pipeline import package_scorer, packaged_scores
 from tallyfield.scoring.scorer import Scorer, requested_units, score_by_alias, side_by_side, unit_years
 from tallyfield.scoring.views import Search, leading_regions, ranked_units, search_page, yearly_history
 from tallyfield.session import concurrently, materialize, scratch_folder
 from tallyfield.sources.documents import exists, write_document
+from tallyfield.sources.parquet import write_table
 
 EXAMPLE_SEARCHES = (
     Search(text=" San ", sort_by="rate", descending=True),
@@ -131,3 +135,11 @@ def challenger_rollout(spark: SparkSession, source: str, registry: str | None =
         scores.append(score_by_alias(units, versions.folder).selectExpr(f"{stage} AS stage", "*"))
     write_document(spark, f"{versions.folder}/rollout.json", changes)
     return union_all(scores)
+
+
+def packaged_risk_scores(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Save feature selection, tuned trees, intervals and tiers as one model, and score the test year's raw rows."""
+    layers, folder = open_layers(spark, source), target or scratch_folder(spark, "scorer")
+    rows = write_table(labelled_panel(layers.panel("cases", *COVARIATES), layers.study), scratch_folder(spark, "panel"))
+    package_scorer(rows, folder)
+    return packaged_scores(rows.where(TEST).drop("cases", "split"), folder)

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil, floor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfield.functions.expressions import double, named
 from tallyfield.functions.text import zero_pad
+from tallyfield.ml.intervals import N_DRAWS, interval_bounds
 from tallyfield.modelling.count_model import RESIDUALS, CountModel
 from tallyfield.modelling.metrics import per_thousand
 from tallyfield.modelling.registry import CHALLENGER, CHAMPION, NoChampionError, Registry
@@ -19,13 +19,11 @@ from tallyfield.operators.sampling import draw_with_replacement
 # The rates per 1,000 at which the high and the medium tier begin.
 HIGH_RATE, MEDIUM_RATE = 1.5, 0.8
 
-N_DRAWS = 200
 
-
-def risk_tier(rate: str) -> str:
+def risk_tier(rate: str, high: float = HIGH_RATE, medium: float = MEDIUM_RATE) -> str:
     """SQL for 'high', 'medium' or 'low'; null without a rate."""
     return (
-        f"CASE WHEN {rate} >= {double(HIGH_RATE)} THEN 'high' WHEN {rate} >= {double(MEDIUM_RATE)} THEN 'medium' "
+        f"CASE WHEN {rate} >= {double(high)} THEN 'high' WHEN {rate} >= {double(medium)} THEN 'medium' "
         f"WHEN {rate} IS NOT NULL THEN 'low' END"
     )
 
@@ -66,18 +64,10 @@ class Scorer:
             "parent",
             *named(unit_code=zero_pad("unit", 5)),
             *"unit_name parent_name year predicted".split(),
-            *named(low=self._bound((1 - coverage) / 2), high=self._bound((1 + coverage) / 2)),
+            *named(**interval_bounds("predicted", self.draws, coverage)),
             *named(rate=rate, tier=risk_tier(rate), n_draws=str(len(self.draws))),
         )
 
-    def _bound(self, level: float) -> str:
-        """A percentile of max(0, predicted + draw). Clipping keeps the order, so two draws decide it for every row."""
-        if not self.draws:
-            return "predicted"
-        position = level * (len(self.draws) - 1)
-        below, above = (f"greatest(predicted + {double(self.draws[at(position)])}, 0)" for at in (floor, ceil))
-        return f"{below} + ({above} - {below}) * {double(position % 1)}"
-
 
 def side_by_side(units: DataFrame, champion: CountModel, challenger: CountModel | None) -> DataFrame:
     """Both models' cases, rate and tier per unit, and challenger minus champion; null without a challenger."""
