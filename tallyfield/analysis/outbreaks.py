@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfield.functions.calendar import FIRST_YEAR, LAST_YEAR, WEEKS_PER_YEAR, weeks_up_to
+from tallyfield.functions.calendar import FIRST_YEAR, LAST_YEAR, STUDY_YEARS, WEEKS_PER_YEAR
 from tallyfield.functions.expressions import double, map_of, named
 from tallyfield.functions.numbers import rate
 from tallyfield.session import materialize, spread
@@ -20,28 +20,38 @@ from tallyfield.sources.parquet import write_table
 
 HORIZONS = (2, 4, 6)
 
+# A week has the same number in every study, so those before the default first year have negative ones.
 WEEK_NUMBER = f"(year - {FIRST_YEAR}) * {WEEKS_PER_YEAR} + week - 1"
 _BY_WEEK = "OVER (PARTITION BY unit ORDER BY t)"
-YEAR_AND_WEEK = {"year": f"int(t DIV {WEEKS_PER_YEAR} + {FIRST_YEAR})", "week": f"int(t % {WEEKS_PER_YEAR} + 1)"}
+YEAR_AND_WEEK = {
+    "year": f"int(floor(t / {WEEKS_PER_YEAR}) + {FIRST_YEAR})",
+    "week": f"int(pmod(t, {WEEKS_PER_YEAR}) + 1)",
+}
+
+
+def week_numbers(years: range) -> range:
+    """The ``WEEK_NUMBER`` of every week of these years."""
+    return range((years.start - FIRST_YEAR) * WEEKS_PER_YEAR, (years.stop - FIRST_YEAR) * WEEKS_PER_YEAR)
 
 
 def week_number(year: int, week: int, last_year: int = LAST_YEAR) -> int:
-    """A week's place in the study, from 0, as ``WEEK_NUMBER`` gives it in SQL."""
-    if not (FIRST_YEAR <= year <= last_year and 1 <= week <= WEEKS_PER_YEAR):
+    """A week's number, as ``WEEK_NUMBER`` gives it in SQL."""
+    if not (year <= last_year and 1 <= week <= WEEKS_PER_YEAR):
         raise ValueError(f"the weekly panel has no week {week} of {year}")
     return (year - FIRST_YEAR) * WEEKS_PER_YEAR + week - 1
 
 
 def moving_baseline_alerts(
-    weeks: DataFrame, window: int = 7, sigmas: float = 3, last_year: int = LAST_YEAR
+    weeks: DataFrame, window: int = 7, sigmas: float = 3, years: range = STUDY_YEARS
 ) -> DataFrame:
     """The weeks whose cases exceed the mean of the ``window`` weeks before by ``sigmas`` sample deviations.
 
     This is the C1 method of Hutwagner et al. (2003). Missing weeks count as 0, so ``weeks`` may be the dense
     panel or only its reported weeks.
     """
+    span = week_numbers(years)
     # A silent week can only stand out after negative corrections, so only those get explicit zero rows.
-    reach = f"least(reported + IF(cases < 0, {window}, 0), {weeks_up_to(last_year) - 1})"
+    reach = f"least(reported + IF(cases < 0, {window}, 0), {span[-1]})"
     series = (
         weeks.selectExpr("unit", "cases", f"{WEEK_NUMBER} AS reported")
         .where("cases != 0")
@@ -56,8 +66,8 @@ def moving_baseline_alerts(
     )
     # Both sides of the test are scaled to whole numbers, so a week exactly on the limit never alerts by rounding.
     scaled = sums.select("*", *named(rise=f"{window} * cases - total", spread=f"{window} * squares - pow(total, 2)"))
-    alerts = scaled.where(
-        f"t >= {window} AND rise > 0 AND pow(rise, 2) * {window - 1} > {double(sigmas**2 * window)} * spread"
+    alerts = scaled.where(f"t >= {span[0] + window}").where(
+        f"rise > 0 AND pow(rise, 2) * {window - 1} > {double(sigmas**2 * window)} * spread"
     )
     sigma = f"sqrt(greatest(spread, 0) / {window * (window - 1)})"
     return alerts.select(
@@ -93,7 +103,7 @@ class OutbreakModel:
     the last 52 weeks times a seasonal factor from the ``curves`` of its stratum, as single units report too little
     for a curve of their own. The variance is quasi-Poisson with the unit's recent dispersion. Nothing that
     happens later influences an alert. The weeks up to ``last_year`` were known to the fit; all later years take the
-    curve that follows from them.
+    curve that follows from them. The ``first_year`` only serves as the baseline of the second.
     """
 
     units: DataFrame
@@ -101,19 +111,21 @@ class OutbreakModel:
     sigmas: float = 2
     min_cases: int = 2
     last_year: int = LAST_YEAR
+    first_year: int = FIRST_YEAR
 
     @classmethod
-    def fit(cls, weeks: DataFrame, units: DataFrame, harmonics: int = 2, last_year: int = LAST_YEAR) -> Self:
+    def fit(cls, weeks: DataFrame, units: DataFrame, harmonics: int = 2, years: range = STUDY_YEARS) -> Self:
         """Learn each year's seasonal curves from the years before it. Further columns of ``units`` are carried."""
         units = materialize(units)
         counts = weeks.select("unit", "year", "week", "cases").where("cases > 0").join(units, "unit")
-        return cls(units, materialize(_seasonal_curves(counts, harmonics, last_year + 1)), last_year=last_year)
+        curves = materialize(_seasonal_curves(counts, harmonics, years[-1] + 1))
+        return cls(units, curves, last_year=years[-1], first_year=years[0])
 
     def save(self, folder: str) -> None:
         """Write the units, the curves and, last of all, the alert rule."""
         write_table(self.units, f"{folder}/units")
         write_table(self.curves, f"{folder}/curves")
-        rule = {"sigmas": self.sigmas, "min_cases": self.min_cases, "last_year": self.last_year}
+        rule = {name: getattr(self, name) for name in ("sigmas", "min_cases", "first_year", "last_year")}
         write_document(self.units.sparkSession, f"{folder}/rule.json", rule)
 
     @staticmethod
@@ -131,7 +143,7 @@ class OutbreakModel:
         """Each unit's weeks ``t`` with their cases, seasonal factor and the summed factors of the weeks ahead."""
 
         def season(weeks_ahead: Iterable[int]) -> str:
-            return " + ".join(f"coalesce(curve[(t + {ahead}) % {WEEKS_PER_YEAR}], 1D)" for ahead in weeks_ahead)
+            return " + ".join(f"coalesce(curve[pmod(t + {ahead}, {WEEKS_PER_YEAR})], 1D)" for ahead in weeks_ahead)
 
         years = [FIRST_YEAR + t // WEEKS_PER_YEAR for t in (first, last)]
         counts = weeks.where(F.col("year").between(*years)).where("cases > 0")
@@ -159,7 +171,7 @@ class OutbreakModel:
         today's forecast; it is null where the scored weeks end too soon. By default all fitted years but the first
         are scored.
         """
-        scored = range(WEEKS_PER_YEAR, weeks_up_to(self.last_year)) if scored is None else scored
+        scored = week_numbers(range(self.first_year + 1, self.last_year + 1)) if scored is None else scored
 
         def trailing_year(running_sum: str) -> str:
             return f"lag({running_sum}) {_BY_WEEK} - lag({running_sum}, {WEEKS_PER_YEAR + 1}, 0) {_BY_WEEK}"
@@ -215,8 +227,8 @@ def alert_backtest(baselines: DataFrame, horizons: Sequence[int] = HORIZONS) ->
     return totals.select("*", *shares).select("*", *named(lift=rate("precision", "outbreak_rate")))
 
 
-def fit_outbreak_model(half_years: DataFrame, weeks: DataFrame, last_year: int = LAST_YEAR) -> OutbreakModel:
+def fit_outbreak_model(half_years: DataFrame, weeks: DataFrame, years: range = STUDY_YEARS) -> OutbreakModel:
     """Fit with strata whose seasons may differ: mostly rural or not, and equipped for hard deliveries or not."""
     stratum = "concat(IF(pct_rural >= 50, 'rural', 'urban'), IF(capacity_score >= 2, '_equipped', '_basic'))"
     units = half_years.select("unit", "parent", *named(stratum=stratum)).distinct()
-    return OutbreakModel.fit(weeks, units, last_year=last_year)
+    return OutbreakModel.fit(weeks, units, years=years)

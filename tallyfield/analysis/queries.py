@@ -96,7 +96,7 @@ def rate_by_capacity_score(spark: SparkSession, source: str) -> DataFrame:
 def weekly_seasonality(spark: SparkSession, source: str) -> DataFrame:
     """Describe the national weekly pattern of cases and flag unusual weeks."""
     layers = open_layers(spark, source)
-    return territory.seasonal_pattern(layers.weeks, last_year=layers.study.last_year)
+    return territory.seasonal_pattern(layers.weeks, years=layers.study.years)
 
 
 def territorial_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -109,7 +109,8 @@ def territorial_report(spark: SparkSession, source: str, target: str | None = No
         }
         layers = Lake(spark, target)
         concurrently(spark, [partial(write_table, panel, layers.path(name)) for name, panel in panels.items()])
-    return territory.write_territorial_report(layers.panel(), layers.weeks, f"{target}/summary.json")
+    summary = f"{target}/summary.json"
+    return territory.write_territorial_report(layers.panel(), layers.weeks, summary, layers.study.years)
 
 
 def target_diagnostics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -145,14 +146,14 @@ def variance_inflation(spark: SparkSession, source: str) -> DataFrame:
 def outbreak_alerts(spark: SparkSession, source: str) -> DataFrame:
     """Alert on weeks in which a unit's cases jump above its own moving baseline."""
     layers = open_layers(spark, source)
-    return outbreaks.moving_baseline_alerts(layers.weeks, last_year=layers.study.last_year)
+    return outbreaks.moving_baseline_alerts(layers.weeks, years=layers.study.years)
 
 
 def seasonal_outbreak_backtest(spark: SparkSession, source: str) -> DataFrame:
     """Raise alerts against a moving seasonal baseline and score them 2, 4 and 6 weeks ahead."""
     layers = open_layers(spark, source)
     weeks = materialize(layers.weeks)
-    model = outbreaks.fit_outbreak_model(layers.panel("population", "capacity"), weeks, layers.study.last_year)
+    model = outbreaks.fit_outbreak_model(layers.panel("population", "capacity"), weeks, layers.study.years)
     return outbreaks.alert_backtest(model.baselines(weeks))
 
 

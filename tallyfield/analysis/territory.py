@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.functions.calendar import FIRST_YEAR, LAST_YEAR, PANDEMIC_YEARS, WEEKS_PER_YEAR
+from tallyfield.functions.calendar import PANDEMIC_YEARS, STUDY_YEARS, WEEKS_PER_YEAR, all_years
 from tallyfield.functions.expressions import case_when, literal, named
 from tallyfield.functions.numbers import pearson, rate
 from tallyfield.operators.ranking import top_rows
@@ -91,13 +91,13 @@ def rates_by_capacity(units: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_pattern(weeks: DataFrame, limit_pct: float = 15, last_year: int = LAST_YEAR) -> DataFrame:
+def seasonal_pattern(weeks: DataFrame, limit_pct: float = 15, years: range = STUDY_YEARS) -> DataFrame:
     """The national total of each week number across the years, ``flagged`` if far from the average week.
 
     ``weeks`` may be the dense weekly panel or only its reported weeks.
     """
     calendar = weeks.sparkSession.range(1, WEEKS_PER_YEAR + 1, numPartitions=1).selectExpr(
-        f"explode(sequence({FIRST_YEAR}, {last_year})) AS year", "int(id) AS week", "0L AS cases"
+        f"explode({all_years(years)}) AS year", "int(id) AS week", "0L AS cases"
     )
     every_week = weeks.select("year", "week", "cases").unionByName(calendar)
     totals = every_week.groupBy("year", "week").agg(*named(n="sum(cases)"))
@@ -107,7 +107,7 @@ def seasonal_pattern(weeks: DataFrame, limit_pct: float = 15, last_year: int = L
     return compared.select("*", *named(flagged=f"coalesce(abs(deviation_pct) > {limit_pct}, false)"))
 
 
-def write_territorial_report(panel: DataFrame, weeks: DataFrame, path: str) -> DataFrame:
+def write_territorial_report(panel: DataFrame, weeks: DataFrame, path: str, years: range = STUDY_YEARS) -> DataFrame:
     """Write the seven analyses in full to one JSON document and return each row's headline figure."""
     units = materialize(unit_totals(panel))
     analyses = {
@@ -117,7 +117,7 @@ def write_territorial_report(panel: DataFrame, weeks: DataFrame, path: str) -> D
         "structural_correlation": (covariate_correlations(units), "pair", "correlation"),
         "suspicious_silence": (silent_poor_units(units), "unit", "poverty_total"),
         "rate_by_capacity_score": (rates_by_capacity(units), "capacity_score", "rate"),
-        "weekly_seasonality": (seasonal_pattern(weeks), "week", "deviation_pct"),
+        "weekly_seasonality": (seasonal_pattern(weeks, years=years), "week", "deviation_pct"),
     }
     summary = all_records({name: rows for name, (rows, _, _) in analyses.items()})
     write_document(panel.sparkSession, path, summary)

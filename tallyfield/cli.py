@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.plans.model_cycle import retrain_and_promote
 from tallyfield.plans.refresh import daily_refresh
-from tallyfield.plans.study_years import roll_study_year
+from tallyfield.plans.study_years import roll_study_year, start_study
 from tallyfield.plans.surveillance import weekly_surveillance_run
 from tallyfield.session import build_session
 from tallyfield.sources.csv_files import write_csv
@@ -20,7 +20,7 @@ from tallyfield.sources.parquet import write_table
 
 Jobs = dict[str, Callable[..., DataFrame]]
 
-SCHEDULED_RUNS = (daily_refresh, retrain_and_promote, weekly_surveillance_run, roll_study_year)
+SCHEDULED_RUNS = (daily_refresh, retrain_and_promote, weekly_surveillance_run, start_study, roll_study_year)
 JOB_PACKAGES = ("ingest", "panels", "analysis", "modelling", "scoring", "experiments", "ledger", "streaming")
 WRITERS = {"parquet": write_table, "csv": write_csv, "json": write_json}
 

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-# The feed begins in the first year. The last is where a study ends unless its caller says otherwise.
+# The years of a study unless its caller says otherwise.
 FIRST_YEAR = 2016
 LAST_YEAR = 2022
 STUDY_YEARS = range(FIRST_YEAR, LAST_YEAR + 1)
@@ -17,21 +17,33 @@ REFORM_YEAR = 2022
 
 @dataclass(frozen=True)
 class Study:
-    """The last year that the panels cover, and the years on which models are validated and tested."""
+    """The years that the panels cover, and those on which models are validated and tested."""
 
     last_year: int = LAST_YEAR
     validation_year: int = LAST_YEAR - 1
     test_year: int = LAST_YEAR
+    first_year: int = FIRST_YEAR
 
     def __post_init__(self) -> None:
-        if not FIRST_YEAR < self.validation_year < self.test_year <= self.last_year:
+        if not self.first_year < self.validation_year < self.test_year <= self.last_year:
             raise ValueError(f"a study needs a training, a validation and a test year in that order, unlike {self}")
 
     @classmethod
-    def ending(cls, last_year: int, validation_year: int | None = None, test_year: int | None = None) -> Self:
+    def ending(
+        cls,
+        last_year: int,
+        validation_year: int | None = None,
+        test_year: int | None = None,
+        first_year: int = FIRST_YEAR,
+    ) -> Self:
         """A study that by default tests on its last year and validates on the year before the test."""
         test_year = test_year or last_year
-        return cls(last_year, validation_year or test_year - 1, test_year)
+        return cls(last_year, validation_year or test_year - 1, test_year, first_year)
+
+    @property
+    def years(self) -> range:
+        """All years of the study."""
+        return range(self.first_year, self.last_year + 1)
 
     def split_of(self, year: str) -> str:
         """'train' for all years before the 'validation' year, 'test' for the test year, and else null."""
@@ -41,19 +53,14 @@ class Study:
         )
 
 
-def years_up_to(last_year: int) -> range:
-    """The years of a study."""
-    return range(FIRST_YEAR, last_year + 1)
-
-
-def weeks_up_to(last_year: int) -> int:
-    """How many weeks a unit has in a study."""
-    return WEEKS_PER_YEAR * len(years_up_to(last_year))
+def in_study(year: str, years: range = STUDY_YEARS) -> str:
+    """Whether a year lies in the span that the panels cover."""
+    return f"({year} BETWEEN {years[0]} AND {years[-1]})"
 
 
-def in_study(year: str, last_year: int = LAST_YEAR) -> str:
-    """Whether a year lies in the span that the panels cover."""
-    return f"({year} BETWEEN {FIRST_YEAR} AND {last_year})"
+def all_years(years: range) -> str:
+    """The years of a study as an array."""
+    return f"sequence({years[0]}, {years[-1]})"
 
 
 def half_of(week: str) -> str:

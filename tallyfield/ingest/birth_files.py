@@ -12,7 +12,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyfield.functions.calendar import LAST_YEAR, in_study
+from tallyfield.functions.calendar import STUDY_YEARS, in_study
 from tallyfield.functions.expressions import array_of, case_when, computed_once, literal, map_of, named
 from tallyfield.functions.numbers import whole_number
 from tallyfield.functions.text import outside_quotes, slug, split_fields, trimmed
@@ -75,7 +75,7 @@ def _field_positions(slugs: str) -> str:
     return f"transform({array_of(map(literal, FIELD_ALIASES.values()))}, aliases -> {last_position})"
 
 
-def _dialects(lines: DataFrame, last_year: int) -> DataFrame:
+def _dialects(lines: DataFrame, years: range) -> DataFrame:
     """Per file: its size, header line, encoding, delimiter and the position of each field."""
     files = lines.groupBy("file_name").agg(
         *named(
@@ -96,7 +96,7 @@ def _dialects(lines: DataFrame, last_year: int) -> DataFrame:
     return headers.selectExpr(
         *"file_name header_no n_bytes encoding delimiter".split(),
         "n_filled - int(length(header) > 0) AS n_records",
-        f"IF({in_study(name_year, last_year)}, {name_year}, NULL) AS name_year",
+        f"IF({in_study(name_year, years)}, {name_year}, NULL) AS name_year",
         *(f"positions[{index}] AS {field}_at" for index, field in enumerate(FIELD_ALIASES)),
     )
 
@@ -108,18 +108,18 @@ def _split_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return divided.selectExpr("*", *(f"get(fields, {field}_at) AS {field}_text" for field in FIELD_ALIASES))
 
 
-def describe_files(lines: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
+def describe_files(lines: DataFrame, years: range = STUDY_YEARS) -> DataFrame:
     """Per file of ``lines`` (file_name, line_no, raw_line): its dialect, ``year`` and ``status``.
 
     The year is the one in the name, else the only study year in the content. Only files with the
     status 'loaded' yield records; the others are 'ignored', 'unreadable' or have 'no_year'.
     """
-    dialects = materialize(_dialects(lines, last_year))
+    dialects = materialize(_dialects(lines, years))
     undecided = dialects.where("(name_year IS NULL AND year_at IS NOT NULL) OR full_code_at IS NOT NULL")
     values = _split_lines(lines, undecided).select(
         "file_name", *named(year=whole_number("year_text"), full_code=whole_number("full_code_text"))
     )
-    study_year = f"IF({in_study('year', last_year)}, year, NULL)"
+    study_year = f"IF({in_study('year', years)}, year, NULL)"
     contents = values.groupBy("file_name").agg(
         *named(
             only_year=f"IF(min({study_year}) = max({study_year}), int(min({study_year})), NULL)",

@@ -48,9 +48,9 @@ def typed_reports(reports: DataFrame, event_code: int = SEVERE_CASE) -> DataFram
     )
 
 
-def typed_feed(reports: DataFrame, event_code: int = SEVERE_CASE) -> DataFrame:
+def typed_feed(reports: DataFrame, event_code: int = SEVERE_CASE, first_year: int = FIRST_YEAR) -> DataFrame:
     """The :func:`typed_reports` from the first study year on."""
-    return typed_reports(reports, event_code).where(f"year >= {FIRST_YEAR}")
+    return typed_reports(reports, event_code).where(f"year >= {first_year}")
 
 
 def store_feed(reports: DataFrame, path: str, event_code: int = SEVERE_CASE) -> DataFrame:

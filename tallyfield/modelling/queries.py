@@ -25,7 +25,12 @@ from tallyfield.modelling.metrics import (
 )
 from tallyfield.modelling.packaging import labelled_panel, package_count_model
 from tallyfield.modelling.registry import CycleFolder
-from tallyfield.modelling.robustness import expanding_backtest, ranks_at_two_scales, register_sensitivity
+from tallyfield.modelling.robustness import (
+    BACKTEST_YEARS,
+    expanding_backtest,
+    ranks_at_two_scales,
+    register_sensitivity,
+)
 from tallyfield.modelling.selection import choose_features, lasso_frame, rate_information, rate_lasso
 from tallyfield.modelling.smoothing import GammaPrior
 from tallyfield.modelling.table import (
@@ -255,7 +260,9 @@ def drift_report(spark: SparkSession, source: str, target: str | None = None) ->
 
 def rolling_backtest(spark: SparkSession, source: str) -> DataFrame:
     """Refit the regression on expanding windows and test whether its ranking of regions is stable."""
-    return expanding_backtest(derive_model_rows(spark, source))
+    study = open_layers(spark, source).study
+    test_years = range(study.first_year + 1, study.test_year + 1)[-len(BACKTEST_YEARS) :]
+    return expanding_backtest(derive_model_rows(spark, source), test_years)
 
 
 def excess_rate(spark: SparkSession, source: str) -> DataFrame:

@@ -41,7 +41,7 @@ def forecast_rows(weekly: DataFrame, study: Study) -> DataFrame:
     recent, usual = (f"({_mean('cases', 'parent', span)} + 0.5D)" for span in (4, WEEKS_PER_YEAR))
     regions = weeks.groupBy("parent", "t").agg(*named(cases="sum(cases)"))
     trends = regions.select("parent", "t", *named(regional_trend=f"{recent} / {usual}"))
-    known = weeks.select("*", *named(**_OWN_HISTORY)).where(f"t >= {WEEKS_PER_YEAR}")
+    known = weeks.select("*", *named(**_OWN_HISTORY)).where(f"year > {study.first_year}")
     described = lookup(known, trends, ["parent", "t"], "left").fillna(1.0, ["regional_trend"])
     return described.select("unit", "year", *named(split=study.split_of("year")), "cases", *FORECAST_FEATURES)
 

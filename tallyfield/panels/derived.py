@@ -40,7 +40,7 @@ class DerivedLayers:
 
     @cached_property
     def feed(self) -> DataFrame:
-        return typed_feed(read_feed(self.spark, self.source))
+        return typed_feed(read_feed(self.spark, self.source), first_year=self.study.first_year)
 
     @cached_property
     def cases(self) -> DataFrame:
@@ -48,12 +48,12 @@ class DerivedLayers:
 
     @cached_property
     def deaths(self) -> DataFrame:
-        return placed_reports(typed_feed(read_feed(self.spark, self.source, DEATH), DEATH))
+        return placed_reports(typed_feed(read_feed(self.spark, self.source, DEATH), DEATH, self.study.first_year))
 
     @cached_property
     def births(self) -> DataFrame:
         lines = read_birth_lines(self.spark, self.source)
-        return birth_indicators(parse_records(lines, describe_files(lines, self.study.last_year)))
+        return birth_indicators(parse_records(lines, describe_files(lines, self.study.years)))
 
     @cached_property
     def poverty(self) -> DataFrame:
@@ -77,10 +77,10 @@ class DerivedLayers:
 
     @cached_property
     def weeks(self) -> DataFrame:
-        return reported_weeks(self.cases, self.catalog, self.study.last_year)
+        return reported_weeks(self.cases, self.catalog, self.study.years)
 
     def panel(self, *inputs: str) -> DataFrame:
         """The half-year panel from the named inputs; the columns of the others are empty."""
         catalog = self.catalog
         tables = concurrently(self.spark, [partial(getattr, self, name) for name in inputs])
-        return half_year_panel(PanelInputs(catalog, **dict(zip(inputs, tables))), self.study.last_year)
+        return half_year_panel(PanelInputs(catalog, **dict(zip(inputs, tables))), self.study.years)

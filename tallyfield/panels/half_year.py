@@ -9,7 +9,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from tallyfield.functions.calendar import FIRST_YEAR, LAST_YEAR, in_study, regime_flags, years_up_to
+from tallyfield.functions.calendar import FIRST_YEAR, LAST_YEAR, STUDY_YEARS, all_years, in_study, regime_flags
 from tallyfield.functions.expressions import named
 from tallyfield.functions.numbers import rate, total
 from tallyfield.ingest.births import BIRTH_INDICATORS, BIRTHS_SCHEMA
@@ -47,7 +47,7 @@ PROVIDER_COLUMNS = (*_COVARIATES["facilities"], *_COVARIATES["capacity"])
 
 
 def _reported(event: str, half: str = "half") -> str:
-    return f"{event}_by_period[(year - {FIRST_YEAR}) * 2 + {half} - 1]"
+    return f"{event}_by_period[years_before * 2 + {half} - 1]"
 
 
 def _reported_in_year(event: str) -> str:
@@ -95,7 +95,7 @@ class PanelInputs:
     capacity: DataFrame | None = None
 
 
-def half_year_panel(inputs: PanelInputs, last_year: int = LAST_YEAR) -> DataFrame:
+def half_year_panel(inputs: PanelInputs, years: range = STUDY_YEARS) -> DataFrame:
     """One row per catalogue unit, study year and half.
 
     A period without any readable count has 0 ``cases`` and is ``silent``; a reported zero is not. Births,
@@ -105,15 +105,15 @@ def half_year_panel(inputs: PanelInputs, last_year: int = LAST_YEAR) -> DataFram
     for name, columns in _COVARIATES.items():
         units = _attach(units, getattr(inputs, name), columns)
     for event, reports in (("cases", inputs.cases), ("deaths", inputs.deaths)):
-        totals = None if reports is None else _totals_by_period(reports, event, last_year)
+        totals = None if reports is None else _totals_by_period(reports, event, years)
         units = _attach(units, totals, {f"{event}_by_period": "ARRAY<BIGINT>"})
-    births = None if inputs.births is None else births_by_year(inputs.births, last_year)
+    births = None if inputs.births is None else births_by_year(inputs.births, years)
     units = _attach(units, births, {"births_by_year": f"MAP<INT, STRUCT<{BIRTHS_SCHEMA}>>"})
 
     yearly = [f"{_reported_in_year(event)} AS yearly_{event}" for event in ("cases", "deaths")]
     periods = (
         spread(units.fillna(0, PROVIDER_COLUMNS), "unit")
-        .selectExpr("*", f"explode(sequence({FIRST_YEAR}, {last_year})) AS year")
+        .selectExpr("*", f"posexplode({all_years(years)}) AS (years_before, year)")
         .selectExpr("*", "births_by_year[year] AS born", *yearly)
         .selectExpr("*", "explode(array(1, 2)) AS half")
     )
@@ -126,16 +126,16 @@ def _attach(units: DataFrame, table: DataFrame | None, columns: dict[str, str])
     return units.join(table.selectExpr("unit", *columns), "unit", "left")
 
 
-def _totals_by_period(reports: DataFrame, event: str, last_year: int) -> DataFrame:
-    periods = product(years_up_to(last_year), (1, 2))
+def _totals_by_period(reports: DataFrame, event: str, years: range) -> DataFrame:
+    periods = product(years, (1, 2))
     sums = (f"sum(IF(year = {year} AND half = {half}, cases, NULL))" for year, half in periods)
     return reports.groupBy("unit").agg(*named(**{f"{event}_by_period": f"array({', '.join(sums)})"}))
 
 
-def births_by_year(births: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
+def births_by_year(births: DataFrame, years: range = STUDY_YEARS) -> DataFrame:
     """Each unit's births as a map from study year to that year's row."""
     entries = "map_from_entries(collect_list(struct(year, struct(*))))"
-    return births.where(in_study("year", last_year)).groupBy("unit").agg(*named(births_by_year=entries))
+    return births.where(in_study("year", years)).groupBy("unit").agg(*named(births_by_year=entries))
 
 
 def store_panel(panel: DataFrame, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfield.functions.calendar import Study
+from tallyfield.functions.calendar import Study, in_study
 from tallyfield.ingest.births import read_stored_births
 from tallyfield.ingest.feed import read_stored_feed
 from tallyfield.panels.derived import DerivedLayers
@@ -59,8 +59,8 @@ class Lake:
         return Study(**read_document(self.spark, path)) if exists(self.spark, path) else Study()
 
     def _gold(self, table: str) -> DataFrame:
-        """A panel without the year that an unfinished extension may have written."""
-        return self.read(table).where(f"year <= {self.study.last_year}")
+        """A panel without the other years that an unfinished run may have written."""
+        return self.read(table).where(in_study("year", self.study.years))
 
     @property
     def catalog(self) -> DataFrame:

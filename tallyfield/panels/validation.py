@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallyfield.functions.calendar import LAST_YEAR, weeks_up_to, years_up_to
+from tallyfield.functions.calendar import STUDY_YEARS, WEEKS_PER_YEAR
 from tallyfield.functions.expressions import double, literal
 from tallyfield.functions.numbers import rate
 from tallyfield.ingest.catalog import CODES_PER_PARENT
@@ -44,12 +44,12 @@ def _coverage(condition: str) -> str:
 
 
 def check_layers(
-    silver: DataFrame, half_year: DataFrame, weekly: DataFrame, n_units: int, last_year: int = LAST_YEAR
+    silver: DataFrame, half_year: DataFrame, weekly: DataFrame, n_units: int, years: range = STUDY_YEARS
 ) -> DataFrame:
     """The outcome of every rule for a catalogue of ``n_units``. Failures are returned, not raised."""
     missing = [name for name in PANEL_COLUMNS if name not in half_year.columns]
     panel_rules = [
-        Rule("half_year_rows", "count(*)", "=", 2 * len(years_up_to(last_year)) * n_units, blocking=True),
+        Rule("half_year_rows", "count(*)", "=", 2 * len(years) * n_units, blocking=True),
         Rule("missing_columns", str(len(missing)), "=", 0, blocking=True),
         Rule("poverty_coverage", _coverage("poverty_total IS NOT NULL"), ">=", 99, blocking=True),
         Rule("population_coverage", _coverage("population IS NOT NULL"), ">=", 99, blocking=True),
@@ -69,7 +69,7 @@ def check_layers(
     return union_all(
         [
             check_rules(completed, panel_rules),
-            check_rules(weekly, [Rule("weekly_rows", "count(*)", "=", weeks_up_to(last_year) * n_units)]),
+            check_rules(weekly, [Rule("weekly_rows", "count(*)", "=", WEEKS_PER_YEAR * len(years) * n_units)]),
             check_rules(silver, silver_rules),
         ]
     )

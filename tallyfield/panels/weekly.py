@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyfield.functions.calendar import FIRST_YEAR, LAST_YEAR, WEEKS_PER_YEAR, in_study, regime_flags
+from tallyfield.functions.calendar import STUDY_YEARS, WEEKS_PER_YEAR, all_years, in_study, regime_flags
 from tallyfield.functions.expressions import named
 from tallyfield.functions.numbers import rate
 from tallyfield.ingest.births import BIRTHS_SCHEMA
@@ -17,16 +17,16 @@ _WEEK_53 = {
 }
 
 
-def reported_weeks(reports: DataFrame, catalog: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
+def reported_weeks(reports: DataFrame, catalog: DataFrame, years: range = STUDY_YEARS) -> DataFrame:
     """The weeks of the panel that are not silent: ``unit``, ``year``, ``week`` and summed ``cases``.
 
     Most weeks are silent, so analyses that read silence as zero use this instead of the dense panel.
     """
-    return _weekly_totals(reports, last_year).join(catalog.select("unit"), "unit", "left_semi")
+    return _weekly_totals(reports, years).join(catalog.select("unit"), "unit", "left_semi")
 
 
-def _weekly_totals(reports: DataFrame, last_year: int, week: str = "week", n_weeks: int = WEEKS_PER_YEAR) -> DataFrame:
-    counted = reports.where(f"{in_study('year', last_year)} AND {week} BETWEEN 1 AND {n_weeks} AND cases IS NOT NULL")
+def _weekly_totals(reports: DataFrame, years: range, week: str = "week", n_weeks: int = WEEKS_PER_YEAR) -> DataFrame:
+    counted = reports.where(f"{in_study('year', years)} AND {week} BETWEEN 1 AND {n_weeks} AND cases IS NOT NULL")
     return counted.groupBy("unit", *named(year="int(year)", week=f"int({week})")).agg(*named(cases="sum(cases)"))
 
 
@@ -35,7 +35,7 @@ def weekly_panel(
     catalog: DataFrame,
     births: DataFrame | None = None,
     week_53: str = "drop",
-    last_year: int = LAST_YEAR,
+    years: range = STUDY_YEARS,
 ) -> DataFrame:
     """One row per catalogue unit, study year and week from 1 to 52, with a year's births spread evenly.
 
@@ -48,12 +48,12 @@ def weekly_panel(
         raise ValueError(f"week_53 must be one of {', '.join(_WEEK_53)}")
     counted_in, n_weeks = _WEEK_53[week_53]
     births = empty_frame(catalog.sparkSession, BIRTHS_SCHEMA) if births is None else births
-    reported = _weekly_totals(reports, last_year, counted_in, n_weeks).groupBy("unit", "year").agg(
+    reported = _weekly_totals(reports, years, counted_in, n_weeks).groupBy("unit", "year").agg(
         *named(by_week="map_from_entries(collect_list((week, cases)))")
     )
     identity = ("unit", "parent", "unit_name", "parent_name", "longitude", "latitude")
     years = (
-        catalog.selectExpr(*identity, f"explode(sequence({FIRST_YEAR}, {last_year})) AS year")
+        catalog.selectExpr(*identity, f"explode({all_years(years)}) AS year")
         .join(reported, ["unit", "year"], "left")
         .join(births.select("unit", "year", "births"), ["unit", "year"], "left")
     )

@@ -1,4 +1,4 @@
-"""Moving a stored study forward when a new year is published.
+"""Storing a study of any period, and moving it forward when a new year is published.
 
 A study is a lake, so every analysis, modelling and scoring job reads it and follows its period and split::
 
@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.analysis.outbreaks import fit_outbreak_model
-from tallyfield.functions.calendar import LAST_YEAR, WEEKS_PER_YEAR, Study, half_of
+from tallyfield.functions.calendar import LAST_YEAR, STUDY_YEARS, WEEKS_PER_YEAR, Study, half_of, in_study
 from tallyfield.functions.expressions import named
 from tallyfield.modelling.count_model import CountModel, fit_regression
 from tallyfield.modelling.metrics import evaluate_counts
@@ -47,7 +47,7 @@ class StoredStudy(Lake):
         self._store_years(DerivedLayers(self.spark, source, study), "true")
 
         def watch() -> None:
-            model = fit_outbreak_model(self.read("half_year"), self.read("weekly"), study.last_year)
+            model = fit_outbreak_model(self.read("half_year"), self.read("weekly"), study.years)
             model.save(f"{self.root}/surveillance/model")
 
         concurrently(self.spark, [partial(self._refit, study), watch])
@@ -65,7 +65,7 @@ class StoredStudy(Lake):
         layers.cases, layers.births = concurrently(
             self.spark, [lambda: materialize(layers.cases), lambda: materialize(layers.births)]
         )
-        weekly = weekly_panel(layers.cases, layers.catalog, layers.births, last_year=layers.study.last_year)
+        weekly = weekly_panel(layers.cases, layers.catalog, layers.births, years=layers.study.years)
         steps = [
             lambda: replace_years(layers.panel(*EVERYTHING).where(years), self.path("half_year")),
             lambda: replace_years(weekly.where(years), self.path("weekly")),
@@ -75,7 +75,7 @@ class StoredStudy(Lake):
 
     def _rows(self, study: Study) -> DataFrame:
         """The model rows of a period that need not be the current one yet."""
-        return model_rows(self.read("half_year").where(f"year <= {study.last_year}"), study=study)
+        return model_rows(self.read("half_year").where(in_study("year", study.years)), study=study)
 
     def _refit(self, study: Study) -> CountModel:
         rows = self._rows(study)
@@ -86,7 +86,7 @@ class StoredStudy(Lake):
 
     def _validate(self, layers: DerivedLayers) -> None:
         panels, study = (self.read("half_year"), self.read("weekly")), layers.study
-        outcomes = check_layers(layers.cases, *panels, layers.catalog.count(), study.last_year)
+        outcomes = check_layers(layers.cases, *panels, layers.catalog.count(), study.years)
         write_document(self.spark, f"{self.period(study)}/validation.json", records(outcomes))
 
     def _alerts_by_half(self, last_year: int) -> DataFrame:
@@ -98,6 +98,8 @@ class StoredStudy(Lake):
     def _extend(self, source: str, old: Study, new: Study) -> None:
         if new.last_year < old.last_year or new == old:
             raise ValueError(f"the study already runs to {old.last_year}")
+        if new.first_year != old.first_year:
+            raise ValueError(f"the study begins in {old.first_year}; another first year needs another folder")
         layers, previous = DerivedLayers(self.spark, source, new), CountModel.load(self.spark, self.period(old))
         self._store_years(layers, f"year > {old.last_year}")
         steps = partial(self._refit, new), partial(self._alerts_by_half, new.last_year), partial(self._validate, layers)
@@ -115,6 +117,31 @@ class StoredStudy(Lake):
         write_table(scored, f"{self.period(new)}/scored")
 
 
+def start_study(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    first_year: int | None = None,
+    last_year: int = LAST_YEAR + 1,
+    validation_year: int | None = None,
+    test_year: int | None = None,
+) -> DataFrame:
+    """Store the panels and models of any period at ``target``, and measure its count model in each year.
+
+    By default the study has the seven years up to ``last_year``, split as in :func:`roll_study_year`. Every job that
+    is given the target as its source follows this period. A repeated run changes nothing, and a target that holds
+    another study is refused.
+    """
+    study = Study.ending(last_year, validation_year, test_year, first_year or last_year - len(STUDY_YEARS) + 1)
+    stored = StoredStudy(spark, target or scratch_folder(spark, "study"))
+    if not stored.is_started:
+        stored.start(source, study)
+    if stored.study != study:
+        raise ValueError(f"{target} already holds {stored.study}")
+    scored = CountModel.load(spark, stored.period(study)).predict(model_rows(stored.panel(), study=study))
+    return evaluate_counts(scored, ["year"]).select("*", *named(split=study.split_of("year")))
+
+
 def roll_study_year(
     spark: SparkSession,
     source: str,
@@ -128,8 +155,8 @@ def roll_study_year(
     By default the last year is the test year and the one before it the validation year. A target without a study
     first gets the one of 2016 to 2022. Earlier years and models stay as they are, and a repeated run changes nothing.
     """
-    study = Study.ending(last_year, validation_year, test_year)
     stored = StoredStudy(spark, target or scratch_folder(spark, "study"))
+    study = Study.ending(last_year, validation_year, test_year, stored.study.first_year)
     if not stored.is_started:
         stored.start(source)
     return stored.roll(source, study)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.analysis.outbreaks import WEEK_NUMBER, YEAR_AND_WEEK, OutbreakModel, fit_outbreak_model, week_number
-from tallyfield.functions.calendar import LAST_YEAR, WEEKS_PER_YEAR
+from tallyfield.functions.calendar import FIRST_YEAR, LAST_YEAR, WEEKS_PER_YEAR
 from tallyfield.functions.expressions import named
 from tallyfield.functions.numbers import total
 from tallyfield.operators.ranking import top_per_key
@@ -46,7 +46,8 @@ def log_new_weeks(spark: SparkSession, model: str, panel: str, log: str, year: i
     last_year = LAST_YEAR if weeks.where(f"year = {year}").isEmpty() else year
     new = range(_next_week(spark, log), week_number(year, week, last_year) + 1)
     if new:
-        scored = OutbreakModel.load(spark, model).baselines(weeks, new, horizons=())
+        stored = OutbreakModel.load(spark, model)
+        scored = stored.baselines(weeks, new, horizons=()).where(f"year > {stored.first_year}")
         severity = named(baseline="expected", severity="(cases - expected) / sqrt(expected)")
         alerts = materialize(scored.where("alert").select("unit", "parent", "cases", *severity, "year", "week"))
         most_severe = top_per_key(alerts, ["year", "week"], MOST_SEVERE, "severity DESC, unit")
@@ -87,10 +88,11 @@ def weekly_surveillance_run(
     model, log = f"{target}/model", f"{target}/log"
     panel = layers.path("weekly") if isinstance(layers, Lake) else f"{target}/weekly_panel"
     if not isinstance(layers, Lake):
-        write_table(weekly_panel(layers.cases, layers.catalog, last_year=max(year, LAST_YEAR)), panel)
+        years = range(FIRST_YEAR, max(year, LAST_YEAR) + 1)
+        write_table(weekly_panel(layers.cases, layers.catalog, years=years), panel)
     if not OutbreakModel.is_saved(spark, model):
         half_years = layers.panel("population", "capacity")
-        fit_outbreak_model(half_years, spark.read.parquet(panel), layers.study.last_year).save(model)
+        fit_outbreak_model(half_years, spark.read.parquet(panel), layers.study.years).save(model)
     for last_week in last_weeks:
         log_new_weeks(spark, model, panel, log, year, last_week)
     return regional_summary(spark, model, log)

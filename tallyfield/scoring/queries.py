@@ -71,7 +71,7 @@ def unit_history(spark: SparkSession, source: str, model: str | None = None) ->
     """Give every unit's predicted rate and interval for each year."""
     rows = derive_model_rows(spark, source)
     scores, layers = _scorer(rows, model).score(unit_years(rows)), open_layers(spark, source)
-    return yearly_history(scores, layers.catalog, layers.study.last_year)
+    return yearly_history(scores, layers.catalog, layers.study.years)
 
 
 def search_scored_units(

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.functions.calendar import FIRST_YEAR, LAST_YEAR
+from tallyfield.functions.calendar import STUDY_YEARS, all_years
 from tallyfield.functions.expressions import named
 from tallyfield.operators.ranking import sorted_page, top_per_key, top_rows
 from tallyfield.scoring.scorer import risk_tier
@@ -34,11 +34,11 @@ def leading_regions(scores: DataFrame, k: int = 200) -> DataFrame:
     )
 
 
-def yearly_history(scores: DataFrame, catalog: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
+def yearly_history(scores: DataFrame, catalog: DataFrame, years: range = STUDY_YEARS) -> DataFrame:
     """Every catalogue unit in every study year with its rate and interval, marking years that cannot be scored."""
-    years = catalog.selectExpr("unit", f"explode(sequence({FIRST_YEAR}, {last_year})) AS year")
+    calendar = catalog.selectExpr("unit", f"explode({all_years(years)}) AS year")
     to_rate = "IF(predicted = 0, 1, rate / predicted)"
-    joined = years.join(scores, ["unit", "year"], "left").selectExpr("*", "predicted IS NOT NULL AS available")
+    joined = calendar.join(scores, ["unit", "year"], "left").selectExpr("*", "predicted IS NOT NULL AS available")
     return joined.select(
         *"unit year available predicted rate tier".split(),
         *named(
