@@ -28,12 +28,13 @@ from tallyfield.ledger.tables import (
     LOG_POSITION,
     Ledger,
     block_ranges,
-    ledger_store,
     merge_payloads,
+    monthly_additions,
+    open_ledger_store,
     pool_overview,
     read_ledger_table,
 )
-from tallyfield.ledger.value_history import ValueHistory
+from tallyfield.ledger.value_history import FollowingHistory, ValueHistory
 from tallyfield.ml.classification_metrics import ROC_AREA, roc_curve
 from tallyfield.operators.association import linear_correlations
 from tallyfield.operators.distribution import histogram, stack
@@ -60,12 +61,16 @@ def consolidate_ledger_batches(
 
 def compact_ledger_loads(spark: SparkSession, source: str) -> DataFrame:
     """Merge the loads of a stored ledger into one segment per table and range of blocks, and describe the ranges."""
-    if not (store := ledger_store(spark, source)).is_started:
-        raise FileNotFoundError(f"{source} holds no stored ledger")
+    store = open_ledger_store(spark, source)
     store.compact()
     return block_ranges(store)
 
 
+def ledger_changes(spark: SparkSession, source: str, since: int = 0, until: int | None = None) -> DataFrame:
+    """Report by month what a stored ledger gained from one version to another, and how much of it came late."""
+    return monthly_additions(open_ledger_store(spark, source), since, until)
+
+
 def ledger_profile(
     spark: SparkSession, source: str, target: str | None = None, multi_line: bool | None = None
 ) -> DataFrame:
@@ -137,6 +142,16 @@ def drift_from_summaries(
     return write_table(_value_history(spark, source, target, months).drift(), f"{target}/report")
 
 
+def follow_transfer_drift(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Keep the drift report of a stored ledger current from just the transfers that it gained since the last run.
+
+    The rows are those of :func:`drift_from_summaries`. ``target`` keeps the summaries and how far they have come.
+    """
+    history = FollowingHistory(spark, target or scratch_folder(spark, "followed-values"))
+    history.catch_up(open_ledger_store(spark, source))
+    return write_table(history.drift(), f"{history.folder}/report")
+
+
 def transfer_history_profile(
     spark: SparkSession, source: str, target: str | None = None, months: Sequence[str] | None = None
 ) -> DataFrame:

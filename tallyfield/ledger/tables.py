@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfield.functions.calendar import month_label, utc_month
 from tallyfield.functions.expressions import literal, named
 from tallyfield.functions.numbers import finite
 from tallyfield.operators.joins import lookup
@@ -46,6 +47,13 @@ LOGS = ("pool_events", "transfers")
 # A table with more loads than this is compacted, which bounds the folders that a read opens.
 MAX_LOADS = 8
 
+_LOG_CONTENTS = {
+    "n_rows": "count(*)",
+    "min_block": "min(block_number)",
+    "max_block": "max(block_number)",
+    "n_transactions": "count(DISTINCT transaction_hash)",
+}
+
 _FILES = TableLayout("path STRING, length BIGINT, modificationTime TIMESTAMP", ("path", "length", "modificationTime"))
 
 
@@ -58,9 +66,10 @@ class Ledger(NamedTuple):
     transfers: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, source: str) -> "Ledger":
-        """The tables of a source folder, or of a folder that :func:`merge_payloads` wrote."""
-        return cls(*(read_ledger_table(spark, source, name) for name in cls._fields))
+    def read(cls, spark: SparkSession, source: str, version: int | None = None) -> "Ledger":
+        """The tables of a source folder, or those of one ``version`` of a stored ledger, by default its latest."""
+        version = ledger_store(spark, source).manifest(version).version
+        return cls(*(read_ledger_table(spark, source, name, version) for name in cls._fields))
 
 
 def ledger_store(spark: SparkSession, folder: str, range_width: int = RANGE_WIDTH) -> SegmentStore:
@@ -70,11 +79,19 @@ def ledger_store(spark: SparkSession, folder: str, range_width: int = RANGE_WIDT
     return SegmentStore(spark, folder, layouts | logs | {"payloads": _FILES}, range_width)
 
 
-def read_ledger_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+def open_ledger_store(spark: SparkSession, folder: str) -> SegmentStore:
+    """A :func:`ledger_store` that must exist already."""
+    if not (store := ledger_store(spark, folder)).is_started:
+        raise FileNotFoundError(f"{folder} holds no stored ledger")
+    return store
+
+
+def read_ledger_table(spark: SparkSession, source: str, name: str, version: int | None = None) -> DataFrame:
     """One table of a source folder or of a :func:`ledger_store`."""
     if not (store := ledger_store(spark, source)).is_started:
         return read_table(spark, source, name)
-    return kept_pools(store.read(name)) if name == "pools" else store.read(name)
+    rows = store.read(name, version=version)
+    return kept_pools(rows) if name == "pools" else rows
 
 
 def kept_pools(pools: DataFrame) -> DataFrame:
@@ -131,13 +148,27 @@ def block_ranges(store: SegmentStore) -> DataFrame:
 
     def placed(log: str) -> DataFrame:
         place = named(table_name=literal(log), block_range=store.range_of(log, manifest.width))
-        return store.read(log).select(*place, "block_number", "transaction_hash")
+        return store.read(log, version=manifest.version).select(*place, "block_number", "transaction_hash")
 
-    contents = DataFrame.union(*map(placed, LOGS)).groupBy(*keys).agg(
-        *named(n_rows="count(*)", min_block="min(block_number)", max_block="max(block_number)"),
-        *named(n_transactions="count(DISTINCT transaction_hash)"),
-    )
-    return contents.join(folders, keys)
+    return DataFrame.union(*map(placed, LOGS)).groupBy(*keys).agg(*named(**_LOG_CONTENTS)).join(folders, keys)
+
+
+def monthly_additions(store: SegmentStore, since: int, until: int | None = None) -> DataFrame:
+    """Per log and UTC month: the rows, blocks and transactions that were added from one version to another.
+
+    ``n_late`` counts those at or below the greatest block that the log had before, so a month with any is one whose
+    published figures are out of date.
+    """
+    before, until = store.manifest(since), store.manifest(until).version
+
+    def dated(log: str) -> DataFrame:
+        tip = max((part.high for part in before.parts[log]), default="NULL")
+        place = named(table_name=literal(log), month=month_label(utc_month("block_timestamp")))
+        rows = store.added(log, since, until)
+        return rows.select(*place, "block_number", "transaction_hash", *named(is_late=f"block_number <= {tip}"))
+
+    months = DataFrame.union(*map(dated, LOGS)).groupBy("table_name", "month")
+    return months.agg(*named(**_LOG_CONTENTS, n_late="count_if(is_late)"))
 
 
 def pool_overview(merged: Ledger) -> DataFrame:

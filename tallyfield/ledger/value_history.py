@@ -1,5 +1,7 @@
 """The history of transfer values as one stored summary per month, so that watching for drift costs only a new month."""
 
+import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -13,8 +15,18 @@ from tallyfield.operators.sketches import (
     compare_summaries,
     describe_summaries,
     merge_history,
+    merge_summaries,
     summarise,
 )
+from tallyfield.session import materialize
+from tallyfield.sources.documents import exists, read_document, write_document
+from tallyfield.sources.parquet import write_table
+from tallyfield.sources.segments import SegmentStore
+from tallyfield.sources.tables import empty_frame
+from tallyfield.sources.task_files import qualified
+
+_DATED_VALUE = (f"{month_label(utc_month('block_timestamp'))} AS month", "value")
+_SCHEMA = f"month STRING, {SUMMARY_SCHEMA}"
 
 
 def _in_month(label: str) -> str:
@@ -25,27 +37,69 @@ def _in_month(label: str) -> str:
 
 
 @dataclass(frozen=True)
-class ValueHistory:
+class MonthlySummaries(ABC):
     """The summaries in ``folder``, each of one copy of a month's transfers with a finite value."""
 
     spark: SparkSession
     folder: str
 
-    def add(self, transfers: DataFrame, months: Sequence[str] | None = None) -> None:
-        """Summarise the given months, or all that there are. That replaces their summaries and touches no other."""
-        wanted = transfers if months is None else transfers.where(" OR ".join(["false", *map(_in_month, months)]))
-        values = once(wanted, [f"{month_label(utc_month('block_timestamp'))} AS month", "value"])
-        writer = summarise(values, ["month"]).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder, mode="overwrite", partitionBy="month", compression="zstd")
-
+    @abstractmethod
     def summaries(self) -> DataFrame:
         """One row per stored month."""
-        return self.spark.read.schema(f"month STRING, {SUMMARY_SCHEMA}").parquet(self.folder)
 
     def drift(self) -> DataFrame:
         """Each month but the first against all earlier months together, by decile of those."""
-        return compare_summaries(merge_history(self.summaries(), "month"), self.summaries(), ["month"])
+        summaries = self.summaries()
+        return compare_summaries(merge_history(summaries, "month"), summaries, ["month"])
 
     def profile(self) -> DataFrame:
         """The statistics of all values up to the end of each month."""
         return describe_summaries(merge_history(self.summaries(), "month", inclusive=True), ["month"])
+
+
+class ValueHistory(MonthlySummaries):
+    """A history that is given whole months."""
+
+    def add(self, transfers: DataFrame, months: Sequence[str] | None = None) -> None:
+        """Summarise the given months, or all that there are. That replaces their summaries and touches no other."""
+        wanted = transfers if months is None else transfers.where(" OR ".join(["false", *map(_in_month, months)]))
+        writer = summarise(once(wanted, _DATED_VALUE), ["month"]).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder, mode="overwrite", partitionBy="month", compression="zstd")
+
+    def summaries(self) -> DataFrame:
+        return self.spark.read.schema(_SCHEMA).parquet(self.folder)
+
+
+class FollowingHistory(MonthlySummaries):
+    """A history that follows a stored ledger, so that a late transfer costs its own row rather than its whole month.
+
+    Merging a sketch twice would count its values twice. One document therefore names both the current summaries and
+    the ledger's version that they cover, and it is replaced last.
+    """
+
+    def catch_up(self, store: SegmentStore) -> int:
+        """Merge in the transfers that the ledger has gained since the last call, and return the version reached."""
+        ledger, until, before = qualified(self.spark, store.folder), store.manifest().version, self._progress()
+        if before.get("ledger", ledger) != ledger:
+            raise ValueError(f"{self.folder} follows {before['ledger']}, not {ledger}")
+        if (since := before.get("version", 0)) == until:
+            return until
+        values = store.added("transfers", since, until).selectExpr(*_DATED_VALUE)
+        old, new = self._stored(before), materialize(summarise(values, ["month"]))
+        merged = merge_summaries(old.join(new, "month", "left_semi").unionByName(new), ["month"])
+        after = {"ledger": ledger, "version": until, "summaries": f"summaries-{uuid.uuid4().hex}"}
+        write_table(old.join(new, "month", "left_anti").unionByName(merged), f"{self.folder}/{after['summaries']}")
+        write_document(self.spark, f"{self.folder}/progress.json", after)
+        return until
+
+    def summaries(self) -> DataFrame:
+        return self._stored(self._progress())
+
+    def _progress(self) -> dict:
+        path = f"{self.folder}/progress.json"
+        return read_document(self.spark, path) if exists(self.spark, path) else {}
+
+    def _stored(self, progress: dict) -> DataFrame:
+        if not progress:
+            return empty_frame(self.spark, _SCHEMA)
+        return self.spark.read.schema(_SCHEMA).parquet(f"{self.folder}/{progress['summaries']}")

@@ -1,6 +1,7 @@
 """Small JSON documents (manifests, reports, model parameters) on any file system that Spark can reach."""
 
 import json
+import os
 import re
 import uuid
 from collections.abc import Callable, Mapping
@@ -8,6 +9,8 @@ from datetime import UTC, datetime
 from functools import partial
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.session import concurrently
@@ -58,21 +61,64 @@ def require_replaceable(spark: SparkSession, path: str) -> str:
     return path
 
 
-def write_document(spark: SparkSession, path: str, content: Any) -> None:
-    """Write JSON under a draft name and then rename it, so that a stop never leaves half a document."""
-    file_system, location = hadoop_path(spark, path)
+def _write_draft(spark: SparkSession, file_system: Any, location: Any, content: Any) -> Any:
+    # A checksum file would stay behind under the draft's name.
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        file_system = file_system.getRawFileSystem()
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
         stream.write(json.dumps(content, ensure_ascii=False, default=str).encode())
     finally:
         stream.close()
+    return draft
+
+
+def _rename(spark: SparkSession, file_system: Any, draft: Any, location: Any, overwrite: bool) -> None:
     rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
+    options[0] = rename.OVERWRITE if overwrite else rename.NONE
     getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").rename(file_system, draft, location, options)
 
 
+def write_document(spark: SparkSession, path: str, content: Any) -> None:
+    """Write JSON under a draft name and then rename it, so that a stop never leaves half a document."""
+    file_system, location = hadoop_path(spark, path)
+    _rename(spark, file_system, _write_draft(spark, file_system, location, content), location, overwrite=True)
+
+
+def _linked(file_system: Any, draft: Any, location: Any) -> bool:
+    """Hadoop renames a mounted file after looking for its target, whereas a hard link looks and claims in one step."""
+    source, target = (file_system.makeQualified(path).toUri() for path in (draft, location))
+    if target.getScheme() != "file":
+        return False
+    try:
+        os.link(source.getPath(), target.getPath())
+    except OSError:
+        return False
+    return True
+
+
+def create_document(spark: SparkSession, path: str, content: Any) -> bool:
+    """Write a whole JSON document unless ``path`` is taken, and return whether it was written.
+
+    Exactly one of several simultaneous callers succeeds on HDFS and on mounted folders with hard links. Object stores
+    that rename by copying give no such promise.
+    """
+    file_system, location = hadoop_path(spark, path)
+    draft = _write_draft(spark, file_system, location, content)
+    try:
+        if not _linked(file_system, draft, location):
+            _rename(spark, file_system, draft, location, overwrite=False)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+            raise
+        return False
+    finally:
+        file_system.delete(draft, False)
+    return True
+
+
 def read_document(spark: SparkSession, path: str) -> Any:
     """The content of a JSON document; raises ``FileNotFoundError`` if there is none."""
     file_system, location = hadoop_path(spark, path)

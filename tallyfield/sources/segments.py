@@ -1,13 +1,14 @@
 """Parquet tables that grow by overlapping loads and are compacted into one segment per range of positions.
 
 A manifest names the live loads and segments with the positions that they span. Every change writes new folders and
-then replaces the manifest in one step, so a reader always sees each row exactly once and a job that is stopped has
-changed nothing. There must be only one writer at a time. Folders that a manifest no longer names are not deleted, as a
-reader may still be at work in them; :meth:`SegmentStore.unreferenced` lists them for expiry.
+then commits the next version of the manifest, so a reader always sees each row exactly once and a job that is stopped
+has changed nothing. Loads and compactions may run side by side: each applies its change to whatever version is the
+latest when it commits. Folders that a manifest no longer names are not deleted, as earlier versions stay readable;
+:meth:`SegmentStore.unreferenced` lists them for expiry.
 """
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 from tallyfield.functions.expressions import named
 from tallyfield.operators.ranking import first_per_key
 from tallyfield.session import concurrently
-from tallyfield.sources.documents import escape_glob, exists, matching_paths, read_document, write_document
+from tallyfield.sources.commit_log import CommitLog
+from tallyfield.sources.documents import escape_glob, matching_paths
 from tallyfield.sources.parquet import write_table
 from tallyfield.sources.tables import empty_frame
 
-MANIFEST = "manifest.json"
 RANGE_WIDTH = 1_000_000
 
 # A plain load may repeat any row. A segment and a load of new rows share none with another of their kinds.
@@ -49,10 +50,15 @@ class Part(NamedTuple):
     high: int
     ranges: list[int]
 
+    def overlaps(self, other: "Part") -> bool:
+        """Whether both may hold the same row."""
+        return self.low <= other.high and other.low <= self.high and not set(self.ranges).isdisjoint(other.ranges)
+
 
 class Manifest(NamedTuple):
-    """The width of the ranges, which is fixed by the first load, and the parts of every table."""
+    """The parts of every table in one version, and the width of the ranges, which is fixed by the first load."""
 
+    version: int
     width: int
     parts: dict[str, list[Part]]
 
@@ -69,55 +75,115 @@ class SegmentStore:
     @property
     def is_started(self) -> bool:
         """Whether anything was ever committed."""
-        return exists(self.spark, f"{self.folder}/{MANIFEST}")
+        return self._log.has(1)
 
-    def manifest(self) -> Manifest:
-        """What is live now."""
-        stored = read_document(self.spark, f"{self.folder}/{MANIFEST}") if self.is_started else {"tables": {}}
+    def manifest(self, version: int | None = None) -> Manifest:
+        """What is live now, or was in an earlier version. Version 0 is the empty store."""
+        version = self._log.latest() if version is None else version
+        stored = self._log.read(version) if version else {"tables": {}}
         parts = {table: [Part(**part) for part in stored["tables"].get(table, [])] for table in self.tables}
-        return Manifest(stored.get("range_width", self.range_width), parts)
+        return Manifest(version, stored.get("range_width", self.range_width), parts)
 
-    def read(self, table: str, window: tuple[int, int] | None = None) -> DataFrame:
+    def read(self, table: str, window: tuple[int, int] | None = None, version: int | None = None) -> DataFrame:
         """One copy of every row, or of those within a window of positions. Parts outside it are not opened."""
-        parts = self.manifest().parts[table]
+        parts = self.manifest(version).parts[table]
         if window is None:
             return self._once(table, parts)
         near = [part for part in parts if part.low <= window[1] and window[0] <= part.high]
         return self._once(table, near).where(F.expr(self.tables[table].position).between(*window))
 
-    def append(self, loads: Iterable[tuple[str, DataFrame]], only_new: bool = False) -> None:
-        """Store each (table, rows) as a load of its own, and commit them all together.
+    def added(self, table: str, since: int, until: int | None = None) -> DataFrame:
+        """One copy of each row that version ``until``, by default the latest, has and version ``since`` lacks.
+
+        Only the loads in between are read, even if they are compacted by now. A plain load is also held against the
+        keys of the earlier parts that it overlaps; for loads of new rows nothing earlier is opened.
+        """
+        before, *later = (manifest.parts[table] for manifest in self._manifests(since, until))
+        loads = {part.folder: part for parts in later for part in parts if part.kind != SEGMENT and part not in before}
+        return self._once(table, list(loads.values()), known=before)
+
+    def append(self, loads: Iterable[tuple[str, DataFrame]], only_new: bool = False) -> int:
+        """Store each (table, rows) as a load of its own, commit them all together and return that version.
 
-        With ``only_new``, known rows are dropped now, which saves every later read from looking for them.
+        With ``only_new``, known rows are dropped now, which saves every later read from looking for them. A load that
+        overlaps something which it was not held against, from this call or another writer, becomes a plain one.
         """
-        manifest, loads = self.manifest(), list(loads)
-        stored = concurrently(self.spark, [partial(self._store_load, *load, manifest, only_new) for load in loads])
-        for (table, _), parts in zip(loads, stored):
-            manifest.parts[table] += parts
-        self._commit(manifest)
+        seen, loads = self.manifest(), list(loads)
+        stored = concurrently(self.spark, [partial(self._store_load, *load, seen, only_new) for load in loads])
+        arrivals = [(table, part) for (table, _), parts in zip(loads, stored) for part in parts]
+
+        def with_arrivals(current: Manifest) -> dict[str, list[Part]]:
+            if current.width != seen.width:
+                raise ValueError(f"{self.folder} was begun with ranges of {current.width}, not of {seen.width}")
+            for table, part in arrivals:
+                unseen = (other for other in current.parts[table] if other not in seen.parts[table])
+                current.parts[table].append(part._replace(kind=LOAD) if any(map(part.overlaps, unseen)) else part)
+            return current.parts
+
+        return self._commit(with_arrivals).version
 
     def compact(self, max_loads: int = 0) -> None:
-        """Merge the loads of each table that has more than ``max_loads`` into the segments of the ranges they touch."""
-        manifest = self.manifest()
-        n_loads = {table: sum(part.kind != SEGMENT for part in parts) for table, parts in manifest.parts.items()}
-        if due := [table for table in self.tables if n_loads[table] > max_loads]:
-            merged = concurrently(self.spark, [partial(self._merge, table, manifest) for table in due])
-            self._commit(manifest._replace(parts=manifest.parts | dict(zip(due, merged))))
+        """Merge the loads of each table that has more than ``max_loads`` into the segments of the ranges they touch.
+
+        Loads that arrive meanwhile stay live beside the new segments. If another compaction has replaced some of a
+        table's parts first, that table's work is given up and begun again on what is left.
+        """
+        seen = self.manifest()
+        n_loads = {table: sum(part.kind != SEGMENT for part in parts) for table, parts in seen.parts.items()}
+        due = [table for table in self.tables if n_loads[table] > max_loads]
+        merges = dict(zip(due, concurrently(self.spark, [partial(self._merge, table, seen) for table in due])))
+
+        def with_segments(current: Manifest) -> dict[str, list[Part]]:
+            return {
+                table: [part for part in current.parts[table] if part not in merged] + segments
+                for table, (merged, segments) in merges.items()
+                if all(part in current.parts[table] for part in merged)
+            }
+
+        live = self._commit(with_segments).parts
+        if any(segments[0] not in live[table] for table, (_, segments) in merges.items()):
+            self.compact(max_loads)
 
     def range_of(self, table: str, width: int) -> str:
         """SQL for a row's position divided by ``width``, rounded down."""
         position = self.tables[table].position
         return f"({position} - pmod({position}, {width})) DIV {width}"
 
-    def unreferenced(self) -> list[str]:
-        """The folders of merged loads, replaced segments and stopped jobs, to expire while no job runs."""
-        live = tuple(f"/{part.folder}" for parts in self.manifest().parts.values() for part in parts)
+    def unreferenced(self, keep_from: int | None = None) -> list[str]:
+        """The folders of merged loads, replaced segments and stopped jobs, to expire while no job runs.
+
+        What the latest version needs is left out, and so is what those from ``keep_from`` on need.
+        """
+        kept = [self.manifest()] if keep_from is None else self._manifests(keep_from)
+        live = tuple({f"/{part.folder}" for manifest in kept for parts in manifest.parts.values() for part in parts})
         patterns = (f"{escape_glob(self.folder)}/*/{names}" for names in ("load-*", "segments-*/range=*"))
         return [path for pattern in patterns for path in matching_paths(self.spark, pattern) if not path.endswith(live)]
 
-    def _commit(self, manifest: Manifest) -> None:
-        tables = {table: [part._asdict() for part in parts] for table, parts in manifest.parts.items()}
-        write_document(self.spark, f"{self.folder}/{MANIFEST}", {"range_width": manifest.width, "tables": tables})
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.folder}/manifests")
+
+    def _manifests(self, first: int, last: int | None = None) -> list[Manifest]:
+        latest = self._log.latest()
+        last = latest if last is None else last
+        if not 0 <= first <= last <= latest:
+            raise ValueError(f"{self.folder} has the versions 0 to {latest}, not {first} to {last}")
+        return [self.manifest(version) for version in range(first, last + 1)]
+
+    def _commit(self, change: Callable[[Manifest], dict[str, list[Part]]]) -> Manifest:
+        """``change`` gives the new parts of the tables that it alters. If it alters none, there is no new version."""
+
+        def successor(version: int) -> dict | None:
+            current = self.manifest(version)
+            if not (altered := change(current)):
+                return None
+            tables = {
+                table: [part._asdict() for part in sorted(parts, key=lambda part: part.low)]
+                for table, parts in (current.parts | altered).items()
+            }
+            return {"range_width": current.width, "tables": tables}
+
+        return self.manifest(self._log.commit(successor))
 
     def _scan(self, table: str, parts: Iterable[Part]) -> DataFrame:
         schema, folders = self.tables[table].schema, [f"{self.folder}/{part.folder}" for part in parts]
@@ -130,11 +196,13 @@ class SegmentStore:
         known = self._scan(table, (part for part in parts if ranges.intersection(part.ranges))).select(*keys)
         return first_per_key(rows, keys, keys[0]).join(known, keys, "left_anti").select(*rows.columns)
 
-    def _once(self, table: str, parts: Sequence[Part]) -> DataFrame:
-        """Only plain loads are shuffled, and of the other parts only the keys of those that they overlap."""
+    def _once(self, table: str, parts: Sequence[Part], known: Sequence[Part] = ()) -> DataFrame:
+        """Only plain loads are shuffled, and of the other and the ``known`` parts the keys of those that they touch."""
         plain, settled = ([part for part in parts if (part.kind == LOAD) == wanted] for wanted in (True, False))
         touched, rows = {number for part in plain for number in part.ranges}, self._scan(table, settled)
-        return rows.union(self._without(table, self._scan(table, plain), settled, touched)) if plain else rows
+        if not plain:
+            return rows
+        return rows.union(self._without(table, self._scan(table, plain), [*settled, *known], touched))
 
     def _spans(self, table: str, rows: DataFrame, width: int) -> list[Row]:
         """The least and greatest position in each range that has rows."""
@@ -151,15 +219,14 @@ class SegmentStore:
             return []
         return [Part(NEW_ROWS if only_new else LOAD, folder, spans[0].low, spans[-1].high, [own[0] for own in spans])]
 
-    def _merge(self, table: str, manifest: Manifest) -> list[Part]:
-        """A table's parts after compaction. Sorted ranges of keys spread even one huge segment over all tasks."""
+    def _merge(self, table: str, manifest: Manifest) -> tuple[list[Part], list[Part]]:
+        """The parts to replace and their segments. Sorted ranges of keys spread even a huge one over all tasks."""
         layout, parts, folder = self.tables[table], manifest.parts[table], f"{table}/segments-{uuid.uuid4().hex}"
         touched = {number for part in parts if part.kind != SEGMENT for number in part.ranges}
-        rows = self._once(table, [part for part in parts if touched.intersection(part.ranges)])
+        merged = [part for part in parts if touched.intersection(part.ranges)]
+        rows = self._once(table, merged)
         ordered = rows.select("*", *named(range=self.range_of(table, manifest.width))).orderBy("range", *layout.keys)
         ordered.write.parquet(f"{self.folder}/{folder}", partitionBy="range", compression="zstd")
         written = self._scan(table, [Part(SEGMENT, folder, 0, 0, [])])
         spans = self._spans(table, written, manifest.width)
-        segments = [Part(SEGMENT, f"{folder}/range={number}", low, high, [number]) for number, low, high in spans]
-        untouched = [part for part in parts if not touched.intersection(part.ranges)]
-        return sorted(untouched + segments, key=lambda part: part.low)
+        return merged, [Part(SEGMENT, f"{folder}/range={number}", low, high, [number]) for number, low, high in spans]

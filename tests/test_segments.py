@@ -1,11 +1,15 @@
 import json
+from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tallyfield.ledger import queries, tables
-from tallyfield.sources.segments import SEGMENT, SegmentStore, TableLayout
+from tallyfield.session import concurrently
+from tallyfield.sources.segments import LOAD, NEW_ROWS, SEGMENT, SegmentStore, TableLayout
 from tallyfield.sources.tables import small_frame
+from tests.support import raw_table
 
 LOG = TableLayout("block BIGINT, line INT, note STRING", ("block", "line"), "block")
 
@@ -15,13 +19,37 @@ def rows(*blocks):
 
 
 def add(store, *loads, only_new=False):
-    store.append((("log", small_frame(store.spark, rows(*blocks), LOG.schema)) for blocks in loads), only_new)
+    return store.append((("log", small_frame(store.spark, rows(*blocks), LOG.schema)) for blocks in loads), only_new)
 
 
 def folders(frame):
     return {Path(file).parent for file in frame.inputFiles()}
 
 
+def blocks_of(frame):
+    return sorted(row.block for row in frame.collect())
+
+
+def kinds(store):
+    return sorted(part.kind for part in store.manifest().parts["log"])
+
+
+@pytest.fixture
+def overtaken_by(monkeypatch):
+    """Lets a rival run to its end after the next writer has stored its rows and before it commits them."""
+    commit = SegmentStore._commit
+
+    def arrange(rival):
+        def late_commit(store, change):
+            monkeypatch.setattr(SegmentStore, "_commit", commit)
+            rival()
+            return commit(store, change)
+
+        monkeypatch.setattr(SegmentStore, "_commit", late_commit)
+
+    return arrange
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     own = SegmentStore(spark, str(tmp_path), {"log": LOG}, range_width=10)
@@ -83,3 +111,75 @@ def test_a_ledger_compacts_itself_as_payloads_keep_coming(spark, tmp_path, monke
     assert queries.compact_ledger_loads(spark, f"{tmp_path}/ledger").collect() == [("pool_events", 0, 4, 0, 3, 1, 1)]
     with pytest.raises(FileNotFoundError):
         queries.compact_ledger_loads(spark, str(inbox))
+
+
+@pytest.mark.parametrize("only_new", [False, True])
+def test_a_load_that_arrives_during_compaction_is_kept(store, overtaken_by, only_new):
+    overtaken_by(lambda: add(store, [2, 9, 50], only_new=only_new))
+    store.compact()
+    assert blocks_of(store.read("log")) == [-1, 1, 2, 9, 10, 12, 35, 50]
+    assert kinds(store) == [NEW_ROWS if only_new else LOAD, *[SEGMENT] * 4]
+
+
+def test_a_compaction_that_is_overtaken_starts_again_on_what_is_left(store, overtaken_by):
+    overtaken_by(lambda: (store.compact(), add(store, [2, 9])))
+    store.compact()
+    assert blocks_of(store.read("log")) == [-1, 1, 2, 9, 10, 12, 35] and kinds(store) == [SEGMENT] * 4
+
+
+def test_loads_that_could_not_see_each_other_double_no_row(spark, tmp_path, overtaken_by):
+    store = SegmentStore(spark, str(tmp_path), {"log": LOG}, range_width=10)
+    overtaken_by(lambda: (add(store, [1, 2], only_new=True), store.compact()))
+    add(store, [2, 3], [20, 21], [21, 22], only_new=True)
+    assert blocks_of(store.read("log")) == [1, 2, 3, 20, 21, 22]
+    assert kinds(store) == [LOAD, LOAD, NEW_ROWS, SEGMENT]
+
+
+def test_first_loads_must_agree_on_the_width(spark, tmp_path, overtaken_by):
+    narrow, wide = (SegmentStore(spark, str(tmp_path), {"log": LOG}, width) for width in (10, 100))
+    overtaken_by(lambda: add(narrow, [15]))
+    with pytest.raises(ValueError, match="ranges of 10"):
+        add(wide, [15, 16])
+    assert blocks_of(wide.read("log")) == [15]
+
+
+def test_racing_writers_lose_nothing_and_any_two_versions_differ_by_what_was_added(store):
+    writers = [partial(add, store, range(start, start + 8), only_new=start % 2 == 0) for start in (0, 5, 10, 15)]
+    concurrently(store.spark, [store.compact, *writers, store.compact])
+    states = [blocks_of(store.read("log", version=version)) for version in range(store.manifest().version + 1)]
+    assert states[0] == [] and states[-1] == [-1, *range(23), 35]
+    for version, blocks in enumerate(states):
+        assert len(blocks) == len(set(blocks))
+        assert sorted(blocks + blocks_of(store.added("log", version))) == states[-1]
+    assert sorted(states[1] + blocks_of(store.added("log", 1, 3))) == states[3]
+
+
+def test_new_rows_are_found_without_opening_the_history(store):
+    since = store.manifest().version
+    add(store, [9, 11], only_new=True)
+    store.compact()
+    added = store.added("log", since)
+    assert blocks_of(added) == [11] and len(folders(added)) == 1
+    # Only the empty load is of no use to any version.
+    assert len(store.unreferenced(keep_from=since)) == 1 and len(store.unreferenced()) == 5
+    with pytest.raises(ValueError, match="versions 0 to 3"):
+        store.added("log", 4)
+
+
+def test_a_ledger_tells_its_late_rows_and_can_be_read_as_it_was(spark, tmp_path):
+    def deliver(*events):
+        fields = [
+            {"block_number": block, "log_index": 0, "block_timestamp": datetime(2021, month, 1, tzinfo=UTC)}
+            for block, month in events
+        ]
+        return store.append([("pool_events", raw_table(spark, "pool_events", fields))])
+
+    def changes(*versions):
+        found = queries.ledger_changes(spark, store.folder, *versions)
+        return sorted(found.select("month", "n_rows", "n_late").collect())
+
+    store = tables.ledger_store(spark, str(tmp_path))
+    first, _ = deliver((1, 1), (20, 2)), deliver((2, 1), (2, 1), (20, 2), (21, 2), (30, 3))
+    assert changes(first) == [("2021-01", 1, 1), ("2021-02", 1, 0), ("2021-03", 1, 0)]
+    assert changes(0, first) == [("2021-01", 1, 0), ("2021-02", 1, 0)]
+    assert [tables.Ledger.read(spark, store.folder, version).pool_events.count() for version in (first, None)] == [2, 5]

@@ -4,8 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyfield.ledger import queries
-from tallyfield.ledger.value_history import ValueHistory
+from tallyfield.ledger import queries, value_history
+from tallyfield.ledger.tables import ledger_store, read_ledger_table
+from tallyfield.ledger.value_history import FollowingHistory, ValueHistory
 from tallyfield.operators.drift import compare_samples
 from tallyfield.operators.sketches import compare_summaries, merge_history, summarise
 from tallyfield.session import materialize
@@ -82,3 +83,30 @@ def test_adding_or_repeating_a_month_leaves_the_others_alone(spark, tmp_path):
         assert add(["2021-01"], *first, (4, december, 99.0)) == {"2020-12": (1, 5), "2021-01": (1, 7)}
     assert set(tmp_path.glob("month=2020-12/*")) == stored
     assert history.drift().select("ks").distinct().collect() == [(1,)]
+
+
+def test_a_following_history_counts_late_and_repeated_transfers_once(spark, source, transfers, tmp_path, monkeypatch):
+    rows, months = read_ledger_table(spark, source, "transfers"), transfers.groupby("month")
+    store, history = ledger_store(spark, f"{tmp_path}/ledger"), FollowingHistory(spark, f"{tmp_path}/history")
+    first_month, its_last_block = min(months.block_number.max().items())
+    store.append([("transfers", rows.where(f"block_number % 3 != 0 OR block_number <= {its_last_block}"))])
+    assert history.catch_up(store) == 1
+    early = by_key(history.summaries(), "month")
+
+    store.append([("transfers", rows.where("block_number % 3 != 1"))])
+    store.compact()
+    with monkeypatch.context() as stopping, pytest.raises(TypeError):
+        stopping.setattr(value_history, "write_document", None)
+        history.catch_up(store)
+    assert by_key(history.summaries(), "month") == early
+
+    report = queries.follow_transfer_drift(spark, store.folder, history.folder)
+    assert_within_bounds(report.toPandas(), transfers, 0.002)
+    assert history.catch_up(store) == 3
+    found = by_key(history.summaries(), "month")
+    assert found[first_month] == early[first_month] and found != early
+    for month, values in months.value:
+        exact = len(values), values.min(), values.max(), values.mean(), values.var(ddof=0)
+        assert found[month][1:6] == pytest.approx(exact, rel=1e-9)
+    with pytest.raises(ValueError, match="follows"):
+        history.catch_up(ledger_store(spark, f"{tmp_path}/another"))
