@@ -232,6 +232,24 @@ class MerkleManifest:
         checked = proved.select("*", computed_once(folded_root=folded("found_leaf", "proof")))
         return checked.selectExpr("*", "folded_root <=> root AS verified")
 
+    def changes(self, newer: "MerkleManifest") -> DataFrame:
+        """Each ``doc_id`` that a newer manifest has 'added', 'removed' or 'changed', from the two manifests alone.
+
+        Sources with equal subroots are passed over. ``n_removed`` and ``n_added`` count the id's leaves, so losing one
+        of several copies is a removal, and moving to another source a change. Null ids share one row.
+        """
+        if [*self.layout.fields, self.layout.key] != [*newer.layout.fields, newer.layout.key]:
+            raise ValueError("manifests can only be compared if their leaves cover the same fields under the same key")
+        old_tops, new_tops = (self.spark.read.parquet(f"{side.folder}/{PARTITIONS}") for side in (self, newer))
+        unchanged = old_tops.select("tree", "subroot").intersect(new_tops.select("tree", "subroot")).select("tree")
+        signed = self._leaves().withColumn("n", F.lit(-1)).unionByName(newer._leaves().withColumn("n", F.lit(1)))
+        balances = lookup(signed, unchanged, ["tree"], "left_anti").groupBy("doc_id", "leaf").agg(*named(n="sum(n)"))
+        counts = balances.where("n != 0").groupBy("doc_id").agg(
+            *named(n_removed="sum(greatest(-n, 0))", n_added="sum(greatest(n, 0))")
+        )
+        change = "CASE WHEN n_removed = 0 THEN 'added' WHEN n_added = 0 THEN 'removed' ELSE 'changed' END"
+        return counts.select("doc_id", *named(change=change), "n_removed", "n_added")
+
     def unlisted(self, copy: DataFrame) -> DataFrame:
         """The ``doc_id``, ``source`` and ``leaf`` of each distinct row of a ``copy`` that was added or changed."""
         return self.layout.leaves_of(copy).subtract(self._leaves().select("doc_id", "source", "leaf").distinct())

@@ -29,17 +29,28 @@ from pyspark.sql import functions as F
 
 from tallyfield.functions.expressions import named
 from tallyfield.functions.numbers import total
-from tallyfield.llm.batches import TOKEN_ID, binary_array, id_and_text, offsets_of, slices, stored, values_of
+from tallyfield.llm.batches import (
+    TOKEN_ID,
+    binary_array,
+    equal_runs,
+    id_and_text,
+    offsets_of,
+    slices,
+    stored,
+    values_of,
+)
 from tallyfield.llm.encoders import TextEncoder
 from tallyfield.llm.pair_grammar import Grammar
+from tallyfield.operators.joins import salted_join
 from tallyfield.operators.ordered import running
-from tallyfield.session import broadcast_code
+from tallyfield.session import broadcast_code, materialize
 from tallyfield.sources.documents import exists, read_document, records, write_document
 from tallyfield.sources.parquet import write_table
 from tallyfield.sources.task_files import locate, qualified
 
 SHARD_TOKENS = 2**19
 SHARDS_PER_TASK = 256
+BATCH_TOKENS = 2**20
 
 LISTING, DESCRIPTION = "shards.parquet", "store.json"
 
@@ -123,6 +134,27 @@ def _write_file(
     yield pa.record_batch({"file": [name] * len(listed)} | numbers)
 
 
+def _read_spans(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Decode spans that come in order of their start, so that a shard is parsed once and dropped when it is passed."""
+    (file_system, root), grammars = locate(folder), {}
+
+    def ids_of(span: dict) -> bytes:
+        for passed in [start for start in grammars if start < span["shards"][0]["start"]]:
+            del grammars[passed]
+        parts = []
+        for entry in span["shards"]:
+            if (start := entry["start"]) not in grammars:
+                with file_system.open_input_file(f"{root}/{entry['file']}") as file:
+                    grammars[start] = Shard.from_bytes(file.read_at(entry["n_bytes"], entry["offset"])).grammar
+            parts.append(grammars[start].expand(max(span["start"] - start, 0), span["stop"] - start))
+        return b"".join(parts)
+
+    for batch in batches:
+        for first, last in equal_runs(np.cumsum(batch["n_tokens"].to_numpy()) // BATCH_TOKENS):
+            ids = pa.array(map(ids_of, batch[first:last].to_pylist()), pa.binary())
+            yield batch[first:last].select(["start", "stop"]).append_column("ids", ids)
+
+
 @dataclass(frozen=True)
 class TokenStore:
     """The token stream of a corpus in ``folder``: all documents in ascending order of id, each with its end id."""
@@ -204,6 +236,40 @@ class TokenStore:
 
         return self._decoded(f"greatest(start, {start}) < least(stop, {stop})", decode, "start long, ids binary")
 
+    def spans(self, wanted: DataFrame) -> DataFrame:
+        """``start``, ``stop`` and the binary ``ids`` between them for a table of any number of stretches of the stream.
+
+        Only positions are shuffled: each task takes neighbouring spans and opens just the shards that they reach. A
+        span must fit into one value, and is cut off where the stream begins and ends. One that is asked for repeatedly
+        has one row; one with a null end or without a token has none. Further columns are ignored.
+        """
+        n_tokens = self.description["n_tokens"]
+        # Spans and shards meet in cells about as long as a shard, which makes their range join an equality join.
+        width = n_tokens // max(self.description["n_shards"], 1) + 1
+        cells = f"explode(sequence(low DIV {width}, (high - 1) DIV {width})) AS cell"
+        asked = wanted.select(*named(start="bigint(start)", stop="bigint(stop)")).where("start < stop").distinct()
+        inside = asked.select("*", *named(low="greatest(start, 0L)", high=f"least(stop, {n_tokens}L)"))
+        location = "struct(start, stop, file, offset, n_bytes)"
+        entries = self.shards().select(*named(low="start", high="stop", at=location))
+        met = salted_join(
+            materialize(inside.where("low < high").selectExpr("*", cells)), entries.selectExpr("at", cells), ["cell"]
+        )
+        located = met.where("at.start < high AND low < at.stop").groupBy("start", "stop").agg(
+            *named(n_tokens="max(high - low)", shards="sort_array(collect_set(at))")
+        )
+        n_tasks = max(self.spark.sparkContext.defaultParallelism, self.description["n_shards"] // SHARDS_PER_TASK)
+        ordered = located.repartitionByRange(n_tasks, "start", "stop").sortWithinPartitions("start")
+        read = partial(_read_spans, folder=qualified(self.spark, self.folder))
+        return ordered.mapInArrow(read, "start long, stop long, ids binary")
+
+    def sequences(self, length: int, stride: int | None = None) -> DataFrame:
+        """The whole stream as :meth:`spans` of ``length`` for training, one every ``stride``; the last may be short."""
+        stride = length if stride is None else stride
+        if min(length, stride) < 1:
+            raise ValueError("a sequence and its stride need at least one token")
+        starts = self.spark.range(0, self.description["n_tokens"], stride)
+        return self.spans(starts.select(*named(start="id", stop=f"id + {length}")))
+
     def _decoded(self, wanted: str, decode: Callable[[Shard, int], dict], schema: str) -> DataFrame:
         folder = qualified(self.spark, self.folder)
 

@@ -63,6 +63,23 @@ def test_changed_missing_and_added_rows_are_found(spark, deep):
     assert rows_of(deep.unlisted(copy), "leaf") == Counter((plain_leaf(row),) for row in [*changed, added])
 
 
+def test_two_manifests_tell_what_changed_between_them(spark, deep, tmp_path):
+    edited, moved = (*ROWS[0][:4], None), (ROWS[1][0], "new", *ROWS[1][2:])
+    rows = [edited, moved, *ROWS[3:], ROWS[3], *[(None, "a", None, None, "")] * 2]
+    newer = MerkleManifest.build(table(spark, rows), f"{tmp_path}/newer")
+    keys = [*(row[0] for row in ROWS[:4]), None]
+    expected = [("changed", 1, 1), ("changed", 1, 1), ("removed", 1, 0), ("added", 0, 1), ("added", 0, 2)]
+    assert rows_of(deep.changes(newer)) == Counter((key, *own) for key, own in zip(keys, expected))
+    assert deep.changes(deep).isEmpty()
+
+    # With one layout on both sides, all sources but two are passed over.
+    shorter = MerkleManifest.build(table(spark, rows[2:]), f"{tmp_path}/shorter")
+    assert rows_of(newer.changes(shorter)) == Counter((key, "removed", 1, 0) for key in keys[:2])
+    other = MerkleManifest.build(table(spark, []), f"{tmp_path}/other", TreeLayout(fields=("doc_id", "text")))
+    with pytest.raises(ValueError, match="same fields"):
+        deep.changes(other)
+
+
 def test_odd_rows_all_get_a_leaf_and_verify(spark, tmp_path, as_if_large):
     texts = [*ODD_ROWS, (8, "the same id"), (20, "x" * 3_000_000), (21, "é " * 1_000_000), *[(22, "flood")] * 50]
     rows = [(key, None if key in (4, 5) else "web", None, key, text) for key, text in texts]

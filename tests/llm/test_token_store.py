@@ -10,12 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyfield.llm import encoders
+from tallyfield.llm import encoders, token_store
 from tallyfield.llm.pair_grammar import MIN_USES, Grammar, pack_bits, unpack_bits
 from tallyfield.llm.queries import compressed_token_files
 from tallyfield.llm.recipe import WORD_TOKENIZER
 from tallyfield.llm.tables import tokenizer_file
 from tallyfield.llm.token_store import TokenStore
+from tallyfield.sources.tables import small_frame
 from tests.llm.support import ODD_ROWS, documents, prose
 
 END = 1
@@ -123,7 +124,7 @@ def test_odd_and_very_long_rows_are_all_stored_in_order(spark, ids_of, tmp_path,
 
 def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(no_docs, tmp_path):
     store = TokenStore.write(no_docs, tokenizer_file(WORD_TOKENIZER), str(tmp_path), END)
-    assert store.documents().isEmpty() and store.description["n_tokens"] == 0
+    assert store.documents().isEmpty() and store.sequences(8).isEmpty() and store.description["n_tokens"] == 0
     with pytest.raises(FileExistsError):
         TokenStore.write(no_docs, tokenizer_file(WORD_TOKENIZER), str(tmp_path), END)
 
@@ -142,6 +143,24 @@ def test_spans_are_read_across_documents_and_shards(small, start, stop):
     assert listed(found) == sum(ids.values(), [])[start:stop]
 
 
+def test_a_table_of_odd_and_overlapping_spans_is_read_at_once(spark, small, any_size, monkeypatch):
+    monkeypatch.setattr(token_store, "BATCH_TOKENS", 700)
+    store, stream = small[0], sum(small[1].values(), [])
+    edges = [(row.start + shift, row.stop + shift) for row in store.shards().collect() for shift in (-1, 0, 1)]
+    crowd = [(600, 601 + length) for length in range(100)]
+    filled = [*edges, *crowd, (-(2**63), 3), (5, 2**63 - 1), *[(7, 9)] * 50]
+    empty = [(None, 5), (5, None), (9, 9), (9, 2), (-4, 0), (len(stream), len(stream) + 1)]
+    wanted = small_frame(spark, filled + empty, "start BIGINT, stop BIGINT").selectExpr("*", "0 AS cell", "0 AS ids")
+    found = sorted((row.start, row.stop, listed(row.ids)) for row in store.spans(wanted).collect())
+    assert found == [(start, stop, stream[max(start, 0) : stop]) for start, stop in sorted(set(filled))]
+
+
+def test_training_sequences_cover_the_whole_stream(small):
+    store, stream = small[0], sum(small[1].values(), [])
+    found = [listed(row.ids) for row in store.sequences(129, stride=128).orderBy("start").collect()]
+    assert found == [stream[start : start + 129] for start in range(0, len(stream), 128)]
+
+
 def test_a_damaged_shard_is_noticed_and_spoils_no_other(small):
     store, ids = small
     last = store.shards().orderBy("shard").tail(1)[0]
