@@ -121,6 +121,11 @@ class OutbreakModel:
         curves = materialize(_seasonal_curves(counts, harmonics, years[-1] + 1))
         return cls(units, curves, last_year=years[-1], first_year=years[0])
 
+    @property
+    def first_logged_year(self) -> int:
+        """An alert log opens with the last two fitted years, so that new weeks have something to be compared with."""
+        return max(self.last_year - 1, self.first_year + 1)
+
     def save(self, folder: str) -> None:
         """Write the units, the curves and, last of all, the alert rule."""
         write_table(self.units, f"{folder}/units")

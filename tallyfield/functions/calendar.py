@@ -1,6 +1,6 @@
 """Epidemiological periods, and calendar months that ignore the session's time zone."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 # The years of a study unless its caller says otherwise.
@@ -40,6 +40,13 @@ class Study:
         test_year = test_year or last_year
         return cls(last_year, validation_year or test_year - 1, test_year, first_year)
 
+    def moved(self, first_year: int | None = None, last_year: int | None = None) -> Self:
+        """This study with whichever ends are given. The split stays unless the last year changes."""
+        first_year = first_year or self.first_year
+        if last_year in (None, self.last_year):
+            return replace(self, first_year=first_year)
+        return self.ending(last_year, first_year=first_year)
+
     @property
     def years(self) -> range:
         """All years of the study."""

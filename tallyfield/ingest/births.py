@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfield.functions.calendar import STUDY_YEARS
 from tallyfield.functions.expressions import named, one_of
 from tallyfield.functions.numbers import exact_quotient
 from tallyfield.ingest.birth_files import describe_files, detected_fields, file_checksums, parse_records
@@ -67,14 +68,14 @@ def birth_indicators(births: DataFrame) -> DataFrame:
     )
 
 
-def store_births(lines: DataFrame, path: str, dry_run: bool = False) -> DataFrame:
+def store_births(lines: DataFrame, path: str, dry_run: bool = False, years: range = STUDY_YEARS) -> DataFrame:
     """Replace the stored years that the staged files cover. A dry run, or no loadable file, writes nothing.
 
     The manifest has the births per year and the files per status. Its per-file part, with year, rows,
     detected fields, checksum and the reason for skipping, grows with the input, so Spark writes it as
     JSON lines in ``_files``.
     """
-    files = materialize(describe_files(lines))
+    files = materialize(describe_files(lines, years))
     indicators = birth_indicators(parse_records(lines, files))
     statuses = dict(files.groupBy("status").count().collect())
     log.info("birth files by status: %s", statuses)
@@ -85,10 +86,10 @@ def store_births(lines: DataFrame, path: str, dry_run: bool = False) -> DataFram
         "file_name", "status", "year", "sha256", *named(rows="n_records", detected_fields=detected_fields())
     )
     table = replace_years(indicators, path)
-    years, _ = concurrently(
+    totals, _ = concurrently(
         lines.sparkSession, [table.groupBy("year").sum("births").collect, lambda: write_json(listing, f"{path}/_files")]
     )
-    write_manifest(table, path, births_per_year=dict(sorted(years)), files=statuses)
+    write_manifest(table, path, births_per_year=dict(sorted(totals)), files=statuses)
     return table
 
 

@@ -53,12 +53,13 @@ def typed_feed(reports: DataFrame, event_code: int = SEVERE_CASE, first_year: in
     return typed_reports(reports, event_code).where(f"year >= {first_year}")
 
 
-def store_feed(reports: DataFrame, path: str, event_code: int = SEVERE_CASE) -> DataFrame:
+def store_feed(reports: DataFrame, path: str, event_code: int = SEVERE_CASE, first_year: int = FIRST_YEAR) -> DataFrame:
     """Store one event's reports by year. A partial re-fetch replaces its own years and no others.
 
     A feed without severe cases is taken for a failed fetch and stops the job; one without deaths is plausible.
     """
-    condition, typed = f"event_code = {event_code} AND year >= {FIRST_YEAR}", typed_feed(reports, event_code)
+    condition = f"event_code = {event_code} AND year >= {first_year}"
+    typed = typed_feed(reports, event_code, first_year)
     table = replace_years(typed if event_code == DEATH else require_rows(typed, f"the feed with {condition}"), path)
     measure = "deaths" if event_code == DEATH else "cases"
     facts = named(rows="count(*)", **{measure: total("cases")}, digest=content_digest(table.columns))

@@ -9,7 +9,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from tallyfield.functions.calendar import FIRST_YEAR, LAST_YEAR, STUDY_YEARS, all_years, in_study, regime_flags
+from tallyfield.functions.calendar import STUDY_YEARS, all_years, in_study, regime_flags
 from tallyfield.functions.expressions import named
 from tallyfield.functions.numbers import rate, total
 from tallyfield.ingest.births import BIRTH_INDICATORS, BIRTHS_SCHEMA
@@ -138,7 +138,7 @@ def births_by_year(births: DataFrame, years: range = STUDY_YEARS) -> DataFrame:
     return births.where(in_study("year", years)).groupBy("unit").agg(*named(births_by_year=entries))
 
 
-def store_panel(panel: DataFrame, path: str) -> DataFrame:
+def store_panel(panel: DataFrame, path: str, years: range = STUDY_YEARS) -> DataFrame:
     """Store either panel; the manifest has its rows, its silent share and how many rows know their births."""
     table = write_table(panel, path)
     facts = named(
@@ -147,5 +147,5 @@ def store_panel(panel: DataFrame, path: str) -> DataFrame:
         silent_share="avg(silent)",
         birth_coverage_pct=rate("count(births)", "count(*)", per=100),
     )
-    write_manifest(table, path, years=[FIRST_YEAR, LAST_YEAR], **records(table.agg(*facts))[0])
+    write_manifest(table, path, years=[years[0], years[-1]], **records(table.agg(*facts))[0])
     return table

@@ -1,26 +1,29 @@
 """The daily load: raw sources to bronze, silver and gold, then validation, then publication."""
 
 from collections.abc import Callable
+from dataclasses import asdict
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfield.functions.calendar import Study
 from tallyfield.functions.expressions import named
 from tallyfield.functions.numbers import total
 from tallyfield.ingest import queries as ingest
-from tallyfield.ingest.feed import DEATH, read_feed, store_feed
+from tallyfield.ingest.births import read_birth_lines, store_births
+from tallyfield.ingest.feed import DEATH, SEVERE_CASE, read_feed, store_feed
 from tallyfield.ingest.providers import store_capacity, store_facilities
 from tallyfield.panels.derived import COVARIATES
 from tallyfield.panels.half_year import PanelInputs, half_year_panel, store_panel
-from tallyfield.panels.lake import CURRENT_RELEASE, TABLE_FOLDERS, Lake
+from tallyfield.panels.lake import CURRENT_RELEASE, STUDY_FILE, TABLE_FOLDERS, Lake
 from tallyfield.panels.silver import placed_reports, store_silver
 from tallyfield.panels.validation import check_layers
 from tallyfield.panels.weekly import weekly_panel
 from tallyfield.session import concurrently, scratch_folder
 from tallyfield.sources.documents import exists, records, run_once, today, write_document
 from tallyfield.sources.tables import read_table, small_frame
-from tallyfield.sources.task_files import copy_folders
+from tallyfield.sources.task_files import copy_folders, qualified
 
 
 class Job(NamedTuple):
@@ -32,15 +35,18 @@ class Job(NamedTuple):
     write: Callable[[str], object]
 
 
-def _stages(lake: Lake, source: str) -> list[list[Job]]:
+def _stages(lake: Lake, source: str, years: range) -> list[list[Job]]:
     """The jobs in dependency order. Those of one stage read only what earlier stages stored."""
     spark, read = lake.spark, lake.read
 
     def from_source(job: Callable[[SparkSession, str, str], DataFrame]) -> Callable[[str], DataFrame]:
         return partial(job, spark, source)
 
-    def deaths(path: str) -> None:
-        store_feed(read_feed(spark, source, DEATH), path, DEATH)
+    def births(path: str) -> None:
+        store_births(read_birth_lines(spark, source), path, years=years)
+
+    def feed(event_code: int, path: str) -> None:
+        store_feed(read_feed(spark, source, event_code), path, event_code, years[0])
 
     def facilities(path: str) -> None:
         store_facilities(read_table(spark, source, "facilities"), read("catalog"), path)
@@ -54,16 +60,16 @@ def _stages(lake: Lake, source: str) -> list[list[Job]]:
     def half_year(path: str) -> None:
         bronze = {name: read(name) for name in ("catalog", "births", *COVARIATES)}
         inputs = PanelInputs(cases=read("silver"), deaths=placed_reports(read("deaths")), **bronze)
-        store_panel(half_year_panel(inputs), path)
+        store_panel(half_year_panel(inputs, years), path, years)
 
     def weekly(path: str) -> None:
-        store_panel(weekly_panel(read("silver"), read("catalog"), read("births")), path)
+        store_panel(weekly_panel(read("silver"), read("catalog"), read("births"), years=years), path, years)
 
     return [
         [
-            Job("ingest_births", "births", "births", from_source(ingest.ingest_births)),
-            Job("ingest_case_feed", "cases", "cases", from_source(ingest.ingest_case_feed)),
-            Job("ingest_death_feed", "deaths", "cases", deaths),
+            Job("ingest_births", "births", "births", births),
+            Job("ingest_case_feed", "cases", "cases", partial(feed, SEVERE_CASE)),
+            Job("ingest_death_feed", "deaths", "cases", partial(feed, DEATH)),
             Job("ingest_area_catalog", "catalog", None, from_source(ingest.ingest_area_catalog)),
             Job("ingest_poverty_sheet", "poverty", None, from_source(ingest.ingest_poverty_sheet)),
             Job("ingest_population_sheet", "population", "population", from_source(ingest.ingest_population_sheet)),
@@ -89,7 +95,8 @@ def _run_job(lake: Lake, job: Job) -> dict:
 
 def validate_lake(lake: Lake) -> DataFrame:
     """The outcome of every rule on the tables as they are stored."""
-    return check_layers(lake.read("silver"), lake.read("half_year"), lake.read("weekly"), lake.read("catalog").count())
+    layers = map(lake.read, ("silver", "half_year", "weekly"))
+    return check_layers(*layers, lake.read("catalog").count(), lake.study.years)
 
 
 def publish(lake: Lake, folder: str, run_id: str) -> dict:
@@ -98,27 +105,43 @@ def publish(lake: Lake, folder: str, run_id: str) -> dict:
     release = Lake(spark, f"{folder}/{pointer['release']}")
     stored = [table for table in TABLE_FOLDERS if exists(spark, lake.path(table))]
     copy_folders(spark, {lake.path(table): release.path(table) for table in stored})
+    write_document(spark, f"{release.root}/{STUDY_FILE}", asdict(lake.study))
     write_document(spark, f"{folder}/{CURRENT_RELEASE}", pointer)
     return pointer
 
 
 def daily_refresh(
-    spark: SparkSession, source: str, target: str | None = None, published: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    published: str | None = None,
+    run_id: str | None = None,
+    first_year: int | None = None,
+    last_year: int | None = None,
 ) -> DataFrame:
     """Load a source folder into the lake at ``target`` and publish it if every blocking rule passes.
 
     Returns the rows and a control total of each stored table, and whether they were ``published`` (by
     default to ``<target>/published``). Each finished step is recorded under its ``run_id``, by default
-    the day, so calling again after a stop does only what is left. A new ``run_id`` loads afresh.
+    the day, so calling again after a stop does only what is left. A new ``run_id`` loads afresh; an old one
+    is refused for another source or period.
+
+    The lake keeps its period, at first 2016 to 2022, until a run names another ``first_year`` or ``last_year``. A new
+    last year becomes the test year. Each release carries its period, which every job that reads it follows.
     """
     lake, run_id = Lake(spark, target or scratch_folder(spark, "lake")), run_id or today()
 
     def step(name: str, work: Callable[[], object]) -> Callable:
         return partial(run_once, spark, f"{lake.root}/runs/{run_id}/{name}.json", work)
 
-    tables = []
-    for stage in _stages(lake, source):
+    origin = qualified(spark, source)
+    begun = step("settings", lambda: {"source": origin, "study": asdict(lake.study.moved(first_year, last_year))})()
+    study, tables = Study(**begun["study"]), []
+    if begun["source"] != origin or study.moved(first_year, last_year) != study:
+        raise ValueError(f"run {run_id} was begun on {begun['source']} for {study}; other settings need a new run id")
+    for stage in _stages(lake, source, study.years):
         tables += concurrently(spark, [step(job.name, partial(_run_job, lake, job)) for job in stage])
+    step("period", partial(write_document, spark, f"{lake.root}/{STUDY_FILE}", asdict(study)))()
     outcomes = step("validate_layers", lambda: records(validate_lake(lake)))()
     valid = all(rule["passed"] for rule in outcomes if rule["blocking"])
     if valid:

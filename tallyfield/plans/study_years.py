@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfield.analysis.outbreaks import fit_outbreak_model
+from tallyfield.analysis.outbreaks import OutbreakModel, fit_outbreak_model
 from tallyfield.functions.calendar import LAST_YEAR, STUDY_YEARS, WEEKS_PER_YEAR, Study, half_of, in_study
 from tallyfield.functions.expressions import named
 from tallyfield.modelling.count_model import CountModel, fit_regression
@@ -23,7 +23,7 @@ from tallyfield.panels.derived import EVERYTHING, DerivedLayers
 from tallyfield.panels.lake import STUDY_FILE, Lake
 from tallyfield.panels.validation import check_layers
 from tallyfield.panels.weekly import weekly_panel
-from tallyfield.plans.surveillance import FIRST_LOGGED_YEAR, log_new_weeks, logged_alerts
+from tallyfield.plans.surveillance import log_new_weeks, logged_alerts
 from tallyfield.session import concurrently, materialize, scratch_folder
 from tallyfield.sources.documents import exists, records, write_document
 from tallyfield.sources.parquet import replace_years, write_table
@@ -38,6 +38,10 @@ class StoredStudy(Lake):
         """Whether :meth:`start` has finished."""
         return exists(self.spark, f"{self.root}/{STUDY_FILE}")
 
+    @property
+    def _outbreak_model(self) -> str:
+        return f"{self.root}/surveillance/model"
+
     def period(self, study: Study) -> str:
         """The folder with the model and reports of one period and split."""
         return f"{self.root}/periods/{study.last_year}-{study.validation_year}-{study.test_year}"
@@ -48,7 +52,7 @@ class StoredStudy(Lake):
 
         def watch() -> None:
             model = fit_outbreak_model(self.read("half_year"), self.read("weekly"), study.years)
-            model.save(f"{self.root}/surveillance/model")
+            model.save(self._outbreak_model)
 
         concurrently(self.spark, [partial(self._refit, study), watch])
         write_document(self.spark, f"{self.root}/{STUDY_FILE}", asdict(study))
@@ -90,8 +94,8 @@ class StoredStudy(Lake):
         write_document(self.spark, f"{self.period(study)}/validation.json", records(outcomes))
 
     def _alerts_by_half(self, last_year: int) -> DataFrame:
-        model, log = f"{self.root}/surveillance/model", f"{self.root}/surveillance/log"
-        log_new_weeks(self.spark, model, self.path("weekly"), log, last_year, WEEKS_PER_YEAR)
+        log = f"{self.root}/surveillance/log"
+        log_new_weeks(self.spark, self._outbreak_model, self.path("weekly"), log, last_year, WEEKS_PER_YEAR)
         halves = logged_alerts(self.spark, log).groupBy("unit", "year", *named(half=half_of("week")))
         return halves.agg(*named(n_alerts="int(count(*))"))
 
@@ -109,10 +113,11 @@ class StoredStudy(Lake):
         by_model = "explode(map('refitted', predicted, 'previous', previous_predicted)) AS (model, predicted)"
         tested = both.where(TEST).selectExpr(*ROW_KEY, "parent", "cases", "exposure", by_model)
         write_document(self.spark, f"{self.period(new)}/metrics.json", records(evaluate_counts(tested, ["model"])))
+        first_logged_year = OutbreakModel.load(self.spark, self._outbreak_model).first_logged_year
         scored = both.join(alerts, list(ROW_KEY), "left").select(
             *ROW_KEY,
             *"split cases predicted previous_predicted".split(),
-            *named(n_alerts=f"IF(year >= {FIRST_LOGGED_YEAR}, coalesce(n_alerts, 0), NULL)"),
+            *named(n_alerts=f"IF(year >= {first_logged_year}, coalesce(n_alerts, 0), NULL)"),
         )
         write_table(scored, f"{self.period(new)}/scored")
 

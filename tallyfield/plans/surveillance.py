@@ -16,17 +16,20 @@ from tallyfield.sources.documents import exists, read_document, write_document
 from tallyfield.sources.parquet import write_table
 from tallyfield.sources.tables import empty_frame
 
-FIRST_LOGGED_YEAR = 2021
-FIRST_LOGGED_WEEK = week_number(FIRST_LOGGED_YEAR, 1)
 MOST_SEVERE = 10
 
 _ALERT = "unit BIGINT, parent BIGINT, cases BIGINT, baseline DOUBLE, severity DOUBLE, year INT, week INT"
 _PROGRESS = "progress.json"
 
 
-def _next_week(spark: SparkSession, log: str) -> int:
+def _next_week(spark: SparkSession, log: str) -> int | None:
     path = f"{log}/{_PROGRESS}"
-    return read_document(spark, path)["next_week"] if exists(spark, path) else FIRST_LOGGED_WEEK
+    return read_document(spark, path)["next_week"] if exists(spark, path) else None
+
+
+def _logged_weeks(spark: SparkSession, model: OutbreakModel, log: str) -> range:
+    first, stop = week_number(model.first_logged_year, 1, model.last_year), _next_week(spark, log)
+    return range(first, first if stop is None else stop)
 
 
 def _store_weeks(rows: DataFrame, path: str) -> None:
@@ -35,18 +38,19 @@ def _store_weeks(rows: DataFrame, path: str) -> None:
 
 
 def log_new_weeks(spark: SparkSession, model: str, panel: str, log: str, year: int, week: int) -> int:
-    """Log the alerts of every week from 2021 up to the given one that is not logged yet; return how many weeks.
+    """Log the alerts of every week up to the given one that is not logged yet; return how many weeks.
+
+    The log begins with the model's ``first_logged_year``, which is 2021 in the default study.
 
     ``model`` and ``panel`` are the folders of the stored outbreak model and weekly panel. Only the new weeks and
     the year before them are read. A week counts as logged once the log's progress note has moved past it, which
     is the last step, so a repeated or restarted run doubles nothing and leaves logged weeks as they are.
     """
-    weeks = spark.read.parquet(panel)
+    weeks, stored = spark.read.parquet(panel), OutbreakModel.load(spark, model)
     # A year that the panel lacks would be logged, for good, as one without cases.
-    last_year = LAST_YEAR if weeks.where(f"year = {year}").isEmpty() else year
-    new = range(_next_week(spark, log), week_number(year, week, last_year) + 1)
+    last_year = stored.last_year if weeks.where(f"year = {year}").isEmpty() else year
+    new = range(_logged_weeks(spark, stored, log).stop, week_number(year, week, last_year) + 1)
     if new:
-        stored = OutbreakModel.load(spark, model)
         scored = stored.baselines(weeks, new, horizons=()).where(f"year > {stored.first_year}")
         severity = named(baseline="expected", severity="(cases - expected) / sqrt(expected)")
         alerts = materialize(scored.where("alert").select("unit", "parent", "cases", *severity, "year", "week"))
@@ -59,16 +63,17 @@ def log_new_weeks(spark: SparkSession, model: str, panel: str, log: str, year: i
 
 def logged_alerts(spark: SparkSession, log: str) -> DataFrame:
     """The alerts of the logged weeks."""
-    if not exists(spark, f"{log}/alerts"):
+    if (next_week := _next_week(spark, log)) is None or not exists(spark, f"{log}/alerts"):
         return empty_frame(spark, _ALERT)
-    return spark.read.schema(_ALERT).parquet(f"{log}/alerts").where(f"{WEEK_NUMBER} < {_next_week(spark, log)}")
+    return spark.read.schema(_ALERT).parquet(f"{log}/alerts").where(f"{WEEK_NUMBER} < {next_week}")
 
 
 def regional_summary(spark: SparkSession, model: str, log: str) -> DataFrame:
     """Per logged week and parent: its scored units, the number and size of their alerts, and the most severe."""
-    parents = OutbreakModel.load(spark, model).units.groupBy("parent").agg(*named(n_units="count(*)"))
-    weeks = parents.selectExpr("*", f"explode(sequence({FIRST_LOGGED_WEEK - 1}, {_next_week(spark, log) - 1})) AS t")
-    calendar = weeks.where(f"t >= {FIRST_LOGGED_WEEK}").select(*named(**YEAR_AND_WEEK), "parent", "n_units")
+    stored = OutbreakModel.load(spark, model)
+    parents, logged = stored.units.groupBy("parent").agg(*named(n_units="count(*)")), _logged_weeks(spark, stored, log)
+    weeks = parents.selectExpr("*", f"explode(sequence({logged.start - 1}, {logged.stop - 1})) AS t")
+    calendar = weeks.where(f"t >= {logged.start}").select(*named(**YEAR_AND_WEEK), "parent", "n_units")
     return calendar.join(logged_alerts(spark, log), ["year", "week", "parent"], "left").groupBy(*calendar.columns).agg(
         *named(n_alerts="count(unit)", alert_cases=total("cases"), alert_baseline=total("baseline")),
         *named(top_unit="min_by(unit, (-severity, unit))", top_severity="max(severity)"),
@@ -76,16 +81,17 @@ def regional_summary(spark: SparkSession, model: str, log: str) -> DataFrame:
 
 
 def weekly_surveillance_run(
-    spark: SparkSession, source: str, target: str | None = None, year: int = LAST_YEAR, week: int = WEEKS_PER_YEAR
+    spark: SparkSession, source: str, target: str | None = None, year: int | None = None, week: int = WEEKS_PER_YEAR
 ) -> DataFrame:
     """Extend the alert log at ``target`` up to the given week, and summarise the whole log by region.
 
-    The outbreak model is fitted and stored only if the target has none. Without a ``target`` it is a rehearsal in
-    a fresh one: a run up to the week before, one up to the given week, and that one again.
+    The ``year`` is by default the last of the source's period. The outbreak model is fitted and stored only if the
+    target has none. Without a ``target`` it is a rehearsal in a fresh one: a run up to the week before, one up to the
+    given week, and that one again.
     """
     last_weeks = [week] if target else [max(week - 1, 1), week, week]
     layers, target = open_layers(spark, source), target or scratch_folder(spark, "surveillance")
-    model, log = f"{target}/model", f"{target}/log"
+    model, log, year = f"{target}/model", f"{target}/log", year or layers.study.last_year
     panel = layers.path("weekly") if isinstance(layers, Lake) else f"{target}/weekly_panel"
     if not isinstance(layers, Lake):
         years = range(FIRST_YEAR, max(year, LAST_YEAR) + 1)

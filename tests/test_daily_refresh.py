@@ -7,7 +7,9 @@ import pytest
 from tallyfield.analysis import duckdb_sql
 from tallyfield.analysis.queries import bronze_quality_report, territorial_report
 from tallyfield.cli import main
+from tallyfield.functions.calendar import Study
 from tallyfield.ingest.queries import ingest_births
+from tallyfield.panels.derived import EVERYTHING, DerivedLayers
 from tallyfield.panels.lake import Lake
 from tallyfield.plans import refresh
 from tests.support import assert_same_table, by_key, run_sql
@@ -52,6 +54,21 @@ def test_a_load_resumes_publishes_and_keeps_bad_data_back(spark, source, tmp_pat
     assert files_under(published) == release
 
 
+def test_a_release_has_the_period_of_its_run_and_a_run_keeps_its_settings(spark, source, tmp_path):
+    lake, study = str(tmp_path), Study.ending(2023, first_year=2015)
+    loaded = by_key(refresh.daily_refresh(spark, source, lake, None, "monday", 2015, 2023), "job")
+    release = Lake.published(spark, f"{lake}/published")
+    assert release.study == Lake(spark, lake).study == study
+    assert loaded["build_weekly_panel"].n_rows == 9 * 52 * loaded["ingest_area_catalog"].n_rows
+    assert release.weeks.selectExpr("min(year)", "max(year)").first() == (2015, 2023)
+    assert_same_table(release.panel().toArrow(), DerivedLayers(spark, source, study).panel(*EVERYTHING).toArrow())
+
+    assert by_key(refresh.daily_refresh(spark, source, lake, run_id="monday"), "job") == loaded
+    for folder, last_year in ((source, 2022), (f"{tmp_path}/elsewhere", 2023)):
+        with pytest.raises(ValueError, match="new run id"):
+            refresh.daily_refresh(spark, folder, lake, run_id="monday", last_year=last_year)
+
+
 def test_a_release_holds_the_same_bytes_and_the_list_of_birth_files(spark, source, tmp_path):
     def contents(lake):
         root = Path(lake.path("births"))

@@ -7,6 +7,7 @@ from tallyfield.analysis.queries import territorial_report, weekly_seasonality
 from tallyfield.modelling.queries import rolling_backtest
 from tallyfield.panels.lake import Lake
 from tallyfield.plans.study_years import start_study
+from tallyfield.plans.surveillance import weekly_surveillance_run
 
 YEARS = range(2015, 2019)
 
@@ -39,6 +40,16 @@ def test_jobs_follow_the_period_of_their_source(spark, early):
     assert sorted(row.test_year for row in rolling_backtest(spark, lake.root).collect()) == [2016, 2017, 2018]
 
 
+def test_the_alert_log_covers_the_end_of_the_period_and_no_year_beyond(spark, early):
+    lake, target = early[0], f"{early[0].root}/surveillance"
+    summary = weekly_surveillance_run(spark, lake.root, target)
+    alerts = OutbreakModel.load(spark, f"{target}/model").baselines(lake.weeks).where("alert AND year >= 2017")
+    expected = dict(alerts.groupBy("year").count().collect())
+    assert dict(summary.groupBy("year").sum("n_alerts").collect()) == expected and set(expected) == {2017, 2018}
+    with pytest.raises(ValueError, match="no week 1 of 2021"):
+        weekly_surveillance_run(spark, lake.root, target, 2021, 1)
+
+
 def test_a_folder_keeps_its_study(spark, source, early):
     with pytest.raises(ValueError, match="already holds"):
         start_study(spark, source, early[0].root)
