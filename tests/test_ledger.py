@@ -137,7 +137,7 @@ def test_loading_one_month_keeps_the_others_without_parsing_them_again(spark, tm
     os.utime(loaded, ns=(stamp.st_atime_ns, stamp.st_mtime_ns))
     deliver("inbox", 1)
     with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
-        stopped.setattr("tallyfield.sources.segments.write_document", stop)
+        stopped.setattr("tallyfield.sources.commit_log.create_document", stop)
         load("inbox")
     assert Ledger.read(spark, f"{tmp_path}/merged").transfers.count() == 1
     deliver("again", 2)
