@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tallyfield.functions.expressions import computed_once, named
 from tallyfield.operators.joins import lookup
 from tallyfield.operators.ordered import numbered
-from tallyfield.session import materialize
+from tallyfield.session import materialize, spread
 
 EARTH_RADIUS_KM = 6371
 CURVE_BITS = 24
@@ -57,10 +57,13 @@ def nearest_sites(points: DataFrame, sites: DataFrame, key: str) -> DataFrame:
     tiles = _tiles(sites, key)
     balls = tiles.selectExpr("collect_list(struct(tile, centre, radius))").scalar().alias("balls")
     gaps = f"transform(balls, b -> struct(b.tile AS tile, {_chord('at', 'b.centre')} AS gap, b.radius AS radius))"
-    measured = points.select(key, balls, computed_once(at=_VECTOR)).select(key, "at", computed_once(gaps=gaps))
+    located = spread(points.select(key, "latitude", "longitude"), key).select(key, balls, computed_once(at=_VECTOR))
+    measured = located.select(key, "at", computed_once(gaps=gaps))
     bounded = measured.select("*", computed_once(reach="array_min(gaps.gap) + 1e-12"))
     visits = bounded.selectExpr(key, "at", "explode(filter(gaps, g -> g.gap - g.radius <= reach).tile) AS tile")
-    closest = f"min(array_min(transform(members, m -> struct({_chord('at', 'm.at')} AS chord, m.site AS site))))"
-    best = lookup(visits, tiles.select("tile", "members"), ["tile"]).groupBy(key).agg(*named(best=closest))
+    closest = f"array_min(transform(members, m -> struct({_chord('at', 'm.at')} AS chord, m.site AS site)))"
+    # The minimum of structs sorts its input, so a visit must have shed its tile's members before it gets there.
+    candidates = lookup(visits, tiles.select("tile", "members"), ["tile"]).select(key, computed_once(closest=closest))
+    best = candidates.groupBy(key).agg(*named(best="min(closest)"))
     arc = f"2 * {EARTH_RADIUS_KM} * asin(least(best.chord / 2, 1))"
     return best.select(key, *named(nearest="best.site", distance_km=arc))
