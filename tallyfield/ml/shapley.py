@@ -6,7 +6,7 @@ known, else the share of training rows that do. The Shapley value of such a prod
 polynomial (Owen, 1972), which a few Gauss-Legendre points give exactly.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -44,17 +44,32 @@ def _leaf_paths(tree: np.ndarray, columns: np.ndarray) -> Iterator[tuple[float,
             yield value, path
 
 
+def _leaf_effects(value: float, shares: Sequence[float], passes: np.ndarray, quadrature: tuple) -> np.ndarray:
+    """What a leaf contributes to each feature on its path, for every column of ``passes``."""
+    (points, weights), unknown = quadrature, np.array(shares)[:, None]
+    change = passes - unknown
+    factors = unknown + points * change
+    of_the_others = factors.prod(axis=1, keepdims=True) / factors
+    return value * change * (weights * of_the_others).sum(axis=0)
+
+
 def _explain(model: BoostedTrees, values: np.ndarray) -> np.ndarray:
     distinct, original = np.unique(to_bins(values, model.edges), axis=0, return_inverse=True)
     columns = np.ascontiguousarray(distinct.T)
     points, weights = np.polynomial.legendre.leggauss((model.settings.max_depth + 1) // 2)
-    points, weights = (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
+    quadrature = (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
     effects = np.zeros(columns.shape)
     for tree in model.trees:
         for value, path in _leaf_paths(tree, columns):
-            unknown = np.array([[share] for share, _ in path.values()])
-            change = np.array([passes for _, passes in path.values()]) - unknown
-            factors = unknown + points * change
-            of_the_others = factors.prod(axis=1, keepdims=True) / factors
-            effects[list(path)] += value * change * (weights * of_the_others).sum(axis=0)
+            shares, passes = zip(*path.values())
+            n_patterns = 2 ** len(path)
+            if n_patterns >= len(distinct):
+                effects[list(path)] += _leaf_effects(value, shares, np.array(passes), quadrature)
+                continue
+            # Rows differ only in which features they pass, so each such pattern is worked out once and looked up.
+            bits = np.arange(len(path), dtype=np.min_scalar_type(n_patterns - 1))[:, None]
+            patterns = (np.array(passes) << bits).sum(axis=0, dtype=bits.dtype).astype(np.intp)
+            by_pattern = _leaf_effects(value, shares, np.arange(n_patterns, dtype=bits.dtype) >> bits & 1, quadrature)
+            for feature, own in zip(path, by_pattern):
+                effects[feature] += own.take(patterns)
     return effects.T[original.ravel()]
