@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfield.functions.calendar import month_label, utc_month
 from tallyfield.functions.expressions import literal, named
 from tallyfield.functions.numbers import finite
+from tallyfield.functions.text import packed_hex
 from tallyfield.operators.joins import lookup
 from tallyfield.operators.ranking import first_per_key
 from tallyfield.session import scratch_folder
@@ -51,7 +52,7 @@ _LOG_CONTENTS = {
     "n_rows": "count(*)",
     "min_block": "min(block_number)",
     "max_block": "max(block_number)",
-    "n_transactions": "count(DISTINCT transaction_hash)",
+    "n_transactions": f"count(DISTINCT {packed_hex('transaction_hash')})",
 }
 
 _FILES = TableLayout("path STRING, length BIGINT, modificationTime TIMESTAMP", ("path", "length", "modificationTime"))

@@ -220,12 +220,21 @@ class SegmentStore:
         return [Part(NEW_ROWS if only_new else LOAD, folder, spans[0].low, spans[-1].high, [own[0] for own in spans])]
 
     def _merge(self, table: str, manifest: Manifest) -> tuple[list[Part], list[Part]]:
-        """The parts to replace and their segments. Sorted ranges of keys spread even a huge one over all tasks."""
+        """The parts to replace and their segments.
+
+        The loads are dealt into sorted ranges of keys, which brings copies together and spreads even a huge range over
+        all tasks. Rows that are in a segment already are rewritten without a shuffle.
+        """
         layout, parts, folder = self.tables[table], manifest.parts[table], f"{table}/segments-{uuid.uuid4().hex}"
         touched = {number for part in parts if part.kind != SEGMENT for number in part.ranges}
         merged = [part for part in parts if touched.intersection(part.ranges)]
-        rows = self._once(table, merged)
-        ordered = rows.select("*", *named(range=self.range_of(table, manifest.width))).orderBy("range", *layout.keys)
+        segments, loads = ([part for part in merged if (part.kind == SEGMENT) == wanted] for wanted in (True, False))
+        placed, order = ["*", *named(range=self.range_of(table, manifest.width))], ["range", *layout.keys]
+        settled, arrived = self._scan(table, segments), self._scan(table, loads)
+        if segments and any(part.kind == LOAD for part in loads):
+            arrived = arrived.join(settled.select(*layout.keys), list(layout.keys), "left_anti")
+        rows = first_per_key(arrived.select(*placed).repartitionByRange(*order), order, layout.keys[0])
+        ordered = (settled.select(*placed).unionByName(rows) if segments else rows).sortWithinPartitions(*order)
         ordered.write.parquet(f"{self.folder}/{folder}", partitionBy="range", compression="zstd")
         written = self._scan(table, [Part(SEGMENT, folder, 0, 0, [])])
         spans = self._spans(table, written, manifest.width)
