@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfield.functions.calendar import FIRST_YEAR, LAST_YEAR, STUDY_YEARS, WEEKS_PER_YEAR
-from tallyfield.functions.expressions import double, map_of, named
+from tallyfield.functions.expressions import computed_once, double, map_of, named
 from tallyfield.functions.numbers import rate
 from tallyfield.session import materialize, spread
 from tallyfield.sources.documents import exists, read_document, write_document
@@ -145,17 +145,38 @@ class OutbreakModel:
         return cls(units, curves, **read_document(spark, f"{folder}/rule.json"))
 
     def _dense_series(self, weeks: DataFrame, first: int, last: int, horizons: Sequence[int]) -> DataFrame:
-        """Each unit's weeks ``t`` with their cases, seasonal factor and the summed factors of the weeks ahead."""
+        """Each unit's weeks ``t`` with their cases, the sums of the year before, and the sums of the weeks ahead.
+
+        Running sums are taken over the reported weeks and stretched into one array per unit, in which the silent
+        weeks look theirs up. The weeks are generated last, so the dense rows are never sorted or shuffled.
+        """
 
         def season(weeks_ahead: Iterable[int]) -> str:
             return " + ".join(f"coalesce(curve[pmod(t + {ahead}, {WEEKS_PER_YEAR})], 1D)" for ahead in weeks_ahead)
 
+        def stretched(name: str) -> str:
+            """The running sum after every week, from the one before ``first`` on."""
+            opening = f"array_repeat(0, int(coalesce(steps[0].t, {last + 1}) - ({first - 1})))"
+            return f"concat({opening}, coalesce(flatten(transform(steps, s -> array_repeat(s.{name}, s.n))), array()))"
+
+        def gain(running_sum: str, start: int, end: int) -> str:
+            """What a running sum gains after week t + ``start`` up to week t + ``end``; null beyond ``last``."""
+            before, after = (f"get({running_sum}, int(greatest(t + {step + 1 - first}, 0)))" for step in (start, end))
+            return f"{after} - {before}"
+
         years = [FIRST_YEAR + t // WEEKS_PER_YEAR for t in (first, last)]
-        counts = weeks.where(F.col("year").between(*years)).where("cases > 0")
-        by_week = f"map_from_entries(collect_list(({WEEK_NUMBER}, cases)))"
+        counts = weeks.where(F.col("year").between(*years)).where("cases > 0").select("*", *named(t=WEEK_NUMBER))
+        running = counts.where(F.col("t").between(first, last)).select(
+            "unit",
+            "t",
+            *named(so_far=f"sum(cases) {_BY_WEEK}", squares=f"sum(pow(cases, 2)) {_BY_WEEK}"),
+            *named(n=f"int(lead(t, 1, {last + 1}) {_BY_WEEK} - t)"),
+        )
+        steps = running.groupBy("unit").agg(*named(steps="sort_array(collect_list(struct(t, so_far, squares, n)))"))
         # There is one curve per stratum and study year.
         calendar = (
-            spread(self.units.join(counts.groupBy("unit").agg(*named(by_week=by_week)), "unit", "left"), "unit")
+            spread(self.units.join(steps, "unit", "left"), "unit")
+            .select(*self.units.columns, computed_once(so_far=stretched("so_far"), squares=stretched("squares")))
             .selectExpr("*", "explode(sequence({}, {})) AS year".format(*years))
             .selectExpr("*", f"least(year, {self.last_year + 1}) AS curve_year")
             .join(F.broadcast(self.curves.withColumnRenamed("year", "curve_year")), ["stratum", "curve_year"], "left")
@@ -165,7 +186,9 @@ class OutbreakModel:
         return calendar.where(F.col("t").between(first, last)).select(
             *self.units.columns,
             *"year week t".split(),
-            *named(cases="coalesce(by_week[t], 0)", season=season([0])),
+            *named(cases=gain("so_far", -1, 0), season=season([0])),
+            *named(in_year=gain("so_far", -WEEKS_PER_YEAR - 1, -1), squares=gain("squares", -WEEKS_PER_YEAR - 1, -1)),
+            *named(**{f"cases_in_{ahead}": gain("so_far", 0, ahead) for ahead in horizons}),
             *named(**{f"season_in_{ahead}": season(range(1, ahead + 1)) for ahead in horizons}),
         )
 
@@ -178,21 +201,11 @@ class OutbreakModel:
         """
         scored = week_numbers(range(self.first_year + 1, self.last_year + 1)) if scored is None else scored
 
-        def trailing_year(running_sum: str) -> str:
-            return f"lag({running_sum}) {_BY_WEEK} - lag({running_sum}, {WEEKS_PER_YEAR + 1}, 0) {_BY_WEEK}"
-
         def exceeds(observed: str, expected: str) -> str:
             limit = f"{expected} + {double(self.sigmas)} * sqrt(dispersion * {expected})"
             return f"{observed} >= {self.min_cases} AND {observed} > {limit}"
 
-        cumulated = self._dense_series(weeks, scored[0] - WEEKS_PER_YEAR, scored[-1], horizons).select(
-            "*", *named(so_far=f"sum(cases) {_BY_WEEK}", squares_so_far=f"sum(pow(cases, 2)) {_BY_WEEK}")
-        )
-        sums = cumulated.select(
-            "*",
-            *named(in_year=trailing_year("so_far"), squares=trailing_year("squares_so_far")),
-            *named(**{f"cases_in_{ahead}": f"lead(so_far, {ahead}) {_BY_WEEK} - so_far" for ahead in horizons}),
-        )
+        sums = self._dense_series(weeks, scored[0] - WEEKS_PER_YEAR, scored[-1], horizons)
         # Half a case keeps the level of a unit that has been silent for a year above zero.
         level = f"(in_year + 0.5D) / {WEEKS_PER_YEAR}"
         variance_to_mean = f"try_divide({WEEKS_PER_YEAR} * squares - pow(in_year, 2), {WEEKS_PER_YEAR - 1} * in_year)"
