@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyfield.functions.expressions import named
 from tallyfield.operators.ranking import first_per_key
+from tallyfield.operators.repeats import set_repeats_apart
 from tallyfield.session import concurrently
 from tallyfield.sources.commit_log import CommitLog
 from tallyfield.sources.documents import escape_glob, matching_paths
@@ -190,10 +191,13 @@ class SegmentStore:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*folders) if folders else empty_frame(self.spark, schema)
 
+    def _keys(self, table: str, parts: Iterable[Part], ranges: set[int]) -> DataFrame:
+        near = (part for part in parts if ranges.intersection(part.ranges))
+        return self._scan(table, near).select(*self.tables[table].keys)
+
     def _without(self, table: str, rows: DataFrame, parts: Iterable[Part], ranges: set[int]) -> DataFrame:
         """One copy of each of the ``rows``, which lie in ``ranges``, that is in none of the ``parts``."""
-        keys = list(self.tables[table].keys)
-        known = self._scan(table, (part for part in parts if ranges.intersection(part.ranges))).select(*keys)
+        keys, known = list(self.tables[table].keys), self._keys(table, parts, ranges)
         return first_per_key(rows, keys, keys[0]).join(known, keys, "left_anti").select(*rows.columns)
 
     def _once(self, table: str, parts: Sequence[Part], known: Sequence[Part] = ()) -> DataFrame:
@@ -213,7 +217,8 @@ class SegmentStore:
         rows, parts = rows.to(empty_frame(self.spark, self.tables[table].schema).schema), manifest.parts[table]
         if only_new:
             touched = {span.number for span in self._spans(table, rows, manifest.width)} if parts else set()
-            rows = self._without(table, rows, parts, touched)
+            unique, doubtful = set_repeats_apart(rows, self._keys(table, parts, touched))
+            rows = unique.union(self._without(table, doubtful, parts, touched))
         folder = f"{table}/load-{uuid.uuid4().hex}"
         if not (spans := self._spans(table, write_table(rows, f"{self.folder}/{folder}"), manifest.width)):
             return []
