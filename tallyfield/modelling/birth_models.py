@@ -7,14 +7,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 
 from tallyfield.functions.expressions import double, named, one_of
 from tallyfield.ingest.births import CAESAREAN
 from tallyfield.ml.classifiers import PlainForest, fixed_layout, with_vector
+from tallyfield.ml.forest_search import cross_validate_forest
 from tallyfield.operators.sampling import SEED, random_fold, uniform
-from tallyfield.session import MAX_CONCURRENT_JOBS, materialize
+from tallyfield.session import materialize
 from tallyfield.sources.documents import write_document
 from tallyfield.sources.tables import require_rows, small_frame
 
@@ -63,20 +63,14 @@ def caesarean_grid_search(
     forest = PlainForest(seed=SEED)
     accuracy = MulticlassClassificationEvaluator(metricName="accuracy")
     grid = list(product(sorted(depths), sorted(tree_counts)))
-    search = CrossValidator(
-        estimator=forest,
-        estimatorParamMaps=[{forest.maxDepth: depth, forest.numTrees: n_trees} for depth, n_trees in grid],
-        evaluator=accuracy,
-        numFolds=N_FOLDS,
-        foldCol="fold",
-        parallelism=MAX_CONCURRENT_JOBS,
-    ).fit(materialize(encoding.transform(train).select("features", "label", "fold")))
-
-    model = PipelineModel([*encoding.stages, search.bestModel])
+    encoded = materialize(encoding.transform(train).select("features", "label", "fold"))
+    scores = cross_validate_forest(forest, encoded, depths, tree_counts, N_FOLDS)
+    best = max(grid, key=scores.get)
+
+    refitted = forest.fit(encoded, dict(zip((forest.maxDepth, forest.numTrees), best)))
+    model = PipelineModel([*encoding.stages, refitted])
     model.write().overwrite().save(f"{folder}/model")
     test_accuracy, n_records = accuracy.evaluate(model.transform(test)), rows.count()
-    scores = dict(zip(grid, search.avgMetrics))
-    best = max(grid, key=scores.get)
     table = [(*one, n_records, scores[one], one == best, test_accuracy if one == best else None) for one in grid]
     schema = "max_depth INT, n_trees INT, n_records BIGINT, cv_accuracy DOUBLE, best BOOLEAN, test_accuracy DOUBLE"
     return small_frame(births.sparkSession, table, schema)
