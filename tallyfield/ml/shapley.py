@@ -12,10 +12,13 @@ from functools import partial
 import numpy as np
 from pyspark.sql import Column
 
-from tallyfield.ml.boosted_model import BoostedTrees, to_bins
+from tallyfield.ml.boosted_model import BoostedTrees, distinct_bins, to_bins
 from tallyfield.ml.trees import NO_CUT
 from tallyfield.operators.matrices import matrix_function
 
+# Every block works out the tables of all leaves anew, which takes longer than looking up an Arrow batch in them.
+BLOCK_ROWS = 100_000
+
 
 def base_value(model: BoostedTrees) -> float:
     """The score when no feature is known."""
@@ -24,7 +27,7 @@ def base_value(model: BoostedTrees) -> float:
 
 def contributions(model: BoostedTrees) -> Column:
     """An array column with each feature's contribution; with :func:`base_value` they add up to the score."""
-    return matrix_function(partial(_explain, model), model.features)
+    return matrix_function(partial(_explain, model), model.features, BLOCK_ROWS)
 
 
 def _leaf_paths(tree: np.ndarray, columns: np.ndarray) -> Iterator[tuple[float, dict]]:
@@ -54,7 +57,7 @@ def _leaf_effects(value: float, shares: Sequence[float], passes: np.ndarray, qua
 
 
 def _explain(model: BoostedTrees, values: np.ndarray) -> np.ndarray:
-    distinct, original = np.unique(to_bins(values, model.edges), axis=0, return_inverse=True)
+    distinct, original = distinct_bins(to_bins(values, model.edges))
     columns = np.ascontiguousarray(distinct.T)
     points, weights = np.polynomial.legendre.leggauss((model.settings.max_depth + 1) // 2)
     quadrature = (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
@@ -72,4 +75,4 @@ def _explain(model: BoostedTrees, values: np.ndarray) -> np.ndarray:
             by_pattern = _leaf_effects(value, shares, np.arange(n_patterns, dtype=bits.dtype) >> bits & 1, quadrature)
             for feature, own in zip(path, by_pattern):
                 effects[feature] += own.take(patterns)
-    return effects.T[original.ravel()]
+    return effects.T[original]

@@ -49,15 +49,29 @@ def aggregate_blocks(
     return reduce(merge, (pickle.loads(row.summary) for row in of_tasks), nothing)
 
 
-def matrix_function(function: Callable[[np.ndarray], np.ndarray], values: Sequence[str]) -> Column:
-    """An array column from a function that maps a block of ``values`` to one row of results per row."""
+def matrix_function(function: Callable[[np.ndarray], np.ndarray], values: Sequence[str], block_rows: int = 0) -> Column:
+    """An array column from a function that maps a block of ``values`` to one row of results per row.
+
+    A block is an Arrow batch. For a function with a high cost per call, batches are joined until they have
+    ``block_rows``.
+    """
 
     def apply(rows: pa.Array) -> pa.Array:
         results = function(as_block(rows))
         starts = np.arange(len(results) + 1, dtype=np.int32) * results.shape[1]
         return pa.ListArray.from_arrays(starts, results.ravel())
 
-    return F.arrow_udf(apply, ArrayType(DoubleType()))(matrix_row(values))
+    def apply_to_joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= block_rows:
+                yield apply(pa.concat_arrays(waiting))
+                waiting = []
+        if waiting:
+            yield apply(pa.concat_arrays(waiting))
+
+    return F.arrow_udf(apply_to_joined if block_rows else apply, ArrayType(DoubleType()))(matrix_row(values))
 
 
 class Moments(NamedTuple):
