@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyfield.functions.expressions import double, identifier
 from tallyfield.ml.stages import LearningStage, Stage, parameter
 from tallyfield.operators.sampling import draw_with_replacement
+from tallyfield.session import materialize
 
 N_DRAWS = 200
 
@@ -60,6 +61,7 @@ class ResidualInterval(LearningStage, _HasCoverage, HasLabelCol):
     def _fit(self, dataset: DataFrame) -> ResidualIntervalModel:
         keys = list(map(identifier, self["keyCols"]))
         residual = f"double({identifier(self['labelCol'])} - {identifier(self['predictionCol'])}) AS _residual"
-        known = dataset.where(self["trainingRows"]).selectExpr(*keys, residual).dropna(subset="_residual")
-        draws = sorted(draw_with_replacement(known, keys, "_residual", self["nDraws"]))
+        # Stored first, or the filter and both reads of the draw would each run the preceding model.
+        residuals = materialize(dataset.where(self["trainingRows"]).selectExpr(*keys, residual))
+        draws = sorted(draw_with_replacement(residuals.dropna(subset="_residual"), keys, "_residual", self["nDraws"]))
         return ResidualIntervalModel(draws=draws, coverage=self["coverage"], predictionCol=self["predictionCol"])
